@@ -1,0 +1,175 @@
+"""Monthly recurring revenue (MRR): the figures as supplied, and the same measure rebuilt from events."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from subledger.clock import Clock
+from subledger.functions.dates import days_until, each_day, next_midnight
+from subledger.functions.lifecycle import PLACEHOLDER_SUBSCRIPTION
+from subledger.functions.numbers import percent, total
+from subledger.functions.slices import ALL, each_slice
+from subledger.sources.events import lifecycle_events
+
+MRR_HISTORY_DAYS = 90
+DAYS_PER_MONTH = 30.4375
+
+# How long the stores keep a subscription entitled while they retry a failed payment.
+GRACE_DAYS = 16
+
+# Value that a supplier may count as recurring revenue, but that the rebuilt figure leaves out.
+GAP_COMPONENTS = ("refunded_mrr", "grace_mrr", "unidentified_mrr", "undated_mrr")
+
+
+def portfolio_apps(apps: DataFrame) -> DataFrame:
+    """The ids of the apps that count toward the portfolio: those neither on the web nor archived."""
+    return apps.where("platform != 'web' AND archived_at IS NULL").select("application_id")
+
+
+def portfolio_figures(app_mrr: DataFrame, apps: DataFrame) -> DataFrame:
+    """The supplied figures of the portfolio's apps."""
+    return app_mrr.join(portfolio_apps(apps), "application_id", "left_semi")
+
+
+def mrr_by_pull(figures: DataFrame) -> DataFrame:
+    """Each pull's MRR per app and day: the sum of the app's series, with repeated rows counted once."""
+    return figures.distinct().groupBy("application_id", "day", "pulled_at").agg(total("mrr").alias("mrr"))
+
+
+def portfolio_mrr(figures: DataFrame) -> DataFrame:
+    """Each day's MRR and annual recurring revenue, from the latest pull that has that day."""
+    return (
+        mrr_by_pull(figures)
+        .groupBy("day", "pulled_at")
+        .agg(F.expr("struct(pulled_at, sum(mrr) AS mrr, count(*) AS app_count) AS pull"))
+        .groupBy("day")
+        .agg(F.max("pull").alias("pull"))
+        .selectExpr("day", "pull.mrr", "12 * pull.mrr AS arr", "pull.app_count", "pull.pulled_at AS updated_at")
+    )
+
+
+def mrr_freshness(app_mrr: DataFrame, apps: DataFrame, clock: Clock) -> DataFrame:
+    """How many days behind the figures are, for the portfolio and each of its apps. Yesterday's are fresh."""
+    latest = app_mrr.groupBy("application_id").agg(F.max("day").alias("day"))
+    return (
+        portfolio_apps(apps)
+        .join(latest, "application_id", "left")
+        .select(each_slice("application_id").alias("scope"), "day")
+        .union(apps.sparkSession.range(1).selectExpr(f"'{ALL}'", "NULL"))
+        .groupBy("scope")
+        .agg(F.max("day").alias("latest_day"))
+        .withColumn("days_behind", days_until("latest_day", clock.today))
+        .withColumn("stale", F.expr("coalesce(days_behind > 1, true)"))
+    )
+
+
+def mrr_from_events(
+    revenue_events: DataFrame, app_mrr: DataFrame, apps: DataFrame, clock: Clock, days: int = MRR_HISTORY_DAYS
+) -> DataFrame:
+    """Each app's daily MRR rebuilt from paid periods, beside the supplied figure, with the gap broken down.
+
+    `rebuilt_mrr` spreads each payment's price over its period, scaled to a month. A period ends early with
+    the subscription's next payment or a refund. The gap is the supplied figure less that, and consists of:
+
+    - `refunded_mrr`: periods that were refunded but have not run out.
+    - `grace_mrr`: periods that ran out with a billing issue, for up to `GRACE_DAYS`.
+    - `unidentified_mrr`: payments with no subscription id, or with the placeholder.
+    - `undated_mrr`: payments with no expiry, for the period that their product's name suggests.
+    - `unexplained_mrr`: the rest.
+    """
+    first = clock.day(-days)
+    parts = ("rebuilt_mrr", *GAP_COMPONENTS)
+    changes = (
+        _valued_spans(revenue_events)
+        .withColumn("from_day", F.greatest("from_day", F.lit(first)))
+        .where("from_day < until_day")
+        .selectExpr("application_id", "part", "stack(2, from_day, value, until_day, -value) AS (day, change)")
+    )
+    supplied = mrr_by_pull(app_mrr.where(F.col("day") >= first))
+    calendar = apps.select("application_id", "app_name", each_day(first, clock.today).alias("day"))
+    so_far = Window.partitionBy("application_id").orderBy("day")
+    per_day = (
+        changes.unionByName(supplied, allowMissingColumns=True)
+        .groupBy("application_id", "day")
+        .agg(
+            total("INT(sign(change))", "part = 'rebuilt_mrr'").alias("subscriptions"),
+            *(total("change", f"part = '{part}'").alias(part) for part in parts),
+            F.expr("round(max_by(mrr, pulled_at), 2) AS supplied_mrr"),
+        )
+    )
+    return (
+        calendar.join(per_day, ["application_id", "day"], "left")
+        .withColumns({name: F.round(F.zeroifnull(F.sum(name).over(so_far)), 2) for name in ("subscriptions", *parts)})
+        .withColumn("gap", F.expr("supplied_mrr - rebuilt_mrr"))
+        .select(
+            *("application_id", "app_name", "day", "subscriptions", "rebuilt_mrr", "supplied_mrr", "gap"),
+            percent("gap", "supplied_mrr").alias("gap_pct"),
+            *GAP_COMPONENTS,
+            F.expr(f"gap - ({' + '.join(GAP_COMPONENTS)}) AS unexplained_mrr"),
+        )
+    )
+
+
+def _valued_spans(revenue_events: DataFrame) -> DataFrame:
+    """The monthly `value` that each payment adds to a `part` of MRR, from `from_day` until before `until_day`."""
+    anonymous = f"nvl(original_transaction_id, '') IN ('', '{PLACEHOLDER_SUBSCRIPTION}')"
+    events = (
+        lifecycle_events(revenue_events)
+        .selectExpr("*", "is_paid AND price > 0 AND name != 'non_renewing_purchase' AS recurs")
+        .where("recurs OR is_refund OR is_billing_failure")
+        .withColumns(
+            {
+                # An anonymous payment cannot be related to any other event, so it stands alone.
+                "loner": F.expr(f"if({anonymous}, event_id, NULL)"),
+                "day": next_midnight("if(recurs, nvl(purchased_at, ts), ts)"),
+                "expiry": next_midnight("expiration_at"),
+            }
+        )
+    )
+    length = "greatest(nvl(datediff(expiry, day), CASE WHEN is_annual THEN 365 WHEN is_week_product THEN 7 ELSE 30 END), 1)"
+    payment = f"""struct(
+        ts, event_id, expiry IS NULL AS undated, date_add(day, {length}) AS expiry,
+        CAST(price * {DAYS_PER_MONTH} / {length} AS DECIMAL(22, 6)) AS value
+    )"""
+    subscription = ("original_transaction_id", "application_id", "loner")
+    onward = Window.partitionBy(*subscription).orderBy(F.desc("day"))
+    afterward = onward.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        events.groupBy(*subscription, "day")
+        .agg(
+            F.expr(f"max({payment}) FILTER (WHERE recurs) AS payment"),
+            F.bool_or("is_refund").alias("refunded"),
+            F.bool_or("is_billing_failure").alias("failed"),
+        )
+        .withColumns(
+            {
+                "next_payment": F.expr("min(if(payment IS NULL, NULL, day))").over(afterward),
+                "next_failure": F.expr("min(if(failed, day, NULL))").over(afterward),
+                "next_refund": F.expr("min(if(refunded, day, NULL))").over(onward),
+            }
+        )
+        .where("payment IS NOT NULL")
+        .selectExpr(
+            "*",
+            "least(payment.expiry, next_payment) AS period_end",
+            "least(period_end, next_refund) AS paid_end",
+            f"""if(
+                paid_end = period_end AND next_failure <= date_add(period_end, 1),
+                least(date_add(period_end, {GRACE_DAYS}), next_payment),
+                period_end
+            ) AS grace_end""",
+            """CASE
+                WHEN loner IS NOT NULL THEN 'unidentified_mrr'
+                WHEN payment.undated THEN 'undated_mrr'
+                ELSE 'rebuilt_mrr'
+            END AS paid_part""",
+        )
+        .selectExpr(
+            "application_id",
+            "payment.value",
+            """stack(3,
+                paid_part, day, paid_end,
+                'refunded_mrr', paid_end, period_end,
+                'grace_mrr', period_end, grace_end
+            ) AS (part, from_day, until_day)""",
+        )
+    )
