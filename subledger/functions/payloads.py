@@ -20,13 +20,13 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-# The first letters of what `schema_of_variant` answers for the JSON values that each type accepts.
-_ACCEPTED_KINDS = {
-    StringType: "('STR')",
-    BooleanType: "('BOO')",
-    IntegerType: "('BIG')",
-    LongType: "('BIG')",
-    DecimalType: "('BIG', 'DEC', 'DOU')",
+# For each declared type, the test that `schema_of_variant` must pass for a JSON value to be accepted.
+_KIND_TESTS = {
+    StringType: "= 'STRING'",
+    BooleanType: "= 'BOOLEAN'",
+    IntegerType: "= 'BIGINT'",
+    LongType: "= 'BIGINT'",
+    DecimalType: "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
 }
 
 # A payload is parsed as the array [payload, mark]. The mark comes second only if the payload
@@ -34,6 +34,15 @@ _ACCEPTED_KINDS = {
 _END_MARK = 7_340_512_968_451
 
 
+def once(expression: str) -> str:
+    """SQL for a column that is computed once per row.
+
+    Spark copies a column's expression into every filter on it, which for parsed JSON repeats the parsing.
+    It cannot do so with the output of a generator, even one that yields a single row.
+    """
+    return f"explode(array({expression}))"
+
+
 def strictly(value: str, declared: DataType) -> str:
     """SQL that gives the variants within `value` their declared types, or null where they differ."""
     if isinstance(declared, VariantType):
@@ -43,7 +52,7 @@ def strictly(value: str, declared: DataType) -> str:
     if isinstance(declared, StructType):
         members = (f"'{f.name}', {strictly(f'{value}.`{f.name}`', f.dataType)}" for f in declared)
         return f"if({value} IS NULL, NULL, named_struct({', '.join(members)}))"
-    accepted = f"left(schema_of_variant({value}), 3) IN {_ACCEPTED_KINDS[type(declared)]}"
+    accepted = f"schema_of_variant({value}) {_KIND_TESTS[type(declared)]}"
     return f"if({accepted}, try_cast({value} AS {declared.simpleString()}), NULL)"
 
 
@@ -62,25 +71,20 @@ def with_json_fields(
     text is one complete JSON object and, if a path is `required`, has an object there. Where it is
     false, all the new columns are null.
     """
-    # A one-row generator keeps filters from being pushed below it, where they would parse again.
+    document = f"""if(
+        try_variant_get(_json, '$[1]', 'bigint') = {_END_MARK},
+        try_variant_get(_json, '$[0]', '{_outline(schema)}'),
+        NULL
+    )"""
     parsed = rows.selectExpr(
-        "*", f"explode(array(try_parse_json(concat('[', `{column}`, ',{_END_MARK}]')))) AS _json"
-    ).selectExpr(
-        "* EXCEPT (_json)",
-        f"""explode(array(if(
-            try_variant_get(_json, '$[1]', 'bigint') = {_END_MARK},
-            try_variant_get(_json, '$[0]', '{_outline(schema)}'),
-            NULL
-        ))) AS _doc""",
-    )
-    readable = f"_doc.{required} IS NOT NULL" if required else "_doc IS NOT NULL"
+        "*", once(f"try_parse_json(concat('[', `{column}`, ',{_END_MARK}]'))") + " AS _json"
+    ).selectExpr("* EXCEPT (_json)", f"{once(document)} AS _doc")
+    if required:
+        parsed = parsed.selectExpr("* EXCEPT (_doc)", f"if(_doc.{required} IS NULL, NULL, _doc) AS _doc")
     return parsed.selectExpr(
         "* EXCEPT (_doc)",
-        f"{readable} AS `{flag}`",
-        *(
-            f"if({readable}, {strictly(f'_doc.{path}', _type_at(schema, path))}, NULL) AS `{name}`"
-            for name, path in fields.items()
-        ),
+        f"_doc IS NOT NULL AS `{flag}`",
+        *(f"{strictly(f'_doc.{path}', _type_at(schema, path))} AS `{name}`" for name, path in fields.items()),
     )
 
 

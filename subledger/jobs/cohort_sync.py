@@ -17,7 +17,7 @@ from subledger.operators.subscriptions.facts import subscription_facts
 from subledger.sources.events import scan_events
 from subledger.sources.inputs import Inputs
 from subledger.sources.schemas import LONG, TEXT, TIME, record
-from subledger.storage.scratch import cached
+from subledger.storage.scratch import checkpointed
 from subledger.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -110,12 +110,10 @@ class Publisher:
             self.publish(reports, apps[len(apps) // 2 :])
 
     def _attempt(self, grid: DataFrame, reports: Sequence[str], events: DataFrame) -> None:
-        with (
-            cached(subscription_facts(events, self.clock)) as facts,
-            cached(snapshots(grid, reports, events, facts, self.spend, self.clock)) as documents,
-        ):
-            checked = documents.selectExpr(*SLICE_KEY, f"{_IS_COMPLETE} AS is_complete").collect()
-            self.store.upsert(documents.where(_IS_COMPLETE))
+        facts = checkpointed(subscription_facts(events, self.clock))
+        documents = checkpointed(snapshots(grid, reports, events, facts, self.spend, self.clock))
+        checked = documents.selectExpr(*SLICE_KEY, f"{_IS_COMPLETE} AS is_complete").collect()
+        self.store.upsert(documents.where(_IS_COMPLETE))
         self.report.published.update(row.report for row in checked if row.is_complete)
         self._record([row for row in checked if not row.is_complete], "the payload lacks its list of rows")
 

@@ -1,9 +1,8 @@
 """Adding landed deliveries of the payment feeds to the ledger."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,21 +13,21 @@ from subledger.operators.ledger.history import with_history
 from subledger.operators.ledger.retries import new_transactions
 from subledger.operators.ledger.schema import LEDGER, stored_transactions
 from subledger.operators.ledger.store import store_transactions
-from subledger.sources.feeds import FEED_PARSERS
+from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.sources.schemas import DELIVERIES, TEXT, record
-from subledger.storage.scratch import cached
+from subledger.storage.scratch import measured
 from subledger.storage.table import Table
 
 log = logging.getLogger(__name__)
 
 
-@dataclass
+@dataclass(frozen=True)
 class IngestReport:
     """How many deliveries a run read, how many of them were unreadable, and how many rows it added."""
 
-    deliveries: int = 0
-    unreadable: int = 0
-    added: int = 0
+    deliveries: int
+    unreadable: int
+    added: int
 
 
 def ledger_table(spark: SparkSession, path: str, stored: DataFrame | None = None) -> Table:
@@ -43,57 +42,53 @@ def unreadable_table(ledger: Table) -> Table:
 
 def ingest_store_feed(deliveries: DataFrame, rules: DataFrame, ledger: Table) -> IngestReport:
     """Append the app-store transactions that the ledger lacks, with recovery flag and lifetime spend."""
-    report = IngestReport()
-    with _readable("store", deliveries, ledger, report) as events:
-        _append(store_transactions(events, rules), ledger, report)
-    return report
+    feed = _read_feed("store", parse_store_feed(deliveries), ledger)
+    return _append(store_transactions(feed.events, rules), [feed], ledger)
 
 
 def ingest_billing_feed(deliveries: DataFrame, lookups: BillingLookups, ledger: Table, tag: str = "") -> IngestReport:
     """Append the web payments and refunds that the ledger lacks, with lifetime spend."""
-    report = IngestReport()
-    with _readable("billing", deliveries, ledger, report) as events:
-        _append(_billing_rows(events, lookups, report), ledger, report, tag)
-    return report
+    feed = _read_feed("billing", parse_billing_feed(deliveries), ledger)
+    return _append(_billing_rows(feed, lookups), [feed], ledger, tag)
 
 
 def ingest_feeds(store: DataFrame, billing: DataFrame, lookups: BillingLookups, ledger: Table) -> IngestReport:
     """Ingest both feeds in one commit, so that a row's history includes the other feed's earlier rows."""
-    report = IngestReport()
-    with (
-        _readable("store", store, ledger, report) as store_events,
-        _readable("billing", billing, ledger, report) as billing_events,
-    ):
-        rows = store_transactions(store_events, lookups.rules)
-        _append(rows.unionByName(_billing_rows(billing_events, lookups, report)), ledger, report)
-    return report
+    store_feed = _read_feed("store", parse_store_feed(store), ledger)
+    billing_feed = _read_feed("billing", parse_billing_feed(billing), ledger)
+    rows = store_transactions(store_feed.events, lookups.rules).unionByName(_billing_rows(billing_feed, lookups))
+    return _append(rows, [store_feed, billing_feed], ledger)
 
 
-@contextmanager
-def _readable(feed: str, deliveries: DataFrame, ledger: Table, report: IngestReport) -> Iterator[DataFrame]:
-    """Parse a feed once, count it into `report`, set its unreadable deliveries aside and yield the others."""
-    parsed = FEED_PARSERS[feed](deliveries).withColumn("body", F.expr("if(valid, NULL, body)"))
-    with cached(parsed):
-        count, unreadable = parsed.selectExpr("count(*)", "count_if(NOT valid)").first()
-        report.deliveries += count
-        report.unreadable += unreadable
-        if unreadable:
-            table = unreadable_table(ledger)
-            rows = parsed.where("NOT valid").withColumn("feed", F.lit(feed))
-            table.append(not_in(rows, table.read(), ["feed", "ingest_id"]))
-            log.warning("%d of %d %s deliveries are unreadable; see %s", unreadable, count, feed, table.path)
-        yield parsed.where("valid")
+class _Feed(NamedTuple):
+    events: DataFrame
+    deliveries: int
+    unreadable: int
 
 
-def _billing_rows(events: DataFrame, lookups: BillingLookups, report: IngestReport) -> DataFrame:
-    mentioned = narrowed_to(lookups.invoices, events.selectExpr("invoice AS id"), ["id"], report.deliveries)
-    return billing_transactions(events, replace(lookups, invoices=mentioned))
+def _read_feed(name: str, parsed: DataFrame, ledger: Table) -> _Feed:
+    """Run the parsing once, and set the unreadable deliveries aside."""
+    slim = parsed.withColumn("body", F.expr("if(valid, NULL, body)"))
+    feed = _Feed(*measured(slim, "count(*)", "count_if(NOT valid)"))
+    if feed.unreadable:
+        table = unreadable_table(ledger)
+        rows = feed.events.where("NOT valid").withColumn("feed", F.lit(name))
+        table.append(not_in(rows, table.read(), ["feed", "ingest_id"]))
+        log.warning("%d of %d %s deliveries are unreadable; see %s", feed.unreadable, feed.deliveries, name, table.path)
+    return feed
 
 
-def _append(transactions: DataFrame, ledger: Table, report: IngestReport, tag: str = "") -> None:
+def _billing_rows(feed: _Feed, lookups: BillingLookups) -> DataFrame:
+    mentioned = narrowed_to(lookups.invoices, feed.events.selectExpr("invoice AS id"), ["id"], feed.deliveries)
+    return billing_transactions(feed.events, replace(lookups, invoices=mentioned))
+
+
+def _append(transactions: DataFrame, feeds: list[_Feed], ledger: Table, tag: str = "") -> IngestReport:
+    deliveries = sum(feed.deliveries for feed in feeds)
     recorded = ledger.read()
-    with cached(new_transactions(transactions, recorded, report.deliveries)) as added:
-        report.added = added.count()
-        if report.added:
-            ledger.append(with_history(added, recorded, report.added), tag)
+    rows, added = measured(new_transactions(transactions, recorded, deliveries), "count(*)")
+    if added:
+        ledger.append(with_history(rows, recorded, added), tag)
+    report = IngestReport(deliveries, sum(feed.unreadable for feed in feeds), added)
     log.info("%s: %s", ledger.path, report)
+    return report

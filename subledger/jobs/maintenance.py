@@ -13,7 +13,7 @@ from subledger.operators.ledger.backfill import backfill_candidates, backfill_co
 from subledger.operators.ledger.billing import BillingLookups
 from subledger.operators.ledger.history import merged_ledger
 from subledger.operators.ledger.repair import purge_backfilled_rows, relabel_legacy_rows, repair_counts
-from subledger.storage.scratch import cached
+from subledger.storage.scratch import checkpointed
 from subledger.storage.table import Commit, Table
 
 log = logging.getLogger(__name__)
@@ -54,11 +54,11 @@ def backfill_billing(
 
     `only_app` limits the import to one app, named in any case. A dry run counts, but writes nothing.
     """
-    with cached(backfill_candidates(charges, lookups, ledger.read(), since, only_app)) as candidates:
-        counts = backfill_counts(candidates, lookups.invoices, since).where("only_app = ''").drop("only_app")
-        report = BackfillReport(**counts.first().asDict())
-        if report.to_write and not dry_run:
-            ledger.append(candidates.where("NOT is_stored"), tag)
+    candidates = checkpointed(backfill_candidates(charges, lookups, ledger.read(), since, only_app))
+    counts = backfill_counts(candidates, lookups.invoices, since).where("only_app = ''").drop("only_app")
+    report = BackfillReport(**counts.first().asDict())
+    if report.to_write and not dry_run:
+        ledger.append(candidates.where("NOT is_stored"), tag)
     log.info("%s: %s%s", ledger.path, report, " (dry run)" if dry_run else "")
     return report
 

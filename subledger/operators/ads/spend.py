@@ -50,13 +50,22 @@ def unmapped_spend_apps(rows: DataFrame) -> DataFrame:
     )
 
 
+def spend_tallies(rows: DataFrame) -> DataFrame:
+    """`spend_rows` summed over campaigns and pages, with their number as `source_rows`. Labels stay only if unmapped."""
+    label = F.expr("if(status = 'unmapped_app', app_label, NULL) AS app_label")
+    return rows.groupBy("pulled_at", "status", "application_id", label, "country_code", "spend_date").agg(
+        F.sum("spend_usd").alias("spend_usd"), F.count("*").alias("source_rows")
+    )
+
+
 def spend_by_pull(rows: DataFrame) -> DataFrame:
-    """Each pull's spend per app, geo and day, with the pull's time as `updated_at`."""
+    """Each pull's spend per app, geo and day, from `spend_rows` or their tallies. Its time is `updated_at`."""
+    source_rows = F.sum("source_rows") if "source_rows" in rows.columns else F.count("*")
     return (
         rows.where("status = 'ok'")
         .withColumn("geo", each_slice("country_code"))
         .groupBy(*SPEND_KEY, F.col("pulled_at").alias("updated_at"))
-        .agg(F.sum("spend_usd").alias("spend_usd"), F.count("*").alias("source_rows"))
+        .agg(F.sum("spend_usd").alias("spend_usd"), source_rows.alias("source_rows"))
     )
 
 

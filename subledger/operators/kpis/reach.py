@@ -63,10 +63,11 @@ def approximate_install_funnel(
     )
 
     def overlap(step: str, name: str) -> tuple[str, str]:
-        sampled = f"{2**size_log2} / greatest(new_users, theta_sketch_estimate({step}))"
+        step_users = f"theta_sketch_estimate({step})"
+        sampled = f"{2**size_log2} / greatest(new_users, {step_users})"
         return (
             f"least(theta_sketch_estimate(theta_intersection(installed, {step})), new_users) AS {name}",
-            f"{sampled} > 1 OR {name} * {sampled} >= {MIN_OVERLAP_SAMPLE} AS {step}_is_sound",
+            f"{step_users} = 0 OR {sampled} > 1 OR {name} * {sampled} >= {MIN_OVERLAP_SAMPLE} AS {step}_is_sound",
         )
 
     estimates = checkpointed(

@@ -1,67 +1,52 @@
 """Ordered keyword rules that map free text to an app."""
 
-from collections.abc import Sequence
+import json
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subledger.functions.text import one_of, quoted
+from subledger.functions.text import quoted
 
-# Rule sets up to this size become one expression. Larger ones are matched with joins.
-MAX_INLINE_RULES = 500
+# Rule sets up to this size travel with the plan. Larger ones are matched with joins.
+MAX_INLINE_RULES = 1_000
 
-# The SQL test for each kind of rule.
-_TESTS = {
-    "contains": "contains({text}, {keyword})",
-    "prefix": "startswith({text}, {keyword})",
-    "equals": "{text} = {keyword}",
-}
+_MATCHES = """CASE rule.match_kind
+    WHEN 'contains' THEN contains(_text, rule.keyword)
+    WHEN 'prefix' THEN startswith(_text, rule.keyword)
+    WHEN 'equals' THEN _text = rule.keyword
+END"""
 
 
 def with_rule_match(rows: DataFrame, text: Column, rules: DataFrame, rule_set: str, result: str) -> DataFrame:
     """Add `rule_id` and `rule_result` from the rule with the lowest id that matches `text`.
 
-    `result` names the column of `rules` that holds the outcome. Keywords are literal and compare
-    exactly. Both new columns are null if nothing matches; a rule without a result matches nothing.
+    `result` names the column of `rules` that holds the outcome. Keywords are literal and compare exactly.
+    Both new columns are null if nothing matches. A rule without a result, or of another kind, never does.
     """
-    usable = rules.where(
-        f"rule_set = {quoted(rule_set)} AND {one_of('match_kind', _TESTS)} AND {result} IS NOT NULL"
-    ).selectExpr("rule_id", "match_kind", "keyword", f"{result} AS rule_result")
-    rows = rows.withColumn("_text", text)
+    usable = rules.where(f"rule_set = {quoted(rule_set)} AND {result} IS NOT NULL").selectExpr(
+        "rule_id", "match_kind", "keyword", f"{result} AS rule_result"
+    )
+    rows = rows.select(text.alias("_text"), "*")
     few = usable.take(MAX_INLINE_RULES + 1)
     if len(few) > MAX_INLINE_RULES:
-        return rows.join(_match_by_join(rows.select("_text").distinct(), usable), "_text", "left").drop("_text")
-    outcome = f"struct<rule_id: bigint, rule_result: {dict(usable.dtypes)['rule_result']}>"
-    # A generator evaluates the rules once per row, however often later steps use the result.
-    return rows.selectExpr("* EXCEPT (_text)", f"inline(array(CAST({_first_match(sorted(few))} AS {outcome})))")
-
-
-def _first_match(rules: Sequence[Row]) -> str:
-    branches = "".join(
-        f" WHEN {_TESTS[rule.match_kind].format(text='_text', keyword=quoted(rule.keyword))}"
-        f" THEN struct({rule.rule_id}L, {quoted(str(rule.rule_result))})"
-        for rule in rules
-    )
-    return f"CASE{branches} END" if branches else "NULL"
+        matched = rows.join(_match_by_join(rows.select("_text").distinct(), usable), "_text", "left")
+    else:
+        in_order = json.dumps([rule.asDict() for rule in sorted(few)])
+        inline = f"from_json({quoted(in_order)}, 'array<{usable.schema.simpleString()}>')"
+        first = f"if(_text IS NULL, NULL, slice(filter({inline}, rule -> {_MATCHES}), 1, 1))"
+        matched = rows.selectExpr("*", f"explode_outer({first}) AS rule")
+    return matched.selectExpr("* EXCEPT (_text, rule)", "rule.rule_id", "rule.rule_result")
 
 
 def _match_by_join(texts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Match distinct texts by joining their substrings to the keywords, without pairing all with all."""
-    lengths = rules.agg(F.collect_set(F.length("keyword"))).scalar()
-    pieces = (
-        texts.withColumn("_lengths", lengths)
-        .selectExpr("_text", "explode(_lengths) AS size")
+    """Find each text's first `rule` by joining its substrings to the keywords, without pairing all with all."""
+    return (
+        texts.withColumn("sizes", rules.agg(F.collect_set(F.length("keyword"))).scalar())
+        .selectExpr("_text", "explode(sizes) AS size")
         .where("size <= length(_text)")
         .selectExpr("*", "explode(sequence(1, length(_text) - size + 1)) AS start")
-        .selectExpr("_text", "substring(_text, start, size) AS keyword")
-    )
-    passes = " OR ".join(
-        f"(match_kind = '{kind}' AND {test.format(text='_text', keyword='keyword')})"
-        for kind, test in _TESTS.items()
-    )
-    return (
-        pieces.join(rules, "keyword")
-        .where(passes)
+        .join(rules.selectExpr("struct(*) AS rule"), F.expr("substring(_text, start, size) = rule.keyword"))
+        .where(_MATCHES)
         .groupBy("_text")
-        .agg(F.min("rule_id").alias("rule_id"), F.min_by("rule_result", "rule_id").alias("rule_result"))
+        .agg(F.min("rule").alias("rule"))
     )

@@ -1,9 +1,11 @@
 """Importing history from the billing provider's exports."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subledger.clock import Instant, to_instant
+from subledger.clock import Clock, Instant, to_instant
 from subledger.functions.numbers import count_where
 from subledger.operators.ledger.billing import BillingLookups, billing_transactions
 from subledger.sources.billing_exports import export_events
@@ -11,6 +13,11 @@ from subledger.sources.billing_exports import export_events
 DEFAULT_LOOKBACK_DAYS = 180
 
 
+def default_since(clock: Clock) -> datetime:
+    """How far back a backfill goes unless it is told."""
+    return clock.instant(-DEFAULT_LOOKBACK_DAYS)
+
+
 def backfill_candidates(
     charges: DataFrame, lookups: BillingLookups, ledger: DataFrame, since: Instant, only_app: str | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subledger.functions.payloads import once
 from subledger.functions.text import first_filled
 from subledger.functions.transactions import WEB_STORE
 from subledger.operators.labels import with_rule_match
@@ -17,23 +18,15 @@ from subledger.operators.ledger.schema import TRANSACTION
 from subledger.sources.inputs import Inputs
 from subledger.sources.schemas import MONEY
 
-
-@dataclass(frozen=True)
-class BillingLookups:
-    """The tables that tell which subscription, product and app a billing event belongs to."""
-
-    invoices: DataFrame
-    products: DataFrame
-    apps: DataFrame
-    rules: DataFrame
-
-    @classmethod
-    def read(cls, inputs: Inputs) -> Self:
-        """Take the four tables from the inputs of a run."""
-        return cls(*map(inputs.read, ("billing_invoices", "billing_products", "apps", "label_rules")))
-
-
 _FIRST_LINE = "get(lines.data, 0)"
+_PRICE_ID = first_filled(f"{_FIRST_LINE}.price.id", f"{_FIRST_LINE}.plan.id")
+_PRODUCT = first_filled(f"{_FIRST_LINE}.price.product", f"{_FIRST_LINE}.plan.product")
+
+# The metadata keys that can name the app and the user, in order of preference.
+_METADATA_KEYS = {
+    "stated_app": ("origin_app_id", "app_id"),
+    "stated_user": ("account_uid", "app_user_id", "handle"),
+}
 
 _INVOICE_TYPE = f"""CASE
     WHEN billing_reason IN ('manual', 'subscription_threshold') THEN 'one_time_purchase'
@@ -44,11 +37,11 @@ _INVOICE_TYPE = f"""CASE
 END"""
 
 # A charge that has an invoice is counted through that invoice.
-_IS_SALE = "(event_type = 'charge.succeeded' AND status = 'succeeded' AND amount != 0 AND nvl(invoice, '') = '')"
+_IS_SALE = "event_type = 'charge.succeeded' AND status = 'succeeded' AND amount != 0 AND nvl(invoice, '') = ''"
 
 _TRANSACTION_TYPE = f"""CASE
     WHEN event_type IN ('invoice.paid', 'invoice.payment_succeeded') AND amount_paid > 0 THEN {_INVOICE_TYPE}
-    WHEN {_IS_SALE} THEN if(metadata.plan != '', 'new_subscription', 'one_time_purchase')
+    WHEN is_sale THEN if(metadata.plan != '', 'new_subscription', 'one_time_purchase')
     WHEN event_type = 'charge.refunded' THEN 'refund'
 END"""
 
@@ -57,9 +50,6 @@ _PRICE = """CASE
     ELSE 0.01 * if(kind = 'invoice', amount_paid, amount)
 END"""
 
-_PRICE_ID = first_filled(f"{_FIRST_LINE}.price.id", f"{_FIRST_LINE}.plan.id")
-_PRODUCT = first_filled(f"{_FIRST_LINE}.price.product", f"{_FIRST_LINE}.plan.product")
-
 # Where an invoice, and where a charge, keeps each detail.
 _DETAILS = {
     "country_code": ("upper(nvl(account_country, ''))", "upper(nvl(billing_details.address.country, ''))"),
@@ -67,7 +57,6 @@ _DETAILS = {
         first_filled("subscription", "customer", "dedupe_key", default=""),
         first_filled("customer", "dedupe_key", default=""),
     ),
-    "metadata": ("coalesce(subscription_details.metadata, metadata)", "metadata"),
     "price_id": (_PRICE_ID, "NULL"),
     "product": (_PRODUCT, "NULL"),
     "description": ("NULL", "description"),
@@ -75,12 +64,32 @@ _DETAILS = {
 }
 
 
+@dataclass(frozen=True)
+class BillingLookups:
+    """The tables that tell which subscription, product and app a billing event belongs to."""
+
+    invoices: DataFrame
+    products: DataFrame
+    apps: DataFrame
+    rules: DataFrame
+
+    @classmethod
+    def read(cls, inputs: Inputs) -> Self:
+        """Take the four tables from the inputs of a run."""
+        return cls(*map(inputs.read, ("billing_invoices", "billing_products", "apps", "label_rules")))
+
+
 def classify_billing_events(events: DataFrame) -> DataFrame:
-    """Give each billing event its `transaction_type` and price, and bring invoices and charges to one shape.
+    """Give each billing event its `transaction_type` and price, and bring invoices and charges to one flat shape.
 
     The type is null for an event that moves no money, or whose money another event reports.
     """
-    return events.selectExpr("*", "substring_index(event_type, '.', 1) AS kind").selectExpr(
+    flat = events.selectExpr(
+        "*",
+        "substring_index(event_type, '.', 1) AS kind",
+        f"{_IS_SALE} AS is_sale",
+        "if(kind = 'invoice', coalesce(subscription_details.metadata, metadata), metadata) AS stated",
+    ).selectExpr(
         "'billing' AS origin",
         "ingest_id",
         "received_at",
@@ -94,9 +103,11 @@ def classify_billing_events(events: DataFrame) -> DataFrame:
         f"{_TRANSACTION_TYPE} AS transaction_type",
         f"{_PRICE} AS price",
         "if(currency != '', upper(currency), 'USD') AS currency",
-        f"if({_IS_SALE} AND metadata.plan != '', 'charge:' || metadata.plan, NULL) AS plan_product_id",
+        "if(is_sale AND metadata.plan != '', 'charge:' || metadata.plan, NULL) AS plan_product_id",
         *(f"if(kind = 'invoice', {invoice}, {charge}) AS {name}" for name, (invoice, charge) in _DETAILS.items()),
+        *(f"{_stated_in('stated', name)} AS {name}" for name in _METADATA_KEYS),
     )
+    return flat.withColumn("transaction_type", F.expr(once("transaction_type")))
 
 
 def billing_movements(events: DataFrame) -> DataFrame:
@@ -109,9 +120,10 @@ def follow_invoices(classified: DataFrame, invoices: DataFrame) -> DataFrame:
     listed = invoices.selectExpr(
         "id AS invoice_id",
         "subscription AS invoice_subscription",
-        "subscription_details.metadata AS invoice_metadata",
         f"{_PRICE_ID} AS invoice_price_id",
         f"{_PRODUCT} AS invoice_product",
+        "subscription_details.metadata IS NOT NULL AS invoice_has_metadata",
+        *(f"{_stated_in('subscription_details.metadata', name)} AS invoice_{name}" for name in _METADATA_KEYS),
     )
     # Rows without an invoice are shuffled by their own id, or they would all meet in the task for null.
     same_invoice = F.expr("coalesce(invoice, STRING(ingest_id)) = invoice_id AND invoice IS NOT NULL")
@@ -124,22 +136,23 @@ def with_billing_attribution(classified: DataFrame, lookups: BillingLookups) ->
 
     The app id in the metadata names the app; failing that, a keyword rule on the product's name, or that name.
     """
-    products = lookups.products.selectExpr("id AS listed_product", "name AS product_name")
-    apps = lookups.apps.selectExpr("STRING(application_id) AS listed_app", "app_name AS listed_app_name")
-    inherited = ("metadata", "price_id", "product")
+    products = lookups.products.selectExpr("id AS product", "name AS product_name")
+    apps = lookups.apps.selectExpr("STRING(application_id) AS stated_app", "app_name AS stated_app_name")
+    inherited = {name: f"coalesce(invoice_{name}, {name})" for name in ("price_id", "product")} | {
+        name: f"if(invoice_has_metadata, invoice_{name}, {name})" for name in _METADATA_KEYS
+    }
     named = (
         follow_invoices(classified, lookups.invoices)
-        .withColumns({name: F.expr(f"coalesce(invoice_{name}, {name})") for name in inherited})
-        .join(products, F.expr("product = listed_product"), "left")
-        .join(apps, F.expr(f"{first_filled('metadata.origin_app_id', 'metadata.app_id')} = listed_app"), "left")
+        .withColumns({name: F.expr(value) for name, value in inherited.items()})
+        .join(products, "product", "left")
+        .join(apps, "stated_app", "left")
         .withColumn("name", F.expr("nvl(if(product IS NULL, description, product_name), '')"))
     )
-    user = first_filled("metadata.account_uid", "metadata.app_user_id", "metadata.handle", "customer", default="")
     return with_rule_match(named, F.lower("name"), lookups.rules, "billing", "app_name").selectExpr(
         "*",
-        f"{user} AS app_user_id",
+        f"{first_filled('stated_user', 'customer', default='')} AS app_user_id",
         f"{first_filled('price_id', 'name', default='')} AS product_id",
-        f"{first_filled('listed_app_name', 'rule_result', 'name', default='Web')} AS app_name",
+        f"{first_filled('stated_app_name', 'rule_result', 'name', default='Web')} AS app_name",
     )
 
 
@@ -160,3 +173,7 @@ def billing_transactions(events: DataFrame, lookups: BillingLookups) -> DataFram
     return with_billing_attribution(billing_movements(events), lookups).selectExpr(
         *(f"{derived.get(name, name)} AS {name}" for name in TRANSACTION.names)
     )
+
+
+def _stated_in(metadata: str, name: str) -> str:
+    return first_filled(*(f"{metadata}.{key}" for key in _METADATA_KEYS[name]))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subledger.functions.payloads import once
 from subledger.functions.text import first_filled
 from subledger.functions.transactions import WEB_STORE
 from subledger.operators.labels import with_rule_match
@@ -46,7 +47,7 @@ def classify_store_events(events: DataFrame) -> DataFrame:
         "valid",
         f"{_IS_WEB_SALE} AS other_feed",
         "event_type",
-        f"{_TRANSACTION_TYPE} AS transaction_type",
+        f"{once(_TRANSACTION_TYPE)} AS transaction_type",
         "purchased_at_ms",
         *(f"coalesce({amount}, 0) AS {amount}" for amount in ("price", "proceeds", "price_local")),
         *(f"{first_filled(name, default=text)} AS {name}" for name, text in _TEXT_DEFAULTS.items()),

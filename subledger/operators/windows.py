@@ -8,10 +8,13 @@ but the results are exact wherever they fall. If no key is large, the plan is a
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # Session setting: keys with fewer rows than about this many are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.subledger.minSliceRows"
@@ -145,25 +148,23 @@ def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sl
     group = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
     place = F.struct(group.alias("_group"), *order)
     stride = min(_SAMPLE_ROWS_PER_SLICE, slice_rows)
-    cuts = (
-        rows.sample(stride / slice_rows, seed=0)
-        .select(place.alias("cut"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("cut._group").orderBy("cut")))
-        .where(F.col("rank") % stride == 0)
-        .limit(MAX_SLICES)
-    )
-    groups, encoded = cuts.agg(
-        F.collect_set("cut._group"), F.to_json(F.sort_array(F.collect_list("cut")))
-    ).first()
-    if not groups:
+    sample = rows.sample(stride / slice_rows, seed=0).select(place.alias("place"))
+    ordered = sample.orderBy("place").limit(stride * MAX_SLICES).selectExpr("place._group", "to_json(place)")
+    cuts = [
+        cut
+        for _, members in groupby(ordered.collect(), key=itemgetter(0))
+        for cut in islice(members, stride - 1, None, stride)
+    ]
+    if not cuts:
         return None
+    groups, places = zip(*cuts)
 
-    # Constant folding turns this into an array literal, which each row searches by bisection.
-    sorted_cuts = F.from_json(F.lit(encoded), f"array<{cuts.schema['cut'].dataType.simpleString()}>")
-    steps = F.lit([2**power for power in reversed(range(encoded.count("{").bit_length()))])
-    cuts_passed = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: passed + F.when(F.get(sorted_cuts, passed + step - 1) <= place, step).otherwise(0),
-    )
-    return F.when(group.isin(groups), cuts_passed)
+    # Constant folding turns the cuts into an array literal, which each row searches by bisection.
+    kind = sample.schema["place"].dataType
+    sorted_cuts = F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(kind))
+    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(sorted_cuts, passed + step - 1) <= place.cast(kind), passed + step).otherwise(passed)
+
+    return F.when(group.isin(set(groups)), F.aggregate(steps, F.lit(0), advance))

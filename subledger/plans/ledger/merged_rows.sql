@@ -4,7 +4,8 @@ WITH merged AS (
     SELECT 'stored' AS origin, * FROM stored_ledger
     UNION ALL BY NAME
     SELECT * FROM first_deliveries
-    ANTI JOIN stored_ledger USING (original_transaction_id, transaction_type, purchased_at_ms)
+    ANTI JOIN (SELECT * FROM stored_ledger WHERE original_transaction_id <> '')
+        USING (original_transaction_id, transaction_type, purchased_at_ms)
     WHERE origin = 'store'
     UNION ALL BY NAME
     SELECT * FROM first_deliveries ANTI JOIN stored_ledger USING (dedupe_key, transaction_type)

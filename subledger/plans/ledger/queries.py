@@ -100,7 +100,7 @@ def billing_backfill(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAU
     """The rows that importing the last 180 days of the billing exports adds to the ledger."""
     inputs = Inputs(spark, data_dir)
     ledger = scratch_ledger(inputs)
-    since = clock.instant(-backfill.DEFAULT_LOOKBACK_DAYS)
+    since = backfill.default_since(clock)
     maintenance.backfill_billing(inputs.read("billing_charges"), BillingLookups.read(inputs), ledger, since)
     return ledger.rows_of(*ledger.commits()).selectExpr("dedupe_key", *_ROW, *_HISTORY, "backfilled")
 
@@ -110,7 +110,7 @@ def backfill_dry_run(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAU
     """What `billing_backfill` would write and skip, in all and for each app that it could be limited to."""
     inputs = Inputs(spark, data_dir)
     lookups = BillingLookups.read(inputs)
-    since = clock.instant(-backfill.DEFAULT_LOOKBACK_DAYS)
+    since = backfill.default_since(clock)
     charges, stored = inputs.read("billing_charges"), inputs.read("stored_ledger")
     return backfill.backfill_counts(backfill.backfill_candidates(charges, lookups, stored, since), lookups.invoices, since)
 
@@ -151,7 +151,7 @@ def web_billing_cutover(
     inputs = Inputs(spark, data_dir)
     ledger = scratch_ledger(inputs)
     deliveries, charges = inputs.read("billing_feed"), inputs.read("billing_charges")
-    since = clock.instant(-backfill.DEFAULT_LOOKBACK_DAYS)
+    since = backfill.default_since(clock)
     maintenance.cut_over_web_billing(deliveries, charges, BillingLookups.read(inputs), ledger, since, only_app)
     return maintenance.web_totals(ledger.read())
 

@@ -10,16 +10,13 @@ from subledger.sources.feeds import BILLING_DETAILS
 
 def invoice_events(invoices: DataFrame) -> DataFrame:
     """One `invoice.paid` event per paid invoice, zero invoices included."""
-    return _as_events(invoices.where("status = 'paid'"), "'invoice.paid'")
+    return _as_events(invoices.where("status = 'paid'"), "invoice.paid")
 
 
 def charge_events(charges: DataFrame) -> DataFrame:
     """A `charge.succeeded` event per charge with an amount, and a `charge.refunded` per refunded one."""
-    happened = """explode(array(
-        if(amount > 0, 'charge.succeeded', NULL),
-        if(refunded OR amount_refunded > 0, 'charge.refunded', NULL)
-    ))"""
-    return _as_events(charges, happened).where("event_type IS NOT NULL")
+    made = _as_events(charges.where("amount > 0"), "charge.succeeded")
+    return made.unionByName(_as_events(charges.where("refunded OR amount_refunded > 0"), "charge.refunded"))
 
 
 def export_events(invoices: DataFrame, charges: DataFrame) -> DataFrame:
@@ -29,17 +26,17 @@ def export_events(invoices: DataFrame, charges: DataFrame) -> DataFrame:
 
 def creation_events(invoices: DataFrame, charges: DataFrame) -> DataFrame:
     """One event per invoice and charge, whether or not it moved money."""
-    return _as_events(invoices, "'invoice.created'").unionByName(_as_events(charges, "'charge.created'"))
+    return _as_events(invoices, "invoice.created").unionByName(_as_events(charges, "charge.created"))
 
 
 def _as_events(objects: DataFrame, event_type: str) -> DataFrame:
     """Events have no delivery behind them, so they are dated by their object and numbered by a hash."""
     present = set(objects.columns)
-    return objects.selectExpr("*", f"{event_type} AS event_type").selectExpr(
-        "xxhash64(id, event_type) AS ingest_id",
+    return objects.selectExpr(
+        f"xxhash64(id, '{event_type}') AS ingest_id",
         "try_cast(created AS TIMESTAMP) AS received_at",
         "true AS valid",
-        "event_type",
+        f"'{event_type}' AS event_type",
         "id AS dedupe_key",
         "try_multiply(created, 1000) AS purchased_at_ms",
         "livemode <=> false AS is_sandbox",

@@ -1,10 +1,10 @@
 """Parsers for the two payment feeds. They keep every delivery and flag the unreadable ones."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import VariantType
 
 from subledger.functions.payloads import strictly, with_json_fields
+from subledger.functions.text import quoted
 from subledger.sources.schemas import BILLING_OBJECT, FLAG, LONG, MONEY, TEXT, record
 
 STORE_PAYLOAD = record(
@@ -64,12 +64,23 @@ _BILLING_COLUMNS = {
 
 # An ISO 8601 date and time with Z or an offset. Without one, the instant would be a guess.
 _ZONED_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_WITHOUT_SECONDS = r"(T\d\d:\d\d)(?!:)"
+_ISO_MILLIS = f"""if(
+    iso RLIKE {quoted(_ZONED_TIME)},
+    unix_millis(try_cast(regexp_replace(iso, {quoted(_WITHOUT_SECONDS)}, '$1:00') AS TIMESTAMP)),
+    NULL
+)"""
 
 
 def parse_store_feed(deliveries: DataFrame) -> DataFrame:
     """Add the typed fields of each app-store delivery; `valid` says the body is a JSON object."""
     parsed = with_json_fields(deliveries, "body", STORE_PAYLOAD, _STORE_COLUMNS)
-    return parsed.withColumn("purchased_at_ms", _epoch_millis("purchased_at")).drop("purchased_at")
+    # The purchase time is sent as epoch milliseconds, with 0 for unknown, or as text.
+    return parsed.selectExpr(
+        "* EXCEPT (purchased_at)",
+        f"{strictly('purchased_at', LONG)} AS millis",
+        f"{strictly('purchased_at', TEXT)} AS iso",
+    ).selectExpr("* EXCEPT (millis, iso)", f"if(millis != 0, millis, {_ISO_MILLIS}) AS purchased_at_ms")
 
 
 def parse_billing_feed(deliveries: DataFrame) -> DataFrame:
@@ -82,16 +93,3 @@ def parse_billing_feed(deliveries: DataFrame) -> DataFrame:
         "if(valid, livemode <=> false, NULL) AS is_sandbox",
         "if(valid, coalesce(array_size(lines.data), 0), NULL) AS line_count",
     )
-
-
-def _epoch_millis(variant: str) -> Column:
-    """A purchase time that was sent as non-zero epoch milliseconds or as ISO 8601 text."""
-    text = F.expr(strictly(variant, TEXT))
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    return F.coalesce(
-        F.expr(f"nullif({strictly(variant, LONG)}, 0)"),
-        F.when(text.rlike(_ZONED_TIME), F.unix_millis(with_seconds.try_cast("timestamp"))),
-    )
-
-
-FEED_PARSERS = {"store": parse_store_feed, "billing": parse_billing_feed}

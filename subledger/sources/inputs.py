@@ -10,6 +10,10 @@ from subledger.storage.files import is_file
 
 _JSON_SUFFIXES = (".json", ".jsonl")
 
+# These hold JSON, which costs far more to parse than to shuffle. If they come in fewer pieces than there
+# are cores, as a micro-batch usually does, they are dealt out to all the cores first.
+_PAYLOAD_TABLES = ("app_events", "billing_feed", "spend_reports", "store_feed")
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -40,13 +44,13 @@ class Inputs:
     def read(self, table: str) -> DataFrame:
         """Read a table with its declared schema."""
         reader = self.spark.read.schema(INPUT_TABLES[table])
-        return reader.load(self.location(table), self._format(table), mode="FAILFAST")
+        return self._spread(table, reader.load(self.location(table), self._format(table), mode="FAILFAST"))
 
     def read_checked(self, table: str) -> DataFrame:
         """Like `read`, but a Parquet column that is missing or mistyped is an error up front."""
-        if self._format(table) != "parquet":
-            return self.read(table)
-        return require_schema(self.spark.read.parquet(self.location(table)), INPUT_TABLES[table])
+        if self._format(table) == "parquet":
+            require_schema(self.spark.read.parquet(self.location(table)), INPUT_TABLES[table])
+        return self.read(table)
 
     def stream(self, table: str) -> DataFrame:
         """Follow a table as files land in it, oldest first."""
@@ -58,7 +62,13 @@ class Inputs:
             # A file stream takes only folders and patterns, so name the file by a pattern.
             folder, slash, name = location.rpartition("/")
             location = f"{folder}{slash}{{{name}}}"
-        return reader.load(location, self._format(table), mode="FAILFAST")
+        return self._spread(table, reader.load(location, self._format(table), mode="FAILFAST"))
+
+    def _spread(self, table: str, rows: DataFrame) -> DataFrame:
+        if table not in _PAYLOAD_TABLES:
+            return rows
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if rows.isStreaming or rows.rdd.getNumPartitions() < cores else rows
 
     def _format(self, table: str) -> str:
         return "json" if self.location(table).endswith(_JSON_SUFFIXES) else "parquet"

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DecimalType, VariantType
 
-from subledger.functions.payloads import strictly, with_json_fields
-from subledger.functions.text import quoted
+from subledger.functions.payloads import once, strictly, with_json_fields
+from subledger.functions.text import first_filled, quoted
 from subledger.sources.schemas import TEXT, record
 
-_ANY = VariantType()
-SPEND_PAGE = record(rows=ArrayType(record(app=_ANY, day=_ANY, date=_ANY, country=_ANY, network_cost=_ANY)))
+SPEND_PAGE = record(
+    rows=ArrayType(record(app=TEXT, day=TEXT, date=TEXT, country=TEXT, network_cost=VariantType()))
+)
 
 _COST = DecimalType(18, 2)
 _DECIMAL_TEXT = quoted(r"\A[+-]?(\d+\.?\d*|\.\d+)\z")
@@ -24,23 +25,18 @@ def parse_spend_reports(pages: DataFrame) -> DataFrame:
     elements = with_json_fields(pages, "body", SPEND_PAGE, {"elements": "rows"}).selectExpr(
         "report_id", "pulled_at", "posexplode(elements) AS (position, element)"
     )
-    texts = elements.selectExpr(
-        "*",
-        *(
-            f"coalesce({strictly(f'element.{name}', TEXT)}, '') AS {name}"
-            for name in ("app", "country", "day", "date", "network_cost")
-        ),
-    ).selectExpr("*", "if(day = '', date, day) AS day_text")
-    return texts.selectExpr(
-        "report_id",
-        "position",
-        "pulled_at",
-        "app AS app_label",
-        "country",
-        f"if(day_text RLIKE {_STARTS_WITH_DATE}, try_cast(left(day_text, 10) AS DATE), NULL) AS spend_date",
-        f"""coalesce(
-            if(network_cost RLIKE {_DECIMAL_TEXT}, try_cast(network_cost AS {_COST.simpleString()}), NULL),
-            {strictly("element.network_cost", _COST)},
-            0
-        ) AS spend_usd""",
+    day = f"if(day RLIKE {_STARTS_WITH_DATE}, try_cast(left(day, 10) AS DATE), NULL)"
+    cost = f"""CASE
+        WHEN cost_text IS NULL THEN {strictly("element.network_cost", _COST)}
+        WHEN cost_text RLIKE {_DECIMAL_TEXT} THEN try_cast(cost_text AS {_COST.simpleString()})
+    END"""
+    # Fields leave their struct before the next generator: Spark's nested column pruning can fail across one.
+    flat = elements.selectExpr(
+        "* EXCEPT (element)",
+        "coalesce(element.app, '') AS app_label",
+        "coalesce(element.country, '') AS country",
+        f"{first_filled('element.day', 'element.date')} AS day",
+        f"{strictly('element.network_cost', TEXT)} AS cost_text",
+        f"coalesce({cost}, 0) AS spend_usd",
     )
+    return flat.selectExpr("* EXCEPT (day, cost_text)", f"{once(day)} AS spend_date")

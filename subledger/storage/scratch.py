@@ -1,11 +1,10 @@
 """Intermediate data lives in the shared folder named by `spark.checkpoint.dir`, so it outlives executors."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -21,13 +20,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for a few actions. Lineage stays, so lost partitions are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def measured(rows: DataFrame, *aggregates: str) -> tuple:
+    """The `checkpointed` rows, followed by the value of each SQL aggregate over them, from the same pass."""
+    observation = Observation()
+    named = {f"value_{index}": aggregate for index, aggregate in enumerate(aggregates)}
+    rows = checkpointed(rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in named.items())))
+    return rows, *map(observation.get.get, named)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -66,6 +66,10 @@ class Table:
             return self._conform(self.spark.range(1).where("false"))
         return self._scan(commits).drop("commit")
 
+    def stream(self) -> DataFrame:
+        """Follow the rows that get appended. Those of a write that was stopped and repeated can come twice."""
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/commit=*.part.*")
+
     def append(self, rows: DataFrame, tag: str = "") -> Commit:
         """Add rows. Columns of the schema that they lack are null."""
         return self._write(rows, "part", tag)

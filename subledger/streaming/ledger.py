@@ -20,6 +20,7 @@ from subledger.operators.ledger.schema import RECEIPT_ORDER
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.sources.inputs import Inputs
 from subledger.sources.schemas import FLAG, INT, LONG, MONEY, MONEY_TOTAL, TEXT, TIME, record
+from subledger.storage.scratch import checkpointed, measured
 from subledger.storage.table import Table
 from subledger.streaming.runner import Progress, maintain
 from subledger.streaming.sightings import first_sightings
@@ -99,8 +100,8 @@ def stream_first_deliveries(
     deliveries = DataFrame.unionByName(*feeds).where(IS_TRANSACTION).drop("valid", "other_feed", "is_sandbox")
 
     def attributed(batch: DataFrame, current: DataFrame) -> DataFrame:
-        mentioned = batch.selectExpr("invoice AS id").where("id IS NOT NULL")
-        invoices = narrowed_to(inputs.read("billing_invoices"), mentioned, ["id"], mentioned.count())
+        batch, size = measured(batch, "count(*)")
+        invoices = narrowed_to(inputs.read("billing_invoices"), batch.selectExpr("invoice AS id"), ["id"], size)
         return follow_invoices(batch, invoices).withColumnRenamed("origin", "feed")
 
     firsts = first_sightings(with_retry_key(deliveries), RETRY_KEY, RECEIPT_ORDER, remember)
@@ -122,16 +123,16 @@ def stream_activity_feed(
 ) -> StreamingQuery:
     """Publish each app's `size` newest money movements after every batch of a stream of ledger rows.
 
-    `position` is set on those that are also among the newest of all apps. Rows may come in any order.
+    `position` is set on those that are also among the newest of all apps. Rows may come in any order, or twice.
     """
     columns = ("ingest_id", "app_name", *_FEED_ENTRY.names)
 
     def refreshed(batch: DataFrame, current: DataFrame) -> DataFrame:
-        rows = batch.unionByName(current.select(*columns))
-        # With the filter on the rank, Spark keeps only `size` rows per app in each task before it shuffles.
-        app_position = F.row_number().over(Window.partitionBy("app_name").orderBy(*newest_first()))
-        per_app = rows.withColumn("app_position", app_position).where(F.col("app_position") <= size)
-        overall = newest(rows.select("received_at", "ingest_id"), size)
+        # With the filter on the rank, Spark keeps only each app's newest rows in each task before it shuffles.
+        app_position = F.dense_rank().over(Window.partitionBy("app_name").orderBy(*newest_first()))
+        ranked = batch.unionByName(current.select(*columns)).withColumn("app_position", app_position)
+        per_app = checkpointed(ranked.where(F.col("app_position") <= size).distinct())
+        overall = newest(per_app.select("received_at", "ingest_id"), size)
         return per_app.join(F.broadcast(overall), ["received_at", "ingest_id"], "left")
 
     movements = ledger_rows.where(IS_PRODUCTION_MOVEMENT).select(*columns)
@@ -140,7 +141,7 @@ def stream_activity_feed(
 
 def _advance(batch: DataFrame, states: DataFrame) -> DataFrame:
     """The new state of every subscription in a batch of first deliveries."""
-    size = batch.count()
+    batch, size = measured(batch, "count(*)")
     opening = narrowed_to(states, batch, ACCOUNT, size)
     folds = balance_folds()
     steps = with_prior_balance(batch, opening, size).select(

@@ -18,7 +18,7 @@ from subledger.sources.inputs import Inputs
 from subledger.sources.schemas import DATE, LONG, MONEY_TOTAL, TEXT, TIME, record
 from subledger.storage.table import Table
 from subledger.streaming.runner import Progress, maintain
-from subledger.streaming.sightings import distinct_rows, sighting
+from subledger.streaming.sightings import distinct_rows, sighting, stamped
 
 HOURLY_REVENUE = record(
     application_id=LONG, hour_start=TIME, payments=LONG, refunds=LONG, trial_starts=LONG, net=MONEY_TOTAL
@@ -65,7 +65,7 @@ def stream_hourly_revenue(inputs: Inputs, table: Table, progress: Progress) -> S
 def stream_install_funnel(inputs: Inputs, table: Table, progress: Progress) -> StreamingQuery:
     """Count each user's steps of a day as soon as both the step and that day's install have arrived."""
     users = (
-        funnel_steps(inputs.stream("app_events"), inputs.stream("revenue_events"))
+        stamped(funnel_steps(inputs.stream("app_events"), inputs.stream("revenue_events")))
         .groupBy("application_id", "day", "app_user_id")
         .agg(*(sighting(step).alias(step) for step in FUNNEL_STEPS))
         .where(f"installed IS NOT NULL AND ({' OR '.join(FUNNEL_STEPS)})")

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from subledger.storage.scratch import cached
 from subledger.storage.table import Table
 
 
@@ -48,12 +47,12 @@ def maintain(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        with cached(batch):
-            # Spark saves its own state only as the batch is read, so even a replay is read in full.
-            size = batch.count()
-            if batch_id == 0:
-                table.replace(changes(batch, table.rows_of()), tag)
-            elif size and not table.has_tag(tag):
-                write(table, changes(batch, table.read()), tag)
+        if batch_id == 0:
+            table.replace(changes(batch, table.rows_of()), tag)
+        elif not table.has_tag(tag):
+            write(table, changes(batch, table.read()), tag)
+        else:
+            # Spark saves its own state only as the batch is read, so even a replay must be read in full.
+            batch.write.format("noop").mode("append").save()
 
     return progress.start(stream, handle)

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from subledger.plans.catalog import equivalent_sql
 from subledger.sources.schemas import INPUT_TABLES
 
 
@@ -33,6 +34,18 @@ def plain_rows(result) -> tuple[list[str], list[tuple]]:
     return list(names), sorted((tuple(map(_plain, row)) for row in rows), key=_sort_key)
 
 
+def values(result: DataFrame, *columns: str, by: str | None = None) -> list:
+    """Some columns of a result as plain values, sorted by them or by the columns named in `by`."""
+    table = result.orderBy(*(by.split() if by else columns)).select(*columns).toArrow()
+    cells = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
+    return cells[0] if len(columns) == 1 else list(zip(*cells))
+
+
+def assert_matches_sql(name: str, result: DataFrame, data_dir) -> None:
+    """A result equals that of the named `.sql` file over the tables in `data_dir`."""
+    assert_same_table(result, duckdb_over(data_dir).sql(equivalent_sql(name)))
+
+
 def assert_same_table(actual, expected) -> None:
     """Both have the same columns and rows. Floats may differ by rounding noise."""
     (actual_names, actual_rows), (expected_names, expected_rows) = plain_rows(actual), plain_rows(expected)
