@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SUBSCRIPTION = ("application_id", "original_transaction_id")
+OVER_SUBSCRIPTION = f"OVER (PARTITION BY {', '.join(SUBSCRIPTION)})"
 HAS_SUBSCRIPTION = "original_transaction_id != ''"
 
 # Ids that stand in for unknown ones, and so are shared by people who have nothing in common.

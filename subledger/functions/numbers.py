@@ -1,5 +1,7 @@
 """Money and ratio expressions. Amounts stay exact decimals until a report is handed over."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -8,6 +10,11 @@ from pyspark.sql.types import DecimalType
 QUANTILE_ACCURACY = 2_000
 
 
+def aggregates(named: Mapping[str, str]) -> list[Column]:
+    """The columns for a table of SQL aggregates by name."""
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in named.items()]
+
+
 def total(amount: str, where: str = "true") -> Column:
     """The exact sum of `amount` over the rows that meet the SQL condition `where`; 0 if none does."""
     return F.expr(f"coalesce(sum({amount}) FILTER (WHERE {where}), 0)")

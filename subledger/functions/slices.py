@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ALL = "all"
@@ -18,6 +18,11 @@ def each_slice(own: str) -> Column:
     return F.expr(f"explode(if({own} IS NULL, array('{ALL}'), array('{ALL}', CAST({own} AS STRING))))")
 
 
+def portfolio_row(spark: SparkSession) -> DataFrame:
+    """The `scope` 'all' as a table of one row, for reports that list it even without data."""
+    return spark.sql(f"SELECT '{ALL}' AS scope")
+
+
 def only_slice(report: DataFrame, column: str, wanted: str | None, known: Sequence[str]) -> DataFrame:
     """Keep one slice of a report, or all of them if none is wanted. An unknown name is an error."""
     if wanted is None:

@@ -1,9 +1,9 @@
 """Forecasting an install cohort's day-90 proceeds from its first week.
 
-Subscriptions are sorted into segments by how their first week ended. Older cohorts show how much each
-segment goes on to earn per unit of exposure: per dollar of the latest price where there was a payment,
-and per subscription where there was none. Those who first buy after the first week cannot be seen yet,
-so their proceeds are forecast from the number who came early.
+Subscriptions are sorted into segments by how their first week ended. Older cohorts show how much each segment
+goes on to earn per unit of exposure: per dollar of the latest price where there was a payment, and per
+subscription where there was none. Those who first buy after the first week cannot be seen yet, so their
+segment, 'late', is exposed once for every subscription that came early.
 """
 
 import logging
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from subledger.clock import Clock
 from subledger.functions.dates import event_order, local_date
-from subledger.functions.lifecycle import SUBSCRIPTION
-from subledger.functions.numbers import cents, count_where, total
+from subledger.functions.lifecycle import OVER_SUBSCRIPTION, SUBSCRIPTION
+from subledger.functions.numbers import aggregates, cents, ratio, total
 from subledger.operators.subscriptions.facts import subscription_events
-from subledger.storage.scratch import checkpointed
+from subledger.storage.scratch import checkpointed, measured
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,38 @@ TARGET_AGE = 90
 
 _COHORT = ("application_id", "cohort_day")
 
+_DAY_FACTS = {
+    "install_date": "min(install_date) FILTER (WHERE is_charge)",
+    "purchased_at": "min(purchased_at) FILTER (WHERE is_charge)",
+    "net": "sum(net)",
+    "payments": "count_if(is_paid)",
+    "price": "max_by(proceeds, arrival) FILTER (WHERE is_paid)",
+    "charged_at": "max(ts) FILTER (WHERE is_charge)",
+    "lost_at": "max(ts) FILTER (WHERE is_loss)",
+    "is_annual": "bool_or(is_annual)",
+    "is_week_product": "bool_or(is_week_product)",
+}
+
+_FIRST_WEEK_FACTS = {
+    "payments": "sum(payments) FILTER (WHERE is_early)",
+    "price": "max_by(price, day) FILTER (WHERE is_early AND payments > 0)",
+    "charged_at": "max(charged_at) FILTER (WHERE is_early)",
+    "lost_at": "max(lost_at) FILTER (WHERE is_early)",
+    "is_annual": "bool_or(is_annual) FILTER (WHERE is_early)",
+    "is_week_product": "bool_or(is_week_product) FILTER (WHERE is_early)",
+}
+
+# An id with more payments than days stands for many people, and would distort the other segments.
+_SEGMENT = f"""CASE
+    WHEN charged_at IS NULL THEN 'late'
+    WHEN payments > {KNOWN_AGE + 1} THEN 'shared_id'
+    ELSE concat_ws('_',
+        if(payments > 0, 'paid', 'unpaid'),
+        CASE WHEN is_annual THEN 'annual' WHEN is_week_product THEN 'weekly' END,
+        if(lost_at >= charged_at, 'leaving', NULL)
+    )
+END"""
+
 
 @dataclass(frozen=True)
 class ForecastError:
@@ -53,9 +85,9 @@ def forecast_day_90(revenue_events: DataFrame, first_day: date, clock: Clock) ->
     rates = (
         segments.where(F.col("cohort_day") < first_day)
         .groupBy("segment")
-        .agg(F.expr("try_divide(DOUBLE(sum(later_net)), sum(exposure)) AS rate"))
+        .agg(ratio("sum(later_net)", "sum(exposure)").alias("rate"))
     )
-    cohorts = (
+    forecasts = (
         segments.where(F.col("cohort_day").between(first_day, clock.day(-KNOWN_AGE - 1)))
         .join(rates, "segment", "left")
         .groupBy(*_COHORT)
@@ -66,78 +98,49 @@ def forecast_day_90(revenue_events: DataFrame, first_day: date, clock: Clock) ->
             cents(total("early_net + CAST(nvl(exposure * rate, 0) AS DECIMAL(28, 6))")).alias("forecast_p90"),
         )
     )
-    sums = ("p90", "forecast_p90", "pow(forecast_p90 - p90, 2)", "pow(p7 - p90, 2)")
-    matured = cohorts.where(F.col("cohort_day") < clock.day(-TARGET_AGE))
-    error = ForecastError(*matured.agg(F.count("*"), *(total(value).cast("double") for value in sums)).first())
+    matured = f"cohort_day < DATE '{clock.day(-TARGET_AGE)}'"
+    summed = ("p90", "forecast_p90", "pow(forecast_p90 - p90, 2)", "pow(p7 - p90, 2)")
+    cohorts, *figures = measured(
+        forecasts, f"count_if({matured})", *(f"DOUBLE(nvl(sum(if({matured}, {value}, 0)), 0))" for value in summed)
+    )
+    error = ForecastError(*figures)
     log.info("day-%d forecast: %s", TARGET_AGE, error)
     return Forecast(cohorts, error)
 
 
 def _first_weeks(revenue_events: DataFrame, zone: str) -> DataFrame:
     """Each subscription's cohort, its segment and exposure after a week, and its net before and after."""
-    whole = f"OVER (PARTITION BY {', '.join(SUBSCRIPTION)})"
-    early = f"FILTER (WHERE age <= {KNOWN_AGE})"
-    segment = f"""CASE
-        WHEN NOT came_early THEN 'late'
-        WHEN early_payments > {KNOWN_AGE + 1} THEN 'shared_id'
-        ELSE concat_ws('_',
-            if(price IS NULL, 'unpaid', 'paid'),
-            CASE WHEN is_annual THEN 'annual' WHEN is_week_product THEN 'weekly' END,
-            if(lost_at >= charged_at, 'leaving', NULL)
-        )
-    END AS segment"""
+    acquired_at = f"coalesce(min(install_date) {OVER_SUBSCRIPTION}, min(purchased_at) {OVER_SUBSCRIPTION})"
     return (
         subscription_events(revenue_events, once=True, where="moves_money OR is_loss")
+        .withColumn("arrival", event_order("ts"))
         .groupBy(*SUBSCRIPTION, local_date("ts", zone).alias("day"))
-        .agg(
-            F.sum("net").alias("net"),
-            count_where("is_paid").alias("payments"),
-            F.max_by("proceeds", F.when(F.col("is_paid"), event_order("ts"))).alias("price"),
-            F.expr("max(ts) FILTER (WHERE is_loss) AS lost_at"),
-            F.expr("max(ts) FILTER (WHERE is_charge) AS charged_at"),
-            *(F.expr(f"min({time}) FILTER (WHERE is_charge) AS {time}") for time in ("install_date", "purchased_at")),
-            *(F.bool_or(flag).alias(flag) for flag in ("is_annual", "is_week_product")),
-        )
-        .withColumn("cohort_day", local_date(f"coalesce(min(install_date) {whole}, min(purchased_at) {whole})", zone))
-        .withColumn("age", F.datediff("day", "cohort_day"))
+        .agg(*aggregates(_DAY_FACTS))
+        .withColumn("cohort_day", local_date(acquired_at, zone))
+        .where("cohort_day IS NOT NULL")
+        .selectExpr("*", "datediff(day, cohort_day) AS age", f"age <= {KNOWN_AGE} AS is_early")
         .groupBy(*SUBSCRIPTION, "cohort_day")
         .agg(
-            total("net", f"age <= {KNOWN_AGE}").alias("early_net"),
-            total("net", f"age > {KNOWN_AGE} AND age <= {TARGET_AGE}").alias("later_net"),
-            F.expr(f"sum(payments) {early} AS early_payments"),
-            F.expr(f"bool_or(age <= {KNOWN_AGE} AND charged_at IS NOT NULL) AS came_early"),
-            F.expr(f"max_by(price, if(price IS NULL, NULL, day)) {early} AS price"),
-            *(F.expr(f"max({name}) {early} AS {name}") for name in ("lost_at", "charged_at", "is_annual", "is_week_product")),
+            total("net", "is_early").alias("early_net"),
+            total("net", f"NOT is_early AND age <= {TARGET_AGE}").alias("later_net"),
+            *aggregates(_FIRST_WEEK_FACTS),
         )
-        .where("cohort_day IS NOT NULL")
-        .selectExpr(*_COHORT, segment, "nvl(price, 1) AS exposure", "early_net", "later_net")
+        .selectExpr(*_COHORT, f"{_SEGMENT} AS segment", "nvl(price, 1) AS exposure", "early_net", "later_net")
     )
 
 
 def _cohort_segments(subscriptions: DataFrame) -> DataFrame:
-    """Totals per cohort and segment. Every early subscription is also a unit of exposure to latecomers."""
-    rows = subscriptions.selectExpr(
-        *_COHORT,
-        """inline(array(
-            named_struct(
-                'segment', segment, 'buyers', 1, 'exposure', if(segment = 'late', 0, exposure),
-                'early_net', early_net, 'later_net', later_net
-            ),
-            named_struct(
-                'segment', 'late', 'buyers', 0, 'exposure', if(segment = 'late', 0, 1),
-                'early_net', 0, 'later_net', 0
-            )
-        ))""",
-    )
-    sums = (F.sum(name).alias(name) for name in ("buyers", "exposure", "early_net", "later_net"))
+    """Totals per cohort and segment. Each subscription adds to its own segment, and exposure to the late one."""
+    totals = ("buyers", "exposure", "early_net", "later_net")
+    contributions = f"""stack(2,
+        segment, 1, if(segment = 'late', 0, exposure), early_net, later_net,
+        'late', 0, CAST(segment != 'late' AS DECIMAL(18, 6)), NULL, NULL
+    ) AS (segment, {", ".join(totals)})"""
     # A cohort with nobody early is known only by its existence, which is its one unit of exposure.
+    alone = {"segment": "if(exposure = 0, 'late_only', segment)", "exposure": "if(exposure = 0, 1, exposure)"}
     return (
-        rows.groupBy(*_COHORT, "segment")
-        .agg(*sums)
-        .withColumns(
-            {
-                "segment": F.expr("if(exposure = 0, 'late_only', segment)"),
-                "exposure": F.expr("if(exposure = 0, 1, exposure)"),
-            }
-        )
+        subscriptions.selectExpr(*_COHORT, contributions)
+        .groupBy(*_COHORT, "segment")
+        .agg(*(total(name).alias(name) for name in totals))
+        .withColumns({name: F.expr(value) for name, value in alone.items()})
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subledger.clock import Instant, to_instant
 from subledger.functions.dates import weeks_since
 from subledger.functions.lifecycle import SUBSCRIPTION
-from subledger.functions.numbers import count_where
+from subledger.functions.numbers import aggregates
 from subledger.models.classifier import Scored, fit_classifier, judge, with_score
 from subledger.operators.dedupe import each_event_once
 from subledger.operators.subscriptions.facts import subscription_events
@@ -18,6 +18,13 @@ from subledger.storage.scratch import checkpointed
 OUTCOME_WEEKS = 2
 TRAINING_WEEKS = 12
 
+_WEEK_FACTS = {
+    "paid": "count_if(is_paid)",
+    "failed": "count_if(is_billing_failure)",
+    "signal": "max(struct(ts, event_id, name))",
+    "payment": "max(struct(ts, event_id, price, country_code)) FILTER (WHERE is_paid AND is_week_product)",
+}
+
 # Features as SQL over a subscription's week.
 _FEATURES = {
     "latest_signal": "signal.name",
@@ -36,7 +43,8 @@ def renewal_risk_scores(revenue_events: DataFrame, cutoff: Instant, model_path:
     """
     weeks = checkpointed(_paying_weeks(revenue_events, cutoff))
     fit_classifier(weeks.where(F.col("week") < -OUTCOME_WEEKS), list(_FEATURES), "lapsed", model_path)
-    scores = with_score(weeks.where("week = -1"), model_path, "risk").select(*SUBSCRIPTION, "payments", "lapsed", "risk")
+    scored = with_score(weeks.where("week = -1"), model_path, "risk")
+    scores = scored.select(*SUBSCRIPTION, "payments", "lapsed", "risk")
     return Scored(scores, judge(scores, "risk", "lapsed"))
 
 
@@ -49,16 +57,12 @@ def _paying_weeks(revenue_events: DataFrame, cutoff: Instant) -> DataFrame:
     cutoff = to_instant(cutoff)
     older = -(OUTCOME_WEEKS + TRAINING_WEEKS + 1)
     events = subscription_events(scan_events(revenue_events, until=cutoff + timedelta(weeks=OUTCOME_WEEKS)), once=False)
+    features = [f"{sql} AS {name}" for name, sql in _FEATURES.items()]
     by_week = Window.partitionBy(*SUBSCRIPTION).orderBy("week")
     return (
         each_event_once(events, "original_transaction_id", "name", "country_code")
         .groupBy(*SUBSCRIPTION, F.greatest(weeks_since("ts", cutoff), F.lit(older)).alias("week"))
-        .agg(
-            count_where("is_paid").alias("paid"),
-            count_where("is_billing_failure").alias("failed"),
-            F.expr("max(struct(ts, event_id, name)) AS signal"),
-            F.expr("max(struct(ts, event_id, price, country_code)) FILTER (WHERE is_paid AND is_week_product) AS payment"),
-        )
+        .agg(*aggregates(_WEEK_FACTS))
         .withColumns(
             {
                 "payments": F.sum("paid").over(by_week),
@@ -67,5 +71,5 @@ def _paying_weeks(revenue_events: DataFrame, cutoff: Instant) -> DataFrame:
             }
         )
         .where(f"payment IS NOT NULL AND week > {older} AND week < 0")
-        .selectExpr(*SUBSCRIPTION, "week", "payments", "lapsed", *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
+        .selectExpr(*SUBSCRIPTION, "week", "payments", "lapsed", *features)
     )

@@ -1,9 +1,11 @@
 """Projecting each install cohort's return on ad spend (pROAS) to later ages.
 
-A subscription's life is cut into steps, and survival from step to step is learned per app and billing period.
+A subscription's life is cut into steps, and survival from step to step is learned per app and billing cadence.
 Weekly and monthly plans survive a step by paying again. Few annual plans have come up for renewal, so they
-survive by keeping auto-renew on, and pay after every fifth step. Each live subscription then adds its price
-for every future payment, times the chance of getting there from where it stands.
+survive by keeping auto-renew on, and pay after every fifth step. Each live subscription then adds its latest
+price for every future payment, times the chance of getting there from where it stands.
+
+Future refunds, and people who have installed but not paid yet, are not projected.
 """
 
 from collections.abc import Sequence
@@ -14,15 +16,15 @@ from pyspark.sql import functions as F
 from subledger.clock import Clock
 from subledger.functions.dates import SECONDS_PER_DAY, days_until, local_date
 from subledger.functions.numbers import cents, count_where, percent, total
+from subledger.functions.slices import ALL
 from subledger.operators.ads.returns import COHORT, with_spend
-from subledger.operators.subscriptions.facts import facts_by_geo
-from subledger.operators.subscriptions.retention import COHORT_DAYS
+from subledger.operators.subscriptions.facts import COHORT_DAYS, facts_by_geo
 from subledger.storage.scratch import checkpointed
 
 HORIZONS = (90, 180, 365, 730)
 
-# Each billing period's step in days, and its steps from one payment to the next.
-CADENCES = {"weekly": (7, 1), "monthly": (30, 1), "annual": (73, 5)}
+STEP_DAYS = {"weekly": 7, "monthly": 30, "annual": 73}
+STEPS_PER_PAYMENT = {"weekly": 1, "monthly": 1, "annual": 5}
 
 # Survival levels off, so all steps from this one on share a rate, which also carries the curve past the data.
 PLATEAU_STEP = 12
@@ -30,116 +32,93 @@ PLATEAU_STEP = 12
 # An app's rate at a step leans on the portfolio's as if that were this many of its own subscriptions.
 PRIOR_SUBSCRIPTIONS = 30
 
-# A subscription whose paid period ended longer ago than this is over, even if no event says so.
+# A subscription whose next payment is more overdue than this is over, even if no event says so.
 OVERDUE_DAYS = 3
 
+# The last period bought tells the cadence. One-time purchases have none, and so are never live.
+_PERIOD_DAYS = f"(unix_seconds(paid_through) - unix_seconds(last_paid_at)) / {SECONDS_PER_DAY}"
+_CADENCE = f"""CASE
+    WHEN start_day IS NULL THEN NULL
+    WHEN {_PERIOD_DAYS} > 180 OR (plan = 'annual' AND first_weekly_price IS NULL) THEN 'annual'
+    WHEN {_PERIOD_DAYS} > 14 THEN 'monthly'
+    WHEN paid_through IS NOT NULL OR first_weekly_price IS NOT NULL THEN 'weekly'
+END"""
+
+# Walks from the current step up to the horizon, carrying the chance of still being there and the payments so far.
+_SURVIVAL = f"path.survival * rates[least(at, {PLATEAU_STEP})]"
+_EXPECTED_PAYMENTS = f"""if(last_step <= step, 0, aggregate(
+    sequence(step, last_step - 1),
+    struct(1D AS survival, 0D AS payments),
+    (path, at) -> struct(
+        {_SURVIVAL} AS survival,
+        path.payments + if((at + 1) % steps_per_payment = 0, {_SURVIVAL}, 0) AS payments
+    )
+).payments)"""
+
 
 def projected_roas(
     facts: DataFrame, spend: DataFrame, estimates: DataFrame, clock: Clock, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """One row per paying cohort and each of the `horizons`, in days, that it has not passed yet.
 
-    `estimates`, from `weekly_proceeds_estimate`, price the weekly renewals that have no weekly price of their
-    own. `roas` is what the cohort has returned so far and `projected_roas` what it should by the horizon;
-    both are percentages of its spend, and null without any.
+    `estimates`, from `weekly_proceeds_estimate`, price the weekly renewals that have no weekly price of their own.
+    `roas` is what the cohort has returned so far and `projected_roas` what it should by the horizon. Both are
+    percentages of its spend, and null without any.
     """
-    groups = checkpointed(_subscription_groups(facts, clock))
-    price = "price + unpriced * nvl(weekly_proceeds, 0)"
-    # Walks the steps up to the horizon, carrying the chance of still being there and the payments expected.
-    payments = f"""aggregate(
-        filter(sequence(step, greatest(step, (horizon_days - start_age) DIV step_days)), ahead -> ahead > step),
-        named_struct('survival', 1D, 'payments', 0D),
-        (path, ahead) -> named_struct(
-            'survival', path.survival * rates[INT(least(ahead - 1, {PLATEAU_STEP}))],
-            'payments', path.payments
-                + path.survival * rates[INT(least(ahead - 1, {PLATEAU_STEP}))] * INT(ahead % steps_per_payment = 0)
-        )
-    ).payments"""
+    groups = checkpointed(_grouped(_progress(facts, clock), clock))
+    expected = f"if(live > 0, (price + unpriced * nvl(weekly_proceeds, 0)) * {_EXPECTED_PAYMENTS}, 0)"
+    by_cadence = {f"expected_{name}": f"cadence = '{name}'" for name in STEP_DAYS}
     cohorts = (
         groups.where(F.col("cohort_day") >= clock.day(-COHORT_DAYS))
-        .join(survival_rates(groups), ["application_id", "cadence"], "left")
+        .join(_survival_rates(groups), ["application_id", "cadence"], "left")
         .join(estimates.select("application_id", "geo", "weekly_proceeds"), ["application_id", "geo"], "left")
         .withColumn("horizon_days", F.explode(F.lit(list(horizons))))
         .where(F.col("horizon_days") >= days_until("cohort_day", clock.local_today))
-        .withColumn("expected", F.expr(f"CAST(if(live > 0, ({price}) * {payments}, 0) AS DECIMAL(28, 6))"))
+        .withColumn("last_step", F.expr("INT((horizon_days - start_age) DIV step_days)"))
+        .withColumn("expected", F.expr(f"CAST({expected} AS DECIMAL(28, 6))"))
         .groupBy(*COHORT, "horizon_days")
         .agg(
             total("subscriptions").alias("payers"),
             total("live").alias("live_subscriptions"),
             cents(total("net")).alias("proceeds"),
-            *(cents(total("expected", f"cadence = '{name}'")).alias(f"expected_{name}") for name in CADENCES),
+            *(cents(total("expected", condition)).alias(name) for name, condition in by_cadence.items()),
         )
-        .withColumn("projected_proceeds", F.expr(" + ".join(["proceeds", *(f"expected_{name}" for name in CADENCES)])))
+        .withColumn("projected_proceeds", F.expr(" + ".join(["proceeds", *by_cadence])))
     )
     return with_spend(cohorts, spend, clock).withColumns(
         {"roas": percent("proceeds", "spend"), "projected_roas": percent("projected_proceeds", "spend")}
     )
 
 
-def survival_rates(groups: DataFrame) -> DataFrame:
-    """Per app and cadence, the array `rates` of the chances to survive each step up to `PLATEAU_STEP`.
-
-    A live subscription counts for the steps that it has survived, but not for the one that it is in.
-    """
-    outcomes = (
-        groups.where("geo = 'all' AND cadence IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(0, {PLATEAU_STEP})) AS at")
-        .groupBy("application_id", "cadence", "at")
-        .agg(
-            total(f"subscriptions * if(at = {PLATEAU_STEP}, step - at, 1)", "step > at").alias("survived"),
-            total("subscriptions - live", f"least(step, {PLATEAU_STEP}) = at").alias("ended"),
-        )
-    )
-    portfolio = Window.partitionBy("cadence").orderBy("at")
-    pooled = F.try_divide(*(F.expr(f"sum({n})").over(portfolio.rangeBetween(0, 0)) for n in ("survived", "survived + ended")))
-    rate = f"(survived + {PRIOR_SUBSCRIPTIONS} * nvl(prior, 0)) / (survived + ended + {PRIOR_SUBSCRIPTIONS})"
+def _progress(facts: DataFrame, clock: Clock) -> DataFrame:
+    """Each paying subscription's cadence, the `step` that it has reached, and whether it is still live."""
+    days_since_start = {
+        "observed_days": days_until("start_day", clock.local_today),
+        "paid_days": F.datediff(local_date("last_paid_at", clock.zone), "start_day"),
+        "renewing_days": F.datediff(local_date("first_unsubscribe_at", clock.zone), "start_day"),
+    }
+    step = "if(cadence = 'annual', nvl(renewing_days, observed_days) DIV step_days, round(paid_days / step_days))"
     return (
-        outcomes.withColumn("pooled", pooled)
-        .withColumn("prior", F.last("pooled", ignorenulls=True).over(portfolio))
-        .groupBy("application_id", "cadence")
-        .agg(F.expr(f"sort_array(collect_list(struct(at, {rate} AS rate))).rate AS rates"))
-    )
-
-
-def _subscription_groups(facts: DataFrame, clock: Clock) -> DataFrame:
-    """Paying subscriptions, counted by cohort, cadence, the age at their first payment, and their current step.
-
-    A subscription that never bought a recurring period has no cadence and is not live.
-    """
-    period_days = f"(unix_seconds(paid_through) - unix_seconds(last_paid_at)) / {SECONDS_PER_DAY}"
-    cadence = f"""CASE
-        WHEN start_day IS NULL THEN NULL
-        WHEN {period_days} > 180 OR (plan = 'annual' AND first_weekly_price IS NULL) THEN 'annual'
-        WHEN {period_days} > 14 THEN 'monthly'
-        WHEN paid_through IS NOT NULL OR first_weekly_price IS NOT NULL THEN 'weekly'
-    END AS cadence"""
-    step_days, steps_per_payment = (
-        "CASE cadence {} END".format(" ".join(f"WHEN '{name}' THEN {sizes[part]}" for name, sizes in CADENCES.items()))
-        for part in (0, 1)
-    )
-    described = (
         facts.where("paying")
-        .selectExpr("*", cadence, f"{step_days} AS step_days", f"{steps_per_payment} AS steps_per_payment")
-        .withColumns(
-            {
-                "observed_days": days_until("start_day", clock.local_today),
-                "paid_days": F.datediff(local_date("last_paid_at", clock.zone), "start_day"),
-                "renewing_days": F.datediff(local_date("first_unsubscribe_at", clock.zone), "start_day"),
-            }
-        )
+        .withColumns(days_since_start)
         .selectExpr(
             "*",
-            f"""if(cadence = 'annual', auto_renew_on, alive)
-                AND observed_days - paid_days <= step_days * steps_per_payment + {OVERDUE_DAYS} AS is_live""",
-            """BIGINT(greatest(0, if(
-                cadence = 'annual', nvl(renewing_days, observed_days) DIV step_days, round(paid_days / step_days)
-            ))) AS step""",
+            f"{_CADENCE} AS cadence",
+            f"{_by_cadence(STEP_DAYS)} AS step_days",
+            f"{_by_cadence(STEPS_PER_PAYMENT)} AS steps_per_payment",
+            f"INT(greatest({step}, 0)) AS step",
+            f"observed_days - paid_days > step_days * steps_per_payment + {OVERDUE_DAYS} AS is_overdue",
+            "if(cadence = 'annual', auto_renew_on, alive) AND NOT is_overdue AS is_live",
             "if(cadence = 'weekly' AND first_weekly_price IS NULL, NULL, last_price) AS price",
         )
     )
+
+
+def _grouped(progress: DataFrame, clock: Clock) -> DataFrame:
+    """Subscriptions with the same outlook, counted together. The calendar bounds the number of these groups."""
     start_age = F.datediff("start_day", "cohort_day").alias("start_age")
     return (
-        facts_by_geo(described, clock)
+        facts_by_geo(progress, clock)
         .groupBy(*COHORT, "cadence", "step_days", "steps_per_payment", start_age, "step")
         .agg(
             F.count("*").alias("subscriptions"),
@@ -149,3 +128,35 @@ def _subscription_groups(facts: DataFrame, clock: Clock) -> DataFrame:
             total("net").alias("net"),
         )
     )
+
+
+def _survival_rates(groups: DataFrame) -> DataFrame:
+    """Per app and cadence, the array `rates` of the chances to survive each step up to `PLATEAU_STEP`.
+
+    A live subscription counts for the steps that it has survived, but not for the one that it is in. A step that
+    nobody in the portfolio has finished yet takes the rate of the step before.
+    """
+    outcomes = (
+        groups.where(f"geo = '{ALL}' AND cadence IS NOT NULL")
+        .selectExpr("*", f"explode(sequence(0, {PLATEAU_STEP})) AS at")
+        .groupBy("application_id", "cadence", "at")
+        .agg(
+            total(f"subscriptions * if(at = {PLATEAU_STEP}, step - at, 1)", "step > at").alias("survived"),
+            total("subscriptions - live", f"least(step, {PLATEAU_STEP}) = at").alias("ended"),
+        )
+        .withColumn("decided", F.expr("survived + ended"))
+    )
+    up_to_step = Window.partitionBy("cadence").orderBy("at")
+    at_step = up_to_step.rangeBetween(0, 0)
+    rate = f"(survived + {PRIOR_SUBSCRIPTIONS} * nvl(prior, 0)) / (decided + {PRIOR_SUBSCRIPTIONS})"
+    return (
+        outcomes.withColumn("pooled", F.try_divide(F.sum("survived").over(at_step), F.sum("decided").over(at_step)))
+        .withColumn("prior", F.last("pooled", ignorenulls=True).over(up_to_step))
+        .groupBy("application_id", "cadence")
+        .agg(F.expr(f"sort_array(collect_list(struct(at, {rate} AS rate))).rate AS rates"))
+    )
+
+
+def _by_cadence(values: dict[str, int]) -> str:
+    branches = " ".join(f"WHEN '{cadence}' THEN {value}" for cadence, value in values.items())
+    return f"CASE cadence {branches} END"

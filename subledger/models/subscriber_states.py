@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from subledger.clock import Clock, to_instant
 from subledger.functions.dates import event_order, weeks_since
 from subledger.functions.lifecycle import SUBSCRIPTION
+from subledger.functions.numbers import aggregates
 from subledger.operators.subscriptions.facts import subscription_events
 from subledger.sources.events import scan_events
 
-# Each state, and the events that put a subscription in it.
+# Each state, and the events that put a subscription in it. Columns hold a state's position here.
 STATES = {
     "unpaid": "is_start AND NOT is_paid",
     "paying": "is_paid",
     "troubled": "name = 'billing_issue'",
     "ended": "name IN ('cancellation', 'expiration')",
 }
+_CODES = range(len(STATES))
 
 OBSERVED_WEEKS = 12
 FORECAST_WEEKS = 12
@@ -28,30 +30,17 @@ def subscriber_state_forecast(
 ) -> DataFrame:
     """Expected subscriptions per app and state, from this week's Monday (week 0) to `weeks` later.
 
-    Each week applies the app's rates of moving between states from one Monday to the next, as seen over the
-    last `observed_weeks`. A state that was never observed keeps its subscriptions.
+    Each week applies the app's rates of moving between states from one Monday to the next, as seen over the last
+    `observed_weeks`. A state that was never observed keeps its subscriptions.
     """
-    codes = range(len(STATES))
-
-    def rate(source: int, target: int) -> str:
-        moves = f"count_if(state = {source} AND next_state = {target})"
-        if source == target:
-            moves += f" + sum(if(state = {source}, mondays - 1, 0))"
-        observations = f"sum(if(state = {source}, mondays - INT(next_state IS NULL), 0))"
-        return f"coalesce(try_divide({moves}, {observations}), {int(source == target)}) AS rate_{source}_{target}"
-
-    def week_later(counts: str) -> str:
-        inflows = (" + ".join(f"{counts}[{source}] * rate_{source}_{target}" for source in codes) for target in codes)
-        return f"array({', '.join(inflows)})"
-
-    now = ", ".join(f"DOUBLE(count_if(state = {code} AND next_state IS NULL))" for code in codes)
-    path = f"""aggregate(
-        array_repeat(0, {weeks}), array(now), (path, step) -> path || array({week_later("element_at(path, -1)")})
-    )"""
+    now = ", ".join(f"DOUBLE(count_if(state = {code} AND next_state IS NULL))" for code in _CODES)
+    rates = {f"rate_{source}_{target}": _rate(source, target) for source in _CODES for target in _CODES}
+    extended = f"array_append(path, {_week_later('element_at(path, -1)')})"
+    path = f"aggregate(array_repeat(0, {weeks}), array(now), (path, week) -> {extended})"
     return (
         _state_spans(revenue_events, clock, observed_weeks)
         .groupBy("application_id")
-        .agg(F.expr(f"array({now}) AS now"), *(F.expr(rate(source, target)) for source in codes for target in codes))
+        .agg(*aggregates({"now": f"array({now})", **rates}))
         .selectExpr("application_id", f"posexplode({path}) AS (week, counts)")
         .selectExpr("application_id", "week", "posexplode(counts) AS (code, expected)")
         .select("application_id", "week", F.get(F.lit(list(STATES)), "code").alias("state"), "expected")
@@ -59,7 +48,10 @@ def subscriber_state_forecast(
 
 
 def _state_spans(revenue_events: DataFrame, clock: Clock, observed_weeks: int) -> DataFrame:
-    """Each `state` that a subscription was seen in, on how many `mondays` in a row, and its `next_state`."""
+    """Each `state` that a subscription was seen in, on how many `mondays` in a row, and its `next_state`.
+
+    Only a subscription's last event before each Monday matters, so the window sees few rows of any one.
+    """
     last_monday = to_instant(clock.day(-clock.today.weekday()))
     first_monday = last_monday - timedelta(weeks=observed_weeks)
     state = " ".join(f"WHEN {condition} THEN {code}" for code, condition in enumerate(STATES.values()))
@@ -77,3 +69,17 @@ def _state_spans(revenue_events: DataFrame, clock: Clock, observed_weeks: int) -
             (F.lead("monday", 1, observed_weeks + 1).over(in_order) - F.col("monday")).alias("mondays"),
         )
     )
+
+
+def _rate(source: int, target: int) -> str:
+    """The SQL aggregate over spans for the share of Mondays in `source` that were followed by one in `target`."""
+    moves = f"count_if(state = {source} AND next_state = {target})"
+    stays = f"sum(if(state = {source}, mondays - 1, 0))" if source == target else "0"
+    observations = f"sum(if(state = {source}, mondays - INT(next_state IS NULL), 0))"
+    return f"coalesce(try_divide({moves} + {stays}, {observations}), {int(source == target)})"
+
+
+def _week_later(counts: str) -> str:
+    """SQL for the array of expected counts that follows the array `counts`."""
+    inflows = (" + ".join(f"{counts}[{source}] * rate_{source}_{target}" for source in _CODES) for target in _CODES)
+    return f"array({', '.join(inflows)})"

@@ -8,7 +8,7 @@ from subledger.functions.dates import local_date
 from subledger.functions.numbers import percent, ratio, total
 from subledger.functions.slices import ALL
 from subledger.operators.ads.projection_inputs import paying_cohorts
-from subledger.operators.subscriptions.retention import COHORT_DAYS
+from subledger.operators.subscriptions.facts import COHORT_DAYS
 from subledger.sources.events import scan_events, with_app_user
 
 
@@ -23,12 +23,12 @@ def acquisition_cost(
         .select("application_id", local_date("ts", clock.zone).alias("day"), "app_user_id")
         .distinct()
     )
-    payers = (
-        paying_cohorts(facts, clock, days)
-        .where(F.col("geo") == ALL)
-        .selectExpr("application_id", "cohort_day AS day", "weekly_subs + annual_subs AS payers", "proceeds")
+    payers = paying_cohorts(facts, clock, days, [ALL]).selectExpr(
+        "application_id", "cohort_day AS day", "weekly_subs + annual_subs AS payers", "proceeds"
+    )
+    spent = spend.where(f"geo = '{ALL}' AND spend_usd > 0").selectExpr(
+        "application_id", "spend_date AS day", "spend_usd"
     )
-    spent = spend.where(f"geo = '{ALL}' AND spend_usd > 0").selectExpr("application_id", "spend_date AS day", "spend_usd")
     return (
         installers.unionByName(payers, allowMissingColumns=True)
         .unionByName(spent, allowMissingColumns=True)

@@ -51,7 +51,7 @@ def unmapped_spend_apps(rows: DataFrame) -> DataFrame:
 
 
 def spend_tallies(rows: DataFrame) -> DataFrame:
-    """`spend_rows` summed over campaigns and pages, with their number as `source_rows`. Labels stay only if unmapped."""
+    """`spend_rows` summed over campaigns and counted as `source_rows`. Only unmapped labels are kept."""
     label = F.expr("if(status = 'unmapped_app', app_label, NULL) AS app_label")
     return rows.groupBy("pulled_at", "status", "application_id", label, "country_code", "spend_date").agg(
         F.sum("spend_usd").alias("spend_usd"), F.count("*").alias("source_rows")

@@ -57,7 +57,9 @@ def count_funnel(steps: DataFrame) -> DataFrame:
     )
 
 
-def install_funnel(app_events: DataFrame, revenue_events: DataFrame, clock: Clock, days: int = FUNNEL_DAYS) -> DataFrame:
+def install_funnel(
+    app_events: DataFrame, revenue_events: DataFrame, clock: Clock, days: int = FUNNEL_DAYS
+) -> DataFrame:
     """The same-day funnel of the last `days` days, with both rates over installers."""
     steps = funnel_steps(app_events, revenue_events, clock.day(1 - days), clock.day(1))
     return count_funnel(steps.withColumn("scope", each_slice("application_id"))).withColumns(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subledger.clock import Clock
 from subledger.functions.numbers import percent, total
-from subledger.functions.slices import ALL
+from subledger.functions.slices import portfolio_row
 from subledger.operators.kpis.funnels import PAYMENT_LAG_DAYS, install_funnel, install_to_paid
 from subledger.operators.kpis.trials import trial_cohorts
 from subledger.sources.events import scan_events
@@ -74,11 +74,11 @@ def _counts_by_age(
     app_events: DataFrame, revenue_events: DataFrame, apps: DataFrame, clock: Clock, app: int | None, points: int
 ) -> DataFrame:
     """All counts per scope and `age`, the days before the end of each count's own series; 0 without events."""
-    one_row = apps.sparkSession.range(1)
+    spark = apps.sparkSession
     if app is None:
-        scopes = apps.selectExpr("STRING(application_id) AS scope").union(one_row.select(F.lit(ALL)))
+        scopes = apps.selectExpr("STRING(application_id) AS scope").union(portfolio_row(spark))
     else:
-        scopes = one_row.select(F.lit(str(app)).alias("scope"))
+        scopes = spark.sql("SELECT STRING(:app) AS scope", {"app": app})
         app_events, revenue_events = scan_events(app_events, apps=[app]), scan_events(revenue_events, apps=[app])
 
     paid = install_to_paid(app_events, revenue_events, clock).withColumnsRenamed(

@@ -43,7 +43,7 @@ def backfill_counts(candidates: DataFrame, invoices: DataFrame, since: Instant)
     by_filter = candidates.selectExpr(
         "explode(array_distinct(array('', lower(app_name)))) AS only_app", "event_type", "is_stored"
     )
-    overall = candidates.sparkSession.range(1).selectExpr("'' AS only_app")
+    overall = candidates.sparkSession.sql("SELECT '' AS only_app")
     return (
         by_filter.unionByName(overall, allowMissingColumns=True)
         .groupBy("only_app")

@@ -9,8 +9,7 @@ from subledger.clock import Clock
 from subledger.functions.dates import each_day, next_midnight
 from subledger.functions.lifecycle import SUBSCRIPTION
 from subledger.functions.numbers import total
-from subledger.operators.subscriptions.facts import subscription_events
-from subledger.operators.subscriptions.retention import COHORT_DAYS
+from subledger.operators.subscriptions.facts import COHORT_DAYS, subscription_events
 
 
 def paid_periods(revenue_events: DataFrame, first: date, last: date) -> DataFrame:
@@ -62,7 +61,9 @@ def active_subscriptions_daily(
             ) AS (day, gained, lapsed)""",
         )
     )
-    calendar = apps.select("application_id", each_day(day_before, clock.today).alias("day"), F.lit(True).alias("listed"))
+    calendar = apps.select(
+        "application_id", each_day(day_before, clock.today).alias("day"), F.lit(True).alias("listed")
+    )
     active = F.expr("sum(gained - lapsed)").over(Window.partitionBy("application_id").orderBy("day"))
     return (
         ends.unionByName(calendar, allowMissingColumns=True)

@@ -8,7 +8,7 @@ questions about leaving, and each has its own column:
 - `alive` and `auto_renew_on`: can more money be expected from it?
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from subledger.clock import Clock
 from subledger.functions.dates import event_order, local_date, utc_date
 from subledger.functions.lifecycle import HAS_SUBSCRIPTION, SUBSCRIPTION, plan_name
+from subledger.functions.numbers import aggregates
 from subledger.functions.slices import ALL, GEOS
 from subledger.operators.dedupe import each_event_once
 from subledger.sources.events import lifecycle_events
 
+# Install cohorts are reported for this many days back.
+COHORT_DAYS = 180
+
 # Each table maps the name of a fact to its SQL aggregate over the columns of `subscription_events`.
 SIGNUP_FACTS = {
     "signed_up_at": "min(purchased_at) FILTER (WHERE is_start)",
@@ -88,7 +92,7 @@ def aggregate_subscriptions(events: DataFrame, facts: Mapping[str, str]) -> Data
     return (
         events.withColumn("purchase_order", event_order("purchased_at"))
         .groupBy(*SUBSCRIPTION)
-        .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in facts.items()))
+        .agg(*aggregates(facts))
     )
 
 
@@ -109,33 +113,36 @@ def subscription_facts(revenue_events: DataFrame, clock: Clock, *, totals: bool
     `signup_*` facts come from the first initial purchase, free trials included. `cohort_day`, the day of
     the install, and `start_day`, the day of the first payment, are dates in the reporting zone.
     """
-    events = subscription_events(revenue_events, once=totals)
-    facts = aggregate_subscriptions(events, SIGNUP_FACTS | _STATE_FACTS | _ANCHOR_FACTS | (TOTALS if totals else {}))
-    # Annual plans are too young to have come up for renewal, so switching it off stands in for churn.
-    stopped_at = f"CASE WHEN is_annual_{ALL} THEN first_unsubscribe_at WHEN NOT recovered THEN first_loss_at END"
-    return facts.selectExpr(
+    wanted = SIGNUP_FACTS | _STATE_FACTS | _ANCHOR_FACTS | (TOTALS if totals else {})
+    facts = aggregate_subscriptions(subscription_events(revenue_events, once=totals), wanted).selectExpr(
         "*",
         f"paying_{ALL} <=> true AS paying",
         "(last_paid_at > last_loss_at) <=> true AS recovered",
         "(last_failure_at >= last_paid_at) <=> true AS in_billing",
         "NOT unsubscribed AS auto_renew_on",
-    ).withColumns(
-        signup_columns()
-        | {
+    )
+    start_day = local_date("first_paid_at", clock.zone)
+    # Annual plans are too young to have come up for renewal, so switching it off stands in for churn.
+    stopped_at = f"CASE WHEN is_annual_{ALL} THEN first_unsubscribe_at WHEN NOT recovered THEN first_loss_at END"
+    is_paid_up = (F.col("paid_through") > clock.as_of).eqNullSafe(True)
+    return facts.withColumns(
+        {
+            **signup_columns(),
             "cohort_day": local_date(f"acquired_at_{ALL}", clock.zone),
             "plan": plan_name(f"is_annual_{ALL}"),
-            "start_day": local_date("first_paid_at", clock.zone),
-            "churn_age": F.datediff(local_date(stopped_at, clock.zone), local_date("first_paid_at", clock.zone)),
-            "alive": F.expr("last_loss_at IS NULL OR recovered") | (F.col("paid_through") > clock.as_of).eqNullSafe(True),
+            "start_day": start_day,
+            "churn_age": F.datediff(local_date(stopped_at, clock.zone), start_day),
+            "alive": F.expr("last_loss_at IS NULL OR recovered") | is_paid_up,
         }
-    )
+    ).drop(*SIGNUP_FACTS, "first_paid_at", "first_loss_at", "last_loss_at", "last_failure_at")
 
 
-def facts_by_geo(facts: DataFrame, clock: Clock) -> DataFrame:
+def facts_by_geo(facts: DataFrame, clock: Clock, geos: Sequence[str] = GEOS) -> DataFrame:
     """One row per subscription and `geo` that it belongs to, with its `cohort_day`, `plan` and `paying` there."""
-    anchors = ", ".join(f"'{geo}', acquired_at_{geo}, is_annual_{geo}, paying_{geo}" for geo in GEOS)
+    anchors = ", ".join(f"'{geo}', acquired_at_{geo}, is_annual_{geo}, paying_{geo}" for geo in geos)
     return (
-        facts.selectExpr("* EXCEPT (paying)", f"stack({len(GEOS)}, {anchors}) AS (geo, acquired_at, is_annual, paying)")
+        facts.drop("paying")
+        .selectExpr("*", f"stack({len(geos)}, {anchors}) AS (geo, acquired_at, is_annual, paying)")
         .where("acquired_at IS NOT NULL")
         .withColumns({"cohort_day": local_date("acquired_at", clock.zone), "plan": plan_name("is_annual")})
     )

@@ -11,7 +11,7 @@ _COUNTS = {
     "payers": "paying",
     "paid_trials": "signup_is_trial AND paying",
     "failed_starts": "NOT signup_is_trial AND NOT paying",
-    "refunded": "first_refund_at IS NOT NULL",
+    "refunded": "first_refund_day IS NOT NULL",
 }
 
 

@@ -85,7 +85,8 @@ def weekly_proceeds_estimate(spark: SparkSession, data_dir: str, *, clock: Clock
 @query
 def roas_proas_reconciliation(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Whether `roas_cohorts` and `proas_cohorts` agree in dollars, and how many buyers never paid."""
-    return projection_inputs.roas_proas_reconciliation(subscription_facts(read_lifecycle(spark, data_dir), clock), clock)
+    facts = subscription_facts(read_lifecycle(spark, data_dir), clock)
+    return projection_inputs.roas_proas_reconciliation(facts, clock)
 
 
 @query

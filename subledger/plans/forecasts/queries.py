@@ -47,7 +47,8 @@ def projected_roas(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT
     inputs = Inputs(spark, data_dir)
     events = inputs.read("revenue_events")
     estimates = weekly_proceeds_estimate(events, inputs.read("apps"), clock)
-    return roas_projection.projected_roas(subscription_facts(events, clock), read_spend(spark, data_dir), estimates, clock)
+    facts = subscription_facts(events, clock)
+    return roas_projection.projected_roas(facts, read_spend(spark, data_dir), estimates, clock)
 
 
 def _months_back(clock: Clock, months: int) -> date:

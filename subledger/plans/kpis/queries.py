@@ -42,7 +42,8 @@ def kpi_daily_series(
 ) -> DataFrame:
     """Gapless seven-day series of the six trial, funnel and install-to-paid rates."""
     inputs = Inputs(spark, data_dir)
-    return series.kpi_series(inputs.read("app_events"), inputs.read("revenue_events"), inputs.read("apps"), clock, app)
+    behaviour, lifecycle = inputs.read("app_events"), inputs.read("revenue_events")
+    return series.kpi_series(behaviour, lifecycle, inputs.read("apps"), clock, app)
 
 
 @query
@@ -51,7 +52,8 @@ def kpi_headline(
 ) -> DataFrame:
     """Today's and yesterday's six rates, and the counts behind them."""
     inputs = Inputs(spark, data_dir)
-    return series.kpi_headline(inputs.read("app_events"), inputs.read("revenue_events"), inputs.read("apps"), clock, app)
+    behaviour, lifecycle = inputs.read("app_events"), inputs.read("revenue_events")
+    return series.kpi_headline(behaviour, lifecycle, inputs.read("apps"), clock, app)
 
 
 @query

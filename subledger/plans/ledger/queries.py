@@ -112,7 +112,8 @@ def backfill_dry_run(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAU
     lookups = BillingLookups.read(inputs)
     since = backfill.default_since(clock)
     charges, stored = inputs.read("billing_charges"), inputs.read("stored_ledger")
-    return backfill.backfill_counts(backfill.backfill_candidates(charges, lookups, stored, since), lookups.invoices, since)
+    candidates = backfill.backfill_candidates(charges, lookups, stored, since)
+    return backfill.backfill_counts(candidates, lookups.invoices, since)
 
 
 @query
@@ -136,7 +137,8 @@ def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored history and both feeds as one ledger, with recoveries and lifetime spend recomputed throughout."""
     inputs = Inputs(spark, data_dir)
     ledger = scratch_ledger(inputs)
-    maintenance.rebuild_ledger(inputs.read("store_feed"), inputs.read("billing_feed"), BillingLookups.read(inputs), ledger)
+    store_feed, billing_feed = inputs.read("store_feed"), inputs.read("billing_feed")
+    maintenance.rebuild_ledger(store_feed, billing_feed, BillingLookups.read(inputs), ledger)
     return ledger.read().selectExpr(
         *("origin", "ingest_id", "received_at", "transaction_type", "app_name", "store", "original_transaction_id"),
         *("is_sandbox", "price", "proceeds", "purchased_at_ms", "dedupe_key", *_HISTORY),

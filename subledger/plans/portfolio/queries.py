@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from subledger.clock import Clock
 from subledger.jobs.cohort_sync import snapshot_table, sync_cohorts
 from subledger.jobs.restated import mrr_table, spend_table, sync_portfolio_mrr
-from subledger.operators import recurring_revenue
+from subledger.operators.mrr import rebuilt, supplied
 from subledger.operators.snapshots import summarize_snapshots
 from subledger.plans.catalog import DEFAULT_CLOCK, query
 from subledger.sources.inputs import Inputs
@@ -25,15 +25,14 @@ def portfolio_mrr_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def mrr_freshness(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """How far behind the recurring revenue figures are, for the portfolio and each of its apps."""
     inputs = Inputs(spark, data_dir)
-    return recurring_revenue.mrr_freshness(inputs.read("app_mrr"), inputs.read("apps"), clock)
+    return supplied.mrr_freshness(inputs.read("app_mrr"), inputs.read("apps"), clock)
 
 
 @query
 def mrr_from_events(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Each app's daily recurring revenue rebuilt from lifecycle events, and its gap to the supplied figures."""
     inputs = Inputs(spark, data_dir)
-    events, supplied = inputs.read("revenue_events"), inputs.read("app_mrr")
-    return recurring_revenue.mrr_from_events(events, supplied, inputs.read("apps"), clock)
+    return rebuilt.mrr_from_events(inputs.read("revenue_events"), inputs.read("app_mrr"), inputs.read("apps"), clock)
 
 
 @query

@@ -47,14 +47,14 @@ def stream_hourly_revenue(inputs: Inputs, table: Table, progress: Progress) -> S
     events = (
         lifecycle_events(inputs.stream("revenue_events"))
         .where("moves_money")
-        .selectExpr("event_id", "application_id", "ts", "is_paid", "is_refund", "is_start AND in_trial AS is_trial", "net")
+        .select("event_id", "application_id", "ts", "is_paid", "is_refund", "is_start", "in_trial", "net")
     )
 
     def changed_hours(batch: DataFrame, current: DataFrame) -> DataFrame:
         increments = batch.groupBy("application_id", utc_hour("ts").alias("hour_start")).agg(
             count_where("is_paid").alias("payments"),
             count_where("is_refund").alias("refunds"),
-            count_where("is_trial AND NOT is_refund").alias("trial_starts"),
+            count_where("is_start AND in_trial AND NOT is_refund").alias("trial_starts"),
             total("net").alias("net"),
         )
         return _added_up(increments, current, table.key)
@@ -118,7 +118,11 @@ def stream_ad_spend(inputs: Inputs, table: Table, progress: Progress) -> Streami
             .withColumn("latest", latest)
             .where("updated_at = latest")
             .groupBy(*SPEND_KEY, "updated_at")
-            .agg(*(F.sum(name).alias(name) for name in ("spend_usd", "source_rows")), F.bool_or("touched").alias("touched"))
+            .agg(
+                F.sum("spend_usd").alias("spend_usd"),
+                F.sum("source_rows").alias("source_rows"),
+                F.bool_or("touched").alias("touched"),
+            )
             .where("touched")
         )
 

@@ -17,7 +17,7 @@ _NAMES = (
     *("product_change", "cancellation", "billing_issue", "expiration", "RENEWAL"),
 )
 _TYPES = ("new_subscription", "trial_to_paid", "renewal", "renewal", "one_time_purchase", "refund", "billing_issue")
-_PRODUCTS = ("a.b.notes.weekly", "a.b.notes.1Week", "a.b..ANNUAL", "yearly", "monthly", "live:price_A1:x", "price_B", "")
+_PRODUCTS = ("a.b.notes.weekly", "a.b.c.1Week", "a.b..ANNUAL", "yearly", "monthly", "live:price_A1:x", "price_B", "")
 _AMOUNTS = (0, 0.005, 4.245, 4.99, 4.99, 7.1275, 39.99, -4.99)
 
 

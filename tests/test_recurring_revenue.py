@@ -1,7 +1,7 @@
 """The supplied recurring revenue, and the figure rebuilt from events."""
 
 from subledger.jobs.restated import mrr_table, sync_portfolio_mrr
-from subledger.operators.recurring_revenue import DAYS_PER_MONTH, GRACE_DAYS
+from subledger.operators.mrr.rebuilt import DAYS_PER_MONTH, GRACE_DAYS
 from subledger.plans.portfolio.queries import mrr_from_events
 from tests.builders import app, at, event, refund
 from tests.comparing import values

@@ -12,10 +12,9 @@ from tests.comparing import values
 def rows() -> list[tuple]:
     """Half the rows share a key, and most of those one time."""
     random = Random(3)
-    return [
-        (random.choice(["hot"] * 30 + [f"k{n}" for n in range(30)]), random.choice([5, 5, 5, 1, 9, None]), number, value)
-        for number, value in enumerate(random.choice([None, *range(-9, 9)]) for _ in range(600))
-    ]
+    keys = ["hot"] * 30 + [f"k{number}" for number in range(30)]
+    times, amounts = [5, 5, 5, 1, 9, None], [None, *range(-9, 9)]
+    return [(random.choice(keys), random.choice(times), number, random.choice(amounts)) for number in range(600)]
 
 
 @pytest.fixture(scope="module")
