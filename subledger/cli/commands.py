@@ -10,6 +10,9 @@ from functools import partial
 from subledger.clock import to_instant
 from subledger.jobs import cohort_sync, facts, loads, maintenance, restated
 from subledger.jobs.ingest import IngestReport, ingest_billing_feed, ingest_feeds, ingest_store_feed, ledger_table
+from subledger.models.classifier import Quality
+from subledger.models.renewal_risk import renewal_risk_scores
+from subledger.models.trial_conversion import trial_conversion_scores
 from subledger.operators.ledger.activity import Cursor, activity_page
 from subledger.operators.ledger.backfill import default_since
 from subledger.operators.ledger.billing import BillingLookups
@@ -58,6 +61,17 @@ def run_query(inputs: Inputs, args: Namespace) -> None:
         result.show(60, truncate=False)
 
 
+def score(inputs: Inputs, args: Namespace) -> Quality:
+    """Fit and save a model, write its scores, and report its quality on the outcomes that it has not seen."""
+    events = inputs.read("revenue_events")
+    if args.name == "trial-conversion":
+        run = trial_conversion_scores(events, args.cutoff, args.clock, args.model)
+    else:
+        run = renewal_risk_scores(events, args.cutoff, args.model)
+    run.scores.write.parquet(args.out)
+    return run.quality
+
+
 def load(inputs: Inputs, args: Namespace) -> None:
     """Add the new rows of a feed or an event table to a typed table."""
     rows = inputs.read_checked(args.source)

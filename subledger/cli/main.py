@@ -22,7 +22,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("subledger").setLevel(logging.INFO)
     try:
         args.clock = Clock(args.as_of, args.zone)
-        report = args.run(Inputs(build_session(), args.data, dict(args.input)), args)
+        report = args.run(Inputs(build_session(settings=dict(args.conf)), args.data, dict(args.input)), args)
     except ValueError as error:
         parser.error(str(error))
     if report is not None:
@@ -44,6 +44,7 @@ def build_parser() -> ArgumentParser:
         )
         sub.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="reporting time (default: now)")
         sub.add_argument("--zone", default=DEFAULT_ZONE, help="time zone of install cohorts (default: %(default)s)")
+        sub.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
         for option, purpose in paths.items():
             sub.add_argument(f"--{option}", required=True, metavar="PATH", help=purpose)
         return sub
@@ -64,6 +65,10 @@ def build_parser() -> ArgumentParser:
     query.add_argument("--out", metavar="PATH", help="write the whole result to this new folder")
     query.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
 
+    score = command("score", commands.score, model="a new folder for the fitted model", out="a new folder for scores")
+    score.add_argument("name", choices=("trial-conversion", "renewal-risk"))
+    score.add_argument("--cutoff", type=_instant, required=True, help="learn from the events before this time")
+
     command("load", commands.load, table="the typed table").add_argument("source", choices=commands.LOADABLE)
     command("merge-facts", commands.merge_facts, events="the lifecycle event table", table="the facts table")
 

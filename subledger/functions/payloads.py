@@ -1,37 +1,25 @@
 """Strict reading of JSON payloads against a declared schema.
 
-`from_json` is too forgiving for money: it reads the text "4.99" as a number, an object as a string,
-and ignores whatever follows the closing brace. Here a payload is parsed once into a variant, and a
-field counts only if it has its declared JSON type. One bad field never affects another.
+On its own, `from_json` is too forgiving for money: it reads the text "4.99" as a number and an object as a
+string, and ignores whatever follows the closing brace. Two small edits to a payload make it strict:
+
+- A space goes after every unescaped quote. After a closing quote that is mere white space, but after an opening
+  one it marks the string. All values are then read as text, and only JSON strings start with a space.
+- An end marker goes after the payload, and is found in its place only if the payload is one complete value.
+
+So a field counts only if it has its declared JSON type, and one bad field never affects another.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DecimalType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructType,
-    VariantType,
-)
-
-# For each declared type, the test that `schema_of_variant` must pass for a JSON value to be accepted.
-_KIND_TESTS = {
-    StringType: "= 'STRING'",
-    BooleanType: "= 'BOOLEAN'",
-    IntegerType: "= 'BIGINT'",
-    LongType: "= 'BIGINT'",
-    DecimalType: "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
-}
-
-# A payload is parsed as the array [payload, mark]. The mark comes second only if the payload
-# is exactly one complete JSON value.
-_END_MARK = 7_340_512_968_451
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+
+from subledger.functions.text import quoted
+
+_STANDARD_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'rejected'
+)"""
 
 
 def once(expression: str) -> str:
@@ -43,62 +31,59 @@ def once(expression: str) -> str:
     return f"explode(array({expression}))"
 
 
-def strictly(value: str, declared: DataType) -> str:
-    """SQL that gives the variants within `value` their declared types, or null where they differ."""
-    if isinstance(declared, VariantType):
-        return value
-    if isinstance(declared, ArrayType):
-        return f"transform({value}, item -> {strictly('item', declared.elementType)})"
-    if isinstance(declared, StructType):
-        members = (f"'{f.name}', {strictly(f'{value}.`{f.name}`', f.dataType)}" for f in declared)
-        return f"if({value} IS NULL, NULL, named_struct({', '.join(members)}))"
-    accepted = f"schema_of_variant({value}) {_KIND_TESTS[type(declared)]}"
-    return f"if({accepted}, try_cast({value} AS {declared.simpleString()}), NULL)"
-
-
-def with_json_fields(
-    rows: DataFrame,
-    column: str,
-    schema: StructType,
-    fields: Mapping[str, str],
-    *,
-    flag: str = "valid",
-    required: str | None = None,
-) -> DataFrame:
-    """Add typed columns taken from the JSON text in `column`.
-
-    `fields` maps each new column to a dotted path in `schema`. The column `flag` tells whether the
-    text is one complete JSON object and, if a path is `required`, has an object there. Where it is
-    false, all the new columns are null.
+def with_document(rows: DataFrame, column: str, schema: StructType, name: str = "doc") -> DataFrame:
+    """Parse the JSON text in `column` into the column `name`, from which `json_field` takes typed values.
+
+    It is null unless the text is one complete JSON object.
     """
-    document = f"""if(
-        try_variant_get(_json, '$[1]', 'bigint') = {_END_MARK},
-        try_variant_get(_json, '$[0]', '{_outline(schema)}'),
-        NULL
-    )"""
-    parsed = rows.selectExpr(
-        "*", once(f"try_parse_json(concat('[', `{column}`, ',{_END_MARK}]'))") + " AS _json"
-    ).selectExpr("* EXCEPT (_json)", f"{once(document)} AS _doc")
-    if required:
-        parsed = parsed.selectExpr("* EXCEPT (_doc)", f"if(_doc.{required} IS NULL, NULL, _doc) AS _doc")
-    return parsed.selectExpr(
-        "* EXCEPT (_doc)",
-        f"_doc IS NOT NULL AS `{flag}`",
-        *(f"{strictly(f'_doc.{path}', _type_at(schema, path))} AS `{name}`" for name, path in fields.items()),
+    marked = rf"""replace(replace(`{column}`, '"', '" '), '\\" ', '\\"')"""
+    wrapped = f"""concat('{{"parts":[', {marked}, ',{{"end":true}}]}}')"""
+    parts = f"array<struct<{_members(schema)}, end: boolean>>"
+    # `from_json` also rejects valid JSON that has, say, a number in place of an object. The slower variant
+    # parser sorts those few payloads out from the broken ones.
+    second_try = f"try_variant_get(try_parse_json(rejected), '$.parts', {quoted(parts)})"
+    layout = quoted(f"parts {parts}, rejected string")
+    return (
+        rows.selectExpr("*", f"inline(array(from_json({wrapped}, {layout}, {_STANDARD_JSON})))")
+        .selectExpr("* EXCEPT (parts, rejected)", f"if(rejected IS NULL, parts, {second_try}) AS parts")
+        .selectExpr("* EXCEPT (parts)", f"{once('if(get(parts, 1).end, get(parts, 0), NULL)')} AS {name}")
     )
 
 
-def _outline(declared: DataType) -> str:
-    """The declared nesting of objects and arrays, with every leaf left as a variant."""
-    if isinstance(declared, ArrayType):
-        return f"array<{_outline(declared.elementType)}>"
-    if isinstance(declared, StructType):
-        return f"struct<{', '.join(f'`{f.name}`: {_outline(f.dataType)}' for f in declared)}>"
-    return "variant"
+def json_field(document: str, schema: StructType, path: str, as_type: DataType | None = None) -> str:
+    """SQL for the value at a dotted `path` of a document; null unless it is of its declared type, or `as_type`."""
+    declared = schema
+    for key in path.split("."):
+        declared = declared[key].dataType
+    return _typed(json_part(document, path), as_type or declared)
+
+
+def json_part(document: str, path: str) -> str:
+    """SQL for the object or array at a dotted `path`, itself as a document or an array of them."""
+    return document + "".join(f".` {key}`" for key in path.split("."))
+
+
+def _typed(value: str, declared: DataType) -> str:
+    match declared:
+        case ArrayType():
+            return f"transform({value}, item -> {_typed('item', declared.elementType)})"
+        case StructType():
+            members = (f"'{name}', {json_field(value, declared, name)}" for name in declared.names)
+            return f"if({value} IS NULL, NULL, named_struct({', '.join(members)}))"
+        case StringType():
+            return f"if(startswith({value}, ' '), substring({value}, 2), NULL)"
+        case BooleanType():
+            return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
+        case _:
+            return f"if(startswith({value}, ' '), NULL, try_cast({value} AS {declared.simpleString()}))"
+
+
+def _members(schema: StructType) -> str:
+    """The declared nesting under marked keys, with text for every value."""
 
+    def layout(declared: DataType) -> str:
+        if isinstance(declared, ArrayType):
+            return f"array<{layout(declared.elementType)}>"
+        return f"struct<{_members(declared)}>" if isinstance(declared, StructType) else "string"
 
-def _type_at(schema: StructType, path: str) -> DataType:
-    found = schema
-    for name in path.split("."):
-        found = found[name].dataType
-    return found
+    return ", ".join(f"` {field.name}`: {layout(field.dataType)}" for field in schema)

@@ -15,34 +15,31 @@ from subledger.sources.spend_reports import parse_spend_reports
 
 SPEND_KEY = ("application_id", "geo", "spend_date")
 
-_COUNTRY_CODE = "CASE lower(country) {} END".format(
-    " ".join(f"WHEN '{name}' THEN '{code}'" for name, code in TRACKED_COUNTRIES.items())
-)
+_STATUS = "CASE WHEN rule_id IS NULL THEN 'unmapped_app' WHEN spend_date IS NULL THEN 'bad_date' ELSE 'ok' END"
 
 
 def spend_rows(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Every row of the report pages with its app and country code. Only those with `status` 'ok' count."""
-    labelled = with_rule_match(parse_spend_reports(pages), F.lower("app_label"), rules, "spend", "application_id")
-    return labelled.selectExpr(
-        "report_id",
-        "position",
-        "pulled_at",
-        "app_label",
-        "rule_result AS application_id",
-        "spend_date",
-        f"{_COUNTRY_CODE} AS country_code",
-        "spend_usd",
-        "CASE WHEN rule_id IS NULL THEN 'unmapped_app' WHEN spend_date IS NULL THEN 'bad_date' ELSE 'ok' END AS status",
+    return _with_app(_with_country_code(parse_spend_reports(pages)), rules)
+
+
+def spend_tallies(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Like `spend_rows`, but summed over campaigns before the rules are tried. `source_rows` counts the rows."""
+    tallies = (
+        _with_country_code(parse_spend_reports(pages))
+        .groupBy("pulled_at", "app_label", "country_code", "spend_date")
+        .agg(F.sum("spend_usd").alias("spend_usd"), F.count("*").alias("source_rows"))
     )
+    return _with_app(tallies, rules)
 
 
-def unmapped_spend_apps(rows: DataFrame) -> DataFrame:
+def unmapped_spend_apps(tallies: DataFrame) -> DataFrame:
     """The app labels that no rule maps, and in which pulls they occur. Their spend is being skipped."""
     return (
-        rows.where("status = 'unmapped_app'")
+        tallies.where("status = 'unmapped_app'")
         .groupBy("app_label")
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("source_rows").alias("row_count"),
             F.count_distinct("pulled_at").alias("pulls"),
             F.min("pulled_at").alias("first_pulled_at"),
             F.max("pulled_at").alias("last_pulled_at"),
@@ -50,22 +47,13 @@ def unmapped_spend_apps(rows: DataFrame) -> DataFrame:
     )
 
 
-def spend_tallies(rows: DataFrame) -> DataFrame:
-    """`spend_rows` summed over campaigns and counted as `source_rows`. Only unmapped labels are kept."""
-    label = F.expr("if(status = 'unmapped_app', app_label, NULL) AS app_label")
-    return rows.groupBy("pulled_at", "status", "application_id", label, "country_code", "spend_date").agg(
-        F.sum("spend_usd").alias("spend_usd"), F.count("*").alias("source_rows")
-    )
-
-
-def spend_by_pull(rows: DataFrame) -> DataFrame:
-    """Each pull's spend per app, geo and day, from `spend_rows` or their tallies. Its time is `updated_at`."""
-    source_rows = F.sum("source_rows") if "source_rows" in rows.columns else F.count("*")
+def spend_by_pull(tallies: DataFrame) -> DataFrame:
+    """Each pull's spend per app, geo and day, with the pull's time as `updated_at`."""
     return (
-        rows.where("status = 'ok'")
+        tallies.where("status = 'ok'")
         .withColumn("geo", each_slice("country_code"))
         .groupBy(*SPEND_KEY, F.col("pulled_at").alias("updated_at"))
-        .agg(F.sum("spend_usd").alias("spend_usd"), source_rows.alias("source_rows"))
+        .agg(F.sum("spend_usd").alias("spend_usd"), F.sum("source_rows").alias("source_rows"))
     )
 
 
@@ -97,3 +85,15 @@ def spend_restatements(pulls: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
             }
         )
     )
+
+
+def _with_country_code(rows: DataFrame) -> DataFrame:
+    codes = " ".join(f"WHEN '{name}' THEN '{code}'" for name, code in TRACKED_COUNTRIES.items())
+    return rows.selectExpr("* EXCEPT (country)", f"CASE lower(country) {codes} END AS country_code")
+
+
+def _with_app(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    matched = with_rule_match(rows, F.lower("app_label"), rules, "spend", "application_id")
+    return matched.selectExpr(
+        "* EXCEPT (rule_id, rule_result)", "rule_result AS application_id", f"{_STATUS} AS status"
+    )

@@ -1,20 +1,20 @@
 """Ordered keyword rules that map free text to an app."""
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from subledger.functions.text import quoted
+from subledger.functions.payloads import once
+from subledger.functions.text import one_of, quoted
 
-# Rule sets up to this size travel with the plan. Larger ones are matched with joins.
-MAX_INLINE_RULES = 1_000
+# Rule sets up to this size become one expression. Larger ones are matched with joins.
+MAX_INLINE_RULES = 250
 
-_MATCHES = """CASE rule.match_kind
-    WHEN 'contains' THEN contains(_text, rule.keyword)
-    WHEN 'prefix' THEN startswith(_text, rule.keyword)
-    WHEN 'equals' THEN _text = rule.keyword
-END"""
+# The SQL function that tests a text against the keyword, for each kind of rule.
+_TESTS = {"contains": "contains", "prefix": "startswith", "equals": "equal_null"}
 
 
 def with_rule_match(rows: DataFrame, text: Column, rules: DataFrame, rule_set: str, result: str) -> DataFrame:
@@ -23,30 +23,38 @@ def with_rule_match(rows: DataFrame, text: Column, rules: DataFrame, rule_set: s
     `result` names the column of `rules` that holds the outcome. Keywords are literal and compare exactly.
     Both new columns are null if nothing matches. A rule without a result, or of another kind, never does.
     """
-    usable = rules.where(f"rule_set = {quoted(rule_set)} AND {result} IS NOT NULL").selectExpr(
-        "rule_id", "match_kind", "keyword", f"{result} AS rule_result"
-    )
+    usable = rules.where(
+        f"rule_set = {quoted(rule_set)} AND {one_of('match_kind', _TESTS)} AND {result} IS NOT NULL"
+    ).selectExpr("rule_id", "match_kind", "keyword", f"{result} AS rule_result")
     rows = rows.select(text.alias("_text"), "*")
     few = usable.take(MAX_INLINE_RULES + 1)
-    if len(few) > MAX_INLINE_RULES:
-        matched = rows.join(_match_by_join(rows.select("_text").distinct(), usable), "_text", "left")
+    if len(few) <= MAX_INLINE_RULES:
+        matched = rows.selectExpr("*", f"{once(_first_match(sorted(few), usable.schema))} AS rule")
     else:
-        in_order = json.dumps([rule.asDict() for rule in sorted(few)])
-        inline = f"from_json({quoted(in_order)}, 'array<{usable.schema.simpleString()}>')"
-        first = f"if(_text IS NULL, NULL, slice(filter({inline}, rule -> {_MATCHES}), 1, 1))"
-        matched = rows.selectExpr("*", f"explode_outer({first}) AS rule")
+        matched = rows.join(_match_by_join(rows.select("_text").distinct(), usable), "_text", "left")
     return matched.selectExpr("* EXCEPT (_text, rule)", "rule.rule_id", "rule.rule_result")
 
 
+def _first_match(rules: Sequence[Row], schema: StructType) -> str:
+    """SQL for the first of `rules` that matches `_text`."""
+    listed = f"from_json({quoted(json.dumps([rule.asDict() for rule in rules]))}, 'array<{schema.simpleString()}>')"
+    branches = " ".join(
+        f"WHEN {_TESTS[rule.match_kind]}(_text, {quoted(rule.keyword)}) THEN {index}"
+        for index, rule in enumerate(rules)
+    )
+    return f"get({listed}, CASE WHEN _text IS NULL THEN -1 {branches} END)"
+
+
 def _match_by_join(texts: DataFrame, rules: DataFrame) -> DataFrame:
     """Find each text's first `rule` by joining its substrings to the keywords, without pairing all with all."""
+    tests = " ".join(f"WHEN '{kind}' THEN {test}(_text, rule.keyword)" for kind, test in _TESTS.items())
     return (
         texts.withColumn("sizes", rules.agg(F.collect_set(F.length("keyword"))).scalar())
         .selectExpr("_text", "explode(sizes) AS size")
         .where("size <= length(_text)")
         .selectExpr("*", "explode(sequence(1, length(_text) - size + 1)) AS start")
         .join(rules.selectExpr("struct(*) AS rule"), F.expr("substring(_text, start, size) = rule.keyword"))
-        .where(_MATCHES)
+        .where(f"CASE rule.match_kind {tests} END")
         .groupBy("_text")
         .agg(F.min("rule").alias("rule"))
     )

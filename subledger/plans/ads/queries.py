@@ -25,13 +25,13 @@ def ad_spend_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def unmapped_spend_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app labels in ad cost reports that no rule maps, and whose spend is therefore skipped."""
-    return spend.unmapped_spend_apps(_spend_rows(spark, data_dir))
+    return spend.unmapped_spend_apps(_spend_tallies(spark, data_dir))
 
 
 @query
 def spend_restatements(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Every revision of a day's ad spend, which shows how long figures keep moving."""
-    return spend.spend_restatements(spend.spend_by_pull(_spend_rows(spark, data_dir)), clock.zone)
+    return spend.spend_restatements(spend.spend_by_pull(_spend_tallies(spark, data_dir)), clock.zone)
 
 
 @query
@@ -99,12 +99,12 @@ def acquisition_cost(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAU
 
 def read_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current spend per app, geo and day, straight from the report pages."""
-    return spend.latest_spend(spend.spend_by_pull(_spend_rows(spark, data_dir)))
+    return spend.latest_spend(spend.spend_by_pull(_spend_tallies(spark, data_dir)))
 
 
-def _spend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _spend_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return spend.spend_rows(inputs.read("spend_reports"), inputs.read("label_rules"))
+    return spend.spend_tallies(inputs.read("spend_reports"), inputs.read("label_rules"))
 
 
 def _roas(spark: SparkSession, data_dir: str, clock: Clock, app: int | None = None) -> DataFrame:

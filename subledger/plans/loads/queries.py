@@ -55,7 +55,10 @@ def app_events_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_rows_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the ad cost reports with its app, day and country, and whether it can be used."""
     inputs = Inputs(spark, data_dir)
-    return spend_rows(inputs.read("spend_reports"), inputs.read("label_rules"))
+    return spend_rows(inputs.read("spend_reports"), inputs.read("label_rules")).selectExpr(
+        *("report_id", "position", "pulled_at", "app_label", "application_id"),
+        *("spend_date", "country_code", "spend_usd", "status"),
+    )
 
 
 @query

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subledger.clock import Instant, to_instant
 from subledger.functions.dates import utc_date
 from subledger.functions.lifecycle import with_roles
-from subledger.functions.payloads import with_json_fields
+from subledger.functions.payloads import json_field, with_document
 from subledger.sources.schemas import MONEY_TOTAL, TEXT, record
 
 APP_EVENT_META = record(appUserId=TEXT)
@@ -58,22 +58,22 @@ def with_app_user(app_events: DataFrame) -> DataFrame:
     """Add `app_user_id` from the JSON in `meta`, '' if unknown. A loaded table has it already."""
     if "app_user_id" in app_events.columns:
         return app_events
-    fields = {"app_user_id": "appUserId"}
-    parsed = with_json_fields(app_events, "meta", APP_EVENT_META, fields, flag="meta_valid")
-    return parsed.withColumn("app_user_id", F.expr("coalesce(app_user_id, '')"))
+    return with_document(app_events, "meta", APP_EVENT_META).selectExpr(
+        "* EXCEPT (doc)",
+        "doc IS NOT NULL AS meta_valid",
+        f"coalesce({json_field('doc', APP_EVENT_META, 'appUserId')}, '') AS app_user_id",
+    )
 
 
 def with_purchase(app_events: DataFrame) -> DataFrame:
     """Add the buyer and `price` from the JSON in `props`, '' and 0 if unknown. A loaded table has them."""
     if "price" in app_events.columns:
         return app_events
-    fields = {name: name for name in APP_EVENT_PROPS.names}
-    parsed = with_json_fields(app_events, "props", APP_EVENT_PROPS, fields, flag="props_valid")
-    return parsed.withColumns(
-        {
-            "original_app_user_id": F.expr("coalesce(original_app_user_id, '')"),
-            "price": F.expr("coalesce(price, 0)"),
-        }
+    return with_document(app_events, "props", APP_EVENT_PROPS).selectExpr(
+        "* EXCEPT (doc)",
+        "doc IS NOT NULL AS props_valid",
+        f"coalesce({json_field('doc', APP_EVENT_PROPS, 'original_app_user_id')}, '') AS original_app_user_id",
+        f"coalesce({json_field('doc', APP_EVENT_PROPS, 'price')}, 0) AS price",
     )
 
 

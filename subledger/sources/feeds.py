@@ -1,9 +1,8 @@
 """Parsers for the two payment feeds. They keep every delivery and flag the unreadable ones."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import VariantType
 
-from subledger.functions.payloads import strictly, with_json_fields
+from subledger.functions.payloads import json_field, json_part, with_document
 from subledger.functions.text import quoted
 from subledger.sources.schemas import BILLING_OBJECT, FLAG, LONG, MONEY, TEXT, record
 
@@ -23,7 +22,7 @@ STORE_PAYLOAD = record(
         countryCode=TEXT,
         originalAppUserId=TEXT,
         originalTransactionId=TEXT,
-        purchasedAt=VariantType(),
+        purchasedAt=LONG,
     ),
 )
 
@@ -42,7 +41,7 @@ _STORE_COLUMNS = {
     "country_code": "data.countryCode",
     "app_user_id": "data.originalAppUserId",
     "original_transaction_id": "data.originalTransactionId",
-    "purchased_at": "data.purchasedAt",
+    "millis": "data.purchasedAt",
 }
 
 BILLING_ENVELOPE = record(id=TEXT, type=TEXT, created=LONG, livemode=FLAG, data=record(object=BILLING_OBJECT))
@@ -74,18 +73,27 @@ _ISO_MILLIS = f"""if(
 
 def parse_store_feed(deliveries: DataFrame) -> DataFrame:
     """Add the typed fields of each app-store delivery; `valid` says the body is a JSON object."""
-    parsed = with_json_fields(deliveries, "body", STORE_PAYLOAD, _STORE_COLUMNS)
+    parsed = with_document(deliveries, "body", STORE_PAYLOAD).selectExpr(
+        "* EXCEPT (doc)",
+        "doc IS NOT NULL AS valid",
+        *(f"{json_field('doc', STORE_PAYLOAD, path)} AS {name}" for name, path in _STORE_COLUMNS.items()),
+        f"{json_field('doc', STORE_PAYLOAD, 'data.purchasedAt', TEXT)} AS iso",
+    )
     # The purchase time is sent as epoch milliseconds, with 0 for unknown, or as text.
-    return parsed.selectExpr(
-        "* EXCEPT (purchased_at)",
-        f"{strictly('purchased_at', LONG)} AS millis",
-        f"{strictly('purchased_at', TEXT)} AS iso",
-    ).selectExpr("* EXCEPT (millis, iso)", f"if(millis != 0, millis, {_ISO_MILLIS}) AS purchased_at_ms")
+    return parsed.selectExpr("* EXCEPT (millis, iso)", f"if(millis != 0, millis, {_ISO_MILLIS}) AS purchased_at_ms")
 
 
 def parse_billing_feed(deliveries: DataFrame) -> DataFrame:
     """Unwrap the invoice or charge of each billing delivery; `valid` says that there is one."""
-    parsed = with_json_fields(deliveries, "body", BILLING_ENVELOPE, _BILLING_COLUMNS, required="data.object")
+    parsed = (
+        with_document(deliveries, "body", BILLING_ENVELOPE)
+        .selectExpr("*", f"{json_part('doc', 'data.object')} IS NOT NULL AS valid")
+        .selectExpr("* EXCEPT (doc)", "if(valid, doc, NULL) AS doc")
+        .selectExpr(
+            "* EXCEPT (doc)",
+            *(f"{json_field('doc', BILLING_ENVELOPE, path)} AS {name}" for name, path in _BILLING_COLUMNS.items()),
+        )
+    )
     return parsed.selectExpr(
         "* EXCEPT (created, envelope_created, livemode)",
         "if(object_id != '', object_id, 'evt_' || coalesce(envelope_id, '')) AS dedupe_key",

@@ -1,17 +1,18 @@
 """Parser for the pages of ad cost reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DecimalType, VariantType
+from pyspark.sql.types import ArrayType, DecimalType
 
-from subledger.functions.payloads import once, strictly, with_json_fields
+from subledger.functions.payloads import json_field, json_part, with_document
 from subledger.functions.text import first_filled, quoted
 from subledger.sources.schemas import TEXT, record
 
-SPEND_PAGE = record(
-    rows=ArrayType(record(app=TEXT, day=TEXT, date=TEXT, country=TEXT, network_cost=VariantType()))
-)
-
 _COST = DecimalType(18, 2)
+SPEND_ROW = record(app=TEXT, day=TEXT, date=TEXT, country=TEXT, network_cost=_COST)
+SPEND_PAGE = record(rows=ArrayType(SPEND_ROW))
+
 _DECIMAL_TEXT = quoted(r"\A[+-]?(\d+\.?\d*|\.\d+)\z")
 _STARTS_WITH_DATE = quoted(r"\A(?!0000)\d{4}-\d\d-\d\d")
 
@@ -19,24 +20,27 @@ _STARTS_WITH_DATE = quoted(r"\A(?!0000)\d{4}-\d\d-\d\d")
 def parse_spend_reports(pages: DataFrame) -> DataFrame:
     """One row per element of each page's `rows` array; error pages and broken ones give none.
 
-    `spend_date` is null unless the element names a real day. `spend_usd` is the cost, sent as a number
-    or as decimal text, rounded to cents; any other cost is 0.
+    `spend_date` is null unless the element names a real day. `spend_usd` is the cost, sent as a number or as
+    decimal text, rounded to cents; any other cost is 0.
     """
-    elements = with_json_fields(pages, "body", SPEND_PAGE, {"elements": "rows"}).selectExpr(
-        "report_id", "pulled_at", "posexplode(elements) AS (position, element)"
-    )
-    day = f"if(day RLIKE {_STARTS_WITH_DATE}, try_cast(left(day, 10) AS DATE), NULL)"
-    cost = f"""CASE
-        WHEN cost_text IS NULL THEN {strictly("element.network_cost", _COST)}
-        WHEN cost_text RLIKE {_DECIMAL_TEXT} THEN try_cast(cost_text AS {_COST.simpleString()})
-    END"""
-    # Fields leave their struct before the next generator: Spark's nested column pruning can fail across one.
-    flat = elements.selectExpr(
-        "* EXCEPT (element)",
-        "coalesce(element.app, '') AS app_label",
-        "coalesce(element.country, '') AS country",
-        f"{first_filled('element.day', 'element.date')} AS day",
-        f"{strictly('element.network_cost', TEXT)} AS cost_text",
-        f"coalesce({cost}, 0) AS spend_usd",
+    field = partial(json_field, "element", SPEND_ROW)
+    from_text = f"if(cost_text RLIKE {_DECIMAL_TEXT}, try_cast(cost_text AS {_COST.simpleString()}), NULL)"
+    return (
+        with_document(pages, "body", SPEND_PAGE)
+        .selectExpr("report_id", "pulled_at", f"posexplode({json_part('doc', 'rows')}) AS (position, element)")
+        .selectExpr(
+            "* EXCEPT (element)",
+            *(f"{field(name)} AS {name}" for name in SPEND_ROW.names),
+            f"{field('network_cost', TEXT)} AS cost_text",
+            f"{first_filled('day', 'date')} AS day_text",
+        )
+        .selectExpr(
+            "report_id",
+            "position",
+            "pulled_at",
+            "coalesce(app, '') AS app_label",
+            "coalesce(country, '') AS country",
+            f"if(day_text RLIKE {_STARTS_WITH_DATE}, try_cast(left(day_text, 10) AS DATE), NULL) AS spend_date",
+            f"coalesce(network_cost, {from_text}, 0) AS spend_usd",
+        )
     )
-    return flat.selectExpr("* EXCEPT (day, cost_text)", f"{once(day)} AS spend_date")

@@ -86,6 +86,11 @@ class Table:
             return self.append(rows, tag)
         return self.replace(self._overlay(self.read(), self._conform(rows)), tag)
 
+    def compact(self) -> Commit:
+        """Rewrite the table as one commit, so that readers need not merge many. The latest tag carries over."""
+        tags = [commit.tag for commit in self.commits()]
+        return self.replace(self.read(), tags[-1] if tags else "")
+
     def commits(self, version: int | None = None) -> list[Commit]:
         """The commits that make up the table now, or at `version`: its last full one and all after it."""
         live = []

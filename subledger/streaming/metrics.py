@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from subledger.functions.dates import utc_date, utc_hour
 from subledger.functions.lifecycle import SUBSCRIPTION, trial_status
 from subledger.functions.numbers import count_where, total
-from subledger.operators.ads.spend import SPEND_KEY, spend_by_pull, spend_rows
+from subledger.operators.ads.spend import SPEND_KEY, spend_by_pull, spend_tallies
 from subledger.operators.kpis.funnels import FUNNEL_STEPS, funnel_steps
 from subledger.operators.subscriptions.facts import subscription_events
 from subledger.sources.events import lifecycle_events
@@ -111,7 +111,7 @@ def stream_ad_spend(inputs: Inputs, table: Table, progress: Progress) -> Streami
     """
 
     def changed_keys(pages: DataFrame, current: DataFrame) -> DataFrame:
-        pulls = spend_by_pull(spend_rows(pages, inputs.read("label_rules"))).withColumn("touched", F.lit(True))
+        pulls = spend_by_pull(spend_tallies(pages, inputs.read("label_rules"))).withColumn("touched", F.lit(True))
         latest = F.max("updated_at").over(Window.partitionBy(*SPEND_KEY))
         return (
             pulls.unionByName(current, allowMissingColumns=True)

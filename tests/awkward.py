@@ -71,7 +71,7 @@ class _Maker(Random):
         return "0" if self.random() < 1 / 3 else self.pick("", *(f"s{n}" for n in range(choices)))
 
     def user(self) -> str:
-        return self.pick("", "guest", "￿", "\U00010000", *(f"u{n}" for n in range(self.pick(8, 900))))
+        return self.pick("", "guest", chr(0xFFFF), chr(0x10000), *(f"u{n}" for n in range(self.pick(8, 900))))
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         rows += self.choices(rows, k=len(rows) // 10)

@@ -3,8 +3,9 @@
 import pytest
 
 from subledger.jobs.restated import SpendSyncReport, spend_table, sync_ad_spend
+from subledger.operators.ads.returns import roas_cohorts
 from subledger.plans.ads import queries
-from tests.builders import app, at, event, refund, rule, spend_page
+from tests.builders import CLOCK, app, at, event, refund, rule, spend_page
 from tests.comparing import values
 
 RULES = [rule("spend", "notes", 1)]
@@ -53,6 +54,14 @@ def test_a_weeks_return_is_a_ratio_of_sums_over_days_with_spend(spark, given):
     assert values(queries.break_even_age(spark, folder).where(week), "net", "break_even_age") == [(20, 7)]
 
 
+def test_spend_that_brought_nobody_can_be_kept(spark, given):
+    pages = [spend_page(0, ("Notes", "2024-06-30", "", "10"), ("Notes", "2024-06-29", "", "40"))]
+    inputs = given(revenue_events=[event("initial_purchase", -1, 5)], spend_reports=pages, label_rules=RULES)
+    spend = queries.read_spend(spark, inputs.folder)
+    roas = roas_cohorts(inputs.read("revenue_events"), spend, CLOCK, barren_days=True).where("geo = 'all'")
+    assert values(roas, "age_days", "spend", "buyers", "proceeds") == [(1, 10, 1, 5), (2, 40, 0, 0)]
+
+
 @pytest.mark.parametrize(("abroad", "expected"), [(1, (6, 30, "app_fallback")), (0, (None, 0, None))])
 def test_a_thin_geo_falls_back_to_the_whole_app(spark, given, abroad, expected):
     events = [event("renewal", -1, 5, country_code="GB") for _ in range(29)] + [event("renewal", -1, 35)] * abroad

@@ -15,7 +15,7 @@ RULES = [
     rule("store", "pro", "Starts", "prefix"),
     rule("store", "notes", "Notes"),
     rule("store", "notes kids", "Hidden by the rule before"),
-    rule("store", "a%_.'\\\"${x}星", "Literal"),
+    rule("store", "a%_.'\\\"${system:os.name}星", "Literal"),
 ]
 EXPECTED = {
     "pro": "Exactly",
@@ -23,7 +23,7 @@ EXPECTED = {
     "my pro": None,
     "my notes kids": "Notes",
     "NOTES": None,
-    "xa%_.'\\\"${x}星x": "Literal",
+    "xa%_.'\\\"${system:os.name}星x": "Literal",
     "": None,
     None: None,
 }

@@ -43,5 +43,5 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
 @pytest.mark.parametrize("name", ["store_transactions", "billing_transactions", "roas_cohorts", "user_lifetime_value"])
 def test_json_is_parsed_once_and_in_the_jvm(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(") == 1
     assert not re.search("Python|Cartesian|NestedLoop", plan)

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from random import Random
 
 import pytest
 
@@ -21,10 +22,42 @@ def store_field(given, field: str, column: str, literals) -> list:
 def test_only_one_complete_json_object_is_valid(given):
     valid = ["{}", ' {"data": 5}\n']
     invalid = [None, "", "null", "[{}]", '{"type": "renewal"', "{} x", "{}{}", "{},{}", "{}]", "{'type': 1}"]
+    invalid += ['{},{"end":true}]}', '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"data": 5} x', '"text"']
     parsed = parse_store_feed(given(store_feed=list(map(delivery, valid + invalid))).read("store_feed"))
     assert values(parsed, "valid", by="ingest_id") == [True] * len(valid) + [False] * len(invalid)
 
 
+def test_text_comes_through_exactly_and_only_from_strings(given):
+    texts = ["", " ", " lead", '"', 'say "hi" ', '\\', '\\" x', "\\\\", '" "', "né星\n\t", "7", "true", '{"a": 1}']
+    cases = {json.dumps(text): text for text in texts} | {r'"\u0022 x"': '" x', '"first", "store": "last"': "last"}
+    cases |= dict.fromkeys(["7", "true", '["x"]', '{"id": "x"}', "null"])
+    assert store_field(given, "store", "store", cases) == list(cases.values())
+
+
+def test_randomly_damaged_bodies_read_as_in_a_plain_json_parser(given):
+    random = Random(7)
+    whole = json.dumps({"type": 'a\\"b\\', "extra": [1, {"x": ""}], "data": {"store": '" ', "price": 1.5}})
+
+    def damaged() -> str:
+        text = whole
+        for _ in range(random.randint(1, 2)):
+            place = random.randrange(len(text) + 1)
+            text = text[:place] + random.choice(["", *'"\\{}[],: 1e']) + text[place + random.randint(0, 1) :]
+        return text
+
+    def expected(body: str) -> tuple:
+        try:
+            document = json.loads(body)
+        except ValueError:
+            return False, None, None, None
+        data = document.get("data", {})
+        return True, document.get("type"), data.get("store"), data.get("price")
+
+    bodies = [damaged() for _ in range(5000)]
+    parsed = parse_store_feed(given(store_feed=list(map(delivery, bodies))).read("store_feed"))
+    assert values(parsed, "valid", "event_type", "store", "price", by="ingest_id") == list(map(expected, bodies))
+
+
 def test_an_amount_must_be_a_number_that_fits(given):
     cases = {"4": 4, "-1.0000005": -1.000001, "2.5e1": 25, '"4.99"': None, "true": None, "1000000000000": None}
     assert store_field(given, "price", "price", cases) == list(cases.values())

@@ -51,6 +51,14 @@ def test_upserts_replace_by_key_and_get_compacted(spark, tmp_path, rows, monkeyp
     assert [commit.tag for commit in table.commits()] == ["last"]
 
 
+def test_compaction_keeps_the_rows_and_the_last_tag(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), SCHEMA, seed=rows(0, 1, "seed"))
+    table.append(rows(1, 2, "appended"), "batch-7")
+    table.compact()
+    assert values(Table(spark, str(tmp_path), SCHEMA).read(), "text") == ["appended", "seed"]
+    assert table.has_tag("batch-7")
+
+
 def test_measuring_no_rows(spark):
     assert measured(spark.range(9).where("id < 0").distinct(), "count(*)", "max(id)")[1:] == (0, None)
 
