@@ -68,8 +68,7 @@ class _Feed(NamedTuple):
 
 def _read_feed(name: str, parsed: DataFrame, ledger: Table) -> _Feed:
     """Run the parsing once, and set the unreadable deliveries aside."""
-    slim = parsed.withColumn("body", F.expr("if(valid, NULL, body)"))
-    feed = _Feed(*measured(slim, "count(*)", "count_if(NOT valid)"))
+    feed = _Feed(*measured(parsed, "count(*)", "count_if(NOT valid)"))
     if feed.unreadable:
         table = unreadable_table(ledger)
         rows = feed.events.where("NOT valid").withColumn("feed", F.lit(name))

@@ -55,8 +55,9 @@ def load_feed(deliveries: DataFrame, parse: Callable[[DataFrame], DataFrame], pa
     """
     deliveries = require_schema(deliveries, DELIVERIES)
     table = Table(deliveries.sparkSession, path, parse(deliveries).schema, partition_by=("valid",))
-    parsed = parse(not_in(deliveries, table.read(), ["ingest_id"]))
-    table.append(parsed.withColumn("body", F.expr("if(valid, NULL, body)")))
+    if table.commits():
+        deliveries = not_in(deliveries, table.read(), ["ingest_id"], deliveries.count())
+    table.append(parse(deliveries))
     return table
 
 

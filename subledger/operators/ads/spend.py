@@ -93,7 +93,5 @@ def _with_country_code(rows: DataFrame) -> DataFrame:
 
 
 def _with_app(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    matched = with_rule_match(rows, F.lower("app_label"), rules, "spend", "application_id")
-    return matched.selectExpr(
-        "* EXCEPT (rule_id, rule_result)", "rule_result AS application_id", f"{_STATUS} AS status"
-    )
+    matched = with_rule_match(rows, F.lower("app_label"), rules, "spend")
+    return matched.selectExpr("* EXCEPT (rule_result)", "rule_result AS application_id", f"{_STATUS} AS status")

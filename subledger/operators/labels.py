@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from subledger.functions.payloads import once
 from subledger.functions.text import one_of, quoted
 
+# The column that holds the result of each set's rules.
+RULE_SETS = {"store": "app_name", "billing": "app_name", "price": "app_name", "spend": "application_id"}
+
 # Rule sets up to this size become one expression. Larger ones are matched with joins.
 MAX_INLINE_RULES = 250
 
@@ -17,12 +20,13 @@ MAX_INLINE_RULES = 250
 _TESTS = {"contains": "contains", "prefix": "startswith", "equals": "equal_null"}
 
 
-def with_rule_match(rows: DataFrame, text: Column, rules: DataFrame, rule_set: str, result: str) -> DataFrame:
+def with_rule_match(rows: DataFrame, text: Column, rules: DataFrame, rule_set: str) -> DataFrame:
     """Add `rule_id` and `rule_result` from the rule with the lowest id that matches `text`.
 
-    `result` names the column of `rules` that holds the outcome. Keywords are literal and compare exactly.
-    Both new columns are null if nothing matches. A rule without a result, or of another kind, never does.
+    Keywords are literal and compare exactly. Both new columns are null if nothing matches. A rule without a
+    result, or of an unknown kind, never does.
     """
+    result = RULE_SETS[rule_set]
     usable = rules.where(
         f"rule_set = {quoted(rule_set)} AND {one_of('match_kind', _TESTS)} AND {result} IS NOT NULL"
     ).selectExpr("rule_id", "match_kind", "keyword", f"{result} AS rule_result")
@@ -35,6 +39,19 @@ def with_rule_match(rows: DataFrame, text: Column, rules: DataFrame, rule_set: s
     return matched.selectExpr("* EXCEPT (_text, rule)", "rule.rule_id", "rule.rule_result")
 
 
+def rule_usage(rules: DataFrame, rule_set: str, decisions: DataFrame) -> DataFrame:
+    """Each rule of a set with the rows that it decided, and the earlier rule, if any, that takes its own keyword.
+
+    `decisions` has a `rule_id` and a number of `rows`. A rule that decides nothing is stale, or hidden by another.
+    """
+    listed = rules.where(F.col("rule_set") == rule_set).selectExpr("rule_set", "rule_id AS id", "match_kind", "keyword")
+    probed = with_rule_match(listed, F.col("keyword"), rules, rule_set).selectExpr(
+        "id AS rule_id", "rule_set", "match_kind", "keyword", "if(rule_id < id, rule_id, NULL) AS outranked_by"
+    )
+    decided = decisions.groupBy("rule_id").agg(F.sum("rows").alias("rows_decided"))
+    return probed.join(decided, "rule_id", "left").fillna({"rows_decided": 0})
+
+
 def _first_match(rules: Sequence[Row], schema: StructType) -> str:
     """SQL for the first of `rules` that matches `_text`."""
     listed = f"from_json({quoted(json.dumps([rule.asDict() for rule in rules]))}, 'array<{schema.simpleString()}>')"

@@ -1,9 +1,9 @@
 """Checks of the ledger against its feeds, the billing provider, the warehouse and itself."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subledger.functions.dates import utc_date
+from subledger.functions.dates import MICROS_PER_HOUR, utc_date
 from subledger.functions.lifecycle import HAS_SUBSCRIPTION
 from subledger.functions.numbers import quantiles
 from subledger.functions.transactions import (
@@ -25,6 +25,12 @@ from subledger.storage.scratch import checkpointed
 
 TWIN_WINDOW_MS = 3_600_000
 
+# A silence is judged against the feed's rate over this many hours before it.
+BASELINE_HOURS = 7 * 24
+
+# One sale brings several deliveries, so a quiet spell can miss a dozen by chance. This many marks an outage.
+MIN_MISSED_DELIVERIES = 25
+
 
 def delivery_outcomes(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
     """Count classified deliveries per feed and UTC day by what ingesting them into `ledger` does."""
@@ -58,6 +64,33 @@ def delivery_lag_quantiles(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def feed_outages(deliveries: DataFrame, min_missed: float = MIN_MISSED_DELIVERIES) -> DataFrame:
+    """Every silence of an hour or more, the deliveries that were due in it, and whether that makes it an outage.
+
+    `deliveries` need only a `feed` and `received_at`. They are reduced to hours before the window sees them.
+    """
+    hours = deliveries.groupBy("feed", F.expr("unix_seconds(received_at) DIV 3600 AS hour")).agg(
+        F.count("*").alias("deliveries"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    )
+    in_order = Window.partitionBy("feed").orderBy("hour")
+    hours_known = F.least(F.col("hour") - F.min("hour").over(in_order) + 1, F.lit(BASELINE_HOURS))
+    return (
+        hours.select(
+            "feed",
+            F.col("last").alias("silent_from"),
+            F.lead("first").over(in_order).alias("silent_until"),
+            (F.sum("deliveries").over(in_order.rangeBetween(1 - BASELINE_HOURS, 0)) / hours_known).alias("hourly_rate"),
+        )
+        .selectExpr(
+            "*",
+            f"(unix_micros(silent_until) - unix_micros(silent_from)) / {MICROS_PER_HOUR} AS silent_hours",
+            "silent_hours * hourly_rate AS missed_deliveries",
+            f"missed_deliveries >= {min_missed} AS is_outage",
+        )
+        .where("silent_hours >= 1")
+    )
+
+
 def billing_reconciliation(invoices: DataFrame, charges: DataFrame, ledger: DataFrame) -> DataFrame:
     """The payments and refunds on which the provider's exports and the ledger disagree, and how."""
     key = ("dedupe_key", f"{IS_REFUND} AS is_refund")

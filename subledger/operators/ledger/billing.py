@@ -148,7 +148,7 @@ def with_billing_attribution(classified: DataFrame, lookups: BillingLookups) ->
         .join(apps, "stated_app", "left")
         .withColumn("name", F.expr("nvl(if(product IS NULL, description, product_name), '')"))
     )
-    return with_rule_match(named, F.lower("name"), lookups.rules, "billing", "app_name").selectExpr(
+    return with_rule_match(named, F.lower("name"), lookups.rules, "billing").selectExpr(
         "*",
         f"{first_filled('stated_user', 'customer', default='')} AS app_user_id",
         f"{first_filled('price_id', 'name', default='')} AS product_id",

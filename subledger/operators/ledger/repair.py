@@ -24,7 +24,7 @@ def with_repair_action(ledger: DataFrame, rules: DataFrame) -> DataFrame:
         WHEN rule_id IS NULL THEN 'ambiguous'
         ELSE 'relabel'
     END"""
-    return with_rule_match(ledger, price_id, rules, "price", "app_name").withColumn("action", F.expr(action))
+    return with_rule_match(ledger, price_id, rules, "price").withColumn("action", F.expr(action))
 
 
 def relabel_legacy_rows(ledger: DataFrame, rules: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def with_store_app(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
     Where no rule matches, the name is guessed from the ids, so a new app shows up before it has a rule.
     """
-    matched = with_rule_match(rows, F.expr("lower(bundle_id || product_id)"), rules, "store", "app_name")
+    matched = with_rule_match(rows, F.expr("lower(bundle_id || product_id)"), rules, "store")
     guess = first_filled("product_id", "bundle_id", default="Unknown")
     return matched.selectExpr(
         "* EXCEPT (rule_result)", f"coalesce(rule_result, get(split(product_id, '[.]'), 2), {guess}) AS app_name"

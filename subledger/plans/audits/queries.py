@@ -1,15 +1,28 @@
 """Where deliveries went, and where the sources disagree. These queries change no table."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subledger.clock import Clock
+from subledger.operators.ads.spend import spend_tallies
+from subledger.operators.labels import rule_usage
 from subledger.operators.ledger import audits
-from subledger.operators.ledger.billing import follow_invoices
+from subledger.operators.ledger.billing import (
+    BillingLookups,
+    classify_billing_events,
+    follow_invoices,
+    with_billing_attribution,
+)
 from subledger.operators.ledger.deliveries import IS_TRANSACTION, billing_deliveries, store_deliveries
+from subledger.operators.ledger.repair import with_repair_action
 from subledger.operators.ledger.retries import new_transactions
 from subledger.operators.ledger.schema import stored_transactions
+from subledger.operators.ledger.store import store_app_attribution
 from subledger.operators.subscriptions import quality
 from subledger.plans.catalog import DEFAULT_CLOCK, query
+from subledger.sources.billing_exports import creation_events
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.sources.inputs import Inputs
 
@@ -27,6 +40,14 @@ def delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.delivery_lag_quantiles(_deliveries(Inputs(spark, data_dir)))
 
 
+@query
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each payment feed fell silent, and which silences were too long to be chance."""
+    inputs = Inputs(spark, data_dir)
+    store, billing = (inputs.read(f"{feed}_feed").withColumn("feed", F.lit(feed)) for feed in ("store", "billing"))
+    return audits.feed_outages(store.unionByName(billing))
+
+
 @query
 def double_counted_web_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which imported web payments repeat a legacy row, and which are real sales that a purge would lose."""
@@ -59,6 +80,26 @@ def revenue_event_quality(spark: SparkSession, data_dir: str, *, clock: Clock =
     return quality.revenue_event_quality(Inputs(spark, data_dir).read("revenue_events"), clock)
 
 
+@query
+def label_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each label rule decides, and which rules an earlier one outranks."""
+    inputs = Inputs(spark, data_dir)
+    lookups = BillingLookups.read(inputs)
+    rules = lookups.rules
+    exported = classify_billing_events(creation_events(lookups.invoices, inputs.read("billing_charges")))
+    decided = {
+        "store": (store_app_attribution(parse_store_feed(inputs.read("store_feed")), rules), "deliveries"),
+        "billing": (with_billing_attribution(exported, lookups).where("stated_app_name IS NULL"), "1"),
+        "price": (with_repair_action(inputs.read("stored_ledger"), rules).where("action = 'relabel'"), "1"),
+        "spend": (spend_tallies(inputs.read("spend_reports"), rules), "source_rows"),
+    }
+    usages = (
+        rule_usage(rules, rule_set, rows.selectExpr("rule_id", f"{count} AS rows"))
+        for rule_set, (rows, count) in decided.items()
+    )
+    return reduce(DataFrame.unionByName, usages)
+
+
 def _deliveries(inputs: Inputs) -> DataFrame:
     store = store_deliveries(parse_store_feed(inputs.read("store_feed")))
     return store.unionByName(billing_deliveries(parse_billing_feed(inputs.read("billing_feed"))))

@@ -44,7 +44,7 @@ WITH invoices AS (
     LEFT JOIN invoices AS i ON i.object_id = nullif(o.invoice, '')
     LEFT JOIN billing_products AS p ON p.id = coalesce(i.product, o.product)
 ), labels AS (
-    SELECT name, arg_min(app_name, rule_id) AS label
+    SELECT name, arg_min(app_name, rule_id) AS label, min(rule_id) AS rule_id
     FROM (SELECT DISTINCT name FROM linked)
     JOIN rule_patterns ON rule_set = 'billing' AND regexp_matches(lower(name), pattern)
     GROUP BY name
@@ -54,7 +54,8 @@ SELECT ingest_id, kind, object_id, coalesce(price_id, name) AS product_id,
     coalesce(subscription, customer, object_id) AS original_transaction_id,
     coalesce(
         nullif(metadata.account_uid, ''), nullif(metadata.app_user_id, ''), nullif(metadata.handle, ''), customer, ''
-    ) AS app_user_id
+    ) AS app_user_id,
+    if(app_name IS NULL, rule_id, NULL) AS rule_id
 FROM linked
 LEFT JOIN labels USING (name)
 LEFT JOIN apps ON application_id::VARCHAR = coalesce(nullif(metadata.origin_app_id, ''), metadata.app_id)

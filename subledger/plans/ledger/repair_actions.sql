@@ -3,7 +3,7 @@
 WITH stored AS (
     SELECT *, nullif(regexp_extract(product_id, 'price_[A-Za-z0-9]+'), '') AS price_id FROM stored_ledger
 ), prices AS (
-    SELECT price_id, arg_min(app_name, rule_id) AS real_app
+    SELECT price_id, arg_min(app_name, rule_id) AS real_app, min(rule_id) AS rule_id
     FROM (SELECT DISTINCT price_id FROM stored)
     JOIN rule_patterns ON rule_set = 'price' AND regexp_matches(price_id, pattern)
     GROUP BY price_id

@@ -1,4 +1,4 @@
-"""Parsers for the two payment feeds. They keep every delivery and flag the unreadable ones."""
+"""Parsers for the two payment feeds. They keep every delivery, but the raw `body` only of unreadable ones."""
 
 from pyspark.sql import DataFrame
 
@@ -61,6 +61,8 @@ _BILLING_COLUMNS = {
     **{name: f"data.object.{name}" for name in BILLING_DETAILS.names},
 }
 
+_BODY_IF_UNREADABLE = "if(valid, NULL, body) AS body"
+
 # An ISO 8601 date and time with Z or an offset. Without one, the instant would be a guess.
 _ZONED_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _WITHOUT_SECONDS = r"(T\d\d:\d\d)(?!:)"
@@ -74,8 +76,9 @@ _ISO_MILLIS = f"""if(
 def parse_store_feed(deliveries: DataFrame) -> DataFrame:
     """Add the typed fields of each app-store delivery; `valid` says the body is a JSON object."""
     parsed = with_document(deliveries, "body", STORE_PAYLOAD).selectExpr(
-        "* EXCEPT (doc)",
+        "* EXCEPT (doc, body)",
         "doc IS NOT NULL AS valid",
+        _BODY_IF_UNREADABLE,
         *(f"{json_field('doc', STORE_PAYLOAD, path)} AS {name}" for name, path in _STORE_COLUMNS.items()),
         f"{json_field('doc', STORE_PAYLOAD, 'data.purchasedAt', TEXT)} AS iso",
     )
@@ -88,7 +91,7 @@ def parse_billing_feed(deliveries: DataFrame) -> DataFrame:
     parsed = (
         with_document(deliveries, "body", BILLING_ENVELOPE)
         .selectExpr("*", f"{json_part('doc', 'data.object')} IS NOT NULL AS valid")
-        .selectExpr("* EXCEPT (doc)", "if(valid, doc, NULL) AS doc")
+        .selectExpr("* EXCEPT (doc, body)", "if(valid, doc, NULL) AS doc", _BODY_IF_UNREADABLE)
         .selectExpr(
             "* EXCEPT (doc)",
             *(f"{json_field('doc', BILLING_ENVELOPE, path)} AS {name}" for name, path in _BILLING_COLUMNS.items()),

@@ -34,5 +34,5 @@ def test_the_first_matching_rule_wins(spark, given, monkeypatch, inline_limit):
     monkeypatch.setattr(labels, "MAX_INLINE_RULES", inline_limit)
     rules = given(label_rules=RULES[::-1]).read("label_rules")
     texts = spark.createDataFrame([(text,) for text in EXPECTED], "text string")
-    matched = labels.with_rule_match(texts, F.col("text"), rules, "store", "app_name")
+    matched = labels.with_rule_match(texts, F.col("text"), rules, "store")
     assert dict(values(matched, "text", "rule_result")) == EXPECTED

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from subledger.operators.ledger.billing import classify_billing_events, follow_invoices
 from subledger.plans.catalog import named_queries
+from subledger.sources.billing_exports import charge_events
+from subledger.sources.inputs import Inputs
+from tests.builders import charge, invoice
 
 
 @pytest.fixture
@@ -40,6 +44,20 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert all("GreaterThanOrEqual(ts," in filters and "(name," in filters for filters in pushed)
 
 
+def test_charges_that_crowd_on_one_invoice_are_joined_in_several_tasks(spark, given, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    charges = [charge(f"ch_{number}", 1, invoice="in_1") for number in range(2000)]
+    inputs = Inputs(session, given(billing_charges=charges, billing_invoices=[invoice("in_1", 1)]).folder)
+    classified = classify_billing_events(charge_events(inputs.read("billing_charges").repartition(4)))
+    joined = follow_invoices(classified, inputs.read("billing_invoices"))
+    assert len(joined.collect()) == 2000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", ["store_transactions", "billing_transactions", "roas_cohorts", "user_lifetime_value"])
 def test_json_is_parsed_once_and_in_the_jvm(plan_of, name):
     plan = plan_of(name)
