@@ -17,6 +17,7 @@ from subledger.operators.ledger.activity import Cursor, activity_page
 from subledger.operators.ledger.backfill import default_since
 from subledger.operators.ledger.billing import BillingLookups
 from subledger.plans.catalog import named_queries
+from subledger.sources.events import event_table
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.sources.inputs import Inputs
 from subledger.storage.table import Table
@@ -81,14 +82,14 @@ def load(inputs: Inputs, args: Namespace) -> None:
         case "billing_feed":
             loads.load_feed(rows, parse_billing_feed, args.table)
         case "revenue_events":
-            loads.load_revenue_events(rows, loads.revenue_event_table(inputs.spark, args.table))
+            loads.load_revenue_events(rows, event_table(inputs.spark, args.table, "revenue_events"))
         case "app_events":
-            loads.load_app_events(rows, loads.app_event_table(inputs.spark, args.table))
+            loads.load_app_events(rows, event_table(inputs.spark, args.table, "app_events"))
 
 
 def merge_facts(inputs: Inputs, args: Namespace) -> None:
     """Merge a load of revenue_events into the stored subscription facts."""
-    events = loads.revenue_event_table(inputs.spark, args.events)
+    events = event_table(inputs.spark, args.events, "revenue_events")
     facts.merge_load(inputs.read_checked("revenue_events"), events, facts.facts_table(inputs.spark, args.table))
 
 

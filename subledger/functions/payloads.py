@@ -10,8 +10,6 @@ string, and ignores whatever follows the closing brace. Two small edits to a pay
 So a field counts only if it has its declared JSON type, and one bad field never affects another.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 

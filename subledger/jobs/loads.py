@@ -2,50 +2,16 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subledger.functions.dates import utc_date
 from subledger.functions.numbers import total
 from subledger.operators.dedupe import not_in
 from subledger.sources.events import parse_app_events, scan_events
-from subledger.sources.schemas import (
-    APP_EVENTS,
-    DATE,
-    DELIVERIES,
-    FLAG,
-    LONG,
-    MONEY_TOTAL,
-    REVENUE_EVENTS,
-    TEXT,
-    TIME,
-    record,
-    require_schema,
-)
+from subledger.sources.schemas import APP_EVENTS, DELIVERIES, LOADED_MONTH, REVENUE_EVENTS, require_schema
 from subledger.storage.table import Table
 
-TYPED_APP_EVENTS = record(
-    event_id=LONG,
-    application_id=LONG,
-    name=TEXT,
-    ts=TIME,
-    day=DATE,
-    app_user_id=TEXT,
-    original_app_user_id=TEXT,
-    price=MONEY_TOTAL,
-    bad_json=FLAG,
-)
-
-
-def revenue_event_table(spark: SparkSession, path: str) -> Table:
-    """Production lifecycle events, each once. Query it through `scan_events`."""
-    return Table(spark, path, record(REVENUE_EVENTS, month=DATE), partition_by=("month",))
-
-
-def app_event_table(spark: SparkSession, path: str) -> Table:
-    """Production behaviour events, each once. Reports run on it without parsing any JSON."""
-    return Table(spark, path, record(TYPED_APP_EVENTS, is_sandbox=FLAG, month=DATE), partition_by=("month",))
-
 
 def load_feed(deliveries: DataFrame, parse: Callable[[DataFrame], DataFrame], path: str) -> Table:
     """Add a payment feed's new deliveries to the table at `path`, typed by that feed's `parse` function.
@@ -62,12 +28,12 @@ def load_feed(deliveries: DataFrame, parse: Callable[[DataFrame], DataFrame], pa
 
 
 def load_revenue_events(events: DataFrame, table: Table) -> None:
-    """Add the production lifecycle events that a `revenue_event_table` lacks, unchanged."""
+    """Add the production lifecycle events that an `event_table` lacks, unchanged."""
     _append_events(_unseen(require_schema(events, REVENUE_EVENTS), table), table)
 
 
 def load_app_events(events: DataFrame, table: Table) -> None:
-    """Add the production behaviour events that an `app_event_table` lacks, with their JSON unpacked."""
+    """Add the production behaviour events that an `event_table` lacks, with their JSON unpacked."""
     _append_events(parse_app_events(_unseen(require_schema(events, APP_EVENTS), table)), table)
 
 
@@ -93,12 +59,12 @@ def revenue_event_manifest(events: DataFrame) -> DataFrame:
 
 
 def _unseen(events: DataFrame, table: Table) -> DataFrame:
-    """Copies share their time, so only the months that the load touches are searched for them."""
-    events = scan_events(events).withColumn("month", F.trunc(utc_date("ts"), "month"))
+    """Copies share their time, so only the days that the load spans are searched for them."""
+    events = scan_events(events)
     if not table.commits():
         return events
-    months, size = events.agg(F.collect_set("month"), F.count("*")).first()
-    return not_in(events, table.read().where(F.col("month").isin(months)), ["event_id"], size)
+    since, until, size = events.agg(F.min(utc_date("ts")), F.max(utc_date("ts")) + 1, F.count("*")).first()
+    return not_in(events, scan_events(table.read(), since=since, until=until), ["event_id"], size)
 
 
 def _append_events(events: DataFrame, table: Table) -> None:
@@ -106,5 +72,6 @@ def _append_events(events: DataFrame, table: Table) -> None:
     table.append(
         events.distinct()
         .repartitionByRange("ts", "event_id")
-        .sortWithinPartitions("month", "application_id", "name", "ts")
+        .withColumn(LOADED_MONTH, F.trunc(utc_date("ts"), "month"))
+        .sortWithinPartitions(LOADED_MONTH, "application_id", "name", "ts")
     )

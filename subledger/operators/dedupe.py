@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subledger.sources.schemas import is_loaded
+
 # The largest batch whose key hashes are broadcast: 8 bytes each, so 16 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def each_event_once(events: DataFrame, *text_columns: str) -> DataFrame:
-    """Keep one row per `event_id`; rows that share one are copies.
+def each_event_once(events: DataFrame, *carried: str) -> DataFrame:
+    """Keep one row per `event_id`; rows that share one are copies. A loaded table has none.
 
-    Name the text columns that are used afterwards. They join the grouping key, which changes no result
-    but leaves only fixed-width values to aggregate, so Spark can hash instead of sort.
+    The `carried` columns join the grouping key, which changes no result. Name the text columns that are used
+    afterwards: with only fixed-width values left to aggregate, Spark can hash instead of sort.
     """
-    return events.dropDuplicates(["event_id", *text_columns])
+    return events if is_loaded(events) else events.dropDuplicates(["event_id", *carried])
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ def user_lifetime_value(app_events: DataFrame, users: Collection[str] | None = N
     Behaviour events report a refund with a positive price, which is subtracted as it stands.
     """
     events = with_purchase(scan_events(app_events, names=_VALUE_EVENTS)).selectExpr(
-        "event_id", "original_app_user_id AS user_id", "ts", "price", "name = 'refund' AS is_refund"
+        "*", "original_app_user_id AS user_id", "name = 'refund' AS is_refund"
     )
     if users is not None:
         events = events.where(F.col("user_id").isin(list(users)))

@@ -41,16 +41,15 @@ def with_prior_balance(rows: DataFrame, opening: DataFrame | None, row_count: in
     """Add the balance just before each row: `opening` plus the rows that were received earlier."""
     folds = balance_folds()
     steps = rows.withColumn("step", F.struct(*(fold.value.alias(name) for name, fold in folds.items())))
+    in_order = SplitWindow.fit(rows, ACCOUNT, RECEIPT_ORDER, row_count)
     if opening is not None:
         # An opening balance has no receipt time and so sorts first. A join would be skewed by large keys.
         first_steps = opening.select(*ACCOUNT, F.struct(*folds).alias("step"))
+        if in_order.is_split:
+            first_steps = checkpointed(first_steps)
         steps = steps.unionByName(first_steps, allowMissingColumns=True)
-    return (
-        SplitWindow.fit(rows, ACCOUNT, RECEIPT_ORDER, row_count)
-        .apply(steps, earlier={name: fold._replace(value=f"step.{name}") for name, fold in folds.items()})
-        .where("received_at IS NOT NULL")
-        .drop("step")
-    )
+    running = in_order.apply(steps, earlier={name: fold._replace(value=f"step.{name}") for name, fold in folds.items()})
+    return running.where("received_at IS NOT NULL").drop("step")
 
 
 def with_history(rows: DataFrame, ledger: DataFrame | None = None, row_count: int | None = None) -> DataFrame:

@@ -84,7 +84,7 @@ def subscription_events(revenue_events: DataFrame, *, once: bool, where: str = "
             *(f"is_charge AND country_code <=> '{geo}' AS anchors_{geo}" for geo in GEOS if geo != ALL),
         )
     )
-    return each_event_once(events, "original_transaction_id") if once else events
+    return each_event_once(events, *SUBSCRIPTION) if once else events
 
 
 def aggregate_subscriptions(events: DataFrame, facts: Mapping[str, str]) -> DataFrame:

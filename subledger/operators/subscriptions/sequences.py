@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from subledger.functions.dates import MICROS_PER_HOUR
 from subledger.functions.lifecycle import SUBSCRIPTION, plan_name
 from subledger.functions.numbers import count_where
+from subledger.operators.dedupe import each_event_once
 from subledger.operators.subscriptions.facts import subscription_events
 from subledger.operators.windows import SplitWindow, max_of, sum_of
 from subledger.storage.scratch import checkpointed
@@ -13,15 +14,12 @@ from subledger.storage.scratch import checkpointed
 
 def billing_issue_episodes(revenue_events: DataFrame) -> DataFrame:
     """Each run of billing issues without a payment in between, and the payment that ended it, if any."""
-    signals = (
-        subscription_events(revenue_events, once=False)
-        .where("is_paid OR name = 'billing_issue'")
-        .select(*SUBSCRIPTION, "ts", "event_id", "is_paid", "proceeds")
-    )
+    signals = subscription_events(revenue_events, once=False, where="is_paid OR name = 'billing_issue'")
     in_order = SplitWindow.fit(signals, SUBSCRIPTION, ["ts", "event_id"])
     # The issues of a run and the payment that ends it all have the same number of payments before them.
+    run = sum_of(F.col("is_paid").cast("int"))
     episodes = (
-        in_order.apply(signals.distinct(), earlier={"run": sum_of(F.col("is_paid").cast("int"))})
+        in_order.apply(each_event_once(signals, *SUBSCRIPTION), earlier={"run": run})
         .groupBy(*SUBSCRIPTION, "run")
         .agg(
             F.min("ts").alias("opened_at"),
@@ -49,14 +47,12 @@ def billing_issue_episodes(revenue_events: DataFrame) -> DataFrame:
 def plan_switches(revenue_events: DataFrame) -> DataFrame:
     """Moves from one product to another between consecutive payments, and what they did to proceeds."""
     details = ("purchased_at", "event_id", "product_id", "is_annual", "proceeds")
-    payments = (
-        subscription_events(revenue_events, once=False)
-        .where("is_paid AND purchased_at IS NOT NULL AND product_id != ''")
-        .select(*SUBSCRIPTION, *details)
-    )
+    usable = "is_paid AND purchased_at IS NOT NULL AND product_id != ''"
+    payments = subscription_events(revenue_events, once=False, where=usable)
+    previous = max_of(F.struct(*details))
     return (
         SplitWindow.fit(payments, SUBSCRIPTION, ["purchased_at", "event_id"])
-        .apply(payments.distinct(), earlier={"previous": max_of(F.struct(*details))})
+        .apply(each_event_once(payments, *SUBSCRIPTION, "product_id"), earlier={"previous": previous})
         .where("previous.product_id != product_id")
         .groupBy(
             "application_id",

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice
 from operator import itemgetter
-from typing import NamedTuple, Self
+from typing import Literal, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -49,43 +49,56 @@ def min_of(value: Column | str) -> Fold:
     return Fold(value, F.min, F.least)
 
 
-_EARLIER = (Window.unboundedPreceding, -1)
-_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+class Cuts(NamedTuple):
+    """Whether a row's key is cut and, if so, the number of its slice, which never decreases along the key's rows."""
+
+    applies: Column
+    slice_number: Column
+
+
+class _Output(NamedTuple):
+    name: str
+    fold: Fold
+    frame: Literal["earlier", "later", "whole"]
+
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate within each group of `keys`."""
+        return self.fold.aggregate(self.fold.value).over(_spec(keys, order, self.frame))
+
+    def over_other_slices(self, keys: Sequence[str]) -> Column:
+        """In a table of slice totals, what the key's other slices contribute to each one."""
+        totals = self._replace(fold=self.fold._replace(value=self.name))
+        if self.frame != "whole":
+            return totals.over(keys, ["_slice"])
+        return self.fold.merge(*(totals._replace(frame=side).over(keys, ["_slice"]) for side in ("earlier", "later")))
 
 
 @dataclass(frozen=True)
 class SplitWindow:
-    """Rows grouped by the non-null columns `keys` and ordered by `order`, nulls first.
-
-    `slice_number` is null for the rows of keys that are not cut, and is None if no key is.
-    """
+    """Rows grouped by the non-null columns `keys` and ordered by `order`, nulls first."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_number: Column | None = None
+    cuts: Cuts | None = None
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
-    ) -> Self:
+    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Self:
         """Find the large keys of `rows` and where to cut them. Without keys, all rows form one group.
 
-        `rows` need only be distributed like the rows that the window is applied to, so a cheap
-        ancestor of those will do. Passing their `row_count` saves counting them.
+        `rows` need only be distributed like the rows that the window is applied to, so a cheap ancestor of those
+        will do. Passing their `row_count` saves counting them.
         """
         settings = rows.sparkSession.conf
         row_count = rows.count() if row_count is None else row_count
         slices = min(_SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_SLICES)
         smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))) if keys else 1
         slice_rows = max(smallest, row_count // slices)
-        if row_count <= slice_rows:
-            return cls(keys, order)
-        return cls(keys, order, _slice_number(rows, keys, order, slice_rows))
+        return cls(keys, order, _find_cuts(rows, keys, order, slice_rows) if row_count > slice_rows else None)
 
     @property
     def is_split(self) -> bool:
         """Whether any key is cut, in which case `apply` reads its input twice."""
-        return self.slice_number is not None
+        return self.cuts is not None
 
     def apply(
         self,
@@ -97,54 +110,39 @@ class SplitWindow:
     ) -> DataFrame:
         """Add named aggregates over the key's strictly earlier rows, strictly later rows, or all its rows."""
         frames = {"earlier": earlier or {}, "later": later or {}, "whole": whole or {}}
-        wanted = [(name, fold, frame) for frame, folds in frames.items() for name, fold in folds.items()]
-        if not self.is_split:
-            specs = {frame: _spec(self.keys, self.order, frame) for frame in frames if frames[frame]}
-            return rows.withColumns(
-                {
-                    name: fold.merge(fold.aggregate(fold.value).over(specs[frame]), F.lit(None))
-                    for name, fold, frame in wanted
-                }
-            )
+        outputs = [_Output(name, fold, frame) for frame, folds in frames.items() for name, fold in folds.items()]
+        if self.cuts is None:
+            nothing = F.lit(None)
+            return rows.withColumns({o.name: o.fold.merge(o.over(self.keys, self.order), nothing) for o in outputs})
 
         parts = [*self.keys, "_slice"]
-        sliced = rows.withColumn("_slice", self.slice_number)
-        within = sliced.withColumns(
-            {
-                name: fold.aggregate(fold.value).over(_spec(parts, self.order, frame))
-                for name, fold, frame in wanted
-            }
-        )
+        sliced = rows.withColumn("_slice", F.when(self.cuts.applies, self.cuts.slice_number))
         # At most two rows per cut, and so at most 2 * MAX_SLICES.
         beyond = (
-            sliced.where("_slice IS NOT NULL")
+            sliced.where(self.cuts.applies)
             .groupBy(*parts)
-            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold, _ in wanted))
-            .select(*parts, *(self._other_slices(*each).alias(f"_beyond_{each[0]}") for each in wanted))
+            .agg(*(o.fold.aggregate(o.fold.value).alias(o.name) for o in outputs))
+            .select(*parts, *(o.over_other_slices(self.keys).alias(f"_beyond_{o.name}") for o in outputs))
         )
         return (
-            within.join(F.broadcast(beyond), parts, "left")
-            .withColumns({name: fold.merge(name, f"_beyond_{name}") for name, fold, _ in wanted})
-            .select(*rows.columns, *(name for name, _, _ in wanted))
+            sliced.withColumns({o.name: o.over(parts, self.order) for o in outputs})
+            .join(F.broadcast(beyond), parts, "left")
+            .withColumns({o.name: o.fold.merge(o.name, f"_beyond_{o.name}") for o in outputs})
+            .selectExpr(*rows.columns, *(o.name for o in outputs))
         )
 
-    def _other_slices(self, name: str, fold: Fold, frame: str) -> Column:
-        def side(direction: str) -> Column:
-            return fold.aggregate(name).over(_spec(self.keys, ["_slice"], direction))
-
-        return fold.merge(side("earlier"), side("later")) if frame == "whole" else side(frame)
-
 
 def _spec(keys: Sequence[str], order: Sequence[str], frame: str) -> WindowSpec:
     """Later rows are read as earlier ones in reverse, since Spark rescans a shrinking frame for every row."""
     group = Window.partitionBy(*keys)
     if frame == "whole":
-        return group.rowsBetween(*_WHOLE)
-    return group.orderBy(*(order if frame == "earlier" else map(F.desc, order))).rowsBetween(*_EARLIER)
+        return group
+    direction = F.asc if frame == "earlier" else F.desc
+    return group.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> Column | None:
-    """An expression that never decreases along a large key's rows and steps about every `slice_rows`."""
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> Cuts | None:
+    """Cut each key about every `slice_rows` rows, going by a sample; None if no key is that large."""
     group = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
     place = F.struct(group.alias("_group"), *order)
     stride = min(_SAMPLE_ROWS_PER_SLICE, slice_rows)
@@ -167,4 +165,4 @@ def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sl
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(sorted_cuts, passed + step - 1) <= place.cast(kind), passed + step).otherwise(passed)
 
-    return F.when(group.isin(set(groups)), F.aggregate(steps, F.lit(0), advance))
+    return Cuts(group.isin(set(groups)), F.aggregate(steps, F.lit(0), advance))

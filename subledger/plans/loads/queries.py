@@ -7,9 +7,10 @@ from subledger.functions.lifecycle import SUBSCRIPTION
 from subledger.jobs import facts, loads
 from subledger.operators.ads.spend import spend_rows
 from subledger.plans.catalog import DEFAULT_CLOCK, query
-from subledger.sources.events import scan_events
+from subledger.sources.events import event_table, scan_events
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.sources.inputs import Inputs
+from subledger.sources.schemas import TYPED_APP_EVENTS
 from subledger.storage.scratch import scratch_folder
 
 
@@ -38,7 +39,7 @@ def billing_events_load(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def revenue_events_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of the loaded production lifecycle events, per app, day and name."""
-    table = loads.revenue_event_table(spark, scratch_folder(spark, "revenue-events"))
+    table = event_table(spark, scratch_folder(spark, "revenue-events"), "revenue_events")
     loads.load_revenue_events(Inputs(spark, data_dir).read_checked("revenue_events"), table)
     return loads.revenue_event_manifest(table.read())
 
@@ -46,9 +47,9 @@ def revenue_events_load(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def app_events_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every production behaviour event once, with its users and price taken out of the JSON."""
-    table = loads.app_event_table(spark, scratch_folder(spark, "app-events"))
+    table = event_table(spark, scratch_folder(spark, "app-events"), "app_events")
     loads.load_app_events(Inputs(spark, data_dir).read_checked("app_events"), table)
-    return table.read().selectExpr(*loads.TYPED_APP_EVENTS.names)
+    return table.read().selectExpr(*TYPED_APP_EVENTS.names)
 
 
 @query
@@ -65,7 +66,8 @@ def spend_rows_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscription_facts_merge(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The stored facts of every subscription after two loads: the history, and then the last week."""
     folder = scratch_folder(spark, "subscription-facts")
-    events, table = loads.revenue_event_table(spark, f"{folder}/events"), facts.facts_table(spark, f"{folder}/facts")
+    events = event_table(spark, f"{folder}/events", "revenue_events")
+    table = facts.facts_table(spark, f"{folder}/facts")
     source = Inputs(spark, data_dir).read("revenue_events")
     facts.merge_load(scan_events(source, until=clock.day(-7)), events, table)
     facts.merge_load(scan_events(source, since=clock.day(-7)), events, table)

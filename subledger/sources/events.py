@@ -2,19 +2,25 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.clock import Instant, to_instant
 from subledger.functions.dates import utc_date
 from subledger.functions.lifecycle import with_roles
 from subledger.functions.payloads import json_field, with_document
-from subledger.sources.schemas import MONEY_TOTAL, TEXT, record
+from subledger.sources.schemas import LOADED_MONTH, LOADED_TABLES, MONEY_TOTAL, TEXT, is_loaded, record
+from subledger.storage.table import Table
 
 APP_EVENT_META = record(appUserId=TEXT)
 APP_EVENT_PROPS = record(original_app_user_id=TEXT, price=MONEY_TOTAL)
 
 
+def event_table(spark: SparkSession, path: str, name: str) -> Table:
+    """The loaded form of `app_events` or `revenue_events`: production rows, each once, in monthly partitions."""
+    return Table(spark, path, LOADED_TABLES[name], partition_by=(LOADED_MONTH,))
+
+
 def scan_events(
     events: DataFrame,
     *,
@@ -26,9 +32,9 @@ def scan_events(
     """Production events by app, event name and the half-open time range [`since`, `until`).
 
     `events` is a raw or loaded table of lifecycle or behaviour events. All the filters reach the file
-    scan, and on a loaded table the time range also selects its `month` partitions.
+    scan, and on a loaded table the time range also selects its monthly partitions.
     """
-    by_month = "month" in events.columns
+    by_month = is_loaded(events)
     events = events.where("NOT is_sandbox")
     if apps is not None:
         events = events.where(F.col("application_id").isin(list(apps)))
@@ -38,12 +44,12 @@ def scan_events(
         since = to_instant(since)
         events = events.where(F.col("ts") >= since)
         if by_month:
-            events = events.where(F.col("month") >= since.date().replace(day=1))
+            events = events.where(F.col(LOADED_MONTH) >= since.date().replace(day=1))
     if until is not None:
         until = to_instant(until)
         events = events.where(F.col("ts") < until)
         if by_month:
-            events = events.where(F.col("month") <= until.date())
+            events = events.where(F.col(LOADED_MONTH) <= until.date())
     return events
 
 
@@ -56,7 +62,7 @@ def lifecycle_events(
 
 def with_app_user(app_events: DataFrame) -> DataFrame:
     """Add `app_user_id` from the JSON in `meta`, '' if unknown. A loaded table has it already."""
-    if "app_user_id" in app_events.columns:
+    if is_loaded(app_events):
         return app_events
     return with_document(app_events, "meta", APP_EVENT_META).selectExpr(
         "* EXCEPT (doc)",
@@ -67,7 +73,7 @@ def with_app_user(app_events: DataFrame) -> DataFrame:
 
 def with_purchase(app_events: DataFrame) -> DataFrame:
     """Add the buyer and `price` from the JSON in `props`, '' and 0 if unknown. A loaded table has them."""
-    if "price" in app_events.columns:
+    if is_loaded(app_events):
         return app_events
     return with_document(app_events, "props", APP_EVENT_PROPS).selectExpr(
         "* EXCEPT (doc)",

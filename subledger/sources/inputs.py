@@ -5,7 +5,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subledger.sources.schemas import INPUT_TABLES, require_schema
+from subledger.sources.events import event_table
+from subledger.sources.schemas import INPUT_TABLES, LOADED_TABLES, require_schema
 from subledger.storage.files import is_file
 
 _JSON_SUFFIXES = (".json", ".jsonl")
@@ -42,7 +43,9 @@ class Inputs:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """Read a table with its declared schema."""
+        """Read a table with its declared schema. In place of raw events, the location may hold loaded ones."""
+        if table in LOADED_TABLES and (loaded := event_table(self.spark, self.location(table), table)).commits():
+            return loaded.read()
         reader = self.spark.read.schema(INPUT_TABLES[table])
         return self._spread(table, reader.load(self.location(table), self._format(table), mode="FAILFAST"))
 

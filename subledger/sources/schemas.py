@@ -158,3 +158,29 @@ INPUT_TABLES = {
     "store_feed": DELIVERIES,
     "stored_ledger": STORED_LEDGER,
 }
+
+TYPED_APP_EVENTS = record(
+    event_id=LONG,
+    application_id=LONG,
+    name=TEXT,
+    ts=TIME,
+    day=DATE,
+    app_user_id=TEXT,
+    original_app_user_id=TEXT,
+    price=MONEY_TOTAL,
+    bad_json=FLAG,
+)
+
+# The partition column of a loaded event table: the UTC month of `ts`. Only such a table may have a column of
+# this name, for it also tells the operators that there are no repeated rows to drop and no JSON to parse.
+LOADED_MONTH = "loaded_event_month"
+
+LOADED_TABLES = {
+    "app_events": record(TYPED_APP_EVENTS, is_sandbox=FLAG, **{LOADED_MONTH: DATE}),
+    "revenue_events": record(REVENUE_EVENTS, **{LOADED_MONTH: DATE}),
+}
+
+
+def is_loaded(events: DataFrame) -> bool:
+    """Whether `events` come from a loaded table rather than a raw one."""
+    return LOADED_MONTH in events.columns

@@ -15,12 +15,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(location) and files.getFileStatus(location).isFile()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names within a folder in sorted order; none if it does not exist."""
-    files, location = _locate(spark, folder)
-    if not files.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the files and folders that match a glob pattern."""
+    files, location = _locate(spark, pattern)
+    return sorted(status.getPath().getName() for status in files.globStatus(location) or ())
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:

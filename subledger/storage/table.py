@@ -6,6 +6,7 @@ half a write, and earlier versions stay readable. A table takes one writer at a
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from subledger.storage.files import exists, list_names
+from subledger.storage.files import exists, matching_names
 
 _FOLDER_NAME = re.compile(r"commit=(?P<version>\d+)\.(?P<kind>full|part)\.(?P<tag>[\w-]*)\.\w+")
 
@@ -51,8 +52,10 @@ class Table:
         commits = self.commits(version)
         if commits and (commits[0].full or self.seed is None):
             base, changes = self.rows_of(commits[0]), commits[1:]
+        elif self.seed is not None:
+            base, changes = self._conform(self.seed), commits
         else:
-            base, changes = self.rows_of() if self.seed is None else self._conform(self.seed), commits
+            return self.rows_of()
         if not changes:
             return base
         if not self.key:
@@ -88,8 +91,7 @@ class Table:
 
     def compact(self) -> Commit:
         """Rewrite the table as one commit, so that readers need not merge many. The latest tag carries over."""
-        tags = [commit.tag for commit in self.commits()]
-        return self.replace(self.read(), tags[-1] if tags else "")
+        return self.replace(self.read(), self.last_tag() or "")
 
     def commits(self, version: int | None = None) -> list[Commit]:
         """The commits that make up the table now, or at `version`: its last full one and all after it."""
@@ -101,6 +103,11 @@ class Table:
                     break
         return live[::-1]
 
+    def last_tag(self) -> str | None:
+        """The tag of the latest commit; None if there is no commit."""
+        commits = self.commits()
+        return commits[-1].tag if commits else None
+
     def has_tag(self, tag: str) -> bool:
         """Whether the step named `tag` has been committed since the table was last written in full."""
         return any(commit.tag == tag for commit in self.commits())
@@ -115,7 +122,7 @@ class Table:
         writer.partitionBy(*self.partition_by).parquet(path)
         return Commit(version, kind == "full", tag, path)
 
-    def _scan(self, commits: list[Commit] | tuple[Commit, ...]) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*(commit.path for commit in commits))
 
@@ -135,6 +142,6 @@ class Table:
         """Every write that was started, finished or not, oldest first."""
         return [
             Commit(int(found["version"]), found["kind"] == "full", found["tag"], f"{self.path}/{found[0]}")
-            for found in map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path))
+            for found in map(_FOLDER_NAME.fullmatch, matching_names(self.spark, f"{self.path}/commit=*"))
             if found
         ]

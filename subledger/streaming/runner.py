@@ -41,18 +41,20 @@ def maintain(
 ) -> StreamingQuery:
     """For each micro-batch, `write` the rows that `changes` derives from it and from the table's current rows.
 
-    Commits are tagged with their batch, so a replayed batch is not applied twice. The first batch starts the
-    table afresh, because a stream without a checkpoint reads all its input again.
+    Commits are tagged with their batch, so a replayed batch is not applied twice. The tags also show when a
+    table and a checkpoint do not belong together, which would lose rows or count them twice.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if batch_id == 0:
+        tag, last = f"batch-{batch_id}", table.last_tag()
+        if batch_id == 0 and last in (None, tag):
             table.replace(changes(batch, table.rows_of()), tag)
-        elif not table.has_tag(tag):
+        elif last == f"batch-{batch_id - 1}":
             write(table, changes(batch, table.read()), tag)
-        else:
+        elif last == tag:
             # Spark saves its own state only as the batch is read, so even a replay must be read in full.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"the table {table.path} does not belong to the checkpoint {progress.checkpoint}")
 
     return progress.start(stream, handle)

@@ -50,7 +50,7 @@ def test_a_large_overlap_is_estimated_from_the_sketches(spark, given):
         "timestamp_seconds(0) AS ts",
         "false AS is_sandbox",
         "if(id < 200000, 'app_install', 'paywall_open') AS name",
-        "STRING(id % 220000) AS app_user_id",
+        "to_json(struct(STRING(id % 220000) AS appUserId)) AS meta",
     )
     funnel = approximate_install_funnel(events, given().read("revenue_events"), size_log2=15)
     counts = plain_rows(funnel)[1][0][2:]

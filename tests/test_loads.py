@@ -5,12 +5,13 @@ from random import Random
 import pytest
 
 from subledger.jobs import facts, loads
-from subledger.operators.kpis.lifetime_value import user_lifetime_value
 from subledger.operators.subscriptions.weekly_cohorts import churn_cohorts, refund_cohorts
-from subledger.sources.events import scan_events
+from subledger.plans.catalog import named_queries
+from subledger.sources.events import event_table, scan_events
 from subledger.sources.feeds import parse_store_feed
+from subledger.sources.inputs import Inputs
 from tests.awkward import awkward_tables
-from tests.builders import CLOCK, delivery, event, store_delivery
+from tests.builders import CLOCK, delivery, event, store_delivery, write_tables
 from tests.comparing import assert_matches_sql, values
 
 
@@ -36,19 +37,37 @@ def test_a_loaded_table_is_scanned_by_app_name_and_half_open_range(spark, given,
         event("renewal", "2024-06-01", application_id=2),
         event("renewal", "2024-06-01", is_sandbox=True),
     ]
-    table = loads.revenue_event_table(spark, str(tmp_path))
+    table = event_table(spark, str(tmp_path), "revenue_events")
     for load in (wanted + wanted, wanted + others):
         loads.load_revenue_events(given(revenue_events=load).read("revenue_events"), table)
     found = scan_events(table.read(), apps=[1], names=["renewal"], since="2024-05-31T23:00", until="2024-06-02")
     assert values(found, "event_id") == [row["event_id"] for row in wanted]
 
 
-def test_reports_run_on_loaded_app_events(spark, given, tables, tmp_path):
-    table = loads.app_event_table(spark, str(tmp_path))
-    for load in (tables["app_events"][:500], tables["app_events"]):
-        inputs = given(app_events=load)
-        loads.load_app_events(inputs.read("app_events"), table)
-    assert_matches_sql("user_lifetime_value", user_lifetime_value(table.read()), inputs.folder)
+@pytest.fixture(scope="module")
+def raw_and_loaded(spark, tables, tmp_path_factory) -> tuple[str, str]:
+    """A folder of raw tables, and one with both event tables built up from two overlapping loads."""
+    loaded = tmp_path_factory.mktemp("loaded")
+    for landed in ({name: rows[:500] for name, rows in tables.items()}, tables):
+        raw = Inputs(spark, write_tables(tmp_path_factory.mktemp("raw"), landed))
+        for name, load in (("app_events", loads.load_app_events), ("revenue_events", loads.load_revenue_events)):
+            load(raw.read(name), event_table(spark, f"{loaded}/{name}.parquet", name))
+    return raw.folder, str(loaded)
+
+
+@pytest.mark.parametrize(
+    "name", ["user_lifetime_value", "install_funnel", "refund_cohorts", "cohort_revenue_curves", "plan_switches"]
+)
+def test_reports_give_the_same_results_on_loaded_tables(spark, raw_and_loaded, name):
+    raw, loaded = raw_and_loaded
+    assert_matches_sql(name, named_queries()[name](spark, loaded), raw)
+
+
+def test_a_loaded_table_is_neither_parsed_nor_deduplicated_again(spark, raw_and_loaded, capsys):
+    named_queries()["user_lifetime_value"](spark, raw_and_loaded[1]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert "json" not in plan
 
 
 def test_facts_do_not_depend_on_cuts_repeats_or_stops(spark, given, tables, tmp_path):
@@ -56,7 +75,7 @@ def test_facts_do_not_depend_on_cuts_repeats_or_stops(spark, given, tables, tmp_
     first, second, third = (
         given(revenue_events=part).read("revenue_events") for part in (rows[:700], rows[500:1200], rows[1100:])
     )
-    events = loads.revenue_event_table(spark, f"{tmp_path}/events")
+    events = event_table(spark, f"{tmp_path}/events", "revenue_events")
     table = facts.facts_table(spark, f"{tmp_path}/facts")
 
     facts.merge_load(first, events, table)

@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from subledger.jobs.ingest import ledger_table, unreadable_table
 from subledger.jobs.restated import spend_table
@@ -13,7 +14,7 @@ from subledger.sources.inputs import Inputs
 from subledger.streaming import ledger, metrics
 from subledger.streaming.runner import Progress
 from tests.awkward import awkward_tables
-from tests.builders import at, store_delivery, write_table, write_tables
+from tests.builders import at, event, store_delivery, write_table, write_tables
 from tests.comparing import assert_same_table, duckdb_over, values
 
 FEEDS = ("store_feed", "billing_feed")
@@ -103,6 +104,19 @@ def test_ledger(spark, landing):
     assert len(unreadable) == len(set(unreadable)) > 0
 
 
+def test_a_checkpoint_is_refused_with_another_table(spark, tmp_path):
+    files = Landing(spark, tmp_path, {}, "revenue_events")
+
+    def land_and_run(name: str) -> None:
+        write_table(tmp_path / "revenue_events" / f"{name}.parquet", "revenue_events", [event("renewal", -1, 5)])
+        table = metrics.hourly_revenue_table(spark, f"{files.out}-{name}")
+        metrics.stream_hourly_revenue(files.inputs, table, files.progress).awaitTermination()
+
+    land_and_run("first")
+    with pytest.raises(StreamingQueryException, match="does not belong"):
+        land_and_run("second")
+
+
 def test_keys_are_forgotten_after_the_time_limit(spark, tmp_path):
     days = (-31, -30.5, -29.5, -3)
     feed = [store_delivery("renewal", day, purchasedAt=1) for day in days]

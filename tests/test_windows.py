@@ -48,7 +48,7 @@ def test_equals_brute_force(rows, frame, tiny_slices, keys):
 
 def test_a_large_key_is_cut_evenly_even_where_its_times_are_equal(frame, tiny_slices):
     window = SplitWindow.fit(frame, ["key"], ["time", "id"])
-    sizes = values(frame.where("key = 'hot'").groupBy(window.slice_number).count(), "count")
+    sizes = values(frame.where("key = 'hot'").groupBy(window.cuts.slice_number).count(), "count")
     assert len(sizes) >= 5
     assert max(sizes) < sum(sizes) / 3
 
