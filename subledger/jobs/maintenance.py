@@ -81,7 +81,8 @@ def rebuild_ledger(store: DataFrame, billing: DataFrame, lookups: BillingLookups
 
     Use it after a backfill, whose backdated rows change the lifetime spend of rows written before.
     """
-    return ledger.replace(merged_ledger(ledger.read(), store, billing, lookups))
+    # Appends keep the ledger in time order, which lets scans skip most of it. The sort restores that per file.
+    return ledger.replace(merged_ledger(ledger.read(), store, billing, lookups).sortWithinPartitions("received_at"))
 
 
 def cut_over_web_billing(

@@ -1,6 +1,6 @@
 """Reading the ledger: the newest money movements, pages of older ones, and daily totals."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,12 +56,18 @@ def newest(rows: DataFrame, size: int) -> DataFrame:
 
 
 def activity_page(ledger: DataFrame, after: Cursor | None = None, size: int = PAGE_SIZE) -> DataFrame:
-    """One page of production payments and refunds: the newest ones, or those that follow a cursor."""
+    """One page of production payments and refunds: the newest ones, or those that follow a cursor.
+
+    If the day before the cursor fills the page, the older part of the ledger is not read.
+    """
     rows = ledger.where(IS_PRODUCTION_MOVEMENT)
     if after is not None:
-        rows = rows.where(F.col("received_at") <= after.received_at).where(
-            (F.col("received_at") < after.received_at) | (F.col("ingest_id") < after.ingest_id)
-        )
+        time = F.col("received_at")
+        rows = rows.where(time <= after.received_at)
+        rows = rows.where((time < after.received_at) | (F.col("ingest_id") < after.ingest_id))
+        last_day = rows.where(time >= after.received_at - timedelta(days=1))
+        if last_day.limit(size).count() == size:
+            rows = last_day
     return newest(rows.selectExpr(*ACTIVITY_COLUMNS), size)
 
 

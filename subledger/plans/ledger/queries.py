@@ -72,8 +72,8 @@ def billing_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     rows = billing.billing_transactions(parse_billing_feed(inputs.read("billing_feed")), BillingLookups.read(inputs))
     return rows.selectExpr(
-        *("ingest_id", "received_at", "event_type", "transaction_type", "dedupe_key", "app_name", "product_id"),
-        *(*_PAYMENT, "app_user_id", "original_transaction_id", "is_sandbox"),
+        "ingest_id", "received_at", "event_type", "transaction_type", "dedupe_key", "app_name", "product_id",
+        *_PAYMENT, "app_user_id", "original_transaction_id", "is_sandbox",
     )
 
 
@@ -140,8 +140,8 @@ def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     store_feed, billing_feed = inputs.read("store_feed"), inputs.read("billing_feed")
     maintenance.rebuild_ledger(store_feed, billing_feed, BillingLookups.read(inputs), ledger)
     return ledger.read().selectExpr(
-        *("origin", "ingest_id", "received_at", "transaction_type", "app_name", "store", "original_transaction_id"),
-        *("is_sandbox", "price", "proceeds", "purchased_at_ms", "dedupe_key", *_HISTORY),
+        "origin", "ingest_id", "received_at", "transaction_type", "app_name", "store", "original_transaction_id",
+        "is_sandbox", "price", "proceeds", "purchased_at_ms", "dedupe_key", *_HISTORY,
     )
 
 

@@ -30,9 +30,9 @@ def billing_events_load(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = Inputs(spark, data_dir).read("billing_feed")
     table = loads.load_feed(deliveries, parse_billing_feed, scratch_folder(spark, "billing-events"))
     return table.read().selectExpr(
-        *("ingest_id", "received_at", "valid", "envelope_id", "event_type", "object_id", "status", "customer"),
-        *("subscription", "invoice", "currency", "amount_paid", "amount", "amount_refunded"),
-        *("purchased_at_ms", "is_sandbox", "line_count"),
+        "ingest_id", "received_at", "valid", "envelope_id", "event_type", "object_id", "status", "customer",
+        "subscription", "invoice", "currency", "amount_paid", "amount", "amount_refunded",
+        "purchased_at_ms", "is_sandbox", "line_count",
     )
 
 
@@ -57,8 +57,8 @@ def spend_rows_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the ad cost reports with its app, day and country, and whether it can be used."""
     inputs = Inputs(spark, data_dir)
     return spend_rows(inputs.read("spend_reports"), inputs.read("label_rules")).selectExpr(
-        *("report_id", "position", "pulled_at", "app_label", "application_id"),
-        *("spend_date", "country_code", "spend_usd", "status"),
+        "report_id", "position", "pulled_at", "app_label", "application_id",
+        "spend_date", "country_code", "spend_usd", "status",
     )
 
 
@@ -76,5 +76,5 @@ def subscription_facts_merge(spark: SparkSession, data_dir: str, *, clock: Clock
         "events",
         "signup_day AS start_day",
         "if(signup_day IS NULL, NULL, signup_plan) AS plan",
-        *("lost_day", "gross", "refunded", "first_refund_day"),
+        "lost_day", "gross", "refunded", "first_refund_day",
     )

@@ -22,9 +22,9 @@ def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_ledger(inputs)
     ledger.stream_ledger(inputs, table, Progress(scratch_folder(spark, "progress"))).awaitTermination()
     return table.rows_of(*table.commits()).selectExpr(
-        *("origin AS feed", "ingest_id", "received_at", "transaction_type", "app_name", "product_id", "store"),
-        *("price", "proceeds", "purchased_at_ms", "app_user_id", "original_transaction_id", "is_sandbox"),
-        *("dedupe_key", "recovered_from_billing", "lifetime_spend", "lifetime_payments"),
+        "origin AS feed", "ingest_id", "received_at", "transaction_type", "app_name", "product_id", "store",
+        "price", "proceeds", "purchased_at_ms", "app_user_id", "original_transaction_id", "is_sandbox",
+        "dedupe_key", "recovered_from_billing", "lifetime_spend", "lifetime_payments",
     )
 
 
