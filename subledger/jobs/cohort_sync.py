@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.clock import Clock
@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 SNAPSHOTS = record(report=TEXT, snapshot_key=TEXT, application_id=LONG, slice=TEXT, payload=TEXT, generated_at=TIME)
 
 # After this many failed attempts the fault is taken to be general, and is not narrowed down any further.
-MAX_FAILED_ATTEMPTS = 40
+MAX_FAILED_ATTEMPTS = 80
 
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _IS_COMPLETE = "json_array_length(get_json_object(payload, '$.rows')) <=> row_count"
@@ -87,37 +87,38 @@ class Publisher:
     report: SyncReport = field(default_factory=SyncReport)
     failed_attempts: int = 0
 
-    def publish(self, reports: Sequence[str] = tuple(REPORT_SLICES), apps: Sequence[int] | None = None) -> None:
-        """Publish these reports for these apps. On failure, try each report alone, and then each half of the apps."""
-        grid = self.grid.where(F.col("report").isin(list(reports)))
-        if apps is not None:
-            grid = grid.where(F.col("application_id").isin(list(apps)))
-        try:
-            self._attempt(grid, reports, scan_events(self.revenue_events, apps=apps))
+    def publish(self, slices: Sequence[Row] | None = None) -> None:
+        """Publish the whole grid, or a run of its sorted rows. On failure, try each half of them on its own.
+
+        Halves are taken in app order, since a fault usually lies in one app's events.
+        """
+        if slices is None:
+            slices = sorted(self.grid.select("application_id", "report", "slice").collect())
+        if not slices:
             return
+        try:
+            self._attempt(slices)
         except _SPARK_ERRORS as error:
-            reason = _reason(error)
-        self.failed_attempts += 1
-        slices = sorted(grid.select(*SLICE_KEY).collect())
-        apps = sorted({row.application_id for row in slices})
-        if self.failed_attempts > MAX_FAILED_ATTEMPTS or (len(reports) == 1 and len(apps) <= 1):
-            self._record(slices, reason)
-        elif len(reports) > 1:
-            for name in reports:
-                self.publish([name], apps)
-        else:
-            self.publish(reports, apps[: len(apps) // 2])
-            self.publish(reports, apps[len(apps) // 2 :])
-
-    def _attempt(self, grid: DataFrame, reports: Sequence[str], events: DataFrame) -> None:
+            self.failed_attempts += 1
+            if len(slices) == 1 or self.failed_attempts > MAX_FAILED_ATTEMPTS:
+                self._record(slices, _reason(error))
+            else:
+                self.publish(slices[: len(slices) // 2])
+                self.publish(slices[len(slices) // 2 :])
+
+    def _attempt(self, slices: Sequence[Row]) -> None:
+        first, last = (F.struct(*(F.lit(v).alias(k) for k, v in slices[end].asDict().items())) for end in (0, -1))
+        grid = self.grid.where(F.struct(*slices[0].asDict()).between(first, last))
+        events = scan_events(self.revenue_events, apps={row.application_id for row in slices})
         facts = checkpointed(subscription_facts(events, self.clock))
+        reports = sorted({row.report for row in slices})
         documents = checkpointed(snapshots(grid, reports, events, facts, self.spend, self.clock))
         checked = documents.selectExpr(*SLICE_KEY, f"{_IS_COMPLETE} AS is_complete").collect()
         self.store.upsert(documents.where(_IS_COMPLETE))
         self.report.published.update(row.report for row in checked if row.is_complete)
         self._record([row for row in checked if not row.is_complete], "the payload lacks its list of rows")
 
-    def _record(self, slices: Sequence, reason: str) -> None:
+    def _record(self, slices: Sequence[Row], reason: str) -> None:
         self.report.failures += [f"{row.report} {row.application_id}/{row.slice}: {reason}" for row in slices]
 
 
