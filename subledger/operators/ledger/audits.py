@@ -1,4 +1,4 @@
-"""Checks of the ledger against its feeds, the billing provider, the warehouse and itself."""
+"""Checks of the ledger against its feeds, the billing provider and the warehouse."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,25 +6,15 @@ from pyspark.sql import functions as F
 from subledger.functions.dates import MICROS_PER_HOUR, utc_date
 from subledger.functions.lifecycle import HAS_SUBSCRIPTION
 from subledger.functions.numbers import quantiles
-from subledger.functions.transactions import (
-    ACCOUNT,
-    HAS_ACCOUNT,
-    IS_PAYMENT,
-    IS_PRODUCTION_MOVEMENT,
-    IS_REFUND,
-    IS_WEB_ROW,
-)
+from subledger.functions.transactions import IS_PAYMENT, IS_PRODUCTION_MOVEMENT, IS_REFUND
 from subledger.operators.dedupe import not_in
 from subledger.operators.ledger.billing import billing_movements
 from subledger.operators.ledger.deliveries import IS_TRANSACTION
 from subledger.operators.ledger.retries import new_transactions
-from subledger.operators.windows import SplitWindow, max_of, min_of, sum_of
 from subledger.sources.billing_exports import export_events
 from subledger.sources.events import lifecycle_events
 from subledger.storage.scratch import checkpointed
 
-TWIN_WINDOW_MS = 3_600_000
-
 # A silence is judged against the feed's rate over this many hours before it.
 BASELINE_HOURS = 7 * 24
 
@@ -127,45 +117,3 @@ def warehouse_gaps(revenue_events: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     recorded = ledger.where(IS_PRODUCTION_MOVEMENT).selectExpr("*", f"if({IS_REFUND}, 'refund', 'payment') AS kind")
     return not_in(known, recorded, ["original_transaction_id", "purchased_at_ms", "kind"]).select(*columns, "price")
-
-
-def double_counted_web_sales(ledger: DataFrame, window_ms: int = TWIN_WINDOW_MS) -> DataFrame:
-    """For each imported web payment, count the legacy payments within `window_ms` and name the nearest.
-
-    No payments are paired. Each imported one puts three probes on its subscription's timeline: the running
-    count of legacy payments at the window's two ends gives the twins, and the middle one their nearest.
-    """
-    payments = ledger.where(f"{IS_WEB_ROW} AND {IS_PAYMENT}").selectExpr(
-        "*", "CAST(purchased_at_ms AS DECIMAL(20)) AS bought"
-    )
-    # At equal times `step` puts a window's start before the legacy payments, and the other probes after them.
-    legacy = (
-        payments.where(f"NOT backfilled <=> true AND dedupe_key IS NULL AND {HAS_ACCOUNT} AND bought IS NOT NULL")
-        .groupBy(*ACCOUNT, F.col("bought").alias("at"))
-        .agg(F.count("*").alias("copies"), F.min("ingest_id").alias("ingest_id"))
-        .selectExpr("*", "1 AS step", "struct(at, ingest_id) AS point")
-    )
-    shown = ("ingest_id", "dedupe_key", "app_name", "price")
-    probes = payments.where("backfilled").selectExpr(
-        *ACCOUNT,
-        *shown,
-        f"inline(array((bought - {window_ms}, 0), (bought + 0, 2), (bought + {window_ms}, 3))) AS (at, step)",
-    )
-    timeline = probes.unionByName(legacy, allowMissingColumns=True)
-    alike = payments.selectExpr(*ACCOUNT, "bought AS at", "2 AS step", "ingest_id")
-    swept = SplitWindow.fit(alike, ACCOUNT, ["at", "step", "ingest_id"]).apply(
-        timeline, earlier={"passed": sum_of("copies"), "behind": max_of("point")}, later={"ahead": min_of("point")}
-    )
-    nearest = """least(
-        if(behind IS NULL, NULL, struct(at - behind.at AS distance, behind.ingest_id)),
-        if(ahead IS NULL, NULL, struct(ahead.at - at AS distance, ahead.ingest_id))
-    ).ingest_id"""
-    return (
-        swept.where("step != 1")
-        .groupBy(*shown)
-        .agg(
-            F.expr("sum(CASE step WHEN 3 THEN passed WHEN 0 THEN -passed END) AS twins"),
-            F.expr(f"max({nearest}) FILTER (WHERE step = 2) AS nearest"),
-        )
-        .selectExpr(*shown, "twins", "if(twins > 0, nearest, NULL) AS twin_ingest_id", "twins > 0 AS is_duplicate")
-    )

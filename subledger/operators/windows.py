@@ -163,6 +163,6 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice
     steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_cuts, passed + step - 1) <= place.cast(kind), passed + step).otherwise(passed)
+        return F.when(F.get(sorted_cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
 
     return Cuts(group.isin(set(groups)), F.aggregate(steps, F.lit(0), advance))

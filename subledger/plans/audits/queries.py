@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subledger.clock import Clock
 from subledger.operators.ads.spend import spend_tallies
 from subledger.operators.labels import rule_usage
-from subledger.operators.ledger import audits
+from subledger.operators.ledger import audits, twins
 from subledger.operators.ledger.billing import (
     BillingLookups,
     classify_billing_events,
@@ -51,7 +51,7 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def double_counted_web_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which imported web payments repeat a legacy row, and which are real sales that a purge would lose."""
-    return audits.double_counted_web_sales(Inputs(spark, data_dir).read("stored_ledger"))
+    return twins.double_counted_web_sales(Inputs(spark, data_dir).read("stored_ledger"))
 
 
 @query

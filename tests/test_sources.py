@@ -63,6 +63,13 @@ def test_an_amount_must_be_a_number_that_fits(given):
     assert store_field(given, "price", "price", cases) == list(cases.values())
 
 
+def test_ties_in_the_seventh_decimal_always_go_up(given):
+    random = Random(2)
+    millionths = [random.randrange(10 ** random.randint(1, 12)) for _ in range(20_000)]
+    written = [f"{value // 10**6}.{value % 10**6:06d}5" for value in millionths]
+    assert store_field(given, "price", "price", written) == [(value + 1) / 10**6 for value in millionths]
+
+
 def test_a_purchase_time_is_milliseconds_or_zoned_text(given):
     cases = {
         "1500": 1500,

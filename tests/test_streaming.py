@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from subledger.jobs.ingest import ledger_table, unreadable_table
 from subledger.jobs.restated import spend_table
@@ -14,7 +15,7 @@ from subledger.sources.inputs import Inputs
 from subledger.streaming import ledger, metrics
 from subledger.streaming.runner import Progress
 from tests.awkward import awkward_tables
-from tests.builders import at, event, store_delivery, write_table, write_tables
+from tests.builders import at, billing_delivery, event, invoice, store_delivery, write_table, write_tables
 from tests.comparing import assert_same_table, duckdb_over, values
 
 FEEDS = ("store_feed", "billing_feed")
@@ -38,15 +39,17 @@ class Landing:
             return [[row for row in rows if at(start) <= row["received_at"] < at(end)] for start, end in spans]
         return [rows[0::3], rows[1::3], rows[2::3] + rows[0::6]]
 
-    def run(self, start) -> None:
+    def run(self, start) -> StreamingQuery:
         """Start the stream anew for each piece. The second batch loses its commit, as in a crash, and is replayed."""
         for number in range(3):
             for table in self.streamed:
                 write_table(self.folder / table / f"{number}.parquet", table, self.pieces(table)[number])
-            start(self.progress).awaitTermination()
+            query = start(self.progress)
+            query.awaitTermination()
             if number == 1:
                 for record in Path(self.progress.checkpoint, "commits").glob("*1*"):
                     record.unlink()
+        return query
 
     def assert_result(self, name: str, result) -> None:
         expected = duckdb_over(self.inputs.folder).sql(equivalent_sql(name))
@@ -119,11 +122,11 @@ def test_a_checkpoint_is_refused_with_another_table(spark, tmp_path):
 
 def test_keys_are_forgotten_after_the_time_limit(spark, tmp_path):
     days = (-31, -30.5, -29.5, -3)
-    feed = [store_delivery("renewal", day, purchasedAt=1) for day in days]
-    files = Landing(spark, tmp_path, {"store_feed": feed[::-1]}, *FEEDS)
+    retried = [store_delivery("renewal", day, purchasedAt=1) for day in days]
+    other_feed = [billing_delivery("invoice.paid", invoice("in_1", 100), -3)]
+    files = Landing(spark, tmp_path, {"store_feed": retried[::-1], "billing_feed": other_feed}, *FEEDS)
     table = ledger.first_delivery_table(spark, files.out)
-    for number, piece in enumerate(files.pieces("store_feed")):
-        write_table(tmp_path / "store_feed" / f"{number}.parquet", "store_feed", piece)
-        write_table(tmp_path / "billing_feed" / f"{number}.parquet", "billing_feed", [])
-        ledger.stream_first_deliveries(files.inputs, table, files.progress, timedelta(days=2)).awaitTermination()
-    assert values(table.read(), "received_at") == [at(-31), at(-3)]
+    last_run = files.run(partial(ledger.stream_first_deliveries, files.inputs, table, remember=timedelta(days=2)))
+    assert values(table.read().where("feed = 'store'"), "received_at") == [at(-31), at(-3)]
+    # Only the two latest deliveries are still in the state, each in its two windows.
+    assert last_run.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
