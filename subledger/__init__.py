@@ -6,7 +6,7 @@ Layers, each of which imports only the ones before it:
 - `sources`, `storage`: declared schemas, payload parsers and committed Parquet tables.
 - `operators`, `models`: DataFrames in, DataFrames out.
 - `jobs`, `streaming`: restartable runs that keep tables current.
-- `plans`: named queries over a folder of input tables.
+- `plans`, `cli`: named queries over a folder of input tables, and the command line.
 """
 
 from subledger.clock import Clock

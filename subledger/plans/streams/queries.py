@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from subledger.jobs.restated import spend_table
 from subledger.plans.catalog import query
 from subledger.plans.ledger.queries import scratch_ledger
+from subledger.session import is_local
 from subledger.sources.inputs import Inputs
 from subledger.storage.scratch import scratch_folder
 from subledger.storage.table import Table
@@ -20,7 +21,7 @@ def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that streaming both payment feeds adds to the ledger."""
     inputs = Inputs(spark, data_dir)
     table = scratch_ledger(inputs)
-    ledger.stream_ledger(inputs, table, Progress(scratch_folder(spark, "progress"))).awaitTermination()
+    ledger.stream_ledger(inputs, table, _scratch_progress(spark)).awaitTermination()
     return table.rows_of(*table.commits()).selectExpr(
         "origin AS feed", "ingest_id", "received_at", "transaction_type", "app_name", "product_id", "store",
         "price", "proceeds", "purchased_at_ms", "app_user_id", "original_transaction_id", "is_sandbox",
@@ -48,7 +49,7 @@ def stream_activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 60 money movements of each app, and their place among those of all apps."""
     rows = Inputs(spark, data_dir).stream("stored_ledger")
     table = ledger.activity_feed_table(spark, scratch_folder(spark, "activity-feed"))
-    ledger.stream_activity_feed(rows, table, Progress(scratch_folder(spark, "progress"))).awaitTermination()
+    ledger.stream_activity_feed(rows, table, _scratch_progress(spark)).awaitTermination()
     return table.read()
 
 
@@ -82,7 +83,12 @@ def _drain(
     start: Callable[[Inputs, Table, Progress], StreamingQuery],
     open_table: Callable[[SparkSession, str], Table],
 ) -> DataFrame:
-    folder = scratch_folder(spark, start.__name__)
-    table = open_table(spark, f"{folder}/table")
-    start(Inputs(spark, data_dir), table, Progress(f"{folder}/progress")).awaitTermination()
+    table = open_table(spark, scratch_folder(spark, start.__name__))
+    start(Inputs(spark, data_dir), table, _scratch_progress(spark)).awaitTermination()
     return table.read()
+
+
+def _scratch_progress(spark: SparkSession) -> Progress:
+    """Spark never merges a stream's partitions, and a single machine gains nothing from more than one per core."""
+    partitions = spark.sparkContext.defaultParallelism if is_local(spark) else None
+    return Progress(scratch_folder(spark, "progress"), partitions=partitions)

@@ -33,3 +33,8 @@ def build_session(name: str = "subledger", settings: Mapping[str, str] | None =
         .config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
         .getOrCreate()
     )
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

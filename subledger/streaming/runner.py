@@ -8,28 +8,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subledger.storage.table import Table
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Progress:
     """Where a stream keeps its offsets and state, and how it is triggered.
 
     With `every`, an interval such as "1 minute", it runs until stopped. Without, it works off what has
-    landed and then ends, so that a scheduler can start it.
+    landed and then ends, so that a scheduler can start it. `partitions` overrides the session's number of
+    shuffle partitions. Choose it with care: a stream keeps the number that it first started with.
     """
 
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start passing each micro-batch and its number to `handle`. After a stop, the last may come again."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .foreachBatch(handle)
-            .start()
         )
+        # A stream copies the session's settings as it starts.
+        settings = stream.sparkSession.conf
+        usual = settings.get(_PARTITIONS_SETTING)
+        settings.set(_PARTITIONS_SETTING, self.partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_PARTITIONS_SETTING, usual)
 
 
 def maintain(

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from subledger import build_session
 from subledger.operators.windows import MIN_SLICE_ROWS_SETTING
 from subledger.sources.inputs import Inputs
+from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
 
@@ -35,6 +36,12 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A folder of small tables full of ties, nulls, repeats and one huge key."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
 @pytest.fixture
 def given(spark, tmp_path_factory):
     """Write the given rows as input tables, leaving the other tables empty."""

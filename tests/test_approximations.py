@@ -23,9 +23,9 @@ def assert_quantile(estimate: float, level: float, group: list[float]) -> None:
     assert sum(value <= estimate for value in group) >= (level - 0.005) * len(group)
 
 
-@pytest.fixture
-def data_dir(samples) -> str:
-    return str(samples / "sf0.1")
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, samples, awkward_dir) -> str:
+    return awkward_dir if request.param == "awkward" else str(samples / "sf0.1")
 
 
 @pytest.mark.parametrize(

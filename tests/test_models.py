@@ -124,3 +124,16 @@ def test_projections_count_the_payments_due_by_each_horizon(spark, given):
         (180, 50, 70, 0, 120),
         (365, 50, 205, 40, 295),
     ]
+
+
+@pytest.mark.parametrize(
+    ("query", "holds"),
+    [
+        (queries.trial_conversion_model, "probability BETWEEN 0 AND 1"),
+        (queries.renewal_risk_model, "risk BETWEEN 0 AND 1"),
+        (queries.cohort_d90_forecast, "abs(forecast_p90) < 1e9"),
+        (queries.projected_roas, "projected_proceeds >= proceeds AND live_subscriptions <= payers"),
+    ],
+)
+def test_awkward_rows_still_get_sane_figures(spark, awkward_dir, query, holds):
+    assert set(values(query(spark, awkward_dir).selectExpr(f"{holds} AS holds"), "holds")) == {True}
