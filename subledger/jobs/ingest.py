@@ -1,18 +1,17 @@
 """Adding landed deliveries of the payment feeds to the ledger."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.operators.dedupe import narrowed_to, not_in
-from subledger.operators.ledger.billing import BillingLookups, billing_transactions
+from subledger.operators.dedupe import not_in
+from subledger.operators.ledger.billing import BillingLookups
 from subledger.operators.ledger.history import with_history
-from subledger.operators.ledger.retries import new_transactions
+from subledger.operators.ledger.intake import new_billing_rows, new_store_rows
 from subledger.operators.ledger.schema import LEDGER, stored_transactions
-from subledger.operators.ledger.store import store_transactions
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.sources.schemas import DELIVERIES, TEXT, record
 from subledger.storage.scratch import measured
@@ -43,21 +42,23 @@ def unreadable_table(ledger: Table) -> Table:
 def ingest_store_feed(deliveries: DataFrame, rules: DataFrame, ledger: Table) -> IngestReport:
     """Append the app-store transactions that the ledger lacks, with recovery flag and lifetime spend."""
     feed = _read_feed("store", parse_store_feed(deliveries), ledger)
-    return _append(store_transactions(feed.events, rules), [feed], ledger)
+    return _append(new_store_rows(feed.events, rules, ledger.read(), feed.deliveries), [feed], ledger)
 
 
 def ingest_billing_feed(deliveries: DataFrame, lookups: BillingLookups, ledger: Table, tag: str = "") -> IngestReport:
     """Append the web payments and refunds that the ledger lacks, with lifetime spend."""
     feed = _read_feed("billing", parse_billing_feed(deliveries), ledger)
-    return _append(_billing_rows(feed, lookups), [feed], ledger, tag)
+    return _append(new_billing_rows(feed.events, lookups, ledger.read(), feed.deliveries), [feed], ledger, tag)
 
 
 def ingest_feeds(store: DataFrame, billing: DataFrame, lookups: BillingLookups, ledger: Table) -> IngestReport:
     """Ingest both feeds in one commit, so that a row's history includes the other feed's earlier rows."""
     store_feed = _read_feed("store", parse_store_feed(store), ledger)
     billing_feed = _read_feed("billing", parse_billing_feed(billing), ledger)
-    rows = store_transactions(store_feed.events, lookups.rules).unionByName(_billing_rows(billing_feed, lookups))
-    return _append(rows, [store_feed, billing_feed], ledger)
+    recorded = ledger.read()
+    from_store = new_store_rows(store_feed.events, lookups.rules, recorded, store_feed.deliveries)
+    from_billing = new_billing_rows(billing_feed.events, lookups, recorded, billing_feed.deliveries)
+    return _append(from_store.unionByName(from_billing), [store_feed, billing_feed], ledger)
 
 
 class _Feed(NamedTuple):
@@ -77,17 +78,10 @@ def _read_feed(name: str, parsed: DataFrame, ledger: Table) -> _Feed:
     return feed
 
 
-def _billing_rows(feed: _Feed, lookups: BillingLookups) -> DataFrame:
-    mentioned = narrowed_to(lookups.invoices, feed.events.selectExpr("invoice AS id"), ["id"], feed.deliveries)
-    return billing_transactions(feed.events, replace(lookups, invoices=mentioned))
-
-
-def _append(transactions: DataFrame, feeds: list[_Feed], ledger: Table, tag: str = "") -> IngestReport:
-    deliveries = sum(feed.deliveries for feed in feeds)
-    recorded = ledger.read()
-    rows, added = measured(new_transactions(transactions, recorded, deliveries), "count(*)")
+def _append(new_rows: DataFrame, feeds: list[_Feed], ledger: Table, tag: str = "") -> IngestReport:
+    rows, added = measured(new_rows, "count(*)")
     if added:
-        ledger.append(with_history(rows, recorded, added), tag)
-    report = IngestReport(deliveries, sum(feed.unreadable for feed in feeds), added)
+        ledger.append(with_history(rows, ledger.read(), added), tag)
+    report = IngestReport(sum(feed.deliveries for feed in feeds), sum(feed.unreadable for feed in feeds), added)
     log.info("%s: %s", ledger.path, report)
     return report

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subledger.clock import Clock, Instant, to_instant
 from subledger.functions.numbers import count_where
-from subledger.operators.ledger.billing import BillingLookups, billing_transactions
+from subledger.operators.ledger.billing import BillingLookups, billing_movements, billing_transactions
 from subledger.sources.billing_exports import export_events
 
 DEFAULT_LOOKBACK_DAYS = 180
@@ -27,7 +27,7 @@ def backfill_candidates(
     `only_app` keeps one app, named in any case.
     """
     events = export_events(_created_since(lookups.invoices, since), _created_since(charges, since))
-    rows = billing_transactions(events, lookups).withColumns(
+    rows = billing_transactions(billing_movements(events), lookups).withColumns(
         {"origin": F.lit("backfill"), "backfilled": F.lit(True), "recovered_from_billing": F.lit(False)}
     )
     if only_app:

@@ -156,8 +156,8 @@ def with_billing_attribution(classified: DataFrame, lookups: BillingLookups) ->
     )
 
 
-def billing_transactions(events: DataFrame, lookups: BillingLookups) -> DataFrame:
-    """The ledger rows that billing events stand for, retries included."""
+def billing_transactions(movements: DataFrame, lookups: BillingLookups) -> DataFrame:
+    """`billing_movements` as attributed ledger rows."""
     # As in the store feed, an amount too large for the ledger reads as 0 rather than stopping the run.
     amount = f"coalesce(try_cast(price AS {MONEY.simpleString()}), 0)"
     derived = {
@@ -170,7 +170,7 @@ def billing_transactions(events: DataFrame, lookups: BillingLookups) -> DataFram
         "is_trial_conversion": "transaction_type = 'trial_to_paid'",
         "backfilled": "CAST(NULL AS BOOLEAN)",
     }
-    return with_billing_attribution(billing_movements(events), lookups).selectExpr(
+    return with_billing_attribution(movements, lookups).selectExpr(
         *(f"{derived.get(name, name)} AS {name}" for name in TRANSACTION.names)
     )
 

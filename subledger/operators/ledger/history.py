@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from subledger.functions.transactions import ACCOUNT, HAS_ACCOUNT, IS_PAYMENT, IS_SUBSCRIPTION_PAYMENT, signed
 from subledger.operators.dedupe import narrowed_to
-from subledger.operators.ledger.billing import BillingLookups, billing_transactions
-from subledger.operators.ledger.retries import new_transactions
+from subledger.operators.ledger.billing import BillingLookups
+from subledger.operators.ledger.intake import new_billing_rows, new_store_rows
 from subledger.operators.ledger.schema import RECEIPT_ORDER
-from subledger.operators.ledger.store import store_transactions
 from subledger.operators.windows import Fold, SplitWindow, max_of, sum_of
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.storage.scratch import checkpointed
@@ -76,8 +75,7 @@ def with_history(rows: DataFrame, ledger: DataFrame | None = None, row_count: in
 
 def merged_ledger(ledger: DataFrame, store: DataFrame, billing: DataFrame, lookups: BillingLookups) -> DataFrame:
     """`ledger` plus what it lacks from the deliveries of both feeds, with every row's history worked out afresh."""
-    delivered = store_transactions(parse_store_feed(store), lookups.rules).unionByName(
-        billing_transactions(parse_billing_feed(billing), lookups)
-    )
-    added = checkpointed(new_transactions(delivered, ledger))
+    from_store = new_store_rows(parse_store_feed(store), lookups.rules, ledger)
+    from_billing = new_billing_rows(parse_billing_feed(billing), lookups, ledger)
+    added = checkpointed(from_store.unionByName(from_billing))
     return with_history(ledger.unionByName(added, allowMissingColumns=True))

@@ -1,0 +1,27 @@
+"""The rows that each feed's parsed deliveries add to a ledger.
+
+`deliveries` is their number, if known. A small batch then scans the ledger and the invoices without shuffling them.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
+from subledger.operators.dedupe import narrowed_to
+from subledger.operators.ledger.billing import BillingLookups, billing_movements, billing_transactions
+from subledger.operators.ledger.retries import new_transactions
+from subledger.operators.ledger.store import store_transactions
+
+
+def new_store_rows(events: DataFrame, rules: DataFrame, ledger: DataFrame, deliveries: int | None = None) -> DataFrame:
+    """The app-store transactions that the ledger lacks."""
+    return new_transactions(store_transactions(events, rules), ledger, deliveries)
+
+
+def new_billing_rows(
+    events: DataFrame, lookups: BillingLookups, ledger: DataFrame, deliveries: int | None = None
+) -> DataFrame:
+    """The web payments and refunds that the ledger lacks. Retries go first, so a storm of them skews no lookup."""
+    firsts = new_transactions(billing_movements(events), ledger.where("dedupe_key IS NOT NULL"), deliveries)
+    mentioned = narrowed_to(lookups.invoices, events.selectExpr("invoice AS id"), ["id"], deliveries)
+    return billing_transactions(firsts, replace(lookups, invoices=mentioned))

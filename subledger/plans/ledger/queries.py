@@ -70,8 +70,8 @@ def billing_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def billing_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing deliveries that move money, classified and attributed, retries included."""
     inputs = Inputs(spark, data_dir)
-    rows = billing.billing_transactions(parse_billing_feed(inputs.read("billing_feed")), BillingLookups.read(inputs))
-    return rows.selectExpr(
+    movements = billing.billing_movements(parse_billing_feed(inputs.read("billing_feed")))
+    return billing.billing_transactions(movements, BillingLookups.read(inputs)).selectExpr(
         "ingest_id", "received_at", "event_type", "transaction_type", "dedupe_key", "app_name", "product_id",
         *_PAYMENT, "app_user_id", "original_transaction_id", "is_sandbox",
     )
