@@ -7,7 +7,8 @@ The model file is read on the machine that builds the job, and broadcast.
 import os
 from array import array
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import batched, chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,7 @@ from subledger.llm.support.text import whole_text
 
 # The size of the words that a task remembers, counting each entry's overhead.
 _MEMO_BYTES, _ENTRY_BYTES = 96 << 20, 160
+_LINE_WORDS = 64
 
 
 def encode(docs: DataFrame, model_path: str, verify: bool = False, threads: int = 2) -> DataFrame:
@@ -159,11 +161,24 @@ class _Coder:
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         texts = [word[1:].decode() for word in words]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        if self._verify and texts:
-            expected = self._original.encode(texts, num_threads=self._threads)
+        ids = self._ids_of_each(texts, lambda batch: [it.ids for it in self._tokenizer.encode_batch_fast(batch)])
+        if self._verify:
+            expected = self._ids_of_each(texts, partial(self._original.encode, num_threads=self._threads))
             self._disputed.update(word for word, own, theirs in zip(words, ids, expected) if own != theirs)
-        return [array("i", own).tobytes() for own in ids]
+        return ids
+
+    def _ids_of_each(self, texts: list[str], encode_batch: Callable[[list[str]], list[list[int]]]) -> list[bytes]:
+        """Every input has a fixed cost, so words that hold just one metaspace go in lines and are parted again."""
+        can_part = self._by_word and not self._model.character_map
+        in_line = [can_part and text != "" and " " not in text and METASPACE not in text for text in texts]
+        lines = [" ".join(line) for line in batched(compress(texts, in_line), _LINE_WORDS)]
+        inputs = lines + [text for text, joined in zip(texts, in_line) if not joined]
+        encoded = encode_batch(inputs) if inputs else []
+        ids = np.fromiter(chain.from_iterable(encoded[: len(lines)]), np.int32)
+        parted = to_binary(ids, np.flatnonzero(np.append(self._starts_word[ids], True)))
+        from_lines = iter(parted.to_numpy(zero_copy_only=False))
+        others = (array("i", own).tobytes() for own in encoded[len(lines) :])
+        return [next(from_lines if joined else others) for joined in in_line]
 
     def _decode_words(self, words: list[bytes]) -> list[bytes]:
         return [text.encode() for text in self._tokenizer.decode_batch([array("i", word).tolist() for word in words])]

@@ -102,7 +102,14 @@ class PieceModel:
         ]
         merges.sort(key=lambda pair: (-scores["".join(pair)], -len(pair[0])))
         vocabulary = {name: number for number, name in enumerate(names)}
-        return models.BPE(vocabulary, merges, unk_token=names[unknown], fuse_unk=True, byte_fallback=self.byte_fallback)
+        return models.BPE(
+            vocabulary,
+            merges,
+            cache_capacity=0,
+            unk_token=names[unknown],
+            fuse_unk=True,
+            byte_fallback=self.byte_fallback,
+        )
 
     def _unigram(self, names: list[str], unknown: int) -> models.Unigram:
         """Byte pieces score so low that a text which spells one is still better read character by character."""
