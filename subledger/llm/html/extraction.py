@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subledger.llm.html.dom import parse_page, plain_text
-from subledger.llm.html.markup import beside_the_article
+from subledger.llm.html.markup import article_blocks
 from subledger.llm.html.style_tree import StyleTree, host_of, site_style_trees, tree_nodes
 from subledger.llm.support.slices import annotate
 from subledger.llm.support.staging import staged, staged_with
@@ -54,13 +54,8 @@ def _clean(batch: pa.RecordBatch) -> dict:
             for element, node in tree_nodes(page).items():
                 if node in branches or element.block in pruned:
                     pruned.add(element)
-        beside = beside_the_article(page)
-        blocks = [
-            (block.element, text)
-            for block in page.blocks
-            if (text := plain_text([piece for element, piece in block.pieces if element not in beside]))
-        ]
-        kept = [text for element, text in blocks if element not in pruned]
-        texts.append(" ".join(kept or [text for _, text in blocks]))
+        blocks = article_blocks(page)
+        kept = [block for block in blocks if block.element not in pruned]
+        texts.append(plain_text([text for block in kept or blocks for _, text in [*block.pieces, (None, " ")]]))
         n_pruned.append(sum(block.element in pruned for block in page.blocks) if kept else 0)
     return {"text": texts, "n_pruned": n_pruned}

@@ -7,7 +7,7 @@ as much, and knows nothing of a host with a single page. These cues can.
 import re
 from collections import Counter
 
-from subledger.llm.html.dom import Element, Page
+from subledger.llm.html.dom import Block, Element, Page, plain_text
 
 _FURNITURE_TAGS = frozenset("aside button dialog footer form head label menu nav select svg template".split())
 _FURNITURE_ROLES = frozenset(
@@ -24,11 +24,11 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def beside_the_article(page: Page) -> set[Element]:
-    """The elements whose own text the markup sets apart from the main text.
+def article_blocks(page: Page) -> list[Block]:
+    """The text that the markup does not set apart from the article.
 
-    That is page furniture with all that it holds. If the rest has text in an `article`, or else in `main`, it is also
-    whatever lies outside of that, but for the headline. Otherwise it is the blocks that hold nothing but links.
+    Page furniture goes, with all that it holds. If the rest has text in an `article`, or else in `main`, so does
+    whatever lies outside of that, but for the headline. Otherwise the blocks go that hold nothing but links.
     """
     wrappers = _wrappers(page)
     furniture: set[Element] = set()
@@ -41,20 +41,23 @@ def beside_the_article(page: Page) -> set[Element]:
         if element.parent in furniture or (element not in wrappers and _is_furniture(element, in_content)):
             furniture.add(element)
 
-    worded = [{element for element, text in block.pieces if text.strip()} - furniture for block in page.blocks]
-    for landmark in ("article", "main"):
-        if any(elements & inside[landmark] for elements in worded):
-            has_headline = (inside["h1"] & inside[landmark]) - furniture
-            return furniture | (set(page.elements) - inside[landmark] - (set() if has_headline else inside["h1"]))
-    for block in page.blocks:
-        lettered = {element for element, text in block.pieces if any(map(str.isalnum, text))}
-        if lettered and lettered <= inside["a"] and block.element not in inside["h1"]:
-            furniture.update(lettered)
-    return furniture
+    blocks = [Block(it.element, [piece for piece in it.pieces if piece[0] not in furniture]) for it in page.blocks]
+    blocks = [block for block in blocks if any(text.strip() for _, text in block.pieces)]
+    headlines = [block for block in blocks if block.element in inside["h1"]]
+    for landmark in (inside["article"], inside["main"]):
+        if any(block.element in landmark for block in blocks):
+            wanted = landmark if any(block.element in landmark for block in headlines) else landmark | inside["h1"]
+            return [block for block in blocks if block.element in wanted]
+    return [block for block in blocks if block.element in inside["h1"] or not _is_menu(block, inside["a"])]
+
+
+def _is_menu(block: Block, links: set[Element]) -> bool:
+    lettered = {element for element, text in block.pieces if any(map(str.isalnum, plain_text([text])))}
+    return bool(lettered) and lettered <= links
 
 
 def _wrappers(page: Page) -> set[Element]:
-    """Elements around all landmarks and most of the text. A class such as `has-sidebar` does not make them furniture."""
+    """Elements around all landmarks and most of the text, which are no furniture even as `has-sidebar`."""
     landmarks, sizes = Counter(), Counter()
     for block in page.blocks:
         for element, text in block.pieces:
