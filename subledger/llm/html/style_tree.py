@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from subledger.llm.html.dom import Element, Page, parse_page
 from subledger.llm.support.slices import map_groups, map_slices
-from subledger.llm.support.staging import staged
+from subledger.llm.support.staging import splittable, staged
 from subledger.llm.support.text import whole_text
 
 ROOT = 0
@@ -72,8 +72,8 @@ def site_style_trees(pages: DataFrame, tree: StyleTree = StyleTree()) -> DataFra
         .where(F.col("n_pages") >= max(2, tree.min_pages))
     )
     hosts = nodes.where(F.col("node") == ROOT).selectExpr("host", "n_pages AS host_pages")
-    shared = nodes.join(hosts, "host").where(F.col("n_pages") >= F.col("host_pages") * tree.min_page_share)
-    shared = shared.withColumns(
+    is_shared = F.col("n_pages") >= F.col("host_pages") * tree.min_page_share
+    shared = nodes.join(splittable(hosts), "host").where(is_shared).withColumns(
         {
             "presentation": F.expr("1 - layout_sameness / (n_pages * ln(n_pages))"),
             "content": F.expr("coalesce(1 - try_divide(text_sameness, text_pages * ln(n_pages)), 0)"),

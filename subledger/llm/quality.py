@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from subledger.llm.support.arrays import codes_of, hashes_of, offsets_of, owners, row_sums, to_binary, to_lists
 from subledger.llm.support.slices import annotate, map_slices
-from subledger.llm.support.staging import staged
+from subledger.llm.support.staging import splittable, staged
 from subledger.llm.support.text import row_key, split_words, whole_text
 
 SYMBOLS = "[#*$%&|<>]"
@@ -94,7 +94,7 @@ def _boilerplate(measured: DataFrame, lines: DataFrame, rules: QualityRules) ->
         lines.groupBy("host", "line")
         .agg(F.count_distinct("doc.content").alias("n_docs"))
         .where(F.col("n_docs") > rules.max_line_docs)
-        .join(hosts, "host")
+        .join(splittable(hosts), "host")
         .where(F.col("n_docs") > F.col("host_docs") * rules.max_line_share)
         .select("host", "line")
     )

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subledger.llm.support.staging import staged
+from subledger.llm.support.staging import splittable, staged
 from subledger.operators.components import connected_components
 
 LINK_SUMMARY = "node long, n_links long, root long"
@@ -32,7 +32,7 @@ def label_groups(members: DataFrame, summaries: DataFrame, id_column: str) -> Da
     roots = connected_components(summaries.select("node", "root"))
     return (
         members.withColumn("node", F.coalesce("node", id_column))
-        .join(counts.join(roots, "node", "left"), "node", "left")
+        .join(splittable(counts.join(roots, "node", "left")), "node", "left")
         .withColumn("n_links", F.expr("coalesce(copies - 1, 0) + coalesce(other_links, 0)"))
         .withColumn("component_id", F.coalesce("root", "node"))
         .withColumn("kept", F.col(id_column) == F.col("component_id"))

@@ -1,27 +1,43 @@
-"""Finishing one phase of a job before the next begins."""
+"""Finishing one phase of a job before the next begins, and joins that survive hot keys."""
 
 from pyspark.sql import DataFrame
 
 from subledger.storage.scratch import measured
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SWITCHED_ON = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 
 
 def staged_with(rows: DataFrame, *aggregates: str) -> tuple:
     """Checkpoint `rows` to the shared folder; returns them and the value of each SQL aggregate over them.
 
     Nothing can need the shuffles behind a reliable checkpoint again, so Spark is asked to release them at once.
-    A job then needs the disk of its largest phase, and not that of all its phases together.
+    A job then needs the disk of its largest phase, and not that of all its phases together. Skewed joins are split,
+    whatever the session's settings.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _SWITCHED_ON}
     try:
+        for name in _SWITCHED_ON:
+            settings.set(name, "true")
         return measured(rows, *aggregates)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def staged(rows: DataFrame) -> DataFrame:
     """`staged_with`, where no figures are needed."""
     return staged_with(rows, "count(*)")[0]
+
+
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined back to rows of which one key may hold a large share.
+
+    Spark would run the join in the aggregate's own partitions, and those it cannot split.
+    """
+    return per_key.hint("rebalance")

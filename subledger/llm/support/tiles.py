@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subledger.llm.support.staging import splittable
+
 
 def tiled(members: DataFrame, keys: list[str], load: Column, capacity: int) -> DataFrame:
     """Copy each member into the tiles of its group that need it; `keys` and the added `tile` name a tile.
@@ -19,7 +21,7 @@ def tiled(members: DataFrame, keys: list[str], load: Column, capacity: int) -> D
     across = f"if(asks, sequence({row} * width, {row} * width + width - 1), array())"
     down = f"if(answers, sequence({column}, height * width - 1, width), array())"
     return (
-        members.join(grid.dropna(subset=["height", "width"]), keys)
+        members.join(splittable(grid.dropna(subset=["height", "width"])), keys)
         .withColumn("tile", F.expr(f"explode(array_union({across}, {down}))"))
         .withColumn("asks", F.expr(f"asks AND tile div width = {row}"))
         .withColumn("answers", F.expr(f"answers AND tile % width = {column}"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subledger.llm.support.arrays import owners, run_offsets
 from subledger.llm.support.slices import map_slices
-from subledger.llm.support.staging import staged, staged_with
+from subledger.llm.support.staging import splittable, staged, staged_with
 from subledger.llm.support.text import shingle_sets, whole_text
 from subledger.llm.toxicity.model import TAIL_START, ExtremeValues, ToxicityModel, with_segments
 from subledger.llm.toxicity.segments import LogOdds, tokens_of
@@ -84,7 +84,7 @@ def _weights(labelled: DataFrame) -> DataFrame:
     families = staged(map_slices(labelled, _min_hashes, f"{doc_id}, label int, families array<long>"))
     members = families.select("doc_id", "label", F.explode("families").alias("family"))
     return (
-        members.join(members.groupBy("family").count(), "family")
+        members.join(splittable(members.groupBy("family").count()), "family")
         .groupBy("doc_id", "label")
         .agg((F.ceil(2**20 / F.median("count")) / 2**20).alias("weight"))
         .selectExpr("doc_id", "weight * label AS toxic", "weight * (1 - label) AS clean")
