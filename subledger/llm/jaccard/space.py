@@ -9,7 +9,7 @@ from subledger.llm.support.arrays import codes_of, offsets_of
 
 N_PIVOTS = 9
 # A split is worth its copies if it leaves at most this share of the comparisons.
-USEFUL_SPLIT = 0.7
+USEFUL_SPLIT = 0.8
 
 _LEAF_PAIRS = 32 * 32
 _MATRIX_CELLS = 4_000_000
@@ -71,7 +71,8 @@ def voronoi(space: Space, members: np.ndarray, pivots: np.ndarray, radius: float
 
     If x is at home with pivot p and y is within the radius of x, the triangle inequality gives
     d(y, p) <= d(x, p) + radius <= d(x, q) + radius <= d(y, q) + 2 radius for every pivot q. That is the window of p.
-    The last cell takes what is far from all pivots; it acts as a pivot at the same distance from everything.
+    Cells reach two radii from their pivots, so their windows end at three. The last cell takes all that lies beyond
+    their reach, and its window all that is not within one radius of a pivot.
     A pivot that lies in the window of an earlier one would only double that cell, and gets none.
     """
     apart = space.distances(pivots, pivots) > 2 * radius
@@ -79,8 +80,11 @@ def voronoi(space: Space, members: np.ndarray, pivots: np.ndarray, radius: float
     for pivot in range(len(pivots)):
         if apart[pivot, spread].all():
             spread.append(pivot)
-    distances = np.column_stack([space.distances(members, pivots[spread]), np.full(len(members), 2.5 * radius)])
-    return distances.argmin(axis=1), distances <= distances.min(axis=1, keepdims=True) + 2 * radius + _ROUNDING
+    distances, reach = space.distances(members, pivots[spread]), 2 * radius
+    nearest = distances.min(axis=1, keepdims=True)
+    in_window = distances <= np.minimum(nearest + 2 * radius, reach + radius) + _ROUNDING
+    homes = np.where(nearest[:, 0] <= reach, distances.argmin(axis=1), len(spread))
+    return homes, np.column_stack([in_window, nearest >= reach - radius - _ROUNDING])
 
 
 def similar_pairs(
