@@ -1,17 +1,21 @@
 """Strict reading of JSON payloads against a declared schema.
 
 On its own, `from_json` is too forgiving for money: it reads the text "4.99" as a number and an object as a
-string, and ignores whatever follows the closing brace. Two small edits to a payload make it strict:
+string, and ignores whatever follows the closing brace. Three small edits to a payload make it strict:
 
 - A space goes after every unescaped quote. After a closing quote that is mere white space, but after an opening
   one it marks the string. All values are then read as text, and only JSON strings start with a space.
+- An amount is put in quotes without that mark, so that it keeps its digits and never passes through a double.
 - An end marker goes after the payload, and is found in its place only if the payload is one complete value.
 
 So a field counts only if it has its declared JSON type, and one bad field never affects another.
 """
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DecimalType, StringType, StructType
 
 from subledger.functions.text import quoted
 
@@ -19,6 +23,9 @@ _STANDARD_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'rejected'
 )"""
 
+# Shorter numbers come through a double unharmed.
+_LONG_NUMBER = r"(?=[-+.0-9eE]{16})-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]{1,3})?(?![.0-9eE])"
+
 
 def once(expression: str) -> str:
     """SQL for a column that is computed once per row.
@@ -35,11 +42,17 @@ def with_document(rows: DataFrame, column: str, schema: StructType, name: str =
     It is null unless the text is one complete JSON object.
     """
     marked = rf"""replace(replace(`{column}`, '"', '" '), '\\" ', '\\"')"""
+    if amounts := "|".join(map(re.escape, _amount_keys(schema))):
+        pattern = quoted(rf'(" (?:{amounts})" \s*:\s*)({_LONG_NUMBER})')
+        marked = f"""regexp_replace({marked}, {pattern}, '$1"$2"')"""
     wrapped = f"""concat('{{"parts":[', {marked}, ',{{"end":true}}]}}')"""
     parts = f"array<struct<{_members(schema)}, end: boolean>>"
-    # `from_json` also rejects valid JSON that has, say, a number in place of an object. The slower variant
-    # parser sorts those few payloads out from the broken ones.
-    second_try = f"try_variant_get(try_parse_json(rejected), '$.parts', {quoted(parts)})"
+    # `from_json` also rejects valid JSON that has, say, a number in place of an object. Those few payloads are read
+    # again one level at a time, where nothing but broken JSON is rejected.
+    second_try = f"""transform(
+        transform(array(from_json(rejected, 'parts array<string>, rejected string', {_STANDARD_JSON})),
+            whole -> if(whole.rejected IS NULL, whole.parts, NULL))[0],
+        part -> {_level_by_level("part", schema, end=True)})"""
     layout = quoted(f"parts {parts}, rejected string")
     return (
         rows.selectExpr("*", f"inline(array(from_json({wrapped}, {layout}, {_STANDARD_JSON})))")
@@ -76,6 +89,31 @@ def _typed(value: str, declared: DataType) -> str:
             return f"if(startswith({value}, ' '), NULL, try_cast({value} AS {declared.simpleString()}))"
 
 
+def _level_by_level(text: str, declared: DataType, end: bool = False) -> str:
+    """SQL that reads a value from its valid JSON text. An object or array where there should be none is null."""
+    match declared:
+        case ArrayType():
+            item = _level_by_level("item", declared.elementType)
+            return f"if(startswith({text}, '['), transform(from_json({text}, 'array<string>'), item -> {item}), NULL)"
+        case StructType():
+            flat = [f"` {name}` string" for name in declared.names] + ["end string"] * end
+            members = [f"' {f.name}', {_level_by_level(f'level.` {f.name}`', f.dataType)}" for f in declared]
+            members += ["'end', level.end = 'true'"] * end
+            level = f"array(from_json({text}, {quoted(', '.join(flat))}))"
+            built = f"transform({level}, level -> named_struct({', '.join(members)}))[0]"
+            return f"if(startswith({text}, '{{'), {built}, NULL)"
+        case _:
+            return text
+
+
+def _amount_keys(declared: DataType) -> Iterator[str]:
+    if isinstance(declared, ArrayType):
+        yield from _amount_keys(declared.elementType)
+    elif isinstance(declared, StructType):
+        for field in declared:
+            yield from [field.name] if isinstance(field.dataType, DecimalType) else _amount_keys(field.dataType)
+
+
 def _members(schema: StructType) -> str:
     """The declared nesting under marked keys, with text for every value."""
 

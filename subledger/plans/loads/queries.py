@@ -6,7 +6,7 @@ from subledger.clock import Clock
 from subledger.functions.lifecycle import SUBSCRIPTION
 from subledger.jobs import facts, loads
 from subledger.operators.ads.spend import spend_rows
-from subledger.plans.catalog import DEFAULT_CLOCK, query
+from subledger.plans.catalog import query
 from subledger.sources.events import event_table, scan_events
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.sources.inputs import Inputs
@@ -63,7 +63,7 @@ def spend_rows_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def subscription_facts_merge(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def subscription_facts_merge(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """The stored facts of every subscription after two loads: the history, and then the last week."""
     folder = scratch_folder(spark, "subscription-facts")
     events = event_table(spark, f"{folder}/events", "revenue_events")

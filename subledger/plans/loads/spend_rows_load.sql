@@ -23,7 +23,7 @@ WITH pages AS (
 SELECT report_id, position::INT AS position, pulled_at, app_label, application_id,
     CASE WHEN day_text ~ '\d{4}-\d\d-\d\d' THEN TRY_CAST(day_text AS DATE) END AS spend_date,
     CASE lower(country) WHEN 'united states' THEN 'US' WHEN 'united kingdom' THEN 'GB' END AS country_code,
-    coalesce(CASE WHEN cost_type = 'DOUBLE' OR cost ~ '[+-]?[\d.]+' THEN TRY_CAST(cost AS DECIMAL(18, 2)) END, 0)
+    coalesce(CASE WHEN cost_type = 'DOUBLE' OR cost ~ '[+-]?[\d.]+' THEN TRY_CAST(cost AS DECIMAL(22, 2)) END, 0)
         AS spend_usd,
     CASE WHEN application_id IS NULL THEN 'unmapped_app' WHEN spend_date IS NULL THEN 'bad_date' ELSE 'ok' END
         AS status

@@ -1,9 +1,11 @@
 """Scans of the two event tables. Reports only ever see production rows."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from subledger.clock import Instant, to_instant
 from subledger.functions.dates import utc_date
@@ -72,14 +74,18 @@ def with_app_user(app_events: DataFrame) -> DataFrame:
 
 
 def with_purchase(app_events: DataFrame) -> DataFrame:
-    """Add the buyer and `price` from the JSON in `props`, '' and 0 if unknown. A loaded table has them."""
+    """Add the buyer and `price` from the JSON in `props`, '' and 0 if unknown. A loaded table has them.
+
+    A number of more than 22 whole digits cannot be held, and gives a null price.
+    """
     if is_loaded(app_events):
         return app_events
+    price = partial(json_field, "doc", APP_EVENT_PROPS, "price")
     return with_document(app_events, "props", APP_EVENT_PROPS).selectExpr(
         "* EXCEPT (doc)",
         "doc IS NOT NULL AS props_valid",
         f"coalesce({json_field('doc', APP_EVENT_PROPS, 'original_app_user_id')}, '') AS original_app_user_id",
-        f"coalesce({json_field('doc', APP_EVENT_PROPS, 'price')}, 0) AS price",
+        f"if({price(DoubleType())} IS NULL, 0, {price()}) AS price",
     )
 
 

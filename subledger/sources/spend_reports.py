@@ -3,13 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DecimalType
+from pyspark.sql.types import ArrayType, DecimalType, DoubleType
 
 from subledger.functions.payloads import json_field, json_part, with_document
 from subledger.functions.text import first_filled, quoted
 from subledger.sources.schemas import TEXT, record
 
-_COST = DecimalType(18, 2)
+_COST = DecimalType(22, 2)
 SPEND_ROW = record(app=TEXT, day=TEXT, date=TEXT, country=TEXT, network_cost=_COST)
 SPEND_PAGE = record(rows=ArrayType(SPEND_ROW))
 
@@ -21,10 +21,10 @@ def parse_spend_reports(pages: DataFrame) -> DataFrame:
     """One row per element of each page's `rows` array; error pages and broken ones give none.
 
     `spend_date` is null unless the element names a real day. `spend_usd` is the cost, sent as a number or as
-    decimal text, rounded to cents; any other cost is 0.
+    decimal text, rounded to cents; any other cost is 0. One of more than 20 whole digits cannot be held, and is null.
     """
     field = partial(json_field, "element", SPEND_ROW)
-    from_text = f"if(cost_text RLIKE {_DECIMAL_TEXT}, try_cast(cost_text AS {_COST.simpleString()}), NULL)"
+    from_text = f"if(cost_text RLIKE {_DECIMAL_TEXT}, try_cast(cost_text AS {_COST.simpleString()}), 0)"
     return (
         with_document(pages, "body", SPEND_PAGE)
         .selectExpr("report_id", "pulled_at", f"posexplode({json_part('doc', 'rows')}) AS (position, element)")
@@ -32,6 +32,7 @@ def parse_spend_reports(pages: DataFrame) -> DataFrame:
             "* EXCEPT (element)",
             *(f"{field(name)} AS {name}" for name in SPEND_ROW.names),
             f"{field('network_cost', TEXT)} AS cost_text",
+            f"{field('network_cost', DoubleType())} IS NOT NULL AS cost_is_number",
             f"{first_filled('day', 'date')} AS day_text",
         )
         .selectExpr(
@@ -41,6 +42,6 @@ def parse_spend_reports(pages: DataFrame) -> DataFrame:
             "coalesce(app, '') AS app_label",
             "coalesce(country, '') AS country",
             f"if(day_text RLIKE {_STARTS_WITH_DATE}, try_cast(left(day_text, 10) AS DATE), NULL) AS spend_date",
-            f"coalesce(network_cost, {from_text}, 0) AS spend_usd",
+            f"if(cost_is_number, network_cost, {from_text}) AS spend_usd",
         )
     )

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from decimal import Decimal
 from random import Random
 
 import pytest
@@ -63,6 +64,35 @@ def test_an_amount_must_be_a_number_that_fits(given):
     assert store_field(given, "price", "price", cases) == list(cases.values())
 
 
+def test_amounts_are_rounded_from_their_own_digits(given):
+    prices = ["999999999999.999999", "1.0000004999999999999", "10000004999999999999e-19", "01.0000004999999999999"]
+    costs = ["2.6749999999999998", "1e17", "1e30", '"' + "9" * 30 + '"']
+    rows = ", ".join(f'{{"network_cost" : {cost}}}' for cost in costs)
+    inputs = given(
+        store_feed=[delivery(f'{{"data": {{"price": {price}}}}}') for price in prices],
+        app_events=[behaviour("renewal", -1, props=f'{{"price":{price}}}') for price in (prices[1], "1e30")],
+        spend_reports=[spend_page(0) | {"body": f'{{"rows": [{rows}, 5]}}'}],
+    )
+
+    def exact(parsed, column: str, by: str) -> list:
+        return [row[column] for row in parsed.orderBy(by).collect()]
+
+    assert exact(parse_store_feed(inputs.read("store_feed")), "price", "ingest_id") == [Decimal(prices[0]), 1, 1, None]
+    assert exact(parse_app_events(inputs.read("app_events")), "price", "event_id") == [1, None]
+    spend = parse_spend_reports(inputs.read("spend_reports"))
+    assert exact(spend, "spend_usd", "position") == [Decimal("2.67"), 10**17, None, None, 0]
+
+
+def test_a_repeated_key_is_valid_whatever_the_types_of_the_other_fields(given):
+    paid = '{"x": 1, "x": 2, "type": "invoice.paid", "data": {"object": {"amount_paid": 5, "metadata": %s}}}'
+    inputs = given(
+        store_feed=[delivery('{"type": "a", "type": "b", "data": %s}' % data) for data in ("{}", "5")],
+        billing_feed=[delivery(paid % metadata) for metadata in ("{}", "[]")],
+    )
+    assert values(parse_store_feed(inputs.read("store_feed")), "valid", "event_type") == [(True, "b")] * 2
+    assert values(parse_billing_feed(inputs.read("billing_feed")), "valid", "amount_paid") == [(True, 5)] * 2
+
+
 def test_ties_in_the_seventh_decimal_always_go_up(given):
     random = Random(2)
     millionths = [random.randrange(10 ** random.randint(1, 12)) for _ in range(20_000)]
