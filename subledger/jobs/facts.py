@@ -15,6 +15,7 @@ from subledger.operators.subscriptions.facts import (
     subscription_events,
 )
 from subledger.sources.schemas import FLAG, LONG, MONEY_TOTAL, TEXT, TIME, record
+from subledger.storage.followers import unseen_changes
 from subledger.storage.table import Table
 
 # Each stored fact's type, and the aggregate that merges its values from several loads.
@@ -32,9 +33,6 @@ _STORED_FACTS = {
 }
 _LOAD_FACTS = SIGNUP_FACTS | TOTALS | {"signup_order": "min(purchase_order) FILTER (WHERE is_start)"}
 
-# A commit of the facts is tagged with this and the version of the event table that it reflects.
-_TAG_PREFIX = "events-"
-
 
 def facts_table(spark: SparkSession, path: str) -> Table:
     """Signup, loss and refund facts per subscription."""
@@ -54,15 +52,12 @@ def merge_load(load: DataFrame, events: Table, facts: Table) -> None:
     may overlap, come in any order, or be run again after a stop. Only touched subscriptions are rewritten.
     """
     load_revenue_events(load, events)
-    merged_version = max((int(commit.tag.removeprefix(_TAG_PREFIX)) for commit in facts.commits()), default=0)
-    pending = [commit for commit in events.commits() if commit.version > merged_version]
-    tag = f"{_TAG_PREFIX}{pending[-1].version}"
-    new_events = events.rows_of(*pending)
-    changes = aggregate_subscriptions(subscription_events(new_events, once=False), _LOAD_FACTS)
-    if not merged_version or pending[0].full:
-        facts.replace(changes, tag)
+    unseen = unseen_changes(events, facts)
+    changes = aggregate_subscriptions(subscription_events(unseen.rows, once=False), _LOAD_FACTS)
+    if unseen.whole:
+        facts.replace(changes, unseen.tag)
         return
-    known = narrowed_to(facts.read(), new_events, SUBSCRIPTION, new_events.count())
+    known = narrowed_to(facts.read(), unseen.rows, SUBSCRIPTION, unseen.rows.count())
     merged = (
         changes.withColumn("touched", F.lit(True))
         .unionByName(known, allowMissingColumns=True)
@@ -72,4 +67,4 @@ def merge_load(load: DataFrame, events: Table, facts: Table) -> None:
             *(F.expr(f"{merge} AS {name}") for name, (_, merge) in _STORED_FACTS.items()),
         )
     )
-    facts.upsert(merged.where("touched"), tag)
+    facts.upsert(merged.where("touched"), unseen.tag)

@@ -15,6 +15,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(location) and files.getFileStatus(location).isFile()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under `path`."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob pattern."""
     files, location = _locate(spark, pattern)

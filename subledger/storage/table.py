@@ -14,23 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from subledger.storage.files import exists, matching_names
+from subledger.storage.files import exists, matching_names, total_bytes
 
-_FOLDER_NAME = re.compile(r"commit=(?P<version>\d+)\.(?P<kind>full|part)\.(?P<tag>[\w-]*)\.\w+")
+_FOLDER_NAME = re.compile(r"commit=(?P<version>\d+)\.(?P<kind>full|part|from(?P<first>\d+))\.(?P<tag>[\w-]*)\.\w+")
 
-# An upsert rewrites the table in full once readers would have to merge this many commits.
-MAX_UPSERT_COMMITS = 24
+# Once readers would have to open this many commits, the next write first merges the newest of them.
+MAX_LIVE_COMMITS = 16
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. A full commit supersedes all before it; `tag` names the step that made it."""
+    """One finished write, which supersedes the commits from `first_version` on. `tag` names the step that made it."""
 
     version: int
-    full: bool
+    first_version: int
     tag: str
     path: str
 
+    @property
+    def full(self) -> bool:
+        """Whether it holds the whole table."""
+        return self.first_version == 0
+
 
 @dataclass(frozen=True)
 class Table:
@@ -58,10 +63,7 @@ class Table:
             return self.rows_of()
         if not changes:
             return base
-        if not self.key:
-            return base.unionByName(self.rows_of(*changes))
-        latest = F.max_by(F.struct(*self.schema.names), "commit").alias("row")
-        return self._overlay(base, self._scan(changes).groupBy(*self.key).agg(latest).select("row.*"))
+        return self._overlay(base, self._net_rows(changes)) if self.key else base.unionByName(self.rows_of(*changes))
 
     def rows_of(self, *commits: Commit) -> DataFrame:
         """The rows that the given commits wrote."""
@@ -69,12 +71,10 @@ class Table:
             return self._conform(self.spark.range(1).where("false"))
         return self._scan(commits).drop("commit")
 
-    def stream(self) -> DataFrame:
-        """Follow the rows that get appended. Those of a write that was stopped and repeated can come twice."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/commit=*.part.*")
-
     def append(self, rows: DataFrame, tag: str = "") -> Commit:
         """Add rows. Columns of the schema that they lack are null."""
+        if len(commits := self.commits()) >= MAX_LIVE_COMMITS:
+            self._merge_newest(commits)
         return self._write(rows, "part", tag)
 
     def replace(self, rows: DataFrame, tag: str = "") -> Commit:
@@ -85,42 +85,64 @@ class Table:
         """Write rows, one per key, over those with the same key. Other keys stay as they are."""
         if not self.key:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
-        if len(self.commits()) < MAX_UPSERT_COMMITS:
-            return self.append(rows, tag)
-        return self.replace(self._overlay(self.read(), self._conform(rows)), tag)
+        return self.append(rows, tag)
 
     def compact(self) -> Commit:
         """Rewrite the table as one commit, so that readers need not merge many. The latest tag carries over."""
         return self.replace(self.read(), self.last_tag() or "")
 
     def commits(self, version: int | None = None) -> list[Commit]:
-        """The commits that make up the table now, or at `version`: its last full one and all after it."""
-        live = []
+        """The commits that make up the table now, or at `version`, oldest first."""
+        live, below = [], float("inf") if version is None else version + 1
         for commit in reversed(self._attempts()):
-            if (version is None or commit.version <= version) and exists(self.spark, f"{commit.path}/_SUCCESS"):
+            if commit.version < below and self._is_finished(commit):
                 live.append(commit)
-                if commit.full:
-                    break
+                below = commit.first_version
         return live[::-1]
 
+    def appended(self, after: int, through: int) -> list[Commit]:
+        """The commits that added rows between two versions, whether or not they have been merged since."""
+        appends = (commit for commit in self._attempts() if after < commit.first_version == commit.version <= through)
+        return list(filter(self._is_finished, appends))
+
     def last_tag(self) -> str | None:
         """The tag of the latest commit; None if there is no commit."""
         commits = self.commits()
         return commits[-1].tag if commits else None
 
     def has_tag(self, tag: str) -> bool:
-        """Whether the step named `tag` has been committed since the table was last written in full."""
-        return any(commit.tag == tag for commit in self.commits())
+        """Whether the step named `tag` has ever been committed."""
+        return any(commit.tag == tag and self._is_finished(commit) for commit in self._attempts())
+
+    def _merge_newest(self, commits: list[Commit]) -> None:
+        """Merge the newer half, and each older commit that they have outgrown. So a row is seldom rewritten."""
+        sizes = [total_bytes(self.spark, commit.path) for commit in commits]
+        start = len(commits) // 2
+        while start > 1 and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        if self.key and self.seed is None and sizes[0] <= sum(sizes[1:]):
+            self.compact()
+        else:
+            rows = self._net_rows(commits[start:]).hint("rebalance", *self.partition_by)
+            self._write(rows, f"from{commits[start].first_version}", commits[-1].tag)
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> Commit:
         version = max((attempt.version for attempt in self._attempts()), default=0) + 1
         name = f"commit={version:09d}.{kind}.{tag}.{uuid4().hex[:8]}"
-        if not _FOLDER_NAME.fullmatch(name):
+        if not (found := _FOLDER_NAME.fullmatch(name)):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
-        path = f"{self.path}/{name}"
+        commit = self._commit(found)
         writer = self._conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).parquet(path)
-        return Commit(version, kind == "full", tag, path)
+        writer.partitionBy(*self.partition_by).parquet(commit.path)
+        return commit
+
+    def _net_rows(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of some commits, without those that a later one of them replaces."""
+        if not self.key:
+            return self.rows_of(*commits)
+        latest = F.max_by(F.struct(*(name for name in self.schema.names if name not in self.key)), "commit")
+        rows = self._scan(commits).groupBy(*self.key).agg(latest.alias("row"))
+        return rows.select(*self.key, "row.*").select(*self.schema.names)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -140,8 +162,12 @@ class Table:
 
     def _attempts(self) -> list[Commit]:
         """Every write that was started, finished or not, oldest first."""
-        return [
-            Commit(int(found["version"]), found["kind"] == "full", found["tag"], f"{self.path}/{found[0]}")
-            for found in map(_FOLDER_NAME.fullmatch, matching_names(self.spark, f"{self.path}/commit=*"))
-            if found
-        ]
+        names = matching_names(self.spark, f"{self.path}/commit=*")
+        return [self._commit(found) for found in map(_FOLDER_NAME.fullmatch, names) if found]
+
+    def _commit(self, name: re.Match) -> Commit:
+        first_version = 0 if name["kind"] == "full" else int(name["first"] or name["version"])
+        return Commit(int(name["version"]), first_version, name["tag"], f"{self.path}/{name[0]}")
+
+    def _is_finished(self, commit: Commit) -> bool:
+        return exists(self.spark, f"{commit.path}/_SUCCESS")

@@ -1,6 +1,7 @@
 """Committed tables and the scratch folder."""
 
 from pathlib import Path
+from shutil import copytree
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from subledger.sources.schemas import LONG, TEXT, record
 from subledger.storage import table as table_module
+from subledger.storage.followers import unseen_changes
 from subledger.storage.scratch import measured, scratch_folder
 from subledger.storage.table import Table
 from tests.comparing import values
@@ -41,14 +43,39 @@ def test_an_unfinished_write_is_invisible(spark, tmp_path, rows):
 
 
 def test_upserts_replace_by_key_and_get_compacted(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_UPSERT_COMMITS", 3)
+    monkeypatch.setattr(table_module, "MAX_LIVE_COMMITS", 3)
     table = Table(spark, str(tmp_path), SCHEMA, key=("id",))
     for start, text in enumerate("abc"):
         table.upsert(rows(start, 4, text))
     assert values(table.read(), "text", by="id") == list("abcc")
     table.upsert(rows(3, 5, "d"), "last")
     assert values(table.read(), "text", by="id") == list("abcdd")
-    assert [commit.tag for commit in table.commits()] == ["last"]
+    assert [(commit.full, commit.tag) for commit in table.commits()] == [(True, ""), (False, "last")]
+
+
+def test_small_upserts_are_merged_without_rewriting_a_large_base(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LIVE_COMMITS", 3)
+    table = Table(spark, str(tmp_path), SCHEMA, key=("id",))
+    base = table.replace(rows(0, 20_000, "base"))
+    for start, text in enumerate("abcd"):
+        table.upsert(rows(start, 4, text))
+    assert (table.commits()[0], len(table.commits())) == (base, 3)
+    assert values(table.read().where("id < 5"), "text", by="id") == [*"abcd", "base"]
+
+
+def test_a_read_after_200_appends_asks_the_file_system_about_few_of_them(spark, tmp_path, rows, monkeypatch):
+    table, follower = (Table(spark, f"{tmp_path}/{name}", SCHEMA) for name in ("table", "follower"))
+    first = table.append(rows(0, 1, "old").coalesce(1))
+    for version in range(2, 200):
+        copytree(first.path, first.path.replace("000000001", f"{version:09d}"))
+    follower.replace(table.rows_of(), "source-198")
+    table.append(rows(1, 2, "new"))
+
+    asked = []
+    monkeypatch.setattr(table_module, "exists", lambda spark, path: asked.append(path) or Path(path).exists())
+    assert table.read().count() == 200
+    assert len(asked) == 3
+    assert values(unseen_changes(table, follower).rows, "text") == ["new", "old"]
 
 
 def test_compaction_keeps_the_rows_and_the_last_tag(spark, tmp_path, rows):
