@@ -7,11 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.jobs.ledger_index import keys_near, opening_balances
 from subledger.operators.dedupe import not_in
-from subledger.operators.ledger.billing import BillingLookups
+from subledger.operators.ledger.billing import BillingLookups, billing_movements, billing_transactions
 from subledger.operators.ledger.history import with_history
-from subledger.operators.ledger.intake import new_billing_rows, new_store_rows
+from subledger.operators.ledger.retries import unrecorded
 from subledger.operators.ledger.schema import LEDGER, stored_transactions
+from subledger.operators.ledger.store import store_transactions
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.sources.schemas import DELIVERIES, TEXT, record
 from subledger.storage.scratch import measured
@@ -42,22 +44,21 @@ def unreadable_table(ledger: Table) -> Table:
 def ingest_store_feed(deliveries: DataFrame, rules: DataFrame, ledger: Table) -> IngestReport:
     """Append the app-store transactions that the ledger lacks, with recovery flag and lifetime spend."""
     feed = _read_feed("store", parse_store_feed(deliveries), ledger)
-    return _append(new_store_rows(feed.events, rules, ledger.read(), feed.deliveries), [feed], ledger)
+    return _append(_new_store_rows(feed, rules, ledger), [feed], ledger)
 
 
 def ingest_billing_feed(deliveries: DataFrame, lookups: BillingLookups, ledger: Table, tag: str = "") -> IngestReport:
     """Append the web payments and refunds that the ledger lacks, with lifetime spend."""
     feed = _read_feed("billing", parse_billing_feed(deliveries), ledger)
-    return _append(new_billing_rows(feed.events, lookups, ledger.read(), feed.deliveries), [feed], ledger, tag)
+    return _append(_new_billing_rows(feed, lookups, ledger), [feed], ledger, tag)
 
 
 def ingest_feeds(store: DataFrame, billing: DataFrame, lookups: BillingLookups, ledger: Table) -> IngestReport:
     """Ingest both feeds in one commit, so that a row's history includes the other feed's earlier rows."""
     store_feed = _read_feed("store", parse_store_feed(store), ledger)
     billing_feed = _read_feed("billing", parse_billing_feed(billing), ledger)
-    recorded = ledger.read()
-    from_store = new_store_rows(store_feed.events, lookups.rules, recorded, store_feed.deliveries)
-    from_billing = new_billing_rows(billing_feed.events, lookups, recorded, billing_feed.deliveries)
+    from_store = _new_store_rows(store_feed, lookups.rules, ledger)
+    from_billing = _new_billing_rows(billing_feed, lookups, ledger)
     return _append(from_store.unionByName(from_billing), [store_feed, billing_feed], ledger)
 
 
@@ -78,10 +79,21 @@ def _read_feed(name: str, parsed: DataFrame, ledger: Table) -> _Feed:
     return feed
 
 
+def _new_store_rows(feed: _Feed, rules: DataFrame, ledger: Table) -> DataFrame:
+    rows = store_transactions(feed.events, rules)
+    return unrecorded(rows, keys_near(rows, ledger), feed.deliveries)
+
+
+def _new_billing_rows(feed: _Feed, lookups: BillingLookups, ledger: Table) -> DataFrame:
+    """Retries go first, so that a storm of them costs no lookups."""
+    rows = billing_movements(feed.events, lookups.user_keys)
+    return billing_transactions(unrecorded(rows, keys_near(rows, ledger), feed.deliveries), lookups)
+
+
 def _append(new_rows: DataFrame, feeds: list[_Feed], ledger: Table, tag: str = "") -> IngestReport:
     rows, added = measured(new_rows, "count(*)")
     if added:
-        ledger.append(with_history(rows, ledger.read(), added), tag)
+        ledger.append(with_history(rows, opening_balances(rows, ledger, added), added), tag)
     report = IngestReport(sum(feed.deliveries for feed in feeds), sum(feed.unreadable for feed in feeds), added)
     log.info("%s: %s", ledger.path, report)
     return report

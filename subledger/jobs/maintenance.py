@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from subledger.clock import Instant, to_instant
 from subledger.functions.transactions import IS_WEB_ROW
 from subledger.jobs.ingest import ingest_billing_feed
+from subledger.jobs.ledger_index import keys_near
 from subledger.operators.ledger.backfill import backfill_candidates, backfill_counts
 from subledger.operators.ledger.billing import BillingLookups
 from subledger.operators.ledger.history import merged_ledger
 from subledger.operators.ledger.repair import purge_backfilled_rows, relabel_legacy_rows, repair_counts
-from subledger.storage.scratch import checkpointed
+from subledger.operators.ledger.retries import unrecorded
+from subledger.operators.ledger.warehouse import warehouse_transactions
+from subledger.storage.scratch import checkpointed, measured
 from subledger.storage.table import Commit, Table
 
 log = logging.getLogger(__name__)
@@ -30,6 +33,14 @@ class BackfillReport:
     skipped_zero_invoices: int
 
 
+@dataclass(frozen=True)
+class OutageReport:
+    """The warehouse events that an import writes, and those that the ledger or an earlier event covers."""
+
+    to_write: int
+    skipped_duplicates: int
+
+
 @dataclass(frozen=True)
 class RepairReport:
     """The ledger's web rows, counted by what a repair does with them."""
@@ -63,6 +74,28 @@ def backfill_billing(
     return report
 
 
+def backfill_store_outage(
+    revenue_events: DataFrame,
+    rules: DataFrame,
+    ledger: Table,
+    *,
+    since: Instant | None = None,
+    until: Instant | None = None,
+    dry_run: bool = False,
+) -> OutageReport:
+    """Import the store transactions of a time range that the warehouse has and the ledger lacks, in one commit.
+
+    They get the retry keys of their deliveries, so one of those that still arrives is dropped. A dry run only counts.
+    """
+    candidates, found = measured(warehouse_transactions(revenue_events, rules, since, until), "count(*)")
+    missing, to_write = measured(unrecorded(candidates, keys_near(candidates, ledger), found), "count(*)")
+    if to_write and not dry_run:
+        ledger.append(missing)
+    report = OutageReport(to_write, found - to_write)
+    log.info("%s: %s%s", ledger.path, report, " (dry run)" if dry_run else "")
+    return report
+
+
 def repair_ledger(rules: DataFrame, ledger: Table, *, dry_run: bool = False, tag: str = "") -> RepairReport:
     """Write a new version of the ledger with legacy web rows relabelled and imported web rows removed.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subledger.clock import Clock
 from subledger.functions.dates import MICROS_PER_HOUR, utc_date
 from subledger.functions.lifecycle import HAS_SUBSCRIPTION
 from subledger.functions.numbers import quantiles
@@ -54,9 +55,10 @@ def delivery_lag_quantiles(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def feed_outages(deliveries: DataFrame, min_missed: float = MIN_MISSED_DELIVERIES) -> DataFrame:
+def feed_outages(deliveries: DataFrame, clock: Clock, min_missed: float = MIN_MISSED_DELIVERIES) -> DataFrame:
     """Every silence of an hour or more, the deliveries that were due in it, and whether that makes it an outage.
 
+    The silence since a feed's last delivery `is_open`, and is measured up to the reporting time.
     `deliveries` need only a `feed` and `received_at`. They are reduced to hours before the window sees them.
     """
     hours = deliveries.groupBy("feed", F.expr("unix_seconds(received_at) DIV 3600 AS hour")).agg(
@@ -68,7 +70,8 @@ def feed_outages(deliveries: DataFrame, min_missed: float = MIN_MISSED_DELIVERIE
         hours.select(
             "feed",
             F.col("last").alias("silent_from"),
-            F.lead("first").over(in_order).alias("silent_until"),
+            F.coalesce(F.lead("first").over(in_order), F.lit(clock.as_of)).alias("silent_until"),
+            F.lead("first").over(in_order).isNull().alias("is_open"),
             (F.sum("deliveries").over(in_order.rangeBetween(1 - BASELINE_HOURS, 0)) / hours_known).alias("hourly_rate"),
         )
         .selectExpr(

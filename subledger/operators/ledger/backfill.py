@@ -27,7 +27,7 @@ def backfill_candidates(
     `only_app` keeps one app, named in any case.
     """
     events = export_events(_created_since(lookups.invoices, since), _created_since(charges, since))
-    rows = billing_transactions(billing_movements(events), lookups).withColumns(
+    rows = billing_transactions(billing_movements(events, lookups.user_keys), lookups).withColumns(
         {"origin": F.lit("backfill"), "backfilled": F.lit(True), "recovered_from_billing": F.lit(False)}
     )
     if only_app:

@@ -4,6 +4,7 @@ Amounts are the provider's minor units divided by 100 in every currency, without
 A refund is keyed and dated by its charge, so the ledger keeps only the first refund of a charge.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,20 +14,23 @@ from pyspark.sql import functions as F
 from subledger.functions.payloads import once
 from subledger.functions.text import first_filled
 from subledger.functions.transactions import WEB_STORE
+from subledger.operators.dedupe import narrowed_to
 from subledger.operators.labels import with_rule_match
-from subledger.operators.ledger.schema import TRANSACTION
+from subledger.operators.ledger.schema import AMOUNTS, TRANSACTION
 from subledger.sources.inputs import Inputs
-from subledger.sources.schemas import MONEY
+from subledger.sources.schemas import MONEY_TOTAL
+from subledger.storage.scratch import measured
 
 _FIRST_LINE = "get(lines.data, 0)"
 _PRICE_ID = first_filled(f"{_FIRST_LINE}.price.id", f"{_FIRST_LINE}.plan.id")
 _PRODUCT = first_filled(f"{_FIRST_LINE}.price.product", f"{_FIRST_LINE}.plan.product")
 
 # The metadata keys that can name the app and the user, in order of preference.
-_METADATA_KEYS = {
-    "stated_app": ("origin_app_id", "app_id"),
-    "stated_user": ("account_uid", "app_user_id", "handle"),
-}
+APP_KEYS = ("origin_app_id", "app_id")
+USER_KEYS = ("account_uid", "app_user_id", "handle")
+
+# The charges of one invoice are spread over this many join keys.
+_INVOICE_SALTS = 1024
 
 _INVOICE_TYPE = f"""CASE
     WHEN billing_reason IN ('manual', 'subscription_threshold') THEN 'one_time_purchase'
@@ -59,6 +63,7 @@ _DETAILS = {
     ),
     "price_id": (_PRICE_ID, "NULL"),
     "product": (_PRODUCT, "NULL"),
+    "period": (f"{_FIRST_LINE}.period", "NULL"),
     "description": ("NULL", "description"),
     "invoice": ("NULL", first_filled("invoice")),
 }
@@ -66,20 +71,24 @@ _DETAILS = {
 
 @dataclass(frozen=True)
 class BillingLookups:
-    """The tables that tell which subscription, product and app a billing event belongs to."""
+    """The tables that tell which subscription, product and app a billing event belongs to.
+
+    `user_keys` are the metadata keys that can name its user, in order of preference.
+    """
 
     invoices: DataFrame
     products: DataFrame
     apps: DataFrame
     rules: DataFrame
+    user_keys: Sequence[str] = USER_KEYS
 
     @classmethod
-    def read(cls, inputs: Inputs) -> Self:
+    def read(cls, inputs: Inputs, user_keys: Sequence[str] = USER_KEYS) -> Self:
         """Take the four tables from the inputs of a run."""
-        return cls(*map(inputs.read, ("billing_invoices", "billing_products", "apps", "label_rules")))
+        return cls(*map(inputs.read, ("billing_invoices", "billing_products", "apps", "label_rules")), user_keys)
 
 
-def classify_billing_events(events: DataFrame) -> DataFrame:
+def classify_billing_events(events: DataFrame, user_keys: Sequence[str] = USER_KEYS) -> DataFrame:
     """Give each billing event its `transaction_type` and price, and bring invoices and charges to one flat shape.
 
     The type is null for an event that moves no money, or whose money another event reports.
@@ -105,30 +114,42 @@ def classify_billing_events(events: DataFrame) -> DataFrame:
         "if(currency != '', upper(currency), 'USD') AS currency",
         "if(is_sale AND metadata.plan != '', 'charge:' || metadata.plan, NULL) AS plan_product_id",
         *(f"if(kind = 'invoice', {invoice}, {charge}) AS {name}" for name, (invoice, charge) in _DETAILS.items()),
-        *(f"{_stated_in('stated', name)} AS {name}" for name in _METADATA_KEYS),
+        f"{_stated_in('stated', APP_KEYS)} AS stated_app",
+        f"{_stated_in('stated', user_keys)} AS stated_user",
     )
     return flat.withColumn("transaction_type", F.expr(once("transaction_type")))
 
 
-def billing_movements(events: DataFrame) -> DataFrame:
+def billing_movements(events: DataFrame, user_keys: Sequence[str] = USER_KEYS) -> DataFrame:
     """The classified billing events that move money."""
-    return classify_billing_events(events).where("transaction_type IS NOT NULL")
+    return classify_billing_events(events, user_keys).where("transaction_type IS NOT NULL")
 
 
-def follow_invoices(classified: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Move each charge to its invoice's subscription, and add that invoice's details as `invoice_*`."""
+def follow_invoices(classified: DataFrame, invoices: DataFrame, user_keys: Sequence[str] = USER_KEYS) -> DataFrame:
+    """Move each charge to its invoice's subscription, and add that invoice's details as `invoice_*`.
+
+    An invoice is copied once for each salt that its charges have, so that one with very many is joined in many tasks.
+    Rows without an invoice are spread in the same way.
+    """
+    salted = classified.withColumn("salt", F.pmod(F.xxhash64("ingest_id"), F.lit(_INVOICE_SALTS)))
+    salted, charges = measured(salted, "count(invoice)")
+    wanted = salted.where("invoice IS NOT NULL").selectExpr("invoice AS invoice_id", "salt AS invoice_salt")
     listed = invoices.selectExpr(
         "id AS invoice_id",
         "subscription AS invoice_subscription",
         f"{_PRICE_ID} AS invoice_price_id",
         f"{_PRODUCT} AS invoice_product",
         "subscription_details.metadata IS NOT NULL AS invoice_has_metadata",
-        *(f"{_stated_in('subscription_details.metadata', name)} AS invoice_{name}" for name in _METADATA_KEYS),
+        f"{_stated_in('subscription_details.metadata', APP_KEYS)} AS invoice_stated_app",
+        f"{_stated_in('subscription_details.metadata', user_keys)} AS invoice_stated_user",
     )
-    # Rows without an invoice are shuffled by their own id, or they would all meet in the task for null.
-    same_invoice = F.expr("coalesce(invoice, STRING(ingest_id)) = invoice_id AND invoice IS NOT NULL")
+    copies = wanted.distinct().join(narrowed_to(listed, wanted, ["invoice_id"], charges), "invoice_id")
     subscription = first_filled("invoice_subscription", "original_transaction_id", default="")
-    return classified.join(listed, same_invoice, "left").withColumn("original_transaction_id", F.expr(subscription))
+    return (
+        salted.join(copies, F.expr("invoice = invoice_id AND salt = invoice_salt"), "left")
+        .withColumn("original_transaction_id", F.expr(subscription))
+        .drop("salt", "invoice_salt")
+    )
 
 
 def with_billing_attribution(classified: DataFrame, lookups: BillingLookups) -> DataFrame:
@@ -139,10 +160,10 @@ def with_billing_attribution(classified: DataFrame, lookups: BillingLookups) ->
     products = lookups.products.selectExpr("id AS product", "name AS product_name")
     apps = lookups.apps.selectExpr("STRING(application_id) AS stated_app", "app_name AS stated_app_name")
     inherited = {name: f"coalesce(invoice_{name}, {name})" for name in ("price_id", "product")} | {
-        name: f"if(invoice_has_metadata, invoice_{name}, {name})" for name in _METADATA_KEYS
+        name: f"if(invoice_has_metadata, invoice_{name}, {name})" for name in ("stated_app", "stated_user")
     }
     named = (
-        follow_invoices(classified, lookups.invoices)
+        follow_invoices(classified, lookups.invoices, lookups.user_keys)
         .withColumns({name: F.expr(value) for name, value in inherited.items()})
         .join(products, "product", "left")
         .join(apps, "stated_app", "left")
@@ -158,13 +179,9 @@ def with_billing_attribution(classified: DataFrame, lookups: BillingLookups) ->
 
 def billing_transactions(movements: DataFrame, lookups: BillingLookups) -> DataFrame:
     """`billing_movements` as attributed ledger rows."""
-    # As in the store feed, an amount too large for the ledger reads as 0 rather than stopping the run.
-    amount = f"coalesce(try_cast(price AS {MONEY.simpleString()}), 0)"
     derived = {
         "product_id": "coalesce(plan_product_id, product_id)",
-        "price": amount,
-        "proceeds": amount,
-        "price_local": amount,
+        **dict.fromkeys(AMOUNTS, f"CAST(price AS {MONEY_TOTAL.simpleString()})"),
         "store": f"'{WEB_STORE}'",
         "environment": "if(is_sandbox, 'SANDBOX', 'PRODUCTION')",
         "is_trial_conversion": "transaction_type = 'trial_to_paid'",
@@ -175,5 +192,5 @@ def billing_transactions(movements: DataFrame, lookups: BillingLookups) -> DataF
     )
 
 
-def _stated_in(metadata: str, name: str) -> str:
-    return first_filled(*(f"{metadata}.{key}" for key in _METADATA_KEYS[name]))
+def _stated_in(metadata: str, keys: Sequence[str]) -> str:
+    return first_filled(*(f"{metadata}.`{key}`" for key in keys))

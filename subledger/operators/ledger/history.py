@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subledger.functions.transactions import ACCOUNT, HAS_ACCOUNT, IS_PAYMENT, IS_SUBSCRIPTION_PAYMENT, signed
-from subledger.operators.dedupe import narrowed_to
-from subledger.operators.ledger.billing import BillingLookups
-from subledger.operators.ledger.intake import new_billing_rows, new_store_rows
+from subledger.operators.ledger.billing import BillingLookups, billing_movements, billing_transactions
+from subledger.operators.ledger.retries import new_transactions
 from subledger.operators.ledger.schema import RECEIPT_ORDER
+from subledger.operators.ledger.store import store_transactions
 from subledger.operators.windows import Fold, SplitWindow, max_of, sum_of
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.storage.scratch import checkpointed
@@ -51,14 +51,13 @@ def with_prior_balance(rows: DataFrame, opening: DataFrame | None, row_count: in
     return running.where("received_at IS NOT NULL").drop("step")
 
 
-def with_history(rows: DataFrame, ledger: DataFrame | None = None, row_count: int | None = None) -> DataFrame:
+def with_history(rows: DataFrame, opening: DataFrame | None = None, row_count: int | None = None) -> DataFrame:
     """Set `recovered_from_billing`, `lifetime_spend` and `lifetime_payments` on ledger rows.
 
-    A row's history is the earlier `rows` of its subscription and all that `ledger` holds for it. A store
-    renewal is a recovery if it ends an open billing issue. Payments carry the lifetime totals up to and
-    including themselves; imported ones do not, but count toward later rows.
+    A row's history is the earlier `rows` of its subscription and its `opening` balances, of which it may
+    have several. A store renewal is a recovery if it ends an open billing issue. Payments carry the lifetime
+    totals up to and including themselves; imported ones do not, but count toward later rows.
     """
-    opening = None if ledger is None else balances(narrowed_to(ledger, rows, ACCOUNT, row_count))
     shows_totals = f"{HAS_ACCOUNT} AND {IS_PAYMENT} AND NOT backfilled <=> true"
     return (
         with_prior_balance(rows, opening, row_count)
@@ -75,7 +74,7 @@ def with_history(rows: DataFrame, ledger: DataFrame | None = None, row_count: in
 
 def merged_ledger(ledger: DataFrame, store: DataFrame, billing: DataFrame, lookups: BillingLookups) -> DataFrame:
     """`ledger` plus what it lacks from the deliveries of both feeds, with every row's history worked out afresh."""
-    from_store = new_store_rows(parse_store_feed(store), lookups.rules, ledger)
-    from_billing = new_billing_rows(parse_billing_feed(billing), lookups, ledger)
-    added = checkpointed(from_store.unionByName(from_billing))
+    from_store = new_transactions(store_transactions(parse_store_feed(store), lookups.rules), ledger)
+    from_billing = new_transactions(billing_movements(parse_billing_feed(billing), lookups.user_keys), ledger)
+    added = checkpointed(from_store.unionByName(billing_transactions(from_billing, lookups)))
     return with_history(ledger.unionByName(added, allowMissingColumns=True))

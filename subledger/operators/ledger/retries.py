@@ -45,6 +45,11 @@ def new_transactions(rows: DataFrame, ledger: DataFrame, row_count: int | None =
 
     Pass an upper bound on the number of `rows` as `row_count`; if it is small, the ledger is not shuffled.
     """
+    return unrecorded(rows, recorded_keys(ledger), row_count)
+
+
+def unrecorded(rows: DataFrame, keys: DataFrame, row_count: int | None = None) -> DataFrame:
+    """`new_transactions`, given the ledger's `recorded_keys` or any part of them that has those of `rows`."""
     keyed = with_retry_key(rows)
-    known = narrowed_to(recorded_keys(ledger), keyed, RETRY_KEY, row_count)
+    known = narrowed_to(keys, keyed, RETRY_KEY, row_count)
     return not_in(first_per_key(keyed, RETRY_KEY, RECEIPT_ORDER), known, RETRY_KEY).selectExpr(*rows.columns)

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from subledger.sources.schemas import FLAG, LONG, MONEY_TOTAL, STORED_LEDGER, TEXT, record
 
-# `origin` is 'stored', 'store', 'billing' or 'backfill'. An `ingest_id` is unique only within its origin.
-TRANSACTION = record(STORED_LEDGER, origin=TEXT)
+AMOUNTS = ("price", "proceeds", "price_local")
+
+# `origin` is 'stored', 'store', 'billing', 'backfill' or 'warehouse'. An `ingest_id` is unique only within its origin.
+# Amounts are wide enough for any number of minor units that the billing provider can send.
+TRANSACTION = record(**{f.name: MONEY_TOTAL if f.name in AMOUNTS else f.dataType for f in STORED_LEDGER}, origin=TEXT)
 
 LEDGER = record(
     TRANSACTION,

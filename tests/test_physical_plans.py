@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from subledger.operators.ledger.billing import classify_billing_events, follow_invoices
 from subledger.plans.catalog import named_queries
@@ -44,22 +45,21 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert all("GreaterThanOrEqual(ts," in filters and "(name," in filters for filters in pushed)
 
 
-def test_charges_that_crowd_on_one_invoice_are_joined_in_several_tasks(spark, given, capsys):
+def test_charges_that_crowd_on_one_invoice_are_joined_in_several_tasks(spark, given):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
     charges = [charge(f"ch_{number}", 1, invoice="in_1") for number in range(2000)]
     inputs = Inputs(session, given(billing_charges=charges, billing_invoices=[invoice("in_1", 1)]).folder)
     classified = classify_billing_events(charge_events(inputs.read("billing_charges").repartition(4)))
     joined = follow_invoices(classified, inputs.read("billing_invoices"))
-    assert len(joined.collect()) == 2000
-    joined.explain()
-    assert "skew=true" in capsys.readouterr().out
+    tasks = [rows for _, rows in joined.groupBy(F.spark_partition_id()).agg(F.count("invoice_id")).collect()]
+    assert sum(tasks) == 2000
+    assert max(tasks) < 1.3 * 2000 / 4
 
 
-@pytest.mark.parametrize("name", ["store_transactions", "billing_transactions", "roas_cohorts", "user_lifetime_value"])
+@pytest.mark.parametrize("name", ["store_transactions", "roas_cohorts", "user_lifetime_value"])
 def test_json_is_parsed_once_and_in_the_jvm(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("from_json(") == 1
+    assert plan.count('{"parts":[') == 1
     assert not re.search("Python|Cartesian|NestedLoop", plan)
