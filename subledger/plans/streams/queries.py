@@ -22,6 +22,7 @@ def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     table = scratch_ledger(inputs)
     ledger.stream_ledger(inputs, table, _scratch_progress(spark)).awaitTermination()
+    ledger.flush_pending(inputs, table)
     return table.rows_of(*table.commits()).selectExpr(
         "origin AS feed", "ingest_id", "received_at", "transaction_type", "app_name", "product_id", "store",
         "price", "proceeds", "purchased_at_ms", "app_user_id", "original_transaction_id", "is_sandbox",

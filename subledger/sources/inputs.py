@@ -11,8 +11,8 @@ from subledger.storage.files import is_file
 
 _JSON_SUFFIXES = (".json", ".jsonl")
 
-# These hold JSON, which costs far more to parse than to shuffle. If they come in fewer pieces than there
-# are cores, as a micro-batch usually does, they are dealt out to all the cores first.
+# These hold JSON, which costs far more to parse than to shuffle. If a batch read has fewer splits than there are
+# cores, it is dealt out to all the cores first. A stream's parallelism is left to its file splits.
 _PAYLOAD_TABLES = ("app_events", "billing_feed", "spend_reports", "store_feed")
 
 
@@ -65,13 +65,13 @@ class Inputs:
             # A file stream takes only folders and patterns, so name the file by a pattern.
             folder, slash, name = location.rpartition("/")
             location = f"{folder}{slash}{{{name}}}"
-        return self._spread(table, reader.load(location, self._format(table), mode="FAILFAST"))
+        return reader.load(location, self._format(table), mode="FAILFAST")
 
     def _spread(self, table: str, rows: DataFrame) -> DataFrame:
         if table not in _PAYLOAD_TABLES:
             return rows
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if rows.isStreaming or rows.rdd.getNumPartitions() < cores else rows
+        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
     def _format(self, table: str) -> str:
         return "json" if self.location(table).endswith(_JSON_SUFFIXES) else "parquet"

@@ -1,6 +1,6 @@
-"""The payment feeds and the ledger as streams. Deliveries are expected to land in the order of their receipt."""
+"""The payment feeds and the ledger as streams. Each feed is expected to land in the order of its receipt."""
 
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,21 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 from subledger.functions.numbers import total
 from subledger.functions.transactions import ACCOUNT, HAS_ACCOUNT, IS_PRODUCTION_MOVEMENT
 from subledger.jobs.ingest import ingest_feeds
-from subledger.operators.dedupe import narrowed_to
+from subledger.operators.dedupe import narrowed_to, not_in
 from subledger.operators.ledger.activity import PAGE_SIZE, newest, newest_first
-from subledger.operators.ledger.billing import BillingLookups, follow_invoices
+from subledger.operators.ledger.billing import USER_KEYS, BillingLookups, follow_invoices
 from subledger.operators.ledger.deliveries import IS_TRANSACTION, billing_deliveries, store_deliveries
 from subledger.operators.ledger.history import HAS_OPEN_ISSUE, IS_RECOVERY, balance_folds, with_prior_balance
-from subledger.operators.ledger.retries import RETRY_KEY, with_retry_key
+from subledger.operators.ledger.retries import RETRY_KEY, new_transactions, with_retry_key
 from subledger.operators.ledger.schema import RECEIPT_ORDER
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.sources.inputs import Inputs
-from subledger.sources.schemas import FLAG, INT, LONG, MONEY, MONEY_TOTAL, TEXT, TIME, record
+from subledger.sources.schemas import DELIVERIES, FLAG, INT, LONG, MONEY_TOTAL, TEXT, TIME, record
+from subledger.storage.followers import unseen_changes
 from subledger.storage.scratch import checkpointed, measured
 from subledger.storage.table import Table
 from subledger.streaming.runner import Progress, maintain
 from subledger.streaming.sightings import first_sightings
 
+_FEEDS = ("store", "billing")
+
 FIRST_DELIVERIES = record(
     feed=TEXT,
     ingest_id=LONG,
@@ -48,7 +51,7 @@ SUBSCRIPTION_STATE = record(
     spend=MONEY_TOTAL,
 )
 
-_FEED_ENTRY = record(received_at=TIME, transaction_type=TEXT, price=MONEY)
+_FEED_ENTRY = record(received_at=TIME, transaction_type=TEXT, price=MONEY_TOTAL)
 ACTIVITY_FEED = record(record(ingest_id=LONG, app_name=TEXT, app_position=INT, position=INT), _FEED_ENTRY)
 
 
@@ -67,45 +70,79 @@ def activity_feed_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, ACTIVITY_FEED)
 
 
-def stream_ledger(inputs: Inputs, ledger: Table, progress: Progress) -> StreamingQuery:
+def pending_table(ledger: Table) -> Table:
+    """The deliveries that wait for the other feed to catch up. It lies within the ledger's folder."""
+    return Table(ledger.spark, f"{ledger.path}/pending", record(DELIVERIES, feed=TEXT))
+
+
+def stream_ledger(
+    inputs: Inputs,
+    ledger: Table,
+    progress: Progress,
+    max_wait: timedelta | None = None,
+    user_keys: Sequence[str] = USER_KEYS,
+) -> StreamingQuery:
     """Append both feeds' new transactions to the ledger as their files land.
 
-    Each batch takes all that has landed on both feeds, so neither runs ahead of the other. The ledger itself
-    is the state: it recognises retries and replayed batches alike. Lookups are read afresh for every batch.
+    A row's history spans both feeds, so a delivery waits until the other feed has reached its time of receipt; call
+    `flush_pending` when both are known to be complete. With `max_wait`, a delivery goes ahead anyway once its own feed
+    is that much further, so that an outage of one feed does not stall the other.
+
+    The ledger recognises retries and replayed batches alike. Lookups are read afresh for every batch.
     """
+    pending = pending_table(ledger)
+    place = "array(unix_micros(received_at), ingest_id, if(feed = 'billing', 0, 1))"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store, billing = (batch.where(F.col("feed") == feed).drop("feed") for feed in ("store", "billing"))
-        ingest_feeds(store, billing, BillingLookups.read(inputs), ledger)
-
-    unlimited = replace(inputs, files_per_batch=None)
-    store, billing = (unlimited.stream(f"{feed}_feed").withColumn("feed", F.lit(feed)) for feed in ("store", "billing"))
+        held = pending.read()
+        arrived = not_in(batch, held, ["feed", "ingest_id"])
+        waiting = held.unionByName(arrived)
+        reached = [row.place for row in waiting.groupBy("feed").agg(F.expr(f"max({place}) AS place")).collect()]
+        limits = [min(reached)] if len(reached) == len(_FEEDS) else []
+        if reached and max_wait is not None:
+            limits.append([max(reached)[0] - max_wait // timedelta(microseconds=1) + 1])
+        if not limits:
+            pending.append(arrived)
+            return
+        is_due = F.expr(place) <= F.lit(max(limits)).cast("array<long>")
+        _ingest(waiting.where(is_due), inputs, ledger, user_keys)
+        pending.replace(waiting.where(~is_due))
+
+    store, billing = (inputs.stream(f"{feed}_feed").withColumn("feed", F.lit(feed)) for feed in _FEEDS)
     return progress.start(store.unionByName(billing), handle)
 
 
+def flush_pending(inputs: Inputs, ledger: Table, user_keys: Sequence[str] = USER_KEYS) -> None:
+    """Ingest the deliveries that `stream_ledger` has held back. The stream must not be running."""
+    pending = pending_table(ledger)
+    if not pending.read().isEmpty():
+        _ingest(pending.read(), inputs, ledger, user_keys)
+        pending.replace(pending.rows_of())
+
+
 def stream_first_deliveries(
     inputs: Inputs, table: Table, progress: Progress, remember: timedelta | None = None
 ) -> StreamingQuery:
     """Append the transactions of both feeds without their retries. No ledger is consulted.
 
-    Keys are remembered for ever, unless `remember` bounds the state; a retry after that passes again.
-    `delivery_lag_quantiles` shows how late retries come.
+    Keys are remembered for ever, in Spark's state. With `remember` there is no such state: a batch is compared with
+    the rows passed on since that long before it, and a later retry passes again. A first delivery passes however
+    late it is. `delivery_lag_quantiles` shows how late retries come.
     """
-    feeds = [
-        store_deliveries(parse_store_feed(inputs.stream("store_feed"))),
-        billing_deliveries(parse_billing_feed(inputs.stream("billing_feed"))),
-    ]
-    if remember is not None:
-        feeds = [feed.withWatermark("received_at", f"{int(remember.total_seconds())} seconds") for feed in feeds]
-    deliveries = DataFrame.unionByName(*feeds).where(IS_TRANSACTION).drop("valid", "other_feed", "is_sandbox")
+    store = store_deliveries(parse_store_feed(inputs.stream("store_feed")))
+    billing = billing_deliveries(parse_billing_feed(inputs.stream("billing_feed")))
+    deliveries = store.unionByName(billing).where(IS_TRANSACTION).drop("valid", "other_feed", "is_sandbox")
 
-    def attributed(batch: DataFrame, current: DataFrame) -> DataFrame:
-        batch, size = measured(batch, "count(*)")
-        invoices = narrowed_to(inputs.read("billing_invoices"), batch.selectExpr("invoice AS id"), ["id"], size)
-        return follow_invoices(batch, invoices).withColumnRenamed("origin", "feed")
+    def attributed(batch: DataFrame, passed: DataFrame) -> DataFrame:
+        if remember is not None:
+            batch, size, earliest = measured(batch, "count(*)", "min(unix_seconds(received_at))")
+            recent = passed.where(F.col("received_at") >= F.timestamp_seconds(F.lit(earliest or 0)) - remember)
+            batch = new_transactions(batch, recent.withColumnRenamed("feed", "origin"), size)
+        return follow_invoices(batch, inputs.read("billing_invoices")).withColumnRenamed("origin", "feed")
 
-    firsts = first_sightings(with_retry_key(deliveries), RETRY_KEY, RECEIPT_ORDER, remember)
-    return maintain(table, firsts, progress, attributed, Table.append)
+    if remember is None:
+        deliveries = first_sightings(with_retry_key(deliveries), RETRY_KEY, RECEIPT_ORDER)
+    return maintain(table, deliveries, progress, attributed, Table.append)
 
 
 def stream_subscription_state(inputs: Inputs, table: Table, progress: Progress) -> StreamingQuery:
@@ -125,18 +162,38 @@ def stream_activity_feed(
 
     `position` is set on those that are also among the newest of all apps. Rows may come in any order, or twice.
     """
-    columns = ("ingest_id", "app_name", *_FEED_ENTRY.names)
+    return maintain(table, ledger_rows, progress, lambda batch, feed: _refreshed(batch, feed, size), Table.replace)
 
-    def refreshed(batch: DataFrame, current: DataFrame) -> DataFrame:
-        # With the filter on the rank, Spark keeps only each app's newest rows in each task before it shuffles.
-        app_position = F.dense_rank().over(Window.partitionBy("app_name").orderBy(*newest_first()))
-        ranked = batch.unionByName(current.select(*columns)).withColumn("app_position", app_position)
-        per_app = checkpointed(ranked.where(F.col("app_position") <= size).distinct())
-        overall = newest(per_app.select("received_at", "ingest_id"), size)
-        return per_app.join(F.broadcast(overall), ["received_at", "ingest_id"], "left")
 
-    movements = ledger_rows.where(IS_PRODUCTION_MOVEMENT).select(*columns)
-    return maintain(table, movements, progress, refreshed, Table.replace)
+def follow_ledger_activity(ledger: Table, table: Table, progress: Progress, size: int = PAGE_SIZE) -> StreamingQuery:
+    """Keep the feed of `stream_activity_feed` equal to a ledger table, by looking for finished commits at each trigger.
+
+    Appended rows are merged into the feed. After a rebuild or a repair, it is made afresh.
+    """
+
+    def catch_up(tick: DataFrame, batch_id: int) -> None:
+        rows, appends, whole, tag = unseen_changes(ledger, table)
+        if whole or appends:
+            table.replace(_refreshed(rows, table.rows_of() if whole else table.read(), size), tag)
+
+    return progress.start(ledger.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), catch_up)
+
+
+def _ingest(deliveries: DataFrame, inputs: Inputs, ledger: Table, user_keys: Sequence[str]) -> None:
+    store, billing = (deliveries.where(F.col("feed") == feed).drop("feed") for feed in _FEEDS)
+    ingest_feeds(store, billing, BillingLookups.read(inputs, user_keys), ledger)
+
+
+def _refreshed(ledger_rows: DataFrame, feed: DataFrame, size: int) -> DataFrame:
+    """The activity feed with some more ledger rows taken into account."""
+    columns = ("ingest_id", "app_name", *_FEED_ENTRY.names)
+    entries = ledger_rows.where(IS_PRODUCTION_MOVEMENT).select(*columns).unionByName(feed.select(*columns))
+    # With the filter on the rank, Spark keeps only each app's newest rows in each task before it shuffles.
+    app_position = F.dense_rank().over(Window.partitionBy("app_name").orderBy(*newest_first()))
+    ranked = entries.withColumn("app_position", app_position)
+    per_app = checkpointed(ranked.where(F.col("app_position") <= size).distinct())
+    overall = newest(per_app.select("received_at", "ingest_id"), size)
+    return per_app.join(F.broadcast(overall), ["received_at", "ingest_id"], "left")
 
 
 def _advance(batch: DataFrame, states: DataFrame) -> DataFrame:

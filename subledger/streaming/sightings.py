@@ -7,7 +7,6 @@ fixes per batch and repeats on a replay.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,28 +23,11 @@ def sighting(condition: str = "true") -> Column:
     return F.expr(" AND ".join(f"{end}(batch_time) {among} = current_timestamp()" for end in ("min", "max")))
 
 
-def first_sightings(
-    stream: DataFrame, key: Sequence[str], order: Sequence[str], remember: timedelta | None = None
-) -> DataFrame:
-    """Pass on the first row of each key, by `order` within the batch that brings it.
-
-    With `remember`, the first `order` column must be a time with a watermark. A key is then known for at
-    least that long after it was last seen, and at most twice as long, after which its state is dropped.
-    """
+def first_sightings(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Pass on the first row of each key, by `order` within the batch that brings it."""
     others = [name for name in stream.columns if name not in (*key, *order)]
     aggregates = (F.min(F.struct(*order, *others)).alias("first"), sighting().alias("is_new"))
-    if remember is None:
-        return stamped(stream).groupBy(*key).agg(*aggregates).where("is_new").select(*key, "first.*")
-
-    # Every row falls in two windows. It passes if it is the first in the one that reaches further back.
-    time, seconds = order[0], int(remember.total_seconds())
-    return (
-        stamped(stream)
-        .groupBy(*key, F.window(time, f"{2 * seconds} seconds", f"{seconds} seconds"))
-        .agg(*aggregates)
-        .where(f"is_new AND unix_seconds(first.{time}) >= unix_seconds(window.start) + {seconds}")
-        .select(*key, "first.*")
-    )
+    return stamped(stream).groupBy(*key).agg(*aggregates).where("is_new").select(*key, "first.*")
 
 
 def distinct_rows(stream: DataFrame) -> DataFrame:

@@ -1,21 +1,27 @@
 """Streams fed in pieces, restarted and made to replay a batch must end up equal to the SQL over all the data."""
 
+import os
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from subledger.jobs.ingest import ledger_table, unreadable_table
+from subledger.jobs.maintenance import rebuild_ledger, repair_ledger
 from subledger.jobs.restated import spend_table
+from subledger.operators.ledger.billing import BillingLookups
 from subledger.plans.catalog import equivalent_sql
 from subledger.sources.inputs import Inputs
 from subledger.streaming import ledger, metrics
 from subledger.streaming.runner import Progress
 from tests.awkward import awkward_tables
-from tests.builders import at, billing_delivery, event, invoice, store_delivery, write_table, write_tables
+from tests.builders import at, billing_delivery, event, invoice, ledger_row, store_delivery, write_table, write_tables
 from tests.comparing import assert_same_table, duckdb_over, values
 
 FEEDS = ("store_feed", "billing_feed")
@@ -30,12 +36,13 @@ class Landing:
         self.inputs = Inputs(spark, write_tables(folder / "whole", tables), locations)
         self.progress = Progress(str(folder / "progress"))
         self.out = str(folder / "out")
+        self.cuts = dict.fromkeys(FEEDS, (-30, -5))
 
     def pieces(self, table: str) -> list[list[dict]]:
         """Deliveries land in receipt order. Other rows land in any order, and some of them again."""
         rows = self.tables.get(table, [])
         if table in FEEDS:
-            spans = ((-999, -30), (-30, -5), (-5, 999))
+            spans = pairwise([-999, *self.cuts[table], 999])
             return [[row for row in rows if at(start) <= row["received_at"] < at(end)] for start, end in spans]
         return [rows[0::3], rows[1::3], rows[2::3] + rows[0::6]]
 
@@ -101,7 +108,9 @@ def test_activity_feed(spark, landing):
 def test_ledger(spark, landing):
     files = landing(*FEEDS)
     table = ledger_table(spark, files.out, files.inputs.read("stored_ledger"))
+    files.cuts["billing_feed"] = (-45, -20)
     files.run(partial(ledger.stream_ledger, files.inputs, table))
+    ledger.flush_pending(files.inputs, table)
     files.assert_result("stream_ledger", table.read().where("origin != 'stored'").withColumnRenamed("origin", "feed"))
     unreadable = values(unreadable_table(table).read(), "feed", "ingest_id")
     assert len(unreadable) == len(set(unreadable)) > 0
@@ -128,5 +137,43 @@ def test_keys_are_forgotten_after_the_time_limit(spark, tmp_path):
     table = ledger.first_delivery_table(spark, files.out)
     last_run = files.run(partial(ledger.stream_first_deliveries, files.inputs, table, remember=timedelta(days=2)))
     assert values(table.read().where("feed = 'store'"), "received_at") == [at(-31), at(-3)]
-    # Only the two latest deliveries are still in the state, each in its two windows.
-    assert last_run.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+    assert not last_run.lastProgress["stateOperators"]
+
+    very_late = [store_delivery("renewal", -200), store_delivery("renewal", -201, originalTransactionId="")]
+    write_table(tmp_path / "store_feed" / "late.parquet", "store_feed", very_late)
+    ledger.stream_first_deliveries(files.inputs, table, files.progress, timedelta(days=2)).awaitTermination()
+    assert values(table.read().where("feed = 'store'"), "received_at") == [at(-201), at(-200), at(-31), at(-3)]
+
+
+def test_a_delivery_waits_for_the_other_feed_but_not_for_ever(spark, tmp_path):
+    files = Landing(spark, tmp_path, {}, *FEEDS)
+    web = billing_delivery("invoice.paid", invoice("in_1", 1000, subscription="s1"), -8)
+    write_table(tmp_path / "billing_feed" / "0.parquet", "billing_feed", [web])
+    for number, days in enumerate([[-9, -7], [-4, -1]]):
+        sales = [store_delivery("renewal", day, 1) for day in days]
+        write_table(tmp_path / "store_feed" / f"{number}.parquet", "store_feed", sales)
+        os.utime(tmp_path / "store_feed" / f"{number}.parquet", (number + 1, number + 1))
+    table, inputs = ledger_table(spark, files.out), replace(files.inputs, files_per_batch=1)
+    query = ledger.stream_ledger(inputs, table, files.progress, max_wait=timedelta(days=3))
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 1
+    assert values(table.read(), "lifetime_spend", by="received_at") == [1, 11, 12, 13]
+    assert values(ledger.pending_table(table).read(), "received_at") == [at(-1)]
+
+
+def test_the_live_feed_follows_rebuilds_and_repairs_but_no_unfinished_write(spark, given, tmp_path):
+    stored = [ledger_row("renewal", -9, 1), ledger_row("renewal", -8, 2, store="WEBPAY", backfilled=True)]
+    inputs = given(stored_ledger=stored, store_feed=[store_delivery("renewal", -7, 3)])
+    table = ledger_table(spark, f"{tmp_path}/ledger", inputs.read("stored_ledger"))
+    feed = ledger.activity_feed_table(spark, f"{tmp_path}/feed")
+
+    def followed() -> list[float]:
+        ledger.follow_ledger_activity(table, feed, Progress(f"{tmp_path}/progress")).awaitTermination()
+        return values(feed.read(), "price", by="position")
+
+    Path(table.append(table.read().withColumn("ingest_id", F.lit(0))).path, "_SUCCESS").unlink()
+    assert followed() == [2, 1]
+    rebuild_ledger(inputs.read("store_feed"), inputs.read("billing_feed"), BillingLookups.read(inputs), table)
+    assert followed() == [3, 2, 1]
+    repair_ledger(inputs.read("label_rules"), table)
+    assert followed() == [3, 1]
