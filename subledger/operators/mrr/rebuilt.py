@@ -1,14 +1,7 @@
 """MRR rebuilt from lifecycle events, and why it differs from the supplied figures.
 
-`rebuilt_mrr` spreads each recurring payment's price over the period that it bought, scaled to a month, and is
-read at 00:00 UTC. A period ends early with the subscription's next payment or with a refund. The `gap` is the
-supplied figure less that one. It is broken down into what a supplier may count, but the rebuilt figure does not:
-
-- `refunded_mrr`: periods that were refunded but have not run out.
-- `grace_mrr`: periods that ran out with a billing issue, for up to `GRACE_DAYS`.
-- `unidentified_mrr`: payments with no subscription id, or with the placeholder.
-- `undated_mrr`: payments with no expiry, for the period that their product's name suggests.
-
+`rebuilt_mrr` is the value of the active `mrr_periods` at 00:00 UTC. The `gap` is the supplied figure less that one.
+It is broken down into the other parts of those periods, which a supplier may count but the rebuilt figure does not.
 What is left of the gap is `unexplained_mrr`.
 """
 
@@ -17,26 +10,23 @@ from pyspark.sql import functions as F
 
 from subledger.clock import Clock
 from subledger.functions.dates import each_day, next_midnight
-from subledger.functions.lifecycle import PLACEHOLDER_SUBSCRIPTION
 from subledger.functions.numbers import cents, percent, total
+from subledger.operators.mrr.periods import mrr_periods
 from subledger.operators.mrr.supplied import mrr_by_pull
-from subledger.sources.events import lifecycle_events
 
 HISTORY_DAYS = 90
-DAYS_PER_MONTH = 30.4375
-
-# How long the stores keep a subscription entitled while they retry a failed payment.
-GRACE_DAYS = 16
-
-GAP_PARTS = ("refunded_mrr", "grace_mrr", "unidentified_mrr", "undated_mrr")
-_PARTS = ("rebuilt_mrr", *GAP_PARTS)
 
-# An event without a real subscription id cannot be related to any other, so it is a subscription of its own.
-_SUBSCRIPTION = ("original_transaction_id", "application_id", "lone_event_id")
+GAP_PARTS = {
+    "refunded_mrr": "refunded",
+    "grace_mrr": "in_grace",
+    "unidentified_mrr": "unidentified",
+    "undated_mrr": "undated",
+}
+_PARTS = {"rebuilt_mrr": "active", **GAP_PARTS}
 
 
 def mrr_from_events(
-    revenue_events: DataFrame, app_mrr: DataFrame, apps: DataFrame, clock: Clock, days: int = HISTORY_DAYS
+    revenue_events: DataFrame, figures: DataFrame, apps: DataFrame, clock: Clock, days: int = HISTORY_DAYS
 ) -> DataFrame:
     """One row per app and each of the last `days` days. The gap is null on days without a supplied figure.
 
@@ -45,18 +35,19 @@ def mrr_from_events(
     first_day = clock.day(-days)
     key = ["application_id", "day"]
     changes = (
-        _spans(_payments(_subscription_days(revenue_events)))
-        .withColumn("from_day", F.greatest("from_day", F.lit(first_day)))
+        mrr_periods(revenue_events)
+        .withColumn("from_day", F.greatest(next_midnight("starts_at"), F.lit(first_day)))
+        .withColumn("until_day", next_midnight("ends_at"))
         .where("from_day < until_day")
-        .selectExpr("application_id", "part", "value", "stack(2, from_day, 1, until_day, -1) AS (day, sign)")
+        .selectExpr("application_id", "part", "mrr", "stack(2, from_day, 1, until_day, -1) AS (day, sign)")
         .groupBy(*key)
         .agg(
-            total("sign", "part = 'rebuilt_mrr'").alias("subscriptions"),
-            *(total("sign * value", f"part = '{part}'").alias(part) for part in _PARTS),
+            total("sign", "part = 'active'").alias("subscriptions"),
+            *(total("sign * mrr", f"part = '{part}'").alias(name) for name, part in _PARTS.items()),
         )
     )
     supplied = (
-        mrr_by_pull(app_mrr.where(F.col("day") >= first_day))
+        mrr_by_pull(figures.where(F.col("day") >= first_day))
         .groupBy(*key)
         .agg(cents(F.max_by("mrr", "pulled_at")).alias("supplied_mrr"))
     )
@@ -80,64 +71,3 @@ def mrr_from_events(
             F.expr(f"gap - ({' + '.join(GAP_PARTS)}) AS unexplained_mrr"),
         )
     )
-
-
-def _subscription_days(revenue_events: DataFrame) -> DataFrame:
-    """Per subscription and day: the last recurring payment, and any refund or failure, that take effect then."""
-    unidentified = f"nvl(original_transaction_id, '') IN ('', '{PLACEHOLDER_SUBSCRIPTION}')"
-    return (
-        lifecycle_events(revenue_events)
-        .selectExpr(
-            "*",
-            "is_paid AND price > 0 AND name != 'non_renewing_purchase' AS recurs",
-            f"if({unidentified}, event_id, NULL) AS lone_event_id",
-            "CASE WHEN is_annual THEN 365 WHEN is_week_product THEN 7 ELSE 30 END AS usual_days",
-        )
-        .where("recurs OR is_refund OR is_billing_failure")
-        .withColumn("expiry", next_midnight("expiration_at"))
-        .groupBy(*_SUBSCRIPTION, next_midnight("if(recurs, nvl(purchased_at, ts), ts)").alias("day"))
-        .agg(
-            F.expr("max(struct(ts, event_id, price, expiry, usual_days)) FILTER (WHERE recurs) AS payment"),
-            F.bool_or("is_refund").alias("refunded"),
-            F.bool_or("is_billing_failure").alias("failed"),
-        )
-    )
-
-
-def _payments(subscription_days: DataFrame) -> DataFrame:
-    """Each payment, with the days of its subscription's next payment, billing failure and refund."""
-    from_today = Window.partitionBy(*_SUBSCRIPTION).orderBy(F.desc("day"))
-    from_tomorrow = from_today.rowsBetween(Window.unboundedPreceding, -1)
-    return subscription_days.select(
-        *_SUBSCRIPTION,
-        "day",
-        "payment.*",
-        F.expr("min(if(payment IS NOT NULL, day, NULL))").over(from_tomorrow).alias("next_payment"),
-        F.expr("min(if(failed, day, NULL))").over(from_tomorrow).alias("next_failure"),
-        F.expr("min(if(refunded, day, NULL))").over(from_today).alias("next_refund"),
-    ).where("price IS NOT NULL")
-
-
-def _spans(payments: DataFrame) -> DataFrame:
-    """The monthly `value` that each payment adds to a `part` of MRR, from `from_day` until before `until_day`."""
-    return payments.selectExpr(
-        "*",
-        "greatest(nvl(datediff(expiry, day), usual_days), 1) AS period_days",
-        "least(date_add(day, period_days), next_payment) AS period_end",
-        "least(period_end, next_refund) AS paid_end",
-        "paid_end = period_end AND next_failure <= date_add(period_end, 1) AS ends_in_grace",
-        f"if(ends_in_grace, least(date_add(period_end, {GRACE_DAYS}), next_payment), period_end) AS grace_end",
-        """CASE
-            WHEN lone_event_id IS NOT NULL THEN 'unidentified_mrr'
-            WHEN expiry IS NULL THEN 'undated_mrr'
-            ELSE 'rebuilt_mrr'
-        END AS paid_part""",
-    ).selectExpr(
-        "application_id",
-        f"CAST(price * {DAYS_PER_MONTH} / period_days AS DECIMAL(20, 6)) AS value",
-        """stack(3,
-            paid_part, day, paid_end,
-            'refunded_mrr', paid_end, period_end,
-            'grace_mrr', period_end, grace_end
-        ) AS (part, from_day, until_day)""",
-    )

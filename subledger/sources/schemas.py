@@ -153,6 +153,7 @@ INPUT_TABLES = {
     "billing_invoices": BILLING_INVOICES,
     "billing_products": BILLING_PRODUCTS,
     "label_rules": LABEL_RULES,
+    "provider_mrr": APP_MRR,
     "revenue_events": REVENUE_EVENTS,
     "spend_reports": SPEND_REPORTS,
     "store_feed": DELIVERIES,

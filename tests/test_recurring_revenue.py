@@ -1,9 +1,14 @@
 """The supplied recurring revenue, and the figure rebuilt from events."""
 
+from datetime import timedelta
+
+from pyspark.sql import functions as F
+
 from subledger.jobs.restated import mrr_table, sync_portfolio_mrr
-from subledger.operators.mrr.rebuilt import DAYS_PER_MONTH, GRACE_DAYS
-from subledger.plans.portfolio.queries import mrr_from_events
-from tests.builders import app, at, event, refund
+from subledger.jobs.web_mrr import WebMrrReport, combined_mrr_table, sync_web_mrr
+from subledger.operators.mrr.periods import DAYS_PER_MONTH, GRACE_DAYS
+from subledger.plans.portfolio.queries import mrr_freshness, mrr_from_events, mrr_movements, mrr_periods
+from tests.builders import app, at, charge, event, invoice, refund
 from tests.comparing import values
 
 
@@ -60,3 +65,67 @@ def test_rebuilt_revenue_and_its_gap_day_by_day(spark, given):
         assert [round(mrr / DAYS_PER_MONTH) for mrr in values(result, part, by="day")] == per_day, part
     compared = result.where("supplied_mrr IS NOT NULL")
     assert values(compared, "subscriptions", "rebuilt_mrr", "gap", "unexplained_mrr") == [(2, 304.38, 2695.62, 625.87)]
+
+
+def test_a_pull_that_lands_in_halves_ends_at_its_full_total(spark, given, tmp_path):
+    table, halves = mrr_table(spark, str(tmp_path)), [figure(1, -1, -1, 10), figure(2, -1, -1, 5)]
+    for landed in (halves[:1], halves):
+        inputs = given(app_mrr=landed, apps=[app(1), app(2)])
+        sync_portfolio_mrr(inputs.read("app_mrr"), inputs.read("apps"), table)
+    assert values(table.read(), "mrr", "app_count") == [(15, 2)]
+
+
+def test_yesterdays_figures_are_fresh_and_missing_ones_stale(spark, given):
+    figures = [figure(1, -1, -1, None), figure(2, -1, -2, 5), figure(4, 0, 0, 5)]
+    folder = given(app_mrr=figures, apps=[app(1), app(2), app(3), app(4, platform="web")]).folder
+    expected = [("1", 1, False), ("2", 2, True), ("3", None, True), ("all", 1, False)]
+    assert values(mrr_freshness(spark, folder), "scope", "days_behind", "stale") == expected
+
+
+def test_the_parts_of_a_period_at_their_boundaries(spark, given):
+    events = [
+        event("renewal", -50, 60, "bad expiry", product_id="annual", expiration_at=at(-49.001)),
+        event("renewal", -45, 1, "one day", expiration_at=at(-44)),
+        refund(-45, 1, sub="one day"),
+        event("renewal", -40, 7, "failed", expiration_at=at(-33)),
+        event("billing_issue", -32, sub="failed"),
+        event("expiration", -30, sub="failed"),
+    ]
+    assert values(mrr_periods(spark, given(revenue_events=events).folder), "starts_at", "ends_at", "part", "mrr") == [
+        (at(-50), at(315), "undated", 5),
+        (at(-45), at(-44), "refunded", 30.44),
+        (at(-40), at(-33), "active", 30.44),
+        (at(-32), at(-30), "in_grace", 30.44),
+    ]
+
+
+def test_one_subscription_through_every_movement(spark, given):
+    def month(start: str, price: int) -> dict:
+        return event("renewal", start, price, expiration_at=at(start) + timedelta(days=DAYS_PER_MONTH))
+
+    events = [month("2024-01-31", 10), month("2024-03-01", 15), month("2024-03-30", 4), month("2024-06-15", 8)]
+    moved = mrr_movements(spark, given(revenue_events=events).folder)
+    assert values(moved.withColumn("month", F.month("month")), *moved.columns[1:]) == [
+        (1, 0, 10, 0, 0, 0, 0, 10, 1, 0, 0),
+        (2, 10, 0, 5, 0, 0, 0, 15, 0, 0, 0),
+        (3, 15, 0, 0, 11, 0, 0, 4, 0, 0, 0),
+        (4, 4, 0, 0, 0, 4, 0, 0, 0, 0, 1),
+        (6, 0, 0, 0, 0, 0, 8, 8, 0, 1, 0),
+    ]
+
+
+def test_a_later_refund_restates_the_web_revenue_of_past_days(spark, given, tmp_path):
+    def billed(key: str, starts: str, ends: str) -> dict:
+        period = {"starts": int(at(starts).timestamp()), "ends": int(at(ends).timestamp())}
+        return invoice(key, 1600, subscription=key, lines={"data": [{"period": period}]})
+
+    invoices = [billed("in_1", "2024-06-28", "2024-06-30"), billed("too short", "2024-06-29", "2024-06-29T23:59")]
+    plan = charge("ch_1", 3000, "2024-06-29T00:01", metadata={"plan": "Monthly"})
+    tables = {"billing_invoices": invoices, "app_mrr": [figure(1, 0, day, 100) for day in (-3, -1)], "apps": [app(1)]}
+    table = combined_mrr_table(spark, str(tmp_path))
+    assert sync_web_mrr(given(billing_charges=[plan], **tables), table) == WebMrrReport(3, 1, 2)
+    assert values(table.read(), "web_subscriptions", "mrr", by="day") == [(1, 343.5), (1, 130.44)]
+
+    refunded = charge("ch_2", 1600, invoice="in_1", refunded=True)
+    assert sync_web_mrr(given(billing_charges=[plan, refunded], **tables), table).days_written == 1
+    assert values(table.read(), "arr", by="day") == [1200, 1565.28]
