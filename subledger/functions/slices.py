@@ -1,6 +1,7 @@
 """Report slices. A row counts in the slice 'all' and in that of its own app, plan or country."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,18 @@ ALL = "all"
 PLANS = (ALL, "weekly", "annual")
 
 # Markets that get their own ad figures: the country name in ad reports, and its ISO code.
-TRACKED_COUNTRIES = {"united states": "US", "united kingdom": "GB"}
-GEOS = (ALL, *TRACKED_COUNTRIES.values())
+Markets = Mapping[str, str]
+MARKETS: Markets = {"united states": "US", "united kingdom": "GB"}
+
+
+def geos_of(markets: Markets) -> tuple[str, ...]:
+    """'all' and the markets' codes. Several names may share a code."""
+    if wrong := [code for code in markets.values() if not re.fullmatch("[A-Z]{2}", code)]:
+        raise ValueError(f"a market's code is two capital letters, not {wrong[0]!r}")
+    return ALL, *dict.fromkeys(markets.values())
+
+
+GEOS = geos_of(MARKETS)
 
 
 def each_slice(own: str) -> Column:

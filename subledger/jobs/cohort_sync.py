@@ -2,8 +2,9 @@
 
 import logging
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache, partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,22 +12,24 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.clock import Clock
+from subledger.functions.dates import utc_date
+from subledger.functions.slices import GEOS, MARKETS, Markets, geos_of
+from subledger.functions.text import one_of
 from subledger.jobs.restated import SpendSyncReport, sync_ad_spend
-from subledger.operators.snapshots import REPORT_SLICES, SLICE_KEY, snapshot_grid, snapshots
+from subledger.operators.dedupe import each_event_once
+from subledger.operators.snapshots import GEO_REPORTS, PLAN_REPORTS, SLICE_KEY, snapshot_grid, snapshots
 from subledger.operators.subscriptions.facts import subscription_facts
+from subledger.session import side_by_side
 from subledger.sources.events import scan_events
 from subledger.sources.inputs import Inputs
-from subledger.sources.schemas import LONG, TEXT, TIME, record
-from subledger.storage.scratch import checkpointed
+from subledger.sources.schemas import LOADED_MONTH, LONG, TEXT, TIME, is_loaded, record
+from subledger.storage.scratch import checkpointed, measured
 from subledger.storage.table import Table
 
 log = logging.getLogger(__name__)
 
 SNAPSHOTS = record(report=TEXT, snapshot_key=TEXT, application_id=LONG, slice=TEXT, payload=TEXT, generated_at=TIME)
 
-# After this many failed attempts the fault is taken to be general, and is not narrowed down any further.
-MAX_FAILED_ATTEMPTS = 80
-
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _IS_COMPLETE = "json_array_length(get_json_object(payload, '$.rows')) <=> row_count"
 
@@ -51,75 +54,129 @@ def sync_cohorts(
     store: Table,
     clock: Clock,
     apps_by_report: Mapping[str, Collection[int]] | None = None,
+    markets: Markets = MARKETS,
 ) -> SyncReport:
     """Upsert ad spend, and then a snapshot of each report, app and slice into `store`.
 
     `apps_by_report` limits the named reports to some apps; the others cover all. A snapshot that cannot be
     made keeps its previous version and is listed in the report, while the rest go on. If the spend refresh
-    fails, the reports use the spend that is stored.
+    fails, the reports use the spend that is stored. A market that is new in `markets` has its spend backfilled.
     """
-    if unknown := sorted(set(apps_by_report or {}) - set(REPORT_SLICES)):
+    if unknown := sorted(set(apps_by_report or {}) - {*PLAN_REPORTS, *GEO_REPORTS}):
         raise ValueError(f"unknown reports: {', '.join(unknown)}")
-    report = SyncReport()
-    apps = inputs.read("apps")
-    try:
-        report.spend = sync_ad_spend(inputs.read("spend_reports"), inputs.read("label_rules"), apps, spend)
-    except _SPARK_ERRORS as error:
-        report.failures.append(f"spend: {_reason(error)}")
-
-    grid = snapshot_grid(apps)
+    report, apps, geos = SyncReport(), inputs.read("apps"), geos_of(markets)
+    grid = snapshot_grid(apps, geos)
     for name, ids in (apps_by_report or {}).items():
         grid = grid.where((F.col("report") != name) | F.col("application_id").isin(list(ids)))
-    Publisher(grid, inputs.read("revenue_events"), spend.read(), store, clock, report).publish()
+    publisher = Publisher(grid, inputs.read("revenue_events"), store, clock, geos, report)
+
+    def refresh_spend() -> None:
+        try:
+            pages, rules = inputs.read("spend_reports"), inputs.read("label_rules")
+            report.spend = sync_ad_spend(pages, rules, apps, spend, markets=markets)
+        except _SPARK_ERRORS as error:
+            report.failures.append(f"spend: {_reason(error)}")
+
+    side_by_side(inputs.spark, refresh_spend, publisher.prepare)
+    publisher.publish(spend.read())
     log.log(logging.WARNING if report.failures else logging.INFO, "%s: %s", store.path, report)
     return report
 
 
+def roll_out_markets(inputs: Inputs, spend: Table, store: Table, clock: Clock, markets: Markets) -> SyncReport:
+    """Start tracking a longer list of markets: backfill their spend, and publish the ad reports of every geo."""
+    return sync_cohorts(inputs, spend, store, clock, dict.fromkeys(PLAN_REPORTS, ()), markets)
+
+
 @dataclass
 class Publisher:
-    """Publishes a grid of snapshots in one pass, and narrows down the culprits only if that fails."""
+    """Publishes a grid of snapshots in two passes, each of which narrows down the culprits only if it fails.
+
+    `prepare` reads the events once and stores them with their facts. `publish` builds every report from those.
+    """
 
     grid: DataFrame
     revenue_events: DataFrame
-    spend: DataFrame
     store: Table
     clock: Clock
+    geos: Sequence[str] = GEOS
     report: SyncReport = field(default_factory=SyncReport)
-    failed_attempts: int = 0
-
-    def publish(self, slices: Sequence[Row] | None = None) -> None:
-        """Publish the whole grid, or a run of its sorted rows. On failure, try each half of them on its own.
-
-        Halves are taken in app order, since a fault usually lies in one app's events.
-        """
-        if slices is None:
-            slices = sorted(self.grid.select("application_id", "report", "slice").collect())
-        if not slices:
+    _ready: list[Row] = field(default_factory=list, init=False)
+    _prepared: list[tuple[DataFrame, DataFrame]] = field(default_factory=list, init=False)
+    _documents: list[DataFrame] = field(default_factory=list, init=False)
+    _built: list[Row] = field(default_factory=list, init=False)
+
+    def prepare(self) -> None:
+        """Store each app's events without repeats, and its facts. An app for which that fails is left out."""
+        unreadable = cache(lambda: _error_of(self.revenue_events.count))
+        slices = sorted(self.grid.select("application_id", "report", "slice").collect())
+        self._isolate(slices, self._prepare, ["application_id"], lambda _: unreadable())
+
+    def publish(self, spend: DataFrame) -> None:
+        """Build the prepared snapshots, isolating a fault by report, app and slice, and upsert all that could be."""
+        fails_without_rows = cache(lambda report: _error_of(partial(self._build, spend, [], [report])))
+
+        def is_general(slices: list[Row]) -> bool:
+            return len({row.report for row in slices}) == 1 and bool(fails_without_rows(slices[0].report))
+
+        self._isolate(self._ready, partial(self._build, spend), ["report", "application_id", "slice"], is_general)
+        if not self._built:
             return
-        try:
-            self._attempt(slices)
-        except _SPARK_ERRORS as error:
-            self.failed_attempts += 1
-            if len(slices) == 1 or self.failed_attempts > MAX_FAILED_ATTEMPTS:
-                self._record(slices, _reason(error))
+        if reason := _error_of(lambda: self.store.upsert(reduce(DataFrame.union, self._documents))):
+            self._record(self._built, reason)
+        else:
+            self.report.published.update(row.report for row in self._built)
+
+    def _isolate(self, slices: list[Row], attempt: Callable, levels: list[str], is_general: Callable) -> None:
+        """Attempt the slices together. If that fails, halve them at the first level at which they differ."""
+        if not slices or not (reason := _error_of(partial(attempt, slices))):
+            return
+        level = next((name for name in levels if len({row[name] for row in slices}) > 1), None)
+        if level is None or is_general(slices):
+            self._record(slices, reason)
+            return
+        names = sorted({row[level] for row in slices})
+        middle = names[len(names) // 2]
+        self._isolate([row for row in slices if row[level] < middle], attempt, levels, is_general)
+        self._isolate([row for row in slices if row[level] >= middle], attempt, levels, is_general)
+
+    def _prepare(self, slices: list[Row]) -> None:
+        events = scan_events(self.revenue_events, apps={row.application_id for row in slices}).drop("app_user_id")
+        if not is_loaded(events):
+            once = each_event_once(events, *(name for name, kind in events.dtypes if kind == "string"))
+            events = checkpointed(once.withColumn(LOADED_MONTH, F.trunc(utc_date("ts"), "month")))
+        self._prepared.append((events, checkpointed(subscription_facts(events, self.clock, geos=self.geos))))
+        self._ready += slices
+
+    def _build(self, spend: DataFrame, slices: list[Row], reports: Sequence[str] = ()) -> None:
+        names = ["", *(f"{row.report} {row.application_id} {row.slice}" for row in slices)]
+        grid = self.grid.where(one_of(f"concat_ws(' ', {', '.join(SLICE_KEY)})", names))
+        of_apps = F.col("application_id").isin(list({row.application_id for row in slices}))
+        events, facts = (reduce(DataFrame.union, parts).where(of_apps) for parts in zip(*self._prepared))
+        reports = reports or sorted({row.report for row in slices})
+        documents = snapshots(grid, reports, events, facts, spend.where(of_apps), self.clock, self.geos)
+        documents, damaged = measured(
+            documents.withColumn("is_complete", F.expr(_IS_COMPLETE)),
+            "collect_list(if(is_complete, NULL, concat_ws(' ', report, application_id, slice)))",
+        )
+        self._documents.append(documents.where("is_complete"))
+        for row, name in zip(slices, names[1:]):
+            if name in damaged:
+                self._record([row], "the payload lacks its list of rows")
             else:
-                self.publish(slices[: len(slices) // 2])
-                self.publish(slices[len(slices) // 2 :])
-
-    def _attempt(self, slices: Sequence[Row]) -> None:
-        first, last = (F.struct(*(F.lit(v).alias(k) for k, v in slices[end].asDict().items())) for end in (0, -1))
-        grid = self.grid.where(F.struct(*slices[0].asDict()).between(first, last))
-        events = scan_events(self.revenue_events, apps={row.application_id for row in slices})
-        facts = checkpointed(subscription_facts(events, self.clock))
-        reports = sorted({row.report for row in slices})
-        documents = checkpointed(snapshots(grid, reports, events, facts, self.spend, self.clock))
-        checked = documents.selectExpr(*SLICE_KEY, f"{_IS_COMPLETE} AS is_complete").collect()
-        self.store.upsert(documents.where(_IS_COMPLETE))
-        self.report.published.update(row.report for row in checked if row.is_complete)
-        self._record([row for row in checked if not row.is_complete], "the payload lacks its list of rows")
+                self._built.append(row)
 
     def _record(self, slices: Sequence[Row], reason: str) -> None:
-        self.report.failures += [f"{row.report} {row.application_id}/{row.slice}: {reason}" for row in slices]
+        self.report.failures.extend(f"{row.report} {row.application_id}/{row.slice}: {reason}" for row in slices)
+
+
+def _error_of(step: Callable[[], object]) -> str | None:
+    """Run a step, and return why it failed, if it did."""
+    try:
+        step()
+    except _SPARK_ERRORS as error:
+        return _reason(error) or type(error).__name__
+    return None
 
 
 def _reason(error: Exception) -> str:

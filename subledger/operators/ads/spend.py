@@ -9,25 +9,31 @@ from pyspark.sql import functions as F
 
 from subledger.clock import DEFAULT_ZONE
 from subledger.functions.dates import local_date
-from subledger.functions.slices import TRACKED_COUNTRIES, each_slice
+from subledger.functions.slices import MARKETS, Markets, each_slice
+from subledger.functions.text import quoted
 from subledger.operators.labels import with_rule_match
 from subledger.sources.spend_reports import parse_spend_reports
 
 SPEND_KEY = ("application_id", "geo", "spend_date")
 
-_STATUS = "CASE WHEN rule_id IS NULL THEN 'unmapped_app' WHEN spend_date IS NULL THEN 'bad_date' ELSE 'ok' END"
+_STATUS = """CASE
+    WHEN rule_id IS NULL THEN 'unmapped_app'
+    WHEN spend_date IS NULL THEN 'bad_date'
+    WHEN NOT has_cost THEN 'oversized_cost'
+    ELSE 'ok'
+END"""
 
 
-def spend_rows(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def spend_rows(pages: DataFrame, rules: DataFrame, markets: Markets = MARKETS) -> DataFrame:
     """Every row of the report pages with its app and country code. Only those with `status` 'ok' count."""
-    return _with_app(_with_country_code(parse_spend_reports(pages)), rules)
+    return _with_app(_with_country_code(parse_spend_reports(pages), markets), rules)
 
 
-def spend_tallies(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def spend_tallies(pages: DataFrame, rules: DataFrame, markets: Markets = MARKETS) -> DataFrame:
     """Like `spend_rows`, but summed over campaigns before the rules are tried. `source_rows` counts the rows."""
     tallies = (
-        _with_country_code(parse_spend_reports(pages))
-        .groupBy("pulled_at", "app_label", "country_code", "spend_date")
+        _with_country_code(parse_spend_reports(pages), markets)
+        .groupBy("pulled_at", "app_label", "country_code", "spend_date", "has_cost")
         .agg(F.sum("spend_usd").alias("spend_usd"), F.count("*").alias("source_rows"))
     )
     return _with_app(tallies, rules)
@@ -87,11 +93,12 @@ def spend_restatements(pulls: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     )
 
 
-def _with_country_code(rows: DataFrame) -> DataFrame:
-    codes = " ".join(f"WHEN '{name}' THEN '{code}'" for name, code in TRACKED_COUNTRIES.items())
-    return rows.selectExpr("* EXCEPT (country)", f"CASE lower(country) {codes} END AS country_code")
+def _with_country_code(rows: DataFrame, markets: Markets) -> DataFrame:
+    codes = " ".join(f"WHEN lower({quoted(name)}) THEN {quoted(code)}" for name, code in markets.items())
+    code = f"CASE lower(country) {codes} END" if markets else "STRING(NULL)"
+    return rows.selectExpr("* EXCEPT (country)", f"{code} AS country_code", "spend_usd IS NOT NULL AS has_cost")
 
 
 def _with_app(rows: DataFrame, rules: DataFrame) -> DataFrame:
     matched = with_rule_match(rows, F.lower("app_label"), rules, "spend")
-    return matched.selectExpr("* EXCEPT (rule_result)", "rule_result AS application_id", f"{_STATUS} AS status")
+    return matched.selectExpr("* EXCEPT (rule_result, has_cost)", "rule_result AS application_id", f"{_STATUS} AS status")

@@ -59,17 +59,15 @@ TOTALS = {
 
 # A subscription belongs to each geo in which it was charged, and is dated there by those charges alone.
 _ANCHOR_FACTS = {
-    f"{name}_{geo}": aggregate.format(among=f"FILTER (WHERE anchors_{geo})")
-    for geo in GEOS
-    for name, aggregate in {
-        "acquired_at": "coalesce(min(install_date) {among}, min(purchased_at) {among})",
-        "is_annual": "min_by(is_annual, purchase_order) {among}",
-        "paying": "bool_or(is_paid) {among}",
-    }.items()
+    "acquired_at": "coalesce(min(install_date) {among}, min(purchased_at) {among})",
+    "is_annual": "min_by(is_annual, purchase_order) {among}",
+    "paying": "bool_or(is_paid) {among}",
 }
 
 
-def subscription_events(revenue_events: DataFrame, *, once: bool, where: str = "true") -> DataFrame:
+def subscription_events(
+    revenue_events: DataFrame, *, once: bool, where: str = "true", geos: Sequence[str] = GEOS
+) -> DataFrame:
     """Production events that belong to a subscription, with their roles and an `anchors_<geo>` flag per geo.
 
     Only those that meet the SQL condition `where` are kept. With `once`, repeated rows are then dropped,
@@ -81,7 +79,7 @@ def subscription_events(revenue_events: DataFrame, *, once: bool, where: str = "
         .selectExpr(
             "*",
             f"is_charge AS anchors_{ALL}",
-            *(f"is_charge AND country_code <=> '{geo}' AS anchors_{geo}" for geo in GEOS if geo != ALL),
+            *(f"is_charge AND country_code <=> '{geo}' AS anchors_{geo}" for geo in geos if geo != ALL),
         )
     )
     return each_event_once(events, *SUBSCRIPTION) if once else events
@@ -107,14 +105,21 @@ def signup_columns() -> dict[str, Column]:
     }
 
 
-def subscription_facts(revenue_events: DataFrame, clock: Clock, *, totals: bool = True) -> DataFrame:
+def subscription_facts(
+    revenue_events: DataFrame, clock: Clock, *, totals: bool = True, geos: Sequence[str] = GEOS
+) -> DataFrame:
     """The fact table. Without `totals` it lacks the columns of `TOTALS` and takes one shuffle, not two.
 
     `signup_*` facts come from the first initial purchase, free trials included. `cohort_day`, the day of
     the install, and `start_day`, the day of the first payment, are dates in the reporting zone.
     """
-    wanted = SIGNUP_FACTS | _STATE_FACTS | _ANCHOR_FACTS | (TOTALS if totals else {})
-    facts = aggregate_subscriptions(subscription_events(revenue_events, once=totals), wanted).selectExpr(
+    anchors = {
+        f"{name}_{geo}": aggregate.format(among=f"FILTER (WHERE anchors_{geo})")
+        for geo in geos
+        for name, aggregate in _ANCHOR_FACTS.items()
+    }
+    wanted = SIGNUP_FACTS | _STATE_FACTS | anchors | (TOTALS if totals else {})
+    facts = aggregate_subscriptions(subscription_events(revenue_events, once=totals, geos=geos), wanted).selectExpr(
         "*",
         f"paying_{ALL} <=> true AS paying",
         "(last_paid_at > last_loss_at) <=> true AS recovered",
@@ -137,8 +142,12 @@ def subscription_facts(revenue_events: DataFrame, clock: Clock, *, totals: bool
     ).drop(*SIGNUP_FACTS, "first_paid_at", "first_loss_at", "last_loss_at", "last_failure_at")
 
 
-def facts_by_geo(facts: DataFrame, clock: Clock, geos: Sequence[str] = GEOS) -> DataFrame:
-    """One row per subscription and `geo` that it belongs to, with its `cohort_day`, `plan` and `paying` there."""
+def facts_by_geo(facts: DataFrame, clock: Clock, geos: Sequence[str] | None = None) -> DataFrame:
+    """One row per subscription and `geo` that it belongs to, with its `cohort_day`, `plan` and `paying` there.
+
+    By default the geos are all those that the facts were made for.
+    """
+    geos = geos or [name.removeprefix("acquired_at_") for name in facts.columns if name.startswith("acquired_at_")]
     anchors = ", ".join(f"'{geo}', acquired_at_{geo}, is_annual_{geo}, paying_{geo}" for geo in geos)
     return (
         facts.drop("paying")

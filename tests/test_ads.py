@@ -2,10 +2,10 @@
 
 import pytest
 
-from subledger.jobs.restated import SpendSyncReport, spend_table, sync_ad_spend
+from subledger.jobs.restated import SpendSyncReport, skipped_label_table, spend_table, sync_ad_spend
 from subledger.operators.ads.returns import roas_cohorts
 from subledger.plans.ads import queries
-from tests.builders import CLOCK, app, at, event, refund, rule, spend_page
+from tests.builders import CLOCK, app, at, behaviour, event, refund, rule, spend_page, trial
 from tests.comparing import values
 
 RULES = [rule("spend", "notes", 1)]
@@ -24,7 +24,7 @@ def test_pulls_replace_only_their_own_keys_and_never_a_newer_pull(spark, given,
     def sync(pulls) -> SpendSyncReport:
         return sync_ad_spend(*map(inputs.read, ("spend_reports", "label_rules", "apps")), table, pulls)
 
-    assert sync([at(-2)]) == SpendSyncReport(4, 1, 3, ["Maps"])
+    assert sync([at(-2)]) == SpendSyncReport(4, 1, 3, 1, f"{tmp_path}/skipped_labels")
     assert values(table.read(), "geo", "spend_usd") == [("GB", 2), ("US", 10), ("all", 13)]
     assert [sync(pulls).rows_written for pulls in ([at(-1)], [at(-2)], None)] == [2, 0, 0]
     assert values(table.read(), "geo", "spend_usd", "app_name") == [("GB", 2, "1"), ("US", 0, "1"), ("all", 0, "1")]
@@ -67,3 +67,60 @@ def test_a_thin_geo_falls_back_to_the_whole_app(spark, given, abroad, expected):
     events = [event("renewal", -1, 5, country_code="GB") for _ in range(29)] + [event("renewal", -1, 35)] * abroad
     estimates = queries.weekly_proceeds_estimate(spark, given(revenue_events=events, apps=[app(1)]).folder)
     assert values(estimates.where("geo = 'GB'"), "weekly_proceeds", "sample_size", "source") == [expected]
+
+
+def test_a_run_parses_only_pulls_with_new_pages_and_reports_every_skipped_label(spark, given, tmp_path):
+    table, day = spend_table(spark, str(tmp_path)), "2024-06-20"
+    unmapped = spend_page(-1, *((f"App {number}", day, "", "1") for number in range(70)))
+    halves = [spend_page(-90, ("Notes", day, "", cost)) for cost in ("2", "3")]
+
+    def sync(*pages: dict) -> tuple[int, int]:
+        inputs = given(spend_reports=list(pages), label_rules=RULES)
+        report = sync_ad_spend(*map(inputs.read, ("spend_reports", "label_rules", "apps")), table)
+        return report.rows_fetched, report.skipped_labels
+
+    assert [sync(unmapped, halves[0]), sync(unmapped, *halves)] == [(71, 70), (2, 0)]
+    commits = table.commits()
+    assert (sync(unmapped, *halves), table.commits()) == ((0, 0), commits)
+    assert skipped_label_table(table).read().count() == 70
+
+    rollup = queries.roas_rollup(spark, given().folder, spend_path=table.path, spend_only_days=True)
+    assert set(values(rollup, "spend", "roas")) == {(5, 0)}
+
+
+def test_restatements_and_unmapped_labels(spark, given):
+    pulls = {"2024-06-21T03:59": "10", "2024-06-22T12:00": "10", "2024-06-24T03:59": "7.5"}
+    pages = [spend_page(pull, ("Notes", "2024-06-20", "", cost), ("Maps", "?", "", 1)) for pull, cost in pulls.items()]
+    pages.append(spend_page("2024-06-23", ("maps", "2024-06-20", "", 1), ("maps", "2024-06-20", "", 1)))
+    folder = given(spend_reports=pages, label_rules=RULES).folder
+    restated = queries.spend_restatements(spark, folder)
+    assert values(restated, "previous_pulled_at", "change_usd", "lag_days") == [(at("2024-06-22T12:00"), -2.5, 3)]
+    unmapped = queries.unmapped_spend_apps(spark, folder)
+    assert values(unmapped, "app_label", "row_count", "pulls") == [("Maps", 3, 3), ("maps", 2, 1)]
+
+
+def test_one_cohort_in_the_projection_inputs_the_reconciliation_and_its_cost(spark, given):
+    events = [
+        event("initial_purchase", -20, 4.0025, "live"),
+        event("initial_purchase", -20, 9, "expired"),
+        event("expiration", -13, sub="expired"),
+        event("initial_purchase", -20, 40.004, "annual", product_id="demo.YEARly"),
+        event("cancellation", -19, sub="annual", cancel_reason="UNSUBSCRIBE"),
+        trial(-20, sub="never paid"),
+    ]
+    installs = [behaviour("app_install", -20, user) for user in ("u1", "u1", "u2", None, None)]
+    page = spend_page(0, ("Notes", "2024-06-11", "", "106"), ("Notes", "2024-06-12", "", "5"))
+    folder = given(revenue_events=events, app_events=installs, spend_reports=[page], label_rules=RULES).folder
+
+    inputs = queries.proas_cohorts(spark, folder, geo="all")
+    assert values(inputs, *inputs.columns[3:]) == [(20, 106, 2, 1, 1, 0, 13, 40, 53, 1, 4.003, 4, 9)]
+    compared = queries.roas_proas_reconciliation(spark, folder).where("geo = 'all'")
+    assert values(compared, *compared.columns[3:]) == [(4, 3, 1, 53.01, 53, 0.01, True)]
+    costs = queries.acquisition_cost(spark, folder)
+    assert values(costs, *costs.columns[2:]) == [(5, 0, 0, 0, None, None, 0), (106, 3, 3, 53, 106 / 3, 106 / 3, 50)]
+
+
+def test_the_last_week_begins_exactly_seven_days_back(spark, given):
+    events = [event("initial_purchase", -30, 5), event("renewal", -7.001, 4), event("renewal", -7, 2), refund(-1, 3)]
+    moved = queries.cohort_proceeds_movement(spark, given(revenue_events=events).folder).where("geo = 'all'")
+    assert values(moved, "opening", "earned", "refunded", "closing", "dropped") == [(9, 2, 3, 8, True)]
