@@ -19,6 +19,9 @@ FUNNEL_DAYS = 7
 # An installer needs about this many days to get through a trial to a first payment.
 PAYMENT_LAG_DAYS = 4
 
+# The days after an install by which conversions are counted.
+LAG_AGES = (0, 1, 2, 3, 4, 7, 14, 30)
+
 FUNNEL_STEPS = ("installed", "paywalled", "trialed")
 
 
@@ -57,6 +60,11 @@ def count_funnel(steps: DataFrame) -> DataFrame:
     )
 
 
+def funnel_history(app_events: DataFrame, revenue_events: DataFrame) -> DataFrame:
+    """The same-day funnel for all dates. It counts exactly: no sketch can bound the error of a thin overlap."""
+    return count_funnel(funnel_steps(app_events, revenue_events).withColumn("scope", each_slice("application_id")))
+
+
 def install_funnel(
     app_events: DataFrame, revenue_events: DataFrame, clock: Clock, days: int = FUNNEL_DAYS
 ) -> DataFrame:
@@ -82,22 +90,64 @@ def install_to_paid(
     It covers those of the last `days` days that are at least `lag` days old. Purchases count from the day
     before that window through today, whether before or after the install.
     """
-    installs = with_app_user(
-        scan_events(app_events, names=["app_install"], since=clock.day(1 - days), until=clock.day(1 - lag))
-    ).select("application_id", "app_user_id", utc_date("ts").alias("day"))
-    payers = (
-        lifecycle_events(revenue_events, since=clock.day(-days), until=clock.day(1))
-        .where("is_conversion OR (is_start AND period_type IS NOT NULL AND NOT in_trial)")
-        .where("app_user_id != ''")
-        .selectExpr("application_id", "app_user_id", "true AS paid")
-    )
+    installs = _installs(app_events, clock.day(1 - days), clock.day(1 - lag))
+    payers = _purchases(revenue_events, clock.day(-days), clock.day(1))
     return (
         installs.unionByName(payers, allowMissingColumns=True)
         .withColumn("scope", each_slice("application_id"))
         .groupBy("app_user_id", "scope")
-        .agg(F.collect_set("day").alias("days"), F.bool_or("paid").alias("paid"))
+        .agg(F.collect_set("day").alias("days"), F.expr("count(paid_day) > 0 AS paid"))
         .selectExpr("scope", "explode(days) AS day", "paid")
         .groupBy("scope", "day")
         .agg(F.count("*").alias("new_users"), count_where("paid").alias("paid_users"))
         .withColumn("install_to_paid_rate", percent("paid_users", "new_users"))
     )
+
+
+def install_conversion_lag(
+    app_events: DataFrame, revenue_events: DataFrame, clock: Clock, days: int | None = None
+) -> DataFrame:
+    """Per scope, install day and `age`: the installers who had paid by then, and their share of all who ever did.
+
+    An installer's wait ends with the first purchase on or after the install day. Rates are held back until the age is
+    over. `days` limits the report to the latest install days.
+    """
+    since = None if days is None else clock.day(1 - days)
+    is_over = F.date_add("day", "age") < clock.today
+    by_age = ", ".join(f"{age}, paid_{age}" for age in LAG_AGES)
+    return (
+        _installs(app_events, since, None)
+        .unionByName(_purchases(revenue_events, since, None), allowMissingColumns=True)
+        .withColumn("scope", each_slice("application_id"))
+        .groupBy("app_user_id", "scope")
+        .agg(F.collect_set("day").alias("days"), F.collect_set("paid_day").alias("paid_days"))
+        .selectExpr("scope", "explode(days) AS day", "paid_days")
+        .withColumn("wait", F.expr("datediff(array_min(filter(paid_days, paid -> paid >= day)), day)"))
+        .groupBy("scope", "day")
+        .agg(
+            F.count("*").alias("new_users"),
+            F.count("wait").alias("ever_paid"),
+            *(count_where(f"wait <= {age}").alias(f"paid_{age}") for age in LAG_AGES),
+        )
+        .selectExpr("*", f"stack({len(LAG_AGES)}, {by_age}) AS (age, paid_users)")
+        .select(
+            *("scope", "day", "age", "new_users", "ever_paid", "paid_users"),
+            F.when(is_over, percent("paid_users", "new_users")).alias("paid_rate"),
+            F.when(is_over, percent("paid_users", "ever_paid")).alias("captured_pct"),
+        )
+    )
+
+
+def _installs(app_events: DataFrame, since: Instant | None, until: Instant | None) -> DataFrame:
+    installs = with_app_user(scan_events(app_events, names=["app_install"], since=since, until=until))
+    return installs.select("application_id", "app_user_id", utc_date("ts").alias("day"))
+
+
+def _purchases(revenue_events: DataFrame, since: Instant | None, until: Instant | None) -> DataFrame:
+    """Outright purchases and trial conversions of known users."""
+    return (
+        lifecycle_events(revenue_events, since=since, until=until)
+        .where("is_conversion OR (is_start AND period_type IS NOT NULL AND NOT in_trial)")
+        .where("app_user_id != ''")
+        .select("application_id", "app_user_id", utc_date("ts").alias("paid_day"))
+    )

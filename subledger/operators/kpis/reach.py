@@ -5,21 +5,13 @@ from pyspark.sql import functions as F
 
 from subledger.functions.dates import utc_date
 from subledger.functions.slices import each_slice
-from subledger.operators.kpis.funnels import FUNNEL_STEPS, count_funnel, funnel_steps
 from subledger.sources.events import scan_events, with_app_user
-from subledger.storage.scratch import checkpointed
 
 REACH_DAYS = (1, 7, 30)
 
 # A HyperLogLog sketch of 2**14 buckets has a standard error of 0.8%.
 HLL_SIZE_LOG2 = 14
 
-# A theta sketch holds a sample of 2**18 users, and is exact for fewer.
-THETA_SIZE_LOG2 = 18
-
-# An overlap estimated from 10,000 sampled users has a standard error of 1%.
-MIN_OVERLAP_SAMPLE = 10_000
-
 
 def rolling_paywall_reach(app_events: DataFrame) -> DataFrame:
     """Approximate users who saw a paywall in the 1, 7 and 30 days ending with each day, per scope."""
@@ -42,46 +34,3 @@ def rolling_paywall_reach(app_events: DataFrame) -> DataFrame:
             for days in REACH_DAYS
         ),
     )
-
-
-def approximate_install_funnel(
-    app_events: DataFrame, revenue_events: DataFrame, size_log2: int = THETA_SIZE_LOG2
-) -> DataFrame:
-    """The same-day install funnel for all dates, to within a few percent.
-
-    A step's users are the overlap of its theta sketch with the installers'. An overlap that is too thin a
-    slice of the sketches to be trusted is not estimated: that scope and day is counted exactly instead.
-    """
-    steps = funnel_steps(app_events, revenue_events).withColumn("scope", each_slice("application_id"))
-    sketches = steps.groupBy("day", "scope").agg(
-        F.bool_or("installed").alias("has_installs"),
-        # Ids are hashed first because the sketch would skip the unknown user ''.
-        *(
-            F.expr(f"theta_sketch_agg(if({step}, xxhash64(app_user_id), NULL), {size_log2}) AS {step}")
-            for step in FUNNEL_STEPS
-        ),
-    )
-
-    def overlap(step: str, name: str) -> tuple[str, str]:
-        step_users = f"theta_sketch_estimate({step})"
-        sampled = f"{2**size_log2} / greatest(new_users, {step_users})"
-        return (
-            f"least(theta_sketch_estimate(theta_intersection(installed, {step})), new_users) AS {name}",
-            f"{step_users} = 0 OR {sampled} > 1 OR {name} * {sampled} >= {MIN_OVERLAP_SAMPLE} AS {step}_is_sound",
-        )
-
-    estimates = checkpointed(
-        sketches.where("has_installs").selectExpr(
-            "scope",
-            "day",
-            "theta_sketch_estimate(installed) AS new_users",
-            *overlap("paywalled", "paywalled_users"),
-            *overlap("trialed", "trial_users"),
-        )
-    )
-    is_sound = F.expr("paywalled_is_sound AND trialed_is_sound")
-    sound = estimates.where(is_sound).drop("paywalled_is_sound", "trialed_is_sound")
-    thin = estimates.where(~is_sound)
-    if thin.isEmpty():
-        return sound
-    return sound.unionByName(count_funnel(steps.join(thin, ["scope", "day"], "left_semi")))

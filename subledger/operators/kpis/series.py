@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subledger.clock import Clock
 from subledger.functions.numbers import percent, total
 from subledger.functions.slices import portfolio_row
-from subledger.operators.kpis.funnels import PAYMENT_LAG_DAYS, install_funnel, install_to_paid
+from subledger.operators.kpis.funnels import FUNNEL_DAYS, PAYMENT_LAG_DAYS, install_funnel, install_to_paid
 from subledger.operators.kpis.trials import trial_cohorts
 from subledger.sources.events import scan_events
 
@@ -40,12 +40,20 @@ _COUNTS = tuple(dict.fromkeys(count for metric in METRICS for count in (metric.d
 
 
 def kpi_series(
-    app_events: DataFrame, revenue_events: DataFrame, apps: DataFrame, clock: Clock, app: int | None = None
+    app_events: DataFrame,
+    revenue_events: DataFrame,
+    apps: DataFrame,
+    clock: Clock,
+    app: int | None = None,
+    paid_days: int = FUNNEL_DAYS,
 ) -> DataFrame:
-    """Seven consecutive days of each metric, for the portfolio and every app, or for one `app` alone."""
+    """Seven consecutive days of each metric, for the portfolio and every app, or for one `app` alone.
+
+    Install-to-paid looks back `paid_days`. The default leaves its four oldest points empty, and 11 fills them.
+    """
     points = ", ".join(f"'{m.name}', {m.lag}, {m.numerator}, {m.denominator}" for m in METRICS)
     return (
-        _counts_by_age(app_events, revenue_events, apps, clock, app, SERIES_DAYS)
+        _counts_by_age(app_events, revenue_events, apps, clock, app, SERIES_DAYS, paid_days)
         .selectExpr("scope", "age", f"stack({len(METRICS)}, {points}) AS (metric, lag, numerator, denominator)")
         .select(
             "scope",
@@ -62,7 +70,7 @@ def kpi_headline(
     app_events: DataFrame, revenue_events: DataFrame, apps: DataFrame, clock: Clock, app: int | None = None
 ) -> DataFrame:
     """The last two points of each series as 'today' and 'yesterday'. One row therefore mixes three dates."""
-    return _counts_by_age(app_events, revenue_events, apps, clock, app, 2).select(
+    return _counts_by_age(app_events, revenue_events, apps, clock, app, 2, FUNNEL_DAYS).select(
         "scope",
         F.expr("if(age = 0, 'today', 'yesterday') AS period"),
         *(percent(m.numerator, m.denominator).alias(f"{m.name}_rate") for m in METRICS),
@@ -71,7 +79,13 @@ def kpi_headline(
 
 
 def _counts_by_age(
-    app_events: DataFrame, revenue_events: DataFrame, apps: DataFrame, clock: Clock, app: int | None, points: int
+    app_events: DataFrame,
+    revenue_events: DataFrame,
+    apps: DataFrame,
+    clock: Clock,
+    app: int | None,
+    points: int,
+    paid_days: int,
 ) -> DataFrame:
     """All counts per scope and `age`, the days before the end of each count's own series; 0 without events."""
     spark = apps.sparkSession
@@ -81,7 +95,7 @@ def _counts_by_age(
         scopes = spark.sql("SELECT STRING(:app) AS scope", {"app": app})
         app_events, revenue_events = scan_events(app_events, apps=[app]), scan_events(revenue_events, apps=[app])
 
-    paid = install_to_paid(app_events, revenue_events, clock).withColumnsRenamed(
+    paid = install_to_paid(app_events, revenue_events, clock, paid_days).withColumnsRenamed(
         {"new_users": "itp_new_users", "paid_users": "itp_paid_users"}
     )
     cells = scopes.selectExpr("scope", f"explode(sequence(0, {points - 1})) AS age", "true AS wanted")

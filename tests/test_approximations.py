@@ -5,12 +5,11 @@ from statistics import fmean
 
 import pytest
 
-from subledger.operators.kpis.reach import approximate_install_funnel
+from subledger.operators.kpis.funnels import funnel_history
 from subledger.plans.audits.queries import delivery_lag_quantiles
 from subledger.plans.catalog import equivalent_sql
 from subledger.plans.kpis.queries import install_funnel_approx, lifetime_value_quantiles, rolling_paywall_reach
-from subledger.sources.inputs import Inputs
-from tests.comparing import assert_matches_sql, duckdb_over, plain_rows
+from tests.comparing import duckdb_over, plain_rows
 
 
 def exact_rows(name: str, data_dir: str) -> list[tuple]:
@@ -38,24 +37,15 @@ def test_distinct_users_are_within_five_percent(spark, data_dir, query, exact):
         assert [count == 0 for count in estimate[2:]] == [count == 0 for count in truth[2:]]
 
 
-def test_days_that_overflow_a_sketch_too_far_are_counted_exactly(spark, samples):
-    inputs = Inputs(spark, str(samples / "sf0.01"))
-    funnel = approximate_install_funnel(inputs.read("app_events"), inputs.read("revenue_events"), size_log2=4)
-    assert_matches_sql("exact_funnel", funnel, inputs.folder)
-
-
-def test_a_large_overlap_is_estimated_from_the_sketches(spark, given):
-    events = spark.range(300_000).selectExpr(
+def test_a_thin_overlap_of_large_steps_keeps_its_accuracy(spark, given):
+    events = spark.range(600_000).selectExpr(
         "1L AS application_id",
         "timestamp_seconds(0) AS ts",
         "false AS is_sandbox",
-        "if(id < 200000, 'app_install', 'paywall_open') AS name",
-        "to_json(struct(STRING(id % 220000) AS appUserId)) AS meta",
+        "if(id < 300000, 'app_install', 'paywall_open') AS name",
+        "to_json(struct(STRING(id % 599997) AS appUserId)) AS meta",
     )
-    funnel = approximate_install_funnel(events, given().read("revenue_events"), size_log2=15)
-    counts = plain_rows(funnel)[1][0][2:]
-    assert counts == pytest.approx((200_000, 80_000, 0), rel=0.05)
-    assert counts != (200_000, 80_000, 0)
+    assert plain_rows(funnel_history(events, given().read("revenue_events")))[1][0][2:] == (300_000, 3, 0)
 
 
 def test_lifetime_value_quantiles(spark, data_dir):
