@@ -35,27 +35,30 @@ _FEATURES = {
 }
 
 
-def renewal_risk_scores(revenue_events: DataFrame, cutoff: Instant, model_path: str) -> Scored:
+def renewal_risk_scores(
+    revenue_events: DataFrame, cutoff: Instant, model_path: str, training_weeks: int = TRAINING_WEEKS
+) -> Scored:
     """Give each subscription that paid for a weekly product in the week before `cutoff` its `risk` of lapsing.
 
-    The model learns from the same question asked at earlier weeks, whose answers were in by the cutoff. It is
-    saved at `model_path`, and that copy does the scoring. Later events only set `lapsed`, to judge it by.
+    The model learns from the same question asked at the last `training_weeks` whose answers were in by the cutoff;
+    features still cover the whole history. It is saved at `model_path`, and that copy does the scoring. Later events
+    only set `lapsed`, to judge it by.
     """
-    weeks = checkpointed(_paying_weeks(revenue_events, cutoff))
+    weeks = checkpointed(_paying_weeks(revenue_events, cutoff, training_weeks))
     fit_classifier(weeks.where(F.col("week") < -OUTCOME_WEEKS), list(_FEATURES), "lapsed", model_path)
     scored = with_score(weeks.where("week = -1"), model_path, "risk")
     scores = scored.select(*SUBSCRIPTION, "payments", "lapsed", "risk")
     return Scored(scores, judge(scores, "risk", "lapsed"))
 
 
-def _paying_weeks(revenue_events: DataFrame, cutoff: Instant) -> DataFrame:
+def _paying_weeks(revenue_events: DataFrame, cutoff: Instant, training_weeks: int) -> DataFrame:
     """One row per subscription and recent week with a weekly payment, as things stood at that week's end.
 
     Weeks count from the cutoff, so -1 is the last before it. Older history is lumped into one week, which
     leaves every subscription a few rows for the window, however many events it has.
     """
     cutoff = to_instant(cutoff)
-    older = -(OUTCOME_WEEKS + TRAINING_WEEKS + 1)
+    older = -(OUTCOME_WEEKS + training_weeks + 1)
     events = subscription_events(scan_events(revenue_events, until=cutoff + timedelta(weeks=OUTCOME_WEEKS)), once=False)
     features = [f"{sql} AS {name}" for name, sql in _FEATURES.items()]
     by_week = Window.partitionBy(*SUBSCRIPTION).orderBy("week")

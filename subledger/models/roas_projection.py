@@ -5,7 +5,8 @@ Weekly and monthly plans survive a step by paying again. Few annual plans have c
 survive by keeping auto-renew on, and pay after every fifth step. Each live subscription then adds its latest
 price for every future payment, times the chance of getting there from where it stands.
 
-Future refunds, and people who have installed but not paid yet, are not projected.
+Running trials and installers who have yet to sign up enter at their first step; see `future_payers`. Of all future
+payments, the share that the app has had to refund so far is taken off.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from subledger.clock import Clock
 from subledger.functions.dates import SECONDS_PER_DAY, days_until, local_date
 from subledger.functions.numbers import cents, count_where, percent, total
 from subledger.functions.slices import ALL
+from subledger.models.future_payers import future_payers
 from subledger.operators.ads.returns import COHORT, with_spend
 from subledger.operators.subscriptions.facts import COHORT_DAYS, facts_by_geo
 from subledger.storage.scratch import checkpointed
@@ -46,7 +48,7 @@ END"""
 
 # Walks from the current step up to the horizon, carrying the chance of still being there and the payments so far.
 _SURVIVAL = f"path.survival * rates[least(at, {PLATEAU_STEP})]"
-_EXPECTED_PAYMENTS = f"""if(last_step <= step, 0, aggregate(
+_EXPECTED_PAYMENTS = f"""if(nvl(last_step <= step, true), 0, aggregate(
     sequence(step, last_step - 1),
     struct(1D AS survival, 0D AS payments),
     (path, at) -> struct(
@@ -59,18 +61,27 @@ _EXPECTED_PAYMENTS = f"""if(last_step <= step, 0, aggregate(
 def projected_roas(
     facts: DataFrame, spend: DataFrame, estimates: DataFrame, clock: Clock, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
-    """One row per paying cohort and each of the `horizons`, in days, that it has not passed yet.
+    """One row per cohort with a signup and each of the `horizons`, in days, that it has not passed yet.
 
     `estimates`, from `weekly_proceeds_estimate`, price the weekly renewals that have no weekly price of their own.
     `roas` is what the cohort has returned so far and `projected_roas` what it should by the horizon. Both are
     percentages of its spend, and null without any.
     """
-    groups = checkpointed(_grouped(_progress(facts, clock), clock))
-    expected = f"if(live > 0, (price + unpriced * nvl(weekly_proceeds, 0)) * {_EXPECTED_PAYMENTS}, 0)"
-    by_cadence = {f"expected_{name}": f"cadence = '{name}'" for name in STEP_DAYS}
+    progress = checkpointed(_progress(facts, clock))
+    groups = checkpointed(_grouped(progress, clock))
+    future = future_payers(progress, clock).selectExpr("*", "0 AS step", "0 AS unpriced")
+    refund_shares = groups.where(f"geo = '{ALL}'").groupBy("application_id").agg(
+        F.expr("least(greatest(try_divide(DOUBLE(sum(refunded)), sum(gross)), 0), 1) AS refund_share")
+    )
+    payments = f"INT(kind IN ('trials', 'latecomers') AND start_age <= horizon_days) + {_EXPECTED_PAYMENTS}"
+    expected = f"if(live = 0, 0, (price + unpriced * nvl(weekly_proceeds, 0)) * ({payments}))"
+    by_kind = {f"expected_{name}": f"kind = '{name}'" for name in (*STEP_DAYS, "trials", "latecomers")}
     cohorts = (
         groups.where(F.col("cohort_day") >= clock.day(-COHORT_DAYS))
+        .withColumn("kind", F.col("cadence"))
+        .unionByName(future, allowMissingColumns=True)
         .join(_survival_rates(groups), ["application_id", "cadence"], "left")
+        .join(refund_shares, "application_id", "left")
         .join(estimates.select("application_id", "geo", "weekly_proceeds"), ["application_id", "geo"], "left")
         .withColumn("horizon_days", F.explode(F.lit(list(horizons))))
         .where(F.col("horizon_days") >= days_until("cohort_day", clock.local_today))
@@ -81,9 +92,10 @@ def projected_roas(
             total("subscriptions").alias("payers"),
             total("live").alias("live_subscriptions"),
             cents(total("net")).alias("proceeds"),
-            *(cents(total("expected", condition)).alias(name) for name, condition in by_cadence.items()),
+            *(cents(total("expected", condition)).alias(name) for name, condition in by_kind.items()),
+            cents(total("CAST(expected * refund_share AS DECIMAL(28, 6))")).alias("expected_refunds"),
         )
-        .withColumn("projected_proceeds", F.expr(" + ".join(["proceeds", *by_cadence])))
+        .withColumn("projected_proceeds", F.expr(f"proceeds + greatest({' + '.join(by_kind)} - expected_refunds, 0)"))
     )
     return with_spend(cohorts, spend, clock).withColumns(
         {"roas": percent("proceeds", "spend"), "projected_roas": percent("projected_proceeds", "spend")}
@@ -91,7 +103,7 @@ def projected_roas(
 
 
 def _progress(facts: DataFrame, clock: Clock) -> DataFrame:
-    """Each paying subscription's cadence, the `step` that it has reached, and whether it is still live."""
+    """Add each paying subscription's cadence, the `step` that it has reached, and whether it is still live."""
     days_since_start = {
         "observed_days": days_until("start_day", clock.local_today),
         "paid_days": F.datediff(local_date("last_paid_at", clock.zone), "start_day"),
@@ -99,8 +111,7 @@ def _progress(facts: DataFrame, clock: Clock) -> DataFrame:
     }
     step = "if(cadence = 'annual', nvl(renewing_days, observed_days) DIV step_days, round(paid_days / step_days))"
     return (
-        facts.where("paying")
-        .withColumns(days_since_start)
+        facts.withColumns(days_since_start)
         .selectExpr(
             "*",
             f"{_CADENCE} AS cadence",
@@ -108,7 +119,7 @@ def _progress(facts: DataFrame, clock: Clock) -> DataFrame:
             f"{_by_cadence(STEPS_PER_PAYMENT)} AS steps_per_payment",
             f"INT(greatest({step}, 0)) AS step",
             f"observed_days - paid_days > step_days * steps_per_payment + {OVERDUE_DAYS} AS is_overdue",
-            "if(cadence = 'annual', auto_renew_on, alive) AND NOT is_overdue AS is_live",
+            "paying AND if(cadence = 'annual', auto_renew_on, alive) AND NOT is_overdue AS is_live",
             "if(cadence = 'weekly' AND first_weekly_price IS NULL, NULL, last_price) AS price",
         )
     )
@@ -121,11 +132,11 @@ def _grouped(progress: DataFrame, clock: Clock) -> DataFrame:
         facts_by_geo(progress, clock)
         .groupBy(*COHORT, "cadence", "step_days", "steps_per_payment", start_age, "step")
         .agg(
-            F.count("*").alias("subscriptions"),
+            count_where(f"paying_{ALL}").alias("subscriptions"),
             count_where("is_live").alias("live"),
             count_where("is_live AND price IS NULL").alias("unpriced"),
             total("price", "is_live").alias("price"),
-            total("net").alias("net"),
+            *(total(name).alias(name) for name in ("net", "gross", "refunded")),
         )
     )
 

@@ -16,11 +16,9 @@ from subledger.operators.subscriptions.facts import subscription_facts
 from subledger.plans.ads.queries import read_spend
 from subledger.plans.forecasts import queries
 from subledger.sources.inputs import Inputs
-from tests.builders import CLOCK, at, event, rule, spend_page, trial
+from tests.builders import CLOCK, at, event, refund, rule, spend_page, trial
 from tests.comparing import assert_same_table, values
 
-SUBSCRIPTION = ["application_id", "original_transaction_id"]
-
 
 @pytest.fixture
 def inputs(spark, samples) -> Inputs:
@@ -96,18 +94,28 @@ def test_the_day_90_forecast_sees_only_a_cohorts_first_week(spark, given):
 
 def test_projections_made_in_spring_came_true(spark, inputs, events):
     then = Clock("2024-04-01T12:00")
-    events = events.where("original_transaction_id != '0'")
     past = events.where(F.col("ts") < then.as_of)
     facts, spend = subscription_facts(past, then), read_spend(spark, inputs.folder).checkpoint()
     estimates = weekly_proceeds_estimate(past, inputs.read("apps"), then)
     projection = projected_roas(facts, spend, estimates, then, [90]).where("geo = 'all'")
 
-    same_payers = events.join(facts.where("paying"), SUBSCRIPTION, "left_semi")
-    outcome = roas_cohorts(same_payers, spend, CLOCK, 365).select("application_id", "geo", "cohort_day", "p90")
-    both = projection.join(outcome, ["application_id", "geo", "cohort_day"])
-    expected, earned = both.selectExpr("sum(projected_proceeds - proceeds)", "sum(p90 - proceeds)").first()
-    assert earned > 5000
-    assert float(expected) == pytest.approx(float(earned), rel=0.12)
+    outcome = roas_cohorts(events, spend, CLOCK, 365).select("application_id", "geo", "cohort_day", "p90")
+    both = projection.join(outcome, ["application_id", "geo", "cohort_day"]).checkpoint()
+    for cohorts in (both, both.where("age_days < 14")):
+        expected, earned = cohorts.selectExpr("sum(projected_proceeds - proceeds)", "sum(p90 - proceeds)").first()
+        assert earned > 2000
+        assert float(expected) == pytest.approx(float(earned), rel=0.12)
+
+
+def test_a_cohort_of_trials_is_projected_from_earlier_trials_and_refunds(spark, given):
+    annual = {"product_id": "annual", "expiration_at": at(200)}
+    events = [trial(-100, sub=name, **annual) for name in ("kept", "refunded", "lapsed", "also lapsed")]
+    events += [event("renewal", -97, 40, name, **annual) for name in ("kept", "refunded")]
+    events += [refund(-96, 20, sub="refunded"), trial(-1, sub="running", **annual), trial(-1, sub="quit", **annual)]
+    events.append(event("cancellation", -0.9, sub="quit"))
+    projection = queries.projected_roas(spark, given(revenue_events=events).folder)
+    young = projection.where("geo = 'all' AND age_days = 1 AND horizon_days = 90")
+    assert values(young, "payers", "expected_trials", "expected_refunds", "projected_proceeds") == [(0, 20, 5, 15)]
 
 
 def test_projections_count_the_payments_due_by_each_horizon(spark, given):
@@ -137,3 +145,11 @@ def test_projections_count_the_payments_due_by_each_horizon(spark, given):
 )
 def test_awkward_rows_still_get_sane_figures(spark, awkward_dir, query, holds):
     assert set(values(query(spark, awkward_dir).selectExpr(f"{holds} AS holds"), "holds")) == {True}
+
+
+def test_subscriber_states_move_by_the_observed_weekly_rates(spark, given):
+    events = [event("renewal", "2024-06-20", 5, name) for name in ("stays", "leaves")]
+    events += [event("expiration", "2024-06-30", sub="leaves"), event("expiration", "2024-07-01", sub="stays")]
+    forecast = queries.subscriber_state_forecast(spark, given(revenue_events=events).folder)
+    paying = values(forecast.where("state = 'paying' AND week < 3"), "expected", by="week")
+    assert paying == [1, 0.5, 0.25]
