@@ -7,8 +7,10 @@ from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from subledger.clock import to_instant
-from subledger.jobs import cohort_sync, facts, loads, maintenance, restated
+from subledger.jobs import ad_return, cohort_sync, facts, loads, maintenance, restated, web_mrr
 from subledger.jobs.ingest import IngestReport, ingest_billing_feed, ingest_feeds, ingest_store_feed, ledger_table
 from subledger.models.classifier import Quality
 from subledger.models.renewal_risk import renewal_risk_scores
@@ -27,6 +29,11 @@ from subledger.streaming.runner import Progress
 
 LOADABLE = ("store_feed", "billing_feed", "revenue_events", "app_events")
 
+# The options of the `query` command that are passed on to a named query.
+QUERY_OPTIONS = (
+    "app", "plan", "geo", "users", "lookback", "only_app", "supplier", "spend_path", "spend_only_days", "new_markets"
+)
+
 # Each stream, and the table that it keeps.
 STREAMS = {
     "first-deliveries": (ledger_streams.stream_first_deliveries, ledger_streams.first_delivery_table),
@@ -50,16 +57,15 @@ def run_query(inputs: Inputs, args: Namespace) -> None:
         raise ValueError("a named query reads all its tables from --data")
     query = named_queries()[args.name]
     accepted = inspect.signature(query).parameters
-    options = {name: value for name in ("app", "plan", "geo", "users") if (value := getattr(args, name)) is not None}
+    options = {name: value for name in QUERY_OPTIONS if (value := getattr(args, name)) is not None}
     if refused := sorted(set(options) - set(accepted)):
-        raise ValueError(f"{args.name} does not take --{refused[0]}")
-    if "clock" in accepted:
-        options["clock"] = args.clock
-    result = query(inputs.spark, inputs.folder, **options)
-    if args.out:
-        result.write.save(args.out, args.format, header=True)
-    else:
-        result.show(60, truncate=False)
+        raise ValueError(f"{args.name} does not take {refused[0]}")
+    options |= {name: getattr(args, name) for name in ("clock", "markets") if name in accepted}
+    try:
+        inspect.signature(query).bind(inputs.spark, inputs.folder, **options)
+    except TypeError as error:
+        raise ValueError(f"{args.name}: {error}") from None
+    _deliver(query(inputs.spark, inputs.folder, **options), args)
 
 
 def score(inputs: Inputs, args: Namespace) -> Quality:
@@ -68,7 +74,7 @@ def score(inputs: Inputs, args: Namespace) -> Quality:
     if args.name == "trial-conversion":
         run = trial_conversion_scores(events, args.cutoff, args.clock, args.model)
     else:
-        run = renewal_risk_scores(events, args.cutoff, args.model)
+        run = renewal_risk_scores(events, args.cutoff, args.model, args.training_weeks)
     run.scores.write.parquet(args.out)
     return run.quality
 
@@ -98,7 +104,7 @@ def ingest(inputs: Inputs, args: Namespace) -> IngestReport:
     ledger = _ledger(inputs, args)
     if args.feed == "store":
         return ingest_store_feed(inputs.read_checked("store_feed"), inputs.read("label_rules"), ledger)
-    billing, lookups = inputs.read_checked("billing_feed"), BillingLookups.read(inputs)
+    billing, lookups = inputs.read_checked("billing_feed"), BillingLookups.read(inputs, args.user_keys)
     if args.feed == "billing":
         return ingest_billing_feed(billing, lookups, ledger)
     return ingest_feeds(inputs.read_checked("store_feed"), billing, lookups, ledger)
@@ -108,7 +114,7 @@ def backfill(inputs: Inputs, args: Namespace) -> maintenance.BackfillReport:
     """Import past web payments and refunds from the billing exports."""
     return maintenance.backfill_billing(
         inputs.read("billing_charges"),
-        BillingLookups.read(inputs),
+        BillingLookups.read(inputs, args.user_keys),
         _ledger(inputs, args),
         args.since or default_since(args.clock),
         only_app=args.only_app,
@@ -116,6 +122,13 @@ def backfill(inputs: Inputs, args: Namespace) -> maintenance.BackfillReport:
     )
 
 
+def backfill_store(inputs: Inputs, args: Namespace) -> maintenance.OutageReport:
+    """Import the store transactions whose deliveries were lost, from the lifecycle events."""
+    events, rules = inputs.read("revenue_events"), inputs.read("label_rules")
+    span = {"since": args.since, "until": args.until or args.clock.as_of}
+    return maintenance.backfill_store_outage(events, rules, _ledger(inputs, args), dry_run=args.dry_run, **span)
+
+
 def repair(inputs: Inputs, args: Namespace) -> maintenance.RepairReport:
     """Relabel legacy web rows and remove imported ones, as a new version of the ledger."""
     return maintenance.repair_ledger(inputs.read("label_rules"), _ledger(inputs, args), dry_run=args.dry_run)
@@ -124,7 +137,7 @@ def repair(inputs: Inputs, args: Namespace) -> maintenance.RepairReport:
 def rebuild(inputs: Inputs, args: Namespace) -> dict[str, int]:
     """Merge both feeds and recompute all lifetime spend, as a new version of the ledger."""
     store, billing = inputs.read("store_feed"), inputs.read("billing_feed")
-    commit = maintenance.rebuild_ledger(store, billing, BillingLookups.read(inputs), _ledger(inputs, args))
+    commit = maintenance.rebuild_ledger(store, billing, BillingLookups.read(inputs, args.user_keys), _ledger(inputs, args))
     return {"version": commit.version}
 
 
@@ -133,7 +146,7 @@ def cutover(inputs: Inputs, args: Namespace) -> dict[str, list[str]]:
     stages = maintenance.cut_over_web_billing(
         inputs.read("billing_feed"),
         inputs.read("billing_charges"),
-        BillingLookups.read(inputs),
+        BillingLookups.read(inputs, args.user_keys),
         _ledger(inputs, args),
         args.since or default_since(args.clock),
         args.only_app,
@@ -153,7 +166,14 @@ def activity(inputs: Inputs, args: Namespace) -> list[dict]:
 def sync_spend(inputs: Inputs, args: Namespace) -> restated.SpendSyncReport:
     """Upsert daily ad spend from the landed cost reports."""
     pages, rules, apps = map(inputs.read, ("spend_reports", "label_rules", "apps"))
-    return restated.sync_ad_spend(pages, rules, apps, restated.spend_table(inputs.spark, args.table), args.pulls)
+    table = restated.spend_table(inputs.spark, args.table)
+    return restated.sync_ad_spend(pages, rules, apps, table, args.pulls, args.markets)
+
+
+def refresh_ads(inputs: Inputs, args: Namespace) -> None:
+    """Apply the newly landed cost report pages, and report the return on the stored spend."""
+    spend = restated.spend_table(inputs.spark, args.spend)
+    _deliver(ad_return.refresh_ad_return(inputs.read("spend_reports"), inputs, spend, args.clock, args.markets), args)
 
 
 def sync_mrr(inputs: Inputs, args: Namespace) -> dict[str, int]:
@@ -162,12 +182,24 @@ def sync_mrr(inputs: Inputs, args: Namespace) -> dict[str, int]:
     return {"days_written": restated.sync_portfolio_mrr(inputs.read("app_mrr"), inputs.read("apps"), table)}
 
 
+def sync_web_mrr(inputs: Inputs, args: Namespace) -> web_mrr.WebMrrReport:
+    """Upsert the daily recurring revenue of the stores and the web together."""
+    return web_mrr.sync_web_mrr(inputs, web_mrr.combined_mrr_table(inputs.spark, args.table))
+
+
+def add_markets(inputs: Inputs, args: Namespace) -> cohort_sync.SyncReport:
+    """Backfill the spend of a longer list of markets, and publish the ad reports of every geo."""
+    spend = restated.spend_table(inputs.spark, args.spend)
+    store = cohort_sync.snapshot_table(inputs.spark, args.table)
+    return cohort_sync.roll_out_markets(inputs, spend, store, args.clock, args.markets)
+
+
 def sync_cohorts(inputs: Inputs, args: Namespace) -> cohort_sync.SyncReport:
     """The daily run: refresh ad spend, then publish all cohort reports."""
     apps = {report: [int(app) for app in ids.split(",") if app] for report, ids in args.apps}
     spend = restated.spend_table(inputs.spark, args.spend)
     store = cohort_sync.snapshot_table(inputs.spark, args.table)
-    return cohort_sync.sync_cohorts(inputs, spend, store, args.clock, apps)
+    return cohort_sync.sync_cohorts(inputs, spend, store, args.clock, apps, args.markets)
 
 
 def stream(inputs: Inputs, args: Namespace) -> None:
@@ -183,17 +215,25 @@ def stream(inputs: Inputs, args: Namespace) -> None:
 
 def stream_ledger(inputs: Inputs, args: Namespace) -> None:
     """Append to the ledger as deliveries of both payment feeds land."""
+    inputs, ledger = replace(inputs, files_per_batch=args.files_per_batch), _ledger(inputs, args)
+    max_wait = None if args.max_wait_hours is None else timedelta(hours=args.max_wait_hours)
     progress = Progress(args.checkpoint, args.every)
-    ledger_streams.stream_ledger(inputs, _ledger(inputs, args), progress).awaitTermination()
+    ledger_streams.stream_ledger(inputs, ledger, progress, max_wait, args.user_keys).awaitTermination()
+    if not args.hold:
+        ledger_streams.flush_pending(inputs, ledger, args.user_keys)
 
 
 def stream_activity(inputs: Inputs, args: Namespace) -> None:
-    """Keep each app's newest money movements current as the ledger grows."""
-    rows = _ledger(inputs, args).stream()
-    if not args.no_history:
-        rows = rows.unionByName(inputs.stream("stored_ledger"), allowMissingColumns=True)
-    feed = ledger_streams.activity_feed_table(inputs.spark, args.table)
-    ledger_streams.stream_activity_feed(rows, feed, Progress(args.checkpoint, args.every)).awaitTermination()
+    """Keep each app's newest money movements current as the ledger changes."""
+    feed, progress = ledger_streams.activity_feed_table(inputs.spark, args.table), Progress(args.checkpoint, args.every)
+    ledger_streams.follow_ledger_activity(_ledger(inputs, args), feed, progress).awaitTermination()
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.out:
+        result.write.save(args.out, args.format, header=True)
+    else:
+        result.show(60, truncate=False)
 
 
 def _ledger(inputs: Inputs, args: Namespace) -> Table:

@@ -8,7 +8,9 @@ from datetime import UTC, datetime
 
 from subledger.cli import commands
 from subledger.clock import DEFAULT_ZONE, Clock, to_instant
-from subledger.functions.slices import GEOS, PLANS
+from subledger.functions.slices import MARKETS, PLANS, geos_of
+from subledger.models.renewal_risk import TRAINING_WEEKS
+from subledger.operators.ledger.billing import USER_KEYS
 from subledger.plans.catalog import named_queries
 from subledger.session import build_session
 from subledger.sources.inputs import Inputs
@@ -52,22 +54,36 @@ def build_parser() -> ArgumentParser:
     def ledger_command(name: str, run: Callable, **paths: str) -> ArgumentParser:
         sub = command(name, run, ledger="the ledger table", **paths)
         sub.add_argument("--no-history", action="store_true", help="the ledger started empty, not as stored_ledger")
+        sub.add_argument("--user-keys", nargs="+", choices=USER_KEYS, default=USER_KEYS, help="what names a web user")
+        return sub
+
+    def ad_command(name: str, run: Callable, **paths: str) -> ArgumentParser:
+        sub = command(name, run, **paths)
+        sub.add_argument("--markets", type=_markets, default=MARKETS, metavar="NAME=CODE,...", help="all tracked ones")
         return sub
 
     command("list", commands.list_queries)
 
-    query = command("query", commands.run_query)
+    query = ad_command("query", commands.run_query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--app", type=int, help="one application id")
     query.add_argument("--plan", choices=PLANS)
-    query.add_argument("--geo", choices=GEOS)
+    query.add_argument("--geo", help="all, or a market's code")
     query.add_argument("--users", nargs="+", metavar="ID")
-    query.add_argument("--out", metavar="PATH", help="write the whole result to this new folder")
-    query.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
+    query.add_argument("--lookback", type=int, metavar="DAYS", help="how many install days to cover")
+    query.add_argument("--only-app", metavar="NAME")
+    query.add_argument("--supplier", choices=("app_mrr", "provider_mrr"))
+    query.add_argument("--spend", dest="spend_path", metavar="PATH", help="take ad spend from this table")
+    query.add_argument("--spend-only-days", action="store_const", const=True, help="count days without a buyer")
+    query.add_argument("--new-markets", type=_markets, metavar="NAME=CODE,...")
+    for sub in (query, ad_command("refresh-ads", commands.refresh_ads, spend="the spend table")):
+        sub.add_argument("--out", metavar="PATH", help="write the whole result to this new folder")
+        sub.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
 
     score = command("score", commands.score, model="a new folder for the fitted model", out="a new folder for scores")
     score.add_argument("name", choices=("trial-conversion", "renewal-risk"))
     score.add_argument("--cutoff", type=_instant, required=True, help="learn from the events before this time")
+    score.add_argument("--training-weeks", type=int, default=TRAINING_WEEKS, help="renewal-risk: weeks to learn from")
 
     command("load", commands.load, table="the typed table").add_argument("source", choices=commands.LOADABLE)
     command("merge-facts", commands.merge_facts, events="the lifecycle event table", table="the facts table")
@@ -80,30 +96,37 @@ def build_parser() -> ArgumentParser:
     for sub in (backfill, cutover):
         sub.add_argument("--since", type=_instant, help="import from this time on (default: 180 days back)")
         sub.add_argument("--only-app", metavar="NAME", help="import this app alone, named in any case")
-    for sub in (backfill, repair):
+    outage = ledger_command("backfill-store", commands.backfill_store)
+    outage.add_argument("--since", type=_instant, help="import from this time on (default: from the beginning)")
+    outage.add_argument("--until", type=_instant, help="import up to this time (default: the reporting time)")
+    for sub in (backfill, outage, repair):
         sub.add_argument("--dry-run", action="store_true", help="count, but leave the ledger as it is")
     ledger_command("activity", commands.activity).add_argument(
         "--after", nargs=2, metavar=("RECEIVED_AT", "INGEST_ID"), help="the last row of the page before"
     )
 
-    command("sync-spend", commands.sync_spend, table="the spend table").add_argument(
+    ad_command("sync-spend", commands.sync_spend, table="the spend table").add_argument(
         "--pulls", type=_instant, nargs="+", metavar="TIME", help="the pulls to apply (default: all)"
     )
     command("sync-mrr", commands.sync_mrr, table="the snapshot table")
-    command("sync-cohorts", commands.sync_cohorts, spend="the spend table", table="the snapshot store").add_argument(
+    command("sync-web-mrr", commands.sync_web_mrr, table="the snapshot table")
+    daily_tables = {"spend": "the spend table", "table": "the snapshot store"}
+    ad_command("add-markets", commands.add_markets, **daily_tables)
+    ad_command("sync-cohorts", commands.sync_cohorts, **daily_tables).add_argument(
         "--apps", type=_pair, action="append", default=[], metavar="REPORT=ID,ID", help="limit a report to some apps"
     )
 
     checkpoint = "where the stream keeps its progress"
     stream = command("stream", commands.stream, table="the table to keep current", checkpoint=checkpoint)
     stream.add_argument("name", choices=commands.STREAMS)
-    stream.add_argument("--files-per-batch", type=int, metavar="N")
     stream.add_argument("--remember-days", type=float, metavar="N", help="first-deliveries: forget older keys")
-    for sub in (
-        stream,
-        ledger_command("stream-ledger", commands.stream_ledger, checkpoint=checkpoint),
-        ledger_command("stream-activity", commands.stream_activity, table="the feed", checkpoint=checkpoint),
-    ):
+    live = ledger_command("stream-ledger", commands.stream_ledger, checkpoint=checkpoint)
+    live.add_argument("--max-wait-hours", type=float, metavar="N", help="how long one feed waits for the other")
+    live.add_argument("--hold", action="store_true", help="after catching up, let deliveries go on waiting")
+    for sub in (stream, live):
+        sub.add_argument("--files-per-batch", type=int, metavar="N")
+    activity = ledger_command("stream-activity", commands.stream_activity, table="the feed", checkpoint=checkpoint)
+    for sub in (stream, live, activity):
         sub.add_argument("--every", metavar="INTERVAL", help='keep running, as in "1 minute" (default: catch up, end)')
     return parser
 
@@ -115,6 +138,15 @@ def _instant(text: str) -> datetime:
         raise ArgumentTypeError(str(error)) from None
 
 
+def _markets(text: str) -> dict[str, str]:
+    markets = dict(map(_pair, text.split(",")))
+    try:
+        geos_of(markets)
+    except ValueError as error:
+        raise ArgumentTypeError(str(error)) from None
+    return markets
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

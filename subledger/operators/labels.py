@@ -40,12 +40,14 @@ def with_rule_match(rows: DataFrame, text: Column, rules: DataFrame, rule_set: s
 
 
 def rule_usage(rules: DataFrame, rule_set: str, decisions: DataFrame) -> DataFrame:
-    """Each rule of a set with the rows that it decided, and the earlier rule, if any, that takes its own keyword.
+    """Each rule of a set with the rows that it decided, and the earlier rule, if any, that matches all that it does.
 
     `decisions` has a `rule_id` and a number of `rows`. A rule that decides nothing is stale, or hidden by another.
     """
     listed = rules.where(F.col("rule_set") == rule_set).selectExpr("rule_set", "rule_id AS id", "match_kind", "keyword")
-    probed = with_rule_match(listed, F.col("keyword"), rules, rule_set).selectExpr(
+    # The barest text that a rule matches has a character that is in no keyword wherever the rule allows any text.
+    barest = "if(match_kind = 'contains', char(0), '') || keyword || if(match_kind = 'equals', '', char(0))"
+    probed = with_rule_match(listed, F.expr(barest), rules, rule_set).selectExpr(
         "id AS rule_id", "rule_set", "match_kind", "keyword", "if(rule_id < id, rule_id, NULL) AS outranked_by"
     )
     decided = decisions.groupBy("rule_id").agg(F.sum("rows").alias("rows_decided"))

@@ -1,27 +1,48 @@
-"""What was spent on ads and what came back. `app` and `geo` narrow a report to a single slice."""
+"""What was spent on ads and what came back.
+
+`app` and `geo` narrow a report to a single slice, and `markets` are the countries that get a geo of their own. With
+`spend_path`, a report takes its spend from the table that the spend sync keeps there, and parses no report page.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from subledger.clock import Clock
-from subledger.functions.slices import GEOS, only_slice
+from subledger.clock import Clock, to_instant
+from subledger.functions.slices import MARKETS, Markets, geos_of, only_slice
+from subledger.jobs.ad_return import refresh_ad_return
 from subledger.jobs.restated import spend_table, sync_ad_spend
 from subledger.operators.ads import acquisition, projection_inputs, returns, spend
 from subledger.operators.subscriptions.facts import subscription_facts
-from subledger.plans.catalog import DEFAULT_CLOCK, query
+from subledger.plans.catalog import query
 from subledger.plans.cohorts.queries import read_lifecycle
 from subledger.sources.inputs import Inputs
 from subledger.storage.scratch import scratch_folder
 
 
 @query
-def ad_spend_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_spend_sync(spark: SparkSession, data_dir: str, *, markets: Markets = MARKETS) -> DataFrame:
     """The spend table after all pulls have been upserted: daily spend per app and geo."""
     inputs = Inputs(spark, data_dir)
     table = spend_table(spark, scratch_folder(spark, "ad-spend"))
-    sync_ad_spend(inputs.read("spend_reports"), inputs.read("label_rules"), inputs.read("apps"), table)
+    sync_ad_spend(inputs.read("spend_reports"), inputs.read("label_rules"), inputs.read("apps"), table, None, markets)
     return table.read().drop("source_rows")
 
 
+@query
+def ad_return_refresh(
+    spark: SparkSession, data_dir: str, *, clock: Clock, earlier_runs: Sequence[int] = (-6, 0)
+) -> DataFrame:
+    """What the daily ad run reports now, and reported at the start of some earlier days, on one spend table."""
+    inputs = Inputs(spark, data_dir)
+    table, pages = spend_table(spark, scratch_folder(spark, "ad-spend")), inputs.read("spend_reports")
+    landed = [pages.where(F.col("pulled_at") < to_instant(clock.day(offset))) for offset in earlier_runs]
+    runs = [refresh_ad_return(found, inputs, table, clock) for found in [*landed, pages]]
+    return reduce(DataFrame.union, (run.selectExpr(f"{number} AS run", "*") for number, run in enumerate(runs, 1)))
+
+
 @query
 def unmapped_spend_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app labels in ad cost reports that no rule maps, and whose spend is therefore skipped."""
@@ -29,83 +50,131 @@ def unmapped_spend_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def spend_restatements(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def spend_restatements(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """Every revision of a day's ad spend, which shows how long figures keep moving."""
     return spend.spend_restatements(spend.spend_by_pull(_spend_tallies(spark, data_dir)), clock.zone)
 
 
 @query
 def roas_cohorts(
-    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK, app: int | None = None, geo: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clock: Clock,
+    app: int | None = None,
+    geo: str | None = None,
+    markets: Markets = MARKETS,
+    spend_path: str | None = None,
 ) -> DataFrame:
     """Each install day's ad spend beside the net proceeds that its subscriptions have earned by each age."""
-    return only_slice(_roas(spark, data_dir, clock, app), "geo", geo, GEOS).drop("curve")
+    cohorts = _roas(spark, data_dir, clock, markets, spend_path, app=app)
+    return only_slice(cohorts, "geo", geo, geos_of(markets)).drop("curve")
 
 
 @query
-def roas_rollup(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def roas_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clock: Clock,
+    markets: Markets = MARKETS,
+    spend_path: str | None = None,
+    spend_only_days: bool = False,
+) -> DataFrame:
     """Return on ad spend by day, week and month over the last 30, 60, 90 and 180 days."""
-    return returns.roas_rollup(_roas(spark, data_dir, clock))
+    return returns.roas_rollup(_roas(spark, data_dir, clock, markets, spend_path, barren_days=spend_only_days))
 
 
 @query
-def break_even_age(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def break_even_age(
+    spark: SparkSession, data_dir: str, *, clock: Clock, markets: Markets = MARKETS, spend_path: str | None = None
+) -> DataFrame:
     """The first age at which a day's, week's or month's cohorts had earned back their ad spend."""
-    return returns.break_even_age(_roas(spark, data_dir, clock))
+    return returns.break_even_age(_roas(spark, data_dir, clock, markets, spend_path))
 
 
 @query
-def cohort_revenue_curves(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def cohort_revenue_curves(spark: SparkSession, data_dir: str, *, clock: Clock, markets: Markets = MARKETS) -> DataFrame:
     """The sparse curve of net proceeds by age for every install cohort."""
-    return returns.cohort_revenue_curves(returns.cohort_proceeds_by_age(read_lifecycle(spark, data_dir), clock))
+    by_age = returns.cohort_proceeds_by_age(read_lifecycle(spark, data_dir), clock, geos=geos_of(markets))
+    return returns.cohort_revenue_curves(by_age)
 
 
 @query
-def cohort_proceeds_movement(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def cohort_proceeds_movement(
+    spark: SparkSession, data_dir: str, *, clock: Clock, markets: Markets = MARKETS
+) -> DataFrame:
     """How each install cohort's proceeds moved in the last week, including old cohorts that refunds lowered."""
-    return returns.cohort_proceeds_movement(read_lifecycle(spark, data_dir), clock)
+    return returns.cohort_proceeds_movement(read_lifecycle(spark, data_dir), clock, geos=geos_of(markets))
 
 
 @query
 def proas_cohorts(
-    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK, app: int | None = None, geo: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clock: Clock,
+    app: int | None = None,
+    geo: str | None = None,
+    markets: Markets = MARKETS,
+    spend_path: str | None = None,
 ) -> DataFrame:
     """The inputs for projecting ad return: plan mix, live subscriptions, proceeds and weekly prices per cohort."""
-    facts = subscription_facts(read_lifecycle(spark, data_dir, app), clock)
-    return only_slice(projection_inputs.proas_cohorts(facts, read_spend(spark, data_dir), clock), "geo", geo, GEOS)
+    facts = subscription_facts(read_lifecycle(spark, data_dir, app), clock, geos=geos_of(markets))
+    cohorts = projection_inputs.proas_cohorts(facts, read_spend(spark, data_dir, markets, spend_path), clock)
+    return only_slice(cohorts, "geo", geo, geos_of(markets))
 
 
 @query
-def weekly_proceeds_estimate(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def weekly_proceeds_estimate(
+    spark: SparkSession, data_dir: str, *, clock: Clock, markets: Markets = MARKETS
+) -> DataFrame:
     """The expected net proceeds of one weekly renewal, per app and geo."""
-    inputs = Inputs(spark, data_dir)
-    return projection_inputs.weekly_proceeds_estimate(inputs.read("revenue_events"), inputs.read("apps"), clock)
+    events, apps = map(Inputs(spark, data_dir).read, ("revenue_events", "apps"))
+    return projection_inputs.weekly_proceeds_estimate(events, apps, clock, geos=geos_of(markets))
 
 
 @query
-def roas_proas_reconciliation(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def roas_proas_reconciliation(
+    spark: SparkSession, data_dir: str, *, clock: Clock, markets: Markets = MARKETS
+) -> DataFrame:
     """Whether `roas_cohorts` and `proas_cohorts` agree in dollars, and how many buyers never paid."""
-    facts = subscription_facts(read_lifecycle(spark, data_dir), clock)
+    facts = subscription_facts(read_lifecycle(spark, data_dir), clock, geos=geos_of(markets))
     return projection_inputs.roas_proas_reconciliation(facts, clock)
 
 
 @query
-def acquisition_cost(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def acquisition_cost(spark: SparkSession, data_dir: str, *, clock: Clock, spend_path: str | None = None) -> DataFrame:
     """The daily cost per install and per payer, including days whose spend brought nobody."""
-    inputs = Inputs(spark, data_dir)
+    inputs, spent = Inputs(spark, data_dir), read_spend(spark, data_dir, spend_path=spend_path)
     facts = subscription_facts(inputs.read("revenue_events"), clock)
-    return acquisition.acquisition_cost(inputs.read("app_events"), facts, read_spend(spark, data_dir), clock)
+    return acquisition.acquisition_cost(inputs.read("app_events"), facts, spent, clock)
 
 
-def read_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current spend per app, geo and day, straight from the report pages."""
-    return spend.latest_spend(spend.spend_by_pull(_spend_tallies(spark, data_dir)))
+def read_spend(
+    spark: SparkSession, data_dir: str, markets: Markets = MARKETS, spend_path: str | None = None
+) -> DataFrame:
+    """The current spend per app, geo and day: from the table at `spend_path`, or straight from the report pages."""
+    if spend_path is None:
+        return spend.latest_spend(spend.spend_by_pull(_spend_tallies(spark, data_dir, markets)))
+    if not (table := spend_table(spark, spend_path)).commits():
+        raise ValueError(f"there is no spend table at {spend_path}")
+    return table.read()
 
 
-def _spend_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+def _spend_tallies(spark: SparkSession, data_dir: str, markets: Markets = MARKETS) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return spend.spend_tallies(inputs.read("spend_reports"), inputs.read("label_rules"))
+    return spend.spend_tallies(inputs.read("spend_reports"), inputs.read("label_rules"), markets)
 
 
-def _roas(spark: SparkSession, data_dir: str, clock: Clock, app: int | None = None) -> DataFrame:
-    return returns.roas_cohorts(read_lifecycle(spark, data_dir, app), read_spend(spark, data_dir), clock)
+def _roas(
+    spark: SparkSession,
+    data_dir: str,
+    clock: Clock,
+    markets: Markets,
+    spend_path: str | None,
+    app: int | None = None,
+    barren_days: bool = False,
+) -> DataFrame:
+    events, spent = read_lifecycle(spark, data_dir, app), read_spend(spark, data_dir, markets, spend_path)
+    return returns.roas_cohorts(events, spent, clock, barren_days=barren_days, geos=geos_of(markets))

@@ -10,8 +10,12 @@ WITH decisions(rule_id, decided) AS (
 )
 SELECT rule_id, rule_set, match_kind, keyword,
     (
-        SELECT min(p.rule_id) FROM rule_patterns AS p
-        WHERE p.rule_set = r.rule_set AND p.rule_id < r.rule_id AND regexp_matches(r.keyword, p.pattern)
+        SELECT min(p.rule_id) FROM label_rules AS p SEMI JOIN rule_patterns USING (rule_id)
+        WHERE p.rule_set = r.rule_set AND p.rule_id < r.rule_id AND CASE p.match_kind
+            WHEN 'contains' THEN contains(r.keyword, p.keyword)
+            WHEN 'prefix' THEN r.match_kind <> 'contains' AND starts_with(r.keyword, p.keyword)
+            ELSE r.match_kind = 'equals' AND r.keyword = p.keyword
+        END
     ) AS outranked_by,
     (SELECT coalesce(sum(decided), 0)::BIGINT FROM decisions AS d WHERE d.rule_id = r.rule_id) AS rows_decided
 FROM label_rules AS r

@@ -21,7 +21,7 @@ from subledger.operators.ledger.retries import new_transactions
 from subledger.operators.ledger.schema import stored_transactions
 from subledger.operators.ledger.store import store_app_attribution
 from subledger.operators.subscriptions import quality
-from subledger.plans.catalog import DEFAULT_CLOCK, query
+from subledger.plans.catalog import query
 from subledger.sources.billing_exports import creation_events
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.sources.inputs import Inputs
@@ -41,11 +41,11 @@ def delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_outages(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """When each payment feed fell silent, and which silences were too long to be chance."""
     inputs = Inputs(spark, data_dir)
     store, billing = (inputs.read(f"{feed}_feed").withColumn("feed", F.lit(feed)) for feed in ("store", "billing"))
-    return audits.feed_outages(store.unionByName(billing))
+    return audits.feed_outages(store.unionByName(billing), clock)
 
 
 @query
@@ -75,14 +75,14 @@ def warehouse_ledger_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def revenue_event_quality(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def revenue_event_quality(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """Per app, the defects in lifecycle events that bend the cohort reports."""
     return quality.revenue_event_quality(Inputs(spark, data_dir).read("revenue_events"), clock)
 
 
 @query
 def label_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each label rule decides, and which rules an earlier one outranks."""
+    """How many rows each label rule decides, and which rules can never win against an earlier one."""
     inputs = Inputs(spark, data_dir)
     lookups = BillingLookups.read(inputs)
     rules = lookups.rules

@@ -1,5 +1,6 @@
 """Finding a named query, and the SQL that states what it returns."""
 
+import inspect
 import pkgutil
 import re
 from collections.abc import Callable
@@ -10,30 +11,34 @@ from typing import ParamSpec
 
 from pyspark.sql import DataFrame
 
-from subledger.clock import Clock
 from subledger.functions.numbers import money_as_double
 
-# The reporting time of a query that is given none. It is fixed, so that results can be compared between runs.
-DEFAULT_CLOCK = Clock("2024-07-01T12:00:00Z")
-
 _FOLDER = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _QUERIES: dict[str, Callable[..., DataFrame]] = {}
+_DEFAULT_OPTIONS: dict[str, object] = {}
 
 Options = ParamSpec("Options")
 
 
 def query(build: Callable[Options, DataFrame]) -> Callable[Options, DataFrame]:
     """List a function as a named query, and have it return its amounts as doubles."""
+    accepted = inspect.signature(build).parameters
 
     @wraps(build)
     def run(*args: Options.args, **kwargs: Options.kwargs) -> DataFrame:
-        return money_as_double(build(*args, **kwargs))
+        defaults = {name: value for name, value in _DEFAULT_OPTIONS.items() if name in accepted}
+        return money_as_double(build(*args, **defaults | kwargs))
 
     _QUERIES[build.__name__] = run
     return run
 
 
+def set_default_options(**options: object) -> None:
+    """Give options, such as the `clock`, once for all later calls of the named queries that take them."""
+    _DEFAULT_OPTIONS.update(options)
+
+
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query, by name."""
     for area in pkgutil.iter_modules([str(_FOLDER)]):

@@ -7,14 +7,14 @@ from subledger.functions.lifecycle import SUBSCRIPTION
 from subledger.functions.slices import ALL, PLANS, only_slice
 from subledger.operators.subscriptions import coverage, customers, paywalls, retention, sequences, weekly_cohorts
 from subledger.operators.subscriptions.facts import facts_by_geo, subscription_facts
-from subledger.plans.catalog import DEFAULT_CLOCK, query
+from subledger.plans.catalog import query
 from subledger.sources.events import scan_events
 from subledger.sources.inputs import Inputs
 
 
 @query
 def churn_cohorts(
-    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK, app: int | None = None, plan: str | None = None
+    spark: SparkSession, data_dir: str, *, clock: Clock, app: int | None = None, plan: str | None = None
 ) -> DataFrame:
     """The share of each week's new subscriptions that was lost, and how soon."""
     facts = subscription_facts(read_lifecycle(spark, data_dir, app), clock, totals=False)
@@ -23,7 +23,7 @@ def churn_cohorts(
 
 @query
 def refund_cohorts(
-    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK, app: int | None = None, plan: str | None = None
+    spark: SparkSession, data_dir: str, *, clock: Clock, app: int | None = None, plan: str | None = None
 ) -> DataFrame:
     """The refund rates of each week's new subscriptions, by count and by dollars."""
     facts = subscription_facts(read_lifecycle(spark, data_dir, app), clock)
@@ -32,7 +32,7 @@ def refund_cohorts(
 
 @query
 def retention_cohorts(
-    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK, app: int | None = None, plan: str | None = None
+    spark: SparkSession, data_dir: str, *, clock: Clock, app: int | None = None, plan: str | None = None
 ) -> DataFrame:
     """Paying subscriptions retained at eight milestones, by install day. Plan 'all' lists both plans' rows."""
     facts = subscription_facts(read_lifecycle(spark, data_dir, app), clock, totals=False)
@@ -40,54 +40,54 @@ def retention_cohorts(
 
 
 @query
-def retention_curves(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def retention_curves(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """The percentage retained at each milestone, counting only subscriptions old enough to tell."""
     facts = subscription_facts(read_lifecycle(spark, data_dir), clock, totals=False)
     return retention.retention_curves(facts, clock)
 
 
 @query
-def censored_survival_curve(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def censored_survival_curve(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """The survival curve per app and plan, using young subscriptions for as long as they were observed."""
     facts = subscription_facts(read_lifecycle(spark, data_dir), clock, totals=False)
     return retention.censored_survival_curve(facts, clock)
 
 
 @query
-def subscription_survival(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def subscription_survival(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """The cohort, plan, churn age and billing state of every paying subscription."""
     return retention.subscription_survival(subscription_facts(read_lifecycle(spark, data_dir), clock, totals=False))
 
 
 @query
-def subscription_liveness(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def subscription_liveness(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """Whether each paying subscription is alive or set to renew, with its net proceeds and first weekly price."""
     return retention.subscription_liveness(subscription_facts(read_lifecycle(spark, data_dir), clock))
 
 
 @query
-def install_anchors(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def install_anchors(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """The install cohort and plan of every subscription in each of its geos, and whether it paid there."""
     facts = subscription_facts(read_lifecycle(spark, data_dir), clock, totals=False)
     return facts_by_geo(facts, clock).select(*SUBSCRIPTION, "geo", "cohort_day", "plan", "paying")
 
 
 @query
-def churn_definition_comparison(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def churn_definition_comparison(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """How often the churn, retention and projection reports disagree on whether a subscription is gone."""
     return retention.churn_definition_comparison(subscription_facts(read_lifecycle(spark, data_dir), clock))
 
 
 @query
-def price_tier_retention(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def price_tier_retention(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """Whether dearer weekly plans keep their subscribers longer."""
     return retention.price_tier_retention(subscription_facts(read_lifecycle(spark, data_dir), clock), clock)
 
 
 @query
-def paywall_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def paywall_performance(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """Paywalls compared by trials, payers, failed first charges, refunds and net proceeds per start."""
-    return paywalls.paywall_performance(subscription_facts(read_lifecycle(spark, data_dir), DEFAULT_CLOCK))
+    return paywalls.paywall_performance(subscription_facts(read_lifecycle(spark, data_dir), clock))
 
 
 @query
@@ -103,7 +103,7 @@ def plan_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def active_subscriptions_daily(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def active_subscriptions_daily(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """Each app's subscriptions inside a paid period, with gains and losses, for the last 180 days."""
     inputs = Inputs(spark, data_dir)
     return coverage.active_subscriptions_daily(inputs.read("revenue_events"), inputs.read("apps"), clock)

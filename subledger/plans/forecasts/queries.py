@@ -5,50 +5,55 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from subledger.clock import Clock
+from subledger.functions.slices import MARKETS, Markets, geos_of
 from subledger.models import cohort_forecast, renewal_risk, roas_projection, subscriber_states, trial_conversion
 from subledger.operators.ads.projection_inputs import weekly_proceeds_estimate
 from subledger.operators.subscriptions.facts import subscription_facts
 from subledger.plans.ads.queries import read_spend
-from subledger.plans.catalog import DEFAULT_CLOCK, query
+from subledger.plans.catalog import query
 from subledger.plans.cohorts.queries import read_lifecycle
 from subledger.sources.inputs import Inputs
 from subledger.storage.scratch import scratch_folder
 
 
 @query
-def trial_conversion_model(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def trial_conversion_model(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """The chance of converting, as judged at its start, of every trial since the month before last began."""
     events, model = read_lifecycle(spark, data_dir), scratch_folder(spark, "trial-conversion-model")
     return trial_conversion.trial_conversion_scores(events, _months_back(clock, 2), clock, model).scores
 
 
 @query
-def renewal_risk_model(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def renewal_risk_model(
+    spark: SparkSession, data_dir: str, *, clock: Clock, training_weeks: int = renewal_risk.TRAINING_WEEKS
+) -> DataFrame:
     """Each weekly subscription's risk of lapsing as judged three weeks ago, and whether it then did."""
     events, model = read_lifecycle(spark, data_dir), scratch_folder(spark, "renewal-risk-model")
-    return renewal_risk.renewal_risk_scores(events, clock.day(-21), model).scores
+    return renewal_risk.renewal_risk_scores(events, clock.day(-21), model, training_weeks).scores
 
 
 @query
-def cohort_d90_forecast(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def cohort_d90_forecast(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """The day-90 proceeds of the last five months' install cohorts, forecast from their first week."""
     return cohort_forecast.forecast_day_90(read_lifecycle(spark, data_dir), _months_back(clock, 5), clock).cohorts
 
 
 @query
-def subscriber_state_forecast(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def subscriber_state_forecast(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """Each app's expected unpaid, paying, troubled and ended subscriptions for the next twelve weeks."""
     return subscriber_states.subscriber_state_forecast(read_lifecycle(spark, data_dir), clock)
 
 
 @query
-def projected_roas(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def projected_roas(
+    spark: SparkSession, data_dir: str, *, clock: Clock, markets: Markets = MARKETS, spend_path: str | None = None
+) -> DataFrame:
     """Each install cohort's return on ad spend, projected to 90, 180, 365 and 730 days."""
     inputs = Inputs(spark, data_dir)
     events = inputs.read("revenue_events")
-    estimates = weekly_proceeds_estimate(events, inputs.read("apps"), clock)
-    facts = subscription_facts(events, clock)
-    return roas_projection.projected_roas(facts, read_spend(spark, data_dir), estimates, clock)
+    estimates = weekly_proceeds_estimate(events, inputs.read("apps"), clock, geos=geos_of(markets))
+    facts = subscription_facts(events, clock, geos=geos_of(markets))
+    return roas_projection.projected_roas(facts, read_spend(spark, data_dir, markets, spend_path), estimates, clock)
 
 
 def _months_back(clock: Clock, months: int) -> date:

@@ -6,31 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subledger.clock import Clock
 from subledger.operators.kpis import funnels, lifetime_value, reach, series, trials
-from subledger.plans.catalog import DEFAULT_CLOCK, query
+from subledger.plans.catalog import query
+from subledger.sources.events import scan_events
 from subledger.sources.inputs import Inputs
 
 
 @query
-def trial_outcomes(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def trial_outcomes(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """Every paywall trial of the last 14 days with its status: the rows behind `trial_cohorts`."""
     return trials.trial_outcomes(Inputs(spark, data_dir).read("revenue_events"), clock)
 
 
 @query
-def trial_cohorts(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def trial_cohorts(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """The outcomes of the last 14 days' paywall trials, by start day."""
     return trials.trial_cohorts(Inputs(spark, data_dir).read("revenue_events"), clock)
 
 
 @query
-def install_funnel(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def install_funnel(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """The last seven days' installers, and those who saw a paywall or started a trial on the same day."""
     inputs = Inputs(spark, data_dir)
     return funnels.install_funnel(inputs.read("app_events"), inputs.read("revenue_events"), clock)
 
 
 @query
-def install_to_paid(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def install_to_paid(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """The share of recent installers who went on to pay, for install days at least four days old."""
     inputs = Inputs(spark, data_dir)
     return funnels.install_to_paid(inputs.read("app_events"), inputs.read("revenue_events"), clock)
@@ -38,18 +39,16 @@ def install_to_paid(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAUL
 
 @query
 def kpi_daily_series(
-    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK, app: int | None = None
+    spark: SparkSession, data_dir: str, *, clock: Clock, app: int | None = None, lookback: int = funnels.FUNNEL_DAYS
 ) -> DataFrame:
     """Gapless seven-day series of the six trial, funnel and install-to-paid rates."""
     inputs = Inputs(spark, data_dir)
     behaviour, lifecycle = inputs.read("app_events"), inputs.read("revenue_events")
-    return series.kpi_series(behaviour, lifecycle, inputs.read("apps"), clock, app)
+    return series.kpi_series(behaviour, lifecycle, inputs.read("apps"), clock, app, lookback)
 
 
 @query
-def kpi_headline(
-    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK, app: int | None = None
-) -> DataFrame:
+def kpi_headline(spark: SparkSession, data_dir: str, *, clock: Clock, app: int | None = None) -> DataFrame:
     """Today's and yesterday's six rates, and the counts behind them."""
     inputs = Inputs(spark, data_dir)
     behaviour, lifecycle = inputs.read("app_events"), inputs.read("revenue_events")
@@ -58,9 +57,20 @@ def kpi_headline(
 
 @query
 def install_funnel_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same-day install funnel over the whole history, with approximate distinct users."""
+    """The same-day install funnel over the whole history. Its counts need only be close, but are exact."""
     inputs = Inputs(spark, data_dir)
-    return reach.approximate_install_funnel(inputs.read("app_events"), inputs.read("revenue_events"))
+    return funnels.funnel_history(inputs.read("app_events"), inputs.read("revenue_events"))
+
+
+@query
+def install_conversion_lag(
+    spark: SparkSession, data_dir: str, *, clock: Clock, app: int | None = None, lookback: int | None = None
+) -> DataFrame:
+    """How long installers take to pay, which shows how much `install_to_paid` misses by waiting only four days."""
+    inputs, apps = Inputs(spark, data_dir), None if app is None else [app]
+    behaviour, lifecycle = (scan_events(inputs.read(table), apps=apps) for table in ("app_events", "revenue_events"))
+    lags = funnels.install_conversion_lag(behaviour, lifecycle, clock, lookback)
+    return lags if app is None else lags.where(lags.scope == str(app))
 
 
 @query

@@ -8,7 +8,7 @@ from subledger.operators.ledger import activity, backfill, billing, repair, stor
 from subledger.operators.ledger.billing import BillingLookups
 from subledger.operators.ledger.history import merged_ledger
 from subledger.operators.ledger.schema import stored_transactions
-from subledger.plans.catalog import DEFAULT_CLOCK, query
+from subledger.plans.catalog import query
 from subledger.sources import billing_exports
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.sources.inputs import Inputs
@@ -16,9 +16,6 @@ from subledger.sources.schemas import STORED_LEDGER
 from subledger.storage.scratch import scratch_folder
 from subledger.storage.table import Table
 
-# The web-only app, whose sales the store feed never carried and which must therefore be imported again.
-CUTOVER_APP = "marlowisp chat"
-
 _ROW = [name for name in STORED_LEDGER.names if name not in ("ingest_id", "dedupe_key", "backfilled")]
 _HISTORY = ("recovered_from_billing", "lifetime_spend", "lifetime_payments")
 _PAYMENT = ("price", "currency", "country_code", "purchased_at_ms")
@@ -96,7 +93,7 @@ def billing_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def billing_backfill(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def billing_backfill(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """The rows that importing the last 180 days of the billing exports adds to the ledger."""
     inputs = Inputs(spark, data_dir)
     ledger = scratch_ledger(inputs)
@@ -106,7 +103,7 @@ def billing_backfill(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAU
 
 
 @query
-def backfill_dry_run(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def backfill_dry_run(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """What `billing_backfill` would write and skip, in all and for each app that it could be limited to."""
     inputs = Inputs(spark, data_dir)
     lookups = BillingLookups.read(inputs)
@@ -116,6 +113,17 @@ def backfill_dry_run(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAU
     return backfill.backfill_counts(candidates, lookups.invoices, since)
 
 
+@query
+def store_outage_backfill(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
+    """The rows that the warehouse adds to the ledger, after the store feed, for deliveries that were lost."""
+    inputs = Inputs(spark, data_dir)
+    ledger, rules = scratch_ledger(inputs), inputs.read("label_rules")
+    ingest.ingest_store_feed(inputs.read("store_feed"), rules, ledger)
+    maintenance.backfill_store_outage(inputs.read("revenue_events"), rules, ledger, until=clock.as_of)
+    imported = ledger.read().where("origin = 'warehouse'").selectExpr("ingest_id AS event_id", *_ROW, "backfilled")
+    return imported.drop("price_local", "currency", "store", "environment")
+
+
 @query
 def legacy_ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger with its legacy web rows relabelled and its imported web rows removed."""
@@ -146,9 +154,7 @@ def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def web_billing_cutover(
-    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK, only_app: str = CUTOVER_APP
-) -> DataFrame:
+def web_billing_cutover(spark: SparkSession, data_dir: str, *, clock: Clock, only_app: str | None = None) -> DataFrame:
     """The ledger's web totals after a repair, the live billing feed, and a new import of one app's history."""
     inputs = Inputs(spark, data_dir)
     ledger = scratch_ledger(inputs)
@@ -171,7 +177,7 @@ def activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def daily_revenue(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def daily_revenue(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """Daily sales, refunds and proceeds per app and store, over stored history and both feeds."""
     inputs = Inputs(spark, data_dir)
     stored = stored_transactions(inputs.read("stored_ledger"))

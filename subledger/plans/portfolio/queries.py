@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from subledger.clock import Clock
-from subledger.jobs.cohort_sync import snapshot_table, sync_cohorts
+from subledger.functions.slices import MARKETS, Markets
+from subledger.jobs.cohort_sync import SyncReport, roll_out_markets, snapshot_table, sync_cohorts
 from subledger.jobs.restated import mrr_table, spend_table, sync_portfolio_mrr
-from subledger.operators.mrr import rebuilt, supplied
-from subledger.operators.snapshots import summarize_snapshots
-from subledger.plans.catalog import DEFAULT_CLOCK, query
+from subledger.jobs.web_mrr import combined_mrr_table, sync_web_mrr
+from subledger.operators.mrr import movements, periods, rebuilt, supplied
+from subledger.operators.snapshots import summarize_markets, summarize_snapshots
+from subledger.plans.catalog import query
 from subledger.sources.inputs import Inputs
 from subledger.storage.scratch import scratch_folder
+from subledger.storage.table import Table
 
 
 @query
@@ -18,29 +21,66 @@ def portfolio_mrr_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     table = mrr_table(spark, scratch_folder(spark, "mrr"))
     sync_portfolio_mrr(inputs.read("app_mrr"), inputs.read("apps"), table)
-    return table.read()
+    return table.read().drop("source_rows")
 
 
 @query
-def mrr_freshness(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def mrr_freshness(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
     """How far behind the recurring revenue figures are, for the portfolio and each of its apps."""
     inputs = Inputs(spark, data_dir)
     return supplied.mrr_freshness(inputs.read("app_mrr"), inputs.read("apps"), clock)
 
 
 @query
-def mrr_from_events(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
-    """Each app's daily recurring revenue rebuilt from lifecycle events, and its gap to the supplied figures."""
+def web_mrr_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily snapshots of recurring revenue with the web subscriptions added to the stores'."""
+    table = combined_mrr_table(spark, scratch_folder(spark, "combined-mrr"))
+    sync_web_mrr(Inputs(spark, data_dir), table)
+    return table.read()
+
+
+@query
+def mrr_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recurring payment's monthly value, and when it was active, refunded, in grace, undated or unidentified."""
+    return periods.mrr_periods(Inputs(spark, data_dir).read("revenue_events"))
+
+
+@query
+def mrr_movements(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
+    """Each month's change in an app's rebuilt recurring revenue: new, expansion, contraction, churn, reactivation."""
+    return movements.mrr_movements(periods.mrr_periods(Inputs(spark, data_dir).read("revenue_events")), clock)
+
+
+@query
+def mrr_from_events(spark: SparkSession, data_dir: str, *, clock: Clock, supplier: str = "app_mrr") -> DataFrame:
+    """Each app's daily recurring revenue rebuilt from events, and its gap to `app_mrr` or to `provider_mrr`."""
     inputs = Inputs(spark, data_dir)
-    return rebuilt.mrr_from_events(inputs.read("revenue_events"), inputs.read("app_mrr"), inputs.read("apps"), clock)
+    return rebuilt.mrr_from_events(inputs.read("revenue_events"), inputs.read(supplier), inputs.read("apps"), clock)
 
 
 @query
-def daily_cohort_sync(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def daily_cohort_sync(spark: SparkSession, data_dir: str, *, clock: Clock, markets: Markets = MARKETS) -> DataFrame:
     """A summary of each snapshot that the daily run publishes, read back from its JSON."""
+    spend, store = _scratch_tables(spark)
+    _require_success(sync_cohorts(Inputs(spark, data_dir), spend, store, clock, markets=markets))
+    return summarize_snapshots(store.read())
+
+
+@query
+def market_rollout(
+    spark: SparkSession, data_dir: str, *, clock: Clock, new_markets: Markets, markets: Markets = MARKETS
+) -> DataFrame:
+    """The stored spend and published ad reports of each app and geo, once further markets are tracked."""
+    spend, store = _scratch_tables(spark)
+    _require_success(roll_out_markets(Inputs(spark, data_dir), spend, store, clock, {**markets, **new_markets}))
+    return summarize_markets(store.read(), spend.read())
+
+
+def _scratch_tables(spark: SparkSession) -> tuple[Table, Table]:
     folder = scratch_folder(spark, "cohort-sync")
-    store = snapshot_table(spark, f"{folder}/snapshots")
-    report = sync_cohorts(Inputs(spark, data_dir), spend_table(spark, f"{folder}/spend"), store, clock)
+    return spend_table(spark, f"{folder}/spend"), snapshot_table(spark, f"{folder}/snapshots")
+
+
+def _require_success(report: SyncReport) -> None:
     if report.failures:
-        raise RuntimeError(f"{len(report.failures)} parts of the daily run failed, first {report.failures[0]}")
-    return summarize_snapshots(store.read())
+        raise RuntimeError(f"{len(report.failures)} parts of the run failed, first {report.failures[0]}")

@@ -10,10 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from subledger.clock import to_instant
-from subledger.plans.catalog import DEFAULT_CLOCK as CLOCK
+from subledger.clock import Clock, to_instant
 from subledger.sources.schemas import INPUT_TABLES
 
+# The reporting time of the sample tables.
+CLOCK = Clock("2024-07-01T12:00:00Z")
+
 _ids = count(1)
 
 

@@ -9,9 +9,13 @@ from pyspark.sql import SparkSession
 
 from subledger import build_session
 from subledger.operators.windows import MIN_SLICE_ROWS_SETTING
+from subledger.plans.catalog import set_default_options
 from subledger.sources.inputs import Inputs
 from tests.awkward import awkward_tables
-from tests.builders import write_tables
+from tests.builders import CLOCK, write_tables
+
+# The SQL statements are written for these options.
+set_default_options(clock=CLOCK, only_app="marlowisp chat")
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +23,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, whose code the optimising compiler would only waste time on.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
