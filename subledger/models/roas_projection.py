@@ -69,7 +69,7 @@ def projected_roas(
     """
     progress = checkpointed(_progress(facts, clock))
     groups = checkpointed(_grouped(progress, clock))
-    future = future_payers(progress, clock).selectExpr("*", "0 AS step", "0 AS unpriced")
+    future = future_payers(progress, clock).selectExpr("*", *_step_columns(), "0 AS step", "0 AS unpriced")
     refund_shares = groups.where(f"geo = '{ALL}'").groupBy("application_id").agg(
         F.expr("least(greatest(try_divide(DOUBLE(sum(refunded)), sum(gross)), 0), 1) AS refund_share")
     )
@@ -115,8 +115,7 @@ def _progress(facts: DataFrame, clock: Clock) -> DataFrame:
         .selectExpr(
             "*",
             f"{_CADENCE} AS cadence",
-            f"{_by_cadence(STEP_DAYS)} AS step_days",
-            f"{_by_cadence(STEPS_PER_PAYMENT)} AS steps_per_payment",
+            *_step_columns(),
             f"INT(greatest({step}, 0)) AS step",
             f"observed_days - paid_days > step_days * steps_per_payment + {OVERDUE_DAYS} AS is_overdue",
             "paying AND if(cadence = 'annual', auto_renew_on, alive) AND NOT is_overdue AS is_live",
@@ -168,6 +167,10 @@ def _survival_rates(groups: DataFrame) -> DataFrame:
     )
 
 
+def _step_columns() -> tuple[str, str]:
+    return f"{_by_cadence(STEP_DAYS)} AS step_days", f"{_by_cadence(STEPS_PER_PAYMENT)} AS steps_per_payment"
+
+
 def _by_cadence(values: dict[str, int]) -> str:
     branches = " ".join(f"WHEN '{cadence}' THEN {value}" for cadence, value in values.items())
     return f"CASE cadence {branches} END"
