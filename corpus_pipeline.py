@@ -16,6 +16,9 @@ from subledger.llm.quality import keep_quality
 from subledger.llm.suffixes import remove_repeats
 from subledger.storage.scratch import scratch_folder
 
+# Short enough for a passage of 50 words, even of short ones.
+REPEAT_BYTES = 250
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out each source's boilerplate lines, and drop documents that are short, repetitive or depleted."""
@@ -28,8 +31,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs twice. A document stays even if nothing of it is left."""
-    return _as_documents(remove_repeats(docs))
+    """Cut out every string of `REPEAT_BYTES` that occurs twice. A document stays even if nothing of it is left."""
+    return _as_documents(remove_repeats(docs, REPEAT_BYTES))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
