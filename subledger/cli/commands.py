@@ -137,8 +137,8 @@ def repair(inputs: Inputs, args: Namespace) -> maintenance.RepairReport:
 def rebuild(inputs: Inputs, args: Namespace) -> dict[str, int]:
     """Merge both feeds and recompute all lifetime spend, as a new version of the ledger."""
     store, billing = inputs.read("store_feed"), inputs.read("billing_feed")
-    commit = maintenance.rebuild_ledger(store, billing, BillingLookups.read(inputs, args.user_keys), _ledger(inputs, args))
-    return {"version": commit.version}
+    lookups = BillingLookups.read(inputs, args.user_keys)
+    return {"version": maintenance.rebuild_ledger(store, billing, lookups, _ledger(inputs, args)).version}
 
 
 def cutover(inputs: Inputs, args: Namespace) -> dict[str, list[str]]:

@@ -101,4 +101,5 @@ def _with_country_code(rows: DataFrame, markets: Markets) -> DataFrame:
 
 def _with_app(rows: DataFrame, rules: DataFrame) -> DataFrame:
     matched = with_rule_match(rows, F.lower("app_label"), rules, "spend")
-    return matched.selectExpr("* EXCEPT (rule_result, has_cost)", "rule_result AS application_id", f"{_STATUS} AS status")
+    labelled = matched.selectExpr("*", "rule_result AS application_id", f"{_STATUS} AS status")
+    return labelled.drop("rule_result", "has_cost")
