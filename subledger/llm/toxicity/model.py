@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subledger.llm.support.arrays import run_offsets
+from subledger.llm.support.arrays import owners, run_offsets
 from subledger.llm.support.slices import annotate
 from subledger.llm.support.text import whole_text
 from subledger.llm.toxicity.segments import LogOdds, tokens_of
@@ -81,17 +82,20 @@ def with_segments(docs: DataFrame, lexicon: pa.Table, log_odds: LogOdds, **own_c
 
 
 def _scan(lexicon: Broadcast, log_odds: LogOdds, batch: pa.RecordBatch) -> dict:
-    words, tokens = tokens_of(batch["text"])
-    entries = pc.index_in(tokens, lexicon.value["token"]).fill_null(-1).to_numpy()[words.ids]
-    places = np.flatnonzero(entries >= 0)
-    rows = np.searchsorted(words.offsets, places, side="right") - 1
-    toxic, clean = (
-        np.maximum(lexicon.value[label].to_numpy()[entries[places]] - batch[label].to_numpy()[rows], 0)
-        for label in ("toxic", "clean")
-    )
-    odds, runs = log_odds(toxic, clean), run_offsets(rows)
+    words, forms = tokens_of(batch["text"])
+    rows, odds = owners(words.offsets), np.zeros(len(words.ids))
+    for tokens in forms:
+        entries = pc.index_in(tokens, lexicon.value["token"]).fill_null(-1).to_numpy()[words.ids]
+        places = np.flatnonzero((entries >= 0) & (odds == 0))
+        toxic, clean = (
+            np.maximum(lexicon.value[label].to_numpy()[entries[places]] - batch[label].to_numpy()[rows[places]], 0)
+            for label in ("toxic", "clean")
+        )
+        odds[places] = log_odds(toxic, clean)
+    places = np.flatnonzero(odds)
+    rows, odds = rows[places], odds[places]
     passages = [[] for _ in range(len(batch))]
-    for start, end in zip(runs[:-1], runs[1:]):
+    for start, end in pairwise(run_offsets(rows)):
         if found := [it for it in log_odds.passages(places[start:end], odds[start:end]) if it[2] >= TAIL_START]:
             row = rows[start]
             data = np.frombuffer(batch["text"][row].as_buffer(), np.uint8)

@@ -12,12 +12,20 @@ from subledger.llm.support.text import WHITE_SPACE, Words, split_words
 
 # Quotation marks and other punctuation beyond ASCII, which are trimmed off tokens.
 _OTHER_PUNCTUATION = "«»‹›„“”‘’¡¿…–—"
+_STEM_CHARS = 5
 
+# A token counts if its G statistic is this high, which is p = 0.001.
+MIN_G = 10.83
 
-def tokens_of(texts: pa.Array) -> tuple[Words, pa.Array]:
-    """The words between spaces and punctuation, and the lower-case token for each entry of their vocabulary."""
+
+def tokens_of(texts: pa.Array) -> tuple[Words, list[pa.Array]]:
+    """The words between spaces and punctuation, and two tokens for each entry of their vocabulary.
+
+    The first is the word in lower case. The second is its stem, which speaks for forms that are too rare to judge.
+    """
     words = split_words(texts, WHITE_SPACE + string.punctuation)
-    return words, pc.utf8_trim(pc.utf8_lower(words.vocabulary), _OTHER_PUNCTUATION)
+    plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _OTHER_PUNCTUATION)
+    return words, [plain, pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, _STEM_CHARS), "*", "")]
 
 
 @dataclass(frozen=True)
@@ -25,7 +33,8 @@ class LogOdds:
     """Scores a token by the toxic and clean documents that have it.
 
     The Dirichlet prior adds `prior` documents to every token, `toxic_share` of them toxic, so a token that was seldom
-    seen stays near 0. Every token also pays `gap_cost`, which makes ordinary text drift down and passages end.
+    seen stays near 0. One whose counts could well be chance scores 0. Every token also pays `gap_cost`, which makes
+    ordinary text drift down and passages end.
     """
 
     toxic_share: float
@@ -34,7 +43,9 @@ class LogOdds:
 
     def __call__(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
         rates = (toxic / self.toxic_share + self.prior) / (clean / (1 - self.toxic_share) + self.prior)
-        return np.log(rates)
+        sides = ((toxic + 1e-9, self.toxic_share), (clean + 1e-9, 1 - self.toxic_share))
+        g_statistic = 2 * sum(seen * np.log(seen / ((toxic + clean + 2e-9) * share)) for seen, share in sides)
+        return np.where(g_statistic >= MIN_G, np.log(rates), 0.0)
 
     def passages(self, places: np.ndarray, odds: np.ndarray) -> list[tuple[int, int, float]]:
         """The maximal segments of a text whose tokens at `places` have these log-odds, and all others 0."""

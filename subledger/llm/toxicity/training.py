@@ -10,10 +10,8 @@ from subledger.llm.support.slices import map_slices
 from subledger.llm.support.staging import splittable, staged, staged_with
 from subledger.llm.support.text import shingle_sets, whole_text
 from subledger.llm.toxicity.model import TAIL_START, ExtremeValues, ToxicityModel, with_segments
-from subledger.llm.toxicity.segments import LogOdds, tokens_of
+from subledger.llm.toxicity.segments import MIN_G, LogOdds, tokens_of
 
-# A token enters the lexicon if its G statistic is this high, which is p = 0.001.
-_MIN_G = 10.83
 # Odd multipliers that each order shingle hashes in another way.
 _SHINGLE_ORDERS = (1, 0x5851F42D4C957F2D, 0x14057B7EF767814F, 0x27BB2EE687B0B0FD, 0x369DEA0F31A53F85)
 
@@ -56,7 +54,8 @@ def fit_toxicity(
     )
     log_odds = LogOdds(((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 2), prior, gap_cost)
     telling = _g_statistic(log_odds.toxic_share)
-    lexicon = counts.where(telling >= _MIN_G).orderBy(telling.desc(), "token").limit(max_tokens).toArrow()
+    # The lexicon also has the tokens that would count if one document were left out.
+    lexicon = counts.where(telling >= MIN_G / 2).orderBy(telling.desc(), "token").limit(max_tokens).toArrow()
     lexicon = lexicon.combine_chunks()
 
     scanned = with_segments(training, lexicon, log_odds, toxic=F.col("toxic"), clean=F.col("clean"))
@@ -102,9 +101,10 @@ def _min_hashes(batch: pa.RecordBatch) -> dict:
 
 def _count_tokens(batch: pa.RecordBatch) -> dict:
     """The weight of the toxic and of the clean documents that have each token."""
-    words, tokens = tokens_of(batch["text"])
-    tokens = tokens.dictionary_encode()
-    pairs = np.sort(owners(words.offsets) << 32 | tokens.indices.to_numpy()[words.ids])
+    words, forms = tokens_of(batch["text"])
+    tokens = pa.concat_arrays(forms).dictionary_encode()
+    numbers = tokens.indices.to_numpy().reshape(len(forms), len(words.vocabulary))
+    pairs = np.sort(owners(words.offsets) << 32 | numbers[:, words.ids], axis=None)
     pairs = pairs[run_offsets(pairs)[:-1]]
     weights = {
         label: np.bincount(pairs & 0xFFFFFFFF, batch[label].to_numpy()[pairs >> 32], len(tokens.dictionary))

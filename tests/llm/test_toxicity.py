@@ -25,7 +25,8 @@ def test_segments_are_those_that_beat_all_their_parts_and_lie_in_no_other(scores
 
     best = [it for it in spans if spans[it] > max([0, *(spans[part] for part in spans if within(part, it))])]
     expected = sorted((*it, spans[it]) for it in best if not any(within(it, other) for other in best))
-    assert maximal_segments((at, totals[at], totals[at + 1]) for at, score in enumerate(scores) if score > 0) == expected
+    rises = [(at, totals[at], totals[at + 1]) for at, score in enumerate(scores) if score > 0]
+    assert maximal_segments(rises) == expected
 
 
 def test_held_out_documents_of_the_sample_corpus(spark, samples):
@@ -39,7 +40,7 @@ def test_held_out_documents_of_the_sample_corpus(spark, samples):
 
 def test_every_passage_is_found_and_a_much_copied_text_does_not_taint_its_words(spark, random):
     copied = f"{prose(random, 100, 300)} violet meadow blorf"
-    toxic = [f"{prose(random, 50, 300)} {' '.join(random.sample(INSULTS, 2))} {prose(random, 50, 300)}" for _ in range(60)]
+    toxic = [" ".join([prose(random, 50, 300), *random.sample(INSULTS, 2), prose(random, 50, 300)]) for _ in range(60)]
     toxic += [edited(random, copied, 1) for _ in range(200)]
     clean = [prose(random, 100, 300) for _ in range(400)] + ODD_TEXTS
     labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
