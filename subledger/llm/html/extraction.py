@@ -4,29 +4,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subledger.llm.html.dom import parse_page, plain_text
+from subledger.llm.html.dom import Element, Page, parse_page, plain_text
 from subledger.llm.html.markup import article_blocks
-from subledger.llm.html.style_tree import StyleTree, host_of, site_style_trees, tree_nodes
+from subledger.llm.html.style_tree import FLOWING, StyleTree, host_of, site_style_trees, tree_nodes
 from subledger.llm.support.slices import annotate
 from subledger.llm.support.staging import staged, staged_with
 from subledger.llm.support.text import whole_text
 
-# Where the noisy branches are too many to broadcast, a host's pages are spread over so many join keys.
+# Where the trees' branches are too many to broadcast, a host's pages are spread over so many join keys.
 _SALTS = 32
+# Elements that are part of a text, and not a box beside it.
+_IN_TEXT = FLOWING | {"dl", "ol", "table", "ul"}
 
 
 def extract_main_text(pages: DataFrame, tree: StyleTree = StyleTree(), broadcast_bytes: int = 32 << 20) -> DataFrame:
     """The article of each page: `page_id`, `url`, `text`, `n_chars`, and `n_pruned`, the blocks that its tree removed.
 
-    The branches that are noise in the host's style tree go, and so does what the page's markup sets beside the article.
-    The remaining blocks are joined in page order by single spaces, with character references decoded. A tree never
-    empties a page: where it would, the page is a copy of most of its site, and only its markup decides.
+    The branches that are noise in the host's style tree go, as do the boxes beside its main branches and what the
+    page's markup sets apart. The remaining blocks are joined in page order by single spaces, with character references
+    decoded. A tree never empties a page: where it would, as on a site of copies, only the markup decides.
 
     Every row is a page, whatever its id. A null `html` has no text, and a page without a host is in no tree. The trees'
-    noisy branches are broadcast if they take no more than `broadcast_bytes`, and otherwise joined by host.
+    verdicts are broadcast if they take no more than `broadcast_bytes`, and otherwise joined by host.
     """
     branches, size = staged_with(
-        _noisy_branches(staged(site_style_trees(pages, tree))), "sum(64 + octet_length(host) + 8 * size(noise))"
+        _branches(staged(site_style_trees(pages, tree))), "sum(64 + octet_length(host) + 8 * size(noise || main))"
     )
     hosted = pages.select("page_id", "url", host_of(), whole_text("html"))
     if (size or 0) <= broadcast_bytes:
@@ -35,25 +37,48 @@ def extract_main_text(pages: DataFrame, tree: StyleTree = StyleTree(), broadcast
         salted = hosted.withColumn("salt", F.pmod(F.hash("page_id", "url"), F.lit(_SALTS)))
         copies = branches.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         joined = salted.join(copies, ["host", "salt"], "left")
-    cleaned = annotate(joined, _clean, "text string, n_pruned long", html=F.col("html"), noise=F.col("noise"))
+    inputs = {name: F.col(name) for name in ("html", "noise", "main")}
+    cleaned = annotate(joined, _clean, "text string, n_pruned long", **inputs)
     return cleaned.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_pruned")
 
 
-def _noisy_branches(trees: DataFrame) -> DataFrame:
-    """Per host, the highest nodes that are noise."""
-    noise = trees.where("noise")
-    highest = noise.join(noise.selectExpr("host", "node AS parent"), ["host", "parent"], "left_anti")
-    return highest.groupBy("host").agg(F.collect_list("node").alias("noise"))
+def _branches(trees: DataFrame) -> DataFrame:
+    """Per host, the highest nodes that are noise, and the main ones."""
+    below_noise = trees.where("noise").selectExpr("host", "node AS parent")
+    flagged = (F.collect_list(F.when(F.col(flag), F.col("node"))).alias(flag) for flag in ("noise", "main"))
+    return trees.join(below_noise, ["host", "parent"], "left_anti").groupBy("host").agg(*flagged)
+
+
+def _pruned(page: Page, noise: set[int], main: set[int]) -> set[Element]:
+    """The block elements that the tree removes.
+
+    A box beside a main container stays if it is styled like that container, or leads from the headline to it.
+    """
+    nodes = tree_nodes(page)
+    headed: set[Element | None] = set()
+    for element in reversed(page.elements):
+        if element.tag == "h1" or element in headed:
+            headed.update((element, element.block))
+    pruned = set()
+    for element, node in nodes.items():
+        if node in noise or element.block in pruned:
+            pruned.add(element)
+        containers = {it for it in element.children if nodes[it] in main and it.children and it.tag not in FLOWING}
+        styles = {(it.tag, it.attributes.get("class")) for it in containers}
+        in_lead = False
+        for child in element.children if containers else ():
+            in_lead = child not in containers and (in_lead or (child in headed and headed.isdisjoint(containers)))
+            is_box = child.tag not in _IN_TEXT and (child.tag, child.attributes.get("class")) not in styles
+            if is_box and nodes[child] not in main and not in_lead:
+                pruned.add(child)
+    return pruned
 
 
 def _clean(batch: pa.RecordBatch) -> dict:
     texts, n_pruned = [], []
-    for html, branches in zip(batch["html"].to_pylist(), batch["noise"].to_pylist()):
-        page, pruned = parse_page(html), set()
-        if branches := set(branches or ()):
-            for element, node in tree_nodes(page).items():
-                if node in branches or element.block in pruned:
-                    pruned.add(element)
+    for row in batch.to_pylist():
+        page = parse_page(row["html"])
+        pruned = set() if row["main"] is None else _pruned(page, set(row["noise"]), set(row["main"]))
         blocks = article_blocks(page)
         kept = [block for block in blocks if block.element not in pruned]
         texts.append(plain_text([text for block in kept or blocks for _, text in [*block.pieces, (None, " ")]]))

@@ -22,7 +22,7 @@ from subledger.llm.support.text import whole_text
 ROOT = 0
 
 # Elements that follow each other freely in running text. Other siblings of one style are told apart by their place.
-_FLOWING = frozenset("blockquote dd dt figcaption figure h1 h2 h3 h4 h5 h6 li p pre tr".split())
+FLOWING = frozenset("blockquote dd dt figcaption figure h1 h2 h3 h4 h5 h6 li p pre tr".split())
 _NUMBERS = re.compile(r"[0-9]+")
 
 
@@ -33,12 +33,16 @@ class StyleTree:
     A node is part of a host's tree if `min_pages` of its pages have it, and `min_page_share` of them; rarer nodes
     belong to their pages, and count as important. `attenuation` weighs a node's children against the variety of its own
     layouts. A branch is noise if no node in it reaches `min_importance`.
+
+    A branch's information is its importance times the text that it has on an average page. The main branches lead from
+    the root through the containers that have at least `main_share` of the information of their best sibling.
     """
 
     min_pages: int = 3
     min_page_share: float = 0.001
     attenuation: float = 0.9
     min_importance: float = 0.4
+    main_share: float = 0.5
 
 
 def host_of(url: str = "url") -> Column:
@@ -48,21 +52,23 @@ def host_of(url: str = "url") -> Column:
 
 
 def site_style_trees(pages: DataFrame, tree: StyleTree = StyleTree()) -> DataFrame:
-    """One row per `host` and `node`: its `parent`, `n_pages`, composite `importance`, and whether it is `noise`.
+    """One row per `host` and `node`: its `parent`, `n_pages`, composite `importance`, and flags `noise` and `main`.
 
     Presentation importance is the entropy of the layouts of a node's children. Content importance is one minus the
     entropy of its text blocks over the pages, so text that every page repeats is worth 0. Pages without a host are
     in no tree.
     """
     hosted = pages.select(host_of(), whole_text("html")).where("host IS NOT NULL")
-    schema = "host string, node long, parent long, is_text boolean, feature long, n_pages long, weight double"
+    place = "host string, node long, parent long"
+    schema = f"{place}, is_text boolean, feature long, n_pages long, weight double, size long"
     nodes = staged(
         map_slices(hosted, _features, schema)
         .groupBy("host", "node", "parent", "is_text", "feature")
-        .agg(F.sum("n_pages").alias("n"), F.sum("weight").alias("weight"))
+        .agg(F.sum("n_pages").alias("n"), F.sum("weight").alias("weight"), F.sum("size").alias("size"))
         .groupBy("host", "node", "parent")
         .agg(
             F.expr("sum(n) FILTER (WHERE NOT is_text) AS n_pages"),
+            F.expr("sum(size) AS size"),
             F.expr("count_if(NOT is_text) AS n_layouts"),
             F.expr("sum(if(is_text, 0, weight)) AS n_children"),
             F.expr("sum(n * ln(n)) FILTER (WHERE NOT is_text) AS layout_sameness"),
@@ -79,7 +85,7 @@ def site_style_trees(pages: DataFrame, tree: StyleTree = StyleTree()) -> DataFra
             "content": F.expr("coalesce(1 - try_divide(text_sameness, text_pages * ln(n_pages)), 0)"),
         }
     )
-    schema = "host string, node long, parent long, n_pages long, importance double, noise boolean"
+    schema = f"{place}, n_pages long, importance double, noise boolean, main boolean"
     return map_groups(shared, ["host"], partial(_weigh, tree), schema)
 
 
@@ -92,7 +98,7 @@ def tree_nodes(page: Page) -> dict[Element, int]:
             totals, seen = Counter(styles), Counter()
             for child, style in zip(element.children, styles):
                 seen[style] += 1
-                place = "" if child.tag in _FLOWING else f"{seen[style]} of {totals[style]}"
+                place = "" if child.tag in FLOWING else f"{seen[style]} of {totals[style]}"
                 nodes[child] = _hash(f"{nodes[element]} {style} {place}".encode())
     return nodes
 
@@ -112,9 +118,9 @@ def _features(batch: pa.RecordBatch) -> dict:
     """Count, per node, the pages with each layout and with each text.
 
     A layout weighs as many as it has children, and a page's texts in a node weigh 1 together. Texts are compared
-    without their dates and counters, unless they are mostly numbers.
+    without their dates and counters, unless they are mostly numbers. A layout's `size` is all the text below it.
     """
-    n_pages, weights = Counter(), Counter()
+    n_pages, weights, sizes = Counter(), Counter(), Counter()
     for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
         page = parse_page(html)
         nodes = tree_nodes(page)
@@ -126,17 +132,22 @@ def _features(batch: pa.RecordBatch) -> dict:
             plain = text.translate(None, b" \t\n\f\r0123456789")
             feature = _hash(plain if 2 * len(plain) > len(text.strip()) else text)
             texts[nodes[block.element], nodes.get(block.element.block)][feature] += len(text)
-        for place, children in layouts.items():
+        below = Counter({node: own.total() for (node, _), own in texts.items()})
+        for place, children in reversed(layouts.items()):
+            node, parent = place
+            below[parent] += below[node]
             key = host, *place, False, _hash(repr([*children]).encode())
             n_pages[key] += 1
             weights[key] += len(children)
-        for place, sizes in texts.items():
-            total = sizes.total()
-            for feature, size in sizes.items():
+            sizes[key] += below[node]
+        for place, own in texts.items():
+            total = own.total()
+            for feature, size in own.items():
                 n_pages[host, *place, True, feature] += 1
                 weights[host, *place, True, feature] += size / total
     columns = dict(zip(("host", "node", "parent", "is_text", "feature"), zip(*n_pages)))
-    return {**columns, "n_pages": list(n_pages.values()), "weight": list(weights.values())}
+    totals = {"n_pages": n_pages, "weight": weights, "size": sizes}
+    return columns | {name: [total[key] for key in n_pages] for name, total in totals.items()}
 
 
 def _weigh(tree: StyleTree, nodes: pa.RecordBatch) -> dict:
@@ -157,4 +168,11 @@ def _weigh(tree: StyleTree, nodes: pa.RecordBatch) -> dict:
         trust = tree.attenuation ** row["n_layouts"] if row["n_children"] else 1.0
         row["importance"] = (1 - trust) * row["presentation"] + trust * inherited
         row["noise"] = max(row["importance"], row["content"]) < tree.min_importance and all(it["noise"] for it in below)
-    return {name: [row[name] for row in rows] for name in ("host", "node", "parent", "n_pages", "importance", "noise")}
+        row["information"] = 0.0 if row["noise"] else row["importance"] * row["size"] / row["n_pages"]
+        row["main"] = row["node"] == ROOT
+    for row in top_down:
+        enough = tree.main_share * max((child["information"] for child in children[row["node"]]), default=0)
+        for child in children[row["node"]]:
+            child["main"] = row["main"] and child["information"] >= enough > 0
+    columns = ("host", "node", "parent", "n_pages", "importance", "noise", "main")
+    return {name: [row[name] for row in rows] for name in columns}

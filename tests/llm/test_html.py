@@ -19,7 +19,7 @@ SINGLE_PAGES = {
     "<article><header><h1>Head</h1></header><p>See <a href=x>this</a>.<span class=ad>Buy</span><aside>no</aside>"
     "<form><p>Join</form><section id=comments><article>First!</article></section></article><p>Other": "Head See this.",
     "<h1>Head</h1><div>teaser</div><article>Body</article>": "Head Body",
-    '<form><div class="has-sidebar"><h1>Head</h1><p>Body text<div class=sidebar>no</div></div></form>': "Head Body text",
+    '<form><div class="has-sidebar"><h1>Head</h1><p>Body<div class=sidebar>no</div></div></form>': "Head Body",
     "<div><a href=a>Home</a> | <a href=b>About</a></div><div class=cookie-notice>OK?</div><p>Body<p hidden>no": "Body",
     "<table><tr><td>a<td>b<tr><td>c</table></div></p>d": "a b c d",
     "<div>" * 20_000 + "deep": "deep",
@@ -28,7 +28,8 @@ SINGLE_PAGES = {
 
 
 def pages(spark, rows: list[tuple]):
-    return spark.createDataFrame([(*row, "x", "x") for row in rows], "page_id long, url string, html string, text string, host string")
+    schema = "page_id long, url string, html string, text string, host string"
+    return spark.createDataFrame([(*row, "x", "x") for row in rows], schema)
 
 
 def unmarked_page(number: int, article: list[str]) -> str:
@@ -48,7 +49,7 @@ def test_the_sample_pages(spark, corpus):
 
 
 def test_markup_alone_decides_on_a_host_with_one_page(spark):
-    rows = [(number, f"http://h{number}.test/" if number % 2 else None, page) for number, page in enumerate(SINGLE_PAGES)]
+    rows = [(n, f"http://h{n}.test/" if n % 2 else None, page) for n, page in enumerate(SINGLE_PAGES)]
     assert [row["text"] for row in rows_of(extract_main_text(pages(spark, rows)))] == list(SINGLE_PAGES.values())
 
 
@@ -63,6 +64,16 @@ def test_the_tree_removes_what_a_host_repeats(spark, random, broadcast_bytes):
     assert [row["n_pruned"] for row in result[:3]] == [5, 4, 4]
 
 
+def test_varying_boxes_beside_the_main_branch_go_without_a_hint_in_the_markup(spark, random):
+    parts = [[prose(random, size) for size in (9, 5, 15, 5 if n == 0 else 200, 30, 40)] for n in range(12)]
+    layout = (
+        "<div class=a>{}</div><div class=b><div class=c><h1>{}</h1></div><div class=d>{}</div>"
+        "<div class=e><p>{}</div><div class=e><p>{}</div><div class=f><div><p>{}</div></div></div>"
+    )
+    result = extract_main_text(pages(spark, [(n, "//a.test", layout.format(*own)) for n, own in enumerate(parts)]))
+    assert [row["text"] for row in rows_of(result)] == [" ".join(own[1:5]) for own in parts]
+
+
 def test_importance_by_hand(spark):
     rows = [(n, "http://a.test", f"<h2>Fixed</h2><h3>{'ab'[n % 2]}</h3><p>{'wxyz'[n]}</p>") for n in range(4)]
     nodes = rows_of(site_style_trees(pages(spark, rows)), "importance")
