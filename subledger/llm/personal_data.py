@@ -139,7 +139,8 @@ def redact_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 def _find(min_score: float, batch: pa.RecordBatch) -> dict:
     suspect = pc.match_substring_regex(batch["text"], "[0-9@]").to_pylist()
-    return {"personal_data": [_scan(text.as_py(), min_score) if may else [] for text, may in zip(batch["text"], suspect)]}
+    spans = [_scan(text.as_py(), min_score) if may else [] for text, may in zip(batch["text"], suspect)]
+    return {"personal_data": spans}
 
 
 def _scan(text: str, min_score: float) -> list[tuple[str, int, int, float]]:

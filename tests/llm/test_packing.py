@@ -46,9 +46,11 @@ def test_batches_are_full_and_give_every_token_back(spark, corpus):
 def test_odd_rows_in_any_partitioning(spark):
     rows = [(1, None, "x"), (2, 0, "x"), (3, -4, "x"), (4, 8, "x"), (5, 17, "x"), (None, 2, "x"), *[(6, 2, "x")] * 20]
     lengths = spark.createDataFrame(rows, "doc_id long, n_tokens int, bucket string")
-    first, second = (rows_of(plan_batches(lengths.repartition(n), 8, 2, 16), "batch_id", "slot", "doc_id") for n in (1, 5))
+    plans = (plan_batches(lengths.repartition(n), max_length=8, n_buckets=2, batch_tokens=16) for n in (1, 5))
+    first, second = (rows_of(plan, "batch_id", "slot", "doc_id") for plan in plans)
     assert first == second
     assert Counter((row["padded_length"], row["batch_id"]) for row in first) == {
         (2, 0): 8, (2, 1): 8, (2, 2): 6, (8, 3): 2, (8, 4): 1, (None, None): 3
     }
-    assert sorted((row["token_start"], row["n_tokens"]) for row in first if row["doc_id"] == 5) == [(0, 8), (8, 8), (16, 1)]
+    longest = sorted((row["token_start"], row["n_tokens"]) for row in first if row["doc_id"] == 5)
+    assert longest == [(0, 8), (8, 8), (16, 1)]

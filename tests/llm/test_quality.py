@@ -40,6 +40,7 @@ def test_lines_count_per_host_and_deplete_documents(spark, random):
     assert verdicts == [([0, 3, 4], 68, True)] + [([0, 3, 4], 68, False)] * 5 + [([], 0, True)] * 25
 
     kept = rows_of(keep_quality(docs))
-    assert [row["text"] for row in kept] == [f"{bodies[0]}\n\n{on_null_host[0].splitlines()[-1]}", *at_the_limit, *copies]
+    cleaned = f"{bodies[0]}\n\n{on_null_host[0].splitlines()[-1]}"
+    assert [row["text"] for row in kept] == [cleaned, *at_the_limit, *copies]
     assert {row["removed_lines"] for row in kept} == {"mine"}
     assert keep_quality(docs, QualityRules(max_line_share=1.0)).count() == 31
