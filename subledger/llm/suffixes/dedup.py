@@ -11,12 +11,14 @@ from subledger.llm.suffixes.refinement import bucket_pointers
 from subledger.llm.suffixes.stretches import cut_stretches
 from subledger.llm.support.arrays import run_offsets, to_bytes
 from subledger.llm.support.slices import annotate, map_groups, map_slices
-from subledger.llm.support.staging import staged, staged_with
+from subledger.llm.support.staging import splittable, staged, staged_with
 from subledger.llm.support.text import row_key, whole_text
 
 # The q-grams that choose buckets, as shares of a window. Crowded buckets are dealt again by the next longer ones.
 # The last is the window itself, whose buckets cannot be crowded: equal stretches are sorted only once.
 _GRAM_SHARES = (0.25, 0.9, 1.0)
+# Dealing a bucket again multiplies its text, so it is crowded only if it is this many times a task's usual load.
+_CROWDED_LOADS = 8
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 400, task_bytes: int = 500_000) -> DataFrame:
@@ -37,14 +39,12 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, task_bytes: int = 500_
     found = []
     for share in _GRAM_SHARES:
         stretches = _shared_stretches(pieces, doc, min_bytes, max(1, int(share * min_bytes)))
-        variants = stretches.groupBy("bucket", "digest", "n_bytes").agg(
-            F.count("*").alias("copies"), F.min(F.struct("doc", "origin", "start")).alias("first")
-        )
-        variants = staged(variants)
+        first = F.min(F.struct("doc", "origin", "start")).alias("first")
+        variants = staged(stretches.groupBy("bucket", "digest", "n_bytes").agg(F.count("*").alias("copies"), first))
         copied = stretches.join(variants.where("copies > 1"), "digest", "left_semi")
         found.append(copied.selectExpr("doc", "origin + start AS start", "origin + start + n_bytes AS end"))
 
-        unsettled = _unsettled(pieces, variants, task_bytes if share < 1 else float("inf"))
+        unsettled = _unsettled(pieces, variants, _CROWDED_LOADS * task_bytes if share < 1 else float("inf"))
         unsettled, n_bytes, crowded = staged_with(unsettled, "sum(if(crowded, 0, length(data)))", "bool_or(crowded)")
         batches = unsettled.where("NOT crowded").withColumn(
             "batch", F.pmod(F.xxhash64("bucket"), F.lit(1 + (n_bytes or 0) // task_bytes))
@@ -78,7 +78,7 @@ def _shared_stretches(pieces: DataFrame, doc: str, length: int, gram: int) -> Da
     schema = f"{doc}, origin int, start int, n_bytes int, bucket long, digest binary, periodic boolean"
     stretches = staged(map_slices(pieces, partial(cut_stretches, length, gram), schema))
     shared = stretches.groupBy("bucket").agg(F.expr("count(*) > 1 OR bool_or(periodic) AS shared")).where("shared")
-    return staged(stretches.drop("periodic").join(shared, "bucket", "left_semi"))
+    return staged(stretches.drop("periodic").join(splittable(shared), "bucket", "left_semi"))
 
 
 def _unsettled(pieces: DataFrame, variants: DataFrame, crowded_bytes: float) -> DataFrame:
@@ -89,7 +89,7 @@ def _unsettled(pieces: DataFrame, variants: DataFrame, crowded_bytes: float) ->
         .where("fewest = 1")
     )
     wanted = (
-        variants.join(buckets, "bucket")
+        variants.join(splittable(buckets), "bucket")
         .groupBy("first.doc", "first.origin")
         .agg(F.collect_list(F.struct("first.start", "n_bytes", "bucket", "crowded")).alias("wanted"))
     )

@@ -17,14 +17,11 @@ def bucket_pointers(data: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[
     A pointer is the place in the suffix array where the suffix's bucket begins. Pointers order the suffixes by their
     first `depth` bytes, and are equal exactly if those bytes are.
     """
-    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+    left = np.repeat(offsets[1:].astype(np.int32), np.diff(offsets)) - np.arange(len(data), dtype=np.int32)
     known = min(_FIRST_GRAM, depth)
-    padded, grams = np.append(data, np.zeros(known, np.uint8)), np.zeros(len(data), np.int64)
-    for step in range(known):
-        grams = grams << 8 | padded[step : step + len(data)]
-    pointers = np.zeros(len(data), np.int64)
+    pointers = np.zeros(len(data), np.int32)
     unsorted = np.flatnonzero(left >= known)
-    unsorted = _refine(pointers, unsorted, grams[unsorted], 8 * known)
+    unsorted = _refine(pointers, unsorted, _grams(data, known)[unsorted], 8 * known)
     while known < depth and len(unsorted):
         # The pointer `step` bytes on already stands for `known` bytes, thanks to the updates of the last round.
         step = min(known, depth - known)
@@ -35,9 +32,19 @@ def bucket_pointers(data: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[
     return suffixes, pointers[suffixes]
 
 
+def _grams(data: np.ndarray, length: int) -> np.ndarray:
+    """The first bytes of each suffix as one number."""
+    grams = np.zeros(len(data), np.int64)
+    for step in range(length):
+        grams <<= 8
+        grams[: len(data[step:])] |= data[step:]
+    return grams
+
+
 def _refine(pointers: np.ndarray, suffixes: np.ndarray, keys: np.ndarray, key_bits: int) -> np.ndarray:
     """Sort each bucket by `keys` and point its suffixes at their new buckets. Returns those not yet alone in one."""
-    keys, suffixes = _sorted_together(pointers[suffixes] << key_bits | keys, suffixes, len(pointers).bit_length())
+    keys = pointers[suffixes].astype(np.int64) << key_bits | keys
+    keys, suffixes = _sorted_together(keys, suffixes, len(pointers).bit_length())
     new = run_offsets(keys)
     starts, sizes = new[:-1], np.diff(new)
     parents = keys[starts] >> key_bits
