@@ -34,6 +34,8 @@ _MARKUP = re.compile(
           | [!?/][^>]*+>? )""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# No character has such a number, and Python refuses to read very long ones.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -67,7 +69,8 @@ class Page:
 
 def plain_text(pieces: list[str]) -> str:
     """Join pieces of source text, decode character references, and turn each run of white space into one space."""
-    return " ".join("".join(map(unescape, pieces)).split())
+    decoded = (unescape(_ENDLESS_REFERENCE.sub("\ufffd", piece)) if "&" in piece else piece for piece in pieces)
+    return " ".join("".join(decoded).split())
 
 
 def parse_page(html: str) -> Page:
@@ -97,7 +100,7 @@ class _Builder:
     def text(self, text: str) -> None:
         if self._pieces is not None:
             self._pieces.append((self._current, text))
-        elif text.strip("﻿ \t\n\f\r"):
+        elif text.strip("\ufeff \t\n\f\r"):
             self._pieces = [(self._current, text)]
             self.page.blocks.append(Block(self._block, self._pieces))
 

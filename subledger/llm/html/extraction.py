@@ -1,10 +1,12 @@
 """Cleaning each page with the tree of its host."""
 
+from collections.abc import Iterable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subledger.llm.html.dom import Element, Page, parse_page, plain_text
+from subledger.llm.html.dom import Block, Element, Page, parse_page, plain_text
 from subledger.llm.html.markup import article_blocks
 from subledger.llm.html.style_tree import FLOWING, StyleTree, host_of, site_style_trees, tree_nodes
 from subledger.llm.support.slices import annotate
@@ -49,21 +51,20 @@ def _branches(trees: DataFrame) -> DataFrame:
     return trees.join(below_noise, ["host", "parent"], "left_anti").groupBy("host").agg(*flagged)
 
 
-def _pruned(page: Page, noise: set[int], main: set[int]) -> set[Element]:
+def _pruned(page: Page, article: list[Block], noise: set[int], main: set[int]) -> set[Element]:
     """The block elements that the tree removes.
 
-    A box beside a main container stays if it is styled like that container, or leads from the headline to it.
+    A main container counts only where it holds some of the `article`. A box beside it stays if it is styled alike,
+    or leads from the headline to it.
     """
     nodes = tree_nodes(page)
-    headed: set[Element | None] = set()
-    for element in reversed(page.elements):
-        if element.tag == "h1" or element in headed:
-            headed.update((element, element.block))
+    headed = _with_ancestors(element for element in nodes if element.tag == "h1")
+    worded = {it for it in _with_ancestors(block.element for block in article) if it.children and it.tag not in FLOWING}
     pruned = set()
     for element, node in nodes.items():
         if node in noise or element.block in pruned:
             pruned.add(element)
-        containers = {it for it in element.children if nodes[it] in main and it.children and it.tag not in FLOWING}
+        containers = {it for it in element.children if nodes[it] in main and it in worded}
         styles = {(it.tag, it.attributes.get("class")) for it in containers}
         in_lead = False
         for child in element.children if containers else ():
@@ -74,12 +75,21 @@ def _pruned(page: Page, noise: set[int], main: set[int]) -> set[Element]:
     return pruned
 
 
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.block
+    return found
+
+
 def _clean(batch: pa.RecordBatch) -> dict:
     texts, n_pruned = [], []
     for row in batch.to_pylist():
         page = parse_page(row["html"])
-        pruned = set() if row["main"] is None else _pruned(page, set(row["noise"]), set(row["main"]))
         blocks = article_blocks(page)
+        pruned = set() if row["main"] is None else _pruned(page, blocks, set(row["noise"]), set(row["main"]))
         kept = [block for block in blocks if block.element not in pruned]
         texts.append(plain_text([text for block in kept or blocks for _, text in [*block.pieces, (None, " ")]]))
         n_pruned.append(sum(block.element in pruned for block in page.blocks) if kept else 0)

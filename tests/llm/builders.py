@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-ODD_TEXTS = [None, "", " \t\n", "one", "né星  x\U0001f600", "a\x00b \x1c c", "word " * 30_000, "x" * 200_000]
+ODD_TEXTS = [None, "", " \t\n", "one", "né星 \u00a0x\U0001f600", "a\x00b \x1c c", "word " * 30_000, "x" * 200_000]
 
 
 def documents(spark: SparkSession, texts: Sequence[str | None], ids: Sequence | None = None, **extra) -> DataFrame:

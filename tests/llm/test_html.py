@@ -22,6 +22,7 @@ SINGLE_PAGES = {
     '<form><div class="has-sidebar"><h1>Head</h1><p>Body<div class=sidebar>no</div></div></form>': "Head Body",
     "<div><a href=a>Home</a> | <a href=b>About</a></div><div class=cookie-notice>OK?</div><p>Body<p hidden>no": "Body",
     "<table><tr><td>a<td>b<tr><td>c</table></div></p>d": "a b c d",
+    "&#" + "1" * 5000 + ";": "\ufffd",
     "<div>" * 20_000 + "deep": "deep",
     "<p>" + "long " * 200_000 + "<a " * 50_000: " ".join(["long"] * 200_000),
 }
@@ -55,7 +56,7 @@ def test_markup_alone_decides_on_a_host_with_one_page(spark):
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_the_tree_removes_what_a_host_repeats(spark, random, broadcast_bytes):
-    articles = [[prose(random, 20) for _ in range(random.randint(2, 5))] + ["A line that all share."] for _ in range(20)]
+    articles = [[prose(random, 20) for _ in range(random.randint(2, 5))] + ["All share this."] for _ in range(20)]
     articles += articles[:1] * 10
     rows = [(n, f"https://ann@News.test:80/{n}", unmarked_page(n, article)) for n, article in enumerate(articles)]
     rows += [(50, "http://other.test", "<div>We are moving soon</div>"), *[(None, "copies.test/a", "<p>Same")] * 5]

@@ -14,7 +14,7 @@ def test_the_sample_corpus(spark, corpus):
 
 
 def test_statistics_of_odd_and_random_texts(spark, random):
-    pieces = ["a", "b", "é", "#", "<", " ", " ", "\n", "\r", "\x0b", " ", "\x1c"]
+    pieces = ["a", "b", "é", "#", "<", " ", " ", "\n", "\r", "\x0b", "\u00a0", "\x1c"]
     texts = ODD_TEXTS + ["".join(random.choices(pieces, k=random.randrange(400))) for _ in range(300)]
     half = prose(random, 15)
     texts += [prose(random, 49), prose(random, 50), *(f"{half} {prose(random, n)} {half}" for n in (29, 30))]
