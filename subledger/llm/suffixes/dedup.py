@@ -49,7 +49,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, task_bytes: int = 500_
         batches = unsettled.where("NOT crowded").withColumn(
             "batch", F.pmod(F.xxhash64("bucket"), F.lit(1 + (n_bytes or 0) // task_bytes))
         )
-        found.append(map_groups(batches, ["batch"], partial(_sorted_repeats, min_bytes), f"{doc}, start int, end int"))
+        ranges = map_groups(batches, ["batch"], partial(_sorted_repeats, min_bytes), f"{doc}, start int, end int")
+        found.append(staged(ranges))
         if not crowded:
             break
         pieces = unsettled.where("crowded").select("doc", "origin", "data")
@@ -94,11 +95,10 @@ def _unsettled(pieces: DataFrame, variants: DataFrame, crowded_bytes: float) ->
         .agg(F.collect_list(F.struct("first.start", "n_bytes", "bucket", "crowded")).alias("wanted"))
     )
     return (
-        pieces.repartition("doc", "origin")
-        .distinct()
-        .join(wanted, ["doc", "origin"])
+        pieces.join(wanted, ["doc", "origin"])
         .select("doc", "origin", "data", F.inline("wanted"))
         .selectExpr("bucket", "crowded", "doc", "origin + start AS origin", "substr(data, start + 1, n_bytes) AS data")
+        .distinct()
     )
 
 
