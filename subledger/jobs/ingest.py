@@ -14,6 +14,7 @@ from subledger.operators.ledger.history import with_history
 from subledger.operators.ledger.retries import unrecorded
 from subledger.operators.ledger.schema import LEDGER, stored_transactions
 from subledger.operators.ledger.store import store_transactions
+from subledger.session import side_by_side
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.sources.schemas import DELIVERIES, TEXT, record
 from subledger.storage.scratch import measured
@@ -43,40 +44,43 @@ def unreadable_table(ledger: Table) -> Table:
 
 def ingest_store_feed(deliveries: DataFrame, rules: DataFrame, ledger: Table) -> IngestReport:
     """Append the app-store transactions that the ledger lacks, with recovery flag and lifetime spend."""
-    feed = _read_feed("store", parse_store_feed(deliveries), ledger)
+    feed = _read_feed("store", parse_store_feed(deliveries))
     return _append(_new_store_rows(feed, rules, ledger), [feed], ledger)
 
 
 def ingest_billing_feed(deliveries: DataFrame, lookups: BillingLookups, ledger: Table, tag: str = "") -> IngestReport:
     """Append the web payments and refunds that the ledger lacks, with lifetime spend."""
-    feed = _read_feed("billing", parse_billing_feed(deliveries), ledger)
+    feed = _read_feed("billing", parse_billing_feed(deliveries))
     return _append(_new_billing_rows(feed, lookups, ledger), [feed], ledger, tag)
 
 
 def ingest_feeds(store: DataFrame, billing: DataFrame, lookups: BillingLookups, ledger: Table) -> IngestReport:
     """Ingest both feeds in one commit, so that a row's history includes the other feed's earlier rows."""
-    store_feed = _read_feed("store", parse_store_feed(store), ledger)
-    billing_feed = _read_feed("billing", parse_billing_feed(billing), ledger)
+    store_feed = _read_feed("store", parse_store_feed(store))
+    billing_feed = _read_feed("billing", parse_billing_feed(billing))
     from_store = _new_store_rows(store_feed, lookups.rules, ledger)
     from_billing = _new_billing_rows(billing_feed, lookups, ledger)
     return _append(from_store.unionByName(from_billing), [store_feed, billing_feed], ledger)
 
 
 class _Feed(NamedTuple):
+    name: str
     events: DataFrame
     deliveries: int
     unreadable: int
 
 
-def _read_feed(name: str, parsed: DataFrame, ledger: Table) -> _Feed:
-    """Run the parsing once, and set the unreadable deliveries aside."""
-    feed = _Feed(*measured(parsed, "count(*)", "count_if(NOT valid)"))
-    if feed.unreadable:
-        table = unreadable_table(ledger)
-        rows = feed.events.where("NOT valid").withColumn("feed", F.lit(name))
+def _read_feed(name: str, parsed: DataFrame) -> _Feed:
+    """Run the parsing once."""
+    return _Feed(name, *measured(parsed, "count(*)", "count_if(NOT valid)"))
+
+
+def _set_unreadable_aside(feeds: list[_Feed], ledger: Table) -> None:
+    table = unreadable_table(ledger)
+    for feed in (feed for feed in feeds if feed.unreadable):
+        rows = feed.events.where("NOT valid").withColumn("feed", F.lit(feed.name))
         table.append(not_in(rows, table.read(), ["feed", "ingest_id"]))
-        log.warning("%d of %d %s deliveries are unreadable; see %s", feed.unreadable, feed.deliveries, name, table.path)
-    return feed
+        log.warning("%d %s deliveries are unreadable; see %s", feed.unreadable, feed.name, table.path)
 
 
 def _new_store_rows(feed: _Feed, rules: DataFrame, ledger: Table) -> DataFrame:
@@ -91,7 +95,9 @@ def _new_billing_rows(feed: _Feed, lookups: BillingLookups, ledger: Table) -> Da
 
 
 def _append(new_rows: DataFrame, feeds: list[_Feed], ledger: Table, tag: str = "") -> IngestReport:
-    rows, added = measured(new_rows, "count(*)")
+    (rows, added), _ = side_by_side(
+        ledger.spark, lambda: measured(new_rows, "count(*)"), lambda: _set_unreadable_aside(feeds, ledger)
+    )
     if added:
         ledger.append(with_history(rows, opening_balances(rows, ledger, added), added), tag)
     report = IngestReport(sum(feed.deliveries for feed in feeds), sum(feed.unreadable for feed in feeds), added)
