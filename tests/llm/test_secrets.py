@@ -28,7 +28,8 @@ ASSIGNMENTS = {
 
 
 def test_base_spans_equal_the_plain_patterns(spark, corpus, random, tmp_path):
-    pieces = ["Token", "api_key", "APIKEY", "pa\u017f\u017fword", "toKen", "secret", "AKIA", "ABCD01", "0a1b2c3d" * 2, "é😀"]
+    pieces = ["Token", "api_key", "APIKEY", "pa\u017f\u017fword", "toKen", "secret"]
+    pieces += ["AKIA", "ABCD01", "0a1b2c3d" * 2, "é😀"]
     texts = ["".join(random.choices([*pieces, *"==: \"'\n."], k=30)) for _ in range(3000)]
     texts += ODD_TEXTS + [row["text"] for row in sample_rows(corpus, "documents")]
     documents(spark, texts, secrets="old").write.parquet(f"{tmp_path}/documents.parquet")
