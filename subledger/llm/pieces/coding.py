@@ -25,18 +25,19 @@ from subledger.llm.support.slices import annotate
 from subledger.llm.support.text import whole_text
 
 # The size of the words that a task remembers, counting each entry's overhead.
-_MEMO_BYTES, _ENTRY_BYTES = 96 << 20, 160
+_MEMO_BYTES, _ENTRY_BYTES = 64 << 20, 160
 _LINE_WORDS = 64
 
 
 def encode(docs: DataFrame, model_path: str, verify: bool = False, threads: int = 2) -> DataFrame:
     """Add `token_ids` and `n_tokens` for each `text`, without begin or end marks. A null or empty text has none.
 
-    With `verify`, SentencePiece itself encodes every distinct word too, and the added `parity` tells whether it
-    agreed on all words of the text. Each task encodes on `threads` threads. Rows do not affect each other.
+    With `verify`, the same task also adds `parity`, whether SentencePiece itself encodes every word of the text alike,
+    and `round_trip`, whether the ids decode to the text. Each task works on `threads` threads. Rows do not affect each
+    other, whatever their ids.
     """
     coder = _Coder(docs, model_path, threads, verify)
-    schema = "token_ids array<int>, n_tokens long" + ", parity boolean" * verify
+    schema = "token_ids array<int>, n_tokens long" + ", parity boolean, round_trip boolean" * verify
     return annotate(docs, coder.encode, schema, text=whole_text())
 
 
@@ -118,12 +119,12 @@ class _Coder:
         words, word_offsets = self._words(batch["text"])
         ids, id_offsets = to_bytes(self._encoded.apply(self._encode_words, words))
         offsets = id_offsets[word_offsets] // 4
-        disputed = pc.is_in(words, pa.array(self._disputed, words.type)) if self._disputed else np.zeros(len(words))
-        return {
-            "token_ids": to_lists(ids.view(np.int32), offsets),
-            "n_tokens": np.diff(offsets),
-            "parity": row_sums(np.asarray(disputed, bool), word_offsets) == 0,
-        }
+        columns = {"token_ids": to_lists(ids.view(np.int32), offsets), "n_tokens": np.diff(offsets)}
+        if self._verify:
+            disputed = pc.is_in(words, pa.array(self._disputed, words.type)).to_numpy(zero_copy_only=False)
+            decoded = self.decode(pa.record_batch(columns))["decoded"]
+            columns |= {"parity": row_sums(disputed, word_offsets) == 0, "round_trip": pc.equal(decoded, batch["text"])}
+        return columns
 
     def decode(self, batch: pa.RecordBatch) -> dict:
         lists = batch["token_ids"]

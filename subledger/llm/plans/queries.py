@@ -11,11 +11,10 @@ from subledger.llm.html import extract_main_text
 from subledger.llm.jaccard import jaccard_join
 from subledger.llm.packing import plan_batches
 from subledger.llm.personal_data import BASE_RECOGNISERS, find_personal_data
-from subledger.llm.pieces import count_tokens, decode, default_model_path, encode
+from subledger.llm.pieces import count_tokens, default_model_path, encode
 from subledger.llm.quality import judge_quality
 from subledger.llm.secrets import BASE_KINDS, find_secrets
 from subledger.llm.suffixes import remove_repeats
-from subledger.llm.support.text import whole_text
 from subledger.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -31,10 +30,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Each document's token ids, whether SentencePiece agrees with them, and whether they decode to the text."""
-    model_path = model_path or default_model_path()
-    coded = decode(encode(read_table(spark, folder, "documents"), model_path, verify=True), model_path)
-    round_trip = F.col("decoded") == whole_text()
-    return coded.select("doc_id", "n_tokens", "token_ids", "parity", round_trip.alias("round_trip"))
+    coded = encode(read_table(spark, folder, "documents"), model_path or default_model_path(), verify=True)
+    return coded.select("doc_id", "n_tokens", "token_ids", "parity", "round_trip")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

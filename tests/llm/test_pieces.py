@@ -50,7 +50,7 @@ def test_odd_texts_and_repeated_rows(spark, random):
     texts = [row["text"] or "" for row in rows]
     assert [row["token_ids"] for row in rows] == SentencePieceProcessor(model).encode(texts)
     assert [row["decoded"] for row in rows] == [text.replace("▁", " ") for text in texts]
-    assert all(row["parity"] for row in rows)
+    assert [(row["parity"], row["round_trip"]) for row in rows] == [(True, "▁" not in text) for text in texts]
 
 
 @pytest.mark.parametrize("normaliser", ["identity", "without prefix", "nmt_nfkc"])
