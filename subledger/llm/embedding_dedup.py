@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subledger.llm.support.arrays import codes_of, offsets_of, owners, positions, to_lists
-from subledger.llm.support.links import LINK_SUMMARY, label_groups, summarise_links
+from subledger.llm.support.links import LINK_SUMMARY, clique_links, label_groups, summarise_links
 from subledger.llm.support.slices import annotate, map_groups
 from subledger.llm.support.staging import staged, staged_with
-from subledger.llm.support.tiles import tiled
+from subledger.llm.support.tiles import core_and_rim, tiled
 
 _MATRIX_CELLS = 4_000_000
+# Pivots are kept in single precision, so their length is 1 only to within this.
+_PIVOT_ROUNDING = 1e-6
 _COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -32,7 +34,7 @@ class PivotIndex:
     A vector's signature is its `signature` nearest pivots, nearest first. It is entered in the lists of the first
     `listed` of them. Two vectors in one list are candidates if their signatures share `min_shared` pivots.
 
-    The pivots are a sample of 8 √n of the n distinct vectors, but hold no more than `max_pivot_values` numbers in all.
+    The pivots are a sample of 8 √n of the n distinct vectors, with no more than `max_pivot_values` numbers in all.
     Lists of more than `tile_vectors` are compared in tiles, which changes no result.
     """
 
@@ -49,8 +51,9 @@ def embedding_near_duplicates(
     """Link the `embedding`s of equal `label` that the index finds to have a cosine of `threshold` or more.
 
     Returns one row per `vec_id`: `n_links` (other vectors linked directly), `component_id` (the least id reachable by
-    links) and `kept` (whether it is that least id). Every link is verified in double precision. The index may miss a
-    few, but never one between equal vectors.
+    links) and `kept` (whether it is that least id). The index may miss a few links, but none between equal vectors.
+    Vectors within half the threshold's angle of one pivot are its core, and linked for certain, so a crowd of near
+    copies is counted and not compared. All other links are verified in double precision.
 
     A vector links with nothing if it or its label is null, if it is zero or empty, or if it holds a null or non-finite
     number. Vectors of different lengths do not link. Rows without an id are left out, and of rows that share an id
@@ -81,28 +84,39 @@ def embedding_near_duplicates(
         "max(size(embedding))",
     )
     pivots = vectors.sparkSession.sparkContext.broadcast(_pivots(classes, n_classes or 0, width or 1, threshold, index))
-    signed = staged(
-        annotate(
-            classes.drop("content", "proof"),
-            partial(_signatures, pivots, index.signature),
-            "signature array<int>",
-            embedding=F.col("embedding"),
-        )
+    sign = partial(_signatures, pivots, index.signature, threshold)
+    signed = staged(annotate(classes, sign, "signature array<int>, core int", embedding=F.col("embedding")))
+    signed = signed.selectExpr("node", "copies", "label", "size(embedding) AS length", "core", "signature", "embedding")
+    links = _search_lists(signed, threshold, index).union(
+        clique_links(signed.where("core >= 0"), ["label", "length", "core"])
     )
-    postings = signed.selectExpr(
-        "*",
-        f"explode(slice(signature, 1, {index.listed})) AS pivot",
-        "size(embedding) AS length",
-        "true AS asks",
-        "true AS answers",
-    )
-    lists = ["label", "length", "pivot"]
-    tiles = tiled(postings, lists, F.lit(1), index.tile_vectors)
-    links = map_groups(tiles, [*lists, "tile"], partial(_search_tile, threshold, index), LINK_SUMMARY)
     members = rows.join(classes.drop("label", "embedding"), ["content", "proof"], "left")
     return label_groups(members, links, "vec_id").select("vec_id", "n_links", "component_id", "kept")
 
 
+def _search_lists(signed: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """Lay out the inverted lists in tiles by ids alone, and only then send the vectors there."""
+    lists = ["label", "length", "pivot"]
+    pivot = F.explode(F.slice("signature", 1, index.listed)).alias("pivot")
+    postings = signed.select("node", "core", "label", "length", pivot)
+    crowds = (
+        postings.where("core >= 0")
+        .groupBy(*lists, "core")
+        .count()
+        .where(2 * F.col("count") > index.tile_vectors)
+        .groupBy(*lists)
+        .agg(F.max_by("core", F.struct("count", "core")).alias("crowd"))
+    )
+    parts = core_and_rim(postings.join(staged(crowds), lists, "left"), "core <=> crowd")
+    places = (
+        tiled(parts, [*lists, "part"], F.lit(1), index.tile_vectors)
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("pivot", "part", "tile", "asks", "answers")).alias("places"))
+    )
+    tiles = signed.join(places, "node").select(*signed.columns, F.inline("places"))
+    return map_groups(tiles, [*lists, "part", "tile"], partial(_search_tile, threshold, index), LINK_SUMMARY)
+
+
 def _pivots(classes: DataFrame, n_classes: int, width: int, threshold: float, index: PivotIndex) -> np.ndarray:
     """A sample of the vectors, thinned out: many pivots within one group of duplicates would tear the group apart."""
     n_pivots = max(1, min(8 * isqrt(n_classes), index.max_pivot_values // width))
@@ -127,16 +141,22 @@ def _directions(embeddings: pa.Array, width: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _signatures(pivots: Broadcast, length: int, batch: pa.RecordBatch) -> dict:
+def _signatures(pivots: Broadcast, length: int, threshold: float, batch: pa.RecordBatch) -> dict:
+    """Each vector's nearest pivots, and the one in whose `core` it lies, or -1."""
     n_pivots, width = pivots.value.shape
     length, step = min(length, n_pivots), max(1, _MATRIX_CELLS // max(n_pivots, width))
-    signatures = []
+    signatures, cores = [], []
     for start in range(0, len(batch), step):
-        distances = -_directions(batch["embedding"].slice(start, step), width).astype(np.float32) @ pivots.value.T
+        directions = _directions(batch["embedding"].slice(start, step), width)
+        distances = -directions.astype(np.float32) @ pivots.value.T
         nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
         order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
         signatures.append(np.take_along_axis(nearest, order, axis=1).astype(np.int32))
-    return {"signature": to_lists(np.concatenate(signatures).ravel(), np.arange(len(batch) + 1) * length)}
+        first = signatures[-1][:, 0]
+        is_core = (directions * pivots.value[first]).sum(axis=1) >= cos(acos(threshold) / 2) + _PIVOT_ROUNDING
+        cores.append(np.where(is_core, first, -1))
+    offsets = np.arange(len(batch) + 1) * length
+    return {"signature": to_lists(np.concatenate(signatures).ravel(), offsets), "core": np.concatenate(cores)}
 
 
 def _search_tile(threshold: float, index: PivotIndex, tile: pa.RecordBatch) -> dict:
@@ -153,6 +173,8 @@ def _search_tile(threshold: float, index: PivotIndex, tile: pa.RecordBatch) -> d
     in_earlier_list = (signatures < tile["pivot"][0].as_py()) & (np.arange(signatures.shape[1]) < index.listed)
     candidates = n_shared(np.ones(signatures.shape)) >= min(index.min_shared, signatures.shape[1])
     candidates &= (askers[:, None] != answerers) & (n_shared(in_earlier_list) == 0)
+    cores = tile["core"].to_numpy()
+    candidates &= (cores[askers, None] != cores[answerers]) | (cores[answerers] < 0)
 
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
     askers, answerers, candidates = askers[rows], answerers[columns], candidates[rows][:, columns]

@@ -22,6 +22,13 @@ def summarise_links(tile: pa.RecordBatch, askers: np.ndarray, answerers: np.ndar
     return {"node": nodes[linked], "n_links": counts[linked], "root": least[parts][linked]}
 
 
+def clique_links(members: DataFrame, keys: list[str]) -> DataFrame:
+    """The link summaries of groups whose members are known to be all linked. Counting them is enough."""
+    members = members.select(*keys, "node", "copies")
+    totals = members.groupBy(*keys).agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    return members.join(splittable(totals), keys).selectExpr("node", "total - copies AS n_links", "root")
+
+
 def label_groups(members: DataFrame, summaries: DataFrame, id_column: str) -> DataFrame:
     """Add `n_links`, `component_id` and `kept` to the members.
 

@@ -27,3 +27,12 @@ def tiled(members: DataFrame, keys: list[str], load: Column, capacity: int) -> D
         .withColumn("answers", F.expr(f"answers AND tile % width = {column}"))
         .drop("height", "width")
     )
+
+
+def core_and_rim(members: DataFrame, is_core: str, asks: str = "true") -> DataFrame:
+    """Make two `part`s of each group, ready to be `tiled`, so that the members of its core never meet each other.
+
+    In part -1 the core asks the rim, and in part -2 the rim asks everyone. Both arguments are SQL conditions.
+    """
+    sides = f"-1L, {is_core}, NOT ({is_core}), -2L, ({asks}) AND NOT ({is_core}), true"
+    return members.selectExpr("*", f"stack(2, {sides}) AS (part, asks, answers)")

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from subledger.llm.embedding_dedup import PivotIndex, embedding_near_duplicates
 from subledger.llm.plans.queries import near_duplicate_embeddings
@@ -41,9 +42,10 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert all(result[2000 + pair] == (2000 + pair, 0) for pair in range(1000, 2000))
 
 
-def test_a_group_of_half_the_rows_is_counted_in_tiles(spark):
+@pytest.mark.parametrize("loosest", [0.94, 0.975])
+def test_a_group_of_half_the_rows_is_counted_in_tiles(spark, loosest):
     random = np.random.default_rng(2)
-    crowd = turned(np.tile(random.normal(size=32), (300, 1)), random.uniform(0.94, 1, 300), random)
+    crowd = turned(np.tile(random.normal(size=32), (300, 1)), random.uniform(loosest, 1, 300), random)
     vectors, labels = np.vstack([random.normal(size=(300, 32)), crowd, crowd[:50]]), random.integers(2, size=650)
     expected = groups(list(range(650)), cosine_links(vectors, labels))
     result = found(embedding_near_duplicates(table(spark, vectors, labels), index=PivotIndex(tile_vectors=40)))
@@ -55,7 +57,8 @@ def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, -inf]] * 2 + [[1.0, 1.0, 0.0], [-1.0, -1.0]]
     rows = [(number, vector, 0, "x") for number, vector in enumerate(alone)]
     rows += [(20, [1.0, 1.0], None, "x"), (21, [1.0, 1.0], None, "x"), (22, [1.0, 1.0], 1, "x")]
-    rows += [(number, [size, size], 0, "x") for number, size in [(-1, 1e200), (31, 1e-200), (32, 1.0), (32, 1.0), (None, 1.0)]]
+    parallel = [(-1, 1e200), (31, 1e-200), (32, 1.0), (32, 1.0), (None, 1.0)]
+    rows += [(number, [size, size], 0, "x") for number, size in parallel]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, node string")
     expected = {number: (number, 0) for number in [*range(14), 20, 21, 22]} | dict.fromkeys([-1, 31, 32], (-1, 2))
     assert found(embedding_near_duplicates(vectors)) == expected
