@@ -88,8 +88,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """One of the corpus tables. If it has several splits, but fewer than there are cores, it is dealt out anew."""
+    rows, cores = spark.read.parquet(f"{folder}/{name}.parquet"), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 1 < rows.rdd.getNumPartitions() < cores else rows
 
 
 def equivalent_sql(name: str) -> str:
