@@ -38,7 +38,7 @@ def jaccard_join(
         .agg(F.min(F.struct("fingerprint", "n_shingles")).alias("chosen"), F.count("*").alias("n_rows"))
         .select("doc_id", "chosen.*", "n_rows")
     )
-    classes = (
+    classes = staged(
         members.where("n_shingles > 0")
         .groupBy("fingerprint")
         .agg(

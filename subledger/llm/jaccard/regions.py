@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.llm.jaccard.space import N_PIVOTS, USEFUL_SPLIT, Space, similar_pairs, voronoi
-from subledger.llm.support.links import LINK_SUMMARY, summarise_links
+from subledger.llm.support.links import LINK_SUMMARY, clique_links, summarise_links
 from subledger.llm.support.slices import map_groups
-from subledger.llm.support.staging import staged, staged_with
-from subledger.llm.support.tiles import tiled
+from subledger.llm.support.staging import splittable, staged, staged_with
+from subledger.llm.support.tiles import core_and_rim, tiled
 
 # A member counts as so many shingles at least, which bounds the number of pairs in a tile.
 _LEAST_LOAD = 500
+# In a region that no pivots can split, the triangle inequality over the centre proves these to be all linked.
+_IS_CORE = "central AND inner AND size(earlier) = 0"
 _TILE_COLUMNS = ("region", "tile", "node", "copies", "size", "shingles", "earlier", "asks", "answers")
 
 
@@ -34,15 +36,16 @@ def join_regions(sets: DataFrame, similarity: Fraction, task_shingles: int) -> D
     sets = sets.select("node", "copies", "shingles")
     while True:
         chunks = members.groupBy("region").agg(F.ceil(F.sum(load(F.col("size"))) / task_shingles).alias("n_chunks"))
-        members, crowded = staged_with(members.join(chunks, "region"), "bool_or(n_chunks > 1)")
+        members, crowded = staged_with(members.join(splittable(chunks), "region"), "bool_or(n_chunks > 1)")
         small.append(members.where("n_chunks = 1"))
         if not crowded:
             break
         surveyed = staged(_survey(members.where("n_chunks > 1"), sets, similarity))
         cells = staged(_useful_cells(surveyed))
-        balls = _core_and_rim(surveyed.join(cells, "region", "left_anti"))
-        tiles.append(tiled(balls, ["region"], load(F.length("shingles") / 8), task_shingles))
-        certain.append(_core_links(balls))
+        balls = surveyed.join(cells, "region", "left_anti")
+        certain.append(clique_links(balls.where(_IS_CORE), ["region"]))
+        parts = core_and_rim(balls, _IS_CORE, "inner").withColumn("region", F.array_append("region", F.col("part")))
+        tiles.append(tiled(parts, ["region"], load(F.length("shingles") / 8), task_shingles))
         members = _split(surveyed, cells)
 
     whole = reduce(DataFrame.union, small).join(sets, "node")
@@ -60,7 +63,7 @@ def _first_regions(sets: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) > 1 AND (min(place) = 0 OR min(seeds[0]) < max(seeds[0])) AS needed"))
         .where("needed")
     )
-    return members.join(needed, "seed", "left_semi").selectExpr(
+    return members.join(splittable(needed), "seed", "left_semi").selectExpr(
         "array(seed) AS region", "node", "size", "slice(seeds, 1, place) AS earlier", "true AS inner"
     )
 
@@ -136,22 +139,6 @@ def _split(surveyed: DataFrame, cells: DataFrame) -> DataFrame:
     return members.selectExpr("array_append(region, cell) AS region", "node", "size", "earlier", "inner")
 
 
-def _core_and_rim(balls: DataFrame) -> DataFrame:
-    """Make two of each region that no pivots can split: its core asks only the rim, and its rim asks everyone."""
-    return (
-        balls.withColumn("core", F.expr("central AND inner AND size(earlier) = 0"))
-        .selectExpr("*", "stack(2, -1L, core, NOT core, -2L, inner AND NOT core, true) AS (part, asks, answers)")
-        .withColumn("region", F.array_append("region", F.col("part")))
-    )
-
-
-def _core_links(balls: DataFrame) -> DataFrame:
-    """By the triangle inequality over the centre, the members of a core are all linked; counting them is enough."""
-    cores = balls.where("core AND asks").select("region", "node", "copies")
-    totals = cores.groupBy("region").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
-    return cores.join(totals, "region").selectExpr("node", "total - copies AS n_links", "root")
-
-
 def _join_tile(similarity: Fraction, tile: pa.RecordBatch) -> dict:
     sizes = tile["size"].to_numpy()
     earlier_seeds = Space(tile["earlier"].to_numpy(zero_copy_only=False), sizes)
