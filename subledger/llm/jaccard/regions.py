@@ -40,13 +40,13 @@ def join_regions(sets: DataFrame, similarity: Fraction, task_shingles: int) -> D
         small.append(members.where("n_chunks = 1"))
         if not crowded:
             break
-        surveyed = staged(_survey(members.where("n_chunks > 1"), sets, similarity))
-        cells = staged(_useful_cells(surveyed))
-        balls = surveyed.join(cells, "region", "left_anti")
+        located = staged(_locate(members.where("n_chunks > 1"), sets, similarity))
+        cells = staged(_useful_cells(located))
+        balls = located.join(cells, "region", "left_anti")
         certain.append(clique_links(balls.where(_IS_CORE), ["region"]))
         parts = core_and_rim(balls, _IS_CORE, "inner").withColumn("region", F.array_append("region", F.col("part")))
         tiles.append(tiled(parts, ["region"], load(F.length("shingles") / 8), task_shingles))
-        members = _split(surveyed, cells)
+        members = _split(located, cells)
 
     whole = reduce(DataFrame.union, small).join(sets, "node")
     tiles.append(whole.withColumns({"tile": F.lit(0), "asks": F.col("inner"), "answers": F.lit(True)}))
@@ -68,7 +68,7 @@ def _first_regions(sets: DataFrame) -> DataFrame:
     )
 
 
-def _survey(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _locate(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Measure each member against its region's pivots, which are copied to every chunk of the region."""
     draw = F.xxhash64("region", "node")
     pivots = (
@@ -81,13 +81,13 @@ def _survey(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
     return map_groups(
         chunks.unionByName(pivots, allowMissingColumns=True).join(sets, "node"),
         ["region", "chunk"],
-        partial(_survey_chunk, similarity),
+        partial(_locate_chunk, similarity),
         "region array<long>, node long, copies long, size long, earlier array<long>, inner boolean, "
         "home long, cells array<long>, central boolean, shingles binary",
     )
 
 
-def _survey_chunk(similarity: Fraction, chunk: pa.RecordBatch) -> dict:
+def _locate_chunk(similarity: Fraction, chunk: pa.RecordBatch) -> dict:
     """Each member's cells, and its difference from the centre: the shingles that most of the pivots have."""
     chunk = chunk.sort_by("node")
     is_pivot = chunk["inner"].is_null().to_numpy(zero_copy_only=False)
@@ -110,14 +110,14 @@ def _survey_chunk(similarity: Fraction, chunk: pa.RecordBatch) -> dict:
     }
 
 
-def _in_cells(surveyed: DataFrame) -> DataFrame:
-    return surveyed.withColumn("cell", F.explode("cells")).withColumn("inner", F.expr("inner AND cell = home"))
+def _in_cells(located: DataFrame) -> DataFrame:
+    return located.withColumn("cell", F.explode("cells")).withColumn("inner", F.expr("inner AND cell = home"))
 
 
-def _useful_cells(surveyed: DataFrame) -> DataFrame:
+def _useful_cells(located: DataFrame) -> DataFrame:
     """The cells with inner members, of the regions whose split saves enough comparisons."""
     return (
-        _in_cells(surveyed)
+        _in_cells(located)
         .groupBy("region", "cell")
         .agg(
             F.expr("double(count_if(inner)) AS n_inner"),
@@ -134,8 +134,8 @@ def _useful_cells(surveyed: DataFrame) -> DataFrame:
     )
 
 
-def _split(surveyed: DataFrame, cells: DataFrame) -> DataFrame:
-    members = _in_cells(surveyed).join(cells, ["region", "cell"])
+def _split(located: DataFrame, cells: DataFrame) -> DataFrame:
+    members = _in_cells(located).join(cells, ["region", "cell"])
     return members.selectExpr("array_append(region, cell) AS region", "node", "size", "earlier", "inner")
 
 
