@@ -34,7 +34,7 @@ class PivotIndex:
     A vector's signature is its `signature` nearest pivots, nearest first. It is entered in the lists of the first
     `listed` of them. Two vectors in one list are candidates if their signatures share `min_shared` pivots.
 
-    The pivots are a sample of 8 √n of the n distinct vectors, with no more than `max_pivot_values` numbers in all.
+    The pivots are a sample of 2 √n of the n distinct vectors, with no more than `max_pivot_values` numbers in all.
     Lists of more than `tile_vectors` are compared in tiles, which changes no result.
     """
 
@@ -109,7 +109,7 @@ def _search_lists(signed: DataFrame, threshold: float, index: PivotIndex) -> Dat
     )
     parts = core_and_rim(postings.join(staged(crowds), lists, "left"), "core <=> crowd")
     places = (
-        tiled(parts, [*lists, "part"], F.lit(1), index.tile_vectors)
+        tiled(parts.where("asks OR crowd IS NOT NULL"), [*lists, "part"], F.lit(1), index.tile_vectors)
         .groupBy("node")
         .agg(F.collect_list(F.struct("pivot", "part", "tile", "asks", "answers")).alias("places"))
     )
@@ -119,7 +119,7 @@ def _search_lists(signed: DataFrame, threshold: float, index: PivotIndex) -> Dat
 
 def _pivots(classes: DataFrame, n_classes: int, width: int, threshold: float, index: PivotIndex) -> np.ndarray:
     """A sample of the vectors, thinned out: many pivots within one group of duplicates would tear the group apart."""
-    n_pivots = max(1, min(8 * isqrt(n_classes), index.max_pivot_values // width))
+    n_pivots = max(1, min(2 * isqrt(n_classes), index.max_pivot_values // width))
     sample = classes.orderBy("content", "proof").limit(n_pivots).select("embedding").toArrow()
     candidates = _directions(sample["embedding"].combine_chunks(), width).astype(np.float32)
     too_close = cos(min(1.5 * acos(threshold), pi / 3))
