@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.llm.jaccard.neighbourhoods import neighbourhoods, profile
@@ -32,10 +32,10 @@ def jaccard_join(
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
     similarity = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).where("doc_id IS NOT NULL")
-    corpus = profile(texts, shingle_words)
+    corpus = profile(texts.withColumn("draw", _text_draw()), shingle_words)
     members = staged(
         corpus.sets.groupBy("doc_id")
-        .agg(F.min(F.struct("fingerprint", "n_shingles")).alias("chosen"), F.count("*").alias("n_rows"))
+        .agg(F.min_by(F.struct("fingerprint", "n_shingles"), "draw").alias("chosen"), F.count("*").alias("n_rows"))
         .select("doc_id", "chosen.*", "n_rows")
     )
     classes = staged(
@@ -53,6 +53,20 @@ def jaccard_join(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row of `docs` for each group that `jaccard_join` finds: that of its least `doc_id`."""
+    """One row of `docs` for each group that `jaccard_join` finds: that of its least `doc_id`.
+
+    Of rows that share this id, one with the text that was compared stays, and the same one in every run.
+    """
     kept = jaccard_join(docs, **options).where("kept").select("doc_id")
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    order = F.struct(_text_draw(), F.xxhash64(F.struct("*").cast("string")))
+    return (
+        docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
+        .groupBy("doc_id")
+        .agg(F.min_by(F.struct("*"), order).alias("row"))
+        .select("row.*")
+    )
+
+
+def _text_draw() -> Column:
+    """Of several texts under one id, the one with the least draw is the document."""
+    return F.xxhash64(whole_text())

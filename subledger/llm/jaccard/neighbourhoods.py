@@ -34,7 +34,7 @@ _MIN_BUCKETS = 256
 
 @dataclass(frozen=True)
 class Corpus:
-    """What one pass over the texts tells: their `sets` (id, fingerprint, size) and their `common` shingles."""
+    """What one pass over the texts tells: their `sets` (id, draw, fingerprint, size) and their `common` shingles."""
 
     sets: DataFrame
     common: Broadcast
@@ -43,8 +43,10 @@ class Corpus:
 
 
 def profile(texts: DataFrame, shingle_words: int) -> Corpus:
-    """Fingerprint each text's set, and find the shingles that would be hot keys."""
-    schema = "doc_id long, fingerprint binary, n_shingles long, common array<struct<shingle: long, n_docs: long>>"
+    """Fingerprint each text's set, and find the shingles that would be hot keys. Its `draw` is passed on."""
+    schema = (
+        "doc_id long, draw long, fingerprint binary, n_shingles long, common array<struct<shingle: long, n_docs: long>>"
+    )
     sets, total = staged_with(map_slices(texts, partial(_profile, shingle_words), schema), "sum(n_shingles)")
     common = (
         sets.select("doc_id", F.inline("common"))
@@ -97,6 +99,7 @@ def _profile(shingle_words: int, batch: pa.RecordBatch) -> dict:
     contents = zip(to_binary(shingles, offsets).to_pylist(), batch["doc_id"].to_pylist())
     return {
         "doc_id": batch["doc_id"],
+        "draw": batch["draw"],
         "fingerprint": [xxhash.xxh3_128_digest(content or f"empty {doc_id}".encode()) for content, doc_id in contents],
         "n_shingles": np.diff(offsets),
         "common": to_lists(reports, np.searchsorted(first.index, offsets)),

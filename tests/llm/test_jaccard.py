@@ -81,3 +81,10 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, ["a b", "A  b", "a b", "c", "c", None, None], [7, 3, 3, 5, None, 8, 9], kept="mine")
     kept = rows_of(drop_near_duplicates(docs))
     assert [(row["doc_id"], row["kept"]) for row in kept] == [(3, "mine"), (5, "mine"), (8, "mine"), (9, "mine")]
+
+
+def test_of_texts_that_share_an_id_the_one_that_was_compared_stays(spark, random):
+    texts = [prose(random, 20) for _ in range(40)]
+    ids = [*range(20), *range(20), *range(100, 140)]
+    kept = rows_of(drop_near_duplicates(documents(spark, texts * 2, ids, row="x", draw="x")))
+    assert sorted(row["text"] for row in kept) == sorted(texts)
