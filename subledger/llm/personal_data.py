@@ -1,7 +1,7 @@
 """Finding personal data: patterns propose spans, validators confirm them, and the words around them set the score."""
 
 import ipaddress
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate
@@ -73,6 +73,29 @@ def _is_routing_number(match: str) -> bool:
     return sum(int(digit) * weight for digit, weight in zip(match, (3, 7, 1) * 3)) % 10 == 0
 
 
+def _is_spanish_id(match: str) -> bool:
+    number = int(match[:8].translate(str.maketrans("XYZ", "012")))
+    return match[-1] == _SPANISH_CHECK_LETTERS[number % 23]
+
+
+def _is_french_social_number(match: str) -> bool:
+    number, key = divmod(int(_digits(match)), 100)
+    return key == 97 - number % 97
+
+
+def _is_german_tax_id(match: str) -> bool:
+    """ISO 7064, mod 11,10."""
+    *digits, check = map(int, _digits(match))
+    product = 10
+    for digit in digits:
+        product = 2 * ((digit + product) % 10 or 10) % 11
+    return (product + check) % 10 == 1
+
+
+def _is_nhs_number(match: str) -> bool:
+    return sum(int(digit) * (10 - place) for place, digit in enumerate(_digits(match))) % 11 == 0
+
+
 def _is_ipv6(match: str) -> bool:
     try:
         return ipaddress.IPv6Address(match) >= ipaddress.IPv6Address("2000::")
@@ -80,7 +103,32 @@ def _is_ipv6(match: str) -> bool:
         return False
 
 
+# The check letter of a Spanish identity number, by its remainder modulo 23.
+_SPANISH_CHECK_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
+# The length of an account number in the countries of the euro payments area. It tells where the number ends.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|VA",
+    23: "GI",
+    24: "AD|CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS",
+    27: "FR|GR|IT|MC|SM",
+    28: "CY|HU|PL",
+    31: "MT",
+}
+_IBAN_SHAPES = (
+    *(f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items()),
+    "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?",
+)
+
 _IP_WORDS = "address client host ip ipv login server"
+_BANK_WORDS = "account bank compte cuenta iban konto"
 _CARD_WORDS = "amex card carte credit cvv debit karte mastercard tarjeta visa"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 
@@ -92,11 +140,9 @@ BASE_RECOGNISERS = (
     Recogniser("card", r"[0-9](?:[ -]?[0-9]++)++", _is_card, 0.7, _CARD_WORDS),
     Recogniser("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.7, _PHONE_WORDS),
 )
-# These are reported if they score high enough, where no recogniser before them has found anything.
+# These are reported if they score high enough, unless they lie within a span of a recogniser before them.
 ADDED_RECOGNISERS = (
-    Recogniser(
-        "iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b", passes_mod_97, 0.9, "account bank iban"
-    ),
+    Recogniser("iban", rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join(_IBAN_SHAPES)})\b", passes_mod_97, 0.9, _BANK_WORDS),
     # A card number that other digits follow or precede, such as its expiry date.
     Recogniser(
         "card_among_digits",
@@ -107,6 +153,10 @@ ADDED_RECOGNISERS = (
     ),
     Recogniser("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _is_social_security_number, 0.4, "social ssn"),
     Recogniser("routing_number", r"\b[0-9]{9}\b", _is_routing_number, 0.2, "aba routing"),
+    Recogniser("spanish_id", r"\b[0-9XYZ][0-9]{7}-?[A-Z]\b", _is_spanish_id, 0.5, "dni nie nif"),
+    Recogniser("french_social_number", r"\b[12](?: ?[0-9]){14}\b", _is_french_social_number, 0.4, "insee nir sociale"),
+    Recogniser("german_tax_id", r"\b[1-9](?: ?[0-9]){10}\b", _is_german_tax_id, 0.2, "idnr steuer steuerliche tax"),
+    Recogniser("nhs_number", r"\b[0-9]{3}[ -]?[0-9]{3}[ -]?[0-9]{4}\b", _is_nhs_number, 0.2, "nhs patient"),
     Recogniser(
         "national_phone",
         r"(?<![\w+-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![\w-])",
@@ -149,7 +199,7 @@ def _scan(text: str, min_score: float) -> list[tuple[str, int, int, float]]:
         if proposed := [span for span in _confirmed(recogniser, text) if span[3] >= min_score]:
             taken = sorted((start, end) for _, start, end, _ in spans)
             reach = [0, *accumulate((end for _, end in taken), max)]
-            spans += [span for span in proposed if reach[bisect_left(taken, (span[2],))] <= span[1]]
+            spans += [span for span in proposed if reach[bisect_right(taken, (span[1], len(text)))] < span[2]]
     return spans
 
 
@@ -157,12 +207,18 @@ def _confirmed(recogniser: Recogniser, text: str) -> Iterator[tuple[str, int, in
     for match in regex.finditer(recogniser.pattern, text):
         if recogniser.is_valid(match[0]):
             start, end = match.span()
-            around = f"{text[max(0, start - _CONTEXT_BEFORE) : start]} {text[end : end + _CONTEXT_AFTER]}"
-            words = set(_WORD.findall(around.lower()))
+            words = _words_around(text, start, end)
             hints = bool(words.intersection(recogniser.context.split())) - bool(words & _IMPERSONAL)
             yield recogniser.kind, start, end, round(min(1.0, max(0.0, recogniser.score + hints * _CONTEXT_WEIGHT)), 2)
 
 
+def _words_around(text: str, start: int, end: int) -> set[str]:
+    """The words wholly within a span's context. A fragment could mislead, as the end of "hotel" would."""
+    first, last = start - _CONTEXT_BEFORE, end + _CONTEXT_AFTER
+    words = [*_WORD.finditer(text, max(0, first - 1), start), *_WORD.finditer(text, end, last + 1)]
+    return {word[0].lower() for word in words if first <= word.start() and word.end() <= last}
+
+
 def _redact(min_score: float, batch: pa.RecordBatch) -> dict:
     found, texts = _find(min_score, batch), []
     for text, spans in zip(batch["text"].to_pylist(), found["personal_data"]):

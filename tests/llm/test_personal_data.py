@@ -1,6 +1,6 @@
 """Personal data. Every address and number here is made up for the tests, or is a published test number."""
 
-from subledger.llm.personal_data import find_personal_data, redact_personal_data
+from subledger.llm.personal_data import find_personal_data, passes_luhn, passes_mod_97, redact_personal_data
 from subledger.llm.plans.queries import personal_data_scan
 from tests.llm.brute_force import PERSONAL_DATA, span_report
 from tests.llm.builders import ODD_TEXTS, documents, rows_of, sample_rows
@@ -14,6 +14,14 @@ REDACTED = {
     "order 4111111111111111 1229": "order 4111111111111111 1229",
     "GB82 WEST 1234 5698 7654 32, DE89370400440532013000": "<IBAN>, <IBAN>",
     "GB83 WEST 1234 5698 7654 32": "GB83 WEST 1234 5698 7654 32",
+    "BE68 5390 0754 7034 2024 and NO9386011117947 100 kr": "<IBAN> 2024 and <IBAN> 100 kr",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S, SA03 8000 0000 6080 1016 7519": "<IBAN>, <IBAN>",
+    "12345678Z, X1234567-L, 12345678A": "<SPANISH_ID>, <SPANISH_ID>, 12345678A",
+    "NIR 2 69 05 49 588 157 80, not 269054958815781": "NIR <FRENCH_SOCIAL_NUMBER>, not 269054958815781",
+    "Steuer-ID 86 095 742 719, not 86095742718": "Steuer-ID <GERMAN_TAX_ID>, not 86095742718",
+    "NHS 943 476 5919, not 943 476 5918": "NHS <NHS_NUMBER>, not 943 476 5918",
+    "sold 86095742719 and 943 476 5919": "sold 86095742719 and 943 476 5919",
+    f"hotel{' ' * 45}202 555 0143{' ' * 20}cellar": f"hotel{' ' * 45}202 555 0143{' ' * 20}cellar",
     "SSN: 078-05-1120": "SSN: <SSN>",
     "lot 078-05-1120": "lot 078-05-1120",
     "Call (202) 555-0143": "Call <NATIONAL_PHONE>",
@@ -38,6 +46,13 @@ def test_validators_and_context_decide_what_is_redacted(spark):
     assert [row["text"] for row in rows] == list(REDACTED.values())
 
 
+def test_an_account_number_goes_whole_even_if_its_digits_pass_for_a_card(spark):
+    digits = next(filter(passes_luhn, (f"1234569876543{last}" for last in range(10))))
+    account = next(filter(passes_mod_97, (f"GB{check:02}WEST{digits}" for check in range(2, 99))))
+    (row,) = rows_of(redact_personal_data(documents(spark, [account])))
+    assert (row["text"], [span["kind"] for span in row["personal_data"]]) == ("<IBAN>", ["card", "iban"])
+
+
 def test_context_moves_the_score_but_base_spans_stay(spark):
     rows = rows_of(find_personal_data(documents(spark, ["version 1.2.3.4", "see 1.2.3.4", "1.2.3.4 is the Server"])))
     assert [span["score"] for row in rows for span in row["personal_data"]] == [0.25, 0.6, 0.95]
