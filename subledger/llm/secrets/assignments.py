@@ -1,8 +1,10 @@
 """Reading the assignments of a text without knowing its language.
 
 The lexer knows what most source and configuration formats share: `name = value`, `name: value`, `:=`, `=>`, `+=`,
-quoted and subscripted keys, type annotations, command-line options and XML elements. A value is a sum of quoted
-literals, bare words and names that were assigned before, which may also be interpolated as `$name` or `{name}`.
+quoted and subscripted keys, type annotations, command-line options, directives such as `#define`, setters, calls such
+as `put("name", value)`, XML elements, and entries with a `name` and a `value`. A value is a sum of quoted literals,
+indented blocks, bare words and names that were assigned before, which may also be interpolated as `$name` or `{name}`.
+It may hold pairs of its own, as connection strings and addresses with a password do.
 """
 
 from collections.abc import Iterator
@@ -13,17 +15,28 @@ import regex
 # Constants can double at every assignment, so only so much of a folded value is kept for scoring. Spans stay whole.
 _FOLDED_CHARS = 1024
 
+# How the names of functions end that take a key and then its value, or its default.
+_KEYED_CALLS = "add|config|define|env|get|header|option|property|put|set|setdefault"
+_KEY_ARGUMENT = r"""\s*+["'](?P<name>[\w.-]++)["']\s*+,\s*+"""
+
 _TARGET = regex.compile(
-    r"""
+    rf"""
     <(?P<name>[A-Za-z_][\w.-]*+)>(?P<element>)
-    | (?P<name>[A-Za-z_][\w.-]*+)(*SKIP) ["']?\]?[ \t]*+
-      (?: :[ \t]*+&?[A-Za-z_][\w.\[\]<>?]*+[ \t]++(?==) )?
-      (?P<operator> :=|=>|\+=|=(?![=~])|:(?![:/]) )
+    | (?<!\S) (?: -- | (?:\#define|ARG|ENV|setenv)[ \t]++ ) (?P<name>[A-Za-z_][\w.-]*+) [ \t]++(?![-=:])
+    | (?<=(?i:{_KEYED_CALLS})\() {_KEY_ARGUMENT}
+    | (?P<name>) :(?=//[^\s/:@]*+:[^\s/@]++@)
+    | (?P<name>[A-Za-z_][\w.-]*+)(*SKIP)
+      (?: (?=\((?!{_KEY_ARGUMENT})) (?<=\b(?:set|with)[A-Z_]\w*)
+        | ["']?\]?[ \t]*+
+          (?: :[ \t]*+&?[A-Za-z_][\w.\[\]<>?]*+[ \t]++(?==) )?
+          (?P<operator> :=|=>|\+=|=(?![=~])|:(?![:/]) ) )
     """,
     regex.VERBOSE | regex.ASCII,
 )
 _TERM = regex.compile(
     r"""
+    [ \t]*+ [|>][+-]? [ \t]*+\r?\n (?P<indent>[ \t]++) (?P<quoted>[^\r\n]++(?:\r?\n(?P=indent)[^\r\n]*+)*+)
+    |
     (?: [ \t]*+\(\s*+ | [ \t]*+ )
     (?: [bfru@]{0,2}
         (?: "{3}(?P<quoted>(?:[^"]++|"(?!""))*+)"{3} | '{3}(?P<quoted>(?:[^']++|'(?!''))*+)'{3}
@@ -32,6 +45,12 @@ _TERM = regex.compile(
     """,
     regex.VERBOSE | regex.ASCII,
 )
+# A pair within a value. The one without a name is the password of an address.
+_INNER_PAIR = regex.compile(
+    r"""//[^\s/:@]*+:(?P<value>[^\s/@]++)@|(?<=[\s"';&?-])(?P<name>\w++)=(?P<value>[^\s"'`;&]++)""", regex.ASCII
+)
+# What may stand between the name of an entry and the word "value".
+_WITHIN_ENTRY = regex.compile(r"""(?:</\w++>)?[\s,"']*+""")
 _JOINER = regex.compile(r"""[ \t]*+(?:\+|\|\||\.\.?(?=[ \t]*+["'$]))\s*+""")
 _REFERENCE = regex.compile(r"[$#]?\{(?P<name>[\w.]++)\}|\$(?P<name>\w++)|%\((?P<name>\w++)\)s", regex.ASCII)
 
@@ -59,18 +78,30 @@ class Constant:
 def assignments(text: str) -> Iterator[tuple[str, Constant]]:
     """Each name that is given a constant, in order. A name that is given anything else is forgotten."""
     known: dict[str, Constant] = {}
-    place = 0
+    place, entry = 0, None
     while target := _TARGET.search(text, place):
         name, constant = target["name"], Constant()
+        if entry and name.lower() == "value" and _WITHIN_ENTRY.fullmatch(text, place, target.start()):
+            name = entry
         if target["operator"] == "+=" and name in known:
             constant.include(known[name])
         place = _read_sum(text, target.end(), known, constant)
         unclosed = target["element"] is not None and not text.startswith("</", place)
-        if constant.value and not unclosed:
+        entry = constant.value if name.lower() in ("key", "name") else None
+        inner = list(_inner_pairs(text, target.end(), place, known))
+        if name and constant.value and not unclosed:
             known[name] = constant
             yield name, constant
         else:
             known.pop(name, None)
+        yield from inner
+
+
+def _inner_pairs(text: str, start: int, end: int, known: dict[str, Constant]) -> Iterator[tuple[str, Constant]]:
+    for pair in _INNER_PAIR.finditer(text, start, end):
+        constant = Constant()
+        _read_literal(text, *pair.span("value"), known, constant)
+        yield pair["name"] or "password", constant
 
 
 def _read_sum(text: str, place: int, known: dict[str, Constant], constant: Constant) -> int:

@@ -24,7 +24,7 @@ _SHAPES = {
 }
 BASE_KINDS = tuple(_SHAPES)
 # A text without any of these has neither one of the shapes nor an assignment.
-_ANY_SIGN = "[:=]|</|AKIA|[0-9a-f]{32}"
+_ANY_SIGN = "[:=(]|</|--|#define|ARG|ENV|setenv|AKIA|[0-9a-f]{32}"
 
 # How surely a word, or two words in a row, make a name that of a credential.
 _SENSITIVE = {

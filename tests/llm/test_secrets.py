@@ -52,3 +52,43 @@ def test_hostile_texts_and_repeated_rows(spark):
     texts = [doubling, doubling, "a=" * 200_000, 'a = "\\' * 50_000, "z" * 10**6 + " x=", "<a>" * 100_000 + "</"]
     rows = rows_of(find_secrets(documents(spark, texts, [1, 1, 2, 3, 4, None])))
     assert [[(it["start"], it["name"]) for it in row["secrets"]] for row in rows] == [[(5, "pwd")]] * 2 + [[]] * 4
+
+
+def test_pairs_that_have_no_assignment_operator_or_lie_within_a_value(spark):
+    # The credential is made up for the test.
+    secret = "k9!Vr2qLx7"
+    holding = [
+        'db.setPassword("{}");',
+        'a = "{}"; client.withApiKey(a)',
+        'props.setProperty("db.password", "{}")',
+        "define('DB_PASSWORD',\n  '{}');",
+        'value = os.getenv("SERVICE_TOKEN", "{}")',
+        '#define API_KEY "{}"',
+        "ENV DB_PASSWORD {}",
+        "mysql --verbose --password {} --user ann",
+        '<add key="SigningKey" value="{}"/>',
+        "<property><name>store.secret</name>\n<value>{}</value></property>",
+        "env:\n- name: DB_PASSWORD\n  value: {}\n- name: REGION\n  value: north-7x!Q",
+        '[{{"name": "auth_token", "value": "{}"}}]',
+        "private_key: |-\n  {}\nuser: ann",
+        'connection = "Server=db7;Pwd={};Timeout=30"',
+        "see postgres://ann:{}@db.example.com/shop",
+        'a = "{}"\nurl = f"postgres://ann:{{a}}@db.example.com"',
+    ]
+    harmless = [
+        'db.setPasswordHint("{}")',
+        'checkPassword("{}")',
+        'fields = ("password", "{}")',
+        "run --password --label {}",
+        "name: password\nkind: text\nvalue: {}",
+        "https://example.com:8080/{}@2x",
+    ]
+    rows = rows_of(find_secrets(documents(spark, [text.format(secret) for text in holding + harmless])))
+    found = [[row["text"][it["start"] : it["end"]] for it in row["secrets"] if it["kind"] == "literal"] for row in rows]
+    assert dict(zip(holding + harmless, found)) == dict.fromkeys(holding, [secret]) | dict.fromkeys(harmless, [])
+
+
+def test_long_runs_of_half_finished_pairs(spark):
+    runs = ["--a", "set(", "://a:", "setA", "ENV ", "a: |\n ", "a-"]
+    hostile = [f"{lead}{run * 50_000}(" for run in runs for lead in ("", "x = ")]
+    assert not any(row["secrets"] for row in rows_of(find_secrets(documents(spark, hostile))))
