@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 but the last return the columns of `documents`.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from subledger.llm.pieces import count_tokens, default_model_path
 from subledger.llm.plans.queries import read_table
 from subledger.llm.quality import keep_quality
 from subledger.llm.suffixes import remove_repeats
+from subledger.session import build_session
+from subledger.storage.files import exists
 from subledger.storage.scratch import scratch_folder
 
 # Short enough for a passage of 50 words, even of short ones.
@@ -57,16 +61,46 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, and return the result of the last.
 
-    Each stage is written as Parquet to `<output>/<stage>`, which must not exist yet, and read again by the next.
-    By default that is a new folder under `spark.checkpoint.dir`.
+    Each stage is written as Parquet to `<output>/<stage>` and read again by the next. By default `output` is a new
+    folder under `spark.checkpoint.dir`. Given the `output` of a stopped run on the same input, this goes on after the
+    stages that were finished. A half-written stage is left as it is, and written anew to `<stage>.2`, and so on.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        folder = stage_folder(spark, output, name)
+        if not exists(spark, folder):
+            writer = stage(spark, docs, sf_dir).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
+def stage_folder(spark: SparkSession, output: str, name: str) -> str:
+    """Where a stage's finished result lies, or else the unused folder that it is to be written to."""
+    folder, attempt = f"{output}/{name}", 1
+    while exists(spark, folder) and not exists(spark, f"{folder}/_SUCCESS"):
+        attempt += 1
+        folder = f"{output}/{name}.{attempt}"
+    return folder
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's rows and folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="the folder for the stages: a new one, or that of a stopped run")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus pipeline")
+    run(spark, options.data, options.out)
+    for name, _ in STAGES:
+        folder = stage_folder(spark, options.out, name)
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
 def _as_documents(rows: DataFrame) -> DataFrame:
     return rows.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
+
+
+if __name__ == "__main__":
+    main()

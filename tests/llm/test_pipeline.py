@@ -27,6 +27,20 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, random,
     assert [row["doc_id"] for row in plan if row["batch_id"] is not None] == [0, 1, *range(4, 13)]
 
 
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, tmp_path, monkeypatch, capsys):
+    documents(spark, ["a", "b", "c"]).write.parquet(f"{tmp_path}/documents.parquet")
+    conditions = iter(["doc_id > 0", "assert_true(doc_id < 0, 'lost') IS NULL", "doc_id > 1"])
+
+    def next_filter(spark, docs, folder):
+        return docs.where(next(conditions))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", next_filter), ("second", next_filter)])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    corpus_pipeline.main(["--data", str(tmp_path), "--out", f"{tmp_path}/out"])
+    assert capsys.readouterr().out == f"first\t2\t{tmp_path}/out/first\nsecond\t1\t{tmp_path}/out/second.2\n"
+
+
 @pytest.mark.parametrize(
     "query",
     [
