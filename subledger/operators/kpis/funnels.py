@@ -24,6 +24,8 @@ LAG_AGES = (0, 1, 2, 3, 4, 7, 14, 30)
 
 FUNNEL_STEPS = ("installed", "paywalled", "trialed")
 
+_IS_PURCHASE = "is_conversion OR (is_start AND period_type IS NOT NULL AND NOT in_trial)"
+
 
 def funnel_steps(
     app_events: DataFrame, revenue_events: DataFrame, since: Instant | None = None, until: Instant | None = None
@@ -104,6 +106,48 @@ def install_to_paid(
     )
 
 
+def installer_counts(
+    app_events: DataFrame, revenue_events: DataFrame, clock: Clock, funnel_days: int, paid_days: int
+) -> DataFrame:
+    """The counts of `install_funnel` and of `install_to_paid` per scope and day, from one scan of each table.
+
+    A count is null on the days that its own report does not cover.
+    """
+    days, day = max(funnel_days, paid_days), F.col("day")
+    in_funnel = day >= clock.day(1 - funnel_days)
+    is_mature = day.between(clock.day(1 - paid_days), clock.day(-PAYMENT_LAG_DAYS))
+    seen = (
+        scan_events(app_events, names=["app_install", "paywall_open"], since=clock.day(1 - days), until=clock.day(1))
+        .withColumn("day", utc_date("ts"))
+        .where(in_funnel | (is_mature & (F.col("name") == "app_install")))
+    )
+    columns = ("application_id", "app_user_id", "day")
+    bought = (
+        lifecycle_events(revenue_events, since=clock.day(-days), until=clock.day(1))
+        .withColumn("day", utc_date("ts"))
+        .withColumn("paid", F.expr(_IS_PURCHASE) & (day >= clock.day(-paid_days)))
+        .selectExpr(*columns, "is_paywall_trial AS trialed", "paid")
+        .where("trialed OR paid")
+    )
+    return (
+        with_app_user(seen)
+        .selectExpr(*columns, "name = 'app_install' AS installed", "name = 'paywall_open' AS paywalled")
+        .unionByName(bought, allowMissingColumns=True)
+        .where("installed OR app_user_id != ''")
+        .withColumn("scope", each_slice("application_id"))
+        .groupBy("app_user_id", "scope")
+        .agg(*(F.expr(f"collect_set(if({it}, day, NULL)) AS {it}") for it in FUNNEL_STEPS), F.max("paid").alias("paid"))
+        .withColumn("day", F.explode("installed"))
+        .groupBy("scope", "day")
+        .agg(
+            F.count("*").alias("new_users"),
+            F.when(in_funnel, count_where("array_contains(paywalled, day)")).alias("paywalled_users"),
+            F.when(in_funnel, count_where("array_contains(trialed, day)")).alias("trial_users"),
+            F.when(is_mature, count_where("paid")).alias("paid_users"),
+        )
+    )
+
+
 def install_conversion_lag(
     app_events: DataFrame, revenue_events: DataFrame, clock: Clock, days: int | None = None
 ) -> DataFrame:
@@ -147,7 +191,7 @@ def _purchases(revenue_events: DataFrame, since: Instant | None, until: Instant
     """Outright purchases and trial conversions of known users."""
     return (
         lifecycle_events(revenue_events, since=since, until=until)
-        .where("is_conversion OR (is_start AND period_type IS NOT NULL AND NOT in_trial)")
+        .where(_IS_PURCHASE)
         .where("app_user_id != ''")
         .select("application_id", "app_user_id", utc_date("ts").alias("paid_day"))
     )

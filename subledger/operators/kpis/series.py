@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subledger.clock import Clock
 from subledger.functions.numbers import percent, total
 from subledger.functions.slices import portfolio_row
-from subledger.operators.kpis.funnels import FUNNEL_DAYS, PAYMENT_LAG_DAYS, install_funnel, install_to_paid
+from subledger.operators.kpis.funnels import FUNNEL_DAYS, PAYMENT_LAG_DAYS, installer_counts
 from subledger.operators.kpis.trials import trial_cohorts
 from subledger.sources.events import scan_events
 
@@ -95,16 +95,18 @@ def _counts_by_age(
         scopes = spark.sql("SELECT STRING(:app) AS scope", {"app": app})
         app_events, revenue_events = scan_events(app_events, apps=[app]), scan_events(revenue_events, apps=[app])
 
-    paid = install_to_paid(app_events, revenue_events, clock, paid_days).withColumnsRenamed(
-        {"new_users": "itp_new_users", "paid_users": "itp_paid_users"}
+    # An install day is a point of the funnel's series and of the lagging one of payments.
+    installers = installer_counts(app_events, revenue_events, clock, points, paid_days).selectExpr(
+        "scope",
+        "day",
+        f"""stack(2,
+            0, new_users, paywalled_users, trial_users, NULL, NULL,
+            {PAYMENT_LAG_DAYS}, NULL, NULL, NULL, if(paid_users IS NULL, NULL, new_users), paid_users
+        ) AS (lag, new_users, paywalled_users, trial_users, itp_new_users, itp_paid_users)""",
     )
     cells = scopes.selectExpr("scope", f"explode(sequence(0, {points - 1})) AS age", "true AS wanted")
-    for report, lag in (
-        (trial_cohorts(revenue_events, clock), TRIAL_LAG_DAYS),
-        (install_funnel(app_events, revenue_events, clock, points), 0),
-        (paid, PAYMENT_LAG_DAYS),
-    ):
-        aged = report.withColumn("age", F.datediff(F.lit(clock.day(-lag)), "day"))
+    for report in (trial_cohorts(revenue_events, clock).withColumn("lag", F.lit(TRIAL_LAG_DAYS)), installers):
+        aged = report.withColumn("age", F.datediff(F.lit(clock.today), "day") - F.col("lag"))
         cells = cells.unionByName(aged, allowMissingColumns=True)
     return (
         cells.groupBy("scope", "age")

@@ -35,6 +35,12 @@ def test_a_cohort_report_is_one_scan_and_a_few_hash_aggregations(plan_of, name,
     assert not [step for step in steps if "Sort" in step or "Join" in step or "Window" in step]
 
 
+@pytest.mark.parametrize("name", ["kpi_daily_series", "kpi_headline"])
+def test_the_rates_share_one_scan_of_the_behaviour_events(plan_of, name):
+    tables = re.findall(r"Location: .*/(\w+)\.parquet", plan_of(name))
+    assert sorted(tables) == ["app_events", "apps", "revenue_events", "revenue_events"]
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     plan = plan_of("churn_cohorts", app=7)
     assert "EqualTo(application_id,7)" in plan
