@@ -6,7 +6,7 @@ Tellez et al., "Succinct Nearest Neighbor Search" (2013).
 
 from dataclasses import dataclass
 from functools import partial
-from math import acos, cos, isqrt, pi
+from math import acos, cos, isqrt, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +14,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subledger.llm.support.arrays import codes_of, offsets_of, owners, positions, to_lists
+from subledger.llm.support.arrays import codes_of, offsets_of, owners, positions, to_binary, to_bytes, to_lists
 from subledger.llm.support.links import LINK_SUMMARY, clique_links, label_groups, summarise_links
 from subledger.llm.support.slices import annotate, map_groups
 from subledger.llm.support.staging import staged, staged_with
 from subledger.llm.support.tiles import core_and_rim, tiled
+from subledger.operators.dedupe import narrowed_to
 
 _MATRIX_CELLS = 4_000_000
 # Pivots are kept in single precision, so their length is 1 only to within this.
 _PIVOT_ROUNDING = 1e-6
+# Added to every vector's blur, to cover the rounding of the distances that it is compared with.
+_DISTANCE_ROUNDING = 1e-6
+_LIST = ["label", "length", "pivot"]
+_PLACE = ["pivot", "part", "tile", "asks", "answers"]
 _COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -53,7 +58,8 @@ def embedding_near_duplicates(
     Returns one row per `vec_id`: `n_links` (other vectors linked directly), `component_id` (the least id reachable by
     links) and `kept` (whether it is that least id). The index may miss a few links, but none between equal vectors.
     Vectors within half the threshold's angle of one pivot are its core, and linked for certain, so a crowd of near
-    copies is counted and not compared. All other links are verified in double precision.
+    copies is counted and not compared. Other candidates are verified on codes of one byte per number where the codes'
+    known error leaves no doubt, and otherwise in double precision; the codes change no result.
 
     A vector links with nothing if it or its label is null, if it is zero or empty, or if it holds a null or non-finite
     number. Vectors of different lengths do not link. Rows without an id are left out, and of rows that share an id
@@ -85,8 +91,9 @@ def embedding_near_duplicates(
     )
     pivots = vectors.sparkSession.sparkContext.broadcast(_pivots(classes, n_classes or 0, width or 1, threshold, index))
     sign = partial(_signatures, pivots, index.signature, threshold)
-    signed = staged(annotate(classes, sign, "signature array<int>, core int", embedding=F.col("embedding")))
-    signed = signed.selectExpr("node", "copies", "label", "size(embedding) AS length", "core", "signature", "embedding")
+    schema = "signature array<int>, core int, code binary, blur float"
+    signed = annotate(classes.drop("content", "proof"), sign, schema, embedding=F.col("embedding"))
+    signed = staged(signed.withColumn("length", F.size("embedding")))
     links = _search_lists(signed, threshold, index).union(
         clique_links(signed.where("core >= 0"), ["label", "length", "core"])
     )
@@ -95,26 +102,39 @@ def embedding_near_duplicates(
 
 
 def _search_lists(signed: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """Lay out the inverted lists in tiles by ids alone, and only then send the vectors there."""
-    lists = ["label", "length", "pivot"]
+    """Send the codes to all their lists, and the vectors themselves only to the tiles that are in doubt about them."""
+    places, tile = _places(signed, index), [*_LIST, "part", "tile"]
+    schema = f"{LINK_SUMMARY}, place {places.schema['place'].dataType.simpleString()}"
+    screened, n_doubts = staged_with(
+        map_groups(_sent_to(places, signed.drop("embedding")), tile, partial(_screen_tile, threshold, index), schema),
+        "count(place)",
+    )
+    doubts = screened.where("place IS NOT NULL")
+    doubtful = _sent_to(doubts, narrowed_to(signed, doubts, ["node"], n_doubts))
+    verified = map_groups(doubtful, tile, partial(_verify_tile, threshold, index), LINK_SUMMARY)
+    return screened.where("place IS NULL").drop("place").union(verified)
+
+
+def _places(signed: DataFrame, index: PivotIndex) -> DataFrame:
+    """Lay out the inverted lists in tiles by ids alone: one row for each `place` that a `node` has in one."""
     pivot = F.explode(F.slice("signature", 1, index.listed)).alias("pivot")
     postings = signed.select("node", "core", "label", "length", pivot)
     crowds = (
         postings.where("core >= 0")
-        .groupBy(*lists, "core")
+        .groupBy(*_LIST, "core")
         .count()
         .where(2 * F.col("count") > index.tile_vectors)
-        .groupBy(*lists)
+        .groupBy(*_LIST)
         .agg(F.max_by("core", F.struct("count", "core")).alias("crowd"))
     )
-    parts = core_and_rim(postings.join(staged(crowds), lists, "left"), "core <=> crowd")
-    places = (
-        tiled(parts.where("asks OR crowd IS NOT NULL"), [*lists, "part"], F.lit(1), index.tile_vectors)
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("pivot", "part", "tile", "asks", "answers")).alias("places"))
-    )
-    tiles = signed.join(places, "node").select(*signed.columns, F.inline("places"))
-    return map_groups(tiles, [*lists, "part", "tile"], partial(_search_tile, threshold, index), LINK_SUMMARY)
+    parts = core_and_rim(postings.join(staged(crowds), _LIST, "left"), "core <=> crowd")
+    tiles = tiled(parts.where("asks OR crowd IS NOT NULL"), [*_LIST, "part"], F.lit(1), index.tile_vectors)
+    return tiles.select("node", F.struct(*_PLACE).alias("place"))
+
+
+def _sent_to(places: DataFrame, signed: DataFrame) -> DataFrame:
+    by_node = places.groupBy("node").agg(F.collect_list("place").alias("places"))
+    return signed.join(by_node, "node").select(*signed.columns, F.inline("places"))
 
 
 def _pivots(classes: DataFrame, n_classes: int, width: int, threshold: float, index: PivotIndex) -> np.ndarray:
@@ -142,10 +162,11 @@ def _directions(embeddings: pa.Array, width: int) -> np.ndarray:
 
 
 def _signatures(pivots: Broadcast, length: int, threshold: float, batch: pa.RecordBatch) -> dict:
-    """Each vector's nearest pivots, and the one in whose `core` it lies, or -1."""
+    """Each vector's nearest pivots, the one in whose `core` it lies or -1, its `code`, and the code's error, `blur`."""
     n_pivots, width = pivots.value.shape
     length, step = min(length, n_pivots), max(1, _MATRIX_CELLS // max(n_pivots, width))
-    signatures, cores = [], []
+    lengths = batch["embedding"].value_lengths().to_numpy()
+    signatures, cores, codes, blurs = [], [], [], []
     for start in range(0, len(batch), step):
         directions = _directions(batch["embedding"].slice(start, step), width)
         distances = -directions.astype(np.float32) @ pivots.value.T
@@ -155,19 +176,60 @@ def _signatures(pivots: Broadcast, length: int, threshold: float, batch: pa.Reco
         first = signatures[-1][:, 0]
         is_core = (directions * pivots.value[first]).sum(axis=1) >= cos(acos(threshold) / 2) + _PIVOT_ROUNDING
         cores.append(np.where(is_core, first, -1))
-    offsets = np.arange(len(batch) + 1) * length
-    return {"signature": to_lists(np.concatenate(signatures).ravel(), offsets), "core": np.concatenate(cores)}
+        rounded = np.rint(127 * directions / np.abs(directions).max(axis=1, keepdims=True))
+        codes.append(rounded[np.arange(width) < lengths[start : start + step, None]].astype(np.int8))
+        blurs.append(np.linalg.norm(directions - rounded / np.linalg.norm(rounded, axis=1, keepdims=True), axis=1))
+    return {
+        "signature": to_lists(np.concatenate(signatures).ravel(), np.arange(len(batch) + 1) * length),
+        "core": np.concatenate(cores),
+        "code": to_binary(np.concatenate(codes), offsets_of(lengths)),
+        "blur": (np.concatenate(blurs) + _DISTANCE_ROUNDING).astype(np.float32),
+    }
+
+
+def _screen_tile(threshold: float, index: PivotIndex, tile: pa.RecordBatch) -> dict:
+    """The summaries of the links that the codes prove, and the `place` of each member that they leave a doubt about."""
+    askers, answerers, proven, doubtful = _judge_codes(threshold, index, tile)
+    members = tile.take(np.union1d(askers[doubtful.any(axis=1)], answerers[doubtful.any(axis=0)]))
+    rows, columns = np.nonzero(proven)
+    links = pa.table(summarise_links(tile, askers[rows], answerers[columns]))
+    doubts = pa.table({"node": members["node"], "place": members.select(_PLACE).to_struct_array()})
+    both = pa.concat_tables([links, doubts], promote_options="default")
+    return dict(zip(both.column_names, both.columns))
+
+
+def _verify_tile(threshold: float, index: PivotIndex, tile: pa.RecordBatch) -> dict:
+    """Decide the doubtful pairs by their exact cosines. They are found again here, so no pair is ever written."""
+    askers, answerers, _, doubtful = _judge_codes(threshold, index, tile)
+    directions = _directions(tile["embedding"], tile["length"][0].as_py())
+    rows, columns = np.nonzero(doubtful & (directions[askers] @ directions[answerers].T >= threshold))
+    return summarise_links(tile, askers[rows], answerers[columns])
 
 
-def _search_tile(threshold: float, index: PivotIndex, tile: pa.RecordBatch) -> dict:
-    """Count shared pivots, and verify the candidates. The least list that two vectors share counts their link."""
+def _judge_codes(threshold: float, index: PivotIndex, tile: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The two sides of the candidates, with masks of the proven links and of the doubtful ones.
+
+    By the triangle inequality, two directions are as far apart as their codes, to within the sum of their blurs. The
+    codes' products are whole numbers, so every machine arrives at the same masks.
+    """
+    askers, answerers, candidates = _candidates(index, tile)
+    codes = to_bytes(tile["code"])[0].view(np.int8).reshape(len(tile), -1).astype(float)
+    norms, blurs = np.sqrt((codes * codes).sum(axis=1)), tile["blur"].to_numpy().astype(float)
+    cosines = codes[askers] @ codes[answerers].T / (norms[askers, None] * norms[answerers])
+    margins = sqrt(2 - 2 * threshold) - np.sqrt(np.maximum(2 - 2 * cosines, 0))
+    errors = blurs[askers, None] + blurs[answerers]
+    return askers, answerers, candidates & (margins > errors), candidates & (np.abs(margins) <= errors)
+
+
+def _candidates(index: PivotIndex, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Askers, answerers, and a mask of the pairs that share enough pivots. The least list that has a pair counts it."""
     askers, answerers = (np.flatnonzero(tile[flag].to_numpy(zero_copy_only=False)) for flag in ("asks", "answers"))
     signatures = tile["signature"].flatten().to_numpy().reshape(len(tile), -1)
-    codes = codes_of(signatures.ravel()).reshape(signatures.shape)
+    pivots = codes_of(signatures.ravel()).reshape(signatures.shape)
 
     def n_shared(counted: np.ndarray) -> np.ndarray:
-        has = np.zeros((len(tile), codes.max() + 1), np.float32)
-        np.put_along_axis(has, codes, counted, axis=1)
+        has = np.zeros((len(tile), pivots.max() + 1), np.float32)
+        np.put_along_axis(has, pivots, counted, axis=1)
         return has[askers] @ has[answerers].T
 
     in_earlier_list = (signatures < tile["pivot"][0].as_py()) & (np.arange(signatures.shape[1]) < index.listed)
@@ -175,9 +237,5 @@ def _search_tile(threshold: float, index: PivotIndex, tile: pa.RecordBatch) -> d
     candidates &= (askers[:, None] != answerers) & (n_shared(in_earlier_list) == 0)
     cores = tile["core"].to_numpy()
     candidates &= (cores[askers, None] != cores[answerers]) | (cores[answerers] < 0)
-
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-    askers, answerers, candidates = askers[rows], answerers[columns], candidates[rows][:, columns]
-    directions = _directions(tile["embedding"], tile["length"][0].as_py())
-    rows, columns = np.nonzero(candidates & (directions[askers] @ directions[answerers].T >= threshold))
-    return summarise_links(tile, askers[rows], answerers[columns])
+    return askers[rows], answerers[columns], candidates[rows][:, columns]

@@ -52,6 +52,16 @@ def test_a_group_of_half_the_rows_is_counted_in_tiles(spark, loosest):
     assert result == expected
 
 
+def test_pairs_within_the_error_of_their_codes_are_decided_exactly(spark):
+    random = np.random.default_rng(3)
+    originals = random.normal(size=(200, 4))
+    vectors = np.vstack([originals, *(turned(originals, np.full(200, 0.93 + by), random) for by in (1e-12, -1e-12))])
+    labels = np.zeros(600, int)
+    in_every_list = PivotIndex(signature=64, listed=64, max_pivot_values=12)
+    result = found(embedding_near_duplicates(table(spark, vectors, labels), index=in_every_list))
+    assert result == groups(list(range(600)), cosine_links(vectors, labels))
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, -inf]] * 2 + [[1.0, 1.0, 0.0], [-1.0, -1.0]]
