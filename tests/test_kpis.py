@@ -3,8 +3,12 @@
 import json
 from datetime import date
 
+import pytest
+
+from subledger.operators.kpis import funnels
 from subledger.plans.kpis import queries
-from tests.builders import app, behaviour, event, trial
+from subledger.sources.inputs import Inputs
+from tests.builders import CLOCK, app, behaviour, event, trial
 from tests.comparing import values
 
 
@@ -52,3 +56,16 @@ def test_lifetime_value_of_chosen_users(spark, given):
     events = [paid, paid, purchase("initial_purchase", "a", 0), purchase("refund", "a", 4), purchase("renewal", "b", 1)]
     result = queries.user_lifetime_value(spark, given(app_events=events).folder, users=["a", "nobody"])
     assert values(result, "user_id", "gross", "total", "payment_count") == [("a", 10, 6, 1)]
+
+
+@pytest.mark.parametrize(("funnel_days", "paid_days"), [(7, 11), (7, 5), (2, 7)])
+def test_the_shared_installer_counts_equal_the_two_reports(spark, samples, funnel_days, paid_days):
+    events = [Inputs(spark, str(samples / "sf0.01")).read(name) for name in ("app_events", "revenue_events")]
+    counts = funnels.installer_counts(*events, CLOCK, funnel_days, paid_days)
+    for report, own in (
+        (funnels.install_funnel(*events, CLOCK, funnel_days), ["paywalled_users", "trial_users"]),
+        (funnels.install_to_paid(*events, CLOCK, paid_days), ["paid_users"]),
+    ):
+        columns = ["scope", "day", "new_users", *own]
+        expected = sorted(report.select(columns).collect())
+        assert expected and sorted(counts.dropna(subset=own).select(columns).collect()) == expected
