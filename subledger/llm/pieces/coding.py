@@ -162,12 +162,15 @@ class _Coder:
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         texts = [word[1:].decode() for word in words]
-        ids = self._ids_of_each(texts, lambda batch: [it.ids for it in self._tokenizer.encode_batch_fast(batch)])
+        ids = self._ids_of_each(texts, self._encode_batch)
         if self._verify:
             expected = self._ids_of_each(texts, partial(self._original.encode, num_threads=self._threads))
             self._disputed.update(word for word, own, theirs in zip(words, ids, expected) if own != theirs)
         return ids
 
+    def _encode_batch(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(self._model.prepared(texts))]
+
     def _ids_of_each(self, texts: list[str], encode_batch: Callable[[list[str]], list[list[int]]]) -> list[bytes]:
         """Every input has a fixed cost, so words that hold just one metaspace go in lines and are parted again."""
         can_part = self._by_word and not self._model.character_map

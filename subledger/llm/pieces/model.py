@@ -1,11 +1,13 @@
 """Reading a SentencePiece model file, and rebuilding it from the parts of the `tokenizers` library."""
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
 METASPACE = "▁"
 
@@ -15,6 +17,8 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 # What a unigram model takes off its lowest score for a character that it does not know.
 _UNKNOWN_PENALTY = 10.0
+# The unigram score of a user-defined piece, which beats any other reading of its text.
+_SYMBOL_SCORE = -0.1
 
 
 def default_model_path() -> str:
@@ -55,7 +59,7 @@ class PieceModel:
         unsupported = {
             "word and character models": model.model_type not in (UNIGRAM, BPE),
             "models without an unknown piece": UNKNOWN not in kinds,
-            "user-defined and unused pieces": kinds & {USER_DEFINED, UNUSED},
+            "unused pieces": UNUSED in kinds,
             "spaces as suffixes or unescaped": trainer.get(24, False) or not normaliser.get(5, True),
             "denormalisation rules": denormaliser.get(2),
         }
@@ -68,25 +72,51 @@ class PieceModel:
         """Whether a text's pieces are those of its words, each encoded on its own."""
         return self.add_dummy_prefix and not any(METASPACE in text.lstrip(METASPACE) for text, _, _ in self.pieces)
 
+    @cached_property
+    def symbols(self) -> list[str]:
+        """The user-defined pieces, longest first. They are never normalised, split or merged."""
+        return sorted((text for text, _, kind in self.pieces if kind == USER_DEFINED), key=len, reverse=True)
+
+    def prepared(self, texts: list[str]) -> list[str]:
+        """The texts as the `tokenizer` takes them.
+
+        The library's normalisers cannot step over `symbols`, so a model that has any is normalised here.
+        """
+        if not self.symbols:
+            return texts
+        symbol, (characters, spaces) = re.compile(f"({'|'.join(map(re.escape, self.symbols))})"), self._normalisers
+
+        def normalised(text: str) -> str:
+            parts = symbol.split(text)
+            parts[::2] = map(characters.normalize_str, parts[::2])
+            return spaces.normalize_str("".join(parts))
+
+        return list(map(normalised, texts))
+
     def tokenizer(self) -> Tokenizer:
-        """A tokenizer that gives the same ids as SentencePiece. Take control pieces out before decoding."""
+        """Gives `prepared` texts the same ids as SentencePiece. Take control pieces out before decoding."""
         # No space survives the normaliser, so a text cannot spell a piece whose name has one.
         names = [f" {text}" if kind in (UNKNOWN, CONTROL) else text for text, _, kind in self.pieces]
         unknown = [kind for _, _, kind in self.pieces].index(UNKNOWN)
         tokenizer = Tokenizer(self._bpe(names, unknown) if self.model_type == BPE else self._unigram(names, unknown))
-        tokenizer.normalizer = self._normaliser()
+        if not self.symbols:
+            tokenizer.normalizer = normalizers.Sequence(list(self._normalisers))
+        elif self.model_type == BPE:
+            tokenizer.add_tokens([AddedToken(text, normalized=False) for text in self.symbols])
         steps = [decoders.Replace(names[unknown], self.unknown_surface), decoders.Replace(METASPACE, " ")]
         steps += [decoders.ByteFallback(), decoders.Fuse(), decoders.Strip(" ", left=int(self.add_dummy_prefix))]
         tokenizer.decoder = decoders.Sequence(steps)
         return tokenizer
 
-    def _normaliser(self) -> normalizers.Normalizer:
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+    @cached_property
+    def _normalisers(self) -> tuple[normalizers.Normalizer, normalizers.Normalizer]:
+        """That of the characters, and after it that of the spaces."""
+        characters, spaces = [normalizers.Precompiled(self.character_map)] if self.character_map else [], []
         if self.remove_extra_spaces:
-            steps.append(normalizers.Replace(Regex(rf"\A +| (?= )|[ {METASPACE}]+\z"), ""))
+            spaces.append(normalizers.Replace(Regex(rf"\A +| (?= )|[ {METASPACE}]+\z"), ""))
         if self.add_dummy_prefix:
-            steps.append(normalizers.Prepend(METASPACE))
-        return normalizers.Sequence([*steps, normalizers.Replace(" ", METASPACE)])
+            spaces.append(normalizers.Prepend(METASPACE))
+        return normalizers.Sequence(characters), normalizers.Sequence([*spaces, normalizers.Replace(" ", METASPACE)])
 
     def _bpe(self, names: list[str], unknown: int) -> models.BPE:
         """The file lists no merges: any two pieces merge if that gives a piece, the best score first.
@@ -114,7 +144,10 @@ class PieceModel:
     def _unigram(self, names: list[str], unknown: int) -> models.Unigram:
         """Byte pieces score so low that a text which spells one is still better read character by character."""
         lowest = min(score for _, score, kind in self.pieces if kind == NORMAL) - _UNKNOWN_PENALTY
-        scores = [len(text) * lowest if kind == BYTE else score for text, score, kind in self.pieces]
+        scores = [
+            {BYTE: len(text) * lowest, USER_DEFINED: _SYMBOL_SCORE}.get(kind, score)
+            for text, score, kind in self.pieces
+        ]
         return models.Unigram(list(zip(names, scores)), unknown, self.byte_fallback)
 
 

@@ -7,7 +7,7 @@ import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from subledger.llm.pieces import check_parity, decode, default_model_path, encode
-from subledger.llm.pieces.model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
+from subledger.llm.pieces.model import BYTE, CONTROL, NORMAL, UNKNOWN, UNUSED, USER_DEFINED, PieceModel
 from subledger.llm.plans.queries import piece_encoding
 from tests.llm.builders import ODD_TEXTS, documents, rows_of, sample_rows
 
@@ -32,8 +32,14 @@ def unigram_model(random) -> bytes:
     return b"".join(pieces + [piece(text, -2 - 8 * random.random()) for text in texts]) + field(2, b"\x98\x02\x01")
 
 
-def random_texts(random) -> list[str]:
-    return ["".join(random.choices(FRAGMENTS, k=random.randrange(12))) for _ in range(3000)]
+def nfkc_normaliser() -> bytes:
+    return SentencePieceNormalizer(
+        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+    ).serialized_normalizer_spec()
+
+
+def random_texts(random, *more: str) -> list[str]:
+    return ["".join(random.choices([*FRAGMENTS, *more], k=random.randrange(12))) for _ in range(3000)]
 
 
 def test_the_sample_corpus(spark, corpus):
@@ -56,15 +62,29 @@ def test_odd_texts_and_repeated_rows(spark, random):
 @pytest.mark.parametrize("normaliser", ["identity", "without prefix", "nmt_nfkc"])
 def test_unigram_models(spark, random, tmp_path, normaliser):
     fixed = {"identity": b"\x20\x00", "without prefix": b"\x18\x00\x20\x00"}
-    spec = fixed.get(normaliser) or SentencePieceNormalizer(
-        rule_name=normaliser, add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
-    ).serialized_normalizer_spec()
+    spec = fixed.get(normaliser) or nfkc_normaliser()
     (path := tmp_path / "unigram.model").write_bytes(unigram_model(random) + field(3, spec))
     texts = [text for text in random_texts(random) if normaliser in fixed or "▁" not in text]
     rows = rows_of(check_parity(documents(spark, texts), str(path)))
     assert [row["text"] for row in rows if not (row["same_ids"] and row["same_text"])] == []
 
 
+@pytest.mark.parametrize("normalised", [False, True])
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_user_defined_pieces_stay_whole(spark, random, tmp_path, kind, normalised):
+    symbols = ["[tool]", "[tool]:", "▁<turn>", "(Ｂ)", "\n\t"]
+    content = Path(default_model_path()).read_bytes() if kind == "bpe" else unigram_model(random)
+    first_id = len(PieceModel.parse(content).pieces)
+    content += b"".join(piece(symbol, kind=USER_DEFINED) for symbol in symbols)
+    (path := tmp_path / "symbols.model").write_bytes(content + field(3, nfkc_normaliser()) * normalised)
+
+    texts = [text for text in random_texts(random, *symbols, " <turn>", "<turn>", "[to", "Ｂ") if "▁" not in text]
+    docs = documents(spark, ["[tool][tool]: <turn>(Ｂ)\n\t", *texts])
+    rows = rows_of(encode(check_parity(docs, str(path)), str(path)))
+    assert rows[0]["token_ids"][1:] == list(range(first_id, first_id + len(symbols)))
+    assert [row["text"] for row in rows if not (row["same_ids"] and row["same_text"])] == []
+
+
 def test_ids_that_stand_for_nothing(spark):
     hello = SentencePieceProcessor(default_model_path()).encode("hello you")
     lists = [None, [], [1, *hello, 2], [-1, None, *hello, 10**6]]
@@ -76,5 +96,5 @@ def test_what_cannot_be_rebuilt_is_refused():
     content = Path(default_model_path()).read_bytes()
     with pytest.raises(ValueError, match="not a SentencePiece model"):
         PieceModel.parse(content[:-3])
-    with pytest.raises(ValueError, match="user-defined"):
-        PieceModel.parse(content + piece("[tool]", kind=USER_DEFINED))
+    with pytest.raises(ValueError, match="unused pieces"):
+        PieceModel.parse(content + piece("[tool]", kind=UNUSED))
