@@ -3,6 +3,8 @@
 That rules out watermarks, so state grows with the history. Keep it in RocksDB on a cluster.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,7 @@ from subledger.sources.events import lifecycle_events
 from subledger.sources.inputs import Inputs
 from subledger.sources.schemas import DATE, LONG, MONEY_TOTAL, TEXT, TIME, record
 from subledger.storage.table import Table
+from subledger.streaming.repeats import unseen_rows
 from subledger.streaming.runner import Progress, maintain
 from subledger.streaming.sightings import distinct_rows, sighting, stamped
 
@@ -107,7 +110,8 @@ def stream_trial_status(inputs: Inputs, table: Table, progress: Progress) -> Str
 def stream_ad_spend(inputs: Inputs, table: Table, progress: Progress) -> StreamingQuery:
     """Keep a `spend_table` current page by page: more of the same pull adds up, and only a newer pull replaces.
 
-    Rules are read afresh for every batch. The table's `app_name` is left empty.
+    A page that lands again counts once, and bodies are parsed by the tasks that read them. Rules are read afresh for
+    every batch. The table's `app_name` is left empty.
     """
 
     def changed_keys(pages: DataFrame, current: DataFrame) -> DataFrame:
@@ -126,7 +130,8 @@ def stream_ad_spend(inputs: Inputs, table: Table, progress: Progress) -> Streami
             .where("touched")
         )
 
-    return maintain(table, inputs.stream("spend_reports").dropDuplicates(["report_id"]), progress, changed_keys)
+    new_pages = partial(unseen_rows, f"{table.path}/streamed_pages", "report_id")
+    return maintain(table, inputs.stream("spend_reports"), progress, changed_keys, admit=new_pages)
 
 
 def _added_up(increments: DataFrame, current: DataFrame, key: tuple[str, ...]) -> DataFrame:

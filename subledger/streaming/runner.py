@@ -49,9 +49,12 @@ def maintain(
     progress: Progress,
     changes: Callable[[DataFrame, DataFrame], DataFrame] = lambda batch, current: batch,
     write: Callable[[Table, DataFrame, str], object] = Table.upsert,
+    admit: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
 ) -> StreamingQuery:
     """For each micro-batch, `write` the rows that `changes` derives from it and from the table's current rows.
 
+    `admit` first chooses, from the batch and its number, the rows that count.
+
     Commits are tagged with their batch, so a replayed batch is not applied twice. The tags also show when a
     table and a checkpoint do not belong together, which would lose rows or count them twice.
     """
@@ -59,9 +62,9 @@ def maintain(
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag, last = f"batch-{batch_id}", table.last_tag()
         if batch_id == 0 and last in (None, tag):
-            table.replace(changes(batch, table.rows_of()), tag)
+            table.replace(changes(admit(batch, batch_id), table.rows_of()), tag)
         elif last == f"batch-{batch_id - 1}":
-            write(table, changes(batch, table.read()), tag)
+            write(table, changes(admit(batch, batch_id), table.read()), tag)
         elif last == tag:
             # Spark saves its own state only as the batch is read, so even a replay must be read in full.
             batch.write.format("noop").mode("append").save()

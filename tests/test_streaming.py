@@ -19,6 +19,7 @@ from subledger.operators.ledger.billing import BillingLookups
 from subledger.plans.catalog import equivalent_sql
 from subledger.sources.inputs import Inputs
 from subledger.streaming import ledger, metrics
+from subledger.streaming.repeats import unseen_rows
 from subledger.streaming.runner import Progress
 from tests.awkward import awkward_tables
 from tests.builders import at, billing_delivery, event, invoice, ledger_row, store_delivery, write_table, write_tables
@@ -90,6 +91,23 @@ def test_maintained_tables(spark, landing, name, start, open_table, streamed):
     files.assert_result(name, table.read())
 
 
+def test_repeated_pages_go_and_new_ones_are_not_shuffled(spark, tmp_path):
+    def admitted(batch_id: int, *ids: int | None):
+        pages = spark.createDataFrame([(number, "{}") for number in ids], "report_id long, body string")
+        return unseen_rows(str(tmp_path), "report_id", pages, batch_id)
+
+    def ids_of(pages) -> list[int | None]:
+        return [row.report_id for row in pages.orderBy("report_id").collect()]
+
+    assert ids_of(admitted(0, 1, 2, 2)) == [1, 2]
+    assert ids_of(admitted(1)) == []
+    for _attempt in range(2):
+        assert ids_of(admitted(2, None, None, 1, 1, 3, 4, 4)) == [None, None, 3, 4]
+    fresh = admitted(3, 5, 6)
+    assert "Exchange" not in fresh._jdf.queryExecution().executedPlan().toString()
+    assert ids_of(fresh) == [5, 6]
+
+
 def test_subscription_state(spark, landing):
     files = landing("store_feed")
     table = ledger.subscription_state_table(spark, files.out)
