@@ -33,19 +33,22 @@ class LogOdds:
     """Scores a token by the toxic and clean documents that have it.
 
     The Dirichlet prior adds `prior` documents to every token, `toxic_share` of them toxic, so a token that was seldom
-    seen stays near 0. One whose counts could well be chance scores 0. Every token also pays `gap_cost`, which makes
-    ordinary text drift down and passages end.
+    seen stays near 0. One whose counts could well be chance scores 0, and so does one whose two rates differ by less
+    than `min_ratio`: such slight leanings would add up over a long clean text. Every token also pays `gap_cost`, which
+    makes ordinary text drift down and passages end.
     """
 
     toxic_share: float
     prior: float
     gap_cost: float
+    min_ratio: float
 
     def __call__(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
         rates = (toxic / self.toxic_share + self.prior) / (clean / (1 - self.toxic_share) + self.prior)
         sides = ((toxic + 1e-9, self.toxic_share), (clean + 1e-9, 1 - self.toxic_share))
         g_statistic = 2 * sum(seen * np.log(seen / ((toxic + clean + 2e-9) * share)) for seen, share in sides)
-        return np.where(g_statistic >= MIN_G, np.log(rates), 0.0)
+        telling = (g_statistic >= MIN_G) & (np.maximum(rates, 1 / rates) >= self.min_ratio)
+        return np.where(telling, np.log(rates), 0.0)
 
     def passages(self, places: np.ndarray, odds: np.ndarray) -> list[tuple[int, int, float]]:
         """The maximal segments of a text whose tokens at `places` have these log-odds, and all others 0."""

@@ -24,6 +24,7 @@ def fit_toxicity(
     prior: float = 10.0,
     gap_cost: float = 0.1,
     significance: float = 0.05,
+    min_ratio: float = 4.0,
 ) -> ToxicityModel:
     """Fit a model on the documents for which `labels` has `toxic` 0 or 1.
 
@@ -52,7 +53,7 @@ def fit_toxicity(
         "sum(toxic)",
         "sum(clean)",
     )
-    log_odds = LogOdds(((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 2), prior, gap_cost)
+    log_odds = LogOdds(((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 2), prior, gap_cost, min_ratio)
     telling = _g_statistic(log_odds.toxic_share)
     # The lexicon also has the tokens that would count if one document were left out.
     lexicon = counts.where(telling >= MIN_G / 2).orderBy(telling.desc(), "token").limit(max_tokens).toArrow()

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from subledger.llm.plans.queries import toxicity_scores
 from subledger.llm.toxicity import fit_toxicity, score_toxicity
-from subledger.llm.toxicity.segments import maximal_segments
+from subledger.llm.toxicity.segments import LogOdds, maximal_segments
 from tests.llm.builders import ODD_TEXTS, documents, edited, prose, rows_of, sample_rows
 
 # Invented insults.
@@ -29,6 +29,12 @@ def test_segments_are_those_that_beat_all_their_parts_and_lie_in_no_other(scores
     assert maximal_segments(rises) == expected
 
 
+def test_a_token_counts_only_if_it_is_both_certain_and_strong():
+    log_odds = LogOdds(toxic_share=0.5, prior=10, gap_cost=0.1, min_ratio=4)
+    toxic, clean = np.array([(45, 0), (0, 45), (3, 0), (2000, 1000)], float).T
+    assert np.allclose(log_odds(toxic, clean), [np.log(10), -np.log(10), 0, 0])
+
+
 def test_held_out_documents_of_the_sample_corpus(spark, samples):
     folder = str(samples / "sf0.1")
     labels = {row["doc_id"]: row["toxic"] for row in sample_rows(folder, "labels")}
