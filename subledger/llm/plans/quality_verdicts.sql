@@ -1,4 +1,4 @@
-WITH texts AS (
+WITH RECURSIVE texts AS (
     SELECT doc_id, source, coalesce(text, '') AS text, documents.text AS original,
         regexp_extract_all(coalesce(documents.text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
@@ -17,14 +17,46 @@ WITH texts AS (
     WHERE len(words) > 0
 ), hosts AS (
     SELECT source, count(DISTINCT [original]) AS host_docs FROM texts GROUP BY source
-), frequencies AS (
-    SELECT lines.source, plain, count(DISTINCT content) > greatest(5, 0.01 * host_docs) AS is_boilerplate
+), repeated AS (
+    SELECT lines.source, plain, count(DISTINCT content) > 0.01 * host_docs AS is_template
     FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
     GROUP BY lines.source, plain, host_docs
+    HAVING count(DISTINCT content) > 5
+), doubtful AS (
+    SELECT doc_id, lines.source, lines.plain
+    FROM lines JOIN repeated r ON lines.plain = r.plain AND lines.source IS NOT DISTINCT FROM r.source
+    WHERE NOT is_template
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER ahead, lead(word, 2) OVER ahead,
+        lead(word, 3) OVER ahead, lead(word, 4) OVER ahead) AS shingle
+    FROM (
+        SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place,
+            translate(unnest(words), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
+        FROM texts SEMI JOIN doubtful USING (doc_id)
+    )
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 1)
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n_shingles FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 4 * count(*) >= 3 * (a.n_shingles + b.n_shingles - count(*))
+), reachable AS (
+    SELECT doc_id, other FROM links
+    UNION
+    SELECT reachable.doc_id, links.other FROM reachable JOIN links ON reachable.other = links.doc_id
+), boilerplate AS (
+    SELECT source, plain, true AS is_boilerplate FROM repeated WHERE is_template
+    UNION ALL
+    SELECT source, plain, count(DISTINCT family) > 5
+    FROM doubtful JOIN (SELECT doc_id, min(other) AS family FROM reachable GROUP BY doc_id) USING (doc_id)
+    GROUP BY source, plain
 ), line_counts AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,
         sum(len(words)) FILTER (is_boilerplate) AS lost, count(*) FILTER (is_boilerplate) AS n_removed_lines
-    FROM lines JOIN frequencies f ON lines.plain = f.plain AND lines.source IS NOT DISTINCT FROM f.source
+    FROM lines LEFT JOIN boilerplate b ON lines.plain = b.plain AND lines.source IS NOT DISTINCT FROM b.source
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words,

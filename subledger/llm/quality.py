@@ -8,14 +8,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subledger.llm.jaccard import jaccard_join
 from subledger.llm.support.arrays import codes_of, hashes_of, offsets_of, owners, row_sums, to_binary, to_lists
 from subledger.llm.support.slices import annotate, map_slices
-from subledger.llm.support.staging import splittable, staged
+from subledger.llm.support.staging import splittable, staged, staged_with
 from subledger.llm.support.text import row_key, split_words, whole_text
 
 SYMBOLS = "[#*$%&|<>]"
 
 _STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# So many keys of documents are broadcast. More are joined by a shuffle.
+_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -23,17 +26,22 @@ class QualityRules:
     """The limits of the rules.
 
     A text fails at once with fewer than `min_words`, or more than `max_repeat_percent` of them in repeated 3-word
-    windows. A line is boilerplate on a host if more than `max_line_docs` of its documents have it, and more than
-    `max_line_share` of them. A document is depleted if fewer than `min_words_left`, or less than `min_percent_left`
-    of its words, remain without those lines.
+    windows. A line is boilerplate on a host if more than `max_line_docs` of its documents have it, however large the
+    host. A family of near copies counts as one document, unless the line is in more than `template_share` of the
+    host's documents: then it is the host's template that makes them alike. Set `max_line_share` to spare the lines
+    that are in no more than that share.
+
+    A document is depleted if fewer than `min_words_left`, or less than `min_percent_left` of its words, remain
+    without its boilerplate.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_docs: int = 5
-    max_line_share: float = 0.01
+    max_line_share: float = 0.0
     min_words_left: int = 25
     min_percent_left: int = 50
+    template_share: float = 0.01
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
@@ -70,7 +78,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     measured = staged(map_slices(texts, _measure, schema))
     lines = measured.select("doc", "host", F.inline("lines"))
     removed = (
-        lines.join(staged(_boilerplate(measured, lines, rules)), ["host", "line"], "left_semi")
+        lines.join(_boilerplate(texts, measured, lines, rules), ["host", "line"], "left_semi")
         .select("doc", "number", "line_words")
         .distinct()
         .groupBy("doc")
@@ -87,17 +95,38 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     )
 
 
-def _boilerplate(measured: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
+def _boilerplate(texts: DataFrame, measured: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
     """The lines above the limits. Distinct counts shuffle by text first, which spreads a hot host or line."""
     hosts = measured.groupBy("host").agg(F.count_distinct("doc.content").alias("host_docs"))
-    return (
+    repeated, n_doubtful = staged_with(
         lines.groupBy("host", "line")
         .agg(F.count_distinct("doc.content").alias("n_docs"))
         .where(F.col("n_docs") > rules.max_line_docs)
         .join(splittable(hosts), "host")
         .where(F.col("n_docs") > F.col("host_docs") * rules.max_line_share)
-        .select("host", "line")
+        .select("host", "line", (F.col("n_docs") > F.col("host_docs") * rules.template_share).alias("is_template")),
+        "count_if(NOT is_template)",
+    )
+    templates = repeated.where("is_template").select("host", "line")
+    if not n_doubtful:
+        return templates
+    doubtful = lines.join(repeated.where("NOT is_template"), ["host", "line"], "left_semi")
+    doubtful = staged(doubtful.select("host", "line", "doc.content"))
+    widespread = (
+        doubtful.join(_families(texts, doubtful), "content")
+        .groupBy("host", "line")
+        .agg(F.count_distinct("family").alias("n_families"))
+        .where(F.col("n_families") > rules.max_line_docs)
     )
+    return staged(templates.union(widespread.select("host", "line")))
+
+
+def _families(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `family` of each `content` in `wanted`: its group of near duplicates among those documents."""
+    keys, n_keys = staged_with(wanted.selectExpr("content AS doc_id").distinct(), "count(*)")
+    keys = F.broadcast(keys) if n_keys <= _BROADCAST_KEYS else keys
+    members = staged(texts.selectExpr("doc.content AS doc_id", "text").join(keys, "doc_id", "left_semi"))
+    return jaccard_join(members).selectExpr("doc_id AS content", "component_id AS family")
 
 
 def _fails_at_once(rules: QualityRules) -> Column:

@@ -4,7 +4,7 @@ from subledger.llm.plans.queries import equivalent_sql, quality_verdicts
 from subledger.llm.quality import QualityRules, judge_quality, keep_quality
 from tests.comparing import assert_same_table, duckdb_over
 from tests.llm.brute_force import text_statistics
-from tests.llm.builders import ODD_TEXTS, documents, prose, rows_of
+from tests.llm.builders import ODD_TEXTS, documents, edited, prose, rows_of
 
 
 def test_the_sample_corpus(spark, corpus):
@@ -44,3 +44,23 @@ def test_lines_count_per_host_and_deplete_documents(spark, random):
     assert [row["text"] for row in kept] == [cleaned, *at_the_limit, *copies]
     assert {row["removed_lines"] for row in kept} == {"mine"}
     assert keep_quality(docs, QualityRules(max_line_share=1.0)).count() == 31
+
+
+def test_a_large_host_loses_its_rare_notices_and_keeps_its_near_copies(spark, corpus, random, tmp_path):
+    notice, original = prose(random, 70), "\n".join(prose(random, 30) for _ in range(6))
+    licensed = [f"{prose(random, 60)}\nAll rights reserved." for _ in range(6)]
+    depleted = [f"{notice}\n{prose(random, 40)}" for _ in range(6)]
+    near_copies = [f"{edited(random, original, 1)}\nShare this" for _ in range(9)]
+    at_the_limit = [f"{prose(random, 60)}\nShare this" for _ in range(4)]
+    texts = licensed + depleted + near_copies + at_the_limit
+    texts += [prose(random, 60) for _ in range(4500 - len(texts))]
+    sources = ["large"] * 1500 + [f"small{n % 30}" for n in range(3000)]
+    documents(spark, texts, source=sources).write.parquet(f"{tmp_path}/documents.parquet")
+
+    result = quality_verdicts(spark, str(tmp_path))
+    verdicts = [(row["n_removed_words"], row["kept"]) for row in rows_of(result)]
+    assert verdicts == [(3, True)] * 6 + [(70, False)] * 6 + [(0, True)] * 4488
+
+    database = duckdb_over(corpus)
+    database.sql(f"CREATE VIEW documents AS FROM '{tmp_path}/documents.parquet/*.parquet'")
+    assert_same_table(result, database.sql(equivalent_sql("quality_verdicts")))
