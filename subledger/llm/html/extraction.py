@@ -13,8 +13,8 @@ from subledger.llm.support.slices import annotate
 from subledger.llm.support.staging import staged, staged_with
 from subledger.llm.support.text import whole_text
 
-# Where the trees' branches are too many to broadcast, a host's pages are spread over so many join keys.
-_SALTS = 32
+# A broadcast hands each page all the branches of its host, which pays only while they are this few.
+_BROADCAST_BRANCHES = 2000
 # Elements that are part of a text, and not a box beside it.
 _IN_TEXT = FLOWING | {"dl", "ol", "table", "ul"}
 
@@ -27,18 +27,20 @@ def extract_main_text(pages: DataFrame, tree: StyleTree = StyleTree(), broadcast
     decoded. A tree never empties a page: where it would, as on a site of copies, only the markup decides.
 
     Every row is a page, whatever its id. A null `html` has no text, and a page without a host is in no tree. The trees'
-    verdicts are broadcast if they take no more than `broadcast_bytes`, and otherwise joined by host.
+    verdicts are broadcast if they take no more than `broadcast_bytes` and no host has many. Otherwise each page looks
+    up its own nodes, with the same result.
     """
-    branches, size = staged_with(
-        _branches(staged(site_style_trees(pages, tree))), "sum(64 + octet_length(host) + 8 * size(noise || main))"
-    )
+    branches = staged(_branches(staged(site_style_trees(pages, tree))))
+    totals = branches.groupBy("host").count().selectExpr("sum(64 + octet_length(host) + 8 * count)", "max(count)")
+    size, most = totals.first()
     hosted = pages.select("page_id", "url", host_of(), whole_text("html"))
-    if (size or 0) <= broadcast_bytes:
-        joined = hosted.join(F.broadcast(branches), "host", "left")
+    if (size or 0) <= broadcast_bytes and (most or 0) <= _BROADCAST_BRANCHES:
+        joined = hosted.join(F.broadcast(_listed(branches, "host")), "host", "left")
     else:
-        salted = hosted.withColumn("salt", F.pmod(F.hash("page_id", "url"), F.lit(_SALTS)))
-        copies = branches.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        joined = salted.join(copies, ["host", "salt"], "left")
+        keyed = hosted.withColumn("page", F.struct("page_id", F.xxhash64("url", "html").alias("content")))
+        nodes = annotate(keyed, _page_nodes, "nodes array<long>", html=F.col("html"))
+        own = nodes.select("page", "host", F.explode_outer("nodes").alias("node")).join(branches, ["host", "node"])
+        joined = keyed.join(staged(_listed(own, "page")), "page", "left")
     inputs = {name: F.col(name) for name in ("html", "noise", "main")}
     cleaned = annotate(joined, _clean, "text string, n_pruned long", **inputs)
     return cleaned.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_pruned")
@@ -47,8 +49,17 @@ def extract_main_text(pages: DataFrame, tree: StyleTree = StyleTree(), broadcast
 def _branches(trees: DataFrame) -> DataFrame:
     """Per host, the highest nodes that are noise, and the main ones."""
     below_noise = trees.where("noise").selectExpr("host", "node AS parent")
-    flagged = (F.collect_list(F.when(F.col(flag), F.col("node"))).alias(flag) for flag in ("noise", "main"))
-    return trees.join(below_noise, ["host", "parent"], "left_anti").groupBy("host").agg(*flagged)
+    flagged = trees.where("noise OR main").join(below_noise, ["host", "parent"], "left_anti")
+    return flagged.select("host", "node", "noise", "main")
+
+
+def _listed(branches: DataFrame, key: str) -> DataFrame:
+    lists = (F.collect_set(F.when(F.col(flag), F.col("node"))).alias(flag) for flag in ("noise", "main"))
+    return branches.groupBy(key).agg(*lists)
+
+
+def _page_nodes(batch: pa.RecordBatch) -> dict:
+    return {"nodes": [list(set(tree_nodes(parse_page(html)).values())) for html in batch["html"].to_pylist()]}
 
 
 def _pruned(page: Page, article: list[Block], noise: set[int], main: set[int]) -> set[Element]:

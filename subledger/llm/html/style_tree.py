@@ -1,13 +1,12 @@
 """Site style trees: the pages of a host laid over each other, to see where they differ.
 
 The method is that of Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining" (KDD 2003). Spark
-merges the pages by counting, so no task sees more of a host than the nodes that many of its pages share.
+merges the pages by counting and weighs the nodes by joins, so no task has to hold a host's tree.
 """
 
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 import xxhash
@@ -15,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.llm.html.dom import Element, Page, parse_page
-from subledger.llm.support.slices import map_groups, map_slices
-from subledger.llm.support.staging import splittable, staged
+from subledger.llm.support.slices import map_slices
+from subledger.llm.support.staging import splittable, staged, staged_with
 from subledger.llm.support.text import whole_text
 
 ROOT = 0
@@ -24,13 +23,14 @@ ROOT = 0
 # Elements that follow each other freely in running text. Other siblings of one style are told apart by their place.
 FLOWING = frozenset("blockquote dd dt figcaption figure h1 h2 h3 h4 h5 h6 li p pre tr".split())
 _NUMBERS = re.compile(r"[0-9]+")
+_NODE = ["host", "node"]
 
 
 @dataclass(frozen=True)
 class StyleTree:
     """How a tree is built and read.
 
-    A node is part of a host's tree if `min_pages` of its pages have it, and `min_page_share` of them; rarer nodes
+    A node is part of a host's tree if `min_pages` of its pages have it, however large the host; rarer nodes
     belong to their pages, and count as important. `attenuation` weighs a node's children against the variety of its own
     layouts. A branch is noise if no node in it reaches `min_importance`.
 
@@ -39,7 +39,6 @@ class StyleTree:
     """
 
     min_pages: int = 3
-    min_page_share: float = 0.001
     attenuation: float = 0.9
     min_importance: float = 0.4
     main_share: float = 0.5
@@ -77,16 +76,9 @@ def site_style_trees(pages: DataFrame, tree: StyleTree = StyleTree()) -> DataFra
         )
         .where(F.col("n_pages") >= max(2, tree.min_pages))
     )
-    hosts = nodes.where(F.col("node") == ROOT).selectExpr("host", "n_pages AS host_pages")
-    is_shared = F.col("n_pages") >= F.col("host_pages") * tree.min_page_share
-    shared = nodes.join(splittable(hosts), "host").where(is_shared).withColumns(
-        {
-            "presentation": F.expr("1 - layout_sameness / (n_pages * ln(n_pages))"),
-            "content": F.expr("coalesce(1 - try_divide(text_sameness, text_pages * ln(n_pages)), 0)"),
-        }
-    )
-    schema = f"{place}, n_pages long, importance double, noise boolean, main boolean"
-    return map_groups(shared, ["host"], partial(_weigh, tree), schema)
+    terms = _terms(nodes, tree)
+    jumps = _jumps(terms)
+    return _flagged(_weigh(terms, jumps), jumps, tree)
 
 
 def tree_nodes(page: Page) -> dict[Element, int]:
@@ -150,29 +142,73 @@ def _features(batch: pa.RecordBatch) -> dict:
     return columns | {name: [total[key] for key in n_pages] for name, total in totals.items()}
 
 
-def _weigh(tree: StyleTree, nodes: pa.RecordBatch) -> dict:
-    """Work out the composite importance of one host's nodes, from the leaves up."""
-    rows = nodes.to_pylist()
-    children = defaultdict(list)
-    for row in rows:
-        children[row["parent"]].append(row)
-    top_down = list(children[None])
-    for row in top_down:
-        top_down += children[row["node"]]
-    for row in reversed(top_down):
-        below = children[row["node"]]
-        n_rare = row["n_children"] - sum(child["n_pages"] for child in below)
-        parts = [(child["n_pages"], child["importance"]) for child in below]
-        parts += [(row["text_pages"], row["content"]), (n_rare, 1.0)]
-        inherited = sum(weight * importance for weight, importance in parts) / (sum(w for w, _ in parts) or 1)
-        trust = tree.attenuation ** row["n_layouts"] if row["n_children"] else 1.0
-        row["importance"] = (1 - trust) * row["presentation"] + trust * inherited
-        row["noise"] = max(row["importance"], row["content"]) < tree.min_importance and all(it["noise"] for it in below)
-        row["information"] = 0.0 if row["noise"] else row["importance"] * row["size"] / row["n_pages"]
-        row["main"] = row["node"] == ROOT
-    for row in top_down:
-        enough = tree.main_share * max((child["information"] for child in children[row["node"]]), default=0)
-        for child in children[row["node"]]:
-            child["main"] = row["main"] and child["information"] >= enough > 0
-    columns = ("host", "node", "parent", "n_pages", "importance", "noise", "main")
-    return {name: [row[name] for row in rows] for name in columns}
+def _terms(nodes: DataFrame, tree: StyleTree) -> DataFrame:
+    """A node's importance is its `own`, plus `per_page` times the importance and the pages of each child.
+
+    Children that are too rare for the tree have an importance of 1, and are part of `own`.
+    """
+    shared = nodes.groupBy("host", F.col("parent").alias("node")).agg(F.sum("n_pages").alias("n_shared"))
+    presentation = F.expr("1 - layout_sameness / (n_pages * ln(n_pages))")
+    content = F.expr("coalesce(1 - try_divide(text_sameness, text_pages * ln(n_pages)), 0)")
+    trust = F.when(F.col("n_children") > 0, F.pow(F.lit(tree.attenuation), "n_layouts")).otherwise(1.0)
+    per_page = trust / F.expr("coalesce(nullif(n_children + text_pages, 0), 1)")
+    n_rare = F.expr("n_children - coalesce(n_shared, 0)")
+    own = (1 - trust) * presentation + per_page * (F.col("text_pages") * content + n_rare)
+    terms = {"content": content, "own": own, "per_page": per_page}
+    joined = nodes.join(shared, _NODE, "left").withColumns(terms)
+    return staged(joined.select(*_NODE, "parent", "n_pages", "size", *terms))
+
+
+def _jumps(terms: DataFrame) -> list[DataFrame]:
+    """The ancestors 1, 2, 4, ... levels `above` each node, and the `factor` by which its importance enters theirs.
+
+    Each jump doubles the levels that a value has travelled, so even a very deep tree takes few steps.
+    """
+    parents = terms.selectExpr("host", "node AS above", "per_page")
+    children = terms.selectExpr(*_NODE, "parent AS above", "n_pages")
+    jump = children.join(parents, ["host", "above"]).selectExpr(*_NODE, "above", "n_pages * per_page AS factor")
+    jumps, unfinished = [], True
+    while unfinished:
+        jump, unfinished = staged_with(jump, f"bool_or(above != {ROOT})")
+        jumps.append(jump)
+        onward = jump.selectExpr("host", "node AS above", "above AS beyond", "factor AS onward")
+        jump = jump.join(onward, ["host", "above"]).selectExpr(*_NODE, "beyond AS above", "factor * onward AS factor")
+    return jumps
+
+
+def _weigh(terms: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Add the composite `importance`, from the leaves up."""
+    sums = terms.selectExpr(*_NODE, "own AS importance")
+    for jump in jumps:
+        lifted = sums.join(jump, _NODE).selectExpr("host", "above", "factor * importance")
+        sums = staged(sums.union(lifted).groupBy(*_NODE).agg(F.sum("importance").alias("importance")))
+    return terms.join(sums, _NODE)
+
+
+def _flagged(nodes: DataFrame, jumps: list[DataFrame], tree: StyleTree) -> DataFrame:
+    """Nothing above an important node is `noise`, and nothing below a node that its siblings outweigh is `main`."""
+    important = nodes.where(F.greatest("importance", "content") >= tree.min_importance)
+    informative = _reached(important, jumps, "node", "above").withColumn("informative", F.lit(True))
+    nodes = staged(
+        nodes.join(informative, _NODE, "left").selectExpr(
+            *_NODE,
+            "parent",
+            "n_pages",
+            "importance",
+            "informative IS NULL AS noise",
+            "if(informative, importance * size / n_pages, 0) AS information",
+        )
+    )
+    best = nodes.groupBy("host", "parent").agg((tree.main_share * F.max("information")).alias("enough"))
+    outweighed = nodes.join(splittable(best), ["host", "parent"]).where("information < enough OR enough <= 0")
+    aside = _reached(staged(outweighed), jumps, "above", "node").withColumn("aside", F.lit(True))
+    return nodes.join(aside, _NODE, "left").withColumn("main", F.isnull("aside")).drop("information", "aside")
+
+
+def _reached(nodes: DataFrame, jumps: list[DataFrame], start: str, end: str) -> DataFrame:
+    """The `nodes`, and all that jumps from `start` to `end` lead to."""
+    found = nodes.select(*_NODE)
+    for jump in jumps:
+        taken = jump.selectExpr("host", f"{start} AS node", f"{end} AS next").join(found, _NODE, "left_semi")
+        found = staged(found.union(taken.select("host", "next")).distinct())
+    return found

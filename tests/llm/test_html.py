@@ -81,3 +81,23 @@ def test_importance_by_hand(spark):
     # The root has one layout, so it is worth 0.9 of the mean of its children.
     assert [node["importance"] for node in nodes] == pytest.approx([0, 0.45, 0.5, 1])
     assert [node["noise"] for node in nodes] == [True, False, False, False]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_rare_templates_of_a_large_host_are_in_its_tree(spark, random, broadcast_bytes):
+    articles = [[prose(random, 30)] for _ in range(4000)]
+    bodies = [f"<div class=a><p>{article[0]}</div>" for article in articles]
+    for n in range(3):
+        articles[n].append(prose(random, 30))
+        bodies[n] += f"<div class=b><p>{articles[n][1]}</div>"
+        bodies[n + 3] += "<h4>Welcome to the garden section</h4>"
+    site = pages(spark, [(n, f"//a.test/{n}", body) for n, body in enumerate(bodies)])
+    result = rows_of(extract_main_text(site, broadcast_bytes=broadcast_bytes))
+    assert [row["text"] for row in result] == list(map(" ".join, articles))
+
+
+def test_importance_and_flags_travel_through_a_deep_tree(spark):
+    rows = [(n, "//a.test", "<div>" * 40 + word) for n, word in enumerate(["one", "two", "six"])]
+    nodes = rows_of(site_style_trees(pages(spark, rows)), "importance")
+    assert [node["importance"] for node in nodes] == pytest.approx([0.9**height for height in range(40, -1, -1)])
+    assert all(node["main"] and not node["noise"] for node in nodes)
