@@ -12,8 +12,10 @@ from dataclasses import dataclass, field
 
 import regex
 
-# Constants can double at every assignment, so only so much of a folded value is kept for scoring. Spans stay whole.
-_FOLDED_CHARS = 1024
+from subledger.llm.secrets.values import Value
+
+# Constants can double at every assignment, so earlier ones extend the name of an entry only up to this length.
+_NAME_CHARS = 1024
 
 # How the names of functions end that take a key and then its value, or its default.
 _KEYED_CALLS = "add|config|define|env|get|header|option|property|put|set|setdefault"
@@ -57,20 +59,26 @@ _REFERENCE = regex.compile(r"[$#]?\{(?P<name>[\w.]++)\}|\$(?P<name>\w++)|%\((?P<
 
 @dataclass(eq=False)
 class Constant:
-    """A folded value: its text, the spans of its own literals, and the earlier constants that it was made from."""
+    """A folded value, the spans of its own literals, and the earlier constants that it was made from.
+
+    `as_name` is its text where it names an entry. The value's score does not depend on it.
+    """
 
-    value: str = ""
+    value: Value = Value()
+    as_name: str = ""
     quoted: bool = False
     literals: list[tuple[int, int]] = field(default_factory=list)
     sources: list["Constant"] = field(default_factory=list)
 
     def append(self, text: str) -> None:
         """Add text to the folded value."""
-        self.value += text[: _FOLDED_CHARS - len(self.value)]
+        self.value += Value.of(text)
+        self.as_name += text
 
     def include(self, source: "Constant") -> None:
         """Add an earlier constant to the folded value."""
-        self.append(source.value)
+        self.value += source.value
+        self.as_name += source.as_name[: max(0, _NAME_CHARS - len(self.as_name))]
         self.quoted |= source.quoted
         self.sources.append(source)
 
@@ -87,9 +95,9 @@ def assignments(text: str) -> Iterator[tuple[str, Constant]]:
             constant.include(known[name])
         place = _read_sum(text, target.end(), known, constant)
         unclosed = target["element"] is not None and not text.startswith("</", place)
-        entry = constant.value if name.lower() in ("key", "name") else None
+        entry = constant.as_name if name.lower() in ("key", "name") else None
         inner = list(_inner_pairs(text, target.end(), place, known))
-        if name and constant.value and not unclosed:
+        if name and constant.value.outline and not unclosed:
             known[name] = constant
             yield name, constant
         else:

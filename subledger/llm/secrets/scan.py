@@ -1,11 +1,9 @@
 """Secrets by their shape, and by the name that they are assigned to."""
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
-from math import log2
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,7 +36,6 @@ _DESCRIPTIVE = frozenset(
     "prompt size ttl type uri url user username".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_PLACEHOLDER = re.compile(r"(?i)^(?:<.*>|[$#%]?[{(].*[})]s?|\$\w+)$|change_?me|example|placeholder|redacted|your[_ -]")
 _CODE_OR_PROSE = re.compile(r"(?:[^\W\d]|[.!?:-])+")
 _CHARACTER_CLASSES = (str.islower, str.isupper, str.isdigit, lambda character: not character.isalnum())
 _MIN_SECRET_CHARS = 6
@@ -69,13 +66,12 @@ def name_score(name: str) -> float:
 def value_score(constant: Constant) -> float:
     """How much a value looks like a credential: not a placeholder or a word of code, and the more varied the more."""
     value = constant.value
-    if len(value) < _MIN_SECRET_CHARS or _PLACEHOLDER.search(value):
+    if len(value.outline) < _MIN_SECRET_CHARS or value.is_placeholder():
         return 0.0
-    if not constant.quoted and _CODE_OR_PROSE.fullmatch(value):
+    if not constant.quoted and _CODE_OR_PROSE.fullmatch(value.outline):
         return 0.0
-    entropy = -sum(count / len(value) * log2(count / len(value)) for count in Counter(value).values())
-    variety = sum(any(map(belongs, value)) for belongs in _CHARACTER_CLASSES)
-    return min(1.0, 0.2 * entropy + 0.08 * variety)
+    variety = sum(any(map(belongs, value.outline)) for belongs in _CHARACTER_CLASSES)
+    return min(1.0, 0.2 * value.entropy() + 0.08 * variety)
 
 
 def _find(min_score: float, batch: pa.RecordBatch) -> dict:

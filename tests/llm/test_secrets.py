@@ -1,5 +1,7 @@
 """Secret scans. Every credential here is made up for the tests."""
 
+from string import ascii_letters, digits
+
 from subledger.llm.plans.queries import secret_scan
 from subledger.llm.secrets import find_secrets
 from tests.llm.brute_force import SECRETS, span_report
@@ -92,3 +94,18 @@ def test_long_runs_of_half_finished_pairs(spark):
     runs = ["--a", "set(", "://a:", "setA", "ENV ", "a: |\n ", "a-"]
     hostile = [f"{lead}{run * 50_000}(" for run in runs for lead in ("", "x = ")]
     assert not any(row["secrets"] for row in rows_of(find_secrets(documents(spark, hostile))))
+
+
+def test_long_values_are_scored_whole(spark, random):
+    # The credential is made up for the test.
+    padding, key = "A" * 1024, "".join(random.choices(ascii_letters + digits, k=2000))
+    expected = {
+        f'pwd = "{padding}{key}"': [padding + key],
+        f'a = "{padding}"\nb = "{key}"\npwd = a + b + a': [padding, key],
+        f'pwd = "{padding * 3}"': [],
+        f'pwd = "<{key}>"': [],
+        f'pwd = "{key}change" + "me{key}"': [],
+    }
+    rows = rows_of(find_secrets(documents(spark, list(expected))))
+    found = [[row["text"][it["start"] : it["end"]] for it in row["secrets"] if it["kind"] == "literal"] for row in rows]
+    assert found == list(expected.values())
