@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.llm.jaccard import drop_near_duplicates
-from subledger.llm.packing import plan_batches
+from subledger.llm.packing import pack_sequences
 from subledger.llm.personal_data import redact_personal_data
-from subledger.llm.pieces import count_tokens, default_model_path
+from subledger.llm.pieces import default_model_path, encode
 from subledger.llm.plans.queries import read_table
 from subledger.llm.quality import keep_quality
 from subledger.llm.suffixes import remove_repeats
@@ -45,8 +45,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of tokens its place in a batch. A document without tokens is listed without a batch."""
-    return plan_batches(count_tokens(docs, default_model_path()))
+    """Fill the batches, and list their padded sequences. A document without tokens is listed without a batch."""
+    return pack_sequences(encode(docs, default_model_path()))
 
 
 STAGES = [

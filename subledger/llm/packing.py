@@ -1,17 +1,19 @@
 """Batches of similar length with the least padding."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subledger.llm.support.staging import staged_with
+from subledger.llm.support.staging import staged, staged_with
 
 # A bucket is numbered in shards of about this many sequences, and in no more than 2 ** _MAX_SHARD_BITS of them.
 _SHARD_SEQUENCES = 1_000_000
 _MIN_SHARD_BITS, _MAX_SHARD_BITS = 8, 16
+# A plan of so many sequences is broadcast, which saves one shuffle of the tokens.
+_BROADCAST_SEQUENCES = 500_000
 
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
@@ -35,7 +37,12 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
 
 
 def plan_batches(
-    lengths: DataFrame, max_length: int = 4096, n_buckets: int = 16, batch_tokens: int = 65_536, seed: int = 0
+    lengths: DataFrame,
+    max_length: int = 4096,
+    n_buckets: int = 16,
+    batch_tokens: int = 65_536,
+    seed: int = 0,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Place the `n_tokens` tokens of every `doc_id` in padded batches of at most `batch_tokens` slots.
 
@@ -45,14 +52,14 @@ def plan_batches(
 
     Returns one row per sequence: `doc_id`, `token_start`, `n_tokens`, `bucket`, `padded_length`, `batch_id` and
     `slot`, its place in the batch. Every row is a document, whatever its id. One with no tokens, or a null or negative
-    count, gets a single row with 0 tokens and no batch.
+    count, gets a single row with 0 tokens and no batch. The columns in `carry` are passed on to the sequences.
     """
     if not 1 <= max_length <= batch_tokens or n_buckets < 1:
         raise ValueError("max_length must be from 1 to batch_tokens, and n_buckets at least 1")
     sequences, total = staged_with(
-        lengths.selectExpr("doc_id", "greatest(CAST(n_tokens AS long), 0) AS total")
+        lengths.selectExpr("doc_id", *carry, "greatest(CAST(n_tokens AS long), 0) AS total")
         .selectExpr("*", f"explode(sequence(0L, greatest(total - 1, 0), {max_length})) AS token_start")
-        .selectExpr("doc_id", "token_start", f"least(total - token_start, {max_length}) AS n_tokens"),
+        .selectExpr("doc_id", "token_start", f"least(total - token_start, {max_length}) AS n_tokens", *carry),
         "count(*)",
     )
     filled = sequences.where("n_tokens > 0")
@@ -81,24 +88,60 @@ def plan_batches(
     return placed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
 
 
-def fill_batches(plan: DataFrame, encoded: DataFrame, pad_id: int = 0) -> DataFrame:
-    """The batches of a plan, from the `token_ids` of each `doc_id`, which must be unique.
+def fill_batches(plan: DataFrame, encoded: DataFrame, pad_id: int = 0, key: str = "doc_id") -> DataFrame:
+    """The batches of a plan, from the `token_ids` of each `key`, which must be unique.
 
-    Returns `batch_id`, `padded_length`, and in the order of the slots `doc_ids`, `lengths` and the padded `input_ids`.
+    Returns `batch_id`, `padded_length`, and in the order of the slots `doc_ids`, `lengths`, the padded `input_ids`
+    and `token_starts`.
     """
+    plan, n_sequences = staged_with(plan.where("batch_id IS NOT NULL"), "count(*)")
     parts = F.struct("batch_id", "slot", "padded_length", "token_start", "n_tokens")
-    by_document = plan.where("batch_id IS NOT NULL").groupBy("doc_id").agg(F.collect_list(parts).alias("parts"))
+    by_document = plan.groupBy(F.col(key).alias("key")).agg(F.collect_list(parts).alias("parts"))
     padding = F.array_repeat(F.lit(pad_id), F.expr("int(padded_length - n_tokens)"))
     return (
-        encoded.select("doc_id", "token_ids")
-        .join(by_document, "doc_id")
+        encoded.select(F.col(key).alias("key"), "doc_id", "token_ids")
+        .join(F.broadcast(by_document) if (n_sequences or 0) <= _BROADCAST_SEQUENCES else by_document, "key")
         .select("doc_id", "token_ids", F.inline("parts"))
         .withColumn("ids", F.concat(F.expr("slice(token_ids, int(token_start) + 1, int(n_tokens))"), padding))
+        .drop("token_ids")
+        .repartition("batch_id")
         .groupBy("batch_id", "padded_length")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", "ids"))).alias("rows"))
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", "token_start", "ids"))).alias("rows"))
         .selectExpr(
-            "batch_id", "padded_length", "rows.doc_id AS doc_ids", "rows.n_tokens AS lengths", "rows.ids AS input_ids"
+            "batch_id",
+            "padded_length",
+            "rows.doc_id AS doc_ids",
+            "rows.n_tokens AS lengths",
+            "rows.ids AS input_ids",
+            "rows.token_start AS token_starts",
+        )
+    )
+
+
+def pack_sequences(encoded: DataFrame, pad_id: int = 0, **options) -> DataFrame:
+    """The rows of `plan_batches`, each with the padded `input_ids` that its slot holds in the filled batch.
+
+    Every row of `encoded` is a document, whatever its id. One without tokens has no batch and no `input_ids`.
+    """
+    rows = staged(encoded.select("doc_id", "n_tokens", "token_ids", F.monotonically_increasing_id().alias("row")))
+    plan = staged(plan_batches(rows, carry=["row"], **options))
+    buckets = plan.select("padded_length", "bucket").distinct()
+    slots = F.arrays_zip("doc_ids", "token_starts", "lengths", "input_ids")
+    return (
+        fill_batches(plan, rows, pad_id, "row")
+        .select("batch_id", "padded_length", F.posexplode(slots))
+        .join(F.broadcast(buckets), "padded_length")
+        .selectExpr(
+            "col.doc_ids AS doc_id",
+            "col.token_starts AS token_start",
+            "col.lengths AS n_tokens",
+            "bucket",
+            "padded_length",
+            "batch_id",
+            "pos AS slot",
+            "col.input_ids AS input_ids",
         )
+        .unionByName(plan.where("batch_id IS NULL").drop("row"), allowMissingColumns=True)
     )
 
 

@@ -1,9 +1,13 @@
 """The stages together, and every query on empty tables. The personal data here is made up for the tests."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from subledger.llm.packing import plan_batches
+from subledger.llm.pieces import default_model_path, encode
 from subledger.llm.plans import queries
 from tests.llm.builders import ODD_TEXTS, documents, edited, prose, rows_of
 
@@ -61,3 +65,22 @@ def test_empty_tables_give_no_rows(spark, corpus, tmp_path, query):
     for table in ("documents", "embeddings", "labels", "pages"):
         pq.write_table(pq.read_schema(f"{corpus}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_both_packing_queries_return_every_token_padded(spark, random, tmp_path):
+    texts = [prose(random, n_words) for n_words in (5000, *range(1, 40))] + ["", None]
+    docs = documents(spark, texts, [0, 1, 1, None, None, *range(2, 39)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    coded = encode(docs, default_model_path())
+    expected = Counter(
+        (row["doc_id"], start, tuple(row["token_ids"][start : start + 4096]))
+        for row in coded.collect()
+        for start in range(0, row["n_tokens"], 4096)
+    )
+    plan = Counter(plan_batches(coded).collect())
+    for result in (queries.length_bucket_batches(spark, str(tmp_path)), corpus_pipeline.packing(spark, docs, "")):
+        rows = result.collect()
+        assert Counter(row[:7] for row in rows) == plan
+        filled = [row for row in rows if row.n_tokens]
+        assert Counter((it.doc_id, it.token_start, tuple(it.input_ids[: it.n_tokens])) for it in filled) == expected
+        assert all(it.input_ids[it.n_tokens :] == [0] * (it.padded_length - it.n_tokens) for it in filled)
