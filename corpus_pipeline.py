@@ -20,8 +20,8 @@ from subledger.session import build_session
 from subledger.storage.files import exists
 from subledger.storage.scratch import scratch_folder
 
-# Short enough for a passage of 50 words, even of short ones.
-REPEAT_BYTES = 250
+# Covers a passage of over 50 words that average 3 bytes or more. Repeats of fewer bytes stay.
+REPEAT_BYTES = 200
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -84,3 +84,10 @@ def test_both_packing_queries_return_every_token_padded(spark, random, tmp_path)
         filled = [row for row in rows if row.n_tokens]
         assert Counter((it.doc_id, it.token_start, tuple(it.input_ids[: it.n_tokens])) for it in filled) == expected
         assert all(it.input_ids[it.n_tokens :] == [0] * (it.padded_length - it.n_tokens) for it in filled)
+
+
+def test_a_repeated_passage_of_short_words_is_cut(spark, random):
+    passage = prose(random, 51, vocabulary=900)
+    assert len(passage) == 203
+    docs = documents(spark, [f"one({passage})", f"[{passage}]two"], lang="en")
+    assert [row["text"] for row in rows_of(corpus_pipeline.repeated_strings(spark, docs, ""))] == ["one()", "[]two"]
