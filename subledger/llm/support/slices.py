@@ -1,7 +1,8 @@
 """Running Arrow code over a DataFrame in slices of bounded size."""
 
-from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +14,19 @@ from pyspark.sql.types import StructType
 
 # The text that a function sees at once, unless a single row holds more.
 SLICE_BYTES = 2 << 20
+_RUN_RESULTS_PER_BATCH = 128
 
 SliceFunction = Callable[[pa.RecordBatch], Mapping[str, object]]
+RunFunction = Callable[[Iterator[dict]], Iterable[dict]]
 
 
-def map_slices(rows: DataFrame, function: SliceFunction, schema: str) -> DataFrame:
+def map_slices(rows: DataFrame, function: SliceFunction, schema: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """The rows that `function` makes of each slice. It returns the columns of `schema` by name."""
     declared = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch):
+            for part in _slices(batch, slice_bytes):
                 yield pa.RecordBatch.from_pydict(function(part), declared)
 
     return rows.mapInArrow(run, schema)
@@ -53,16 +56,32 @@ def map_groups(rows: DataFrame, keys: list[str], function: SliceFunction, schema
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def map_runs(rows: DataFrame, keys: list[str], order: list[str], function: RunFunction, schema: str) -> DataFrame:
+    """The rows that `function` yields for each group, whose rows it is handed one at a time in `order`.
+
+    Unlike `map_groups`, this costs next to nothing per group, and holds no more of one than `function` does.
+    """
+    declared = arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for batch in batches for part in _slices(batch) for record in part.to_pylist())
+        results = (result for _, group in groupby(records, itemgetter(*keys)) for result in function(group))
+        for some in batched(results, _RUN_RESULTS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), declared)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a column list."""
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     sizes = np.ones(batch.num_rows, np.int64)
     for column in batch.columns:
         if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
-    numbers = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    numbers = (np.cumsum(sizes) - sizes) // slice_bytes
     for start, end in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)), batch.num_rows]):
         yield batch.slice(start, end - start)

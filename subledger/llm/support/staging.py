@@ -1,8 +1,11 @@
 """Finishing one phase of a job before the next begins, and joins that survive hot keys."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from subledger.storage.scratch import measured
+from subledger.storage.scratch import measured, scratch_folder
+
+BROADCAST_BYTES = 32 << 20
 
 _SWITCHED_ON = (
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
@@ -35,6 +38,19 @@ def staged(rows: DataFrame) -> DataFrame:
     return staged_with(rows, "count(*)")[0]
 
 
+def written(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Store `rows` as Parquet in a new folder, by default a shared one. Later steps read only the columns they use."""
+    spark = rows.sparkSession
+    path = path or scratch_folder(spark, "staged")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def lookup_side(rows: DataFrame, n_bytes: int | None, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """The side of a join that the other looks things up in: broadcast if its measured size allows, else shuffled."""
+    return F.broadcast(rows) if (n_bytes or 0) <= limit else splittable(rows)
+
+
 def splittable(per_key: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined back to rows of which one key may hold a large share.
 

@@ -41,6 +41,11 @@ class Words:
     origins: np.ndarray
 
 
+def ascii_except(characters: str) -> str:
+    """The separators for words that are made of these characters and of any beyond ASCII."""
+    return "".join(character for character in map(chr, range(128)) if character not in characters)
+
+
 def split_words(texts: pa.Array, separators: str = WHITE_SPACE) -> Words:
     """Split texts at runs of ASCII `separators`, of which the space must be one."""
     data, origins = to_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))

@@ -3,7 +3,9 @@
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
-from itertools import combinations, groupby
+from heapq import heappop, heappush
+from itertools import combinations, groupby, pairwise
+from os.path import commonprefix
 
 import numpy as np
 
@@ -114,3 +116,104 @@ def span_report(text: str | None, kinds: dict, by_start: bool) -> tuple:
         spans.sort(key=lambda span: span[1])
     listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
     return *(sum(span[0] == kind for span in spans) for kind in kinds), sha256(listed.encode()).hexdigest()
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[a-zÀ-ÿ]+", (text or "").encode().lower().decode())
+
+
+def _one_edit_apart(left: str, right: str) -> bool:
+    shorter, longer = sorted((left, right), key=len)
+    if len(shorter) == len(longer):
+        return sum(a != b for a, b in zip(shorter, longer)) == 1
+    agreeing = len(commonprefix([shorter, longer])) if len(longer) == len(shorter) + 1 else None
+    return agreeing is not None and shorter[agreeing:] == longer[agreeing + 1 :]
+
+
+def variant_rows(counts: dict[str, int], min_length: int = 5, min_count: int = 3) -> list[tuple]:
+    """Word, form, root, count, number of near words and the form's count, from comparing all pairs."""
+    counts = {word: n for word, n in counts.items() if len(word) >= min_length and n >= min_count}
+    near, forms = defaultdict(list), {}
+    for left, right in combinations(counts, 2):
+        if _one_edit_apart(left, right):
+            near[left].append(right)
+            near[right].append(left)
+    for word, others in near.items():
+        if counts[best := min(others, key=lambda other: (-counts[other], other))] >= 2 * counts[word]:
+            forms[word] = best
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return sorted((w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items())
+
+
+def plain_terms(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
+def item_windows(items: list[tuple], size: int) -> dict[tuple[str, ...], set]:
+    """The ids of the items that have each window."""
+    owners = defaultdict(set)
+    for item_id, text in items:
+        words = plain_terms(text)
+        for start in range(max(1, len(words) - size + 1) if words else 0):
+            owners[tuple(words[start : start + size])].add(item_id)
+    return owners
+
+
+def contamination(text: str | None, windows: dict[tuple[str, ...], set]) -> tuple[int, int, list]:
+    """A document's words, how many of them lie in a window, and the items of those windows."""
+    words, hit, items = plain_terms(text), set(), set()
+    for size in set(map(len, windows)):
+        for start in range(len(words) - size + 1):
+            if owners := windows.get(tuple(words[start : start + size])):
+                hit.update(range(start, start + size))
+                items |= owners
+    return len(words), len(hit), sorted(items - {None})
+
+
+def tightest_stretches(words: list[str], phrase: tuple[str, ...], slop: int) -> list[tuple[int, int]]:
+    """The stretches that hold the phrase in order with up to `slop` other words, and hold no shorter one that does."""
+
+    def holds(start: int, end: int) -> bool:
+        rest = iter(words[start:end])
+        return end <= len(words) and all(term in rest for term in phrase)
+
+    spans = [(start, start + len(phrase) + extra) for start in range(len(words)) for extra in range(slop + 1)]
+    return [(a, b) for a, b in spans if holds(a, b) and not holds(a + 1, b) and not holds(a, b - 1)]
+
+
+def conversation_repair(rows: list[tuple], rerole=1, delete=2, insert=5, truncated=5) -> tuple[tuple, list[tuple]]:
+    """The report and the repaired (role, text) of rows of (turn, role, text), by trying scripts from the least on."""
+    rows = sorted(rows, key=lambda row: (row[0] is not None, *row[row[0] is None :]))
+    said, faults = [(role, text) for _, role, text in rows], []
+    for place, (role, text) in enumerate(said):
+        marks = re.findall(r"[^\x20\x09-\x0D]", text)
+        is_repeat = (role, text) in said[:place]
+        faults.append("b" if not marks else "d" if is_repeat else "t" if marks[-1] not in ".!?" else "")
+
+    pending, tried = [(0, "", 0, ())], set()
+    while True:
+        cost, audit, done, repaired = heappop(pending)
+        initials = "".join(role[:1] or "?" for role, _ in repaired)
+        if (done, initials[-1:]) in tried or not re.fullmatch("s?(ua)*u?", initials):
+            continue
+        tried.add((done, initials[-1:]))
+        if done == len(rows) and re.fullmatch("(s?(ua)+)?", initials):
+            break
+        moves = [("I", insert, 0, [(role, "")]) for role in ("user", "assistant")]
+        if done < len(rows):
+            moves.append(("D", delete, 1, []))
+            if faults[done] in ("", "t"):
+                extra = truncated * (faults[done] == "t")
+                moves.append(("K", extra, 1, [said[done]]))
+                moves += [("R", rerole + extra, 1, [(role, said[done][1])]) for role in ("user", "assistant")]
+        for edit, price, step, added in moves:
+            heappush(pending, (cost + price, audit + edit, done + step, (*repaired, *added)))
+
+    turns = {turn for turn, _, _ in rows if turn is not None}
+    gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
+    illegal = sum(f"{a[:1]} {b[:1]}" not in ("s u", "u a", "a u") for (a, _), (b, _) in pairwise(said))
+    digest = sha256("\n".join(map(":".join, repaired)).encode()).hexdigest()
+    return (gaps, *map(faults.count, "bdt"), illegal, cost, audit, digest), list(repaired)
