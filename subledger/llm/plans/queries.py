@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.llm.decontamination import build_index, find_contamination
 from subledger.llm.embedding_dedup import embedding_near_duplicates
 from subledger.llm.html import extract_main_text
 from subledger.llm.jaccard import jaccard_join
@@ -87,6 +88,20 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.withColumn("n_removed_lines", F.size("removed_lines").cast("long")).drop("removed_lines")
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in a 10-word window of a benchmark item, and a digest of those items."""
+    index = build_index(read_table(spark, folder, "documents"))
+    return find_contamination(index, read_table(spark, folder, "benchmark")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "contaminated",
+        "bigint(size(near_item_ids)) AS n_near_items",
+    )
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables. If it has several splits, but fewer than there are cores, it is dealt out anew."""
     rows, cores = spark.read.parquet(f"{folder}/{name}.parquet"), spark.sparkContext.defaultParallelism

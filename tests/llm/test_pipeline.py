@@ -58,11 +58,12 @@ def test_a_stopped_run_goes_on_after_its_finished_stages(spark, tmp_path, monkey
         queries.page_texts,
         queries.length_bucket_batches,
         queries.quality_verdicts,
+        queries.benchmark_contamination,
         corpus_pipeline.run,
     ],
 )
 def test_empty_tables_give_no_rows(spark, corpus, tmp_path, query):
-    for table in ("documents", "embeddings", "labels", "pages"):
+    for table in ("benchmark", "documents", "embeddings", "labels", "pages"):
         pq.write_table(pq.read_schema(f"{corpus}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
 
