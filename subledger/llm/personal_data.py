@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from subledger.llm.support.slices import annotate
-from subledger.llm.support.text import whole_text
+from subledger.llm.support.text import masked, whole_text
 
 _SPANS = "personal_data array<struct<kind: string, start: long, end: long, score: double>>"
 
@@ -174,7 +174,8 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     A span has a `kind`, a `start` and an exclusive `end` in code points, and a `score` from 0 to 1. Each kind's
     matches are leftmost and do not overlap; one that fails its validator is dropped and not tried again. Valid
     e-mail addresses, IPv4 addresses, cards and international phone numbers are reported whatever their score, and
-    the other kinds from `min_score` on. Each row is scanned on its own, and a null text has no spans.
+    the other kinds from `min_score` on. Each row is scanned on its own, a null text has no spans, and an empty table
+    gives no rows.
     """
     return annotate(docs, partial(_find, min_score), _SPANS, text=whole_text())
 
@@ -220,12 +221,6 @@ def _words_around(text: str, start: int, end: int) -> set[str]:
 
 
 def _redact(min_score: float, batch: pa.RecordBatch) -> dict:
-    found, texts = _find(min_score, batch), []
-    for text, spans in zip(batch["text"].to_pylist(), found["personal_data"]):
-        pieces, done = [], 0
-        for kind, start, end, _ in sorted(spans, key=lambda span: span[1]):
-            if start >= done:
-                pieces += [text[done:start], f"<{kind.upper()}>"]
-            done = max(done, end)
-        texts.append("".join([*pieces, text[done:]]))
-    return {**found, "text": texts}
+    found = _find(min_score, batch)
+    marks = ([(start, end, f"<{kind.upper()}>") for kind, start, end, _ in spans] for spans in found["personal_data"])
+    return {**found, "text": list(map(masked, batch["text"].to_pylist(), marks))}

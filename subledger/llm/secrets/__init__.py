@@ -1,5 +1,5 @@
 """Finding credentials in prose, source code and configuration."""
 
-from subledger.llm.secrets.scan import BASE_KINDS, find_secrets
+from subledger.llm.secrets.scan import BASE_KINDS, find_secrets, redact_secrets
 
-__all__ = ["BASE_KINDS", "find_secrets"]
+__all__ = ["BASE_KINDS", "find_secrets", "redact_secrets"]

@@ -4,7 +4,8 @@ The lexer knows what most source and configuration formats share: `name = value`
 quoted and subscripted keys, type annotations, command-line options, directives such as `#define`, setters, calls such
 as `put("name", value)`, XML elements, and entries with a `name` and a `value`. A value is a sum of quoted literals,
 indented blocks, bare words and names that were assigned before, which may also be interpolated as `$name` or `{name}`.
-It may hold pairs of its own, as connection strings and addresses with a password do.
+It may hold pairs of its own, as connection strings and addresses with a password do, and a quoted one may stand on the
+next line. `a, b = x, y` makes two pairs.
 """
 
 from collections.abc import Iterator
@@ -12,11 +13,9 @@ from dataclasses import dataclass, field
 
 import regex
 
+from subledger.llm.secrets.names import folded_name
 from subledger.llm.secrets.values import Value
 
-# Constants can double at every assignment, so earlier ones extend the name of an entry only up to this length.
-_NAME_CHARS = 1024
-
 # How the names of functions end that take a key and then its value, or its default.
 _KEYED_CALLS = "add|config|define|env|get|header|option|property|put|set|setdefault"
 _KEY_ARGUMENT = r"""\s*+["'](?P<name>[\w.-]++)["']\s*+,\s*+"""
@@ -24,6 +23,8 @@ _KEY_ARGUMENT = r"""\s*+["'](?P<name>[\w.-]++)["']\s*+,\s*+"""
 _TARGET = regex.compile(
     rf"""
     <(?P<name>[A-Za-z_][\w.-]*+)>(?P<element>)
+    | (?<![^\n;]) [ \t]*+\(? (?: (?P<earlier>[A-Za-z_][\w.]*+) [ \t]*+,[ \t]*+ )++
+      (?P<name>[A-Za-z_][\w.]*+) \)?[ \t]++ (?P<operator>:?=) (?![=~>])
     | (?<!\S) (?: -- | (?:\#define|ARG|ENV|setenv)[ \t]++ ) (?P<name>[A-Za-z_][\w.-]*+) [ \t]++(?![-=:])
     | (?<=(?i:{_KEYED_CALLS})\() {_KEY_ARGUMENT}
     | (?P<name>) :(?=//[^\s/:@]*+:[^\s/@]++@)
@@ -39,7 +40,7 @@ _TERM = regex.compile(
     r"""
     [ \t]*+ [|>][+-]? [ \t]*+\r?\n (?P<indent>[ \t]++) (?P<quoted>[^\r\n]++(?:\r?\n(?P=indent)[^\r\n]*+)*+)
     |
-    (?: [ \t]*+\(\s*+ | [ \t]*+ )
+    (?: [ \t]*+\(\s*+ | [ \t]*+\\?\r?\n\s*+(?=["'])(?!["'][^"'\n]*+["'][ \t]*+[:=]) | [ \t]*+ )
     (?: [bfru@]{0,2}
         (?: "{3}(?P<quoted>(?:[^"]++|"(?!""))*+)"{3} | '{3}(?P<quoted>(?:[^']++|'(?!''))*+)'{3}
           | "(?P<quoted>(?:[^"\\\n]++|\\.)*+)" | '(?P<quoted>(?:[^'\\\n]++|\\.)*+)' | `(?P<quoted>[^`\n]*+)` )
@@ -54,6 +55,8 @@ _INNER_PAIR = regex.compile(
 # What may stand between the name of an entry and the word "value".
 _WITHIN_ENTRY = regex.compile(r"""(?:</\w++>)?[\s,"']*+""")
 _JOINER = regex.compile(r"""[ \t]*+(?:\+|\|\||\.\.?(?=[ \t]*+["'$]))\s*+""")
+_COMMA = regex.compile(r"[ \t]*+,\s*+")
+_STATEMENT_END = regex.compile(r"[ \t)]*+(?:[;#\r\n]|//|\Z)")
 _REFERENCE = regex.compile(r"[$#]?\{(?P<name>[\w.]++)\}|\$(?P<name>\w++)|%\((?P<name>\w++)\)s", regex.ASCII)
 
 
@@ -61,7 +64,7 @@ _REFERENCE = regex.compile(r"[$#]?\{(?P<name>[\w.]++)\}|\$(?P<name>\w++)|%\((?P<
 class Constant:
     """A folded value, the spans of its own literals, and the earlier constants that it was made from.
 
-    `as_name` is its text where it names an entry. The value's score does not depend on it.
+    `as_name` is its text, folded, where it names an entry. The value's score does not depend on it.
     """
 
     value: Value = Value()
@@ -73,12 +76,12 @@ class Constant:
     def append(self, text: str) -> None:
         """Add text to the folded value."""
         self.value += Value.of(text)
-        self.as_name += text
+        self.as_name = folded_name(self.as_name + text)
 
     def include(self, source: "Constant") -> None:
         """Add an earlier constant to the folded value."""
         self.value += source.value
-        self.as_name += source.as_name[: max(0, _NAME_CHARS - len(self.as_name))]
+        self.as_name = folded_name(self.as_name + source.as_name)
         self.quoted |= source.quoted
         self.sources.append(source)
 
@@ -88,6 +91,11 @@ def assignments(text: str) -> Iterator[tuple[str, Constant]]:
     known: dict[str, Constant] = {}
     place, entry = 0, None
     while target := _TARGET.search(text, place):
+        names = [*target.captures("earlier"), target["name"]]
+        if len(names) > 1 and (unpacked := _read_tuple(text, target.end(), names, known)):
+            pairs, place = unpacked
+            yield from _bind(pairs, known)
+            continue
         name, constant = target["name"], Constant()
         if entry and name.lower() == "value" and _WITHIN_ENTRY.fullmatch(text, place, target.start()):
             name = entry
@@ -97,12 +105,30 @@ def assignments(text: str) -> Iterator[tuple[str, Constant]]:
         unclosed = target["element"] is not None and not text.startswith("</", place)
         entry = constant.as_name if name.lower() in ("key", "name") else None
         inner = list(_inner_pairs(text, target.end(), place, known))
-        if name and constant.value.outline and not unclosed:
+        yield from _bind({name: Constant() if unclosed else constant}, known)
+        yield from inner
+
+
+def _bind(pairs: dict[str, Constant], known: dict[str, Constant]) -> Iterator[tuple[str, Constant]]:
+    for name, constant in pairs.items():
+        if name and constant.value.outline:
             known[name] = constant
             yield name, constant
         else:
             known.pop(name, None)
-        yield from inner
+
+
+def _read_tuple(
+    text: str, place: int, names: list[str], known: dict[str, Constant]
+) -> tuple[dict[str, Constant], int] | None:
+    """The value of each name of an unpacking, and where the last one ends; None unless there are as many of both."""
+    pairs = {}
+    for name, follower in zip(names, [_COMMA] * (len(names) - 1) + [_STATEMENT_END]):
+        pairs[name] = Constant()
+        if not (after := follower.match(text, _read_sum(text, place, known, pairs[name]))):
+            return None
+        place = after.end()
+    return pairs, after.start()
 
 
 def _inner_pairs(text: str, start: int, end: int, known: dict[str, Constant]) -> Iterator[tuple[str, Constant]]:

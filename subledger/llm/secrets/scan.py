@@ -3,15 +3,15 @@
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from subledger.llm.secrets.assignments import Constant, assignments
+from subledger.llm.secrets.names import name_score
 from subledger.llm.support.slices import annotate
-from subledger.llm.support.text import whole_text
+from subledger.llm.support.text import masked, whole_text
 
 # Shapes that are always reported: a credential after its keyword, an access key, a long hex string. Each has its
 # pattern, the least length of the pattern's group, and its score.
@@ -24,23 +24,12 @@ BASE_KINDS = tuple(_SHAPES)
 # A text without any of these has neither one of the shapes nor an assignment.
 _ANY_SIGN = "[:=(]|</|--|#define|ARG|ENV|setenv|AKIA|[0-9a-f]{32}"
 
-# How surely a word, or two words in a row, make a name that of a credential.
-_SENSITIVE = {
-    **dict.fromkeys(["password", "passwd", "passphrase", "secret", "apikey", "privatekey", "accesskey"], 1.0),
-    **dict.fromkeys(["token", "pwd", "credential", "credentials", "signingkey", "encryptionkey", "masterkey"], 0.9),
-    **dict.fromkeys(["pass", "auth", "authorization", "bearer"], 0.7),
-}
-# A name that ends in one of these says something about a credential, and does not hold it.
-_DESCRIPTIVE = frozenset(
-    "count dir endpoint env error expiry field file header hint id label length message method name path policy "
-    "prompt size ttl type uri url user username".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _CODE_OR_PROSE = re.compile(r"(?:[^\W\d]|[.!?:-])+")
 _CHARACTER_CLASSES = (str.islower, str.isupper, str.isdigit, lambda character: not character.isalnum())
 _MIN_SECRET_CHARS = 6
 
 Span = tuple[str, int, int, float, str | None]
+_SPANS = "secrets array<struct<kind: string, start: long, end: long, score: double, name: string>>"
 
 
 def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -49,18 +38,18 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     A span has a `kind`, a `start` and an exclusive `end` in code points, and a `score` from 0 to 1. The kinds
     `assign`, `access` and `hex` are whole matches of fixed shapes, leftmost and without overlap within a kind. The
     kind `literal` marks each literal that flows into a sensitive `name`, directly or through other constants, if name
-    and value together score `min_score` or more. Each row is scanned on its own, and a null text has no spans.
+    and value together score `min_score` or more. Each row is scanned on its own, a null text has no spans, and an
+    empty table gives no rows.
     """
-    schema = "secrets array<struct<kind: string, start: long, end: long, score: double, name: string>>"
-    return annotate(docs, partial(_find, min_score), schema, text=whole_text())
+    return annotate(docs, partial(_find, min_score), _SPANS, text=whole_text())
 
 
-def name_score(name: str) -> float:
-    """How surely a variable or key of this name holds a credential."""
-    words = [word.lower() for word in _NAME_WORD.findall(name)]
-    if not words or words[-1] in _DESCRIPTIVE:
-        return 0.0
-    return max(_SENSITIVE.get(word, 0.0) for word in [*words, *map("".join, pairwise(words))])
+def redact_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """`find_secrets`, with each span of the `text` replaced by `<SECRET>`.
+
+    Overlapping spans become one mark. The spans refer to the text as it was, and a null text becomes empty.
+    """
+    return annotate(docs, partial(_redact, min_score), f"{_SPANS}, text string", text=whole_text())
 
 
 def value_score(constant: Constant) -> float:
@@ -79,6 +68,12 @@ def _find(min_score: float, batch: pa.RecordBatch) -> dict:
     return {"secrets": [_scan(text.as_py(), min_score) if may else [] for text, may in zip(batch["text"], suspect)]}
 
 
+def _redact(min_score: float, batch: pa.RecordBatch) -> dict:
+    found = _find(min_score, batch)
+    marks = ([(start, end, "<SECRET>") for _, start, end, *_ in spans] for spans in found["secrets"])
+    return {**found, "text": list(map(masked, batch["text"].to_pylist(), marks))}
+
+
 def _scan(text: str, min_score: float) -> list[Span]:
     return sorted([*_by_shape(text), *_by_name(text, min_score)], key=lambda span: span[1])
 

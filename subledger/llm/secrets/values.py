@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from math import ldexp, log2
 
 _PLACEHOLDER_SHAPE = re.compile(r"(?i)^(?:<.*>|[$#%]?[{(].*[})]s?|\$\w+)$")
-_PLACEHOLDER_WORD = re.compile(r"(?i)change_?me|example|placeholder|redacted|your[_ -]")
+_PLACEHOLDER_WORD = re.compile(r"(?i)change_?me|example|placeholder|redacted|<secret>|your[_ -]")
 # Longer than any placeholder word, and than the brackets of any placeholder shape.
 _EDGE = 16
 # Counts beyond 2 ** _SCALE_BITS move that factor to their scale, so that they never overflow.

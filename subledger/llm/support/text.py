@@ -1,5 +1,6 @@
 """Texts, their words and their shingles."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -27,6 +28,16 @@ def row_key(*content: str) -> Column:
     return F.struct("doc_id", F.xxhash64(*content).alias("content"))
 
 
+def masked(text: str, marks: Iterable[tuple[int, int, str]]) -> str:
+    """The text with each span of (start, end, mark) replaced by its mark. Overlapping spans become the first mark."""
+    pieces, done = [], 0
+    for start, end, mark in sorted(marks, key=lambda span: span[0]):
+        if start >= done:
+            pieces += [text[done:start], mark]
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts. Those of text i are `vocabulary[ids[offsets[i] : offsets[i + 1]]]`.

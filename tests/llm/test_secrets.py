@@ -3,7 +3,8 @@
 from string import ascii_letters, digits
 
 from subledger.llm.plans.queries import secret_scan
-from subledger.llm.secrets import find_secrets
+from subledger.llm.secrets import find_secrets, redact_secrets
+from subledger.llm.secrets.names import folded_name, name_score
 from tests.llm.brute_force import SECRETS, span_report
 from tests.llm.builders import ODD_TEXTS, documents, rows_of, sample_rows
 
@@ -21,6 +22,15 @@ ASSIGNMENTS = {
     'PART=Zx81Qw9k\nexport AUTH_TOKEN="v2-${PART}"': ["Zx81Qw9k", "v2-"],
     'secret = "aB3"\nsecret += "xY9!kq"': ["aB3", "xY9!kq"],
     "$key = 'Pq7!mZ2x';\n$config = ['password' => $key];": ["Pq7!mZ2x"],
+    'PGPASSWORD="Pq7!mZ2x" psql': ["Pq7!mZ2x"],
+    'dbpassword = "Pq7!mZ2x"; compass = "Zk3$ww91"': ["Pq7!mZ2x"],
+    '{"password":\n    "Pq7!mZ2x"}': ["Pq7!mZ2x"],
+    'secret:\n  "Zk3-ww91.x": 1': [],
+    'user, password = "Zk3$ww91", "Pq7!mZ2x"': ["Pq7!mZ2x"],
+    'a = "Pq7!mZ2x"\n(pwd, a) = (a, "Zk3$ww91")': ["Pq7!mZ2x"],
+    'connect(\n    host, password = "Pq7!mZ2x", port = 1)': ["Pq7!mZ2x"],
+    f'a = "{"x" * 1030}_password"\nname: a\nvalue: "Pq7!mZ2x"': ["Pq7!mZ2x"],
+    f'a = "password_{"x_" * 600}hint"\nname: a\nvalue: "Pq7!mZ2x"': [],
     'value = "Pq7!mZ2x"\nvalue = read()\npassword = value': [],
     'greeting = "Pq7!mZ2x"': [],
     'password_hint = "Pq7!mZ2x"; token_url = "https://a.test/t0ken"': [],
@@ -109,3 +119,18 @@ def test_long_values_are_scored_whole(spark, random):
     rows = rows_of(find_secrets(documents(spark, list(expected))))
     found = [[row["text"][it["start"] : it["end"]] for it in row["secrets"] if it["kind"] == "literal"] for row in rows]
     assert found == list(expected.values())
+
+
+def test_a_folded_name_scores_as_the_whole_one_does(random):
+    pieces = ["pass", "word", "Api", "KEY", "auth", "token", "hint", "_", "x" * 90, "X" * 90, "." * 90, "ab_" * 40]
+    for _ in range(2000):
+        parts = ["".join(random.choices(pieces, [1] * 7 + [4] * 5, k=random.randrange(9))) for _ in range(3)]
+        assert name_score("".join(map(folded_name, parts))) == name_score("".join(parts))
+        assert len(folded_name("".join(parts))) < 500
+
+
+def test_no_secret_is_left_after_redaction(spark):
+    texts = [*ASSIGNMENTS, f'so token = "{"0a" * 20}" and AKIA{"Z" * 16}.', None]
+    redacted = redact_secrets(documents(spark, texts))
+    assert [row["text"] for row in rows_of(redacted)[-2:]] == ['so <SECRET>" and <SECRET>.', ""]
+    assert not any(row["secrets"] for row in rows_of(find_secrets(redacted)))
