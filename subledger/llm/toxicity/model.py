@@ -11,9 +11,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subledger.llm.support.arrays import owners, run_offsets
+from subledger.llm.support.arrays import owners, run_offsets, to_lists
 from subledger.llm.support.slices import annotate
-from subledger.llm.support.text import whole_text
+from subledger.llm.support.staging import splittable, staged
+from subledger.llm.support.text import row_key, whole_text
 from subledger.llm.toxicity.segments import LogOdds, tokens_of
 
 # The tail of the segment scores begins here. Lower segments are everywhere, and are neither fitted nor reported.
@@ -47,9 +48,12 @@ class ExtremeValues:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The `lexicon` (token, toxic, clean), how its counts become scores, and the logistic curve over the evidence."""
+    """The `lexicon` (token, toxic, clean), how its counts become scores, and the logistic curve over the evidence.
 
-    lexicon: pa.Table
+    A lexicon that is too large to broadcast stays a DataFrame.
+    """
+
+    lexicon: pa.Table | DataFrame
     log_odds: LogOdds
     chance: ExtremeValues
     intercept: float
@@ -60,7 +64,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the `text` is toxic, its `n_tokens`, and its significant `passages`.
 
     A passage has a `start` and an exclusive `end` in code points, its summed log-odds as `score`, and a `p_value`.
-    Only the text is read, and each row on its own. A null or empty text gets the lowest score that there is.
+    A passage takes in no stretch that adds nothing to its score, so of two that tie the shorter one is reported.
+
+    Only the text is read, and each row on its own. A null or empty text gets the lowest score that there is, and an
+    empty table gives no rows.
     """
 
     def with_p_value(segment: Column) -> Column:
@@ -71,24 +78,45 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_segments(docs, model.lexicon, model.log_odds).withColumns({"score": score, "passages": passages})
 
 
-def with_segments(docs: DataFrame, lexicon: pa.Table, log_odds: LogOdds, **own_counts: Column) -> DataFrame:
+def with_segments(docs: DataFrame, lexicon: pa.Table | DataFrame, log_odds: LogOdds, **own_counts: Column) -> DataFrame:
     """Add `n_tokens`, and as `passages` all maximal segments in the tail.
 
     A training document gives what it added to the lexicon as `toxic` and `clean`, and is scored without that.
     """
-    scan = partial(_scan, docs.sparkSession.sparkContext.broadcast(lexicon), log_odds)
     schema = "n_tokens long, passages array<struct<start: long, end: long, score: double>>"
-    return annotate(docs, scan, schema, text=whole_text(), **{"toxic": F.lit(0.0), "clean": F.lit(0.0), **own_counts})
+    inputs = {"text": whole_text(), "toxic": F.lit(0.0), "clean": F.lit(0.0), **own_counts}
+    if isinstance(lexicon, pa.Table):
+        shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+        return annotate(docs, partial(_scan, shared, log_odds), schema, **inputs)
+    own = staged(_own_entries(docs, lexicon))
+    joined = docs.join(own, row_key("text") == own["doc"], "left")
+    scanned = annotate(joined, partial(_scan, None, log_odds), schema, **inputs, entries=own["entries"])
+    return scanned.drop(own["doc"], own["entries"])
+
+
+def _own_entries(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """For each `doc`, the `entries` that the lexicon has for its tokens."""
+    texts = docs.select(row_key("text").alias("doc"), "text")
+    listed = annotate(texts, _list_tokens, "tokens array<string>", text=whole_text())
+    found = listed.selectExpr("doc", "explode(array_distinct(tokens)) AS token").join(splittable(lexicon), "token")
+    return found.groupBy("doc").agg(F.collect_set(F.struct(*lexicon.columns)).alias("entries"))
+
+
+def _list_tokens(batch: pa.RecordBatch) -> dict:
+    words, forms = tokens_of(batch["text"])
+    numbers = words.ids[:, None] + len(words.vocabulary) * np.arange(len(forms))
+    return {"tokens": to_lists(pa.concat_arrays(forms).take(numbers.ravel()), len(forms) * words.offsets)}
 
 
-def _scan(lexicon: Broadcast, log_odds: LogOdds, batch: pa.RecordBatch) -> dict:
+def _scan(shared: Broadcast | None, log_odds: LogOdds, batch: pa.RecordBatch) -> dict:
+    lexicon = shared.value if shared else pa.RecordBatch.from_struct_array(batch["entries"].flatten())
     words, forms = tokens_of(batch["text"])
     rows, odds = owners(words.offsets), np.zeros(len(words.ids))
     for tokens in forms:
-        entries = pc.index_in(tokens, lexicon.value["token"]).fill_null(-1).to_numpy()[words.ids]
+        entries = pc.index_in(tokens, lexicon["token"]).fill_null(-1).to_numpy()[words.ids]
         places = np.flatnonzero((entries >= 0) & (odds == 0))
         toxic, clean = (
-            np.maximum(lexicon.value[label].to_numpy()[entries[places]] - batch[label].to_numpy()[rows[places]], 0)
+            np.maximum(lexicon[label].to_numpy()[entries[places]] - batch[label].to_numpy()[rows[places]], 0)
             for label in ("toxic", "clean")
         )
         odds[places] = log_odds(toxic, clean)

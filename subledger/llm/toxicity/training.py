@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subledger.llm.support.arrays import owners, run_offsets
 from subledger.llm.support.slices import map_slices
-from subledger.llm.support.staging import splittable, staged, staged_with
+from subledger.llm.support.staging import BROADCAST_BYTES, splittable, staged, staged_with
 from subledger.llm.support.text import shingle_sets, whole_text
 from subledger.llm.toxicity.model import TAIL_START, ExtremeValues, ToxicityModel, with_segments
 from subledger.llm.toxicity.segments import MIN_G, LogOdds, tokens_of
@@ -20,18 +20,19 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 200_000,
-    max_tokens: int = 200_000,
     prior: float = 10.0,
     gap_cost: float = 0.1,
     significance: float = 0.05,
     min_ratio: float = 4.0,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> ToxicityModel:
     """Fit a model on the documents for which `labels` has `toxic` 0 or 1.
 
-    No more than `max_training_rows` labels are used, chosen by a hash of `doc_id`, and the lexicon holds the
-    `max_tokens` most telling tokens at most. See `LogOdds` and `ExtremeValues` for the other parameters. Near copies
-    share the weight of one document, so that a much-copied text cannot make its ordinary words toxic. Both
-    calibrations score each training document as if it had been left out.
+    No more than `max_training_rows` labels are used, chosen by a hash of `doc_id`. The lexicon holds every telling
+    token of these documents. Up to `broadcast_bytes` it is broadcast, and beyond that joined, to the same scores. See
+    `LogOdds` and `ExtremeValues` for the other parameters. Near copies share the weight of one document, so that a
+    much-copied text cannot make its ordinary words toxic. Both calibrations score each training document as if it had
+    been left out.
 
     Null labels and labels without a document are ignored; of several labels for one id, toxic wins. Without both
     kinds of label the lexicon is empty and every text gets the same score.
@@ -54,10 +55,11 @@ def fit_toxicity(
         "sum(clean)",
     )
     log_odds = LogOdds(((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 2), prior, gap_cost, min_ratio)
-    telling = _g_statistic(log_odds.toxic_share)
     # The lexicon also has the tokens that would count if one document were left out.
-    lexicon = counts.where(telling >= MIN_G / 2).orderBy(telling.desc(), "token").limit(max_tokens).toArrow()
-    lexicon = lexicon.combine_chunks()
+    telling = counts.where(_g_statistic(log_odds.toxic_share) >= MIN_G / 2)
+    lexicon, n_bytes = staged_with(telling, "sum(20 + octet_length(token))")
+    if (n_bytes or 0) <= broadcast_bytes:
+        lexicon = lexicon.toArrow().combine_chunks()
 
     scanned = with_segments(training, lexicon, log_odds, toxic=F.col("toxic"), clean=F.col("clean"))
     scanned, n_tokens, n_segments, excess = staged_with(

@@ -1,8 +1,10 @@
 """Maximal segments against their definition, and the model on documents that it has not seen."""
 
 from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -66,3 +68,30 @@ def test_with_one_kind_of_label_all_texts_score_alike(spark, random):
     docs = documents(spark, [prose(random, 30, 20) for _ in range(20)])
     model = fit_toxicity(docs, spark.range(20).selectExpr("id AS doc_id", "0 AS toxic"), max_training_rows=10)
     assert len({row["score"] for row in rows_of(score_toxicity(docs, model))}) == 1
+
+
+def labelled_texts(random) -> tuple[list[str], list[tuple[int, int]]]:
+    labels = [(number, int(number % 4 == 0)) for number in range(200)]
+    return [" ".join([prose(random, 40, 300), *INSULTS * toxic]) for _, toxic in labels], labels
+
+
+def test_held_out_labels_change_no_score(spark, random, tmp_path):
+    texts, labels = labelled_texts(random)
+    held_out, results = [crc32(str(number).encode()) % 5 == 0 for number, _ in labels], []
+    for name, given_labels in {"true": labels, "flipped": [(n, toxic ^ held_out[n]) for n, toxic in labels]}.items():
+        documents(spark, texts).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame(given_labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        results.append(rows_of(toxicity_scores(spark, f"{tmp_path}/{name}")))
+    assert [row["held_out"] for row in results[0]] == held_out
+    assert [row["predicted"] for row in results[0]] == [toxic for _, toxic in labels]
+    assert [row["score"] for row in results[1]] == pytest.approx([row["score"] for row in results[0]])
+
+
+def test_a_joined_lexicon_scores_as_a_broadcast_one(spark, random):
+    texts, labels = labelled_texts(random)
+    docs = documents(spark, texts + ODD_TEXTS, doc="x", entries="x")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    models = (fit_toxicity(docs, labels, broadcast_bytes=limit) for limit in (0, 1 << 20))
+    joined, shared = (rows_of(score_toxicity(docs, model)) for model in models)
+    assert [row["score"] for row in joined] == pytest.approx([row["score"] for row in shared])
+    assert list(joined[0]) == list(shared[0]) and joined[0]["passages"]
