@@ -34,8 +34,8 @@ _MARKUP = re.compile(
           | [!?/][^>]*+>? )""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-# No character has such a number, and Python refuses to read very long ones.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# Python refuses to read very long numbers. Zeros in front say nothing, and any eight digits are beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -69,7 +69,7 @@ class Page:
 
 def plain_text(pieces: list[str]) -> str:
     """Join pieces of source text, decode character references, and turn each run of white space into one space."""
-    decoded = (unescape(_ENDLESS_REFERENCE.sub("\ufffd", piece)) if "&" in piece else piece for piece in pieces)
+    decoded = (unescape(_LONG_REFERENCE.sub(r"&#\1", piece)) if "&" in piece else piece for piece in pieces)
     return " ".join("".join(decoded).split())
 
 

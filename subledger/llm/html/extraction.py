@@ -10,7 +10,7 @@ from subledger.llm.html.dom import Block, Element, Page, parse_page, plain_text
 from subledger.llm.html.markup import article_blocks
 from subledger.llm.html.style_tree import FLOWING, StyleTree, host_of, site_style_trees, tree_nodes
 from subledger.llm.support.slices import annotate
-from subledger.llm.support.staging import staged, staged_with
+from subledger.llm.support.staging import staged
 from subledger.llm.support.text import whole_text
 
 # A broadcast hands each page all the branches of its host, which pays only while they are this few.
@@ -20,15 +20,16 @@ _IN_TEXT = FLOWING | {"dl", "ol", "table", "ul"}
 
 
 def extract_main_text(pages: DataFrame, tree: StyleTree = StyleTree(), broadcast_bytes: int = 32 << 20) -> DataFrame:
-    """The article of each page: `page_id`, `url`, `text`, `n_chars`, and `n_pruned`, the blocks that its tree removed.
+    """The article of each page: `page_id`, `url`, `text`, `n_chars`, and `n_pruned`, the blocks that only its tree cut.
 
-    The branches that are noise in the host's style tree go, as do the boxes beside its main branches and what the
-    page's markup sets apart. The remaining blocks are joined in page order by single spaces, with character references
-    decoded. A tree never empties a page: where it would, as on a site of copies, only the markup decides.
+    The branches that are noise in the host's style tree go, as does what the page's markup sets apart. Where the markup
+    does not say what the article is, the boxes beside the tree's main branches go too. The remaining blocks are joined
+    in page order by single spaces, with character references decoded. A tree never empties a page: where it would, as
+    on a site of copies, only the markup decides.
 
-    Every row is a page, whatever its id. A null `html` has no text, and a page without a host is in no tree. The trees'
-    verdicts are broadcast if they take no more than `broadcast_bytes` and no host has many. Otherwise each page looks
-    up its own nodes, with the same result.
+    Every row is a page, whatever its id. A null `html` has no text, a page without a host is in no tree, and an empty
+    table gives no rows. The trees' verdicts are broadcast if they take no more than `broadcast_bytes` and no host has
+    many. Otherwise each page looks up its own nodes, with the same result.
     """
     branches = staged(_branches(staged(site_style_trees(pages, tree))))
     totals = branches.groupBy("host").count().selectExpr("sum(64 + octet_length(host) + 8 * count)", "max(count)")
@@ -65,12 +66,14 @@ def _page_nodes(batch: pa.RecordBatch) -> dict:
 def _pruned(page: Page, article: list[Block], noise: set[int], main: set[int]) -> set[Element]:
     """The block elements that the tree removes.
 
-    A main container counts only where it holds some of the `article`. A box beside it stays if it is styled alike,
-    or leads from the headline to it.
+    A main container counts only where it holds some of the `article`, and that is not marked as such. A box beside it
+    stays if it is styled alike, or leads from the headline to it.
     """
     nodes = tree_nodes(page)
     headed = _with_ancestors(element for element in nodes if element.tag == "h1")
-    worded = {it for it in _with_ancestors(block.element for block in article) if it.children and it.tag not in FLOWING}
+    around = _with_ancestors(block.element for block in article)
+    is_marked = any(it.tag in ("article", "main") for it in around)
+    worded = set() if is_marked else {it for it in around if it.children and it.tag not in FLOWING}
     pruned = set()
     for element, node in nodes.items():
         if node in noise or element.block in pruned:
@@ -103,5 +106,5 @@ def _clean(batch: pa.RecordBatch) -> dict:
         pruned = set() if row["main"] is None else _pruned(page, blocks, set(row["noise"]), set(row["main"]))
         kept = [block for block in blocks if block.element not in pruned]
         texts.append(plain_text([text for block in kept or blocks for _, text in [*block.pieces, (None, " ")]]))
-        n_pruned.append(sum(block.element in pruned for block in page.blocks) if kept else 0)
+        n_pruned.append(len(blocks) - len(kept or blocks))
     return {"text": texts, "n_pruned": n_pruned}

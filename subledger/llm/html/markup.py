@@ -19,6 +19,13 @@ _FURNITURE_WORDS = frozenset(
     "copyright footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies reply share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that only say what sort of box something is, or where it lies.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content entry form icons inline item "
+    "left link links list middle page post posts reader right section signup slot stories thread top unit user wrap "
+    "wrapper".split()
+)
+_COMMENT_WORDS = frozenset("comment comments replies reply".split())
 _LANDMARKS = ("main", "article", "h1")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -30,7 +37,7 @@ def article_blocks(page: Page) -> list[Block]:
     Page furniture goes, with all that it holds. If the rest has text in an `article`, or else in `main`, so does
     whatever lies outside of that, but for the headline. Otherwise the blocks go that hold nothing but links.
     """
-    wrappers = _wrappers(page)
+    protected = _protected(page)
     furniture: set[Element] = set()
     inside: dict[str, set[Element]] = {tag: set() for tag in (*_LANDMARKS, "a")}
     for element in page.elements:
@@ -38,7 +45,7 @@ def article_blocks(page: Page) -> list[Block]:
             if element.tag == tag or element.parent in members:
                 members.add(element)
         in_content = element in inside["article"] or element in inside["main"]
-        if element.parent in furniture or (element not in wrappers and _is_furniture(element, in_content)):
+        if element.parent in furniture or (element not in protected and _is_furniture(element, in_content)):
             furniture.add(element)
 
     blocks = [Block(it.element, [piece for piece in it.pieces if piece[0] not in furniture]) for it in page.blocks]
@@ -56,28 +63,50 @@ def _is_menu(block: Block, links: set[Element]) -> bool:
     return bool(lettered) and lettered <= links
 
 
-def _wrappers(page: Page) -> set[Element]:
-    """Elements around all landmarks and most of the text, which are no furniture even as `has-sidebar`."""
-    landmarks, sizes = Counter(), Counter()
+def _protected(page: Page) -> set[Element]:
+    """What is no furniture whatever it is called: the page's own article, and the wrappers of the whole layout.
+
+    The article is that with a headline or else the longest, reader comments aside. A wrapper lies around all landmarks
+    and most of the text.
+    """
+    landmarks, headlines, sizes = Counter(), Counter(), Counter()
     for block in page.blocks:
         for element, text in block.pieces:
             sizes[element] += len(text)
     for element in reversed(page.elements):
         landmarks[element] += element.tag in _LANDMARKS
-        landmarks[element.parent] += landmarks[element]
-        sizes[element.parent] += sizes[element]
-    return {it for it in page.elements if 0 < landmarks[None] == landmarks[it] and 2 * sizes[it] > sizes[None]}
+        headlines[element] += element.tag == "h1"
+        for below in (landmarks, headlines, sizes):
+            below[element.parent] += below[element]
+    wrappers = {it for it in page.elements if 0 < landmarks[None] == landmarks[it] and 2 * sizes[it] > sizes[None]}
+    articles = [it for it in page.elements if it.tag == "article" and not _is_called(it, _COMMENT_WORDS)]
+    return wrappers | {max(articles, key=lambda it: (headlines[it] > 0, sizes[it]), default=None)}
+
+
+def _names(element: Element) -> list[set[str]]:
+    """The words of each class name and of the id."""
+    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
+    return [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
+
+
+def _is_called(element: Element, words: frozenset[str]) -> bool:
+    """Whether one of its names says nothing but that: `related-posts` does, and `related-work` does not."""
+    return any(name & words and name - words <= _LAYOUT_WORDS for name in _names(element))
 
 
 def _is_furniture(element: Element, in_content: bool) -> bool:
+    """Around the content, any word of a name gives furniture away. Within it, names are often those of topics."""
     if element.tag in _FURNITURE_TAGS or (element.tag == "header" and not in_content):
         return True
     if not (attributes := element.attributes):
         return False
-    words = {word.lower() for word in _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")}
+    if in_content:
+        is_named = _is_called(element, _FURNITURE_WORDS)
+    else:
+        words = set().union(*_names(element))
+        is_named = words & _FURNITURE_WORDS or ("header" in words and not words & {"article", "entry", "post"})
     return bool(
-        words & _FURNITURE_WORDS
-        or ("header" in words and not in_content and not words & {"article", "entry", "post"})
+        is_named
         or attributes.get("role") in _FURNITURE_ROLES
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"

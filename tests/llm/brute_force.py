@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 from heapq import heappop, heappush
 from itertools import combinations, groupby, pairwise
+from math import log
 from os.path import commonprefix
 
 import numpy as np
@@ -217,3 +218,42 @@ def conversation_repair(rows: list[tuple], rerole=1, delete=2, insert=5, truncat
     illegal = sum(f"{a[:1]} {b[:1]}" not in ("s u", "u a", "a u") for (a, _), (b, _) in pairwise(said))
     digest = sha256("\n".join(map(":".join, repaired)).encode()).hexdigest()
     return (gaps, *map(faults.count, "bdt"), illegal, cost, audit, digest), list(repaired)
+
+
+def style_tree_verdicts(pages: list[dict]) -> tuple[list[float], list[str]]:
+    """The sorted importances of a host's nodes, and each page without its noise. A box is a text, or boxes by name."""
+    importances = {}
+
+    def weigh(path: tuple, boxes: list) -> float:
+        looks = Counter(box if isinstance(box, str) else tuple(box) for box in boxes)
+        value = -sum(n / len(boxes) * log(n / len(boxes), len(boxes)) for n in looks.values())
+        if isinstance(boxes[0], dict):
+            below = [weigh((*path, name), [it[name] for it in boxes if name in it]) for box in boxes for name in box]
+            value += 0.9 ** len(looks) * (np.mean(below) - value)
+        importances[path] = value
+        return value
+
+    def texts(path: tuple, box: dict | str) -> list[str]:
+        if all(value < 0.4 for other, value in importances.items() if other[: len(path)] == path):
+            return []
+        return [box] if isinstance(box, str) else [text for name in box for text in texts((*path, name), box[name])]
+
+    weigh((), pages)
+    return sorted(importances.values()), [" ".join(texts((), page)) for page in pages]
+
+
+def line_verdicts(docs: list[tuple[str, object, str]]) -> list[tuple[int, bool]]:
+    """The removed words and the verdict of each (host, article, text), where it is known which are one article."""
+
+    def lines(text: str) -> list[tuple[str, ...]]:
+        return [tuple(WORD.findall(re.sub("[0-9]+", "0", line.lower()))) for line in text.split("\n")]
+
+    articles, verdicts = defaultdict(set), []
+    for host, article, text in docs:
+        for line in lines(text):
+            articles[host, line].add(article)
+    for host, _, text in docs:
+        n_words, *_, failed = text_statistics(text)
+        lost = sum(len(line) for line in lines(text) if len(articles[host, line]) > 5)
+        verdicts.append((lost, not failed and n_words - lost >= max(25, n_words / 2)))
+    return verdicts

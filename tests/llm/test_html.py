@@ -7,6 +7,7 @@ import pytest
 
 from subledger.llm.html import extract_main_text, site_style_trees
 from subledger.llm.plans.queries import page_texts
+from tests.llm.brute_force import style_tree_verdicts
 from tests.llm.builders import prose, rows_of, sample_rows
 
 SINGLE_PAGES = {
@@ -23,6 +24,11 @@ SINGLE_PAGES = {
     "<div><a href=a>Home</a> | <a href=b>About</a></div><div class=cookie-notice>OK?</div><p>Body<p hidden>no": "Body",
     "<table><tr><td>a<td>b<tr><td>c</table></div></p>d": "a b c d",
     "&#" + "1" * 5000 + ";": "\ufffd",
+    "&#" + "0" * 5000 + "65;&#0000000000;": "A\ufffd",
+    '<main><article class="post tag-cookies"><h1>Head</h1><p>Body</article></main>': "Head Body",
+    '<main><article class="notice">Body</article><article class=comment>A longer reply</article></main>': "Body",
+    '<article><section id="related-work">a</section><section id="social-impact">b</section>'
+    '<pre>c <span class="hljs-comment"># d</span></pre><div class="related-posts x">no</div></article>': "a b c # d",
     "<div>" * 20_000 + "deep": "deep",
     "<p>" + "long " * 200_000 + "<a " * 50_000: " ".join(["long"] * 200_000),
 }
@@ -101,3 +107,27 @@ def test_importance_and_flags_travel_through_a_deep_tree(spark):
     nodes = rows_of(site_style_trees(pages(spark, rows)), "importance")
     assert [node["importance"] for node in nodes] == pytest.approx([0.9**height for height in range(40, -1, -1)])
     assert all(node["main"] and not node["noise"] for node in nodes)
+
+
+def test_a_short_part_of_an_article_stays_beside_a_long_one(spark, random):
+    parts = [(prose(random, 300), prose(random, 20)) for _ in range(6)]
+    layout = "<article><div class=body><p>{}</div><div class=conclusion><p>{}</div><div>Thank you</div></article>"
+    result = extract_main_text(pages(spark, [(n, "//a.test", layout.format(*own)) for n, own in enumerate(parts)]))
+    assert [(row["text"], row["n_pruned"]) for row in rows_of(result)] == [(" ".join(own), 1) for own in parts]
+
+
+def test_the_tree_alone_removes_menus_as_a_plain_one_does(spark, random):
+    def layout(number: int) -> dict:
+        top = {"c": "News and sport", "d": ["Good morning", "Good evening"][number % 2]}
+        story = {"e": prose(random, 40), "f": "Print this"} | ({"g": prose(random, 40)} if number % 3 else {})
+        return {"a": top, "b": story} | ({"h": "Closed on Sundays"} if number % 4 else {})
+
+    def markup(box: dict | str) -> str:
+        return box if isinstance(box, str) else "".join(f"<div class={name}>{markup(box[name])}</div>" for name in box)
+
+    layouts = [layout(number) for number in range(16)]
+    importances, texts = style_tree_verdicts(layouts)
+    site = pages(spark, [(number, "//a.test", markup(page)) for number, page in enumerate(layouts)])
+    assert [node["importance"] for node in rows_of(site_style_trees(site), "importance")] == pytest.approx(importances)
+    assert [row["text"] for row in rows_of(extract_main_text(site))] == texts
+    assert texts[0] == layouts[0]["b"]["e"]
