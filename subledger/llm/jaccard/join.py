@@ -26,7 +26,8 @@ def jaccard_join(
     these are cut into Voronoi regions around pivots until they are small enough to compare.
 
     A text without words has no shingles and links with nothing. Rows without an id are left out. Rows that share an
-    id are one document; if their texts differ, the same one of them is taken in every run.
+    id are one document; if their texts differ, the same one of them is taken in every run. An empty table gives no
+    rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")

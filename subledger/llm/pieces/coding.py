@@ -34,7 +34,7 @@ def encode(docs: DataFrame, model_path: str, verify: bool = False, threads: int
 
     With `verify`, the same task also adds `parity`, whether SentencePiece itself encodes every word of the text alike,
     and `round_trip`, whether the ids decode to the text. Each task works on `threads` threads. Rows do not affect each
-    other, whatever their ids.
+    other, whatever their ids, and an empty table gives no rows.
     """
     coder = _Coder(docs, model_path, threads, verify)
     schema = "token_ids array<int>, n_tokens long" + ", parity boolean, round_trip boolean" * verify
