@@ -1,7 +1,7 @@
 """From raw documents to training batches, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All
-but the last return the columns of `documents`.
+but the last return the columns of `documents`. Every stage ignores extra columns, and gives no rows for none.
 """
 
 from argparse import ArgumentParser
@@ -15,6 +15,7 @@ from subledger.llm.personal_data import redact_personal_data
 from subledger.llm.pieces import default_model_path, encode
 from subledger.llm.plans.queries import read_table
 from subledger.llm.quality import keep_quality
+from subledger.llm.secrets import redact_secrets
 from subledger.llm.suffixes import remove_repeats
 from subledger.session import build_session
 from subledger.storage.files import exists
@@ -25,23 +26,35 @@ REPEAT_BYTES = 200
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out each source's boilerplate lines, and drop documents that are short, repetitive or depleted."""
+    """Take out each source's boilerplate lines, and drop documents that are short, repetitive or depleted.
+
+    A null or empty text is too short. Repeated rows count once, and all get the same verdict.
+    """
     return _as_documents(keep_quality(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates. Rows without an id go."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Rows without an id go, and of repeated rows one stays. A null or empty text is like no other, and stays.
+    """
     return _as_documents(drop_near_duplicates(docs))
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of `REPEAT_BYTES` that occurs twice. A document stays even if nothing of it is left."""
+    """Cut out every string of `REPEAT_BYTES` that occurs twice. A document stays even if nothing of it is left.
+
+    A null text becomes empty. Repeated rows are repeats of each other.
+    """
     return _as_documents(remove_repeats(docs, REPEAT_BYTES))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as `<EMAIL>`. A null text becomes empty."""
-    return _as_documents(redact_personal_data(docs))
+    """Replace credentials and personal data by marks such as `<SECRET>` and `<EMAIL>`.
+
+    Every row stays, repeated ones too. A null text becomes empty.
+    """
+    return _as_documents(redact_personal_data(redact_secrets(docs)))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
