@@ -1,13 +1,13 @@
 """Batches of similar length with the least padding."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subledger.llm.support.staging import staged, staged_with
+from subledger.llm.support.staging import staged, staged_with, written
 
 # A bucket is numbered in shards of about this many sequences, and in no more than 2 ** _MAX_SHARD_BITS of them.
 _SHARD_SEQUENCES = 1_000_000
@@ -17,7 +17,10 @@ _BROADCAST_SEQUENCES = 500_000
 
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
-    """The at most `n_buckets` padded lengths with which sequences of these lengths and counts need least padding."""
+    """The at most `n_buckets` padded lengths with which sequences of these lengths and counts need least padding.
+
+    Of equally good choices, that with the lowest last boundary but one is taken, and so on downwards.
+    """
     if not histogram:
         return []
     lengths = np.array(sorted(histogram), np.int64)
@@ -37,12 +40,7 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
 
 
 def plan_batches(
-    lengths: DataFrame,
-    max_length: int = 4096,
-    n_buckets: int = 16,
-    batch_tokens: int = 65_536,
-    seed: int = 0,
-    carry: Sequence[str] = (),
+    lengths: DataFrame, max_length: int = 4096, n_buckets: int = 16, batch_tokens: int = 65_536, seed: int = 0
 ) -> DataFrame:
     """Place the `n_tokens` tokens of every `doc_id` in padded batches of at most `batch_tokens` slots.
 
@@ -52,40 +50,10 @@ def plan_batches(
 
     Returns one row per sequence: `doc_id`, `token_start`, `n_tokens`, `bucket`, `padded_length`, `batch_id` and
     `slot`, its place in the batch. Every row is a document, whatever its id. One with no tokens, or a null or negative
-    count, gets a single row with 0 tokens and no batch. The columns in `carry` are passed on to the sequences.
+    count, gets a single row with 0 tokens and no batch. An empty table gives no rows.
     """
-    if not 1 <= max_length <= batch_tokens or n_buckets < 1:
-        raise ValueError("max_length must be from 1 to batch_tokens, and n_buckets at least 1")
-    sequences, total = staged_with(
-        lengths.selectExpr("doc_id", *carry, "greatest(CAST(n_tokens AS long), 0) AS total")
-        .selectExpr("*", f"explode(sequence(0L, greatest(total - 1, 0), {max_length})) AS token_start")
-        .selectExpr("doc_id", "token_start", f"least(total - token_start, {max_length}) AS n_tokens", *carry),
-        "count(*)",
-    )
-    filled = sequences.where("n_tokens > 0")
-    boundaries = optimal_boundaries(dict(filled.groupBy("n_tokens").count().collect()), n_buckets)
-    shard_bits = min(max(((total or 0) // _SHARD_SEQUENCES).bit_length(), _MIN_SHARD_BITS), _MAX_SHARD_BITS)
-    draw = F.xxhash64("doc_id", "token_start", F.lit(seed))
-    bucketed = filled.withColumns(
-        {
-            "bucket": sum(((F.col("n_tokens") > boundary).cast("int") for boundary in boundaries), F.lit(0)),
-            "draw": draw,
-            "shard": F.shiftright(draw, 64 - shard_bits),
-        }
-    )
-    in_shard = F.row_number().over(Window.partitionBy("bucket", "shard").orderBy("draw", *sequences.columns))
-    placed = (
-        bucketed.withColumn("in_shard", in_shard - 1)
-        .join(F.broadcast(_shard_layout(bucketed, boundaries, batch_tokens)), ["bucket", "shard"])
-        .selectExpr(
-            *sequences.columns,
-            "bucket",
-            "padded_length",
-            "first_batch + (before + in_shard) div capacity AS batch_id",
-            "int((before + in_shard) % capacity) AS slot",
-        )
-    )
-    return placed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
+    _check_shape(max_length, n_buckets, batch_tokens)
+    return _placed(staged(_sequences(lengths.select("doc_id", "n_tokens"), max_length)), n_buckets, batch_tokens, seed)
 
 
 def fill_batches(plan: DataFrame, encoded: DataFrame, pad_id: int = 0, key: str = "doc_id") -> DataFrame:
@@ -118,31 +86,71 @@ def fill_batches(plan: DataFrame, encoded: DataFrame, pad_id: int = 0, key: str
     )
 
 
-def pack_sequences(encoded: DataFrame, pad_id: int = 0, **options) -> DataFrame:
+def pack_sequences(
+    encoded: DataFrame,
+    pad_id: int = 0,
+    max_length: int = 4096,
+    n_buckets: int = 16,
+    batch_tokens: int = 65_536,
+    seed: int = 0,
+) -> DataFrame:
     """The rows of `plan_batches`, each with the padded `input_ids` that its slot holds in the filled batch.
 
-    Every row of `encoded` is a document, whatever its id. One without tokens has no batch and no `input_ids`.
+    The sequences are stored by column, so the buckets are planned from their lengths alone. The tokens then move once
+    and unpadded, whatever the size of the corpus.
+
+    Every row of `encoded` is a document, whatever its id. One without tokens has no batch and no `input_ids`. Extra
+    columns are ignored, and an empty table gives no rows.
     """
-    rows = staged(encoded.select("doc_id", "n_tokens", "token_ids", F.monotonically_increasing_id().alias("row")))
-    plan = staged(plan_batches(rows, carry=["row"], **options))
-    buckets = plan.select("padded_length", "bucket").distinct()
-    slots = F.arrays_zip("doc_ids", "token_starts", "lengths", "input_ids")
+    _check_shape(max_length, n_buckets, batch_tokens)
+    sequences = _sequences(encoded.select("doc_id", "n_tokens", "token_ids"), max_length)
+    own_tokens = F.expr("slice(token_ids, int(token_start) + 1, int(n_tokens))")
+    placed = _placed(written(sequences.withColumn("token_ids", own_tokens)), n_buckets, batch_tokens, seed)
+    padding = F.array_repeat(F.lit(pad_id), F.expr("int(padded_length - n_tokens)"))
+    return placed.withColumn("input_ids", F.concat("token_ids", padding)).drop("token_ids")
+
+
+def _check_shape(max_length: int, n_buckets: int, batch_tokens: int) -> None:
+    if not 1 <= max_length <= batch_tokens or n_buckets < 1:
+        raise ValueError("max_length must be from 1 to batch_tokens, and n_buckets at least 1")
+
+
+def _sequences(documents: DataFrame, max_length: int) -> DataFrame:
+    """One row for every `max_length` tokens of a document, with its `token_start` and its own `n_tokens`."""
+    others = documents.drop("doc_id", "n_tokens").columns
     return (
-        fill_batches(plan, rows, pad_id, "row")
-        .select("batch_id", "padded_length", F.posexplode(slots))
-        .join(F.broadcast(buckets), "padded_length")
+        documents.selectExpr("*", "greatest(CAST(n_tokens AS long), 0) AS total")
+        .selectExpr("*", f"explode(sequence(0L, greatest(total - 1, 0), {max_length})) AS token_start")
+        .selectExpr("doc_id", "token_start", f"least(total - token_start, {max_length}) AS n_tokens", *others)
+    )
+
+
+def _placed(sequences: DataFrame, n_buckets: int, batch_tokens: int, seed: int) -> DataFrame:
+    filled = sequences.where("n_tokens > 0")
+    histogram = dict(filled.groupBy("n_tokens").count().collect())
+    boundaries, n_shards = optimal_boundaries(histogram, n_buckets), sum(histogram.values()) // _SHARD_SEQUENCES
+    shard_bits = min(max(n_shards.bit_length(), _MIN_SHARD_BITS), _MAX_SHARD_BITS)
+    draw = F.xxhash64("doc_id", "token_start", F.lit(seed))
+    bucketed = filled.withColumns(
+        {
+            "bucket": sum(((F.col("n_tokens") > boundary).cast("int") for boundary in boundaries), F.lit(0)),
+            "draw": draw,
+            "shard": F.shiftright(draw, 64 - shard_bits),
+        }
+    )
+    in_shard = F.row_number().over(Window.partitionBy("bucket", "shard").orderBy("draw", *sequences.columns))
+    placed = (
+        bucketed.withColumn("in_shard", in_shard - 1)
+        .join(F.broadcast(_shard_layout(bucketed, boundaries, batch_tokens)), ["bucket", "shard"])
         .selectExpr(
-            "col.doc_ids AS doc_id",
-            "col.token_starts AS token_start",
-            "col.lengths AS n_tokens",
+            *sequences.columns,
             "bucket",
             "padded_length",
-            "batch_id",
-            "pos AS slot",
-            "col.input_ids AS input_ids",
+            "first_batch + (before + in_shard) div capacity AS batch_id",
+            "int((before + in_shard) % capacity) AS slot",
         )
-        .unionByName(plan.where("batch_id IS NULL").drop("row"), allowMissingColumns=True)
     )
+    return placed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
 
 
 def _shard_layout(bucketed: DataFrame, boundaries: list[int], batch_tokens: int) -> DataFrame:

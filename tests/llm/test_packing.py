@@ -6,7 +6,7 @@ from itertools import combinations
 from hypothesis import given
 from hypothesis import strategies as st
 
-from subledger.llm.packing import fill_batches, optimal_boundaries, plan_batches
+from subledger.llm.packing import fill_batches, optimal_boundaries, pack_sequences, plan_batches
 from subledger.llm.pieces import default_model_path, encode
 from subledger.llm.plans.queries import length_bucket_batches, read_table
 from tests.llm.builders import rows_of
@@ -54,3 +54,28 @@ def test_odd_rows_in_any_partitioning(spark):
     }
     longest = sorted((row["token_start"], row["n_tokens"]) for row in first if row["doc_id"] == 5)
     assert longest == [(0, 8), (8, 8), (16, 1)]
+
+
+def test_of_equally_good_boundaries_the_lower_ones_are_taken():
+    assert slots({1: 1, 2: 1, 3: 1}, [1, 3]) == slots({1: 1, 2: 1, 3: 1}, [2, 3])
+    assert optimal_boundaries({1: 1, 2: 1, 3: 1}, 2) == [1, 3]
+
+
+def test_packed_sequences_against_every_choice_of_buckets(spark, random):
+    tokens = [random.choices(range(1, 99), k=random.randrange(30)) for _ in range(80)]
+    schema = "doc_id long, n_tokens int, token_ids array<int>, input_ids string, total string, draw string"
+    encoded = spark.createDataFrame([(n, len(ids), ids, "x", "x", "x") for n, ids in enumerate(tokens)], schema)
+    rows = rows_of(pack_sequences(encoded, -1, 12, 3, 40).where("n_tokens > 0"), "doc_id", "token_start")
+
+    pieces = [ids[start : start + 12] for ids in tokens for start in range(0, len(ids), 12)]
+    choices = [(*inner, 12) for inner in combinations(range(1, 12), 2)]
+    best = min(choices, key=lambda choice: (slots(Counter(map(len, pieces)), choice), choice[::-1]))
+    padded = [ids + [-1] * min(edge - len(ids) for edge in best if edge >= len(ids)) for ids in pieces]
+    assert [row["input_ids"] for row in rows] == padded
+
+    places, batch_id = [], 0
+    for edge in best:
+        capacity, size = 40 // edge, sum(len(ids) == edge for ids in padded)
+        places += [(edge, batch_id + number // capacity, number % capacity) for number in range(size)]
+        batch_id = places[-1][1] + 1
+    assert sorted((row["padded_length"], row["batch_id"], row["slot"]) for row in rows) == places
