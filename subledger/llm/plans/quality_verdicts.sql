@@ -1,5 +1,5 @@
-WITH RECURSIVE texts AS (
-    SELECT doc_id, source, coalesce(text, '') AS text, documents.text AS original,
+WITH texts AS (
+    SELECT doc_id, source, coalesce(text, '') AS text,
         regexp_extract_all(coalesce(documents.text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), windows AS (
@@ -11,52 +11,41 @@ WITH RECURSIVE texts AS (
     FROM (FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1), range(3) t(step)
     GROUP BY doc_id
 ), lines AS (
-    SELECT *, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS words,
-        regexp_replace(lower(array_to_string(words, ' ')), '[0-9]+', '0', 'g') AS plain
-    FROM (SELECT doc_id, source, md5(text) AS content, unnest(string_split(text, chr(10))) AS line FROM texts)
-    WHERE len(words) > 0
-), hosts AS (
-    SELECT source, count(DISTINCT [original]) AS host_docs FROM texts GROUP BY source
-), repeated AS (
-    SELECT lines.source, plain, count(DISTINCT content) > 0.01 * host_docs AS is_template
-    FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
-    GROUP BY lines.source, plain, host_docs
-    HAVING count(DISTINCT content) > 5
-), doubtful AS (
-    SELECT doc_id, lines.source, lines.plain
-    FROM lines JOIN repeated r ON lines.plain = r.plain AND lines.source IS NOT DISTINCT FROM r.source
-    WHERE NOT is_template
-), shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER ahead, lead(word, 2) OVER ahead,
-        lead(word, 3) OVER ahead, lead(word, 4) OVER ahead) AS shingle
+    SELECT *, regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+') AS plain
     FROM (
-        SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place,
-            translate(unnest(words), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
-        FROM texts SEMI JOIN doubtful USING (doc_id)
+        SELECT doc_id, [source] AS host, min(doc_id) OVER (PARTITION BY source, text) AS first_copy,
+            unnest(string_split(text, chr(10))) AS line
+        FROM texts
     )
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place)
-    QUALIFY place <= greatest(n_words - 4, 1)
-), sized AS (
-    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n_shingles FROM shingles
-), links AS (
-    SELECT a.doc_id, b.doc_id AS other
-    FROM sized a JOIN sized b USING (shingle)
-    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
-    HAVING 4 * count(*) >= 3 * (a.n_shingles + b.n_shingles - count(*))
-), reachable AS (
-    SELECT doc_id, other FROM links
-    UNION
-    SELECT reachable.doc_id, links.other FROM reachable JOIN links ON reachable.other = links.doc_id
+    WHERE len(plain) > 0
+), held AS (
+    FROM (SELECT DISTINCT first_copy AS doc_id, host, plain FROM lines)
+    QUALIFY count(*) OVER (PARTITION BY host, plain) > 5
+), merits AS (
+    SELECT *, [-sum(len(plain)) OVER (PARTITION BY doc_id), doc_id] AS merit FROM held
+), models AS (
+    SELECT doc_id, best[2] AS model
+    FROM (SELECT *, min(merit) OVER (PARTITION BY host, plain) AS best FROM merits)
+    GROUP BY doc_id, best
+    QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY sum(len(plain)) DESC, best) = 1
+), outlines AS (
+    SELECT doc_id AS model, sum(len(plain)) AS model_words, flatten(list([plain[:3], plain[-3:]])) AS ends
+    FROM lines
+    GROUP BY doc_id
+), near_copies AS (
+    SELECT doc_id, model
+    FROM models JOIN outlines USING (model) JOIN lines USING (doc_id)
+    GROUP BY doc_id, model, model_words
+    HAVING 100 * sum(len(plain)) FILTER (list_has_any(ends, [plain[:3], plain[-3:]]))
+        >= 75 * greatest(sum(len(plain)), model_words)
 ), boilerplate AS (
-    SELECT source, plain, true AS is_boilerplate FROM repeated WHERE is_template
-    UNION ALL
-    SELECT source, plain, count(DISTINCT family) > 5
-    FROM doubtful JOIN (SELECT doc_id, min(other) AS family FROM reachable GROUP BY doc_id) USING (doc_id)
-    GROUP BY source, plain
+    SELECT host, plain, count(DISTINCT coalesce(model, doc_id)) > 5 AS is_boilerplate
+    FROM held LEFT JOIN near_copies USING (doc_id)
+    GROUP BY host, plain
 ), line_counts AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,
-        sum(len(words)) FILTER (is_boilerplate) AS lost, count(*) FILTER (is_boilerplate) AS n_removed_lines
-    FROM lines LEFT JOIN boilerplate b ON lines.plain = b.plain AND lines.source IS NOT DISTINCT FROM b.source
+        sum(len(plain)) FILTER (is_boilerplate) AS lost, count(*) FILTER (is_boilerplate) AS n_removed_lines
+    FROM lines LEFT JOIN boilerplate USING (host, plain)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words,

@@ -8,17 +8,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subledger.llm.jaccard import jaccard_join
+from subledger.llm.boilerplate import boilerplate_lines, line_ends
 from subledger.llm.support.arrays import codes_of, hashes_of, offsets_of, owners, row_sums, to_binary, to_lists
 from subledger.llm.support.slices import annotate, map_slices
-from subledger.llm.support.staging import splittable, staged, staged_with
+from subledger.llm.support.staging import staged
 from subledger.llm.support.text import row_key, split_words, whole_text
 
 SYMBOLS = "[#*$%&|<>]"
 
 _STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# So many keys of documents are broadcast. More are joined by a shuffle.
-_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -27,9 +25,10 @@ class QualityRules:
 
     A text fails at once with fewer than `min_words`, or more than `max_repeat_percent` of them in repeated 3-word
     windows. A line is boilerplate on a host if more than `max_line_docs` of its documents have it, however large the
-    host. A family of near copies counts as one document, unless the line is in more than `template_share` of the
-    host's documents: then it is the host's template that makes them alike. Set `max_line_share` to spare the lines
-    that are in no more than that share.
+    host. Set `max_line_share` to spare the lines that are in no more than that share of them.
+
+    A text and its near copies count as one document, on a host of any size. A text is a near copy if lines that begin
+    or end as one of the other text's do hold `copy_percent` of the words of the longer of the two.
 
     A document is depleted if fewer than `min_words_left`, or less than `min_percent_left` of its words, remain
     without its boilerplate.
@@ -41,7 +40,7 @@ class QualityRules:
     max_line_share: float = 0.0
     min_words_left: int = 25
     min_percent_left: int = 50
-    template_share: float = 0.01
+    copy_percent: int = 75
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
@@ -53,7 +52,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: s
 
     Lines are compared in lower case, with white space collapsed and every number read as 0. Documents with the same
     text count once, so that copies and repeated rows do not turn each other into boilerplate. Rows without a host
-    are one host. A null or empty text has no words and fails.
+    are one host. A null or empty text has no words and fails, and an empty table gives no rows.
     """
     return _verdicts(docs, rules, host).select("doc.doc_id", "*").drop("doc")
 
@@ -72,13 +71,14 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
         [
             f"doc {texts.schema['doc'].dataType.simpleString()}, host long",
             *(f"{name} long" for name in _STATISTICS),
-            "lines array<struct<line: long, number: int, line_words: int>>",
+            "lines array<struct<line: long, number: int, line_words: int, head: long, tail: long>>",
         ]
     )
     measured = staged(map_slices(texts, _measure, schema))
     lines = measured.select("doc", "host", F.inline("lines"))
+    boilerplate = boilerplate_lines(measured, rules.max_line_docs, rules.max_line_share, rules.copy_percent)
     removed = (
-        lines.join(_boilerplate(texts, measured, lines, rules), ["host", "line"], "left_semi")
+        lines.join(boilerplate, ["host", "line"], "left_semi")
         .select("doc", "number", "line_words")
         .distinct()
         .groupBy("doc")
@@ -95,40 +95,6 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     )
 
 
-def _boilerplate(texts: DataFrame, measured: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """The lines above the limits. Distinct counts shuffle by text first, which spreads a hot host or line."""
-    hosts = measured.groupBy("host").agg(F.count_distinct("doc.content").alias("host_docs"))
-    repeated, n_doubtful = staged_with(
-        lines.groupBy("host", "line")
-        .agg(F.count_distinct("doc.content").alias("n_docs"))
-        .where(F.col("n_docs") > rules.max_line_docs)
-        .join(splittable(hosts), "host")
-        .where(F.col("n_docs") > F.col("host_docs") * rules.max_line_share)
-        .select("host", "line", (F.col("n_docs") > F.col("host_docs") * rules.template_share).alias("is_template")),
-        "count_if(NOT is_template)",
-    )
-    templates = repeated.where("is_template").select("host", "line")
-    if not n_doubtful:
-        return templates
-    doubtful = lines.join(repeated.where("NOT is_template"), ["host", "line"], "left_semi")
-    doubtful = staged(doubtful.select("host", "line", "doc.content"))
-    widespread = (
-        doubtful.join(_families(texts, doubtful), "content")
-        .groupBy("host", "line")
-        .agg(F.count_distinct("family").alias("n_families"))
-        .where(F.col("n_families") > rules.max_line_docs)
-    )
-    return staged(templates.union(widespread.select("host", "line")))
-
-
-def _families(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `family` of each `content` in `wanted`: its group of near duplicates among those documents."""
-    keys, n_keys = staged_with(wanted.selectExpr("content AS doc_id").distinct(), "count(*)")
-    keys = F.broadcast(keys) if n_keys <= _BROADCAST_KEYS else keys
-    members = staged(texts.selectExpr("doc.content AS doc_id", "text").join(keys, "doc_id", "left_semi"))
-    return jaccard_join(members).selectExpr("doc_id AS content", "component_id AS family")
-
-
 def _fails_at_once(rules: QualityRules) -> Column:
     n_words = F.col("n_words")
     return (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
@@ -147,11 +113,12 @@ def _measure(batch: pa.RecordBatch) -> dict:
     texts = owners(line_offsets)[worded]
     distinct_lines = np.unique(texts << 32 | lines.dictionary_encode().indices.to_numpy()[worded])
 
-    plain_words = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), "[0-9]+", "0")
+    plain_words = hashes_of(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), "[0-9]+", "0"))[words.ids]
     described = {
-        "line": hashes_of(to_binary(hashes_of(plain_words)[words.ids], words.offsets))[worded],
+        "line": hashes_of(to_binary(plain_words, words.offsets))[worded],
         "number": (worded - line_offsets[texts]).astype(np.int32),
         "line_words": line_words[worded].astype(np.int32),
+        **line_ends(plain_words, words.offsets[worded], words.offsets[worded + 1]),
     }
     n_lines = np.bincount(texts, minlength=len(batch))
     return {

@@ -3,7 +3,7 @@
 from subledger.llm.plans.queries import equivalent_sql, quality_verdicts
 from subledger.llm.quality import QualityRules, judge_quality, keep_quality
 from tests.comparing import assert_same_table, duckdb_over
-from tests.llm.brute_force import text_statistics
+from tests.llm.brute_force import line_verdicts, text_statistics
 from tests.llm.builders import ODD_TEXTS, documents, edited, prose, rows_of
 
 
@@ -64,3 +64,36 @@ def test_a_large_host_loses_its_rare_notices_and_keeps_its_near_copies(spark, co
     database = duckdb_over(corpus)
     database.sql(f"CREATE VIEW documents AS FROM '{tmp_path}/documents.parquet/*.parquet'")
     assert_same_table(result, database.sql(equivalent_sql("quality_verdicts")))
+
+
+def test_near_copies_get_one_verdict_on_hosts_of_any_size(spark, random):
+    original = "\n".join(prose(random, 40) for _ in range(5))
+    family = [original, *(f"{original}\n{prose(random, 3)}" for _ in range(5))]
+    family += [edited(random, original, 4) for _ in range(4)]
+    licensed = [f"{prose(random, 55)}\nAll rights reserved." for _ in range(6)]
+    others = licensed + [prose(random, 50) for _ in range(5000)]
+    hosts = {size: (family + others)[:size] for size in (10, 599, 600, 5000)}
+    texts, sources = zip(*((text, str(size)) for size, own in hosts.items() for text in own))
+    rows = rows_of(judge_quality(documents(spark, texts, source=list(sources))))
+    assert [(row["n_removed_words"], row["kept"]) for row in rows] == [(3 * (text in licensed), True) for text in texts]
+
+
+def test_verdicts_equal_a_count_of_the_true_articles(spark, corpus, random, tmp_path):
+    notices, docs = [f"{prose(random, size)} {size}" for size in (2, 5, 9, 20, 30, 35, 40, 45)], []
+    for article in range(90):
+        lines = [prose(random, random.randint(12, 30)) for _ in range(3)] + random.sample(notices, random.randrange(3))
+        host, n_copies = random.choice("aaabc"), random.choice([0, 0, 0, 0, 8])
+        if n_copies:
+            lines.append(prose(random, 150))
+        text = "\n".join(random.sample(lines, len(lines)))
+        docs += [(host, article, text)] * random.randint(1, 2)
+        docs += [(host, article, f"{text}\n{prose(random, 4)}") for _ in range(n_copies)]
+    hosts, _, texts = map(list, zip(*docs))
+    documents(spark, texts, source=hosts).write.parquet(f"{tmp_path}/documents.parquet")
+
+    result, expected = quality_verdicts(spark, str(tmp_path)), line_verdicts(docs)
+    assert [(row["n_removed_words"], row["kept"]) for row in rows_of(result)] == expected
+    assert {(lost > 0, kept) for lost, kept in expected} >= {(True, False), (True, True), (False, True)}
+    database = duckdb_over(corpus)
+    database.sql(f"CREATE VIEW documents AS FROM '{tmp_path}/documents.parquet/*.parquet'")
+    assert_same_table(result, database.sql(equivalent_sql("quality_verdicts")))
