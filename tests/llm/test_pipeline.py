@@ -92,3 +92,23 @@ def test_a_repeated_passage_of_short_words_is_cut(spark, random):
     assert len(passage) == 203
     docs = documents(spark, [f"one({passage})", f"[{passage}]two"], lang="en")
     assert [row["text"] for row in rows_of(corpus_pipeline.repeated_strings(spark, docs, ""))] == ["one()", "[]two"]
+
+
+def test_the_later_stages_on_odd_rows(spark, random):
+    long_text = prose(random, 60_000, vocabulary=10**6)
+    texts = [None, "", " \n", long_text, "token = 'abcd1234efgh'", *["ann@example.com " * 20] * 3]
+    docs = documents(spark, texts, [0, 1, 2, 3, 4, 5, 5, None], lang=None, source=None, secrets="x", kept="x")
+
+    def after(stage) -> list:
+        return [row["text"] for row in rows_of(stage(spark, docs, ""))]
+
+    assert after(corpus_pipeline.near_duplicates) == texts[:6]
+    assert after(corpus_pipeline.repeated_strings) == ["", *texts[1:5], "", "", ""]
+    assert after(corpus_pipeline.personal_data) == ["", *texts[1:4], "<SECRET>'", *["<EMAIL> " * 20] * 3]
+
+
+def test_one_of_a_family_of_near_copies_on_a_small_host_gets_through(spark, random):
+    original = "\n".join(prose(random, 30) for _ in range(6))
+    docs = documents(spark, [original, *(edited(random, original, 1) for _ in range(9))], lang="en")
+    kept = corpus_pipeline.quality_rules(spark, docs, "").checkpoint()
+    assert [row["text"] for row in rows_of(corpus_pipeline.near_duplicates(spark, kept, ""))] == [original]
