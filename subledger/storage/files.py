@@ -27,6 +27,12 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.globStatus(location) or ())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, with its file system."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -16,11 +16,16 @@ class Changes(NamedTuple):
     tag: str
 
 
+def followed_version(tag: str) -> int:
+    """The version of its source that a follower had reached with a tag. The follower may put more in front of it."""
+    return int(tag.rpartition("-")[2])
+
+
 def unseen_changes(source: Table, follower: Table) -> Changes:
     """What finished commits have done to `source` since `follower` last caught up with it."""
     commits, last_tag = source.commits(), follower.last_tag()
     version = commits[-1].version if commits else 0
-    seen = int(last_tag.rpartition("-")[2]) if last_tag else None
+    seen = followed_version(last_tag) if last_tag else None
     if seen is not None and seen > version:
         raise RuntimeError(f"the table {follower.path} does not follow {source.path}")
     if seen is None or any(commit.full and commit.version > seen for commit in commits):

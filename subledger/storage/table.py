@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from subledger.storage.files import exists, matching_names, total_bytes
+from subledger.storage.lookups import SortedBy
 
 _FOLDER_NAME = re.compile(r"commit=(?P<version>\d+)\.(?P<kind>full|part|from(?P<first>\d+))\.(?P<tag>[\w-]*)\.\w+")
 
@@ -42,7 +43,8 @@ class Table:
     """A table at `path`.
 
     With a `key`, a row replaces any earlier row with the same key. `seed` is the table's content
-    before its first commit, which lets a table start from existing data without copying it.
+    before its first commit, which lets a table start from existing data without copying it. With a `layout`,
+    the files are written for lookups by key.
     """
 
     spark: SparkSession
@@ -51,6 +53,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     seed: DataFrame | None = None
+    layout: SortedBy | None = None
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at `version`."""
@@ -132,8 +135,10 @@ class Table:
         if not (found := _FOLDER_NAME.fullmatch(name)):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
         commit = self._commit(found)
-        writer = self._conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).parquet(commit.path)
+        rows, options = self._conform(rows), {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if self.layout:
+            rows, options = self.layout.arrange(rows, self.partition_by), options | self.layout.options()
+        rows.write.options(**options).partitionBy(*self.partition_by).parquet(commit.path)
         return commit
 
     def _net_rows(self, commits: Sequence[Commit]) -> DataFrame:

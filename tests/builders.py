@@ -1,6 +1,7 @@
 """Short ways to write down input rows. All ids, names and amounts are made up for the tests."""
 
 import json
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -141,3 +142,11 @@ def spend_page(pulled, *costs: tuple) -> dict:
     """A page of an ad cost report, from tuples of label, day, country and cost."""
     rows = [dict(zip(("app", "day", "country", "network_cost"), cost)) for cost in costs]
     return {"report_id": next(_ids), "pulled_at": at(pulled), "body": json.dumps({"rows": rows})}
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Make files unreadable for the test, so that a job fails if it opens one of them."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_bytes(b"unreadable")

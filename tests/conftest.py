@@ -1,7 +1,8 @@
 """The session and the sample tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from subledger import build_session
 from subledger.operators.windows import MIN_SLICE_ROWS_SETTING
 from subledger.plans.catalog import set_default_options
 from subledger.sources.inputs import Inputs
+from subledger.storage.table import Table
 from tests.awkward import awkward_tables
 from tests.builders import CLOCK, write_tables
 
@@ -64,3 +66,39 @@ def tiny_slices(spark) -> Iterator[None]:
     spark.conf.set(MIN_SLICE_ROWS_SETTING, "3")
     yield
     spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+
+
+@pytest.fixture
+def stopped_before(monkeypatch):
+    """Expect a job to be stopped just as it is about to commit to the table whose path ends as given."""
+    write = Table._write
+
+    @contextmanager
+    def stopping(path_end: str) -> Iterator[None]:
+        def failing(table: Table, *arguments):
+            if table.path.endswith(path_end):
+                raise InterruptedError(path_end)
+            return write(table, *arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Table, "_write", failing)
+            yield
+
+    return stopping
+
+
+@pytest.fixture
+def bytes_read(spark):
+    """The bytes that the JVM reads for a step. Spark's own counters miss Parquet's vectored reads."""
+    counters = Path(f"/proc/{spark._jvm.ProcessHandle.current().pid()}/io")
+    if not counters.exists():
+        pytest.skip("this system does not count the reads of a process")
+
+    def measure(step: Callable[[], object]) -> int:
+        # A first run loads the classes that the step needs.
+        step()
+        before = int(counters.read_text().split()[1])
+        step()
+        return int(counters.read_text().split()[1]) - before
+
+    return measure
