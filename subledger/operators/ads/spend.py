@@ -11,6 +11,7 @@ from subledger.clock import DEFAULT_ZONE
 from subledger.functions.dates import local_date
 from subledger.functions.slices import MARKETS, Markets, each_slice
 from subledger.functions.text import quoted
+from subledger.operators.changes import changed_rows
 from subledger.operators.labels import with_rule_match
 from subledger.sources.spend_reports import parse_spend_reports
 
@@ -39,6 +40,21 @@ def spend_tallies(pages: DataFrame, rules: DataFrame, markets: Markets = MARKETS
     return _with_app(tallies, rules)
 
 
+def label_costs(pages: DataFrame) -> DataFrame:
+    """The pages summed over campaigns, by label and country name. No rule or market has had a say in these sums."""
+    return (
+        parse_spend_reports(pages)
+        .groupBy("pulled_at", "app_label", "country", "spend_date", F.isnull("spend_usd").alias("is_oversized"))
+        .agg(F.sum("spend_usd").alias("spend_usd"), F.count("*").alias("source_rows"))
+        .drop("is_oversized")
+    )
+
+
+def mapped_costs(costs: DataFrame, rules: DataFrame, markets: Markets = MARKETS) -> DataFrame:
+    """The `spend_tallies` that some `label_costs` give under these rules and markets."""
+    return _with_app(_with_country_code(costs, markets), rules)
+
+
 def unmapped_spend_apps(tallies: DataFrame) -> DataFrame:
     """The app labels that no rule maps, and in which pulls they occur. Their spend is being skipped."""
     return (
@@ -93,6 +109,13 @@ def spend_restatements(pulls: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     )
 
 
+def spend_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each app, geo and day that was added to the spend, removed, or restated to another amount."""
+    figures = ("old.spend_usd AS old_spend_usd", "new.spend_usd AS new_spend_usd", "new.updated_at")
+    changed = changed_rows(before, after, SPEND_KEY).where("NOT old.spend_usd <=> new.spend_usd")
+    return changed.selectExpr(*SPEND_KEY, "change", *figures)
+
+
 def _with_country_code(rows: DataFrame, markets: Markets) -> DataFrame:
     codes = " ".join(f"WHEN lower({quoted(name)}) THEN {quoted(code)}" for name, code in markets.items())
     code = f"CASE lower(country) {codes} END" if markets else "STRING(NULL)"
