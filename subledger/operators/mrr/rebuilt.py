@@ -2,72 +2,76 @@
 
 `rebuilt_mrr` is the value of the active `mrr_periods` at 00:00 UTC. The `gap` is the supplied figure less that one.
 It is broken down into the other parts of those periods, which a supplier may count but the rebuilt figure does not.
-What is left of the gap is `unexplained_mrr`.
+What is left of the gap is `unexplained`.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subledger.clock import Clock
-from subledger.functions.dates import each_day, next_midnight
-from subledger.functions.numbers import cents, percent, total
+from subledger.functions.dates import next_midnight
+from subledger.functions.numbers import total
 from subledger.operators.mrr.periods import mrr_periods
 from subledger.operators.mrr.supplied import mrr_by_pull
 
-HISTORY_DAYS = 90
-
 GAP_PARTS = {
     "refunded_mrr": "refunded",
     "grace_mrr": "in_grace",
-    "unidentified_mrr": "unidentified",
     "undated_mrr": "undated",
+    "unidentified_mrr": "unidentified",
 }
 _PARTS = {"rebuilt_mrr": "active", **GAP_PARTS}
+_KEY = ["application_id", "day"]
 
 
-def mrr_from_events(
-    revenue_events: DataFrame, figures: DataFrame, apps: DataFrame, clock: Clock, days: int = HISTORY_DAYS
-) -> DataFrame:
-    """One row per app and each of the last `days` days. The gap is null on days without a supplied figure.
+def mrr_from_events(revenue_events: DataFrame, figures: DataFrame, apps: DataFrame, clock: Clock) -> DataFrame:
+    """One row per app, listed or not, and day up to today on which it has a period or a supplied figure.
 
-    Only the two ends of each span are summed, so the work does not grow with the length of a period.
+    The gap is null on days without a supplied figure.
     """
-    first_day = clock.day(-days)
-    key = ["application_id", "day"]
+    supplied = (
+        mrr_by_pull(figures.where(F.col("day") <= clock.today))
+        .groupBy(*_KEY)
+        .agg(F.max_by("mrr", "pulled_at").alias("supplied_mrr"))
+    )
+    return (
+        _rebuilt(revenue_events, clock)
+        .join(supplied, _KEY, "full")
+        .join(apps.select("application_id", "app_name"), "application_id", "left")
+        .withColumns({name: F.zeroifnull(name) for name in ("subscriptions", *_PARTS)})
+        .selectExpr(
+            *_KEY,
+            "app_name",
+            "subscriptions",
+            "rebuilt_mrr",
+            "supplied_mrr",
+            "supplied_mrr - rebuilt_mrr AS gap",
+            *GAP_PARTS,
+            f"gap - ({' + '.join(GAP_PARTS)}) AS unexplained",
+        )
+    )
+
+
+def _rebuilt(revenue_events: DataFrame, clock: Clock) -> DataFrame:
+    """Only the two ends of each span are summed, so the work does not grow with the length of a period."""
     changes = (
         mrr_periods(revenue_events)
-        .withColumn("from_day", F.greatest(next_midnight("starts_at"), F.lit(first_day)))
-        .withColumn("until_day", next_midnight("ends_at"))
+        .withColumns({"from_day": next_midnight("starts_at"), "until_day": next_midnight("ends_at")})
+        .withColumn("until_day", F.least("until_day", F.lit(clock.day(1))))
         .where("from_day < until_day")
         .selectExpr("application_id", "part", "mrr", "stack(2, from_day, 1, until_day, -1) AS (day, sign)")
-        .groupBy(*key)
+        .groupBy(*_KEY)
         .agg(
+            total("sign").alias("spans"),
             total("sign", "part = 'active'").alias("subscriptions"),
             *(total("sign * mrr", f"part = '{part}'").alias(name) for name, part in _PARTS.items()),
         )
     )
-    supplied = (
-        mrr_by_pull(figures.where(F.col("day") >= first_day))
-        .groupBy(*key)
-        .agg(cents(F.max_by("mrr", "pulled_at")).alias("supplied_mrr"))
-    )
     so_far = Window.partitionBy("application_id").orderBy("day")
+    levels = {name: F.sum(name).over(so_far) for name in ("spans", "subscriptions", *_PARTS)}
     return (
-        apps.select("application_id", "app_name", each_day(first_day, clock.today).alias("day"))
-        .join(changes, key, "left")
-        .join(supplied, key, "left")
-        .withColumns({name: cents(F.zeroifnull(F.sum(name).over(so_far))) for name in ("subscriptions", *_PARTS)})
-        .withColumn("gap", F.expr("supplied_mrr - rebuilt_mrr"))
-        .select(
-            "application_id",
-            "app_name",
-            "day",
-            "subscriptions",
-            "rebuilt_mrr",
-            "supplied_mrr",
-            "gap",
-            percent("gap", "supplied_mrr").alias("gap_pct"),
-            *GAP_PARTS,
-            F.expr(f"gap - ({' + '.join(GAP_PARTS)}) AS unexplained_mrr"),
-        )
+        changes.withColumns(levels | {"next_change": F.lead("day").over(so_far)})
+        .where("spans > 0")
+        .withColumn("day", F.expr("explode(sequence(unix_date(day), unix_date(next_change) - 1))"))
+        .withColumn("day", F.date_from_unix_date("day"))
     )

@@ -33,7 +33,7 @@ SIGNUP_FACTS = {
     "first_refund_at": "min(ts) FILTER (WHERE is_refund)",
 }
 
-_STATE_FACTS = {
+STATE_FACTS = {
     "signup_paywall_id": "min_by(paywall_id, purchase_order) FILTER (WHERE is_start)",
     "signup_is_trial": "min_by(in_trial, purchase_order) FILTER (WHERE is_start)",
     "first_paid_at": "min(purchased_at) FILTER (WHERE is_paid)",
@@ -118,11 +118,18 @@ def subscription_facts(
         for geo in geos
         for name, aggregate in _ANCHOR_FACTS.items()
     }
-    wanted = SIGNUP_FACTS | _STATE_FACTS | anchors | (TOTALS if totals else {})
-    facts = aggregate_subscriptions(subscription_events(revenue_events, once=totals, geos=geos), wanted).selectExpr(
+    wanted = SIGNUP_FACTS | STATE_FACTS | anchors | (TOTALS if totals else {})
+    events = subscription_events(revenue_events, once=totals, geos=geos)
+    return with_verdicts(aggregate_subscriptions(events, wanted), clock)
+
+
+def with_verdicts(aggregated: DataFrame, clock: Clock) -> DataFrame:
+    """Turn a subscription's aggregates into its days, plans and states. Only `alive` depends on the reporting time."""
+    facts = aggregated.selectExpr(
         "*",
         f"paying_{ALL} <=> true AS paying",
         "(last_paid_at > last_loss_at) <=> true AS recovered",
+        "last_loss_at IS NULL OR recovered AS renewing",
         "(last_failure_at >= last_paid_at) <=> true AS in_billing",
         "NOT unsubscribed AS auto_renew_on",
     )
@@ -137,7 +144,7 @@ def subscription_facts(
             "plan": plan_name(f"is_annual_{ALL}"),
             "start_day": start_day,
             "churn_age": F.datediff(local_date(stopped_at, clock.zone), start_day),
-            "alive": F.expr("last_loss_at IS NULL OR recovered") | is_paid_up,
+            "alive": F.col("renewing") | is_paid_up,
         }
     ).drop(*SIGNUP_FACTS, "first_paid_at", "first_loss_at", "last_loss_at", "last_failure_at")
 

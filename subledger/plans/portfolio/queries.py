@@ -1,17 +1,22 @@
 """Figures for the portfolio as a whole, and the daily run that publishes every app's reports."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from subledger.clock import Clock
-from subledger.functions.slices import MARKETS, Markets
+from subledger.functions.dates import utc_date
+from subledger.functions.slices import MARKETS, Markets, geos_of
+from subledger.jobs.cohort_merge import CohortStore
 from subledger.jobs.cohort_sync import SyncReport, roll_out_markets, snapshot_table, sync_cohorts
 from subledger.jobs.restated import mrr_table, spend_table, sync_portfolio_mrr
 from subledger.jobs.web_mrr import combined_mrr_table, sync_web_mrr
 from subledger.operators.mrr import movements, periods, rebuilt, supplied
 from subledger.operators.snapshots import summarize_markets, summarize_snapshots
+from subledger.plans.ads.queries import read_spend
 from subledger.plans.catalog import query
 from subledger.sources.inputs import Inputs
-from subledger.storage.scratch import scratch_folder
+from subledger.storage.scratch import checkpointed, scratch_folder
 from subledger.storage.table import Table
 
 
@@ -52,8 +57,8 @@ def mrr_movements(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFr
 
 
 @query
-def mrr_from_events(spark: SparkSession, data_dir: str, *, clock: Clock, supplier: str = "app_mrr") -> DataFrame:
-    """Each app's daily recurring revenue rebuilt from events, and its gap to `app_mrr` or to `provider_mrr`."""
+def mrr_from_events(spark: SparkSession, data_dir: str, *, clock: Clock, supplier: str = "provider_mrr") -> DataFrame:
+    """Each app's daily recurring revenue rebuilt from events, and its gap to `provider_mrr` or to `app_mrr`."""
     inputs = Inputs(spark, data_dir)
     return rebuilt.mrr_from_events(inputs.read("revenue_events"), inputs.read(supplier), inputs.read("apps"), clock)
 
@@ -66,6 +71,19 @@ def daily_cohort_sync(spark: SparkSession, data_dir: str, *, clock: Clock, marke
     return summarize_snapshots(store.read())
 
 
+@query
+def cohort_reports_merge(spark: SparkSession, data_dir: str, *, clock: Clock, markets: Markets = MARKETS) -> DataFrame:
+    """The stored cohorts that change with the events since yesterday, and then with a week that is four weeks late."""
+    events, spend = Inputs(spark, data_dir).read("revenue_events"), checkpointed(read_spend(spark, data_dir, markets))
+    store = CohortStore(spark, scratch_folder(spark, "cohorts"), clock, geos_of(markets))
+    is_new, is_late = utc_date("ts") >= clock.day(-1), utc_date("ts").between(clock.day(-28), clock.day(-22))
+    runs = [
+        store.merge(events.where(is_in_load), spend).selectExpr(f"{number} AS run", "*")
+        for number, is_in_load in enumerate([~is_new & ~is_late, is_new, is_late], 1)
+    ]
+    return reduce(DataFrame.union, runs[1:])
+
+
 @query
 def market_rollout(
     spark: SparkSession, data_dir: str, *, clock: Clock, new_markets: Markets, markets: Markets = MARKETS

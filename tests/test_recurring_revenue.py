@@ -50,7 +50,7 @@ def test_rebuilt_revenue_and_its_gap_day_by_day(spark, given):
         event("non_renewing_purchase", -40, 99, "one-off"),
     ]
     supplied = [figure(1, -2, -35, 1), figure(1, -1, -35, 3000)]
-    result = mrr_from_events(spark, given(revenue_events=events, app_mrr=supplied, apps=[app(1)]).folder).checkpoint()
+    result = mrr_from_events(spark, given(revenue_events=events, provider_mrr=supplied).folder).checkpoint()
 
     # Events are at noon, so a span from one day to another covers the midnights after the first.
     spans = {
@@ -61,10 +61,10 @@ def test_rebuilt_revenue_and_its_gap_day_by_day(spark, given):
         "undated_mrr": [(-40, -33, 32)],
     }
     for part, paid in spans.items():
-        per_day = [sum(value for start, end, value in paid if start < day <= end) for day in range(-90, 1)]
+        per_day = [sum(value for start, end, value in paid if start < day <= end) for day in range(-39, -16)]
         assert [round(mrr / DAYS_PER_MONTH) for mrr in values(result, part, by="day")] == per_day, part
     compared = result.where("supplied_mrr IS NOT NULL")
-    assert values(compared, "subscriptions", "rebuilt_mrr", "gap", "unexplained_mrr") == [(2, 304.38, 2695.62, 625.87)]
+    assert values(compared, "subscriptions", "rebuilt_mrr", "gap", "unexplained") == [(2, 304.38, 2695.62, 625.87)]
 
 
 def test_a_pull_that_lands_in_halves_ends_at_its_full_total(spark, given, tmp_path):
