@@ -8,29 +8,45 @@ from pyspark.sql import functions as F
 from subledger.functions.dates import utc_date
 from subledger.functions.numbers import count_where, quantiles, ratio, total
 from subledger.functions.slices import each_slice
+from subledger.functions.text import quoted
 from subledger.operators.dedupe import each_event_once
+from subledger.operators.windows import SplitWindow, sum_of
 from subledger.sources.events import scan_events, with_purchase
+from subledger.sources.schemas import LONG, MONEY_TOTAL, TEXT, TIME, is_loaded, record
+
+PURCHASES = record(event_id=LONG, user_id=TEXT, application_id=LONG, name=TEXT, ts=TIME, price=MONEY_TOTAL)
 
 _VALUE_EVENTS = ("initial_purchase", "renewal", "non_renewing_purchase", "refund")
+# For so many users, searching the raw JSON for their ids is cheaper than parsing it.
+_MAX_SEARCHED_USERS = 32
+
+
+def purchases(app_events: DataFrame, users: Collection[str] | None = None) -> DataFrame:
+    """The production purchases and refunds of every known user, or of the given ones, repeated rows included."""
+    events = scan_events(app_events, names=_VALUE_EVENTS)
+    if users is not None and len(users) <= _MAX_SEARCHED_USERS and not is_loaded(events):
+        # An id stands in the text as it is, unless the text has an escape.
+        events = events.where(" OR ".join(f"contains(props, {quoted(text)})" for text in ("\\", *users)))
+    events = with_purchase(events).withColumn("user_id", F.col("original_app_user_id")).where("user_id != ''")
+    return events if users is None else events.where(F.col("user_id").isin(list(users)))
 
 
 def user_lifetime_value(app_events: DataFrame, users: Collection[str] | None = None) -> DataFrame:
-    """Gross, refunded and net spend of every known user, or of the given ones.
+    """The `purchase_totals` of every known user, or of the given ones."""
+    return purchase_totals(each_event_once(purchases(app_events, users), "user_id", "name"))
+
+
+def purchase_totals(bought: DataFrame) -> DataFrame:
+    """Gross, refunded and net spend per user.
 
     Behaviour events report a refund with a positive price, which is subtracted as it stands.
     """
-    events = with_purchase(scan_events(app_events, names=_VALUE_EVENTS)).selectExpr(
-        "*", "original_app_user_id AS user_id", "name = 'refund' AS is_refund"
-    )
-    if users is not None:
-        events = events.where(F.col("user_id").isin(list(users)))
     return (
-        each_event_once(events.where("user_id != ''"), "user_id")
-        .groupBy("user_id")
+        bought.groupBy("user_id")
         .agg(
-            total("price", "NOT is_refund").alias("gross"),
-            total("price", "is_refund").alias("refunded"),
-            count_where("NOT is_refund AND price > 0").alias("payment_count"),
+            total("price", "name != 'refund'").alias("gross"),
+            total("price", "name = 'refund'").alias("refunded"),
+            count_where("name != 'refund' AND price > 0").alias("payment_count"),
             F.min("ts").alias("first_seen"),
             F.max("ts").alias("last_seen"),
         )
@@ -40,6 +56,25 @@ def user_lifetime_value(app_events: DataFrame, users: Collection[str] | None = N
     )
 
 
+def with_running_value(bought: DataFrame) -> DataFrame:
+    """Each purchase with its `position` in its user's history, and the user's totals up to and including it."""
+    steps = {
+        "position": F.lit(1),
+        "gross": F.expr("if(name = 'refund', 0, nvl(price, 0))"),
+        "refunded": F.expr("if(name = 'refund', nvl(price, 0), 0)"),
+        "payment_count": F.expr("if(name != 'refund' AND price > 0, 1, 0)"),
+    }
+    by_user = SplitWindow.fit(bought, ["user_id"], ["ts", "event_id"])
+    return (
+        by_user.apply(bought, earlier={name: sum_of(step) for name, step in steps.items()})
+        .withColumns({name: F.col(name) + step for name, step in steps.items()})
+        .selectExpr(
+            "event_id", "user_id", "position", "application_id", "name", "ts", "price",
+            "gross", "refunded", "gross - refunded AS total", "payment_count",
+        )
+    )
+
+
 def lifetime_value_quantiles(lifetime_values: DataFrame) -> DataFrame:
     """The mean and approximate quantiles of users' totals, by month of first purchase and for everyone."""
     return (

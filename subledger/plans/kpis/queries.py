@@ -5,10 +5,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from subledger.clock import Clock
+from subledger.jobs.purchases import merge_purchases, purchase_table
 from subledger.operators.kpis import funnels, lifetime_value, reach, series, trials
 from subledger.plans.catalog import query
 from subledger.sources.events import scan_events
 from subledger.sources.inputs import Inputs
+from subledger.storage.scratch import scratch_folder
 
 
 @query
@@ -85,6 +87,16 @@ def user_lifetime_value(spark: SparkSession, data_dir: str, *, users: Collection
     return lifetime_value.user_lifetime_value(Inputs(spark, data_dir).read("app_events"), users)
 
 
+@query
+def user_purchase_history(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
+    """Every user's stored purchases with their running lifetime value, after three loads of which one comes late."""
+    events = Inputs(spark, data_dir).read("app_events")
+    table = purchase_table(spark, scratch_folder(spark, "purchases"))
+    for since, until in [(None, clock.day(-28)), (clock.day(-7), None), (clock.day(-28), clock.day(-7))]:
+        merge_purchases(scan_events(events, since=since, until=until), table)
+    return lifetime_value.with_running_value(table.read())
+
+
 @query
 def lifetime_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of user lifetime value, by month of first purchase."""
