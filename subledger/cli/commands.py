@@ -10,24 +10,29 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from subledger.clock import to_instant
-from subledger.jobs import ad_return, cohort_sync, facts, loads, maintenance, restated, web_mrr
-from subledger.jobs.ingest import IngestReport, ingest_billing_feed, ingest_feeds, ingest_store_feed, ledger_table
+from subledger.functions.slices import geos_of
+from subledger.jobs import ad_return, cohort_sync, facts, loads, maintenance, purchases, restated, web_mrr
+from subledger.jobs.cohort_merge import CohortStore
+from subledger.jobs.ingest import IngestReport, ingest_billing_feed, ingest_feeds, ingest_store_feed
+from subledger.jobs.ledger_index import subscription_rows
+from subledger.jobs.ledger_store import RECEIVED_BY, Ledger, ledger_page, ledger_table
 from subledger.models.classifier import Quality
 from subledger.models.renewal_risk import renewal_risk_scores
 from subledger.models.trial_conversion import trial_conversion_scores
-from subledger.operators.ledger.activity import Cursor, activity_page
+from subledger.operators.ledger.activity import Cursor
 from subledger.operators.ledger.backfill import default_since
 from subledger.operators.ledger.billing import BillingLookups
+from subledger.operators.ledger.schema import RECEIPT_ORDER
+from subledger.plans.ads.queries import read_spend
 from subledger.plans.catalog import named_queries
 from subledger.sources.events import event_table
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.sources.inputs import Inputs
-from subledger.storage.table import Table
 from subledger.streaming import ledger as ledger_streams
 from subledger.streaming import metrics
 from subledger.streaming.runner import Progress
 
-LOADABLE = ("store_feed", "billing_feed", "revenue_events", "app_events")
+LOADABLE = ("store_feed", "billing_feed", "revenue_events", "app_events", "billing_invoices")
 
 # The options of the `query` command that are passed on to a named query.
 QUERY_OPTIONS = (
@@ -80,7 +85,7 @@ def score(inputs: Inputs, args: Namespace) -> Quality:
 
 
 def load(inputs: Inputs, args: Namespace) -> None:
-    """Add the new rows of a feed or an event table to a typed table."""
+    """Add the new rows of a feed or an event table to a typed table, or store the invoices in buckets."""
     rows = inputs.read_checked(args.source)
     match args.source:
         case "store_feed":
@@ -91,6 +96,8 @@ def load(inputs: Inputs, args: Namespace) -> None:
             loads.load_revenue_events(rows, event_table(inputs.spark, args.table, "revenue_events"))
         case "app_events":
             loads.load_app_events(rows, event_table(inputs.spark, args.table, "app_events"))
+        case "billing_invoices":
+            loads.load_invoices(inputs, args.table)
 
 
 def merge_facts(inputs: Inputs, args: Namespace) -> None:
@@ -99,6 +106,26 @@ def merge_facts(inputs: Inputs, args: Namespace) -> None:
     facts.merge_load(inputs.read_checked("revenue_events"), events, facts.facts_table(inputs.spark, args.table))
 
 
+def merge_cohorts(inputs: Inputs, args: Namespace) -> None:
+    """Merge a load of revenue_events into the five stored cohort reports, and list the cohorts that it changed."""
+    store = CohortStore(inputs.spark, args.state, args.clock, geos_of(args.markets))
+    spend = read_spend(inputs.spark, inputs.folder, spend_path=args.spend)
+    _deliver(store.merge(inputs.read_checked("revenue_events"), spend), args)
+
+
+def merge_purchases(inputs: Inputs, args: Namespace) -> dict[str, int]:
+    """Merge a load of app_events into the stored purchases."""
+    table = purchases.purchase_table(inputs.spark, args.table)
+    return {"added": purchases.merge_purchases(inputs.read_checked("app_events"), table)}
+
+
+def user(inputs: Inputs, args: Namespace) -> dict:
+    """Show or write one user's purchase history, and print their lifetime value."""
+    table = purchases.purchase_table(inputs.spark, args.table)
+    _deliver(purchases.user_history(table, args.id).orderBy("position"), args)
+    return _as_records(purchases.user_value(table, args.id))[0]
+
+
 def ingest(inputs: Inputs, args: Namespace) -> IngestReport:
     """Append the new transactions of the landed payment feeds to the ledger."""
     ledger = _ledger(inputs, args)
@@ -141,6 +168,16 @@ def rebuild(inputs: Inputs, args: Namespace) -> dict[str, int]:
     return {"version": maintenance.rebuild_ledger(store, billing, lookups, _ledger(inputs, args)).version}
 
 
+def replay(inputs: Inputs, args: Namespace) -> maintenance.ReplayReport:
+    """After backfills, correct the recovery flags and lifetime totals of the subscriptions that gained rows."""
+    return maintenance.replay_history(_ledger(inputs, args))
+
+
+def compact(inputs: Inputs, args: Namespace) -> maintenance.CompactionReport:
+    """Rewrite the ledger in daily partitions as a new version, and index it."""
+    return maintenance.compact_ledger(_ledger(inputs, args))
+
+
 def cutover(inputs: Inputs, args: Namespace) -> dict[str, list[str]]:
     """Hand web revenue to the billing feed: repair, ingest and backfill, resuming after a stop."""
     stages = maintenance.cut_over_web_billing(
@@ -157,10 +194,12 @@ def cutover(inputs: Inputs, args: Namespace) -> dict[str, list[str]]:
 def activity(inputs: Inputs, args: Namespace) -> list[dict]:
     """Print one page of the ledger's payments and refunds, newest first."""
     after = Cursor(to_instant(args.after[0]), int(args.after[1])) if args.after else None
-    # Times keep their microseconds, so that the last row can serve as the next cursor.
-    options = """map('timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")"""
-    page = activity_page(_ledger(inputs, args).read(), after).selectExpr(f"to_json(struct(*), {options}) AS json")
-    return [json.loads(row.json) for row in page.collect()]
+    return _as_records(ledger_page(_ledger(inputs, args), after))
+
+
+def subscription(inputs: Inputs, args: Namespace) -> None:
+    """Show or write the ledger rows of one subscription."""
+    _deliver(subscription_rows(_ledger(inputs, args), args.id).drop(RECEIVED_BY).orderBy(*RECEIPT_ORDER), args)
 
 
 def sync_spend(inputs: Inputs, args: Namespace) -> restated.SpendSyncReport:
@@ -170,6 +209,14 @@ def sync_spend(inputs: Inputs, args: Namespace) -> restated.SpendSyncReport:
     return restated.sync_ad_spend(pages, rules, apps, table, args.pulls, args.markets)
 
 
+def remap_spend(inputs: Inputs, args: Namespace) -> restated.SpendSyncReport:
+    """Move the stored spend to the apps that the edited rules name, and list every change."""
+    pages, rules, apps = map(inputs.read, ("spend_reports", "label_rules", "apps"))
+    remap = restated.remap_spend(pages, rules, apps, restated.spend_table(inputs.spark, args.spend), args.markets)
+    _deliver(remap.changes, args)
+    return remap.report
+
+
 def refresh_ads(inputs: Inputs, args: Namespace) -> None:
     """Apply the newly landed cost report pages, and report the return on the stored spend."""
     spend = restated.spend_table(inputs.spark, args.spend)
@@ -236,5 +283,11 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(60, truncate=False)
 
 
-def _ledger(inputs: Inputs, args: Namespace) -> Table:
+def _as_records(few_rows: DataFrame) -> list[dict]:
+    """Times keep their microseconds, so that the last row of a page can serve as the next cursor."""
+    options = """map('timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")"""
+    return [json.loads(text) for (text,) in few_rows.selectExpr(f"to_json(struct(*), {options})").collect()]
+
+
+def _ledger(inputs: Inputs, args: Namespace) -> Ledger:
     return ledger_table(inputs.spark, args.ledger, None if args.no_history else inputs.read("stored_ledger"))

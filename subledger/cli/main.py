@@ -76,7 +76,16 @@ def build_parser() -> ArgumentParser:
     query.add_argument("--spend", dest="spend_path", metavar="PATH", help="take ad spend from this table")
     query.add_argument("--spend-only-days", action="store_const", const=True, help="count days without a buyer")
     query.add_argument("--new-markets", type=_markets, metavar="NAME=CODE,...")
-    for sub in (query, ad_command("refresh-ads", commands.refresh_ads, spend="the spend table")):
+    user = command("user", commands.user, table="the purchase table")
+    subscription = ledger_command("subscription", commands.subscription)
+    for sub in (user, subscription):
+        sub.add_argument("id")
+    listings = [
+        ad_command("refresh-ads", commands.refresh_ads, spend="the spend table"),
+        ad_command("remap-spend", commands.remap_spend, spend="the spend table"),
+        ad_command("merge-cohorts", commands.merge_cohorts, spend="the spend table", state="the reports' folder"),
+    ]
+    for sub in (query, user, subscription, *listings):
         sub.add_argument("--out", metavar="PATH", help="write the whole result to this new folder")
         sub.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
 
@@ -87,9 +96,12 @@ def build_parser() -> ArgumentParser:
 
     command("load", commands.load, table="the typed table").add_argument("source", choices=commands.LOADABLE)
     command("merge-facts", commands.merge_facts, events="the lifecycle event table", table="the facts table")
+    command("merge-purchases", commands.merge_purchases, table="the purchase table")
 
     ledger_command("ingest", commands.ingest).add_argument("feed", choices=("store", "billing", "both"))
     ledger_command("rebuild", commands.rebuild)
+    ledger_command("replay", commands.replay)
+    ledger_command("compact", commands.compact)
     backfill = ledger_command("backfill", commands.backfill)
     repair = ledger_command("repair", commands.repair)
     cutover = ledger_command("cutover", commands.cutover)

@@ -4,15 +4,15 @@ import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subledger.jobs.ledger_index import keys_near, opening_balances
+from subledger.jobs.ledger_index import catch_up, keys_near, opening_balances
+from subledger.jobs.ledger_store import Ledger
 from subledger.operators.dedupe import not_in
 from subledger.operators.ledger.billing import BillingLookups, billing_movements, billing_transactions
 from subledger.operators.ledger.history import with_history
 from subledger.operators.ledger.retries import unrecorded
-from subledger.operators.ledger.schema import LEDGER, stored_transactions
 from subledger.operators.ledger.store import store_transactions
 from subledger.session import side_by_side
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
@@ -32,30 +32,28 @@ class IngestReport:
     added: int
 
 
-def ledger_table(spark: SparkSession, path: str, stored: DataFrame | None = None) -> Table:
-    """The ledger at `path`. It starts as the `stored` rows, which stay where they are until it is rewritten."""
-    return Table(spark, path, LEDGER, seed=None if stored is None else stored_transactions(stored))
-
-
-def unreadable_table(ledger: Table) -> Table:
+def unreadable_table(ledger: Ledger) -> Table:
     """The deliveries that could not be read, with their raw bodies. It lies within the ledger's folder."""
     return Table(ledger.spark, f"{ledger.path}/unreadable", record(DELIVERIES, feed=TEXT))
 
 
-def ingest_store_feed(deliveries: DataFrame, rules: DataFrame, ledger: Table) -> IngestReport:
+def ingest_store_feed(deliveries: DataFrame, rules: DataFrame, ledger: Ledger) -> IngestReport:
     """Append the app-store transactions that the ledger lacks, with recovery flag and lifetime spend."""
+    catch_up(ledger)
     feed = _read_feed("store", parse_store_feed(deliveries))
     return _append(_new_store_rows(feed, rules, ledger), [feed], ledger)
 
 
-def ingest_billing_feed(deliveries: DataFrame, lookups: BillingLookups, ledger: Table, tag: str = "") -> IngestReport:
+def ingest_billing_feed(deliveries: DataFrame, lookups: BillingLookups, ledger: Ledger, tag: str = "") -> IngestReport:
     """Append the web payments and refunds that the ledger lacks, with lifetime spend."""
+    catch_up(ledger)
     feed = _read_feed("billing", parse_billing_feed(deliveries))
     return _append(_new_billing_rows(feed, lookups, ledger), [feed], ledger, tag)
 
 
-def ingest_feeds(store: DataFrame, billing: DataFrame, lookups: BillingLookups, ledger: Table) -> IngestReport:
+def ingest_feeds(store: DataFrame, billing: DataFrame, lookups: BillingLookups, ledger: Ledger) -> IngestReport:
     """Ingest both feeds in one commit, so that a row's history includes the other feed's earlier rows."""
+    catch_up(ledger)
     store_feed = _read_feed("store", parse_store_feed(store))
     billing_feed = _read_feed("billing", parse_billing_feed(billing))
     from_store = _new_store_rows(store_feed, lookups.rules, ledger)
@@ -75,7 +73,7 @@ def _read_feed(name: str, parsed: DataFrame) -> _Feed:
     return _Feed(name, *measured(parsed, "count(*)", "count_if(NOT valid)"))
 
 
-def _set_unreadable_aside(feeds: list[_Feed], ledger: Table) -> None:
+def _set_unreadable_aside(feeds: list[_Feed], ledger: Ledger) -> None:
     table = unreadable_table(ledger)
     for feed in (feed for feed in feeds if feed.unreadable):
         rows = feed.events.where("NOT valid").withColumn("feed", F.lit(feed.name))
@@ -83,18 +81,18 @@ def _set_unreadable_aside(feeds: list[_Feed], ledger: Table) -> None:
         log.warning("%d %s deliveries are unreadable; see %s", feed.unreadable, feed.name, table.path)
 
 
-def _new_store_rows(feed: _Feed, rules: DataFrame, ledger: Table) -> DataFrame:
+def _new_store_rows(feed: _Feed, rules: DataFrame, ledger: Ledger) -> DataFrame:
     rows = store_transactions(feed.events, rules)
     return unrecorded(rows, keys_near(rows, ledger), feed.deliveries)
 
 
-def _new_billing_rows(feed: _Feed, lookups: BillingLookups, ledger: Table) -> DataFrame:
+def _new_billing_rows(feed: _Feed, lookups: BillingLookups, ledger: Ledger) -> DataFrame:
     """Retries go first, so that a storm of them costs no lookups."""
     rows = billing_movements(feed.events, lookups.user_keys)
     return billing_transactions(unrecorded(rows, keys_near(rows, ledger), feed.deliveries), lookups)
 
 
-def _append(new_rows: DataFrame, feeds: list[_Feed], ledger: Table, tag: str = "") -> IngestReport:
+def _append(new_rows: DataFrame, feeds: list[_Feed], ledger: Ledger, tag: str = "") -> IngestReport:
     (rows, added), _ = side_by_side(
         ledger.spark, lambda: measured(new_rows, "count(*)"), lambda: _set_unreadable_aside(feeds, ledger)
     )

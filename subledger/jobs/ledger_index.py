@@ -1,66 +1,131 @@
 """What an increment needs to know of the ledger, without reading the ledger.
 
-Two narrow tables within the ledger's folder hold its retry keys and its subscriptions' balances. They are
-partitioned by a function of their keys, so a batch opens only the partitions of its own. They follow the ledger
-lazily: the few appends that they have not seen yet are read directly, so the answers are always exact.
+Two narrow tables within the ledger's folder hold its retry keys and its subscriptions' balances. Their files are sorted
+by key, so a small batch reads one page for each of its own. They follow the ledger lazily: the few appends that they
+have not seen yet are read directly, so the answers are always exact. Only `catch_up` writes to them.
 """
 
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from subledger.functions.dates import utc_date
 from subledger.functions.transactions import ACCOUNT
+from subledger.jobs.ledger_store import Ledger
 from subledger.operators.dedupe import narrowed_to
-from subledger.operators.ledger.history import balances
+from subledger.operators.ledger.history import BALANCE, balances
 from subledger.operators.ledger.retries import recorded_keys, with_retry_key
-from subledger.sources.schemas import LONG, record
+from subledger.session import side_by_side
+from subledger.sources.schemas import INT, LONG, TEXT, record
 from subledger.storage.followers import unseen_changes
+from subledger.storage.lookups import SortedBy, probed, with_keys
 from subledger.storage.table import Table
 
 # An index catches up once it is this many appends behind.
 MAX_UNSEEN_APPENDS = 8
 
-_SHARDS = 64
+_SUBSCRIPTION = "original_transaction_id"
 _WEEK_MS = 7 * 86_400_000
+_WEEKS = 256
 
-# A batch's purchases lie in the last week or two, and so in few shards however many they are.
-_KEY_SHARD = f"""if(
-    key_kind = 'purchase',
-    pmod(key_number DIV {_WEEK_MS}, {4 * _SHARDS}),
-    -1 - pmod(xxhash64(key_id, key_number), {_SHARDS})
-)"""
-_BALANCE_SHARD = f"pmod(xxhash64(original_transaction_id), {_SHARDS})"
+# A key is stored as one text, so that finding it takes two reads and not five. A batch's purchases lie in the last week
+# or two, and so even a batch that is too large to probe scans few shards.
+_PACKED_KEY = (
+    "concat_ws(char(31), key_kind, transaction_type, key_number, key_id) AS retry_key",
+    "xxhash64(retry_key) AS key_hash",
+    f"if(key_kind = 'purchase', pmod(key_number DIV {_WEEK_MS}, {_WEEKS}), -1) AS shard",
+)
+_UNPACKED_KEY = (
+    "parts[0] AS key_kind", "parts[1] AS transaction_type", "BIGINT(parts[2]) AS key_number", "parts[3] AS key_id"
+)
 
 
-def keys_near(rows: DataFrame, ledger: Table) -> DataFrame:
-    """A part of the ledger's retry keys that has all those of `rows`."""
-    indexed, unseen = _look_up(ledger, "retry_keys", recorded_keys, _KEY_SHARD, with_retry_key(rows))
-    return recorded_keys(unseen) if indexed is None else recorded_keys(unseen).unionByName(indexed)
+class _Index(NamedTuple):
+    name: str
+    schema: StructType
+    derive: Callable[[DataFrame], DataFrame]
+    layout: SortedBy
+    partition_by: tuple[str, ...] = ()
 
+    def table(self, ledger: Ledger) -> Table:
+        path = f"{ledger.path}/{self.name}"
+        return Table(ledger.spark, path, self.schema, partition_by=self.partition_by, layout=self.layout)
 
-def opening_balances(rows: DataFrame, ledger: Table, row_count: int) -> DataFrame:
-    """Balances that add up to all that the ledger holds for the subscriptions of `rows`."""
-    indexed, unseen = _look_up(ledger, "balances", balances, _BALANCE_SHARD, rows)
-    recent = balances(narrowed_to(unseen, rows, ACCOUNT, row_count))
-    return recent if indexed is None else recent.unionByName(narrowed_to(indexed, rows, ACCOUNT, row_count))
+
+def _packed_keys(rows: DataFrame) -> DataFrame:
+    return recorded_keys(rows).selectExpr(*_PACKED_KEY).distinct()
+
+
+def _dated_balances(rows: DataFrame) -> DataFrame:
+    day = F.unix_date(utc_date("received_at"))
+    return balances(rows, F.min(day).alias("first_day"), F.max(day).alias("last_day"))
 
 
-def _look_up(
-    ledger: Table, name: str, derive: Callable[[DataFrame], DataFrame], shard: str, batch: DataFrame
-) -> tuple[DataFrame | None, DataFrame]:
-    """An index's rows in the shards of `batch`, and the ledger rows that it does not cover.
+_KEYS = _Index(
+    "key_index", record(key_hash=LONG, retry_key=TEXT, shard=LONG), _packed_keys, SortedBy("key_hash"), ("shard",)
+)
+_BALANCES = _Index(
+    "balance_index", record(BALANCE, first_day=INT, last_day=INT), _dated_balances, SortedBy(_SUBSCRIPTION)
+)
+
+
+def catch_up(ledger: Ledger, *, fully: bool = False) -> None:
+    """Bring the indexes up to date if they are far behind, or with `fully` in any case. Only the ledger's writer may.
 
     A ledger that nothing has been appended to may never get a second increment, and is not worth an index yet.
     """
-    if all(commit.full for commit in ledger.commits()):
-        return None, ledger.read()
-    schema = record(derive(ledger.rows_of()).schema, shard=LONG)
-    index = Table(ledger.spark, f"{ledger.path}/{name}", schema, partition_by=("shard",))
-    unseen, appends, whole, tag = unseen_changes(ledger, index)
-    if whole or appends >= MAX_UNSEEN_APPENDS:
-        write = index.replace if whole else index.append
-        write(derive(unseen).withColumn("shard", F.expr(shard)).hint("rebalance", "shard"), tag)
-        unseen = ledger.rows_of()
-    shards = [number for (number,) in batch.selectExpr(shard).distinct().collect()]
-    return index.read().where(F.col("shard").isin(shards)).drop("shard"), unseen
+    if fully or not all(commit.full for commit in ledger.commits()):
+        behind = 1 if fully else MAX_UNSEEN_APPENDS
+        side_by_side(ledger.spark, *(partial(_follow, ledger, index, behind) for index in (_KEYS, _BALANCES)))
+
+
+def keys_near(rows: DataFrame, ledger: Ledger) -> DataFrame:
+    """A part of the ledger's retry keys that has all those of `rows`, however old."""
+    indexed, unseen = _open(ledger, _KEYS)
+    if indexed is None:
+        return recorded_keys(unseen)
+    wanted = with_retry_key(rows).selectExpr(*_PACKED_KEY)
+    shards = [number for (number,) in wanted.select("shard").distinct().collect()]
+    found = probed(indexed.where(F.col("shard").isin(shards)), "key_hash", wanted)
+    unpacked = found.selectExpr("split(retry_key, char(31), 4) AS parts").selectExpr(*_UNPACKED_KEY)
+    return recorded_keys(unseen).unionByName(unpacked)
+
+
+def opening_balances(rows: DataFrame, ledger: Ledger, row_count: int) -> DataFrame:
+    """Balances that add up to all that the ledger holds for the subscriptions of `rows`."""
+    indexed, unseen = _open(ledger, _BALANCES)
+    recent = balances(narrowed_to(unseen, rows, ACCOUNT, row_count))
+    if indexed is None:
+        return recent
+    found = probed(indexed.select(*BALANCE.names), _SUBSCRIPTION, rows)
+    return recent.unionByName(narrowed_to(found, rows, ACCOUNT, row_count))
+
+
+def subscription_rows(ledger: Ledger, subscription: str) -> DataFrame:
+    """The ledger rows of one subscription. Only the partitions of its lifetime are opened, and only its pages read."""
+    indexed, unseen = _open(ledger, _BALANCES)
+    partitions = ledger.partitions()
+    if indexed is not None:
+        own = with_keys(indexed.unionByName(_dated_balances(unseen)), _SUBSCRIPTION, [subscription])
+        spans = own.select("first_day", "last_day").dropna().collect()
+        partitions = [partition for partition in partitions if any(partition.meets(*span) for span in spans)]
+    return ledger.corrected(with_keys(ledger.rows_in(partitions), _SUBSCRIPTION, [subscription]))
+
+
+def _open(ledger: Ledger, index: _Index) -> tuple[DataFrame | None, DataFrame]:
+    """An index's rows, unless the ledger has been rewritten since, and the ledger rows that it does not cover."""
+    table = index.table(ledger)
+    unseen = unseen_changes(ledger, table)
+    return None if unseen.whole else table.read(), unseen.rows
+
+
+def _follow(ledger: Ledger, index: _Index, min_appends: int) -> None:
+    table = index.table(ledger)
+    unseen = unseen_changes(ledger, table)
+    if unseen.whole or unseen.appends >= min_appends:
+        write = table.replace if unseen.whole else table.append
+        write(index.derive(unseen.rows), unseen.tag)

@@ -1,6 +1,7 @@
 """Loading landed deliveries and raw events into typed tables. Loading the same rows again adds nothing."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,14 @@ from subledger.functions.dates import utc_date
 from subledger.functions.numbers import total
 from subledger.operators.dedupe import not_in
 from subledger.sources.events import parse_app_events, scan_events
+from subledger.sources.inputs import Inputs, invoice_table
 from subledger.sources.schemas import APP_EVENTS, DELIVERIES, LOADED_MONTH, REVENUE_EVENTS, require_schema
+from subledger.storage.files import total_bytes
 from subledger.storage.table import Table
 
+_MIN_BUCKETS = 8
+_BUCKET_BYTES = 128 << 20
+
 
 def load_feed(deliveries: DataFrame, parse: Callable[[DataFrame], DataFrame], path: str) -> Table:
     """Add a payment feed's new deliveries to the table at `path`, typed by that feed's `parse` function.
@@ -37,6 +43,17 @@ def load_app_events(events: DataFrame, table: Table) -> None:
     _append_events(parse_app_events(_unseen(require_schema(events, APP_EVENTS), table)), table)
 
 
+def load_invoices(inputs: Inputs, path: str, buckets: int | None = None) -> Inputs:
+    """Store the invoice export as a new version of the `invoice_table` at `path`, and return inputs that use it.
+
+    By default there is a bucket for every 128 MB of the export.
+    """
+    size = total_bytes(inputs.spark, inputs.location("billing_invoices"))
+    buckets = buckets or max(_MIN_BUCKETS, size // _BUCKET_BYTES)
+    invoice_table(inputs.spark, path).replace(inputs.read_checked("billing_invoices"), buckets)
+    return replace(inputs, locations={**inputs.locations, "billing_invoices": path})
+
+
 def revenue_event_manifest(events: DataFrame) -> DataFrame:
     """Counts and sums of lifecycle events per app, UTC day and name, to check a load against its source."""
     key = ("application_id", "day", "name")

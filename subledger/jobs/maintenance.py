@@ -1,4 +1,4 @@
-"""Occasional work on the ledger: importing history, repairing old rows, rebuilding, and the web cutover."""
+"""Occasional work on the ledger: importing and replaying history, repairing, rebuilding, compacting, the cutover."""
 
 import logging
 from dataclasses import dataclass
@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 from subledger.clock import Instant, to_instant
 from subledger.functions.transactions import IS_WEB_ROW
 from subledger.jobs.ingest import ingest_billing_feed
-from subledger.jobs.ledger_index import keys_near
+from subledger.jobs.ledger_index import catch_up
+from subledger.jobs.ledger_store import Ledger
 from subledger.operators.ledger.backfill import backfill_candidates, backfill_counts
 from subledger.operators.ledger.billing import BillingLookups
 from subledger.operators.ledger.history import merged_ledger
 from subledger.operators.ledger.repair import purge_backfilled_rows, relabel_legacy_rows, repair_counts
-from subledger.operators.ledger.retries import unrecorded
+from subledger.operators.ledger.replay import corrections_of, replay_starts, touched_histories
+from subledger.operators.ledger.retries import recorded_keys, unrecorded
 from subledger.operators.ledger.warehouse import warehouse_transactions
+from subledger.storage.followers import unseen_changes
+from subledger.storage.lookups import probed
 from subledger.storage.scratch import checkpointed, measured
-from subledger.storage.table import Commit, Table
+from subledger.storage.table import Commit
 
 log = logging.getLogger(__name__)
 
@@ -51,10 +55,28 @@ class RepairReport:
     relabel: int
 
 
+@dataclass(frozen=True)
+class ReplayReport:
+    """The subscriptions that a replay went through, the rows that it recomputed, and those among them that changed."""
+
+    subscriptions: int
+    replayed: int
+    corrected: int
+
+
+@dataclass(frozen=True)
+class CompactionReport:
+    """The version that a compaction wrote, the commits that it replaces, and its daily partitions."""
+
+    version: int
+    merged_commits: int
+    days: int
+
+
 def backfill_billing(
     charges: DataFrame,
     lookups: BillingLookups,
-    ledger: Table,
+    ledger: Ledger,
     since: Instant,
     *,
     only_app: str | None = None,
@@ -69,7 +91,7 @@ def backfill_billing(
     counts = backfill_counts(candidates, lookups.invoices, since).where("only_app = ''").drop("only_app")
     report = BackfillReport(**counts.first().asDict())
     if report.to_write and not dry_run:
-        ledger.append(candidates.where("NOT is_stored"), tag)
+        ledger.append(candidates.where("NOT is_stored").hint("rebalance"), tag)
     log.info("%s: %s%s", ledger.path, report, " (dry run)" if dry_run else "")
     return report
 
@@ -77,7 +99,7 @@ def backfill_billing(
 def backfill_store_outage(
     revenue_events: DataFrame,
     rules: DataFrame,
-    ledger: Table,
+    ledger: Ledger,
     *,
     since: Instant | None = None,
     until: Instant | None = None,
@@ -88,7 +110,8 @@ def backfill_store_outage(
     They get the retry keys of their deliveries, so one of those that still arrives is dropped. A dry run only counts.
     """
     candidates, found = measured(warehouse_transactions(revenue_events, rules, since, until), "count(*)")
-    missing, to_write = measured(unrecorded(candidates, keys_near(candidates, ledger), found), "count(*)")
+    held = recorded_keys(ledger.read(), across_feeds=True)
+    missing, to_write = measured(unrecorded(candidates, held, found), "count(*)")
     if to_write and not dry_run:
         ledger.append(missing)
     report = OutageReport(to_write, found - to_write)
@@ -96,7 +119,7 @@ def backfill_store_outage(
     return report
 
 
-def repair_ledger(rules: DataFrame, ledger: Table, *, dry_run: bool = False, tag: str = "") -> RepairReport:
+def repair_ledger(rules: DataFrame, ledger: Ledger, *, dry_run: bool = False, tag: str = "") -> RepairReport:
     """Write a new version of the ledger with legacy web rows relabelled and imported web rows removed.
 
     The version before stays readable. A dry run counts, but writes nothing.
@@ -109,20 +132,52 @@ def repair_ledger(rules: DataFrame, ledger: Table, *, dry_run: bool = False, tag
     return report
 
 
-def rebuild_ledger(store: DataFrame, billing: DataFrame, lookups: BillingLookups, ledger: Table) -> Commit:
+def rebuild_ledger(store: DataFrame, billing: DataFrame, lookups: BillingLookups, ledger: Ledger) -> Commit:
     """Write a new version of the ledger with both feeds merged in and every row's history recomputed.
 
-    Use it after a backfill, whose backdated rows change the lifetime spend of rows written before.
+    After a backfill, `replay_history` gives the same values for far less work.
+    """
+    return ledger.replace(merged_ledger(ledger.read(), store, billing, lookups))
+
+
+def replay_history(ledger: Ledger) -> ReplayReport:
+    """Correct the recovery flags and lifetime totals that backdated imports have put out of date.
+
+    Only the subscriptions that gained imported rows since the last replay are recomputed, from the earliest of those
+    rows on, and only the rows that change are written: to `ledger.corrections()`, in one commit, which also lists them.
+    So a stopped run is simply repeated. After the ledger has been written whole, all its imports are looked at again.
     """
-    # Appends keep the ledger in time order, which lets scans skip most of it. The sort restores that per file.
-    return ledger.replace(merged_ledger(ledger.read(), store, billing, lookups).sortWithinPartitions("received_at"))
+    corrections = ledger.corrections()
+    unseen = unseen_changes(ledger, corrections)
+    starts, subscriptions = measured(replay_starts(unseen.rows), "count(*)")
+    if not subscriptions:
+        return ReplayReport(0, 0, 0)
+    histories = touched_histories(probed(ledger.read(), "original_transaction_id", starts), starts, subscriptions)
+    histories, replayed = measured(histories, "count_if(received_at >= replay_from)")
+    commit = corrections.upsert(corrections_of(histories, replayed), unseen.tag)
+    report = ReplayReport(subscriptions, replayed, corrections.rows_of(commit).count())
+    log.info("%s: %s", ledger.path, report)
+    return report
+
+
+def compact_ledger(ledger: Ledger) -> CompactionReport:
+    """Write the ledger as one new version in daily partitions, and index it. No row is lost, doubled or changed.
+
+    Until that version is finished the old one stays in use, and until it is indexed lookups read the ledger itself.
+    """
+    merged = len(ledger.commits())
+    commit = ledger.compact()
+    catch_up(ledger, fully=True)
+    report = CompactionReport(commit.version, merged, len(ledger.partitions()))
+    log.info("%s: %s", ledger.path, report)
+    return report
 
 
 def cut_over_web_billing(
     deliveries: DataFrame,
     charges: DataFrame,
     lookups: BillingLookups,
-    ledger: Table,
+    ledger: Ledger,
     since: Instant,
     only_app: str | None = None,
 ) -> list[str]:

@@ -1,15 +1,15 @@
 """Reading the ledger: the newest money movements, pages of older ones, and daily totals."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subledger.clock import DEFAULT_ZONE
-from subledger.functions.dates import local_date
+from subledger.functions.dates import local_date, utc_date
 from subledger.functions.numbers import cents, count_where, total
-from subledger.functions.transactions import IS_PAYMENT, IS_PRODUCTION_MOVEMENT, IS_REFUND, signed
+from subledger.functions.transactions import HAS_ACCOUNT, IS_PAYMENT, IS_PRODUCTION_MOVEMENT, IS_REFUND, signed
 from subledger.operators.windows import SplitWindow, min_of, sum_of
 
 PAGE_SIZE = 60
@@ -43,6 +43,11 @@ class Cursor(NamedTuple):
     received_at: datetime
     ingest_id: int
 
+    @property
+    def day(self) -> date:
+        """The UTC date of its receipt."""
+        return self.received_at.astimezone(UTC).date()
+
 
 def newest_first() -> list[Column]:
     """The order of the feed."""
@@ -55,20 +60,34 @@ def newest(rows: DataFrame, size: int) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*newest_first())).alias("position"), "*")
 
 
+def movements_after(ledger: DataFrame, after: Cursor | None) -> DataFrame:
+    """The production payments and refunds that follow a cursor in the feed; without one, all of them."""
+    rows, time = ledger.where(IS_PRODUCTION_MOVEMENT), F.col("received_at")
+    if after is None:
+        return rows
+    rows = rows.where(time <= after.received_at)
+    return rows.where((time < after.received_at) | (F.col("ingest_id") < after.ingest_id))
+
+
+def page_of(movements: DataFrame, size: int) -> DataFrame:
+    """The newest of some movements, as a page of the feed."""
+    return newest(movements.selectExpr(*ACTIVITY_COLUMNS), size)
+
+
 def activity_page(ledger: DataFrame, after: Cursor | None = None, size: int = PAGE_SIZE) -> DataFrame:
     """One page of production payments and refunds: the newest ones, or those that follow a cursor.
 
-    If the day before the cursor fills the page, the older part of the ledger is not read.
+    If the day before the cursor fills the page, the older part of the ledger is not read. Otherwise the time at which
+    the page ends is found first, so that the wide columns are read only from the files that reach it.
     """
-    rows = ledger.where(IS_PRODUCTION_MOVEMENT)
+    rows, time = movements_after(ledger, after), F.col("received_at")
     if after is not None:
-        time = F.col("received_at")
-        rows = rows.where(time <= after.received_at)
-        rows = rows.where((time < after.received_at) | (F.col("ingest_id") < after.ingest_id))
         last_day = rows.where(time >= after.received_at - timedelta(days=1))
         if last_day.limit(size).count() == size:
-            rows = last_day
-    return newest(rows.selectExpr(*ACTIVITY_COLUMNS), size)
+            return page_of(last_day, size)
+    times = rows.select(time).orderBy(time.desc()).limit(size).select(F.unix_micros(time)).collect()
+    oldest = times[-1][0] if times else None
+    return page_of(rows if oldest is None else rows.where(f"received_at >= timestamp_micros({oldest})"), size)
 
 
 def activity_pages(ledger: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
@@ -107,3 +126,21 @@ def daily_revenue(ledger: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
             cents(total(signed("proceeds"))).alias("net_proceeds"),
         )
     )
+
+
+def ledger_manifest(ledger: DataFrame) -> DataFrame:
+    """Per UTC day of receipt: rows, amounts and retry keys, to account for every row after the ledger is rewritten.
+
+    `newer_movements` tells how deep in the activity feed the day begins.
+    """
+    store_key = "original_transaction_id, transaction_type, purchased_at_ms"
+    days = ledger.groupBy(utc_date("received_at").alias("day")).agg(
+        F.count("*").alias("row_count"),
+        total("price").alias("price"),
+        F.max("received_at").alias("last_received_at"),
+        count_where(IS_PRODUCTION_MOVEMENT).alias("movements"),
+        F.count_distinct("dedupe_key", "transaction_type").alias("billing_keys"),
+        F.expr(f"count(DISTINCT {store_key}) FILTER (WHERE {HAS_ACCOUNT}) AS store_keys"),
+    )
+    newer = "sum(movements) OVER (ORDER BY day DESC) - movements AS newer_movements"
+    return days.selectExpr("* EXCEPT (billing_keys, store_keys)", newer, "billing_keys", "store_keys")

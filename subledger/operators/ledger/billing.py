@@ -19,6 +19,7 @@ from subledger.operators.labels import with_rule_match
 from subledger.operators.ledger.schema import AMOUNTS, TRANSACTION
 from subledger.sources.inputs import Inputs
 from subledger.sources.schemas import MONEY_TOTAL
+from subledger.storage.lookups import is_sorted, probed
 from subledger.storage.scratch import measured
 
 _FIRST_LINE = "get(lines.data, 0)"
@@ -130,6 +131,8 @@ def follow_invoices(classified: DataFrame, invoices: DataFrame, user_keys: Seque
 
     An invoice is copied once for each salt that its charges have, so that one with very many is joined in many tasks.
     Rows without an invoice are spread in the same way.
+
+    The invoices of an `invoice_table` are never shuffled, and few charges open only their own buckets and pages.
     """
     salted = classified.withColumn("salt", F.pmod(F.xxhash64("ingest_id"), F.lit(_INVOICE_SALTS)))
     salted, charges = measured(salted, "count(invoice)")
@@ -143,6 +146,8 @@ def follow_invoices(classified: DataFrame, invoices: DataFrame, user_keys: Seque
         f"{_stated_in('subscription_details.metadata', APP_KEYS)} AS invoice_stated_app",
         f"{_stated_in('subscription_details.metadata', user_keys)} AS invoice_stated_user",
     )
+    if is_sorted(invoices, "id"):
+        listed = probed(listed, "invoice_id", wanted)
     copies = wanted.distinct().join(narrowed_to(listed, wanted, ["invoice_id"], charges), "invoice_id")
     subscription = first_filled("invoice_subscription", "original_transaction_id", default="")
     return (

@@ -1,21 +1,33 @@
 """What a subscription's earlier ledger rows say about a new one: recoveries and lifetime spend."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.functions.transactions import ACCOUNT, HAS_ACCOUNT, IS_PAYMENT, IS_SUBSCRIPTION_PAYMENT, signed
 from subledger.operators.ledger.billing import BillingLookups, billing_movements, billing_transactions
 from subledger.operators.ledger.retries import new_transactions
-from subledger.operators.ledger.schema import RECEIPT_ORDER
+from subledger.operators.ledger.schema import IS_IMPORT
 from subledger.operators.ledger.store import store_transactions
 from subledger.operators.windows import Fold, SplitWindow, max_of, sum_of
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
+from subledger.sources.schemas import FLAG, LONG, MONEY_TOTAL, TEXT, TIME, record
 from subledger.storage.scratch import checkpointed
 
 # A billing issue stays open until a subscription payment is received at or after it.
 HAS_OPEN_ISSUE = "coalesce(last_issue_at > last_payment_at, last_issue_at IS NOT NULL)"
 IS_RECOVERY = f"transaction_type = 'renewal' AND dedupe_key IS NULL AND {HAS_OPEN_ISSUE}"
 
+BALANCE = record(
+    original_transaction_id=TEXT,
+    is_sandbox=FLAG,
+    last_payment_at=TIME,
+    last_issue_at=TIME,
+    payments=LONG,
+    spend=MONEY_TOTAL,
+)
+
+_HISTORY_ORDER = ("received_at", "is_import", "ingest_id", "origin")
+
 
 def balance_folds() -> dict[str, Fold]:
     """A subscription's balance: the four values that sum up any stretch of its history."""
@@ -27,20 +39,20 @@ def balance_folds() -> dict[str, Fold]:
     }
 
 
-def balances(ledger: DataFrame) -> DataFrame:
-    """The balance of each subscription over all its ledger rows."""
+def balances(ledger: DataFrame, *more: Column) -> DataFrame:
+    """The balance of each subscription over all its ledger rows, and any `more` aggregates of them."""
     return (
         ledger.where(HAS_ACCOUNT)
         .groupBy(*ACCOUNT)
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in balance_folds().items()))
+        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in balance_folds().items()), *more)
     )
 
 
 def with_prior_balance(rows: DataFrame, opening: DataFrame | None, row_count: int | None = None) -> DataFrame:
     """Add the balance just before each row: `opening` plus the rows that were received earlier."""
-    folds = balance_folds()
+    rows, folds = rows.withColumn("is_import", F.expr(IS_IMPORT)), balance_folds()
     steps = rows.withColumn("step", F.struct(*(fold.value.alias(name) for name, fold in folds.items())))
-    in_order = SplitWindow.fit(rows, ACCOUNT, RECEIPT_ORDER, row_count)
+    in_order = SplitWindow.fit(rows, ACCOUNT, _HISTORY_ORDER, row_count)
     if opening is not None:
         # An opening balance has no receipt time and so sorts first. A join would be skewed by large keys.
         first_steps = opening.select(*ACCOUNT, F.struct(*folds).alias("step"))
@@ -48,7 +60,7 @@ def with_prior_balance(rows: DataFrame, opening: DataFrame | None, row_count: in
             first_steps = checkpointed(first_steps)
         steps = steps.unionByName(first_steps, allowMissingColumns=True)
     running = in_order.apply(steps, earlier={name: fold._replace(value=f"step.{name}") for name, fold in folds.items()})
-    return running.where("received_at IS NOT NULL").drop("step")
+    return running.where("received_at IS NOT NULL").drop("step", "is_import")
 
 
 def with_history(rows: DataFrame, opening: DataFrame | None = None, row_count: int | None = None) -> DataFrame:

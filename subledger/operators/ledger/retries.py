@@ -27,12 +27,13 @@ def with_retry_key(rows: DataFrame) -> DataFrame:
     return keyed.selectExpr("* EXCEPT (key)", *_KEY_COLUMNS)
 
 
-def recorded_keys(ledger: DataFrame) -> DataFrame:
+def recorded_keys(ledger: DataFrame, *, across_feeds: bool = False) -> DataFrame:
     """Every retry key that the ledger's rows answer to.
 
-    A row of the live billing feed never blocks a store row, so it does not matter which feed is read first.
+    A row of the live billing feed never blocks a store row, so it does not matter which feed is read first. With
+    `across_feeds` it does, as an import needs it.
     """
-    keys = f"array({_BY_OBJECT}, if(origin = 'billing', NULL, {_BY_PURCHASE}))"
+    keys = f"array({_BY_OBJECT}, if(origin = 'billing' AND NOT {across_feeds}, NULL, {_BY_PURCHASE}))"
     return (
         ledger.selectExpr("transaction_type", f"explode({keys}) AS key")
         .where("key IS NOT NULL")

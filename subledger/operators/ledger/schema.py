@@ -21,6 +21,9 @@ LEDGER = record(
 
 RECEIPT_ORDER = ("received_at", "ingest_id", "origin")
 
+# An imported row is backdated. It counts as received after the other rows of its instant.
+IS_IMPORT = "origin IN ('backfill', 'warehouse')"
+
 
 def stored_transactions(stored_ledger: DataFrame) -> DataFrame:
     """Mark the rows of a ledger that was taken over from before."""

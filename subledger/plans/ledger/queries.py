@@ -1,20 +1,25 @@
 """From the steps that classify one delivery to whole runs against a ledger that starts as `stored_ledger`."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subledger.clock import Clock
 from subledger.jobs import ingest, maintenance
+from subledger.jobs.ledger_store import Ledger, ledger_page, ledger_table
+from subledger.jobs.loads import load_invoices
 from subledger.operators.ledger import activity, backfill, billing, repair, store
 from subledger.operators.ledger.billing import BillingLookups
 from subledger.operators.ledger.history import merged_ledger
-from subledger.operators.ledger.schema import stored_transactions
+from subledger.operators.ledger.schema import IS_IMPORT, stored_transactions
 from subledger.plans.catalog import query
 from subledger.sources import billing_exports
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.sources.inputs import Inputs
 from subledger.sources.schemas import STORED_LEDGER
 from subledger.storage.scratch import scratch_folder
-from subledger.storage.table import Table
 
 _ROW = [name for name in STORED_LEDGER.names if name not in ("ingest_id", "dedupe_key", "backfilled")]
 _HISTORY = ("recovered_from_billing", "lifetime_spend", "lifetime_payments")
@@ -153,6 +158,31 @@ def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def ledger_history_replay(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFrame:
+    """The rows of the rebuilt ledger whose recovery flag or lifetime totals change once both backfills have run."""
+    inputs = Inputs(spark, data_dir)
+    ledger, lookups = scratch_ledger(inputs), BillingLookups.read(inputs)
+    maintenance.rebuild_ledger(inputs.read("store_feed"), inputs.read("billing_feed"), lookups, ledger)
+    maintenance.backfill_store_outage(inputs.read("revenue_events"), lookups.rules, ledger, until=clock.as_of)
+    maintenance.backfill_billing(inputs.read("billing_charges"), lookups, ledger, backfill.default_since(clock))
+    maintenance.replay_history(ledger)
+    return ledger.corrections().read().where(f"NOT {IS_IMPORT}")
+
+
+@query
+def ledger_compaction(spark: SparkSession, data_dir: str, *, clock: Clock, cuts: Sequence[int] = (-7, -1)) -> DataFrame:
+    """Each day's rows and keys in the compacted ledger, after the feeds were ingested in runs cut so many days back."""
+    inputs = load_invoices(Inputs(spark, data_dir), scratch_folder(spark, "invoices"))
+    ledger, lookups = scratch_ledger(inputs), BillingLookups.read(inputs)
+    has_landed = [F.lit(False), *(F.col("received_at") < clock.instant(days) for days in sorted(cuts)), F.lit(True)]
+    for before, by_now in pairwise(has_landed):
+        feeds = (inputs.read(feed).where(by_now & ~before) for feed in ("store_feed", "billing_feed"))
+        ingest.ingest_feeds(*feeds, lookups, ledger)
+    maintenance.compact_ledger(ledger)
+    return activity.ledger_manifest(ledger.read())
+
+
 @query
 def web_billing_cutover(spark: SparkSession, data_dir: str, *, clock: Clock, only_app: str | None = None) -> DataFrame:
     """The ledger's web totals after a repair, the live billing feed, and a new import of one app's history."""
@@ -165,9 +195,14 @@ def web_billing_cutover(spark: SparkSession, data_dir: str, *, clock: Clock, onl
 
 
 @query
-def activity_feed(spark: SparkSession, data_dir: str, *, after: activity.Cursor | None = None) -> DataFrame:
+def activity_feed(
+    spark: SparkSession, data_dir: str, *, after: activity.Cursor | None = None, ledger_path: str | None = None
+) -> DataFrame:
     """The newest 60 production payments and refunds, or the 60 that follow a cursor."""
-    return activity.activity_page(Inputs(spark, data_dir).read("stored_ledger"), after)
+    stored = Inputs(spark, data_dir).read("stored_ledger")
+    if ledger_path is None:
+        return activity.activity_page(stored, after)
+    return ledger_page(ledger_table(spark, ledger_path, stored), after)
 
 
 @query
@@ -185,6 +220,6 @@ def daily_revenue(spark: SparkSession, data_dir: str, *, clock: Clock) -> DataFr
     return activity.daily_revenue(rows, clock.zone)
 
 
-def scratch_ledger(inputs: Inputs) -> Table:
+def scratch_ledger(inputs: Inputs) -> Ledger:
     """A ledger in the scratch folder that starts as `stored_ledger`."""
-    return ingest.ledger_table(inputs.spark, scratch_folder(inputs.spark, "ledger"), inputs.read("stored_ledger"))
+    return ledger_table(inputs.spark, scratch_folder(inputs.spark, "ledger"), inputs.read("stored_ledger"))

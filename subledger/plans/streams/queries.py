@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from subledger.jobs.loads import load_invoices
 from subledger.jobs.restated import spend_table
 from subledger.plans.catalog import query
 from subledger.plans.ledger.queries import scratch_ledger
@@ -19,7 +20,7 @@ from subledger.streaming.runner import Progress
 @query
 def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that streaming both payment feeds adds to the ledger."""
-    inputs = Inputs(spark, data_dir)
+    inputs = load_invoices(Inputs(spark, data_dir), scratch_folder(spark, "invoices"))
     table = scratch_ledger(inputs)
     ledger.stream_ledger(inputs, table, _scratch_progress(spark)).awaitTermination()
     ledger.flush_pending(inputs, table)

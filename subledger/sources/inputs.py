@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from subledger.sources.events import event_table
-from subledger.sources.schemas import INPUT_TABLES, LOADED_TABLES, require_schema
+from subledger.sources.schemas import BILLING_INVOICES, INPUT_TABLES, LOADED_TABLES, require_schema
+from subledger.storage.buckets import BucketedTable
 from subledger.storage.files import is_file
 
 _JSON_SUFFIXES = (".json", ".jsonl")
@@ -16,6 +17,11 @@ _JSON_SUFFIXES = (".json", ".jsonl")
 _PAYLOAD_TABLES = ("app_events", "billing_feed", "spend_reports", "store_feed")
 
 
+def invoice_table(spark: SparkSession, path: str) -> BucketedTable:
+    """The loaded form of `billing_invoices`, in which refunds find their invoice by its id."""
+    return BucketedTable(spark, path, BILLING_INVOICES, "id")
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The input tables of a run.
@@ -43,9 +49,11 @@ class Inputs:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """Read a table with its declared schema. In place of raw events, the location may hold loaded ones."""
+        """Read a table with its declared schema. The location of events or invoices may hold loaded ones."""
         if table in LOADED_TABLES and (loaded := event_table(self.spark, self.location(table), table)).commits():
             return loaded.read()
+        if table == "billing_invoices" and (bucketed := invoice_table(self.spark, self.location(table)).read()):
+            return bucketed
         reader = self.spark.read.schema(INPUT_TABLES[table])
         return self._spread(table, reader.load(self.location(table), self._format(table), mode="FAILFAST"))
 

@@ -7,24 +7,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from subledger.functions.numbers import total
 from subledger.functions.transactions import ACCOUNT, HAS_ACCOUNT, IS_PRODUCTION_MOVEMENT
 from subledger.jobs.ingest import ingest_feeds
-from subledger.operators.dedupe import narrowed_to, not_in
+from subledger.jobs.ledger_store import Ledger
+from subledger.operators.dedupe import not_in
 from subledger.operators.ledger.activity import PAGE_SIZE, newest, newest_first
 from subledger.operators.ledger.billing import USER_KEYS, BillingLookups, follow_invoices
 from subledger.operators.ledger.deliveries import IS_TRANSACTION, billing_deliveries, store_deliveries
-from subledger.operators.ledger.history import HAS_OPEN_ISSUE, IS_RECOVERY, balance_folds, with_prior_balance
-from subledger.operators.ledger.retries import RETRY_KEY, new_transactions, with_retry_key
+from subledger.operators.ledger.retries import RETRY_KEY, with_retry_key
 from subledger.operators.ledger.schema import RECEIPT_ORDER
 from subledger.sources.feeds import parse_billing_feed, parse_store_feed
 from subledger.sources.inputs import Inputs
 from subledger.sources.schemas import DELIVERIES, FLAG, INT, LONG, MONEY_TOTAL, TEXT, TIME, record
 from subledger.storage.followers import unseen_changes
-from subledger.storage.scratch import checkpointed, measured
+from subledger.storage.scratch import checkpointed
 from subledger.storage.table import Table
+from subledger.streaming.balances import running_balances
 from subledger.streaming.runner import Progress, maintain
-from subledger.streaming.sightings import first_sightings
+from subledger.streaming.sightings import RecentSightings, first_sightings
 
 _FEEDS = ("store", "billing")
 
@@ -70,14 +70,14 @@ def activity_feed_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, ACTIVITY_FEED)
 
 
-def pending_table(ledger: Table) -> Table:
+def pending_table(ledger: Ledger) -> Table:
     """The deliveries that wait for the other feed to catch up. It lies within the ledger's folder."""
     return Table(ledger.spark, f"{ledger.path}/pending", record(DELIVERIES, feed=TEXT))
 
 
 def stream_ledger(
     inputs: Inputs,
-    ledger: Table,
+    ledger: Ledger,
     progress: Progress,
     max_wait: timedelta | None = None,
     user_keys: Sequence[str] = USER_KEYS,
@@ -112,7 +112,7 @@ def stream_ledger(
     return progress.start(store.unionByName(billing), handle)
 
 
-def flush_pending(inputs: Inputs, ledger: Table, user_keys: Sequence[str] = USER_KEYS) -> None:
+def flush_pending(inputs: Inputs, ledger: Ledger, user_keys: Sequence[str] = USER_KEYS) -> None:
     """Ingest the deliveries that `stream_ledger` has held back. The stream must not be running."""
     pending = pending_table(ledger)
     if not pending.read().isEmpty():
@@ -125,34 +125,37 @@ def stream_first_deliveries(
 ) -> StreamingQuery:
     """Append the transactions of both feeds without their retries. No ledger is consulted.
 
-    Keys are remembered for ever, in Spark's state. With `remember` there is no such state: a batch is compared with
-    the rows passed on since that long before it, and a later retry passes again. A first delivery passes however
+    Keys are remembered in Spark's state: for ever, or with `remember` for at least that long after their last delivery
+    and at most twice as long, by time of receipt. A later retry then passes again. A first delivery passes however
     late it is. `delivery_lag_quantiles` shows how late retries come.
     """
     store = store_deliveries(parse_store_feed(inputs.stream("store_feed")))
     billing = billing_deliveries(parse_billing_feed(inputs.stream("billing_feed")))
-    deliveries = store.unionByName(billing).where(IS_TRANSACTION).drop("valid", "other_feed", "is_sandbox")
+    unused = ("valid", "other_feed", "is_sandbox")
+    feeds = [with_retry_key(feed.where(IS_TRANSACTION).drop(*unused)) for feed in (store, billing)]
 
     def attributed(batch: DataFrame, passed: DataFrame) -> DataFrame:
-        if remember is not None:
-            batch, size, earliest = measured(batch, "count(*)", "min(unix_seconds(received_at))")
-            recent = passed.where(F.col("received_at") >= F.timestamp_seconds(F.lit(earliest or 0)) - remember)
-            batch = new_transactions(batch, recent.withColumnRenamed("feed", "origin"), size)
         return follow_invoices(batch, inputs.read("billing_invoices")).withColumnRenamed("origin", "feed")
 
     if remember is None:
-        deliveries = first_sightings(with_retry_key(deliveries), RETRY_KEY, RECEIPT_ORDER)
-    return maintain(table, deliveries, progress, attributed, Table.append)
+        firsts = first_sightings(DataFrame.unionByName(*feeds), RETRY_KEY, RECEIPT_ORDER)
+        return maintain(table, firsts, progress, attributed, Table.append)
+    recent = RecentSightings(RETRY_KEY, RECEIPT_ORDER, remember)
+    judged = recent.with_verdicts(DataFrame.unionByName(*map(recent.watermarked, feeds)))
+    return maintain(table, judged, progress, attributed, Table.append, lambda batch, _: recent.first_rows(batch))
 
 
 def stream_subscription_state(inputs: Inputs, table: Table, progress: Progress) -> StreamingQuery:
-    """Upsert the lifetime spend and billing trouble of each store subscription that a batch touches."""
+    """Upsert the lifetime spend and billing trouble of each store subscription that a batch touches.
+
+    Seen keys and balances are both in Spark's state. The table is only written to, so a batch costs what it holds.
+    """
     deliveries = (
         store_deliveries(parse_store_feed(inputs.stream("store_feed")))
         .where(f"{IS_TRANSACTION} AND {HAS_ACCOUNT}")
         .drop("valid", "other_feed", "invoice")
     )
-    return maintain(table, first_sightings(with_retry_key(deliveries), RETRY_KEY, RECEIPT_ORDER), progress, _advance)
+    return maintain(table, running_balances(deliveries), progress)
 
 
 def stream_activity_feed(
@@ -165,7 +168,7 @@ def stream_activity_feed(
     return maintain(table, ledger_rows, progress, lambda batch, feed: _refreshed(batch, feed, size), Table.replace)
 
 
-def follow_ledger_activity(ledger: Table, table: Table, progress: Progress, size: int = PAGE_SIZE) -> StreamingQuery:
+def follow_ledger_activity(ledger: Ledger, table: Table, progress: Progress, size: int = PAGE_SIZE) -> StreamingQuery:
     """Keep the feed of `stream_activity_feed` equal to a ledger table, by looking for finished commits at each trigger.
 
     Appended rows are merged into the feed. After a rebuild or a repair, it is made afresh.
@@ -179,7 +182,7 @@ def follow_ledger_activity(ledger: Table, table: Table, progress: Progress, size
     return progress.start(ledger.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), catch_up)
 
 
-def _ingest(deliveries: DataFrame, inputs: Inputs, ledger: Table, user_keys: Sequence[str]) -> None:
+def _ingest(deliveries: DataFrame, inputs: Inputs, ledger: Ledger, user_keys: Sequence[str]) -> None:
     store, billing = (deliveries.where(F.col("feed") == feed).drop("feed") for feed in _FEEDS)
     ingest_feeds(store, billing, BillingLookups.read(inputs, user_keys), ledger)
 
@@ -194,27 +197,3 @@ def _refreshed(ledger_rows: DataFrame, feed: DataFrame, size: int) -> DataFrame:
     per_app = checkpointed(ranked.where(F.col("app_position") <= size).distinct())
     overall = newest(per_app.select("received_at", "ingest_id"), size)
     return per_app.join(F.broadcast(overall), ["received_at", "ingest_id"], "left")
-
-
-def _advance(batch: DataFrame, states: DataFrame) -> DataFrame:
-    """The new state of every subscription in a batch of first deliveries."""
-    batch, size = measured(batch, "count(*)")
-    opening = narrowed_to(states, batch, ACCOUNT, size)
-    folds = balance_folds()
-    steps = with_prior_balance(batch, opening, size).select(
-        *ACCOUNT,
-        F.lit(True).alias("touched"),
-        F.expr(f"BIGINT({IS_RECOVERY}) AS recoveries"),
-        *(fold.value.alias(name) for name, fold in folds.items()),
-    )
-    return (
-        steps.unionByName(opening, allowMissingColumns=True)
-        .groupBy(*ACCOUNT)
-        .agg(
-            F.bool_or("touched").alias("touched"),
-            total("recoveries").alias("recoveries"),
-            *(fold.aggregate(name).alias(name) for name, fold in folds.items()),
-        )
-        .where("touched")
-        .withColumn("in_billing_issue", F.expr(HAS_OPEN_ISSUE))
-    )

@@ -7,10 +7,17 @@ fixes per batch and repeats on a replay.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subledger.operators.dedupe import first_per_key
+from subledger.storage.scratch import checkpointed
+
+_MICROSECOND = timedelta(microseconds=1)
+
 
 def stamped(stream: DataFrame) -> DataFrame:
     """Mark each row with its batch, as `sighting` needs it."""
@@ -33,3 +40,45 @@ def first_sightings(stream: DataFrame, key: Sequence[str], order: Sequence[str])
 def distinct_rows(stream: DataFrame) -> DataFrame:
     """Pass on each distinct row once, however far apart its copies arrive."""
     return stamped(stream).groupBy(*stream.columns).agg(sighting().alias("is_new")).where("is_new").drop("is_new")
+
+
+@dataclass(frozen=True)
+class RecentSightings:
+    """`first_sightings` with keys that Spark forgets, between one and two times `remember` after their last row.
+
+    Spark's state has a row for each key in each of the overlapping windows of twice that length, and a watermark on the
+    first column of `order` expires them. A row is a repeat if the window that ends just after it had its key before.
+    A watermark also drops late rows, so the rows themselves do not go through the state. They are passed along beside
+    its verdicts, and one that the state knows nothing of is new.
+    """
+
+    key: Sequence[str]
+    order: Sequence[str]
+    remember: timedelta
+
+    def watermarked(self, stream: DataFrame) -> DataFrame:
+        """Let a source's keys expire. With several sources, the slowest decides."""
+        return stream.withWatermark(self.order[0], _duration(self.remember))
+
+    def with_verdicts(self, stream: DataFrame) -> DataFrame:
+        """The stream's rows, and one with `known_in` for each window in which an earlier batch had one's key."""
+        windows = stamped(stream).groupBy(*self.key, self._windows()).agg(sighting().alias("is_new"))
+        known = windows.where("NOT is_new").select(*self.key, F.col("span.start").alias("known_in"))
+        return stream.unionByName(known, allowMissingColumns=True)
+
+    def first_rows(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch `with_verdicts` that are no repeats."""
+        batch, place = checkpointed(batch), [*self.key, "known_in"]
+        rows = batch.where("known_in IS NULL").select("*", self._windows()).withColumn("known_in", F.col("span.start"))
+        firsts = first_per_key(rows, place, self.order).where(F.col(self.order[0]) >= self._middle("span"))
+        return firsts.join(batch.where("known_in IS NOT NULL").select(*place), place, "anti").drop("known_in", "span")
+
+    def _windows(self) -> Column:
+        return F.window(self.order[0], _duration(2 * self.remember), _duration(self.remember)).alias("span")
+
+    def _middle(self, window: str) -> Column:
+        return F.timestamp_micros(F.unix_micros(f"{window}.start") + self.remember // _MICROSECOND)
+
+
+def _duration(length: timedelta) -> str:
+    return f"{length // _MICROSECOND} microseconds"

@@ -63,3 +63,22 @@ def test_wrong_arguments_are_refused(run, line):
     with pytest.raises(SystemExit) as stopped:
         run(line)
     assert stopped.value.code == 2
+
+
+def test_a_ledger_is_replayed_compacted_and_searched(spark, run, tmp_path):
+    ledger = f"--ledger {tmp_path}/ledger"
+    run(f"backfill {ledger} --since 2024-06-01")
+    assert run(f"replay {ledger}") == {"subscriptions": 1, "replayed": 1, "corrected": 0}
+    assert run(f"compact {ledger}") == {"version": 2, "merged_commits": 1, "days": 2}
+    run(f"subscription s1 {ledger} --out {tmp_path}/rows")
+    assert values(spark.read.parquet(f"{tmp_path}/rows"), "price") == [1]
+
+
+def test_stored_spend_cohorts_and_purchases(spark, run, tmp_path):
+    assert run(f"remap-spend --spend {tmp_path}/spend --out {tmp_path}/moved")["rows_written"] == 1
+    run(f"merge-cohorts --spend {tmp_path}/spend --state {tmp_path}/state --out {tmp_path}/changes")
+    roas = spark.read.parquet(f"{tmp_path}/changes").where("report = 'roas'")
+    assert values(roas, "slice", "change", "new_usd") == [("US", "added", 5), ("all", "added", 5)]
+
+    assert run(f"merge-purchases --table {tmp_path}/purchases") == {"added": 0}
+    assert run(f"user nobody --table {tmp_path}/purchases --out {tmp_path}/history")["total"] == 0

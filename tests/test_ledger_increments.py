@@ -1,12 +1,20 @@
 """What an increment reads of a large ledger, and imports that meet later deliveries."""
 
+import re
+from dataclasses import replace
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from subledger.jobs import ledger_index
-from subledger.jobs.ingest import ingest_billing_feed, ingest_store_feed, ledger_table
+from subledger.jobs.ingest import ingest_billing_feed, ingest_store_feed
+from subledger.jobs.ledger_store import ledger_table
+from subledger.jobs.loads import load_invoices
 from subledger.jobs.maintenance import OutageReport, backfill_store_outage, cut_over_web_billing
-from subledger.operators.ledger.billing import BillingLookups
+from subledger.operators.ledger.billing import BillingLookups, classify_billing_events, follow_invoices
 from subledger.operators.ledger.schema import stored_transactions
+from subledger.sources.billing_exports import charge_events
+from subledger.storage.files import total_bytes
 from tests.builders import at, billing_delivery, charge, event, invoice, ledger_row, store_delivery, trial
 from tests.comparing import values
 
@@ -18,12 +26,13 @@ def test_a_small_batch_opens_few_index_files_and_none_of_the_old_ledger(spark, g
     old = ledger.append(stored_transactions(given(stored_ledger=history).read("stored_ledger")))
 
     batch = ledger.read().where(F.col("received_at") == at(-201)).checkpoint()
-    assert ledger_index.keys_near(batch, ledger).count() == 7
+    ledger_index.catch_up(ledger)
+    assert ledger_index.keys_near(batch, ledger).count() == 1
     assert values(ledger_index.opening_balances(batch, ledger, 1), "payments") == [2]
-    assert len(list(tmp_path.glob("retry_keys/*/shard=*/*.parquet"))) > 40
+    assert len(list(tmp_path.glob("key_index/*/shard=*/*.parquet"))) > 40
 
     # The old rows are made unreadable for the test: from here on only the index can answer for them.
-    for file in tmp_path.glob(f"{old.path.rpartition('/')[2]}/*.parquet"):
+    for file in tmp_path.glob(f"{old.path.rpartition('/')[2]}/*/*.parquet"):
         file.write_bytes(b"unreadable")
     for day in (-3, -2, -1):
         retries = [store_delivery("renewal", day, 1, purchasedAt=int(at(n).timestamp() * 1000)) for n in (-201, -3)]
@@ -65,3 +74,66 @@ def test_a_second_cutover_after_a_compaction_changes_nothing(spark, given, tmp_p
     compacted = ledger.compact()
     cut_over_web_billing(*tables, at(-9), only_app="another app")
     assert (ledger.commits(), values(ledger.read(), "price")) == ([compacted], [1])
+
+
+def test_a_dry_run_leaves_the_ledgers_folder_as_it_is(spark, given, tmp_path):
+    inputs = given(revenue_events=[event("renewal", -5, 2)], store_feed=[store_delivery("renewal", -9, 1)])
+    ledger, rules = ledger_table(spark, str(tmp_path)), inputs.read("label_rules")
+    ingest_store_feed(inputs.read("store_feed"), rules, ledger)
+    before = sorted(tmp_path.rglob("*"))
+    assert backfill_store_outage(inputs.read("revenue_events"), rules, ledger, dry_run=True).to_write == 1
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_a_thousand_keys_read_under_a_tenth_of_a_large_index_and_an_old_retry_goes(spark, given, tmp_path, bytes_read):
+    def invoices(numbers: range):
+        return spark.range(numbers.start, numbers.stop, numbers.step).selectExpr(
+            "id AS ingest_id",
+            "'billing' AS origin",
+            "'renewal' AS transaction_type",
+            "'in_' || md5(STRING(id)) AS dedupe_key",
+            "'sub_' || id DIV 100 AS original_transaction_id",
+            "false AS is_sandbox",
+            "1 AS price",
+            "id AS purchased_at_ms",
+            "TIMESTAMP '2023-09-15 00:00:00Z' AS received_at",
+        )
+
+    ledger = ledger_table(spark, str(tmp_path))
+    ledger.append(invoices(range(3_000_000)))
+    ledger_index.catch_up(ledger)
+    batch = invoices(range(0, 6_000_000, 6_000))
+    assert ledger_index.keys_near(batch, ledger).count() == 500
+    read = bytes_read(lambda: ledger_index.keys_near(batch, ledger).collect())
+    assert read < total_bytes(spark, f"{tmp_path}/key_index") / 10
+
+    billed = [invoice(key, 100, subscription="sub_0") for key in (batch.first().dedupe_key, "in_new")]
+    inputs = given(billing_feed=[billing_delivery("invoice.paid", it) for it in billed])
+    assert ingest_billing_feed(inputs.read("billing_feed"), BillingLookups.read(inputs), ledger).added == 1
+    assert values(ledger.rows_of(ledger.commits()[-1]), "dedupe_key", "lifetime_payments") == [("in_new", 101)]
+
+
+def test_refunds_find_bucketed_invoices_without_shuffling_them(spark, given, tmp_path, capsys):
+    def followed(n_charges: int):
+        charges = inputs.read("billing_charges").where(F.col("amount") <= n_charges)
+        joined = follow_invoices(classify_billing_events(charge_events(charges)), inputs.read("billing_invoices"))
+        joined.explain("formatted")
+        assert set(values(joined, "original_transaction_id")) == {f"sub_{n}" for n in range(n_charges)}
+        return capsys.readouterr().out
+
+    raw = given(
+        billing_invoices=[invoice(f"in_{n}", 1, subscription=f"sub_{n}") for n in range(3000)],
+        billing_charges=[charge(f"ch_{n}", n + 1, invoice=f"in_{n}") for n in range(3000)],
+    )
+    loaded = load_invoices(raw, str(tmp_path), buckets=16)
+    load_invoices(given(), str(tmp_path))
+    Path(max(tmp_path.glob("bucketed-*")), "_SUCCESS").unlink()
+    for known in spark.catalog.listTables():
+        spark.sql(f"DROP TABLE {known.name}")
+    inputs = replace(loaded, spark=spark.newSession())
+    inputs.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    assert re.search(r"SelectedBucketsCount: [123] out of 16", followed(3))
+    plan = followed(3000)
+    invoice_side = plan.partition("Scan parquet spark_catalog")[0].rpartition("Sort (")[2]
+    assert "SelectedBucketsCount: 16 out of 16" in plan and "Exchange" not in invoice_side

@@ -2,7 +2,8 @@
 
 import pytest
 
-from subledger.jobs.ingest import IngestReport, ingest_billing_feed, ingest_store_feed, ledger_table, unreadable_table
+from subledger.jobs.ingest import IngestReport, ingest_billing_feed, ingest_store_feed, unreadable_table
+from subledger.jobs.ledger_store import ledger_table
 from subledger.operators import dedupe
 from subledger.operators.ledger.billing import BillingLookups
 from subledger.plans.ledger import queries

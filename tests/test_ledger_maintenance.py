@@ -3,7 +3,7 @@
 import pytest
 
 from subledger.jobs import maintenance
-from subledger.jobs.ingest import ledger_table
+from subledger.jobs.ledger_store import ledger_table
 from subledger.jobs.maintenance import BackfillReport, RepairReport
 from subledger.operators.ledger.activity import Cursor, activity_page, activity_pages
 from subledger.operators.ledger.billing import BillingLookups

@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from subledger.jobs.ingest import ledger_table, unreadable_table
+from subledger.jobs.ingest import unreadable_table
+from subledger.jobs.ledger_store import ledger_table
 from subledger.jobs.maintenance import rebuild_ledger, repair_ledger
 from subledger.jobs.restated import spend_table
 from subledger.operators.ledger.billing import BillingLookups
@@ -155,7 +156,7 @@ def test_keys_are_forgotten_after_the_time_limit(spark, tmp_path):
     table = ledger.first_delivery_table(spark, files.out)
     last_run = files.run(partial(ledger.stream_first_deliveries, files.inputs, table, remember=timedelta(days=2)))
     assert values(table.read().where("feed = 'store'"), "received_at") == [at(-31), at(-3)]
-    assert not last_run.lastProgress["stateOperators"]
+    assert last_run.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
 
     very_late = [store_delivery("renewal", -200), store_delivery("renewal", -201, originalTransactionId="")]
     write_table(tmp_path / "store_feed" / "late.parquet", "store_feed", very_late)
@@ -163,6 +164,31 @@ def test_keys_are_forgotten_after_the_time_limit(spark, tmp_path):
     assert values(table.read().where("feed = 'store'"), "received_at") == [at(-201), at(-200), at(-31), at(-3)]
 
 
+def test_the_state_of_a_time_limit_levels_off_and_cuts_change_nothing(spark, tmp_path):
+    def day_of(number: int) -> dict[str, list[dict]]:
+        sales = [store_delivery("renewal", number + 0.1, purchasedAt=bought + 100) for bought in (number, number - 1)]
+        sales += [store_delivery("renewal", number + 0.2, purchasedAt=1)] * (number in (0, 7))
+        paid = billing_delivery("invoice.paid", invoice(f"in_{number}", 100), number)
+        return {"store_feed": sales, "billing_feed": [paid]}
+
+    files, passed = Landing(spark, tmp_path, {}, *FEEDS), []
+    for number in range(8):
+        for feed, rows in day_of(number).items():
+            write_table(tmp_path / feed / f"{number}.parquet", feed, rows)
+            os.utime(tmp_path / feed / f"{number}.parquet", (number + 1, number + 1))
+    for files_per_batch in (None, 1):
+        table = ledger.first_delivery_table(spark, f"{files.out}-{files_per_batch}")
+        inputs, progress = replace(files.inputs, files_per_batch=files_per_batch), Progress(f"{table.path}-at", None, 2)
+        query = ledger.stream_first_deliveries(inputs, table, progress, remember=timedelta(days=1))
+        query.awaitTermination()
+        passed.append(values(table.read(), "feed", "ingest_id"))
+
+    # Nine purchases and eight invoices pass once, and the purchase that is retried after a week passes twice.
+    assert passed[0] == passed[1] and len(passed[0]) == 9 + 8 + 2
+    sizes = [batch["stateOperators"][0]["numRowsTotal"] for batch in query.recentProgress]
+    assert sizes[0] < sizes[5] == sizes[6]
+
+
 def test_a_delivery_waits_for_the_other_feed_but_not_for_ever(spark, tmp_path):
     files = Landing(spark, tmp_path, {}, *FEEDS)
     web = billing_delivery("invoice.paid", invoice("in_1", 1000, subscription="s1"), -8)
