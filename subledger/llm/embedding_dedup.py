@@ -5,7 +5,7 @@ Tellez et al., "Succinct Nearest Neighbor Search" (2013).
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import acos, cos, isqrt, pi, sqrt
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from subledger.llm.support.arrays import codes_of, offsets_of, owners, positions, to_binary, to_bytes, to_lists
 from subledger.llm.support.links import LINK_SUMMARY, clique_links, label_groups, summarise_links
 from subledger.llm.support.slices import annotate, map_groups
-from subledger.llm.support.staging import staged, staged_with
+from subledger.llm.support.staging import lookup_side, staged, staged_with
 from subledger.llm.support.tiles import core_and_rim, tiled
 from subledger.operators.dedupe import narrowed_to
 
@@ -40,6 +40,7 @@ class PivotIndex:
     `listed` of them. Two vectors in one list are candidates if their signatures share `min_shared` pivots.
 
     The pivots are a sample of 2 √n of the n distinct vectors, with no more than `max_pivot_values` numbers in all.
+    Vectors whose lengths lie between the same two powers of two share their pivots, and others have no say in them.
     Lists of more than `tile_vectors` are compared in tiles, which changes no result.
     """
 
@@ -63,7 +64,7 @@ def embedding_near_duplicates(
 
     A vector links with nothing if it or its label is null, if it is zero or empty, or if it holds a null or non-finite
     number. Vectors of different lengths do not link. Rows without an id are left out, and of rows that share an id
-    the greatest by label and vector is taken.
+    the greatest by label and vector is taken. An empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -77,7 +78,7 @@ def embedding_near_duplicates(
         .withColumn("content", F.expr("if(comparable, xxhash64(label, embedding), vec_id)"))
         .withColumn("proof", F.expr("if(comparable, xxhash64(1, embedding, label), 0)"))
     )
-    classes, n_classes, width = staged_with(
+    classes, n_classes, narrowest, widest = staged_with(
         rows.where("comparable")
         .groupBy("content", "proof")
         .agg(
@@ -87,13 +88,15 @@ def embedding_near_duplicates(
             F.first("embedding").alias("embedding"),
         ),
         "count(*)",
+        "min(size(embedding))",
         "max(size(embedding))",
     )
-    pivots = vectors.sparkSession.sparkContext.broadcast(_pivots(classes, n_classes or 0, width or 1, threshold, index))
-    sign = partial(_signatures, pivots, index.signature, threshold)
-    schema = "signature array<int>, core int, code binary, blur float"
-    signed = annotate(classes.drop("content", "proof"), sign, schema, embedding=F.col("embedding"))
-    signed = staged(signed.withColumn("length", F.size("embedding")))
+    groups = [(classes, n_classes or 0, widest or 1)]
+    if narrowest != widest:
+        octave = F.length(F.bin(F.size("embedding")))
+        sizes = classes.groupBy(octave).agg(F.count("*"), F.max(F.size("embedding"))).collect()
+        groups = [(classes.where(octave == number), count, width) for number, count, width in sizes]
+    signed = staged(reduce(DataFrame.union, (_signed(*group, threshold, index) for group in groups)))
     links = _search_lists(signed, threshold, index).union(
         clique_links(signed.where("core >= 0"), ["label", "length", "core"])
     )
@@ -101,6 +104,14 @@ def embedding_near_duplicates(
     return label_groups(members, links, "vec_id").select("vec_id", "n_links", "component_id", "kept")
 
 
+def _signed(classes: DataFrame, n_classes: int, width: int, threshold: float, index: PivotIndex) -> DataFrame:
+    pivots = classes.sparkSession.sparkContext.broadcast(_pivots(classes, n_classes, width, threshold, index))
+    sign = partial(_signatures, pivots, index.signature, threshold)
+    schema = "signature array<int>, core int, code binary, blur float"
+    signed = annotate(classes.drop("content", "proof"), sign, schema, embedding=F.col("embedding"))
+    return signed.withColumn("length", F.size("embedding"))
+
+
 def _search_lists(signed: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """Send the codes to all their lists, and the vectors themselves only to the tiles that are in doubt about them."""
     places, tile = _places(signed, index), [*_LIST, "part", "tile"]
@@ -127,11 +138,17 @@ def _places(signed: DataFrame, index: PivotIndex) -> DataFrame:
         .groupBy(*_LIST)
         .agg(F.max_by("core", F.struct("count", "core")).alias("crowd"))
     )
-    parts = core_and_rim(postings.join(staged(crowds), _LIST, "left"), "core <=> crowd")
-    tiles = tiled(parts.where("asks OR crowd IS NOT NULL"), [*_LIST, "part"], F.lit(1), index.tile_vectors)
+    parts = core_and_rim(postings.join(_per_list(crowds), _LIST, "left"), "core <=> crowd")
+    needed = parts.where("asks OR crowd IS NOT NULL")
+    tiles = tiled(needed, [*_LIST, "part"], F.lit(1), index.tile_vectors, _per_list)
     return tiles.select("node", F.struct(*_PLACE).alias("place"))
 
 
+def _per_list(figures: DataFrame) -> DataFrame:
+    """Figures for postings to look up. While these are few, no posting moves before its list has been tiled."""
+    return lookup_side(*staged_with(figures, "sum(128 + octet_length(string(label)))"))
+
+
 def _sent_to(places: DataFrame, signed: DataFrame) -> DataFrame:
     by_node = places.groupBy("node").agg(F.collect_list("place").alias("places"))
     return signed.join(by_node, "node").select(*signed.columns, F.inline("places"))

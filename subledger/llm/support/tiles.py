@@ -1,17 +1,26 @@
 """Cutting the comparisons within groups of any size into tiles that each fit a task."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.llm.support.staging import splittable
 
 
-def tiled(members: DataFrame, keys: list[str], load: Column, capacity: int) -> DataFrame:
+def tiled(
+    members: DataFrame,
+    keys: list[str],
+    load: Column,
+    capacity: int,
+    joinable: Callable[[DataFrame], DataFrame] = splittable,
+) -> DataFrame:
     """Copy each member into the tiles of its group that need it; `keys` and the added `tile` name a tile.
 
     Members have an id, `node`, and two flags: one that `asks` must meet every member that `answers`. The flags are
     rewritten per tile, so that this happens in exactly one. The whole-number `load` of the members on one side of a
-    tile adds up to about `capacity`. A group that fits one tile is not copied.
+    tile adds up to about `capacity`. A group that fits one tile is not copied. `joinable` prepares the groups' sizes
+    for their join with the members.
     """
     grid = members.groupBy(*keys).agg(
         F.ceil(F.sum(F.when(F.col("asks"), load)) / capacity).alias("height"),
@@ -21,7 +30,7 @@ def tiled(members: DataFrame, keys: list[str], load: Column, capacity: int) -> D
     across = f"if(asks, sequence({row} * width, {row} * width + width - 1), array())"
     down = f"if(answers, sequence({column}, height * width - 1, width), array())"
     return (
-        members.join(splittable(grid.dropna(subset=["height", "width"])), keys)
+        members.join(joinable(grid.dropna(subset=["height", "width"])), keys)
         .withColumn("tile", F.expr(f"explode(array_union({across}, {down}))"))
         .withColumn("asks", F.expr(f"asks AND tile div width = {row}"))
         .withColumn("answers", F.expr(f"answers AND tile % width = {column}"))

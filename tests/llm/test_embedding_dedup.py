@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from subledger.llm import embedding_dedup
 from subledger.llm.embedding_dedup import PivotIndex, embedding_near_duplicates
 from subledger.llm.plans.queries import near_duplicate_embeddings
 from tests.llm.brute_force import cosine_links, groups
@@ -72,3 +73,12 @@ def test_odd_rows(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, node string")
     expected = {number: (number, 0) for number in [*range(14), 20, 21, 22]} | dict.fromkeys([-1, 31, 32], (-1, 2))
     assert found(embedding_near_duplicates(vectors)) == expected
+
+
+def test_one_very_long_vector_leaves_the_pivots_of_the_others_alone(spark, monkeypatch):
+    vectors, chosen, choose = list(np.random.default_rng(4).normal(size=(400, 16))), [], embedding_dedup._pivots
+    monkeypatch.setattr(embedding_dedup, "_pivots", lambda *arguments: chosen.append(choose(*arguments)) or chosen[-1])
+    for rows in (vectors, [*vectors, np.ones(500_000)]):
+        assert len(found(embedding_near_duplicates(table(spark, rows, np.zeros(len(rows), int))))) == len(rows)
+    alone, beside = (pivots for pivots in chosen if pivots.shape[1] == 16)
+    assert len(alone) == 40 and np.array_equal(alone, beside)
