@@ -52,7 +52,8 @@ class Inputs:
         """Read a table with its declared schema. The location of events or invoices may hold loaded ones."""
         if table in LOADED_TABLES and (loaded := event_table(self.spark, self.location(table), table)).commits():
             return loaded.read()
-        if table == "billing_invoices" and (bucketed := invoice_table(self.spark, self.location(table)).read()):
+        bucketed = invoice_table(self.spark, self.location(table)).read() if table == "billing_invoices" else None
+        if bucketed is not None:
             return bucketed
         reader = self.spark.read.schema(INPUT_TABLES[table])
         return self._spread(table, reader.load(self.location(table), self._format(table), mode="FAILFAST"))

@@ -1,5 +1,7 @@
 """Looking at paths on any file system that Spark can read. PySpark has no public API for this."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -24,7 +26,10 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob pattern."""
     files, location = _locate(spark, pattern)
-    return sorted(status.getPath().getName() for status in files.globStatus(location) or ())
+    # One text, {path,path}, since asking the JVM for each name costs more than the listing itself.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.globStatus(location))
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(re.findall(r"([^/]+?)(?:,[\w+.-]+:/|}$)", listed)) if paths else []
 
 
 def qualified(spark: SparkSession, path: str) -> str:
