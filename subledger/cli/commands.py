@@ -111,6 +111,8 @@ def merge_cohorts(inputs: Inputs, args: Namespace) -> None:
     store = CohortStore(inputs.spark, args.state, args.clock, geos_of(args.markets))
     spend = read_spend(inputs.spark, inputs.folder, spend_path=args.spend)
     _deliver(store.merge(inputs.read_checked("revenue_events"), spend), args)
+    if args.snapshots:
+        store.publish(inputs.read("apps"), cohort_sync.snapshot_table(inputs.spark, args.snapshots))
 
 
 def merge_purchases(inputs: Inputs, args: Namespace) -> dict[str, int]:

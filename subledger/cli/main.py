@@ -80,12 +80,11 @@ def build_parser() -> ArgumentParser:
     subscription = ledger_command("subscription", commands.subscription)
     for sub in (user, subscription):
         sub.add_argument("id")
-    listings = [
-        ad_command("refresh-ads", commands.refresh_ads, spend="the spend table"),
-        ad_command("remap-spend", commands.remap_spend, spend="the spend table"),
-        ad_command("merge-cohorts", commands.merge_cohorts, spend="the spend table", state="the reports' folder"),
-    ]
-    for sub in (query, user, subscription, *listings):
+    refresh = ad_command("refresh-ads", commands.refresh_ads, spend="the spend table")
+    remap = ad_command("remap-spend", commands.remap_spend, spend="the spend table")
+    cohorts = ad_command("merge-cohorts", commands.merge_cohorts, spend="the spend table", state="the reports' folder")
+    cohorts.add_argument("--snapshots", metavar="PATH", help="also publish the reports to this snapshot store")
+    for sub in (query, user, subscription, refresh, remap, cohorts):
         sub.add_argument("--out", metavar="PATH", help="write the whole result to this new folder")
         sub.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
 
