@@ -15,7 +15,7 @@ from subledger.llm.personal_data import BASE_RECOGNISERS, find_personal_data
 from subledger.llm.pieces import default_model_path, encode
 from subledger.llm.quality import judge_quality
 from subledger.llm.secrets import BASE_KINDS, find_secrets
-from subledger.llm.suffixes import remove_repeats
+from subledger.llm.suffixes import PASSAGE_BYTES, remove_repeats
 from subledger.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -62,13 +62,18 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are cut, and a digest of what is left."""
-    return remove_repeats(read_table(spark, folder, "documents")).selectExpr(
+    """What each document loses when all repeated strings of 400 bytes are cut, and a digest of what is left.
+
+    Beside that are its loss and its text when the shorter repeated passages are cut as well.
+    """
+    return remove_repeats(read_table(spark, folder, "documents"), passage_bytes=PASSAGE_BYTES).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept_bytes) AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "n_passage_bytes",
+        "text_without_passages",
     )
 
 

@@ -1,5 +1,5 @@
 """Removing every long string that occurs twice in a corpus, by sorting suffixes."""
 
-from subledger.llm.suffixes.dedup import remove_repeats, repeated_spans
+from subledger.llm.suffixes.dedup import PASSAGE_BYTES, remove_repeats, repeated_spans
 
-__all__ = ["remove_repeats", "repeated_spans"]
+__all__ = ["PASSAGE_BYTES", "remove_repeats", "repeated_spans"]

@@ -20,6 +20,9 @@ _GRAM_SHARES = (0.25, 0.9, 1.0)
 # Dealing a bucket again multiplies its text, so it is crowded only if it is this many times a task's usual load.
 _CROWDED_LOADS = 8
 
+# Covers a passage of over 50 words that average 3 bytes or more.
+PASSAGE_BYTES = 200
+
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 400, task_bytes: int = 500_000) -> DataFrame:
     """Byte ranges (`doc`, `start`, `end`) that together cover each string of `min_bytes` that occurs twice.
@@ -57,21 +60,35 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, task_bytes: int = 500_
     return reduce(DataFrame.union, found)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, task_bytes: int = 500_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, task_bytes: int = 500_000, passage_bytes: int | None = None
+) -> DataFrame:
     """Cut every byte that lies in a string of `min_bytes` UTF-8 bytes which also starts anywhere else.
 
     All occurrences go, also those that overlap or lie in one document. Strings never cross documents, and are
     judged on the input. Adds `n_bytes`, `removed_spans` (maximal byte ranges, end exclusive) and `kept_bytes`, and
     replaces `text` by what is left, without the remains of characters that a cut went through.
 
+    A passage of 50 words is often shorter than 400 bytes. With `passage_bytes`, the same cut is also made at that
+    length, and given as `n_passage_bytes` and `text_without_passages`.
+
     Every row is a document, whatever its id: repeated rows remove each other. A text shorter than `min_bytes` stays
-    as it is, and a null text becomes empty.
+    as it is, a null text becomes empty, and an empty table gives no rows.
     """
-    spans = repeated_spans(docs, min_bytes, task_bytes)
-    spans = staged(spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")))
-    schema = "n_bytes long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary, text string"
+    spans = _spans_by_document(docs, min_bytes, task_bytes)
+    if passage_bytes:
+        passages = _spans_by_document(docs, passage_bytes, task_bytes).withColumnRenamed("spans", "passages")
+        spans = staged(spans.join(passages, "doc", "full"))
     joined = docs.join(spans, row_key("text") == spans["doc"], "left")
-    return annotate(joined, _cut, schema, text=whole_text(), spans=spans["spans"]).drop(spans["doc"], spans["spans"])
+    schema = "n_bytes long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary, text string"
+    schema += ", n_passage_bytes long, text_without_passages string" if passage_bytes else ""
+    listed = {name: spans[name] for name in spans.columns if name != "doc"}
+    return annotate(joined, _cut, schema, text=whole_text(), **listed).drop(spans["doc"], *listed.values())
+
+
+def _spans_by_document(docs: DataFrame, min_bytes: int, task_bytes: int) -> DataFrame:
+    spans = repeated_spans(docs, min_bytes, task_bytes)
+    return staged(spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")))
 
 
 def _shared_stretches(pieces: DataFrame, doc: str, length: int, gram: int) -> DataFrame:
@@ -115,8 +132,17 @@ def _sorted_repeats(length: int, stretches: pa.RecordBatch) -> dict:
 
 
 def _cut(batch: pa.RecordBatch) -> dict:
+    columns = _without(batch["text"], batch["spans"])
+    if "passages" in batch.schema.names:
+        finer = _without(batch["text"], batch["passages"])
+        columns["n_passage_bytes"] = [size - len(kept) for size, kept in zip(finer["n_bytes"], finer["kept_bytes"])]
+        columns["text_without_passages"] = finer["text"]
+    return columns
+
+
+def _without(texts: pa.Array, span_lists: pa.Array) -> dict:
     columns = {"n_bytes": [], "removed_spans": [], "kept_bytes": [], "text": []}
-    for data, spans in zip(batch["text"].cast(pa.large_binary()).to_pylist(), batch["spans"].to_pylist()):
+    for data, spans in zip(texts.cast(pa.large_binary()).to_pylist(), span_lists.to_pylist()):
         removed, kept, done = [], [], 0
         for start, end in spans or ():
             if not removed or start > done:

@@ -38,7 +38,10 @@ def test_the_sample_corpus(spark, samples):
         (len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
         for text, (spans, kept) in zip(texts, without_repeats(texts))
     ]
-    assert [tuple(row.values())[1:] for row in rows_of(repeated_strings(spark, folder))] == expected
+    rows = rows_of(repeated_strings(spark, folder))
+    assert [tuple(row.values())[1:5] for row in rows] == expected
+    passages = [sum(end - start for start, end in spans) for spans, _ in without_repeats(texts, 200)]
+    assert [row["n_passage_bytes"] for row in rows] == passages
     assert any(0 < removed < size for size, removed, _, _ in expected)
 
 
@@ -63,3 +66,12 @@ def test_odd_rows(spark, random):
     assert found(result, "doc") == without_repeats(texts)
     assert result.columns == ["doc_id", "text", "source", "doc", "spans", "n_bytes", "removed_spans", "kept_bytes"]
     assert [row["text"] for row in rows_of(result, "doc")][:10] == ["", *ODD_TEXTS[1:-2], "", "", "", ""]
+
+
+def test_a_passage_too_short_for_the_cut_is_reported_beside_it(spark, random):
+    passage = prose(random, 51)
+    texts = [f"one({passage})", f"[{passage}]two", "three", None]
+    rows = rows_of(remove_repeats(documents(spark, texts, passages="mine"), passage_bytes=200))
+    assert [row["text"] for row in rows] == [*texts[:3], ""]
+    assert [row["text_without_passages"] for row in rows] == ["one()", "[]two", "three", ""]
+    assert [(row["n_passage_bytes"], row["passages"]) for row in rows[1:3]] == [(len(passage), "mine"), (0, "mine")]
