@@ -16,14 +16,11 @@ from subledger.llm.pieces import default_model_path, encode
 from subledger.llm.plans.queries import read_table
 from subledger.llm.quality import keep_quality
 from subledger.llm.secrets import redact_secrets
-from subledger.llm.suffixes import remove_repeats
+from subledger.llm.suffixes import PASSAGE_BYTES, remove_repeats
 from subledger.session import build_session
 from subledger.storage.files import exists
 from subledger.storage.scratch import scratch_folder
 
-# Covers a passage of over 50 words that average 3 bytes or more. Repeats of fewer bytes stay.
-REPEAT_BYTES = 200
-
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out each source's boilerplate lines, and drop documents that are short, repetitive or depleted.
@@ -42,11 +39,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of `REPEAT_BYTES` that occurs twice. A document stays even if nothing of it is left.
+    """Cut out every string of `PASSAGE_BYTES` that occurs twice. A document stays even if nothing of it is left.
 
     A null text becomes empty. Repeated rows are repeats of each other.
     """
-    return _as_documents(remove_repeats(docs, REPEAT_BYTES))
+    return _as_documents(remove_repeats(docs, PASSAGE_BYTES))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
