@@ -36,7 +36,8 @@ LOADABLE = ("store_feed", "billing_feed", "revenue_events", "app_events", "billi
 
 # The options of the `query` command that are passed on to a named query.
 QUERY_OPTIONS = (
-    "app", "plan", "geo", "users", "lookback", "only_app", "supplier", "spend_path", "spend_only_days", "new_markets"
+    "app", "plan", "geo", "users", "lookback", "only_app", "supplier", "spend_path", "spend_only_days", "new_markets",
+    "ledger_path",
 )
 
 # Each stream, and the table that it keeps.

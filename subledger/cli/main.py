@@ -74,6 +74,7 @@ def build_parser() -> ArgumentParser:
     query.add_argument("--only-app", metavar="NAME")
     query.add_argument("--supplier", choices=("app_mrr", "provider_mrr"))
     query.add_argument("--spend", dest="spend_path", metavar="PATH", help="take ad spend from this table")
+    query.add_argument("--ledger", dest="ledger_path", metavar="PATH", help="take the activity feed from this ledger")
     query.add_argument("--spend-only-days", action="store_const", const=True, help="count days without a buyer")
     query.add_argument("--new-markets", type=_markets, metavar="NAME=CODE,...")
     user = command("user", commands.user, table="the purchase table")

@@ -72,6 +72,8 @@ def test_a_ledger_is_replayed_compacted_and_searched(spark, run, tmp_path):
     assert run(f"compact {ledger}") == {"version": 2, "merged_commits": 1, "days": 2}
     run(f"subscription s1 {ledger} --out {tmp_path}/rows")
     assert values(spark.read.parquet(f"{tmp_path}/rows"), "price") == [1]
+    run(f"query activity_feed {ledger} --out {tmp_path}/page")
+    assert values(spark.read.parquet(f"{tmp_path}/page"), "position", "price") == [(1, 3), (2, 1)]
 
 
 def test_stored_spend_cohorts_and_purchases(spark, run, tmp_path):
