@@ -2,11 +2,15 @@
 
 from collections import Counter
 from collections.abc import Mapping
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subledger.llm.support.arrays import offsets_of, to_bytes
+from subledger.llm.support.slices import annotate
 from subledger.llm.support.staging import staged, staged_with, written
 
 # A bucket is numbered in shards of about this many sequences, and in no more than 2 ** _MAX_SHARD_BITS of them.
@@ -15,6 +19,11 @@ _MIN_SHARD_BITS, _MAX_SHARD_BITS = 8, 16
 # A plan of so many sequences is broadcast, which saves one shuffle of the tokens.
 _BROADCAST_SEQUENCES = 500_000
 
+# A sequence's part of its document's `total` tokens, where those are an array and where they are bytes.
+_OWN_IDS = "slice(token_ids, int(token_start) + 1, int(n_tokens))"
+_ID_BYTES = "(length(token_ids) div greatest(total, 1))"
+_OWN_BYTES = f"substr(token_ids, int({_ID_BYTES} * token_start) + 1, int({_ID_BYTES} * n_tokens))"
+
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """The at most `n_buckets` padded lengths with which sequences of these lengths and counts need least padding.
@@ -70,7 +79,7 @@ def fill_batches(plan: DataFrame, encoded: DataFrame, pad_id: int = 0, key: str
         encoded.select(F.col(key).alias("key"), "doc_id", "token_ids")
         .join(F.broadcast(by_document) if (n_sequences or 0) <= _BROADCAST_SEQUENCES else by_document, "key")
         .select("doc_id", "token_ids", F.inline("parts"))
-        .withColumn("ids", F.concat(F.expr("slice(token_ids, int(token_start) + 1, int(n_tokens))"), padding))
+        .withColumn("ids", F.concat(F.expr(_OWN_IDS), padding))
         .drop("token_ids")
         .repartition("batch_id")
         .groupBy("batch_id", "padded_length")
@@ -97,15 +106,19 @@ def pack_sequences(
     """The rows of `plan_batches`, each with the padded `input_ids` that its slot holds in the filled batch.
 
     The sequences are stored by column, so the buckets are planned from their lengths alone. The tokens then move once
-    and unpadded, whatever the size of the corpus.
+    and unpadded, whatever the size of the corpus. `token_ids` are arrays, or the bytes of `encode_compactly`.
 
     Every row of `encoded` is a document, whatever its id. One without tokens has no batch and no `input_ids`. Extra
     columns are ignored, and an empty table gives no rows.
     """
     _check_shape(max_length, n_buckets, batch_tokens)
-    sequences = _sequences(encoded.select("doc_id", "n_tokens", "token_ids"), max_length)
-    own_tokens = F.expr("slice(token_ids, int(token_start) + 1, int(n_tokens))")
-    placed = _placed(written(sequences.withColumn("token_ids", own_tokens)), n_buckets, batch_tokens, seed)
+    is_compact = dict(encoded.dtypes)["token_ids"] == "binary"
+    own_tokens = f"{_OWN_BYTES if is_compact else _OWN_IDS} AS token_ids"
+    sequences = _sequences(encoded.select("doc_id", "n_tokens", "token_ids"), max_length, own_tokens)
+    placed = _placed(written(sequences), n_buckets, batch_tokens, seed)
+    if is_compact:
+        inputs = {name: F.col(name) for name in ("token_ids", "n_tokens", "padded_length")}
+        return annotate(placed, partial(_padded, pad_id), "input_ids array<int>", **inputs).drop("token_ids")
     padding = F.array_repeat(F.lit(pad_id), F.expr("int(padded_length - n_tokens)"))
     return placed.withColumn("input_ids", F.concat("token_ids", padding)).drop("token_ids")
 
@@ -115,13 +128,23 @@ def _check_shape(max_length: int, n_buckets: int, batch_tokens: int) -> None:
         raise ValueError("max_length must be from 1 to batch_tokens, and n_buckets at least 1")
 
 
-def _sequences(documents: DataFrame, max_length: int) -> DataFrame:
-    """One row for every `max_length` tokens of a document, with its `token_start` and its own `n_tokens`."""
-    others = documents.drop("doc_id", "n_tokens").columns
+def _padded(pad_id: int, sequences: pa.RecordBatch) -> dict:
+    data, lengths = to_bytes(sequences["token_ids"].fill_null(b""))[0], sequences["n_tokens"].to_numpy()
+    slots = sequences["padded_length"].fill_null(0).to_numpy()
+    is_token = np.repeat(np.tile([True, False], len(slots)), np.column_stack([lengths, slots - lengths]).ravel())
+    ids = np.full(len(is_token), pad_id, np.int32)
+    ids[is_token] = data.view("<u2" if len(data) == 2 * lengths.sum() else "<u4")
+    offsets = pa.array(offsets_of(slots), pa.int32())
+    return {"input_ids": pa.ListArray.from_arrays(offsets, ids, mask=pa.array(slots == 0))}
+
+
+def _sequences(documents: DataFrame, max_length: int, *more: str) -> DataFrame:
+    """One row for every `max_length` tokens of a document: `token_start`, its `n_tokens`, and `more` SQL columns."""
     return (
         documents.selectExpr("*", "greatest(CAST(n_tokens AS long), 0) AS total")
         .selectExpr("*", f"explode(sequence(0L, greatest(total - 1, 0), {max_length})) AS token_start")
-        .selectExpr("doc_id", "token_start", f"least(total - token_start, {max_length}) AS n_tokens", *others)
+        .withColumn("n_tokens", F.expr(f"least(total - token_start, {max_length})"))
+        .selectExpr("doc_id", "token_start", "n_tokens", *more)
     )
 
 

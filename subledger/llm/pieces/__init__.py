@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding on the `tokenizers` library."""
 
-from subledger.llm.pieces.coding import check_parity, count_tokens, decode, encode
+from subledger.llm.pieces.coding import check_parity, count_tokens, decode, encode, encode_compactly
 from subledger.llm.pieces.model import default_model_path
 
-__all__ = ["check_parity", "count_tokens", "decode", "default_model_path", "encode"]
+__all__ = ["check_parity", "count_tokens", "decode", "default_model_path", "encode", "encode_compactly"]

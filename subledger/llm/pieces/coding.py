@@ -1,14 +1,14 @@
 """Encoding and decoding columns of texts.
 
 Where the model allows it, texts are cut into words, and a task hands each distinct word to the tokenizer only once.
-The model file is read on the machine that builds the job, and broadcast.
+The model file is read and parsed on the machine that builds the job, and sent to the tasks.
 """
 
 import os
 from array import array
 from collections.abc import Callable
 from functools import cached_property, partial
-from itertools import batched, chain, compress
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +24,8 @@ from subledger.llm.support.arrays import offsets_of, row_sums, to_binary, to_byt
 from subledger.llm.support.slices import annotate
 from subledger.llm.support.text import whole_text
 
-# The size of the words that a task remembers, counting each entry's overhead.
-_MEMO_BYTES, _ENTRY_BYTES = 64 << 20, 160
+# The size of the words that a task remembers, with their answers. Every slice is compared with them all.
+_MEMO_BYTES = 6 << 20
 _LINE_WORDS = 64
 
 
@@ -41,6 +41,15 @@ def encode(docs: DataFrame, model_path: str, verify: bool = False, threads: int
     return annotate(docs, coder.encode, schema, text=whole_text())
 
 
+def encode_compactly(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
+    """`encode` for ids that are to be stored or shuffled, which Spark does far faster with bytes than with arrays.
+
+    `token_ids` is binary: little-endian ids of two bytes if the vocabulary allows, and otherwise of four.
+    """
+    coder = _Coder(docs, model_path, threads)
+    return annotate(docs, coder.encode_compactly, "token_ids binary, n_tokens long", text=whole_text())
+
+
 def count_tokens(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
     """Add only the `n_tokens` of `encode`."""
     return annotate(docs, _Coder(docs, model_path, threads).encode, "n_tokens long", text=whole_text())
@@ -67,20 +76,22 @@ class _Memo:
     """Applies a function of many byte strings to a column, and remembers a bounded number of its answers."""
 
     def __init__(self) -> None:
-        self._answers: dict[bytes, bytes] = {}
-        self._size = 0
+        self._known = self._answers = pa.array([], pa.large_binary())
 
-    def apply(self, function: Callable[[list[bytes]], list[bytes]], values: pa.Array) -> pa.Array:
-        if self._size > _MEMO_BYTES:
-            self._answers, self._size = {}, 0
+    def apply(self, function: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+        while self._known.nbytes + self._answers.nbytes > _MEMO_BYTES:
+            # The values that were met first are mostly the frequent ones.
+            self._known, self._answers = (kept[: 3 * len(kept) // 4] for kept in (self._known, self._answers))
         values = values.dictionary_encode()
-        distinct = values.dictionary.to_numpy(zero_copy_only=False)
-        answers = np.array(list(map(self._answers.get, distinct)), object)
-        new = np.equal(answers, None)
-        answers[new] = np.array(function(distinct[new].tolist()), object)
-        self._answers.update(zip(distinct[new], answers[new]))
-        self._size += sum(map(len, distinct[new])) + sum(map(len, answers[new])) + _ENTRY_BYTES * int(new.sum())
-        return pa.array(answers, pa.large_binary()).take(values.indices)
+        # The known values that this column lacks all land in one spare last entry.
+        entries = np.full(len(values.dictionary) + 1, -1)
+        entries[pc.index_in(self._known, values.dictionary).fill_null(-1).to_numpy()] = np.arange(len(self._known))
+        unknown = np.flatnonzero(entries[:-1] < 0)
+        entries[unknown] = len(self._known) + np.arange(len(unknown))
+        new = values.dictionary.take(unknown)
+        self._answers = pa.concat_arrays([self._answers, function(new)])
+        self._known = pa.concat_arrays([self._known, new])
+        return self._answers.take(entries[:-1]).take(values.indices)
 
 
 class _Coder:
@@ -88,16 +99,13 @@ class _Coder:
 
     def __init__(self, rows: DataFrame, model_path: str, threads: int, verify: bool = False) -> None:
         content = Path(model_path).read_bytes()
-        self._by_word = PieceModel.parse(content).splits_at_spaces
+        self._model = PieceModel.parse(content)
+        self._by_word = self._model.splits_at_spaces
         self._content = rows.sparkSession.sparkContext.broadcast(content)
         self._threads, self._verify = threads, verify
         self._encoded, self._decoded = _Memo(), _Memo()
         self._disputed: set[bytes] = set()
 
-    @cached_property
-    def _model(self) -> PieceModel:
-        return PieceModel.parse(self._content.value)
-
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(self._threads))
@@ -126,6 +134,11 @@ class _Coder:
             columns |= {"parity": row_sums(disputed, word_offsets) == 0, "round_trip": pc.equal(decoded, batch["text"])}
         return columns
 
+    def encode_compactly(self, batch: pa.RecordBatch) -> dict:
+        columns = self.encode(batch)
+        ids = columns["token_ids"].flatten().to_numpy().astype("<u2" if len(self._model.pieces) <= 2**16 else "<u4")
+        return columns | {"token_ids": to_binary(ids, offsets_of(columns["n_tokens"]))}
+
     def decode(self, batch: pa.RecordBatch) -> dict:
         lists = batch["token_ids"]
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -160,29 +173,32 @@ class _Coder:
         cuts = np.flatnonzero(is_cut)
         return to_binary(data, cuts), np.searchsorted(cuts, offsets)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        texts = [word[1:].decode() for word in words]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        texts = pc.binary_replace_slice(words, 0, 1, b"").cast(pa.string())
         ids = self._ids_of_each(texts, self._encode_batch)
         if self._verify:
             expected = self._ids_of_each(texts, partial(self._original.encode, num_threads=self._threads))
-            self._disputed.update(word for word, own, theirs in zip(words, ids, expected) if own != theirs)
+            self._disputed.update(words.filter(pc.not_equal(ids, expected)).to_pylist())
         return ids
 
     def _encode_batch(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(self._model.prepared(texts))]
 
-    def _ids_of_each(self, texts: list[str], encode_batch: Callable[[list[str]], list[list[int]]]) -> list[bytes]:
+    def _ids_of_each(self, texts: pa.Array, encode_batch: Callable[[list[str]], list[list[int]]]) -> pa.Array:
         """Every input has a fixed cost, so words that hold just one metaspace go in lines and are parted again."""
-        can_part = self._by_word and not self._model.character_map
-        in_line = [can_part and text != "" and " " not in text and METASPACE not in text for text in texts]
-        lines = [" ".join(line) for line in batched(compress(texts, in_line), _LINE_WORDS)]
-        inputs = lines + [text for text, joined in zip(texts, in_line) if not joined]
+        alone = pc.match_substring_regex(texts, f"^$|[ {METASPACE}]").to_numpy(zero_copy_only=False)
+        alone = alone | (not self._by_word or bool(self._model.character_map))
+        in_lines = texts.filter(~alone)
+        line_offsets = np.append(np.arange(0, len(in_lines), _LINE_WORDS), len(in_lines))
+        lines = pc.binary_join(to_lists(in_lines, line_offsets), " ").to_pylist()
+        inputs = lines + texts.filter(alone).to_pylist()
         encoded = encode_batch(inputs) if inputs else []
         ids = np.fromiter(chain.from_iterable(encoded[: len(lines)]), np.int32)
         parted = to_binary(ids, np.flatnonzero(np.append(self._starts_word[ids], True)))
-        from_lines = iter(parted.to_numpy(zero_copy_only=False))
-        others = (array("i", own).tobytes() for own in encoded[len(lines) :])
-        return [next(from_lines if joined else others) for joined in in_line]
+        others = pa.array([array("i", own).tobytes() for own in encoded[len(lines) :]], parted.type)
+        places = np.where(alone, len(in_lines) + np.cumsum(alone), np.cumsum(~alone)) - 1
+        return pa.concat_arrays([parted, others]).take(places)
 
-    def _decode_words(self, words: list[bytes]) -> list[bytes]:
-        return [text.encode() for text in self._tokenizer.decode_batch([array("i", word).tolist() for word in words])]
+    def _decode_words(self, words: pa.Array) -> pa.Array:
+        ids = [array("i", word).tolist() for word in words.to_numpy(zero_copy_only=False)]
+        return pa.array(self._tokenizer.decode_batch(ids), pa.large_string()).cast(pa.large_binary())

@@ -12,7 +12,7 @@ from subledger.llm.html import extract_main_text
 from subledger.llm.jaccard import jaccard_join
 from subledger.llm.packing import pack_sequences
 from subledger.llm.personal_data import BASE_RECOGNISERS, find_personal_data
-from subledger.llm.pieces import default_model_path, encode
+from subledger.llm.pieces import default_model_path, encode, encode_compactly
 from subledger.llm.quality import judge_quality
 from subledger.llm.secrets import BASE_KINDS, find_secrets
 from subledger.llm.suffixes import PASSAGE_BYTES, remove_repeats
@@ -84,7 +84,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def length_bucket_batches(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """The training batch and the padded token ids of every sequence of every document."""
-    return pack_sequences(encode(read_table(spark, folder, "documents"), model_path or default_model_path()))
+    docs = read_table(spark, folder, "documents")
+    return pack_sequences(encode_compactly(docs, model_path or default_model_path()))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,9 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -61,10 +64,12 @@ def test_of_equally_good_boundaries_the_lower_ones_are_taken():
     assert optimal_boundaries({1: 1, 2: 1, 3: 1}, 2) == [1, 3]
 
 
-def test_packed_sequences_against_every_choice_of_buckets(spark, random):
+@pytest.mark.parametrize("id_type", [None, "<u2", "<u4"])
+def test_packed_sequences_against_every_choice_of_buckets(spark, random, id_type):
     tokens = [random.choices(range(1, 99), k=random.randrange(30)) for _ in range(80)]
-    schema = "doc_id long, n_tokens int, token_ids array<int>, input_ids string, total string, draw string"
-    encoded = spark.createDataFrame([(n, len(ids), ids, "x", "x", "x") for n, ids in enumerate(tokens)], schema)
+    stored = [np.array(ids, id_type).tobytes() for ids in tokens] if id_type else tokens
+    columns = {"doc_id": range(80), "n_tokens": list(map(len, tokens)), "token_ids": stored}
+    encoded = spark.createDataFrame(pa.table(columns | dict.fromkeys(["input_ids", "total", "draw"], ["x"] * 80)))
     rows = rows_of(pack_sequences(encoded, -1, 12, 3, 40).where("n_tokens > 0"), "doc_id", "token_start")
 
     pieces = [ids[start : start + 12] for ids in tokens for start in range(0, len(ids), 12)]
