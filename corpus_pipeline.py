@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from subledger.llm.jaccard import drop_near_duplicates
 from subledger.llm.packing import pack_sequences
 from subledger.llm.personal_data import redact_personal_data
-from subledger.llm.pieces import default_model_path, encode
+from subledger.llm.pieces import default_model_path, encode_compactly
 from subledger.llm.plans.queries import read_table
 from subledger.llm.quality import keep_quality
 from subledger.llm.secrets import redact_secrets
@@ -56,7 +56,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fill the batches, and list their padded sequences. A document without tokens is listed without a batch."""
-    return pack_sequences(encode(docs, default_model_path()))
+    return pack_sequences(encode_compactly(docs, default_model_path()))
 
 
 STAGES = [
