@@ -70,10 +70,10 @@ class Ledger(Table):
         return with_corrections(rows, corrections.read(made[-1])) if made else rows
 
     def partitions(self) -> list[Partition]:
-        """The partitions of the commits in use. Only the names of their folders are read."""
+        """The partitions of the commits in use, from the names of their folders. A commit without any is one."""
         partitions = []
         for commit in self.commits():
-            names = matching_names(self.spark, f"{commit.path}/{RECEIVED_BY}=*")
+            names = matching_names(self.spark, f"{commit.path}/{RECEIVED_BY}=*") or [""]
             spans = list(map(_days_of, names))
             is_daily = any(first == last for first, last in spans)
             for name, (first, last) in zip(names, spans):

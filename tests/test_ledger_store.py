@@ -10,7 +10,8 @@ from subledger.jobs.ledger_index import subscription_rows
 from subledger.jobs.ledger_store import ledger_page, ledger_table
 from subledger.jobs.maintenance import compact_ledger
 from subledger.operators.ledger.activity import Cursor
-from subledger.operators.ledger.schema import stored_transactions
+from subledger.operators.ledger.schema import LEDGER, stored_transactions
+from subledger.storage.table import Table
 from tests.builders import at, ledger_row, spoil, store_delivery
 from tests.comparing import values
 
@@ -85,3 +86,10 @@ def test_a_stopped_compaction_leaves_lookups_right(spark, tmp_path, rows_of, sto
         with stopped_before(unwritten):
             compact_ledger(ledger)
         assert (ledger.commits() == [appended], subscription_rows(ledger, "s1").count()) == (is_old, 9)
+
+
+def test_a_ledger_without_partitions_is_paged_whole_until_it_is_compacted(spark, tmp_path, rows_of):
+    Table(spark, str(tmp_path), LEDGER).append(rows_of(ROWS[:6]))
+    ledger = ledger_table(spark, str(tmp_path))
+    assert walk(ledger, 4) == newest_first(ROWS[:6])
+    assert compact_ledger(ledger).days == 2
