@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+from subledger.llm.secrets.scan import redact_slice
 from subledger.llm.support.slices import annotate
 from subledger.llm.support.text import masked, whole_text
 
@@ -180,12 +181,14 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     return annotate(docs, partial(_find, min_score), _SPANS, text=whole_text())
 
 
-def redact_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def redact_personal_data(docs: DataFrame, min_score: float = 0.5, secrets_first: bool = False) -> DataFrame:
     """`find_personal_data`, with each span of the `text` replaced by a mark such as `<EMAIL>`.
 
     Overlapping spans become one mark, named after the first. The spans refer to the text as it was.
+
+    `secrets_first` gives the text of `redact_secrets` followed by this, with one Python worker per task and not two.
     """
-    return annotate(docs, partial(_redact, min_score), f"{_SPANS}, text string", text=whole_text())
+    return annotate(docs, partial(_redact, min_score, secrets_first), f"{_SPANS}, text string", text=whole_text())
 
 
 def _find(min_score: float, batch: pa.RecordBatch) -> dict:
@@ -220,7 +223,9 @@ def _words_around(text: str, start: int, end: int) -> set[str]:
     return {word[0].lower() for word in words if first <= word.start() and word.end() <= last}
 
 
-def _redact(min_score: float, batch: pa.RecordBatch) -> dict:
+def _redact(min_score: float, secrets_first: bool, batch: pa.RecordBatch) -> dict:
+    if secrets_first:
+        batch = pa.record_batch({"text": redact_slice(min_score, batch)["text"]})
     found = _find(min_score, batch)
     marks = ([(start, end, f"<{kind.upper()}>") for kind, start, end, _ in spans] for spans in found["personal_data"])
     return {**found, "text": list(map(masked, batch["text"].to_pylist(), marks))}

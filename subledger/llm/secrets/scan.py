@@ -49,7 +49,14 @@ def redact_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
     Overlapping spans become one mark. The spans refer to the text as it was, and a null text becomes empty.
     """
-    return annotate(docs, partial(_redact, min_score), f"{_SPANS}, text string", text=whole_text())
+    return annotate(docs, partial(redact_slice, min_score), f"{_SPANS}, text string", text=whole_text())
+
+
+def redact_slice(min_score: float, batch: pa.RecordBatch) -> dict:
+    """The `secrets` and the redacted `text` of a slice of texts."""
+    found = _find(min_score, batch)
+    marks = ([(start, end, "<SECRET>") for _, start, end, *_ in spans] for spans in found["secrets"])
+    return {**found, "text": list(map(masked, batch["text"].to_pylist(), marks))}
 
 
 def value_score(constant: Constant) -> float:
@@ -68,12 +75,6 @@ def _find(min_score: float, batch: pa.RecordBatch) -> dict:
     return {"secrets": [_scan(text.as_py(), min_score) if may else [] for text, may in zip(batch["text"], suspect)]}
 
 
-def _redact(min_score: float, batch: pa.RecordBatch) -> dict:
-    found = _find(min_score, batch)
-    marks = ([(start, end, "<SECRET>") for _, start, end, *_ in spans] for spans in found["secrets"])
-    return {**found, "text": list(map(masked, batch["text"].to_pylist(), marks))}
-
-
 def _scan(text: str, min_score: float) -> list[Span]:
     return sorted([*_by_shape(text), *_by_name(text, min_score)], key=lambda span: span[1])
 
