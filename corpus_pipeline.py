@@ -15,7 +15,6 @@ from subledger.llm.personal_data import redact_personal_data
 from subledger.llm.pieces import default_model_path, encode_compactly
 from subledger.llm.plans.queries import read_table
 from subledger.llm.quality import keep_quality
-from subledger.llm.secrets import redact_secrets
 from subledger.llm.suffixes import PASSAGE_BYTES, remove_repeats
 from subledger.session import build_session
 from subledger.storage.files import exists
@@ -51,7 +50,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Every row stays, repeated ones too. A null text becomes empty.
     """
-    return _as_documents(redact_personal_data(redact_secrets(docs)))
+    return _as_documents(redact_personal_data(docs, secrets_first=True))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
