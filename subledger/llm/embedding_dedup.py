@@ -26,8 +26,10 @@ _MATRIX_CELLS = 4_000_000
 _PIVOT_ROUNDING = 1e-6
 # Added to every vector's blur, to cover the rounding of the distances that it is compared with.
 _DISTANCE_ROUNDING = 1e-6
-_LIST = ["label", "length", "pivot"]
-_PLACE = ["pivot", "part", "tile", "asks", "answers"]
+_WHOLE_LIST = ["label", "length", "pivot"]
+_LIST = [*_WHOLE_LIST, "second"]
+_LIST_BYTES = "sum(128 + octet_length(string(label)))"
+_PLACE = ["pivot", "second", "part", "tile", "asks", "answers"]
 _COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -41,7 +43,8 @@ class PivotIndex:
 
     The pivots are a sample of 2 √n of the n distinct vectors, with no more than `max_pivot_values` numbers in all.
     Vectors whose lengths lie between the same two powers of two share their pivots, and others have no say in them.
-    Lists of more than `tile_vectors` are compared in tiles, which changes no result.
+    Lists of more than `split_vectors` are split by a second pivot, and those of more than `tile_vectors` are compared
+    in tiles. Neither changes a result.
     """
 
     signature: int = 16
@@ -49,6 +52,7 @@ class PivotIndex:
     min_shared: int = 4
     max_pivot_values: int = 4_000_000
     tile_vectors: int = 1000
+    split_vectors: int = 16_000
 
 
 def embedding_near_duplicates(
@@ -128,8 +132,7 @@ def _search_lists(signed: DataFrame, threshold: float, index: PivotIndex) -> Dat
 
 def _places(signed: DataFrame, index: PivotIndex) -> DataFrame:
     """Lay out the inverted lists in tiles by ids alone: one row for each `place` that a `node` has in one."""
-    pivot = F.explode(F.slice("signature", 1, index.listed)).alias("pivot")
-    postings = signed.select("node", "core", "label", "length", pivot)
+    postings = _postings(signed, index)
     crowds = (
         postings.where("core >= 0")
         .groupBy(*_LIST, "core")
@@ -144,9 +147,37 @@ def _places(signed: DataFrame, index: PivotIndex) -> DataFrame:
     return tiles.select("node", F.struct(*_PLACE).alias("place"))
 
 
+def _postings(signed: DataFrame, index: PivotIndex) -> DataFrame:
+    """The entries of the inverted lists. `second` is -1 in a whole list; a split one has an entry for several pivots.
+
+    Candidates share `min_shared` pivots, so the least one beside the list's own is not among the greatest few of either
+    signature. They meet under that pivot. A list stays whole unless the split saves half of its comparisons, which it
+    does not for a crowd whose signatures are all alike.
+    """
+    pivot = F.explode(F.slice("signature", 1, index.listed)).alias("pivot")
+    postings = signed.select("node", "core", "label", "length", "signature", pivot)
+    sizes = postings.groupBy(*_WHOLE_LIST).agg(F.count("*").alias("entries"))
+    long_lists, n_bytes = staged_with(sizes.where(F.col("entries") > index.split_vectors), _LIST_BYTES)
+    if not n_bytes or index.min_shared < 2:
+        return postings.drop("signature").withColumn("second", F.lit(-1))
+    n_seconds = f"greatest(size(signature) - {index.min_shared} + 1, 1)"
+    seconds = f"slice(sort_array(array_remove(signature, pivot)), 1, {n_seconds})"
+    savings = (
+        postings.join(lookup_side(long_lists, n_bytes), _WHOLE_LIST)
+        .withColumn("second", F.expr(f"explode({seconds})"))
+        .groupBy(*_LIST, "entries")
+        .count()
+        .groupBy(*_WHOLE_LIST)
+        .agg((1 - F.sum(F.pow(F.col("count") / F.col("entries"), 2))).alias("saving"))
+    )
+    return postings.join(_per_list(savings), _WHOLE_LIST, "left").selectExpr(
+        "node", "core", *_WHOLE_LIST, f"explode(if(saving >= 0.5, {seconds}, array(-1))) AS second"
+    )
+
+
 def _per_list(figures: DataFrame) -> DataFrame:
     """Figures for postings to look up. While these are few, no posting moves before its list has been tiled."""
-    return lookup_side(*staged_with(figures, "sum(128 + octet_length(string(label)))"))
+    return lookup_side(*staged_with(figures, _LIST_BYTES))
 
 
 def _sent_to(places: DataFrame, signed: DataFrame) -> DataFrame:
@@ -249,7 +280,9 @@ def _candidates(index: PivotIndex, tile: pa.RecordBatch) -> tuple[np.ndarray, np
         np.put_along_axis(has, pivots, counted, axis=1)
         return has[askers] @ has[answerers].T
 
-    in_earlier_list = (signatures < tile["pivot"][0].as_py()) & (np.arange(signatures.shape[1]) < index.listed)
+    pivot, second = tile["pivot"][0].as_py(), tile["second"][0].as_py()
+    in_earlier_list = (signatures < pivot) & (np.arange(signatures.shape[1]) < index.listed)
+    in_earlier_list |= (signatures < second) & (signatures != pivot)
     candidates = n_shared(np.ones(signatures.shape)) >= min(index.min_shared, signatures.shape[1])
     candidates &= (askers[:, None] != answerers) & (n_shared(in_earlier_list) == 0)
     cores = tile["core"].to_numpy()

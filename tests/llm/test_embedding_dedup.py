@@ -1,5 +1,7 @@
 """The pivot index against all pairs."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -53,6 +55,33 @@ def test_a_group_of_half_the_rows_is_counted_in_tiles(spark, loosest):
     assert result == expected
 
 
+def test_long_lists_are_split_by_a_second_pivot_without_losing_or_doubling_a_link(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    originals = random.normal(size=(1500, 128))
+    vectors = np.vstack([originals, turned(originals, random.uniform(0.925, 0.99, 1500), random)])
+    rows, index = table(spark, vectors, np.zeros(3000, int)), PivotIndex(signature=7, listed=3, min_shared=3)
+    laid_out, lay_out = [], embedding_dedup._postings
+    monkeypatch.setattr(embedding_dedup, "_postings", lambda *given: laid_out.append(lay_out(*given)) or laid_out[-1])
+
+    whole = found(embedding_near_duplicates(rows, index=index))
+    assert found(embedding_near_duplicates(rows, index=replace(index, split_vectors=85))) == whole
+    exact = groups(list(range(3000)), cosine_links(vectors, np.zeros(3000, int)))
+    assert sum(links for _, links in whole.values()) >= 0.95 * sum(links for _, links in exact.values())
+
+    before, after = (postings.groupBy("pivot", "second").count().toPandas() for postings in laid_out)
+    split = after[after["second"] >= 0]
+    assert 0 < split["pivot"].nunique() < len(before)
+    assert 2 * (split["count"] ** 2).sum() <= (before[before["pivot"].isin(split["pivot"])]["count"] ** 2).sum()
+
+
+def test_a_list_whose_signatures_are_all_alike_stays_whole(spark):
+    signed = spark.range(50).selectExpr("id AS node", "-1 AS core", "0 AS label", "8 AS length")
+    for signature in ("array(3)", "array(5, 1, 4, 2, 3)"):
+        alike = signed.selectExpr("*", f"{signature} AS signature")
+        postings = embedding_dedup._postings(alike, PivotIndex(listed=1, split_vectors=10))
+        assert [row["second"] for row in postings.collect()] == [-1] * 50
+
+
 def test_pairs_within_the_error_of_their_codes_are_decided_exactly(spark):
     random = np.random.default_rng(3)
     originals = random.normal(size=(200, 4))
