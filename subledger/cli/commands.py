@@ -173,7 +173,7 @@ def rebuild(inputs: Inputs, args: Namespace) -> dict[str, int]:
 
 def replay(inputs: Inputs, args: Namespace) -> maintenance.ReplayReport:
     """After backfills, correct the recovery flags and lifetime totals of the subscriptions that gained rows."""
-    return maintenance.replay_history(_ledger(inputs, args))
+    return maintenance.replay_history(_ledger(inputs, args), deliveries=args.deliveries)
 
 
 def compact(inputs: Inputs, args: Namespace) -> maintenance.CompactionReport:

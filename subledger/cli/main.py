@@ -100,7 +100,8 @@ def build_parser() -> ArgumentParser:
 
     ledger_command("ingest", commands.ingest).add_argument("feed", choices=("store", "billing", "both"))
     ledger_command("rebuild", commands.rebuild)
-    ledger_command("replay", commands.replay)
+    replay = ledger_command("replay", commands.replay)
+    replay.add_argument("--deliveries", action="store_true", help="also mend what late deliveries put out of date")
     ledger_command("compact", commands.compact)
     backfill = ledger_command("backfill", commands.backfill)
     repair = ledger_command("repair", commands.repair)

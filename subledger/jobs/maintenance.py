@@ -18,10 +18,10 @@ from subledger.operators.ledger.repair import purge_backfilled_rows, relabel_leg
 from subledger.operators.ledger.replay import corrections_of, replay_starts, touched_histories
 from subledger.operators.ledger.retries import recorded_keys, unrecorded
 from subledger.operators.ledger.warehouse import warehouse_transactions
-from subledger.storage.followers import unseen_changes
+from subledger.storage.followers import Changes, changes_since, followed_version, unseen_changes
 from subledger.storage.lookups import probed
 from subledger.storage.scratch import checkpointed, measured
-from subledger.storage.table import Commit
+from subledger.storage.table import Commit, Table
 
 log = logging.getLogger(__name__)
 
@@ -140,16 +140,19 @@ def rebuild_ledger(store: DataFrame, billing: DataFrame, lookups: BillingLookups
     return ledger.replace(merged_ledger(ledger.read(), store, billing, lookups))
 
 
-def replay_history(ledger: Ledger) -> ReplayReport:
+def replay_history(ledger: Ledger, *, deliveries: bool = False) -> ReplayReport:
     """Correct the recovery flags and lifetime totals that backdated imports have put out of date.
 
     Only the subscriptions that gained imported rows since the last replay are recomputed, from the earliest of those
     rows on, and only the rows that change are written: to `ledger.corrections()`, in one commit, which also lists them.
     So a stopped run is simply repeated. After the ledger has been written whole, all its imports are looked at again.
+
+    With `deliveries`, the same goes for the feeds' rows since the last such run. That mends the totals after one feed
+    has gone ahead of the other, as in an outage: those of the late rows, and of the rows appended before them.
     """
     corrections = ledger.corrections()
-    unseen = unseen_changes(ledger, corrections)
-    starts, subscriptions = measured(replay_starts(unseen.rows), "count(*)")
+    unseen = _unreplayed(ledger, corrections, deliveries)
+    starts, subscriptions = measured(replay_starts(unseen.rows, deliveries=deliveries), "count(*)")
     if not subscriptions:
         return ReplayReport(0, 0, 0)
     histories = touched_histories(probed(ledger.read(), "original_transaction_id", starts), starts, subscriptions)
@@ -210,3 +213,14 @@ def web_totals(ledger: DataFrame) -> DataFrame:
         .groupBy("app_name", "transaction_type", F.expr(provenance))
         .agg(F.count("*").alias("row_count"), F.sum("price").alias("price"))
     )
+
+
+def _unreplayed(ledger: Ledger, corrections: Table, deliveries: bool) -> Changes:
+    """A tag begins with the version up to which deliveries were replayed, so a replay of imports alone hides none."""
+    reached = (corrections.last_tag() or "").partition("source-")[0]
+    if deliveries:
+        unseen = changes_since(ledger, int(reached.rstrip("-")) if reached else None)
+        reached = f"{followed_version(unseen.tag)}-"
+    else:
+        unseen = unseen_changes(ledger, corrections)
+    return unseen._replace(tag=reached + unseen.tag)

@@ -1,4 +1,4 @@
-"""Correcting the rows that were written before a backdated import changed their history."""
+"""Correcting the rows that were written before a backdated import or a late delivery changed their history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,13 @@ CORRECTIONS = record(
 )
 
 
-def replay_starts(rows: DataFrame) -> DataFrame:
-    """Each subscription with an imported row among `rows`, and the receipt of its earliest as `replay_from`."""
-    return rows.where(f"{IS_IMPORT} AND {HAS_ACCOUNT}").groupBy(*ACCOUNT).agg(F.min("received_at").alias("replay_from"))
+def replay_starts(rows: DataFrame, *, deliveries: bool = False) -> DataFrame:
+    """Each subscription with an imported row among `rows`, and the receipt of its earliest as `replay_from`.
+
+    With `deliveries`, the rows that came from the two feeds count as well.
+    """
+    chosen = rows.where(f"({IS_IMPORT}) OR origin IN ('store', 'billing')" if deliveries else IS_IMPORT)
+    return chosen.where(HAS_ACCOUNT).groupBy(*ACCOUNT).agg(F.min("received_at").alias("replay_from"))
 
 
 def touched_histories(ledger: DataFrame, starts: DataFrame, n_starts: int) -> DataFrame:

@@ -23,11 +23,18 @@ def followed_version(tag: str) -> int:
 
 def unseen_changes(source: Table, follower: Table) -> Changes:
     """What finished commits have done to `source` since `follower` last caught up with it."""
-    commits, last_tag = source.commits(), follower.last_tag()
-    version = commits[-1].version if commits else 0
+    last_tag = follower.last_tag()
     seen = followed_version(last_tag) if last_tag else None
-    if seen is not None and seen > version:
+    changes = changes_since(source, seen)
+    if seen is not None and seen > followed_version(changes.tag):
         raise RuntimeError(f"the table {follower.path} does not follow {source.path}")
+    return changes
+
+
+def changes_since(source: Table, seen: int | None) -> Changes:
+    """What finished commits have done to `source` after the version `seen`; without one, all of it."""
+    commits = source.commits()
+    version = commits[-1].version if commits else 0
     if seen is None or any(commit.full and commit.version > seen for commit in commits):
         return Changes(source.read(version), 0, True, f"source-{version}")
     appended = source.appended(seen, version)

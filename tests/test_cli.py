@@ -69,6 +69,7 @@ def test_a_ledger_is_replayed_compacted_and_searched(spark, run, tmp_path):
     ledger = f"--ledger {tmp_path}/ledger"
     run(f"backfill {ledger} --since 2024-06-01")
     assert run(f"replay {ledger}") == {"subscriptions": 1, "replayed": 1, "corrected": 0}
+    assert run(f"replay {ledger} --deliveries") == {"subscriptions": 1, "replayed": 1, "corrected": 0}
     assert run(f"compact {ledger}") == {"version": 2, "merged_commits": 1, "days": 2}
     run(f"subscription s1 {ledger} --out {tmp_path}/rows")
     assert values(spark.read.parquet(f"{tmp_path}/rows"), "price") == [1]

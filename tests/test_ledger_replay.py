@@ -1,9 +1,10 @@
-"""Correcting a ledger after backdated imports, against a rebuild of all of it."""
+"""Correcting a ledger after backdated imports and late deliveries, against a rebuild of all of it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from subledger.jobs import maintenance
-from subledger.jobs.ingest import ingest_store_feed
+from subledger.jobs.ingest import ingest_billing_feed, ingest_store_feed
 from subledger.jobs.ledger_index import subscription_rows
 from subledger.jobs.ledger_store import RECEIVED_BY, ledger_table
 from subledger.jobs.maintenance import ReplayReport, replay_history
@@ -76,3 +77,28 @@ def test_a_compaction_keeps_corrections_and_hides_no_import_from_the_replay(ledg
     assert_same_table(ledger.read().drop(RECEIVED_BY), before.drop(RECEIVED_BY))
     assert replay_history(ledger).corrected == 1
     assert values(ledger.read().where("origin = 'store'"), *HISTORY) == [(False, 7, 3)]
+
+
+def test_feeds_ingested_out_of_order_and_replayed_equal_a_rebuild(spark, awkward_dir, ledger, tiny_slices):
+    inputs = Inputs(spark, awkward_dir)
+    store, billing, lookups = inputs.read("store_feed"), inputs.read("billing_feed"), BillingLookups.read(inputs)
+    is_recent = F.col("received_at") >= at(-20)
+    ingest_store_feed(store.where(is_recent), lookups.rules, ledger)
+    ingest_billing_feed(billing, lookups, ledger)
+    ingest_store_feed(store.where(~is_recent), lookups.rules, ledger)
+    assert replay_history(ledger, deliveries=True).corrected > 0
+
+    replayed = ledger.read()
+    maintenance.rebuild_ledger(store, billing, lookups, ledger)
+    assert_same_table(replayed, ledger.read())
+
+
+def test_a_replay_of_imports_hides_no_late_delivery(ledger, add):
+    add([store_delivery("renewal", -1, 1, originalTransactionId=it) for it in ("s1", "s2", "s3")])
+    assert replay_history(ledger, deliveries=True) == ReplayReport(subscriptions=3, replayed=3, corrected=0)
+    add([store_delivery("renewal", -9, 2), store_delivery("billing_issue", -3, 0)], [event("renewal", -5, 4, "s2")])
+    assert replay_history(ledger) == ReplayReport(subscriptions=1, replayed=2, corrected=1)
+    assert replay_history(ledger, deliveries=True) == ReplayReport(subscriptions=2, replayed=5, corrected=2)
+    renewals = subscription_rows(ledger, "s1").where("transaction_type = 'renewal'")
+    assert values(renewals, *HISTORY, by="received_at") == [(False, 2, 1), (True, 3, 2)]
+    assert replay_history(ledger, deliveries=True) == ReplayReport(0, 0, 0)
