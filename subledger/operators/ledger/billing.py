@@ -147,7 +147,8 @@ def follow_invoices(classified: DataFrame, invoices: DataFrame, user_keys: Seque
         f"{_stated_in('subscription_details.metadata', user_keys)} AS invoice_stated_user",
     )
     if is_sorted(invoices, "id"):
-        listed = probed(listed, "invoice_id", wanted)
+        # Buckets are dealt by hash, so each further range of keys would open them all again.
+        listed = probed(listed, "invoice_id", wanted, max_filters=1)
     copies = wanted.distinct().join(narrowed_to(listed, wanted, ["invoice_id"], charges), "invoice_id")
     subscription = first_filled("invoice_subscription", "original_transaction_id", default="")
     return (

@@ -6,15 +6,20 @@ files and row groups by their key ranges and Bloom filters, and within the rest
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subledger.functions.text import quoted
+from subledger.storage.files import estimated_bytes
 
-# So many keys are looked up one by one. For more, a scan is cheaper.
-MAX_PROBES = 2_048
+# Parquet tests each page against all the keys of a filter, so more keys than this are dealt out to several.
+KEYS_PER_FILTER = 2_048
+MAX_FILTERS = 16
+# Looking up a key reads little, but takes as long as scanning about half as many bytes.
+BYTES_PER_PROBE = 1 << 20
 
 # Spark hands Parquet a longer list as a set, of which the page index uses only the least and the greatest value.
 _KEYS_PER_LIST = 10
@@ -70,7 +75,15 @@ def with_keys(rows: DataFrame, key: str, values: Collection[str | int]) -> DataF
     return rows.where(f"{key} IN ({', '.join(literals)}) AND ({' OR '.join(short_lists)})")
 
 
-def probed(rows: DataFrame, key: str, batch: DataFrame) -> DataFrame:
-    """`with_keys` for the keys of a batch. If those are more than `MAX_PROBES`, all `rows` are returned."""
-    keys = batch.select(key).where(F.isnotnull(key)).distinct().take(MAX_PROBES + 1)
-    return rows if len(keys) > MAX_PROBES else with_keys(rows, key, [value for (value,) in keys])
+def probed(rows: DataFrame, key: str, batch: DataFrame, max_filters: int = MAX_FILTERS) -> DataFrame:
+    """`with_keys` for the keys of a batch, or all `rows` if the keys are so many that a scan is cheaper.
+
+    The larger the table, the more keys are worth looking up: from those of one filter to those of `max_filters`. Each
+    filter takes a range of neighbouring keys, and so passes over the row groups that hold those of the others.
+    """
+    worthwhile = min(max(estimated_bytes(rows) // BYTES_PER_PROBE, KEYS_PER_FILTER), max_filters * KEYS_PER_FILTER)
+    keys = sorted(value for (value,) in batch.select(key).where(F.isnotnull(key)).distinct().take(worthwhile + 1))
+    if len(keys) > worthwhile:
+        return rows
+    ranges = list(batched(keys, KEYS_PER_FILTER)) or [()]
+    return reduce(DataFrame.union, (with_keys(rows, key, some) for some in ranges))
