@@ -4,9 +4,13 @@ Whether a renewal is a recovery depends on what came before it, so no built-in a
 `Stretch` can: it sums up consecutive deliveries, and two neighbouring ones merge into the stretch of both. A batch is
 first folded into stretches of a few seconds, in many tasks at once, and only those reach a subscription's state. So a
 placeholder id with a third of all deliveries brings its task one row per slice of time, however busy it is.
+
+Spark calls Python once for each key of the state, and a call costs far more than a subscription's merges. So a key is a
+shard of subscriptions, chosen by hash. A batch rewrites the shards that it touches, and leaves the others alone.
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from decimal import Decimal
@@ -17,9 +21,10 @@ from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
 
 from subledger.functions.transactions import ACCOUNT, IS_PAYMENT, IS_SUBSCRIPTION_PAYMENT, signed
 from subledger.operators.ledger.retries import RETRY_KEY, with_retry_key
@@ -32,7 +37,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NEVER = -(2**63)
 SLICE = timedelta(seconds=10)
 
+# A checkpoint is bound to this number: with another, subscriptions would not find their balances again.
+_SHARDS = 2**14
 _GROUPS_PER_PARTITION = 4
+_MIN_GROUPS = 512
 _ORDER = ["received", "ingest_id"]
 _STRETCH = record(
     last_payment=LONG,
@@ -44,6 +52,7 @@ _STRETCH = record(
     spend=MONEY_TOTAL,
 )
 _BALANCE = record(record(original_transaction_id=TEXT, is_sandbox=FLAG), _STRETCH)
+_SHARD_STATE = record(balances=ArrayType(_BALANCE))
 
 
 class Stretch(NamedTuple):
@@ -79,9 +88,8 @@ class Stretch(NamedTuple):
 
 def running_balances(deliveries: DataFrame) -> DataFrame:
     """From a stream of store transactions, retries included, the new balance of each subscription in a batch."""
-    balances = stretches_of(deliveries).groupBy(*ACCOUNT).applyInPandasWithState(
-        _advance, _BALANCE, _STRETCH, "update", GroupStateTimeout.NoTimeout
-    )
+    shards = stretches_of(deliveries).withColumn("shard", _hashed(ACCOUNT, _SHARDS)).groupBy("shard")
+    balances = shards.applyInPandasWithState(_advance, _BALANCE, _SHARD_STATE, "update", GroupStateTimeout.NoTimeout)
     return balances.selectExpr(
         *ACCOUNT,
         *(f"timestamp_micros(nullif({name}, {NEVER}L)) AS {name}_at" for name in ("last_payment", "last_issue")),
@@ -122,9 +130,16 @@ def _first_deliveries(steps: DataFrame) -> DataFrame:
 
 
 def _dealt(rows: DataFrame, *key: str) -> GroupedData:
-    """A few groups per task, each with all rows of its keys. A group for every key would cost more than its work."""
+    """Groups that each have all rows of their keys. A group for every key would cost more than its work.
+
+    A group is held in memory whole, and a handful would load the tasks unevenly, so even a few tasks get many.
+    """
     n_groups = _GROUPS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.groupBy(F.pmod(F.xxhash64(*key), F.lit(n_groups)))
+    return rows.groupBy(_hashed(key, max(n_groups, _MIN_GROUPS)))
+
+
+def _hashed(key: Iterable[str], n_groups: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(n_groups))
 
 
 def _earliest_copies(steps: pd.DataFrame) -> pd.DataFrame:
@@ -143,8 +158,15 @@ def _fold(steps: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(folded, columns=[*place, *Stretch._fields])
 
 
-def _advance(account: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    slices = sorted(pair for rows in batches for pair in zip(rows["slice"].tolist(), _stretches(rows)))
-    balance = reduce(Stretch.then, map(itemgetter(1), slices), Stretch(*state.get) if state.exists else Stretch())
-    state.update(tuple(balance))
-    yield pd.DataFrame([(*account, *balance)], columns=[*ACCOUNT, *Stretch._fields])
+def _advance(shard: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a batch into a shard's balances, and pass on those of the batch's own subscriptions."""
+    slices = defaultdict(list)
+    for rows in batches:
+        accounts = zip(*(rows[name].tolist() for name in ACCOUNT))
+        for account, place, stretch in zip(accounts, rows["slice"].tolist(), _stretches(rows)):
+            slices[account].append((place, stretch))
+    held = {row[: len(ACCOUNT)]: row[len(ACCOUNT) :] for row in state.get[0]} if state.exists else {}
+    for account, own in slices.items():
+        held[account] = reduce(Stretch.then, map(itemgetter(1), sorted(own)), Stretch(*held.get(account, ())))
+    state.update(([(*account, *balance) for account, balance in held.items()],))
+    yield pd.DataFrame([(*account, *held[account]) for account in slices], columns=[*ACCOUNT, *Stretch._fields])

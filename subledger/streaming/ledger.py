@@ -148,7 +148,7 @@ def stream_first_deliveries(
 def stream_subscription_state(inputs: Inputs, table: Table, progress: Progress) -> StreamingQuery:
     """Upsert the lifetime spend and billing trouble of each store subscription that a batch touches.
 
-    Seen keys and balances are both in Spark's state. The table is only written to, so a batch costs what it holds.
+    Seen keys and balances are both in Spark's state. The table is only written to, so no batch scans it.
     """
     deliveries = (
         store_deliveries(parse_store_feed(inputs.stream("store_feed")))

@@ -1,4 +1,4 @@
-"""Balances in keyed state: the merge of stretches, and a stream with one very large subscription."""
+"""Balances in keyed state: the merge of stretches, and streams with one very large subscription or many small."""
 
 from decimal import Decimal
 from functools import reduce
@@ -14,7 +14,7 @@ from subledger.streaming.balances import NEVER, Stretch, stretches_of
 from subledger.streaming.ledger import stream_subscription_state, subscription_state_table
 from subledger.streaming.runner import Progress
 from tests.builders import spoil, store_delivery, write_table, write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, values
 
 KINDS = ["renewal", "initial_purchase", "billing_issue", "cancellation"]
 
@@ -54,3 +54,29 @@ def test_a_busy_placeholder_reaches_its_state_in_few_rows_and_no_batch_reads_the
     result = published.withColumnsRenamed({"payments": "lifetime_payments", "spend": "lifetime_spend"})
     assert_matches_sql("stream_subscription_state", result, write_tables(tmp_path / "all", {"store_feed": deliveries}))
     assert stretches_of(store_deliveries(parse_store_feed(inputs.read("store_feed")))).count() == 3
+
+
+def test_subscriptions_share_calls_to_the_state_but_keep_and_publish_their_own_balances(spark, tmp_path):
+    accounts = [(f"s{n // 2}", n % 2 == 1) for n in range(5000)]
+    batches = [("billing_issue", accounts), ("renewal", accounts[::7]), ("renewal", accounts[::5])]
+    inputs = Inputs(spark, locations={"store_feed": f"{tmp_path}/feed"})
+    table = subscription_state_table(spark, f"{tmp_path}/states")
+    deliveries, calls = [], []
+    for number, (kind, touched) in enumerate(batches):
+        landed = [
+            store_delivery(
+                kind, number + sandbox / 2, n / 4, originalTransactionId=key, environment="SANDBOX" if sandbox else None
+            )
+            for n, (key, sandbox) in enumerate(touched)
+        ]
+        deliveries += landed
+        write_table(tmp_path / "feed" / f"{number}.parquet", "store_feed", landed)
+        query = stream_subscription_state(inputs, table, Progress(f"{tmp_path}/progress"))
+        query.awaitTermination()
+        calls += [it.numRowsUpdated for it in query.lastProgress.stateOperators if "Pandas" in it.operatorName]
+        assert values(table.rows_of(table.commits()[-1]), *table.key) == sorted(touched)
+        assert calls[number] <= len(touched)
+
+    result = table.read().withColumnsRenamed({"payments": "lifetime_payments", "spend": "lifetime_spend"})
+    assert_matches_sql("stream_subscription_state", result, write_tables(tmp_path / "all", {"store_feed": deliveries}))
+    assert calls[0] < 0.9 * len(accounts)
