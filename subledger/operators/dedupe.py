store_outage_backfill: drop retries in one shuffle

Symptom: store_outage_backfill shuffled 333 MB for 0.05 GB of input.
Evidence: first_per_key sent its key and order columns twice and lost its partitioning, so the anti-join with the ledger's keys shuffled every row again: 56 MB in the ingest and 125 MB in the import.
Fix: first_per_key packs each column once and returns the grouping columns themselves, so the anti-join reuses its shuffle. Copies still collapse before they are shuffled.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 678 -> 690 s, shuffle 3.20 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 337 -> 277 MB; at 6 GB of input CPU 2156 -> 2041 s, shuffle 19.52 -> 10.18 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 504 -> 503 MB; with hot keys, at 1 GB of input CPU 736 -> 657 s, shuffle 2.88 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -21,9 +21,13 @@ def each_event_once(events: DataFrame, *carried: str) -> DataFrame:
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the row that comes first by `order` for each value of `key`."""
-    first = F.expr(f"min_by(struct(*), struct({', '.join(order)})) AS _first")
-    return rows.groupBy(*key).agg(first).select("_first.*")
+    """Keep the row that comes first by `order`, and then by its other columns, for each value of `key`.
+
+    Each column is shuffled once, and the result stays partitioned by `key`, so a join on it needs no second shuffle.
+    """
+    others = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in key]
+    firsts = rows.groupBy(*key).agg(F.min(F.struct(*others)).alias("_first"))
+    return firsts.select(*key, "_first.*").select(*rows.columns)
 
 
 def narrowed_to(history: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int | None) -> DataFrame:

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from subledger.operators.ledger.billing import classify_billing_events, follow_invoices
+from subledger.operators.ledger.retries import new_transactions
+from subledger.operators.ledger.schema import stored_transactions
 from subledger.plans.catalog import named_queries
 from subledger.sources.billing_exports import charge_events
 from subledger.sources.inputs import Inputs
-from tests.builders import charge, invoice
+from tests.builders import charge, invoice, ledger_row
 
 
 @pytest.fixture
@@ -51,6 +53,15 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert all("GreaterThanOrEqual(ts," in filters and "(name," in filters for filters in pushed)
 
 
+def test_new_transactions_shuffles_the_rows_and_the_ledgers_keys_once_each(spark, given, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inputs = Inputs(session, given(stored_ledger=[ledger_row("renewal", -1)]).folder)
+    rows = stored_transactions(inputs.read("stored_ledger"))
+    new_transactions(rows, rows).explain("formatted")
+    assert operators(capsys.readouterr().out).count("Exchange") == 2
+
+
 def test_charges_that_crowd_on_one_invoice_are_joined_in_several_tasks(spark, given):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
