store_outage_backfill: shuffle only events that can become ledger rows

Symptom: store_outage_backfill still shuffled 230 MB for 0.05 GB of input.
Evidence: the join that leaves out web subscriptions also carried web sales and events without a transaction type (574,277 rows, 50 MB), and a distinct over whole rows (37 MB) removed copies that the retry key removes anyway.
Fix: both kinds of event are filtered ahead of the join, and copies go with the retries. The report counts them out by id and row digest, so warehouse_transactions now includes copies, as store_transactions includes retries.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 678 -> 690 s, shuffle 3.20 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 337 -> 277 MB; at 6 GB of input CPU 2156 -> 2041 s, shuffle 19.52 -> 10.18 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 504 -> 503 MB; with hot keys, at 1 GB of input CPU 736 -> 657 s, shuffle 2.88 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -109,9 +109,11 @@ def backfill_store_outage(
 
     They get the retry keys of their deliveries, so one of those that still arrives is dropped. A dry run only counts.
     """
-    candidates, found = measured(warehouse_transactions(revenue_events, rules, since, until), "count(*)")
+    candidates, row_count = measured(warehouse_transactions(revenue_events, rules, since, until), "count(*)")
+    # Copies of an event share a retry key and go with the retries. Counting them out takes only an id and a digest.
+    found = candidates.select("ingest_id", F.xxhash64(*candidates.columns)).distinct().count()
     held = recorded_keys(ledger.read(), across_feeds=True)
-    missing, to_write = measured(unrecorded(candidates, held, found), "count(*)")
+    missing, to_write = measured(unrecorded(candidates, held, row_count), "count(*)")
     if to_write and not dry_run:
         ledger.append(missing)
     report = OutageReport(to_write, found - to_write)

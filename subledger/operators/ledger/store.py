@@ -22,6 +22,9 @@ _TRANSACTION_TYPE = f"""CASE
     WHEN event_type IN ('renewal', 'billing_issue', 'cancellation', 'expiration') THEN event_type
 END"""
 
+# Whether a parsed delivery gets a ledger row.
+IS_RECORDED = f"({_TRANSACTION_TYPE}) IS NOT NULL"
+
 _TEXT_DEFAULTS = {
     "bundle_id": "",
     "product_id": "",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from subledger.clock import Instant
 from subledger.functions.lifecycle import HAS_SUBSCRIPTION, SUBSCRIPTION
-from subledger.operators.ledger.store import store_transactions
+from subledger.operators.ledger.store import IS_RECORDED, store_transactions
 from subledger.sources.events import scan_events
 
 # The warehouse knows web sales under the billing provider's price ids.
@@ -15,7 +15,7 @@ _IS_WEB_PRODUCT = "product_id RLIKE '^(live:|test:)?price_'"
 def warehouse_transactions(
     revenue_events: DataFrame, rules: DataFrame, since: Instant | None, until: Instant | None
 ) -> DataFrame:
-    """The ledger rows that the store feed should have brought for the events of [`since`, `until`), each event once.
+    """The ledger rows that the store feed should have brought for the events of [`since`, `until`), copies included.
 
     A row is received at its event's time and numbered by its id. A subscription that ever had a web product is left
     to the billing feed.
@@ -24,6 +24,8 @@ def warehouse_transactions(
     as_deliveries = (
         scan_events(revenue_events, since=since, until=until)
         .where(f"{HAS_SUBSCRIPTION} AND purchased_at IS NOT NULL")
+        # An event of a web product would only find itself in the join.
+        .where(f"application_id IS NULL OR NOT ({_IS_WEB_PRODUCT}) <=> true")
         # With a shuffle of its own on both sides, the join can be split where one subscription id is hot.
         .join(web.hint("rebalance"), list(SUBSCRIPTION), "left_anti")
         .selectExpr(
@@ -38,7 +40,8 @@ def warehouse_transactions(
             "price AS price_local",
             *(f"STRING(NULL) AS {unknown}" for unknown in ("bundle_id", "currency", "store", "environment")),
         )
-        .distinct()
+        # Spark moves this filter ahead of the join, which it cannot do with that of `store_transactions`.
+        .where(IS_RECORDED)
     )
     marks = {"origin": F.lit("warehouse"), "backfilled": F.lit(True), "recovered_from_billing": F.lit(False)}
     return store_transactions(as_deliveries, rules).withColumns(marks)

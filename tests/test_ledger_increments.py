@@ -67,6 +67,23 @@ def test_an_outage_is_healed_once_and_a_late_delivery_is_then_a_retry(spark, giv
     assert values(ledger.read(), "price", "backfilled") == [(1, None), (2, True)]
 
 
+def test_an_import_counts_copies_once_and_keeps_odd_events(spark, given, tmp_path):
+    lost = event("renewal", -5, 1)
+    same_id = event("renewal", -4, 2, event_id=lost["event_id"])
+    same_purchase = event("renewal", -3, 9, purchased_at=at(-5))
+    no_product = event("renewal", -5, 3, "s2", product_id=None)
+    no_app = event("renewal", -5, 4, "s3", application_id=None, product_id="price_1")
+    web = [event("renewal", -5, 9, "s4"), event("uncancellation", -4, 0, "s4", product_id="price_1")]
+    other_app = event("renewal", -5, 5, "s4", application_id=2)
+    unkeyed = [event("renewal", -5, 9, None), event("renewal", -5, 9, ""), event("renewal", -6, 9, purchased_at=None)]
+    events = [lost, lost, same_id, same_purchase, same_purchase, no_product, no_app, *web, other_app, *unkeyed]
+    inputs, ledger = given(revenue_events=events), ledger_table(spark, str(tmp_path))
+    rules = inputs.read("label_rules")
+    assert backfill_store_outage(given().read("revenue_events"), rules, ledger) == OutageReport(0, 0)
+    assert backfill_store_outage(inputs.read("revenue_events"), rules, ledger) == OutageReport(5, 1)
+    assert values(ledger.read(), "price") == [1, 2, 3, 4, 5]
+
+
 def test_a_second_cutover_after_a_compaction_changes_nothing(spark, given, tmp_path):
     inputs, ledger = given(billing_charges=[charge("ch_1", 100)]), ledger_table(spark, str(tmp_path))
     tables = inputs.read("billing_feed"), inputs.read("billing_charges"), BillingLookups.read(inputs), ledger

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from subledger.operators.ledger.billing import classify_billing_events, follow_invoices
 from subledger.operators.ledger.retries import new_transactions
 from subledger.operators.ledger.schema import stored_transactions
+from subledger.operators.ledger.warehouse import warehouse_transactions
 from subledger.plans.catalog import named_queries
 from subledger.sources.billing_exports import charge_events
 from subledger.sources.inputs import Inputs
-from tests.builders import charge, invoice, ledger_row
+from tests.builders import charge, event, invoice, ledger_row
 
 
 @pytest.fixture
@@ -62,6 +63,16 @@ def test_new_transactions_shuffles_the_rows_and_the_ledgers_keys_once_each(spark
     assert operators(capsys.readouterr().out).count("Exchange") == 2
 
 
+def test_warehouse_events_are_classified_before_their_only_shuffle(spark, given, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inputs = Inputs(session, given(revenue_events=[event("renewal", -1)]).folder)
+    warehouse_transactions(inputs.read("revenue_events"), inputs.read("label_rules"), None, None).explain("formatted")
+    before_join, _, after_join = capsys.readouterr().out.rpartition(") SortMergeJoin")
+    assert "non_renewing_purchase" in before_join
+    assert "Exchange" not in after_join
+
+
 def test_charges_that_crowd_on_one_invoice_are_joined_in_several_tasks(spark, given):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
