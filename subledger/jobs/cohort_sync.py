daily_cohort_sync: keep a subscription's events together when dropping copies

Symptom: daily_cohort_sync shuffled 202 MB for 0.03 GB of input.
Evidence: dropping copies scattered each subscription's events over all tasks, so the facts aggregation hardly shrank before its own shuffle: 436,936 rows and 57 MB.
Fix: the shuffle that drops copies now deals events by subscription, and the facts send 137,237 rows and 25 MB. Null and frequent ids, found in one pass over that column, are still dealt by event, so they fill no single task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 502 -> 498 s, shuffle 1.71 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.57 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 252 -> 151 MB; at 6 GB of input CPU 1477 -> 1288 s, shuffle 10.38 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 3.36 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 537 -> 419 MB; with hot keys, at 1 GB of input CPU 569 -> 564 s, shuffle 1.54 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.56 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 218 -> 235 MB.

@@ -16,7 +16,7 @@ from subledger.functions.dates import utc_date
 from subledger.functions.slices import GEOS, MARKETS, Markets, geos_of
 from subledger.functions.text import one_of
 from subledger.jobs.restated import SpendSyncReport, sync_ad_spend
-from subledger.operators.dedupe import each_event_once
+from subledger.operators.dedupe import crowded, each_event_once
 from subledger.operators.snapshots import GEO_REPORTS, PLAN_REPORTS, SLICE_KEY, snapshot_grid, snapshots
 from subledger.operators.subscriptions.facts import subscription_facts
 from subledger.session import side_by_side
@@ -143,8 +143,7 @@ class Publisher:
     def _prepare(self, slices: list[Row]) -> None:
         events = scan_events(self.revenue_events, apps={row.application_id for row in slices}).drop("app_user_id")
         if not is_loaded(events):
-            once = each_event_once(events, *(name for name, kind in events.dtypes if kind == "string"))
-            events = checkpointed(once.withColumn(LOADED_MONTH, F.trunc(utc_date("ts"), "month")))
+            events = checkpointed(_by_subscription(events).withColumn(LOADED_MONTH, F.trunc(utc_date("ts"), "month")))
         self._prepared.append((events, checkpointed(subscription_facts(events, self.clock, geos=self.geos))))
         self._ready += slices
 
@@ -170,6 +169,14 @@ class Publisher:
         self.report.failures.extend(f"{row.report} {row.application_id}/{row.slice}: {reason}" for row in slices)
 
 
+def _by_subscription(events: DataFrame) -> DataFrame:
+    """Each event once, beside the others of its subscription. Those of crowded subscriptions stay spread over tasks."""
+    texts = [name for name, kind in events.dtypes if kind == "string"]
+    is_crowded = crowded(events, "original_transaction_id")
+    gathered = each_event_once(events.where(~is_crowded), *texts, gather_by="original_transaction_id")
+    return gathered.unionByName(each_event_once(events.where(is_crowded), *texts))
+
+
 def _error_of(step: Callable[[], object]) -> str | None:
     """Run a step, and return why it failed, if it did."""
     try:

@@ -1,8 +1,8 @@
-"""Dropping repeats. Everything here aggregates before it shuffles, so a flood of copies stays cheap."""
+"""Dropping repeats. Rows are aggregated before they are shuffled wherever a flood of copies could be among them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subledger.sources.schemas import is_loaded
@@ -10,14 +10,37 @@ from subledger.sources.schemas import is_loaded
 # The largest batch whose key hashes are broadcast: 8 bytes each, so 16 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The smallest share of the rows that Spark's sketch of frequent items can look for.
+_MIN_SHARE = 1e-4
 
-def each_event_once(events: DataFrame, *carried: str) -> DataFrame:
+
+def each_event_once(events: DataFrame, *carried: str, gather_by: str | None = None) -> DataFrame:
     """Keep one row per `event_id`; rows that share one are copies. A loaded table has none.
 
     The `carried` columns join the grouping key, which changes no result. Name the text columns that are used
     afterwards: with only fixed-width values left to aggregate, Spark can hash instead of sort.
+
+    With `gather_by`, the same shuffle leaves the rows of each value of that column side by side, so a later
+    aggregation by it sends one row per value. Leave out the rows that are `crowded` in that column.
+    """
+    if is_loaded(events):
+        return events
+    if gather_by is None:
+        return events.dropDuplicates(["event_id", *carried])
+    # After a repartition, `dropDuplicates` would hold every row in two hash tables of the same task.
+    copies = Window.partitionBy(*dict.fromkeys([gather_by, "event_id", *carried])).orderBy("event_id")
+    numbered = events.repartition(gather_by).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where("_copy = 1").drop("_copy")
+
+
+def crowded(rows: DataFrame, column: str) -> Column:
+    """A condition that holds for null and each value of `column` with over a tenth of a shuffle partition's rows.
+
+    It may hold for rarer values too. One pass over the column finds them, and never more than 10,000.
     """
-    return events if is_loaded(events) else events.dropDuplicates(["event_id", *carried])
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = rows.select(column).dropna().freqItems([column], max(0.1 / partitions, _MIN_SHARE)).first()[0]
+    return F.isnull(column) | F.col(column).isin(frequent)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
