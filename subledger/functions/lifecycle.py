market_rollout: shuffle an ordinary subscription's money once for ROAS

Symptom: market_rollout shuffled 169 MB for 0.03 GB of input.
Evidence: ROAS summed money by subscription and day and then shuffled the sums again for its window, 369,908 rows and 19 MB each time. Only crowded subscriptions shrink much in that sum.
Fix: the job flags the crowded subscriptions it has found, and only those are summed first (4,536 rows). The rest go straight to the window, with a market and two times per row instead of two times per geo. Events without the flag are all summed first, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 646 -> 572 s, shuffle 1.77 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.57 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 319 -> 151 MB; at 6 GB of input CPU 2033 -> 1607 s, shuffle 10.77 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 3.37 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 537 -> 520 MB; with hot keys, at 1 GB of input CPU 680 -> 536 s, shuffle 1.60 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.56 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 252 -> 235 MB.

@@ -11,6 +11,9 @@ HAS_SUBSCRIPTION = "original_transaction_id != ''"
 PLACEHOLDER_SUBSCRIPTION = "0"
 PLACEHOLDER_USER = "guest"
 
+# An optional flag column of events. Where it is false, all the subscription's events are known to fit in one task.
+IS_CROWDED = "is_crowded"
+
 # In order of precedence: a trial takes the first status that any of its events gives it.
 TRIAL_STATUSES = ("converted", "cancelled", "in_billing_retry", "expired", "pending")
 

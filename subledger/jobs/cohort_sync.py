@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from subledger.clock import Clock
 from subledger.functions.dates import utc_date
+from subledger.functions.lifecycle import IS_CROWDED
 from subledger.functions.slices import GEOS, MARKETS, Markets, geos_of
 from subledger.functions.text import one_of
 from subledger.jobs.restated import SpendSyncReport, sync_ad_spend
@@ -174,7 +175,8 @@ def _by_subscription(events: DataFrame) -> DataFrame:
     texts = [name for name, kind in events.dtypes if kind == "string"]
     is_crowded = crowded(events, "original_transaction_id")
     gathered = each_event_once(events.where(~is_crowded), *texts, gather_by="original_transaction_id")
-    return gathered.unionByName(each_event_once(events.where(is_crowded), *texts))
+    spread = each_event_once(events.where(is_crowded), *texts)
+    return gathered.withColumn(IS_CROWDED, F.lit(False)).unionByName(spread.withColumn(IS_CROWDED, F.lit(True)))
 
 
 def _error_of(step: Callable[[], object]) -> str | None:

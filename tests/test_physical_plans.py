@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from subledger.functions.lifecycle import IS_CROWDED
+from subledger.operators.ads.returns import cohort_proceeds_by_age
 from subledger.operators.ledger.billing import classify_billing_events, follow_invoices
 from subledger.operators.ledger.retries import new_transactions
 from subledger.operators.ledger.schema import stored_transactions
@@ -12,7 +14,8 @@ from subledger.operators.ledger.warehouse import warehouse_transactions
 from subledger.plans.catalog import named_queries
 from subledger.sources.billing_exports import charge_events
 from subledger.sources.inputs import Inputs
-from tests.builders import charge, event, invoice, ledger_row
+from subledger.sources.schemas import LOADED_MONTH
+from tests.builders import CLOCK, charge, event, invoice, ledger_row
 
 
 @pytest.fixture
@@ -73,6 +76,15 @@ def test_warehouse_events_are_classified_before_their_only_shuffle(spark, given,
     assert "Exchange" not in after_join
 
 
+@pytest.mark.parametrize(("flags", "shuffles"), [({IS_CROWDED: False}, 2), ({IS_CROWDED: True}, 3), ({}, 3)])
+def test_money_is_summed_ahead_of_the_window_only_where_it_may_be_crowded(given, capsys, flags, shuffles):
+    columns = {LOADED_MONTH: F.trunc("ts", "month")} | {name: F.lit(flag) for name, flag in flags.items()}
+    events = given(revenue_events=[event("renewal", -1, 5)]).read("revenue_events").withColumns(columns)
+    cohort_proceeds_by_age(events, CLOCK).explain("formatted")
+    steps = operators(capsys.readouterr().out)
+    assert (steps.count("Exchange"), steps.count("Sort")) == (shuffles, 1)
+
+
 def test_charges_that_crowd_on_one_invoice_are_joined_in_several_tasks(spark, given):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
